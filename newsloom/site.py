@@ -1,0 +1,46 @@
+"""What a news site's pages look like."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
+
+from newsloom.functions.fields import RUSSIAN_MONTHS
+from newsloom.functions.markup import Selector
+
+
+@dataclass(frozen=True)
+class Site:
+    """Where a site keeps the parts of a listing and of an article, and how it words them."""
+
+    item: Selector = Selector("div", "item")
+    # An item's first anchor leads to its rubric and the second to the article.
+    article_anchor: int = 2
+    listing_path: str = "/online/"
+    title: Selector = Selector("h1", "title")
+    paragraph: Selector = Selector("p", "body")
+    paragraph_separator: str = ""
+    date: Selector = Selector("time", "date")
+    months: tuple[str, ...] = RUSSIAN_MONTHS
+    comments: Selector = Selector("span", "comments")
+    # The counter's label without comments, and the text around the number when there are some.
+    no_comments_label: str = "Комментировать"
+    counter_wrappers: tuple[str, ...] = ("Комментарии (", ")")
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Site:
+        """Build a profile from parsed JSON, in which selectors are written as `tag.class.class`."""
+        site = cls()
+        for name, value in settings.items():
+            if isinstance(getattr(site, name), Selector):
+                tag, *classes = value.split(".")
+                value = Selector(tag, " ".join(classes))
+            site = replace(site, **{name: tuple(value) if isinstance(value, list) else value})
+        return site
+
+
+DEFAULT_SITE = Site()
+
+# For sites whose classes are unknown: the first heading and every paragraph, one to a line.
+ANY_SITE = Site(title=Selector("h1"), paragraph=Selector("p"), paragraph_separator="\n")
