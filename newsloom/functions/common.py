@@ -15,13 +15,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def record(**fields: Column) -> Column:
+    """Build a struct whose field names also survive inside a lambda."""
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+
 def once(**columns: Column) -> Column:
     """Select costly columns so that a later filter on them does not compute them a second time.
 
     Catalyst copies a projected expression into the filters that it pushes below the projection,
     but leaves the output of a generator alone.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return F.inline(F.array(record(**columns)))
 
 
 def millionths(score: Column) -> Column:

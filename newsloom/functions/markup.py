@@ -15,7 +15,7 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import let
+from newsloom.functions.common import let, record
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -146,7 +146,7 @@ def _contents(markup: Column, pattern: str, selector: Selector) -> Column:
             .when(~tag.startswith("/"), F.concat(element, opened))
             .when(place > 0, F.substr(opened, place + F.length(element)))
         )
-        return F.struct(after.alias("opened"), (state["kept"] + after.isNotNull().cast("int")).alias("kept"))
+        return record(opened=after, kept=state["kept"] + after.isNotNull().cast("int"))
 
     def balanced(pieces: Column) -> Column:
         name = rf"(?s)^<(/?{structural})(?!.*/>)"

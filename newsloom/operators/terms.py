@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
@@ -23,14 +25,19 @@ VOCABULARY_SIZE = 1 << 18
 INLINE_STOP_LIST_BYTES = 64 << 10
 
 
+def default_stop_words(spark: SparkSession, language: str = "russian") -> DataFrame:
+    """Return the stop words that come with MLlib, as a table."""
+    return spark.createDataFrame(pa.table({"word": StopWordsRemover.loadDefaultStopWords(language)}))
+
+
 def stop_list(stop_words: DataFrame) -> Sized:
     """Prepare a table with a `word` column for use as a stop list."""
     return measure(stop_words.selectExpr("lower(word) AS term").where("term IS NOT NULL"))
 
 
-def tokenize(documents: DataFrame, stop: Sized, key: str = "news_id") -> DataFrame:
+def tokenize(documents: DataFrame, stop: Sized, key: str = "news_id", keep: Sequence[str] = ()) -> DataFrame:
     """Give each document its `words`, and those that are no stop words as `filtered`."""
-    split = documents.select(key, once(words=text.words(F.col("text"))))
+    split = documents.select(key, *keep, once(words=text.words(F.col("text"))))
     if stop.bytes <= INLINE_STOP_LIST_BYTES:
         stopped = sorted({row.term for row in stop.frame.collect()})
         return split.withColumn("filtered", F.filter("words", lambda word: ~word.isin(stopped)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
-from newsloom.functions.common import let, millionths, once
+from newsloom.functions.common import let, millionths, once, record
 from newsloom.operators.joins import lookup
 from newsloom.sources.scratch import Sized, materialize
 
@@ -171,9 +171,7 @@ def softmax(totals: Column) -> Column:
 
 def best_labels(tonality: Column | str, k: int = STORED_LABELS) -> Column:
     """Keep the `k` best entries of a tonality, best first and ties by label, without rescaling."""
-    keyed = F.transform(
-        tonality, lambda entry: F.struct((-millionths(entry["score"])).alias("order"), entry.alias("entry"))
-    )
+    keyed = F.transform(tonality, lambda entry: record(order=-millionths(entry["score"]), entry=entry))
     return F.slice(F.sort_array(keyed), 1, k)["entry"]
 
 

@@ -21,6 +21,16 @@ def stored_entries(sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
     return sentences.where("is_analyzed").selectExpr(*keep, f"inline({_USABLE_ENTRIES})")
 
 
+def distill(sentences: DataFrame) -> ToneModel:
+    """Recover an outside model, whose weights are not at hand, from the scores that it left in the store.
+
+    Every stored score serves as a soft label. New sentences can then be scored in the same manner
+    and with the same labels as the old ones, with no hand-labelled examples.
+    """
+    entries = stored_entries(sentences, ["sentence AS text"]).where("text IS NOT NULL AND score BETWEEN 0 AND 1e9")
+    return tone.fit_weighted(entries.withColumnRenamed("score", "share"))
+
+
 def stored_rollup(sentences: DataFrame, news: DataFrame) -> DataFrame:
     """Average the stored scores by label, collection and month, with subtotals marked `all`."""
     per_article = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import maintain, reports
-from newsloom.operators import coverage, gazetteer, mentions, phrases
+from newsloom.operators import coverage, gazetteer, identities, landmarks, mentions, network, person_names, phrases
 from newsloom.plans.inputs import dictionary, news_texts, vocabulary
 from newsloom.sources.scratch import scratch_path
 from newsloom.sources.tables import load
@@ -89,3 +89,34 @@ def unlisted_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_article_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant articles for each watched surname."""
     return coverage.search_persons(news_texts(spark, data_dir), load(spark, data_dir, "persons"))
+
+
+def place_mentions_by_lemma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mentions of dictionary places, matched by the true case forms of their phrases."""
+    return landmarks.landmark_mentions(news_texts(spark, data_dir), load(spark, data_dir, "gazetteer"))
+
+
+def person_name_normal_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every personal name, lone surnames too, with its parts in the base form."""
+    return person_names.normal_forms(news_texts(spark, data_dir))
+
+
+def person_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person whom each name in the archive means, with namesakes kept apart."""
+    names = person_name_normal_forms(spark, data_dir)
+    return identities.resolve(names, load(spark, data_dir, "gazetteer"), load(spark, data_dir, "persons"))
+
+
+def entity_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each person and place is in the network of who is named where."""
+    return network.EntityNetwork.of(news_texts(spark, data_dir), dictionary(spark, data_dir)).influence()
+
+
+def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The circles of persons and places that tend to be named together."""
+    return network.EntityNetwork.of(news_texts(spark, data_dir), dictionary(spark, data_dir)).communities()
+
+
+def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running story that each article belongs to."""
+    return network.story_threads(news_texts(spark, data_dir), dictionary(spark, data_dir))

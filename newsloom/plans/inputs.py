@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.operators import gazetteer, links, terms, tone
 from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import ToneModel
-from newsloom.sources.scratch import Sized
+from newsloom.sources.scratch import Sized, scratch_path
+from newsloom.sources.store import NewsStore
 from newsloom.sources.tables import load
 
 
@@ -39,3 +40,13 @@ def vocabulary(spark: SparkSession, data_dir: str) -> Sized:
 def fitted_tone_model(spark: SparkSession, data_dir: str) -> ToneModel:
     """The tone model of the labelled examples."""
     return tone.fit(load(spark, data_dir, "tone_examples", spread=True))
+
+
+def copy_of_store(spark: SparkSession, data_dir: str, news: bool = False, sentences: bool = False) -> NewsStore:
+    """Start a store in scratch space from the chosen tables, which themselves are never written to."""
+    store = NewsStore(spark, scratch_path(spark, "store"))
+    if news:
+        store.import_news(load(spark, data_dir, "news", spread=True))
+    if sentences:
+        store.import_sentences(load(spark, data_dir, "mention_sentences", spread=True))
+    return store

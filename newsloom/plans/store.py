@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.jobs import ingest, maintain, train
 from newsloom.jobs.stages import Locations, run_stages
 from newsloom.operators import housekeeping, tone
+from newsloom.plans.inputs import copy_of_store
 from newsloom.sources import json_export
 from newsloom.sources.scratch import scratch_path
 from newsloom.sources.store import NewsStore
@@ -18,14 +19,14 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that one ingest pass adds to the store."""
     store = copy_of_store(spark, data_dir, news=True)
     _run(store, data_dir, "ingest")
-    return ingested(store).select("url", "news_id", "title", "published_at", "text", "comment_count", "is_analyzed")
+    return store.fetched_news().select("url", "news_id", "title", "published_at", "text", "comment_count", "is_analyzed")
 
 
 def extract_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person and place sentences that extraction adds for the pending articles."""
     store = copy_of_store(spark, data_dir, news=True, sentences=True)
     _run(store, data_dir, "extract")
-    return extracted(store).select("news_id", "sent_no", "kind", "sentence", "is_analyzed")
+    return store.extracted_sentences().select("news_id", "sent_no", "kind", "sentence", "is_analyzed")
 
 
 def score_pending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def pages_to_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored sentences of newly ingested articles, after ingest, extraction and scoring in turn."""
     store = copy_of_store(spark, data_dir, news=True, sentences=True)
     _run(store, data_dir, "ingest", "extract", "score")
-    sentences = extracted(store).join(ingested(store).select("news_id", "url"), "news_id")
+    sentences = store.extracted_sentences().join(store.fetched_news().select("news_id", "url"), "news_id")
     best = ["get(tonality, 0).label AS label", "get(tonality, 0).score AS score"]
     return sentences.selectExpr("url", "sent_no", "kind", "sentence", *best)
 
@@ -77,26 +78,6 @@ def news_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_export.read_news_export(spark, path)
 
 
-def copy_of_store(spark: SparkSession, data_dir: str, news: bool = False, sentences: bool = False) -> NewsStore:
-    """Start a store in scratch space from the chosen tables, which themselves are never written to."""
-    store = NewsStore(spark, scratch_path(spark, "store"))
-    if news:
-        store.import_news(load(spark, data_dir, "news", spread=True))
-    if sentences:
-        store.import_sentences(load(spark, data_dir, "mention_sentences", spread=True))
-    return store
-
-
-def ingested(store: NewsStore) -> DataFrame:
-    """The articles that were read from fetches rather than imported."""
-    return store.news().where("fetch_id IS NOT NULL")
-
-
-def extracted(store: NewsStore) -> DataFrame:
-    """The sentences that were extracted here rather than imported."""
-    return store.sentences().where("sent_no IS NOT NULL")
-
-
 def _run(store: NewsStore, data_dir: str, *stages: str) -> None:
     spark = store.spark
     locations = Locations(

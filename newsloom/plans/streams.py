@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.operators import tone
-from newsloom.plans.inputs import dictionary, fitted_tone_model, stop_list
-from newsloom.plans.store import copy_of_store, extracted, ingested
+from newsloom.plans.inputs import copy_of_store, dictionary, fitted_tone_model, stop_list
 from newsloom.sources.scratch import scratch_path
 from newsloom.sources.tables import load
 from newsloom.streaming.base import StreamJob
@@ -21,14 +20,14 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that streaming ingest adds, each url once over all history."""
     store = copy_of_store(spark, data_dir, news=True)
     _replay(IngestStream(store), data_dir)
-    return ingested(store).select("url", "fetch_id", "title", "published_at", "text", "comment_count")
+    return store.fetched_news().select("url", "fetch_id", "title", "published_at", "text", "comment_count")
 
 
 def extract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person and place sentences of pending articles, extracted as they arrive."""
     store = copy_of_store(spark, data_dir)
     _replay(ExtractStream(store, dictionary(spark, data_dir)), data_dir)
-    return extracted(store).select("news_id", "sent_no", "kind", "sentence")
+    return store.extracted_sentences().select("news_id", "sent_no", "kind", "sentence")
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:

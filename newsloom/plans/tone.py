@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import train
-from newsloom.operators import tone, tone_reports, tone_validation
+from newsloom.operators import targeted_tone, tone, tone_reports, tone_validation
 from newsloom.plans.inputs import dictionary, fitted_tone_model, news_texts
 from newsloom.sources import models
 from newsloom.sources.scratch import scratch_path
@@ -69,6 +69,19 @@ def comments_by_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     return tone_reports.comments_by_tone(news, casts)
 
 
+def tone_pretrained_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best labels of every stored sentence, by a copy of the outside model distilled from its scores."""
+    sentences = _sentences(spark, data_dir)
+    scored = tone_reports.distill(sentences).score(sentences, ["sentence_id"])
+    return tone.ranked_labels(scored.withColumn("tonality", tone.best_labels("tonality")), ["sentence_id"])
+
+
+def tone_toward_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tone aimed at each mention of a person or place, from its own part of the sentence."""
+    index, model = dictionary(spark, data_dir), fitted_tone_model(spark, data_dir)
+    return targeted_tone.tone_toward_mentions(news_texts(spark, data_dir), index, model)
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "tone_examples", spread=True)
 

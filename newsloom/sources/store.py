@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.sources import files, schemas
-from newsloom.sources.batches import BatchTable, finished_batches
+from newsloom.sources.batches import BatchTable, finished_batches, superseded
 
 _FOLDERS = {"articles", "sentences", "extracted", "scores", "rejects", "quarantine", "streams"}
 
@@ -59,6 +59,10 @@ class NewsStore:
         marked = self.articles.read().join(done, "news_id", "left")
         return marked.withColumn("is_analyzed", F.coalesce("_done", "is_analyzed")).drop("_done")
 
+    def fetched_news(self) -> DataFrame:
+        """Return the articles that were read from fetches rather than imported."""
+        return self.news().where("fetch_id IS NOT NULL")
+
     def pending_news(self) -> DataFrame:
         """Return the articles that wait for extraction. A null flag does not count as waiting."""
         return self.articles.read().where("NOT is_analyzed").join(self.extracted.read(), "news_id", "left_anti")
@@ -72,11 +76,24 @@ class NewsStore:
         }
         return self.sentence_rows.read().join(scores, "sentence_id", "left").withColumns(current).drop("_scored")
 
+    def extracted_sentences(self) -> DataFrame:
+        """Return the sentences that were extracted here rather than imported."""
+        return self.sentences().where("sent_no IS NOT NULL")
+
     def pending_sentences(self) -> DataFrame:
         """Return the sentences of both collections that wait for scoring."""
         waiting = self.sentence_rows.read().where("NOT is_analyzed")
         return waiting.join(self.scores.read(), "sentence_id", "left_anti")
 
+    def superseded(self) -> list[str]:
+        """List the folders that a retention policy may drop once running readers have finished."""
+        ledgers = [self.extracted, self.scores]
+        tables = [self.articles, self.sentence_rows, self.rejects, self.quarantine, *ledgers]
+        parents = [ledger.path.rpartition("/")[0] for ledger in ledgers]
+        generations = {f"{parent}/{name}" for parent in parents for name in files.names_in(self.spark, parent)}
+        batches = [folder for table in tables for folder in superseded(self.spark, table.path)]
+        return sorted(batches + list(generations - {ledger.path for ledger in ledgers}))
+
     def import_news(self, news: DataFrame) -> None:
         """Take over the articles of an earlier store, once."""
         self._import(self.articles, news)
