@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 UNKNOWN_MONTH = "unknown"
 
 
+def sql_string(value: str) -> str:
+    """Write a string as an SQL literal.
+
+    Large expressions are written as SQL text, which reaches the JVM in one call instead of hundreds.
+    """
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -29,6 +38,14 @@ def once(**columns: Column) -> Column:
     return F.inline(F.array(record(**columns)))
 
 
+def carried(name: str) -> Column:
+    """Aggregate a large column that only a few rows of a group carry, and that is null in the others.
+
+    `first` would copy the value anew for every row of the group.
+    """
+    return F.expr(f"get(collect_list({name}), 0) AS {name}")
+
+
 def millionths(score: Column) -> Column:
     """Round a score to six decimals, as an integer, so that float noise cannot decide a ranking."""
     return F.floor(score * 1e6 + 0.5)

@@ -64,6 +64,7 @@ NOUN_PARADIGMS = (
     ("е", 1, "е я/а ю/у е ем е"),
     ("ец", 2, "ец ца цу ец цом/цем це"),
     ("ок", 2, "ок ка/ока ку/оку ок ком/оком ке/оке"),
+    ("[ое]в|ин", 0, "- а у - ом/ым е"),
     ("[жшчщц]", 0, "- а у - ом/ем е"),
     ("[аеиоуыэюя][а-я]+", 0, "- а у - ом е/у"),
 )
@@ -128,5 +129,5 @@ def _decline(word: Column, paradigms: tuple[tuple[str, int, str], ...], slot: Co
     for base_ending, cut, endings in reversed(paradigms):
         slots = ",".join(spellings[choice] for choice in (0, -1) for spellings in _by_case(endings))
         form = F.concat(F.regexp_replace(word, f".{{{cut}}}$", ""), F.split(F.lit(slots), ",")[slot])
-        declined = F.when(word.rlike(f"{base_ending}$"), form).otherwise(declined)
+        declined = F.when(word.rlike(f"(?:{base_ending})$"), form).otherwise(declined)
     return declined

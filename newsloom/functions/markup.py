@@ -8,6 +8,7 @@ linearly with the page.
 from __future__ import annotations
 
 import html
+import json
 import re
 from dataclasses import dataclass
 from html.entities import html5, name2codepoint
@@ -15,12 +16,10 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import let, record
+from newsloom.functions.common import sql_string
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
-)
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 # Text-level elements. Pages often leave them unbalanced, so their end tags close no other element.
 TEXT_LEVEL_TAGS = (
@@ -32,6 +31,7 @@ _NAME_END = r"(?=[\s/>])"
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 _TAG = rf"</?[a-zA-Z]{_TAG_BODY}>?"
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 _HIDDEN_START = rf"<(?:[!?]|(?i:script|style){_NAME_END})"
 _HIDDEN = (
     r"<!--(?:[^-]++|-(?!->))*+(?:-->)?|<[!?][^>]*+>?"
@@ -42,13 +42,31 @@ _NUMERIC_REFERENCE = r"&#(?:[0-9]++|[xX][0-9a-fA-F]++);?"
 _REFERENCE_IN_TEXT = r"&[a-zA-Z][a-zA-Z0-9]*+;?"
 # In an address, `&copy=1` is a query parameter and not a copyright sign.
 _REFERENCE_IN_ATTRIBUTE = r"&[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=))"
+
 # Spark searches a map from the front, so the everyday names come first.
 _NAMES = sorted(html5, key=lambda name: (name[:-1] not in name2codepoint, html5[name]))
-_NAME_WITHOUT_SEMICOLON = "^&(?:{})".format(
-    "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
-)
+_NAME_TABLE = f"from_json({sql_string(json.dumps({'&' + name: html5[name] for name in _NAMES}))}, 'map<string, string>')"
+_BARE_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+# The whole name is looked up first, and then a leading one of the old names that need no semicolon.
+_NAMED_CHARACTER = f"""
+    aggregate(
+        array(piece, regexp_extract(piece, '^&(?:{_BARE_NAMES})', 0)),
+        string(NULL),
+        (found, name) -> coalesce(found, try_element_at({_NAME_TABLE}, name) || substr(piece, length(name) + 1)),
+        found -> coalesce(found, piece))"""
+
 # Browsers read the numbers 128 to 159 as Windows-1252 codes.
 _WINDOWS_CODES = "".join(html.unescape(f"&#{code};") for code in range(128, 160))
+_CODE_POINT = r"""
+    coalesce(
+        try_cast(regexp_extract(piece, '^&#0*([0-9]{1,7});?$', 1) AS int),
+        int(conv(regexp_extract(piece, '^&#[xX]0*([0-9a-fA-F]{1,6});?$', 1), 16, 10)))"""
+_NUMBERED_CHARACTER = rf"""
+    transform(array({_CODE_POINT}), code ->
+        CASE WHEN code BETWEEN 128 AND 159 THEN substr({sql_string(_WINDOWS_CODES)}, code - 127, 1)
+             WHEN code BETWEEN 1 AND {0xD7FF} OR code BETWEEN {0xE000} AND {0x10FFFF}
+             THEN decode(unhex('0000FEFF' || lpad(hex(code), 8, '0')), 'UTF-32')
+             ELSE '\ufffd' END)[0]"""
 
 
 @dataclass(frozen=True)
@@ -79,43 +97,35 @@ def visible_markup(page: Column | str) -> Column:
     return F.regexp_replace(F.coalesce(page, F.lit("")), pattern, "$1")
 
 
-def first_element(markup: Column, selector: Selector) -> Column:
-    """Return the inner markup of the first matching element, or null without one."""
+def first_text(markup: str, selector: Selector) -> Column:
+    """Return the text of the first matching element in the named column, or null without one.
+
+    An element's text has no tags and no outer Unicode white space, and references are decoded once.
+    """
     pattern = rf"^{_up_to(selector.start_tag)}{selector.start_tag}({_flat_content(selector)}|(?s:.*+))"
-    return F.get(_contents(markup, pattern, selector), 0)
+    return F.expr(f"get({_texts(_contents(markup, pattern, selector))}, 0)")
 
 
-def all_elements(markup: Column, selector: Selector) -> Column:
-    """Return the inner markup of all matching elements in page order.
+def all_texts(markup: str, selector: Selector) -> Column:
+    """Return the texts of all matching elements in the named column, in page order.
 
     An unclosed element ends with its parent, with the page or at the next match; a `p` at any `p`.
     """
     following = Selector("p") if selector.tag.lower() == "p" else selector
     reach = f"{_flat_content(selector)}|{_up_to(following.start_tag)}"
-    return _contents(markup, rf"\G{_up_to(selector.start_tag)}{selector.start_tag}({reach})", selector)
+    pattern = rf"\G{_up_to(selector.start_tag)}{selector.start_tag}({reach})"
+    return F.expr(_texts(_contents(markup, pattern, selector)))
 
 
-def anchor_targets(markup: Column, item: Selector, anchor_no: int) -> Column:
+def anchor_targets(markup: str, item: Selector, anchor_no: int) -> Column:
     """For every matching element, return the `href` of its `anchor_no`-th anchor (from 1), or null."""
     anchor = Selector("a").start_tag
     next_anchor = f"(?:{_up_to(anchor)}{anchor})"
     items = rf"\G{_up_to(item.start_tag)}{item.start_tag}(?=({next_anchor}{{{anchor_no}}}|))"
-    href = (
-        rf"^{next_anchor}{{{anchor_no - 1}}}{_up_to(anchor)}<[aA]{_up_to_value('href')}"
-        r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    )
-
-    def target(content: Column) -> Column:
-        found = F.regexp_extract_all(content, F.lit(href), 1)
-        return F.get(F.transform(found, lambda value: _decode(value, _REFERENCE_IN_ATTRIBUTE)), 0)
-
-    return F.transform(_contents(markup, items, item), target)
-
-
-def element_text(content: Column) -> Column:
-    """Turn inner markup into text: drop tags, decode references once and trim Unicode white space."""
-    decoded = let(F.regexp_replace(content, _TAG, ""), lambda text: _decode(text, _REFERENCE_IN_TEXT))
-    return F.btrim(decoded, F.lit(WHITE_SPACE))
+    href = rf"^{next_anchor}{{{anchor_no - 1}}}{_up_to(anchor)}<[aA]{_up_to_value('href')}{_VALUE}"
+    found = f"regexp_extract_all(content, {sql_string(href)}, 1)"
+    target = f"get(transform({found}, href -> {_decoded('href', _REFERENCE_IN_ATTRIBUTE)}), 0)"
+    return F.expr(f"transform({_contents(markup, items, item)}, content -> {target})")
 
 
 def _up_to(stop: str) -> str:
@@ -133,72 +143,41 @@ def _flat_content(selector: Selector) -> str:
     return rf"(?:[^<]++|</?{selector.harmless_tags}{_TAG_BODY}>)*+(?=</[a-zA-Z])"
 
 
-def _contents(markup: Column, pattern: str, selector: Selector) -> Column:
-    """Cut each stretch that `pattern` captures at the first end tag that closes nothing opened in it."""
-    structural = rf"(?!{selector.harmless_tags})[a-zA-Z][^\s/>]*+"
-
-    def step(state: Column, tag: Column) -> Column:
-        """Keep the open elements as `<inner><outer>`, or null after the end, and count the pieces."""
-        opened, element = state["opened"], F.concat(F.lit("<"), F.ltrim(tag, F.lit("/")), F.lit(">"))
-        place = F.position(element, opened)
-        after = (
-            F.when(tag == "", opened)
-            .when(~tag.startswith("/"), F.concat(element, opened))
-            .when(place > 0, F.substr(opened, place + F.length(element)))
-        )
-        return record(opened=after, kept=state["kept"] + after.isNotNull().cast("int"))
-
-    def balanced(pieces: Column) -> Column:
-        name = rf"(?s)^<(/?{structural})(?!.*/>)"
-        tags = F.transform(pieces, lambda piece: F.lower(F.regexp_extract(piece, name, 1)))
-        start = F.expr("named_struct('opened', nullif('', '<>'), 'kept', nullif(0, 1))")
-        return F.array_join(F.slice(pieces, 1, F.aggregate(tags, start, step)["kept"]), "")
-
-    def content(stretch: Column) -> Column:
-        pieces = F.regexp_extract_all(stretch, F.lit(f"[^<]++|{_TAG}|<"), 0)
-        return F.when(stretch.rlike(f"</{structural}"), let(pieces, balanced)).otherwise(stretch)
+def _contents(markup: str, pattern: str, selector: Selector) -> str:
+    """SQL for the stretches that `pattern` captures, each cut at the first end tag that closes nothing in it.
 
-    return F.transform(F.regexp_extract_all(markup, F.lit(pattern), 1), content)
-
-
-def _decode(text: Column, named_reference: str) -> Column:
-    def decode_piece(piece: Column) -> Column:
-        return (
-            F.when(~piece.startswith("&"), piece)
-            .when(piece.startswith("&#"), _numbered_character(piece))
-            .otherwise(_named_character(piece))
-        )
-
-    pieces = F.regexp_extract_all(text, F.lit(f"[^&]++|{_NUMERIC_REFERENCE}|{named_reference}|&"), 0)
-    return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode_piece), "")).otherwise(text)
-
-
-def _named_character(reference: Column) -> Column:
-    """Look up the whole name, then a leading name that needs no semicolon; keep unknown ones."""
-    table = F.str_to_map(
-        F.lit("\x01".join(f"&{name}\x02{html5[name]}" for name in _NAMES)), F.lit("\x01"), F.lit("\x02")
-    )
-
-    def look_up(found: Column, name: Column) -> Column:
-        rest = F.substr(reference, F.length(name) + 1)
-        return F.coalesce(found, F.concat(F.try_element_at(table, name), rest))
-
-    readings = F.array(reference, F.regexp_extract(reference, _NAME_WITHOUT_SEMICOLON, 0))
-    return F.coalesce(F.aggregate(readings, F.expr("string(null)"), look_up), reference)
-
-
-def _numbered_character(reference: Column) -> Column:
-    decimal = F.regexp_extract(reference, r"^&#0*([0-9]{1,7});?$", 1).try_cast("int")
-    hexadecimal = F.conv(F.regexp_extract(reference, r"^&#[xX]0*(\w{1,6});?$", 1), 16, 10).try_cast("int")
-
-    def character(code: Column) -> Column:
-        exists = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-        # The leading byte order mark is consumed by the decoder.
-        encoded = F.unhex(F.format_string("0000FEFF%08X", code))
-        return (
-            F.when(code.between(128, 159), F.substr(F.lit(_WINDOWS_CODES), code - 127, F.lit(1)))
-            .when(exists, F.decode(encoded, "UTF-32"))
-            .otherwise("�")
-        )
-
-    return let(F.coalesce(decimal, hexadecimal), character)
+    The fold keeps the open elements as `<inner><outer>`, which turns null at that end tag.
+    """
+    structural = rf"(?!{selector.harmless_tags})[a-zA-Z][^\s/>]*+"
+    tag_name = sql_string(rf"(?s)^<(/?{structural})(?!.*/>)")
+    element = "'<' || ltrim('/', tag) || '>'"
+    opened_after = f"""
+        CASE WHEN tag = '' THEN state.opened
+             WHEN NOT startswith(tag, '/') THEN {element} || state.opened
+             WHEN contains(state.opened, {element})
+             THEN substr(state.opened, instr(state.opened, {element}) + length(tag) + 1) END"""
+    n_inside = f"""
+        aggregate(
+            transform(pieces, piece -> lower(regexp_extract(piece, {tag_name}, 1))),
+            cast(struct('', 0) AS struct<opened: string, read: int>),
+            (state, tag) -> named_struct('opened', {opened_after}, 'read', state.read + int(state.opened IS NOT NULL)),
+            state -> state.read - int(state.opened IS NULL))"""
+    pieces = f"regexp_extract_all(stretch, {sql_string(f'[^<]++|{_TAG}|<')}, 0)"
+    cut = f"transform(array({pieces}), pieces -> array_join(slice(pieces, 1, {n_inside}), ''))[0]"
+    stretches = f"regexp_extract_all({markup}, {sql_string(pattern)}, 1)"
+    return f"transform({stretches}, stretch -> if(stretch RLIKE {sql_string(f'</{structural}')}, {cut}, stretch))"
+
+
+def _texts(contents: str) -> str:
+    """SQL for the texts of an array of element contents."""
+    without_tags = f"transform({contents}, content -> regexp_replace(content, {sql_string(_TAG)}, ''))"
+    return f"transform({without_tags}, raw -> btrim({_decoded('raw', _REFERENCE_IN_TEXT)}, {sql_string(WHITE_SPACE)}))"
+
+
+def _decoded(text: str, named_reference: str) -> str:
+    """SQL for a text with its character references decoded; unknown ones stay as they are."""
+    pieces = f"regexp_extract_all({text}, {sql_string(f'[^&]++|{_NUMERIC_REFERENCE}|{named_reference}|&')}, 0)"
+    decoded = f"""
+        CASE WHEN NOT startswith(piece, '&') THEN piece
+             WHEN startswith(piece, '&#') THEN {_NUMBERED_CHARACTER} ELSE {_NAMED_CHARACTER} END"""
+    return f"if(contains({text}, '&'), array_join(transform({pieces}, piece -> {decoded}), ''), {text})"

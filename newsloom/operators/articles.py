@@ -22,17 +22,12 @@ def with_page_fields(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     A field that is missing or unreadable is null; no page fails. Only the fields that are selected
     afterwards are computed.
     """
-    visible = F.col("_markup")
-
-    def text_of(selector: markup.Selector) -> Column:
-        return markup.element_text(markup.first_element(visible, selector))
-
     texts = pages.select("*", once(_markup=markup.visible_markup("html"))).withColumns(
         {
-            "title": text_of(site.title),
-            "_paragraphs": F.transform(markup.all_elements(visible, site.paragraph), markup.element_text),
-            "date_text": text_of(site.date),
-            "counter_text": text_of(site.comments),
+            "title": markup.first_text("_markup", site.title),
+            "_paragraphs": markup.all_texts("_markup", site.paragraph),
+            "date_text": markup.first_text("_markup", site.date),
+            "counter_text": markup.first_text("_markup", site.comments),
         }
     )
     counter = fields.counter_value(F.col("counter_text"), site.no_comments_label, site.counter_wrappers)

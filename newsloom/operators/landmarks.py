@@ -6,22 +6,40 @@ the forms that each phrase really has, and the text is matched as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import inflection, text
 from newsloom.functions.common import once
+from newsloom.operators.joins import lookup
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, outermost, split_sentences
+from newsloom.sources.scratch import materialize
 
 
 def landmark_mentions(news: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Find the dictionary's places: news_id, sent_no, pos, n_tokens, entity, its `lemma` and the `form` found."""
+    """Find the dictionary's places: news_id, sent_no, pos, n_tokens, entity, its `lemma` and the `form` found.
+
+    A one-word landmark that is spelled like a surname is no landmark after a given name or a
+    patronymic, or next to initials.
+    """
     places = gazetteer.where("kind = 'place' AND entity IS NOT NULL").select(
-        "entity",
-        F.array_join(text.tokens(text.fold_case("phrase")), " ").alias("lemma"),
-        F.explode(inflection.inflected_phrases("phrase")).alias("match_key"),
+        "entity", F.array_join(text.tokens(text.fold_case("phrase")), " ").alias("lemma"), _forms("match_key")
     )
     index = PhraseIndex.of(places.groupBy("match_key", "entity").agg(F.min("lemma").alias("lemma")))
-    sentences = split_sentences(news).select(*SENTENCE_KEY, once(words=text.tokens(text.fold_case("sentence"))))
-    found = outermost(index.find(sentences, "words", SENTENCE_KEY))
-    return found.selectExpr(*SENTENCE_KEY, "pos", "n_tokens", "entity", "lemma", "match_key AS form")
+    given_names = materialize(gazetteer.where("kind = 'given_name'").select(_forms("before")))
+
+    sentences = split_sentences(news).select(*SENTENCE_KEY, once(tokens=text.tokens("sentence")))
+    folded = sentences.select("*", once(words=F.split(text.fold_case(F.array_join("tokens", " ")), " ")))
+    neighbours = "concat_ws(' ', {}, '*', {}) AS around".format(
+        "get(tokens, pos - 2), get(tokens, pos - 1)", "get(tokens, pos + 1), get(tokens, pos + 2)"
+    )
+    found = index.find(folded, "words", [*SENTENCE_KEY, "get(words, pos - 1) AS before", neighbours])
+    like_surname = (F.col("n_tokens") == 1) & F.initcap("lemma").rlike(f"^{inflection.name_pattern('surname')}$")
+    in_name = F.col("around").rlike(rf"^\p{{Lu}} \p{{Lu}} \*|\* \p{{Lu}} \p{{Lu}}$|{inflection.name_pattern('patronymic')} \*")
+    plausible = found.where(~(like_surname & in_name)).withColumn("before", F.when(like_surname, F.col("before")))
+    kept = outermost(lookup(plausible, given_names, "before", "left_anti"))
+    return kept.selectExpr(*SENTENCE_KEY, "pos", "n_tokens", "entity", "lemma", "match_key AS form")
+
+
+def _forms(name: str) -> Column:
+    return F.explode(inflection.inflected_phrases("phrase")).alias(name)

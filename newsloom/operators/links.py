@@ -13,9 +13,10 @@ from newsloom.site import DEFAULT_SITE, Site
 
 def parse_polls(listings: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Give each poll its `links`: one absolute url per item, or null for an item without a link."""
-    targets = markup.anchor_targets(markup.visible_markup("html"), site.item, site.article_anchor)
+    pages = listings.withColumn("_markup", markup.visible_markup("html"))
+    targets = markup.anchor_targets("_markup", site.item, site.article_anchor)
     links = F.transform(targets, lambda href: fields.absolute_url(href, F.col("url"), site.listing_path))
-    return listings.select("fetch_id", F.col("url").alias("listing_url"), "fetched_at", once(links=links))
+    return pages.select("fetch_id", F.col("url").alias("listing_url"), "fetched_at", once(links=links))
 
 
 def sightings(polls: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions import common
 from newsloom.operators.joins import lookup
 from newsloom.operators.phrases import REACH, SENTENCE_KEY, PhraseIndex, split_sentences, with_stems
 
@@ -122,7 +123,7 @@ def sentence_casts(
         find_spans(news, index, keep, names, sentence)
         .groupBy(*SENTENCE_KEY, *keep)
         .agg(
-            *([F.expr("first(sentence, true) AS sentence")] if sentence else []),
+            *([common.carried("sentence")] if sentence else []),
             F.expr("max(kind <=> 'person') AS has_person"),
             F.expr("max(kind <=> 'place') AS has_place"),
             F.expr("collect_set(if(kind = 'person', entity, NULL)) AS persons"),

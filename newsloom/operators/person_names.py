@@ -46,7 +46,7 @@ def normal_forms(news: DataFrame) -> DataFrame:
     Next to the name as `written` stand its surname, given_name and patronymic in the nominative,
     or as initials, or null, with its `gender` and its most likely `grammatical_case`.
     """
-    spaced = F.regexp_replace("sentence", r"[\s ]{2,}|[\t ]", " ")
+    spaced = F.regexp_replace("sentence", r"[\s\u00a0]{2,}|[\t\u00a0]", " ")
     candidates = F.posexplode(F.regexp_extract_all(spaced, F.lit(_NAME), 0)).alias("name_no", "candidate")
     found = materialize(split_sentences(news).select(*SENTENCE_KEY, candidates)).frame
     spellings = materialize(_split_roles(found.groupBy("candidate").agg(F.expr("count(*) AS uses"))))

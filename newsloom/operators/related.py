@@ -26,6 +26,8 @@ BANDS = 32
 BUCKET_SIZE = 256
 
 _DRAWS_PER_BAND = 2
+# The cosine of two articles that differ only in terms which no other article has.
+_SHARED_MASS = "aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight)"
 
 
 def related_articles(
@@ -52,8 +54,9 @@ def related_articles(
     found = packed.mapInArrow(
         lambda batches: _compare(batches, k, at_least), "text_key binary, copies array<bigint>, similarity double"
     )
+    among_copies = texts.where(f"size(copies) > 1 AND {_SHARED_MASS} >= {at_least}")
     candidates = (
-        found.union(texts.selectExpr("text_key", "copies", "1D").where("size(copies) > 1"))
+        found.union(among_copies.selectExpr("text_key", "copies", _SHARED_MASS))
         .selectExpr("text_key", "explode(copies) AS other_id", "similarity")
         .groupBy("text_key", "other_id")
         .agg(F.expr("max(similarity) AS similarity"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
+from newsloom.functions.common import carried
 from newsloom.operators import mentions, tone
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex
 from newsloom.operators.tone import ToneModel
@@ -27,26 +28,16 @@ _IN_SENTENCE = "PARTITION BY news_id, sent_no"
 def tone_toward_mentions(news: DataFrame, index: PhraseIndex, model: ToneModel) -> DataFrame:
     """Give each dictionary mention its `context`, that context's best `label`, and its positive and negative score."""
     keys, keep = [*SENTENCE_KEY, "passage"], ["context", "named"]
-    scored = model.score(_passages(_clauses(news, index)), keys, "context", keep)
-    return scored.select(
-        *SENTENCE_KEY,
-        F.inline("named"),
-        "context",
-        tone.best_entry("tonality")["label"].alias("label"),
-        tone.score_of("tonality", "positive").alias("positive"),
-        tone.score_of("tonality", "negative").alias("negative"),
-    ).drop("n_tokens")
+    scored = tone.with_verdict(model.score(_passages(_clauses(news, index)), keys, "context", keep))
+    return scored.select(*SENTENCE_KEY, F.inline("named"), "context", "label", "positive", "negative").drop("n_tokens")
 
 
 def _clauses(news: DataFrame, index: PhraseIndex) -> DataFrame:
     """Give the clauses of the sentences with mentions: their `tokens`, `start`, `side` and who is `named`."""
     mention = "if(kind IS NULL, NULL, struct(pos, n_tokens, kind, entity))"
     spans = mentions.find_spans(news, index, sentence=True).groupBy(*SENTENCE_KEY)
-    sentences = materialize(
-        spans.agg(F.expr("first(sentence, true) AS sentence"), F.expr(f"collect_list({mention}) AS named")).where(
-            "size(named) > 0"
-        )
-    ).frame
+    gathered = spans.agg(carried("sentence"), F.expr(f"collect_list({mention}) AS named"))
+    sentences = materialize(gathered.where("size(named) > 0")).frame
     clauses = (
         sentences.select(*SENTENCE_KEY, F.posexplode(F.split("sentence", _BOUNDARY)).alias("clause_no", "clause"))
         .withColumns({"tokens": text.tokens("clause"), "turns": F.col("clause").rlike(rf"^\s*{_CONTRAST}")})
@@ -59,16 +50,26 @@ def _clauses(news: DataFrame, index: PhraseIndex) -> DataFrame:
         )
     )
     both = clauses.unionByName(sentences.select(*SENTENCE_KEY, F.inline("named")), allowMissingColumns=True)
+    so_far = f"OVER ({_IN_SENTENCE} ORDER BY pos)"
     return (
-        both.selectExpr("*", f"max(if(kind IS NULL, pos, NULL)) OVER ({_IN_SENTENCE} ORDER BY pos) AS start")
+        both.selectExpr(
+            "*", f"max(if(kind IS NULL, pos, NULL)) {so_far} AS start", f"max(pos + n_tokens) {so_far} AS names_end"
+        )
         .groupBy(*SENTENCE_KEY, "start")
-        .agg(*map(F.expr, ["first(tokens, true) AS tokens", "max(side) AS side", f"collect_list({mention}) AS named"]))
+        .agg(
+            carried("tokens"),
+            F.expr("max(side) AS side"),
+            F.expr(f"collect_list({mention}) AS named"),
+            # A name with a comma in it runs on into the next clause.
+            F.expr("max(if(kind IS NULL, greatest(names_end - start, 0), 0)) AS run_on"),
+        )
     )
 
 
 def _passages(clauses: DataFrame) -> DataFrame:
     """Join clauses into one passage for each clause that names anyone."""
     in_names = "flatten(transform(named, one -> sequence(one.pos - start, one.pos - start + one.n_tokens - 1)))"
+    free = f"array_except(sequence(0, size(tokens) - 1), {in_names})"
     on_side = f"count_if(size(named) > 0) OVER ({_IN_SENTENCE}, side"
     opens = f"""
         (start = min(start) OVER ({_IN_SENTENCE}, side) AND {on_side}) > 0)
@@ -79,7 +80,7 @@ def _passages(clauses: DataFrame) -> DataFrame:
             *SENTENCE_KEY,
             "start",
             "named",
-            f"transform(array_except(sequence(0, size(tokens) - 1), {in_names}), place -> tokens[place]) AS words",
+            f"transform(filter({free}, place -> place >= run_on), place -> tokens[place]) AS words",
             f"{opens} AS opens",
         )
         .selectExpr("*", f"greatest(1, count_if(opens) OVER ({_IN_SENTENCE} ORDER BY start)) AS passage")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
-from newsloom.functions.common import let, millionths, once, record
+from newsloom.functions.common import carried, once, sql_string
 from newsloom.operators.joins import lookup
 from newsloom.sources.scratch import Sized, materialize
 
@@ -146,43 +146,41 @@ def posterior(
     A label whose prior is null is left out.
     """
     evidence = sql_array([f"coalesce(sum(weights[{place}]), 0D)" for place in range(len(labels))], "double")
-    summed = weighed.groupBy(*keys).agg(
-        F.expr(f"{evidence} AS evidence"), *(F.first(name, ignorenulls=True).alias(name) for name in keep)
+    summed = weighed.groupBy(*keys).agg(F.expr(f"{evidence} AS evidence"), *map(carried, keep))
+    totals = F.zip_with("evidence", priors, lambda total, prior: total + prior)
+    names = sql_array([sql_string(label) for label in labels], "string")
+    score = f"if(odd / total < {SMALLEST_SCORE}, 0D, odd / total)"
+    tonality = f"""
+        aggregate(odds, 0D, (total, odd) -> total + coalesce(odd, 0D), total -> filter(
+            zip_with({names}, odds, (label, odd) -> named_struct('label', label, 'score', {score})),
+            entry -> entry.score IS NOT NULL))"""
+    # Subtracting the greatest total keeps the odds of any length of text finite.
+    odds = "transform(totals, total -> exp(total - array_max(totals)))"
+    return (
+        summed.withColumn("totals", totals)
+        .selectExpr(*keys, *keep, f"{odds} AS odds")
+        .select(*keys, *keep, once(tonality=F.expr(tonality)))
     )
-    scores = softmax(F.zip_with("evidence", priors, lambda total, prior: total + prior))
-    entries = F.arrays_zip(literal_array(labels, "string").alias("label"), scores.alias("score"))
-    return summed.select(*keys, *keep, once(tonality=F.filter(entries, lambda entry: entry["score"].isNotNull())))
 
 
-def softmax(totals: Column) -> Column:
-    """Turn log scores into probabilities. Subtracting the greatest keeps any length of text finite."""
+def best_labels(tonality: str = "tonality", k: int = STORED_LABELS) -> Column:
+    """Keep the `k` best entries of the named tonality, best first and ties by label, without rescaling."""
+    keyed = f"transform({tonality}, entry -> named_struct('place', -floor(entry.score * 1e6 + 0.5), 'entry', entry))"
+    return F.expr(f"slice(sort_array({keyed}), 1, {k}).entry")
 
-    def relative(logs: Column) -> Column:
-        return let(F.array_max(logs), lambda top: F.transform(logs, lambda value: F.exp(value - top)))
 
-    def normalized(odds: Column) -> Column:
-        def divide(total: Column) -> Column:
-            return F.transform(odds, lambda odd: F.when(odd / total < SMALLEST_SCORE, 0.0).otherwise(odd / total))
-
-        return F.aggregate(odds, F.lit(0.0), lambda total, odd: total + F.coalesce(odd, F.lit(0.0)), divide)
-
-    return let(let(totals, relative), normalized)
-
-
-def best_labels(tonality: Column | str, k: int = STORED_LABELS) -> Column:
-    """Keep the `k` best entries of a tonality, best first and ties by label, without rescaling."""
-    keyed = F.transform(tonality, lambda entry: record(order=-millionths(entry["score"]), entry=entry))
-    return F.slice(F.sort_array(keyed), 1, k)["entry"]
-
-
-def best_entry(tonality: Column | str) -> Column:
+def best_entry(tonality: str = "tonality") -> Column:
     """Return the best label with its score, or null for an empty tonality."""
     return F.get(best_labels(tonality, 1), 0)
 
 
-def score_of(tonality: Column | str, label: str) -> Column:
-    """Return one label's score, or 0 if the tonality lacks it."""
-    return F.coalesce(F.try_element_at(F.map_from_entries(tonality), F.lit(label)), F.lit(0.0))
+def with_verdict(scored: DataFrame) -> DataFrame:
+    """Replace `tonality` by its best `label` and its `positive` and `negative` scores, 0 if it lacks them."""
+    scores = {
+        side: F.expr(f"coalesce(try_element_at(map_from_entries(tonality), '{side}'), 0D)")
+        for side in ("positive", "negative")
+    }
+    return scored.withColumns({"label": best_entry()["label"], **scores}).drop("tonality")
 
 
 def ranked_labels(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

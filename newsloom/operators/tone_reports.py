@@ -49,7 +49,7 @@ def stored_rollup(sentences: DataFrame, news: DataFrame) -> DataFrame:
 
 def rescore_drift(sentences: DataFrame, model: ToneModel) -> DataFrame:
     """Count how the best labels of already scored sentences would move under `model`."""
-    old_label = tone.best_entry(F.expr(_USABLE_ENTRIES))["label"]
+    old_label = tone.best_entry(_USABLE_ENTRIES)["label"]
     taken = sentences.where(f"is_analyzed AND size({_USABLE_ENTRIES}) > 0").withColumn("old_label", old_label)
     moves = (
         model.score(taken, ["sentence_id", "kind", "old_label"])
@@ -66,13 +66,7 @@ def toned_casts(news: DataFrame, index: PhraseIndex, model: ToneModel) -> DataFr
     """Score each sentence that names a dictionary entity once, however many it names."""
     casts = mentions.sentence_casts(news, index, ["published_at"], sentence=True)
     keys, keep = [*SENTENCE_KEY, "published_at"], ["sentence", "persons", "places"]
-    return model.score(casts, keys, keep=keep).select(
-        *keys,
-        *keep,
-        tone.best_entry("tonality")["label"].alias("label"),
-        tone.score_of("tonality", "positive").alias("positive"),
-        tone.score_of("tonality", "negative").alias("negative"),
-    )
+    return tone.with_verdict(model.score(casts, keys, keep=keep))
 
 
 def entity_tone(news: DataFrame, index: PhraseIndex, model: ToneModel) -> DataFrame:

@@ -45,7 +45,7 @@ def export_corpus(news: DataFrame, path: str, n_files: int | None = None) -> Non
         .sortWithinPartitions("file", "line")
     )
     # Readers drop one byte order mark at the start of a file, so one that is part of the text is doubled.
-    marked = (F.col("line") == 0) & F.col("text").startswith(_BYTE_ORDER_MARK)
+    marked = F.expr("line = if(file = 0, 0, 1)") & F.col("text").startswith(_BYTE_ORDER_MARK)
     with publish(spark, path) as folder:
         lines.select(F.concat(F.when(marked, _BYTE_ORDER_MARK).otherwise(""), "text")).write.text(folder)
 

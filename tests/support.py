@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsloom.sources import schemas
+from newsloom.sources import files, schemas
 
 
 def data_dir(size: str) -> str:
@@ -98,3 +101,30 @@ def _close(got: Any, wanted: Any) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-12)
     return got == wanted
+
+
+def article_html(title: str, *paragraphs: str, date: str = "5 декабря 2023 9:05", comments: str = "7") -> str:
+    body = "".join(f'<p class="body">{paragraph}</p>' for paragraph in paragraphs)
+    return f'<h1 class="title">{title}</h1><time class="date">{date}</time>{body}<span class="comments">{comments}</span>'
+
+
+def listing_html(*hrefs: str) -> str:
+    return "".join(f'<div class="item"><a href="/rubric/">R</a><a href="{href}">A</a></div>' for href in hrefs)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application in the middle of a job."""
+
+
+@contextmanager
+def stop_before_finishing(table: str) -> Iterator[None]:
+    """Let the block die when it has written a batch of the named table but not yet marked it as finished."""
+    touch = files.touch
+
+    def failing(spark: SparkSession, path: str) -> None:
+        if f"/{table}/" in path:
+            raise Stopped("stopped on purpose")
+        touch(spark, path)
+
+    with patch.object(files, "touch", failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
