@@ -165,12 +165,14 @@ def _contents(markup: str, pattern: str, selector: Selector) -> str:
     pieces = f"regexp_extract_all(stretch, {sql_string(f'[^<]++|{_TAG}|<')}, 0)"
     cut = f"transform(array({pieces}), pieces -> array_join(slice(pieces, 1, {n_inside}), ''))[0]"
     stretches = f"regexp_extract_all({markup}, {sql_string(pattern)}, 1)"
-    return f"transform({stretches}, stretch -> if(stretch RLIKE {sql_string(f'</{structural}')}, {cut}, stretch))"
+    overshoots = f"contains(stretch, '</') AND stretch RLIKE {sql_string(f'</{structural}')}"
+    return f"transform({stretches}, stretch -> if({overshoots}, {cut}, stretch))"
 
 
 def _texts(contents: str) -> str:
     """SQL for the texts of an array of element contents."""
-    without_tags = f"transform({contents}, content -> regexp_replace(content, {sql_string(_TAG)}, ''))"
+    stripped = f"if(contains(content, '<'), regexp_replace(content, {sql_string(_TAG)}, ''), content)"
+    without_tags = f"transform({contents}, content -> {stripped})"
     return f"transform({without_tags}, raw -> btrim({_decoded('raw', _REFERENCE_IN_TEXT)}, {sql_string(WHITE_SPACE)}))"
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,21 +24,26 @@ ABBREVIATIONS = ("им", "ул", "г")
 # A stem loses a run of these letters, and then at most one of the Russian case endings below.
 SOFT_LETTERS = "аеиоуыэюяйь"
 CASE_ENDINGS = "ого его ому ему ыми ими ами ями ых их ым им ом ем ах ях ам ям".split()
+_ENDING_CONSONANTS = "".join(sorted(set("".join(CASE_ENDINGS)) - set(SOFT_LETTERS)))
+
+_WIDE_CAPITAL = "\N{MATHEMATICAL BOLD CAPITAL A}"
 
 
 def sentence_spans(text: Column | str, abbreviations: Sequence[str] = ABBREVIATIONS) -> Column:
     """Cut text after runs of `.!?` and at line feeds, but not after an initial or an abbreviation.
 
-    A span that ends without a mark may have trailing white space; `trim_sentence` removes it.
+    A span that ends without a mark may have trailing white space; `trim_end` removes it.
     """
     short_form = "|".join([r"\p{Lu}", *map(re.escape, abbreviations)])
-    pattern = rf"(?=[^.!?\s])(?:[а-я]++ |(?:{short_form})\.|\p{{L}}++|[^.!?\n\p{{L}}]++)++[.!?]*+"
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+    # Java looks behind by whole characters only in a pattern that has one beyond 16 bits, like this capital.
+    inner_dot = rf"\.(?<=(?<!\p{{L}})(?:{short_form}|{_WIDE_CAPITAL})\.)"
+    return F.regexp_extract_all(text, F.lit(rf"[^.!?\s][^.!?\n]*(?:{inner_dot}[^.!?\n]*)*+[.!?]*"), 0)
 
 
-def trim_sentence(span: Column | str) -> Column:
-    """Remove trailing ASCII white space."""
-    return F.regexp_extract(span, r"(?s)^.*\S", 0)
+def trim_end(text: Column) -> Column:
+    """Remove trailing ASCII white space. Most texts have none, and are spared the copy."""
+    padded = reduce(or_, (text.endswith(space) for space in ASCII_SPACE))
+    return F.when(padded, F.rtrim(text, F.lit(ASCII_SPACE))).otherwise(text)
 
 
 def tokens(text: Column | str) -> Column:
@@ -68,8 +75,14 @@ def stem_phrase(phrase: Column | str) -> Column:
     matched backwards, where an ending is found by one attempt per token instead of one per letter.
     """
     endings = "|".join(ending[::-1] for ending in CASE_ENDINGS)
-    token = rf"(?:(?:{endings})?[{SOFT_LETTERS}]*(?=[а-я]{{3,}}+(?![^ ])))?([^ ]++ ?)"
-    return F.reverse(F.regexp_replace(F.reverse(fold_case(phrase)), token, "$1"))
+    cut = rf" (?:(?=.?[{_ENDING_CONSONANTS}])(?:{endings})|[{SOFT_LETTERS}])[{SOFT_LETTERS}]*(?=[а-я]{{3,}}(?![^ ]))"
+    backwards = F.reverse(F.concat(fold_case(phrase), F.lit(" ")))
+    return F.rtrim(F.reverse(F.regexp_replace(backwards, cut, " ")))
+
+
+def stem_hash(folded_token: Column) -> Column:
+    """Hash the part of a case-folded token that no ending can reach. It is cheap, and equal for a token and its stem."""
+    return F.hash(F.left(folded_token, F.lit(3)), F.rtrim(folded_token, F.lit(SOFT_LETTERS + _ENDING_CONSONANTS)))
 
 
 def match_key(text: Column | str) -> Column:
@@ -88,5 +101,5 @@ def words(text: Column) -> Column:
     Punctuation stays attached. Empty pieces are kept except at the end; the empty text is one
     empty word, and null is no word.
     """
-    pieces = F.split(F.lower(F.regexp_extract(text, r"(?s)^.*\S", 0)), r"\s")
-    return F.when((text == "") | text.rlike(r"\S"), pieces).otherwise(F.array())
+    trimmed = trim_end(text)
+    return F.when((text == "") | (trimmed != ""), F.split(F.lower(trimmed), r"\s")).otherwise(F.array())

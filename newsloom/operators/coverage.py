@@ -12,7 +12,7 @@ from newsloom.functions.common import millionths
 from newsloom.operators import mentions, terms
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import top_per_group
-from newsloom.operators.phrases import PhraseIndex, split_sentences, with_stems
+from newsloom.operators.phrases import PhraseIndex, split_sentences, with_tokens
 from newsloom.sources.scratch import Sized, materialize, measure
 
 ENTITY = ["kind", "entity"]
@@ -99,14 +99,24 @@ def person_place_pairs(news: DataFrame, index: PhraseIndex) -> DataFrame:
 
 
 def entity_keywords(news: DataFrame, index: PhraseIndex, vocabulary: Sized, k: int = 10) -> DataFrame:
-    """Describe each entity by the `k` weightiest terms of the articles that name it."""
-    named = mentions.entity_mentions(news, index).groupBy("news_id")
-    casts = named.agg(F.expr("collect_set(struct(kind, entity)) AS entities"))
-    counts = terms.word_counts(news.select("news_id", "text").join(casts, "news_id"), ["entities"])
-    weighed = lookup(counts.where("term != ''").selectExpr("term", "tf", "inline(entities)"), vocabulary, "term")
-    summed = weighed.groupBy(*ENTITY, "term").agg(F.expr("sum(tf) * max(idf) AS weight"), F.expr("count(*) AS articles"))
-    best = top_per_group(summed, ENTITY, [millionths(F.col("weight")).desc(), "term"], k)
-    return best.select(*ENTITY, "rank", "term", "weight", "articles")
+    """Describe each entity by the `k` weightiest terms of the articles that name it.
+
+    Entities times terms is by far the largest table here, so it holds hashes in place of both names.
+    """
+    entity_id, term_id = "xxhash64(kind, entity)", "xxhash64(term) AS term_id"
+    casts = mentions.entity_mentions(news, index).groupBy("news_id").agg(F.expr(f"collect_set({entity_id}) AS named"))
+    summed = (
+        terms.word_counts(news.select("news_id", "text").join(casts, "news_id"), ["named"])
+        .selectExpr(term_id, "tf", "named")
+        .selectExpr("term_id", "tf", "explode(named) AS entity_id")
+        .groupBy("entity_id", "term_id")
+        .agg(F.expr("sum(tf) AS tf"), F.expr("count(*) AS articles"))
+    )
+    known = vocabulary.bounding(vocabulary.frame.where("term != ''").selectExpr(term_id, "term", "idf"))
+    weighed = lookup(summed, known, "term_id").selectExpr("*", "tf * idf AS weight")
+    best = top_per_group(weighed, ["entity_id"], [millionths(F.col("weight")).desc(), "term"], k)
+    names = index.phrases.bounding(index.phrases.frame.selectExpr(f"{entity_id} AS entity_id", *ENTITY).distinct())
+    return lookup(best, names, "entity_id").select(*ENTITY, "rank", "term", "weight", "articles")
 
 
 def comment_quantiles(news: DataFrame, index: PhraseIndex, accuracy: int = 2000) -> DataFrame:
@@ -139,7 +149,7 @@ def search_persons(news: DataFrame, persons: DataFrame, k: int = 10) -> DataFram
     """Find for each watched surname the `k` articles that use it most, in any inflection."""
     watched = persons.select("person_id", text.match_key("surname").alias("match_key"))
     index = PhraseIndex.of(watched.select("match_key").distinct())
-    found = index.find(with_stems(split_sentences(news, ["published_at"])), "stems", ["news_id", "published_at"])
+    found = index.find(with_tokens(split_sentences(news, ["published_at"])), ["news_id", "published_at"])
     hits = materialize(found.groupBy("news_id", "match_key", "published_at").agg(F.expr("count(*) AS hits"))).frame
     rarity = hits.groupBy("match_key").agg(terms.smoothed_idf(F.count("*"), news.count()).alias("idf"))
     best = top_per_group(hits, ["match_key"], [F.desc("hits"), F.desc_nulls_last("published_at"), "news_id"], k)

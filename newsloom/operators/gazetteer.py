@@ -47,4 +47,6 @@ def match_keys(gazetteer: DataFrame) -> DataFrame:
 
 def build_index(gazetteer: DataFrame) -> PhraseIndex:
     """Prepare the dictionary for matching. One index serves any number of batches."""
-    return PhraseIndex.of(usable_entries(gazetteer).select("match_key", "kind", "entity").distinct())
+    # Of a given name only the key counts, so its entries are merged into one.
+    entries = usable_entries(gazetteer).selectExpr("match_key", "kind", "if(kind = 'given_name', '', entity) AS entity")
+    return PhraseIndex.of(entries.distinct())

@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import inflection, text
-from newsloom.functions.common import once
 from newsloom.operators.joins import lookup
-from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, outermost, split_sentences
+from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, outermost, split_sentences, with_tokens
 from newsloom.sources.scratch import materialize
 
+# The two tokens on each side of a match, which is shown as a star.
+_AROUND = """
+    concat_ws(' ', get(tokens, pos - 2), get(tokens, pos - 1), '*', get(tokens, pos + 1), get(tokens, pos + 2))
+    AS around
+"""
+_WITHIN_NAME = rf"^\p{{Lu}} \p{{Lu}} \*|\* \p{{Lu}} \p{{Lu}}$|{inflection.name_pattern('patronymic')} \*"
+
 
 def landmark_mentions(news: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Find the dictionary's places: news_id, sent_no, pos, n_tokens, entity, its `lemma` and the `form` found.
@@ -25,19 +31,14 @@ def landmark_mentions(news: DataFrame, gazetteer: DataFrame) -> DataFrame:
     places = gazetteer.where("kind = 'place' AND entity IS NOT NULL").select(
         "entity", F.array_join(text.tokens(text.fold_case("phrase")), " ").alias("lemma"), _forms("match_key")
     )
-    index = PhraseIndex.of(places.groupBy("match_key", "entity").agg(F.min("lemma").alias("lemma")))
+    index = PhraseIndex.of(places.groupBy("match_key", "entity").agg(F.min("lemma").alias("lemma")), text.fold_case)
     given_names = materialize(gazetteer.where("kind = 'given_name'").select(_forms("before")))
 
-    sentences = split_sentences(news).select(*SENTENCE_KEY, once(tokens=text.tokens("sentence")))
-    folded = sentences.select("*", once(words=F.split(text.fold_case(F.array_join("tokens", " ")), " ")))
-    neighbours = "concat_ws(' ', {}, '*', {}) AS around".format(
-        "get(tokens, pos - 2), get(tokens, pos - 1)", "get(tokens, pos + 1), get(tokens, pos + 2)"
-    )
-    found = index.find(folded, "words", [*SENTENCE_KEY, "get(words, pos - 1) AS before", neighbours])
-    like_surname = (F.col("n_tokens") == 1) & F.initcap("lemma").rlike(f"^{inflection.name_pattern('surname')}$")
-    in_name = F.col("around").rlike(rf"^\p{{Lu}} \p{{Lu}} \*|\* \p{{Lu}} \p{{Lu}}$|{inflection.name_pattern('patronymic')} \*")
-    plausible = found.where(~(like_surname & in_name)).withColumn("before", F.when(like_surname, F.col("before")))
-    kept = outermost(lookup(plausible, given_names, "before", "left_anti"))
+    found = index.find(with_tokens(split_sentences(news)), [*SENTENCE_KEY, "get(tokens, pos - 1) AS before", _AROUND])
+    like_surname = F.initcap("lemma").rlike(f"^{inflection.name_pattern('surname')}$")
+    plausible = found.where(~(like_surname & F.col("around").rlike(_WITHIN_NAME)))
+    preceded = plausible.withColumn("before", F.when(like_surname, text.fold_case("before")))
+    kept = outermost(lookup(preceded, given_names, "before", "left_anti"))
     return kept.selectExpr(*SENTENCE_KEY, "pos", "n_tokens", "entity", "lemma", "match_key AS form")
 
 

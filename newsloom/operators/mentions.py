@@ -11,29 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions import common
-from newsloom.operators.joins import lookup
-from newsloom.operators.phrases import REACH, SENTENCE_KEY, PhraseIndex, split_sentences, with_stems
+from newsloom.functions import common, text
+from newsloom.operators.phrases import REACH, SENTENCE_KEY, PhraseIndex, split_sentences, with_tokens
 
 # A sentence up to this size travels with each of its matches. A longer one travels once, on a row
 # of its own, since a huge unpunctuated text times its many matches would swamp the shuffle.
 SHORT_SENTENCE_BYTES = 2000
 
-# Up to four tokens from `pos` on, a letter for each: Initial, Patronymic, other capitalized Word,
-# or a dash. Every name starts with two capitals, and code point order tells those cheaply.
-_CAPITALS = " AND ".join(f"get(tokens, pos + {step}) BETWEEN 'Ё' AND 'а'" for step in range(2))
-_TOKEN_CLASS = """
-    CASE WHEN get(tokens, pos + {step}) RLIKE '^[А-ЯЁ][а-яё]++$'
-         THEN if(get(stems, pos + {step}) RLIKE '[ое]в(ич|н)$', 'P', 'W')
-         WHEN get(tokens, pos + {step}) RLIKE '^[А-ЯЁ]$' THEN 'I' ELSE '-' END
-"""
-_SHAPE = f"if({_CAPITALS}, concat({', '.join(_TOKEN_CLASS.format(step=step) for step in range(4))}), NULL)"
-
-_RULE = """
-    CASE WHEN n_tokens = 3 AND shape RLIKE '^(II[WP]|[WP]II[^WP])' THEN 'initials'
-         WHEN n_tokens = 3 AND shape RLIKE '^[WP]P[WP]' THEN 'patronymic'
-         WHEN n_tokens = 2 AND shape RLIKE '^[WP]P[^WP]' THEN 'patronymic'
-         WHEN n_tokens = 2 AND is_given AND shape RLIKE '^[WP][WP]' THEN 'given'
+# Every name starts with two capitalized tokens, and code point order tells those cheaply.
+_CAPITALS = " AND ".join(f"get(tokens, pos + {step}) {test}" for step in (0, 1) for test in ("< 'а'", ">= 'Ё'"))
+
+# The parts of a name, each with the space after it. A patronymic's stem ends in ович, евич, овн or евн.
+_INITIAL = "[А-ЯЁ] "
+_WORD = "[А-ЯЁ][а-яё]+ "
+_ANY_ENDING = f"[ё{text.SOFT_LETTERS}]*({'|'.join(text.CASE_ENDINGS).replace('е', '[её]')})?"
+_PATRONYMIC = f"([ОЕЁ]|[А-ЯЁ][а-яё]*[оеё])в(ич|н){_ANY_ENDING} "
+
+_RULE = f"""
+    CASE WHEN n_tokens = 3 AND written RLIKE '^{_INITIAL}{_INITIAL}{_WORD}' THEN 'initials'
+         WHEN n_tokens = 3 AND written RLIKE '^{_WORD}{_INITIAL}{_INITIAL}(?!{_WORD})' THEN 'initials'
+         WHEN n_tokens = 3 AND written RLIKE '^{_WORD}{_PATRONYMIC}{_WORD}' THEN 'patronymic'
+         WHEN n_tokens = 2 AND written RLIKE '^{_WORD}{_PATRONYMIC}(?!{_WORD})' THEN 'patronymic'
+         WHEN n_tokens = 2 AND written RLIKE '^{_WORD}{_WORD}'
+              AND array_contains(given_names, substring_index(match_key, ' ', 1)) THEN 'given'
     END
 """
 
@@ -49,55 +49,45 @@ def find_spans(
 
     With `names`, personal names that are known only by their shape come too, as persons whose
     entity is the name as written and whose `rule` is not null. With `sentence`, some row of each
-    sentence carries its text; that may be an extra row whose kind is null.
+    sentence carries its text; that may be an extra row of no tokens, whose kind is null.
     """
-    is_short = f"octet_length(sentence) <= {SHORT_SENTENCE_BYTES}"
-    carried, lengths = [*SENTENCE_KEY, *keep], "lengths"
-    if names:
-        carried += [f"{_SHAPE} AS shape", f"if({_CAPITALS}, slice(tokens, pos + 1, 3), NULL) AS written"]
-        lengths = f"if(shape IS NULL, {lengths}, array_union(coalesce({lengths}, array()), array(2, 3)))"
-    if sentence:
-        carried += [f"if({is_short} OR pos = 0, sentence, NULL) AS sentence"]
-        lengths = f"if(NOT {is_short}, array_append(coalesce({lengths}, array()), 0), {lengths})"
-
-    positions = index.positions(with_stems(split_sentences(news, keep)), "stems", carried)
-    heads = index.heads("max(kind = 'given_name' AND NOT contains(match_key, ' ')) AS is_given")
+    is_long = f"{sentence} AND octet_length(sentence) > {SHORT_SENTENCE_BYTES}"
+    hints = [f"{names} AND {_CAPITALS} AS may_be_name", f"{is_long} AND pos = 0 AS needs_carrier"]
+    carried = [*SENTENCE_KEY, *keep, *hints, f"if({is_long} AND pos > 0, NULL, sentence) AS sentence"]
     how = "left" if names or sentence else "inner"
-    starts = lookup(positions, heads, "head", how).withColumn("lengths", F.expr(lengths))
-    spans = index.match(starts, how).selectExpr(
-        *SENTENCE_KEY,
-        *keep,
-        "pos",
-        "n_tokens",
-        "nullif(kind, 'given_name') AS kind",
-        "entity",
-        f"{_RULE if names else 'string(NULL)'} AS rule",
-        "array_join(slice(written, 1, n_tokens), ' ') AS name" if names else "string(NULL) AS name",
-        *([f"if({is_short} OR n_tokens = 0, sentence, NULL) AS sentence"] if sentence else []),
+    given_names = "collect_set(if(kind = 'given_name', match_key, NULL))"
+    starts = index.starts(with_tokens(split_sentences(news, keep)), carried, how, reach=4, given_names=given_names)
+
+    further_lengths = "CASE WHEN needs_carrier THEN array(0, 2, 3) WHEN may_be_name THEN array(2, 3) ELSE array() END"
+    matched = index.match(starts.where("lengths IS NOT NULL OR may_be_name OR needs_carrier"), how, further_lengths)
+    spans = (
+        matched.where("kind != 'given_name' OR (may_be_name AND n_tokens IN (2, 3)) OR n_tokens = 0")
+        .selectExpr("*", "if(may_be_name, array_join(ahead, ' ') || ' ', NULL) AS written")
+        .selectExpr(
+            *SENTENCE_KEY,
+            *keep,
+            "pos",
+            "n_tokens",
+            "nullif(kind, 'given_name') AS kind",
+            "if(kind != 'given_name', entity, substring_index(written, ' ', n_tokens)) AS entity",
+            f"if(kind != 'given_name', NULL, {_RULE}) AS rule",
+            *([f"if({is_long} AND n_tokens > 0, NULL, sentence) AS sentence"] if sentence else []),
+        )
     )
-    return _settle_overlaps(spans.where("kind IS NOT NULL OR rule IS NOT NULL OR n_tokens = 0"))
+    return _settle_overlaps(spans)
 
 
 def _settle_overlaps(spans: DataFrame) -> DataFrame:
-    """Longer beats shorter, a place beats a person on the same span, and an entry beats a name shape."""
-    strength = f"({REACH}) * 4 + CASE kind WHEN 'place' THEN 2 WHEN 'person' THEN 1 ELSE 0 END"
+    """Longer beats shorter, and a place beats a person on the same span. No name shape hides an entry."""
+    precedence = "CASE WHEN kind = 'place' THEN 2 WHEN kind = 'person' THEN 1 WHEN rule IS NOT NULL THEN 0 END"
     so_far = "OVER (PARTITION BY news_id, sent_no ORDER BY pos)"
-    judged = spans.selectExpr("*", f"{strength} AS strength").selectExpr(
+    judged = spans.selectExpr("*", f"({REACH}) * 3 + {precedence} AS strength").selectExpr(
         "*",
         f"max(if(kind IS NULL, NULL, strength)) {so_far} AS best_entry",
         f"max(strength) {so_far} AS best_span",
     )
-    return (
-        judged.where("n_tokens = 0 OR strength = if(kind IS NULL, best_span, best_entry)")
-        .withColumns(
-            {
-                "kind": F.expr("if(kind IS NULL AND rule IS NOT NULL, 'person', kind)"),
-                "entity": F.expr("if(kind IS NULL, name, entity)"),
-                "rule": F.expr("if(kind IS NULL, rule, NULL)"),
-            }
-        )
-        .drop("name", "strength", "best_entry", "best_span")
-    )
+    kept = judged.where("n_tokens = 0 OR strength = if(kind IS NULL, best_span, best_entry)").select(*spans.columns)
+    return kept.withColumn("kind", F.expr("if(rule IS NULL, kind, 'person')"))
 
 
 def entity_mentions(news: DataFrame, index: PhraseIndex, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,16 +1,17 @@
 """Sentences, and finding the phrases of a table in them by equi-joins.
 
-A position in a sentence is joined on its token to the lengths of the phrases that start with that
-token, and each such span is joined on its whole text to the phrases. A thousand phrases that start
-with "monument" therefore cost no more than their few different lengths.
+A position in a sentence is joined on a cheap hash of its token to the lengths of the phrases that
+may start there. Only those spans are normalized properly, which is the dear step, and joined on
+their whole text to the phrases. A thousand phrases that start with "monument" cost no more than
+their few different lengths.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
@@ -28,7 +29,7 @@ REACH = "shiftleft(bigint(pos + n_tokens), 30) - pos"
 def split_sentences(news: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give one row per sentence of each article: news_id, the `keep` columns, sent_no and sentence."""
     spans = news.select("news_id", *keep, F.posexplode(text.sentence_spans("text")).alias("sent_no", "sentence"))
-    return spans.withColumn("sentence", text.trim_sentence("sentence"))
+    return spans.withColumn("sentence", text.trim_end(F.col("sentence")))
 
 
 def with_tokens(sentences: DataFrame) -> DataFrame:
@@ -38,47 +39,63 @@ def with_tokens(sentences: DataFrame) -> DataFrame:
 
 def with_stems(sentences: DataFrame) -> DataFrame:
     """Add the `tokens` of each sentence and their `stems`."""
-    return with_tokens(sentences).select("*", once(stems=text.stems("tokens")))
+    return with_tokens(sentences).withColumn("stems", text.stems("tokens"))
 
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Rows with a `match_key` of normalized tokens joined by spaces, stored and measured for joining."""
+    """Rows with a `match_key`, which `normalize` makes of tokens joined by spaces; stored and measured."""
 
     phrases: Sized
+    normalize: Callable[[Column], Column]
 
     @classmethod
-    def of(cls, phrases: DataFrame) -> PhraseIndex:
+    def of(cls, phrases: DataFrame, normalize: Callable[[Column], Column] = text.stem_phrase) -> PhraseIndex:
         """Index the rows whose key is not empty."""
         usable = phrases.where("match_key != ''")
-        return cls(materialize(usable, longest="coalesce(max(size(split(match_key, ' '))), 1)"))
-
-    @property
-    def longest(self) -> int:
-        """The greatest number of tokens in a phrase."""
-        return self.phrases.totals["longest"]
-
-    def heads(self, *more: str) -> Sized:
-        """List the first tokens with the `lengths` of their phrases, and any `more` SQL aggregates."""
-        by_head = self.phrases.frame.groupBy(F.expr("substring_index(match_key, ' ', 1) AS head"))
-        aggregates = ["collect_set(size(split(match_key, ' '))) AS lengths", *more]
-        return self.phrases.bounding(by_head.agg(*map(F.expr, aggregates)))
-
-    def positions(self, sentences: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
-        """Give one row per token of the array `column`: its `pos`, the `head` token and those `ahead`."""
-        exploded = sentences.selectExpr("*", f"posexplode({column}) AS (pos, head)")
-        return exploded.selectExpr(*keep, "pos", "head", f"slice({column}, pos + 1, {self.longest}) AS ahead")
-
-    def match(self, starts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the span of each of a position's `lengths`, as `n_tokens`, to the phrases equal to it."""
-        spans = starts.withColumn("n_tokens", F.explode("lengths")).withColumn(
-            "match_key", F.expr("if(n_tokens <= size(ahead), array_join(slice(ahead, 1, n_tokens), ' '), '')")
+        return cls(materialize(usable, longest="coalesce(max(size(split(match_key, ' '))), 1)"), normalize)
+
+    def starts(
+        self, sentences: DataFrame, keep: Sequence[str], how: str = "inner", reach: int = 1, **more: str
+    ) -> DataFrame:
+        """Give the positions in `tokens` with the `lengths` of the phrases that may start there.
+
+        A left join keeps the other positions too. At least `reach` tokens are given as `ahead`.
+        `keep` are SQL expressions that may use `pos`; `more` are SQL aggregates over those phrases.
+        """
+        first, second = (F.expr(f"split_part(match_key, ' ', {place})") for place in (1, 2))
+        heads = self.phrases.frame.groupBy(text.stem_hash(first).alias("head")).agg(
+            F.expr("collect_set(size(split(match_key, ' '))) AS lengths"),
+            F.bit_or(F.when(second == "", -1).otherwise(_opening_bit(second))).alias("followers"),
+            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in more.items()),
         )
-        return lookup(spans.drop("head", "ahead", "lengths"), self.phrases, "match_key", how)
-
-    def find(self, sentences: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
-        """Find every occurrence of every phrase in the array `column`, overlapping ones too."""
-        return self.match(lookup(self.positions(sentences, column, keep), self.heads(), "head"))
+        positions = sentences.selectExpr("*", "posexplode(tokens) AS (pos, token)").select(
+            *map(F.expr, keep),
+            "pos",
+            text.stem_hash(text.fold_case("token")).alias("head"),
+            F.expr("get(tokens, pos + 1) AS follower"),
+            F.expr(f"slice(tokens, pos + 1, {max(reach, self.phrases.totals['longest'])}) AS ahead"),
+        )
+        may_follow = F.col("followers").bitwiseAND(_opening_bit(text.fold_case("follower"))) != 0
+        joined = lookup(positions, self.phrases.bounding(heads), "head", how)
+        return joined.withColumn("lengths", F.when(may_follow, F.col("lengths"))).drop("head", "follower", "followers")
+
+    def match(self, starts: DataFrame, how: str = "inner", also: str = "array()") -> DataFrame:
+        """Join the spans of a position's `lengths`, and of those in the SQL array `also`, to the equal phrases."""
+        spans = starts.withColumn("n_tokens", F.expr(f"explode(array_union(coalesce(lengths, array()), {also}))"))
+        written = F.expr("if(n_tokens <= size(ahead), array_join(slice(ahead, 1, n_tokens), ' '), NULL)")
+        # A key that cannot be null is not computed a second time for the join's null check.
+        keyed = spans.withColumn("match_key", F.coalesce(self.normalize(written), F.lit("")))
+        return lookup(keyed, self.phrases, "match_key", how)
+
+    def find(self, sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Find every occurrence of every phrase in the `tokens` of sentences, overlapping ones too."""
+        return self.match(self.starts(sentences, keep).where("lengths IS NOT NULL"))
+
+
+def _opening_bit(folded_token: Column) -> Column:
+    """Pick one of 64 bits by a token's first three letters, which no stem cuts."""
+    return F.call_function("shiftleft", F.expr("1L"), F.hash(F.left(folded_token, F.lit(3))))
 
 
 def outermost(spans: DataFrame) -> DataFrame:

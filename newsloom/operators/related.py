@@ -97,7 +97,7 @@ def _signatures(entries: pa.ListArray, draws: int) -> pa.ListArray:
 
 
 def _buckets(texts: DataFrame, bands: int, bucket_size: int) -> DataFrame:
-    """List the `buckets` that each text shares with others; a set of texts is compared only once."""
+    """List the `buckets` that each text shares with others."""
     draws = bands * _DRAWS_PER_BAND
     depths = [_DRAWS_PER_BAND]
     while depths[-1] < draws:
@@ -120,9 +120,10 @@ def _buckets(texts: DataFrame, bands: int, bucket_size: int) -> DataFrame:
         entries = refined.selectExpr("text_key", "path", f"if(count IS NULL, bucket, {finer}) AS bucket")
 
     sets = entries.groupBy("bucket").agg(F.expr("sort_array(collect_list(text_key)) AS texts"))
-    distinct_sets = sets.where("size(texts) > 1").select("texts").distinct()
-    memberships = distinct_sets.selectExpr("xxhash64(texts) AS bucket", "explode(texts) AS text_key")
-    return memberships.groupBy("text_key").agg(F.expr("collect_list(bucket) AS buckets"))
+    # Equal sets are merged, and so are the small sets with the same first text: there is one per band at most.
+    merged = f"if(size(texts) * {bands} <= {bucket_size}, xxhash64(texts[0]), xxhash64(texts)) AS bucket"
+    memberships = sets.where("size(texts) > 1").selectExpr(merged, "texts").withColumn("text_key", F.explode("texts"))
+    return memberships.groupBy("text_key").agg(F.expr("collect_set(bucket) AS buckets"))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], k: int, at_least: float) -> Iterator[pa.RecordBatch]:

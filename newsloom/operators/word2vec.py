@@ -38,7 +38,7 @@ class SkipGram:
     window: int = 5
     min_count: int = 0
     seed: int = 42
-    epochs: int = 3
+    epochs: int = 2
     negatives: int = 4
     learning_rate: float = 0.3
     words_per_shard: int = WORDS_PER_SHARD

@@ -25,6 +25,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def row_groups(spark: SparkSession, file: str) -> int:
+    """Count the row groups of a Parquet file, which are the smallest parts that a task can read."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), resolve(spark, file)[1]).getBlocks().size()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder with its parents and return its address, scheme included."""
     system, location = resolve(spark, folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +17,22 @@ UNIQUE_KEYS = {
     "imported_vectors": "word",
 }
 
-# With less than this for each core, a few files may hold too few row groups to occupy the cores.
-SPLITTABLE_BYTES_PER_CORE = 16 << 20
+# Spark does not split a file into pieces smaller than this.
+MIN_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, path: str, table: str, spread: bool = False) -> DataFrame:
     """Read the Parquet file or folder at `path` as the named table.
 
-    Ask for `spread` ahead of heavy work on every row. A small table in a few files is then dealt
-    out over all cores; a large one splits by itself and is never shuffled here.
+    Ask for `spread` ahead of heavy work on every row. A table with too few files and row groups to
+    occupy the cores is then dealt out over them; a large one splits by itself and is never shuffled.
     """
     frame = spark.read.schema(schemas.TABLES[table]).parquet(path)
     if not spread:
         return frame
     cores = spark.sparkContext.defaultParallelism
     parts = frame.inputFiles()
-    if len(parts) >= cores:
-        return frame
-    if sum(files.total_bytes(spark, unquote(part)) for part in parts) >= cores * SPLITTABLE_BYTES_PER_CORE:
+    if len(parts) >= cores or sum(_splits(spark, unquote(part)) for part in parts) >= cores:
         return frame
     return frame.repartition(cores, UNIQUE_KEYS[table]) if table in UNIQUE_KEYS else frame.repartition(cores)
 
@@ -46,3 +45,9 @@ def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """Return a frame without rows, which the optimizer removes from any plan that uses it."""
     return spark.range(0).selectExpr(f"inline(cast(array() AS array<struct<{schema}>>))").limit(0)
+
+
+def _splits(spark: SparkSession, file: str) -> int:
+    """Count the tasks that can share a Parquet file."""
+    by_size = math.ceil(files.total_bytes(spark, file) / MIN_SPLIT_BYTES)
+    return min(by_size, files.row_groups(spark, file)) if by_size > 1 else by_size

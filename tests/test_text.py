@@ -19,6 +19,7 @@ def test_sentences(spark):
         "Рост 3.5 раза": ["Рост 3.", "5 раза"],
         "..! строка \t\r\nещё\rодна\xa0\n\n\xa0": ["строка", "ещё\rодна\xa0", "\xa0"],
         "А.. Б": ["А..", "Б"],
+        "\U0001d401. 🙂Б. \U0001d41aБ. В": ["\U0001d401. 🙂Б. \U0001d41aБ.", "В"],
         " \n ": [],
         "": [],
         None: [],
