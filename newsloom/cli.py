@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from operator import attrgetter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,11 +148,18 @@ def query(call: Invocation) -> None:
 
 
 def stream(call: Invocation) -> None:
-    """Keep processing the Parquet files that arrive in a folder."""
-    job = call.args.make_job(call)
-    poll_seconds = None if call.args.drain else call.args.poll_seconds
-    job.start(*call.args.inbox, poll_seconds=poll_seconds, files_per_batch=call.args.files_per_batch).awaitTermination()
+    """Keep processing the Parquet files that arrive in a folder, or the batches that reach the store."""
+    args = call.args
+    job = args.make_job(call)
+    poll_seconds = None if args.drain else args.poll_seconds
+    if args.inbox:
+        running = job.start(*args.inbox, poll_seconds=poll_seconds, files_per_batch=args.files_per_batch)
+    else:
+        running = job.follow(FOLLOWABLE[job.inputs](NewsStore(call.spark, args.follow)), poll_seconds)
+    running.awaitTermination()
+
 
+FOLLOWABLE = {("news",): attrgetter("articles"), ("mention_sentences",): attrgetter("sentence_rows")}
 
 # Each stream with the locations that it needs, and how it is built from them.
 STREAMS: dict[type[StreamJob], tuple[Sequence[str], Callable[[Invocation], StreamJob]]] = {
@@ -210,7 +218,10 @@ def build_parser() -> argparse.ArgumentParser:
     for job, (needs, make_job) in STREAMS.items():
         command = streams.add_parser(job.name.replace("_", "-"), help=job.__doc__.splitlines()[0])
         command.set_defaults(make_job=make_job)
-        command.add_argument("inbox", nargs=len(job.inputs), help=f"folders of {' and '.join(job.inputs)}")
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--inbox", nargs=len(job.inputs), help=f"folders of {' and '.join(job.inputs)}")
+        if job.inputs in FOLLOWABLE:
+            source.add_argument("--follow", metavar="STORE", help="take the input from this store")
         command.add_argument("--poll-seconds", type=int, default=POLL_SECONDS)
         command.add_argument("--drain", action="store_true", help="stop when all present files are done")
         command.add_argument("--files-per-batch", type=int)

@@ -52,14 +52,16 @@ def frequent_terms(news: DataFrame, stop: Sized, share: float = 0.001) -> DataFr
     order of the rows. It is sized so that this stays below a quarter of `share`.
     """
     counters, reported = math.ceil(16 / share), math.ceil(2 / share)
-    words = news.select(F.expr(_LANE), once(words=text.words(F.col("text")))).selectExpr("lane", "explode(words) AS term")
+    words = news.select(F.expr(_LANE), "text").select("lane", F.explode(text.words(F.col("text"))).alias("term"))
     merged = (
         lookup(words.where("term != ''"), stop, "term", "left_anti")
         .groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(term, {counters}) AS sketch"), F.expr("count(*) AS total"))
+        # Without a key, a task that received no sketch would have to combine nothing, which fails.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(total) AS total"))
     )
-    top = merged.where("total > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total")
     return top.toDF("term", "estimate", "total").where(F.col("estimate") >= 0.75 * share * F.col("total"))
 
 

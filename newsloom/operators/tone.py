@@ -109,10 +109,8 @@ def fit_weighted(examples: DataFrame, features: Features = WORDS) -> ToneModel:
         occurrences.groupBy("token").agg(F.expr(f"{by_label} AS occurrences")),
         **{f"label_{place}": f"coalesce(sum(occurrences[{place}]), 0)" for place in places},
     )
-    weights = [
-        log_weight(f"occurrences[{place}]", counts.totals[f"label_{place}"], counts.rows, features) for place in places
-    ]
-    tokens = counts.frame.selectExpr("*", f"{sql_array(weights, 'double')} AS weights")
+    weights = log_weights("occurrences", [counts.totals[f"label_{place}"] for place in places], counts.rows, features)
+    tokens = counts.frame.selectExpr("*", f"{weights} AS weights")
     return ToneModel(labels, priors, Sized(tokens, counts.rows, 2 * counts.bytes), features)
 
 
@@ -122,9 +120,10 @@ def log_priors(examples_per_label: Sequence[float]) -> list[float]:
     return [math.log((examples + 1) / smoothed_total) for examples in examples_per_label]
 
 
-def log_weight(occurrences: str, label_total: float, n_tokens: int, features: Features) -> str:
-    """Write SQL for a token's smoothed log share of all token occurrences of a label."""
-    return f"{features.evidence}D * ln(({occurrences} + 1) / {label_total + n_tokens}D)"
+def log_weights(occurrences: str, label_totals: Sequence[float], n_tokens: int, features: Features) -> str:
+    """Write SQL for a token's smoothed log share of each label's token occurrences."""
+    totals = sql_array([f"{total + n_tokens}D" for total in label_totals], "double")
+    return f"zip_with({occurrences}, {totals}, (n, total) -> {features.evidence}D * ln((n + 1) / total))"
 
 
 def sql_array(items: Sequence[str], empty_type: str) -> str:

@@ -22,11 +22,11 @@ from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import top_per_group
 from newsloom.sources.scratch import Sized, materialize
 
-# Counts that are added to every topic of an article, and to every term of a topic.
+# Counts that are added to every topic of an article, and to every term of a topic of average size.
 ARTICLE_PRIOR = 0.05
-TERM_PRIOR = 0.1
+TERM_PRIOR = 2.0
 
-_MIX_STEPS = 12
+_MIX_STEPS = 8
 _ARTICLES_PER_STEP = 256
 _TERMS_PER_SLICE = 1024
 
@@ -81,12 +81,15 @@ def term_bags(news: DataFrame, vocabulary: Sized) -> DataFrame:
     return counts.groupBy("news_id").agg(F.expr("collect_list(struct(term_index, int(tf) AS tf)) AS bag"))
 
 
-def fit(bags: DataFrame, vocabulary: Sized, k: int = 12, passes: int = 6, seed: int = 42) -> TopicModel:
+def fit(bags: DataFrame, vocabulary: Sized, k: int = 12, passes: int = 5, seed: int = 42) -> TopicModel:
     """Learn `k` topics from `term_bags`, which should be materialized, since every pass reads them."""
     # The first pass credits each article wholly to one topic at random.
     probabilities = None
     for _ in range(passes):
-        credits = _credits(bags, probabilities, (k, vocabulary.rows), seed) + TERM_PRIOR
+        credits = _credits(bags, probabilities, (k, vocabulary.rows), seed)
+        # Smoothing all topics alike would blur the small ones most, and the large ones would swallow them.
+        sizes = credits.sum(axis=1, keepdims=True) + 1
+        credits += TERM_PRIOR * sizes / sizes.mean()
         probabilities = (credits / credits.sum(axis=1, keepdims=True)).astype(np.float32)
     return TopicModel(vocabulary, probabilities.T)
 
@@ -119,7 +122,8 @@ def _credits(bags: DataFrame, probabilities: np.ndarray | None, shape: tuple[int
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for part in parts:
-            total = total + sum(np.frombuffer(piece, np.float32).astype(np.float64) for piece in part["credits"].to_pylist())
+            pieces = [np.frombuffer(piece, np.float32) for piece in part["credits"].to_pylist()]
+            total = total + np.sum(pieces, axis=0, dtype=np.float64)
         yield pa.record_batch({"start": part["start"][:1], "credits": [total.tobytes()]})
 
     schema = "start bigint, credits binary"

@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Streams and loops run the same few hundred stages again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,8 +1,8 @@
 """All-or-nothing output on plain folders.
 
-Every write goes to a new numbered folder, which counts only once an empty marker of the same name
-stands in `_done/`. A job that stops halfway therefore leaves the earlier state readable, and no
-rename is needed, so object stores work too. Nothing is ever deleted here: `superseded` lists the
+Every write goes to a new numbered folder, which counts only once a marker of the same name
+stands in `done/`. A job that stops halfway therefore leaves the earlier state readable, and no
+folder is renamed, so object stores work too. Nothing is ever deleted here: `superseded` lists the
 folders that a retention policy may drop. One writer per path is assumed.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from newsloom.sources import files
 from newsloom.sources.tables import empty
 
-MARKERS = "_done"
+MARKERS = "done"
 BATCH_NAME = re.compile(r"(?P<number>\d{10})-(?P<mode>full|part)-(?P<tag>\w*)-[0-9a-f]{8}")
 
 
@@ -40,9 +40,9 @@ def finished_batches(spark: SparkSession, path: str) -> list[Batch]:
     A missing folder has none. A folder with other content is an error: taking it for empty would
     make every known article look new.
     """
-    visible = [name for name in files.names_in(spark, path) if not name.startswith(("_", "."))]
     markers = files.names_in(spark, f"{path}/{MARKERS}")
-    foreign = [name for name in visible + markers if not BATCH_NAME.fullmatch(name)]
+    names = [*files.names_in(spark, path), *markers]
+    foreign = [name for name in names if name != MARKERS and not BATCH_NAME.fullmatch(name)]
     if foreign:
         raise OSError(f"{path} is not a folder of batches: it holds {foreign[0]}")
     return [
@@ -74,7 +74,7 @@ def publish(spark: SparkSession, path: str, full: bool = True, tag: str = "") ->
     if not BATCH_NAME.fullmatch(name):
         raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
     yield f"{path}/{name}"
-    files.touch(spark, f"{path}/{MARKERS}/{name}")
+    files.write_marker(spark, f"{path}/{MARKERS}/{name}")
 
 
 def published(spark: SparkSession, path: str) -> str:
@@ -108,10 +108,16 @@ class BatchTable:
 
     def changes(self) -> DataFrame:
         """Return the rows of the live batches unfolded, so that a reader can narrow them first."""
-        folders = [batch.folder for batch in live_batches(self.spark, self.path)]
-        if not folders:
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        return self._scan([batch.folder for batch in live_batches(self.spark, self.path)])
+
+    def announcements(self) -> DataFrame:
+        """Return a stream with the name of every batch, from the moment that it is finished."""
+        return self.spark.readStream.text(files.make_folder(self.spark, f"{self.path}/{MARKERS}"))
+
+    def appended(self, announced: DataFrame) -> DataFrame:
+        """Return the rows that the batches in a micro-batch of `announcements` added."""
+        names = [BATCH_NAME.fullmatch(row.value) for row in announced.collect()]
+        return self._scan([f"{self.path}/{name[0]}" for name in names if name["mode"] == "part"])
 
     def generation(self) -> int:
         """Return a number that changes whenever the table is replaced."""
@@ -130,11 +136,16 @@ class BatchTable:
         """Make `rows` the whole table. They may be derived from the table itself."""
         self._write(rows, full=True, tag="")
 
-    def compact(self, beyond: int = 1) -> None:
-        """Rewrite the table as one batch if it has more than `beyond` of them."""
-        if len(live_batches(self.spark, self.path)) > beyond:
+    def compact(self) -> None:
+        """Rewrite the table as one batch."""
+        if len(live_batches(self.spark, self.path)) > 1:
             self.replace(self.read())
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
     def _write(self, rows: DataFrame, full: bool, tag: str) -> None:
         declared = StructType.fromDDL(self.schema)
         typed = rows.to(declared)

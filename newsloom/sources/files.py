@@ -12,11 +12,12 @@ def resolve(spark: SparkSession, path: str):
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """List a folder's entries in name order; a missing folder has none."""
+    """List a folder's entries in name order, without those that Spark ignores; a missing folder has none."""
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -46,7 +47,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if it exists."""
-    system, location = resolve(spark, path)
-    system.create(location, False).close()
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create a file that holds its own name. It appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    system, draft = resolve(spark, f"{folder}/_{name}")
+    stream = system.create(draft, False)
+    stream.write(name.encode())
+    stream.close()
+    move(spark, f"{folder}/_{name}", path)

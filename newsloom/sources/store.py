@@ -23,7 +23,7 @@ class NewsStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        foreign = [name for name in files.names_in(spark, root) if name not in _FOLDERS and name[0] not in "._"]
+        foreign = [name for name in files.names_in(spark, root) if name not in _FOLDERS]
         if foreign:
             raise OSError(f"{root} is not a news store: it holds {foreign[0]}")
         self.spark = spark

@@ -48,9 +48,19 @@ class StreamJob(ABC):
         streams = [
             self._read(inbox, table, files_per_batch) for inbox, table in zip(inboxes, self.inputs, strict=True)
         ]
-        trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        return self._launch(self.prepare(*streams), self.process, "inbox", poll_seconds)
+
+    def follow(self, table: BatchTable, poll_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
+        """Take the input from a table of the store instead: every batch that another job finishes there."""
+
+        def handle(announced: DataFrame, tag: str) -> None:
+            self.catch_up(table, announced, tag)
+
+        return self._launch(table.announcements(), handle, "store", poll_seconds)
+
+    def catch_up(self, table: BatchTable, announced: DataFrame, tag: str) -> None:
+        """Process the rows that the announced batches appended to a followed table."""
+        self.process(self.prepare(table.appended(announced)), tag)
 
     def drain(self, *inboxes: str, files_per_batch: int | None = None) -> None:
         """Process all files that have arrived and return."""
@@ -67,9 +77,16 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            self.process(batch, f"{self.name}_{batch_id}")
-            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-                for table in self._own_tables:
-                    table.compact()
+    def _launch(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], source: str, poll_seconds: int | None
+    ) -> StreamingQuery:
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, f"{self.name}_{source}_{batch_id}")
+                if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                    for table in self._own_tables:
+                        table.compact()
+
+        trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoints/{source}")

@@ -9,6 +9,7 @@ from newsloom.operators import articles, mentions
 from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import ToneModel
 from newsloom.site import DEFAULT_SITE, Site
+from newsloom.sources.batches import BatchTable
 from newsloom.sources.store import NewsStore
 from newsloom.streaming.base import StreamJob
 
@@ -55,6 +56,10 @@ class ExtractStream(StoreStream):
         analyze.add_sentences(self.store, mentions.routed_sentences(batch, self.index), tag)
         self.store.extracted.append(batch, tag)
 
+    def catch_up(self, table: BatchTable, announced: DataFrame, tag: str) -> None:
+        """Any change to the store's articles may have queued some, so work off the queue itself."""
+        analyze.extract_pending(self.store, self.index)
+
 
 class ScoreStream(StoreStream):
     """Record the best tone labels of pending sentences as they arrive."""
@@ -71,3 +76,7 @@ class ScoreStream(StoreStream):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         analyze.add_scores(self.store, batch, self.model, tag)
+
+    def catch_up(self, table: BatchTable, announced: DataFrame, tag: str) -> None:
+        """Work off the store's own queue, which leaves out what a batch run has scored meanwhile."""
+        analyze.score_pending(self.store, self.model)

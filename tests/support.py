@@ -119,12 +119,12 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_finishing(table: str) -> Iterator[None]:
     """Let the block die when it has written a batch of the named table but not yet marked it as finished."""
-    touch = files.touch
+    write_marker = files.write_marker
 
     def failing(spark: SparkSession, path: str) -> None:
         if f"/{table}/" in path:
             raise Stopped("stopped on purpose")
-        touch(spark, path)
+        write_marker(spark, path)
 
-    with patch.object(files, "touch", failing), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(files, "write_marker", failing), pytest.raises(Exception, match="stopped on purpose"):
         yield

@@ -32,8 +32,8 @@ def test_from_pages_to_a_report(spark, tmp_path, monkeypatch):
         "train-tone --examples @tone_examples --tone-model @model",
         "--site @site.json run --store @store --listings @listing_pages --pages @article_pages"
         " --gazetteer @gazetteer --tone-model @model",
-        "--site @site.json stream ingest @article_pages --store @store --drain",
-        "run --stage extract --store @store --gazetteer @gazetteer",
+        "--site @site.json stream ingest --inbox @article_pages --store @store --drain",
+        "stream extract --follow @store --store @store --gazetteer @gazetteer --drain",
         "export tables --store @store --output @tables",
         "query backlog_status --tables @tables --output @backlog",
     ):

@@ -138,3 +138,16 @@ def test_an_alert_is_raised_once_by_the_article_that_reaches_three(spark, tmp_pa
     feed(job, [article(2, "01-01 09:00", "Мост рухнул. " * 2), article(3, "01-01 08:00", "Мост рухнул.")])
     feed(job, [article(4, "01-01 11:00", "Мост рухнул. " * 3)])
     assert tuples(job.result()) == [("place", "мост", date(2024, 1, 1), 2, 4)]
+
+
+def test_a_follower_sees_each_finished_append_to_the_store_once(spark, tmp_path, index):
+    table = NewsStore(spark, str(tmp_path / "store")).articles
+    job = EpisodeStream(spark, str(tmp_path / "state"), index)
+    for news_id in (1, 2):
+        rows = frame(spark, "news", [article(news_id, "01-01 12:00", "мост")])
+        with stop_before_finishing("articles"):
+            table.append(rows)
+        table.append(rows)
+        table.compact()
+        job.follow(table, poll_seconds=None).awaitTermination()
+    assert tuples(job.result(), "articles") == [(2,)]
