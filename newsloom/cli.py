@@ -36,8 +36,8 @@ LOCATIONS = {
     "pages": "Parquet fetches of article pages",
     "news": "Parquet articles",
     "sentences": "Parquet person and place sentences",
-    "gazetteer": "Parquet dictionary of kind, entity and phrase",
-    "stop_words": "Parquet list of stop words",
+    "gazetteer": "Parquet or CSV dictionary of kind, entity and phrase",
+    "stop_words": "Parquet or CSV list of stop words",
     "examples": "Parquet texts with tone labels",
     "tone_model": "folder of the published tone model",
     "models": "folder of the published term and word-vector models",

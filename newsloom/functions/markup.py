@@ -45,7 +45,8 @@ _REFERENCE_IN_ATTRIBUTE = r"&[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=))"
 
 # Spark searches a map from the front, so the everyday names come first.
 _NAMES = sorted(html5, key=lambda name: (name[:-1] not in name2codepoint, html5[name]))
-_NAME_TABLE = f"from_json({sql_string(json.dumps({'&' + name: html5[name] for name in _NAMES}))}, 'map<string, string>')"
+_CHARACTERS = {f"&{name}": html5[name] for name in _NAMES}
+_NAME_TABLE = f"from_json({sql_string(json.dumps(_CHARACTERS))}, 'map<string, string>')"
 _BARE_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
 # The whole name is looked up first, and then a leading one of the old names that need no semicolon.
 _NAMED_CHARACTER = f"""

@@ -81,7 +81,7 @@ def stem_phrase(phrase: Column | str) -> Column:
 
 
 def stem_hash(folded_token: Column) -> Column:
-    """Hash the part of a case-folded token that no ending can reach. It is cheap, and equal for a token and its stem."""
+    """Hash what no ending can reach in a case-folded token. It is cheap, and equal for a token and its stem."""
     return F.hash(F.left(folded_token, F.lit(3)), F.rtrim(folded_token, F.lit(SOFT_LETTERS + _ENDING_CONSONANTS)))
 
 

@@ -21,14 +21,16 @@ def extract_pending(store: NewsStore, index: PhraseIndex) -> None:
     stored for them are not stored again.
     """
     pending = store.pending_news()
-    ids = measure(pending.select("news_id"))
+    ids = measure(pending.rows.select("news_id"), least="min(news_id)")
     if not ids.rows:
         return
     with scratch_scope(store.spark):
-        stored = lookup(store.sentence_rows.read().where("sent_no IS NOT NULL"), ids, "news_id", "left_semi")
-        found = mentions.routed_sentences(pending, index)
+        # Ids rise, so this bound lets Parquet skip the sentences of older articles.
+        recent = store.sentence_rows.read().where(f"sent_no IS NOT NULL AND news_id >= {ids.totals['least']}")
+        stored = lookup(recent, ids, "news_id", "left_semi")
+        found = mentions.routed_sentences(pending.rows, index)
         add_sentences(store, found.join(stored, [*SENTENCE_KEY, "kind", "sentence"], "left_anti"))
-        store.extracted.append(ids.frame)
+        store.extracted.append(ids.frame, pending.tag)
 
 
 def add_sentences(store: NewsStore, routed: DataFrame, tag: str = "") -> None:
@@ -40,8 +42,8 @@ def add_sentences(store: NewsStore, routed: DataFrame, tag: str = "") -> None:
 def score_pending(store: NewsStore, model: ToneModel) -> None:
     """Give every pending sentence of both collections its best labels, which also marks it done."""
     pending = store.pending_sentences()
-    if not pending.isEmpty():
-        add_scores(store, pending, model)
+    if not pending.rows.isEmpty():
+        add_scores(store, pending.rows, model, pending.tag)
 
 
 def add_scores(store: NewsStore, sentences: DataFrame, model: ToneModel, tag: str = "") -> None:

@@ -64,13 +64,14 @@ def article_features(news: DataFrame, vocabulary: Sized, vectors: DataFrame, dim
     """Apply both models in one pass: each article's word count, weighted `terms` and mean `vector`."""
     word_vectors = measure(vectors.selectExpr("word AS term", "vector"))
     counts = terms.word_counts(news, keep_wordless=True)
+    weighted_term = "if(idf IS NULL, NULL, struct(term_index, tf, tf * idf AS tfidf))"
     means = ", ".join(f"coalesce(sum(tf * vector[{axis}]) / sum(tf), 0D)" for axis in range(dimensions))
     return (
         lookup(lookup(counts, vocabulary, "term", "left"), word_vectors, "term", "left")
         .groupBy("news_id")
         .agg(
             F.expr("int(coalesce(sum(tf), 0)) AS n_words"),
-            F.expr("sort_array(collect_list(if(idf IS NULL, NULL, struct(term_index, tf, tf * idf AS tfidf)))) AS terms"),
+            F.expr(f"sort_array(collect_list({weighted_term})) AS terms"),
             F.expr(f"array({means}) AS vector"),
         )
     )

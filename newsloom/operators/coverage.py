@@ -66,11 +66,11 @@ def bursts(daily: DataFrame, days: int = 28, factor: int = 4, at_least: int = 3)
 
 def shared_sentences(news: DataFrame, index: PhraseIndex, margins: bool = False) -> DataFrame:
     """Give one row per sentence, `person` and `place` in it. With `margins`, null stands for anyone."""
-    persons, places = ("array_append(persons, NULL)", "array_append(places, NULL)") if margins else ("persons", "places")
+    anyone = "array(NULL)" if margins else "array()"
     return (
         mentions.sentence_casts(news, index, ["published_at"])
-        .selectExpr("news_id", "published_at", f"explode({persons}) AS person", "places")
-        .selectExpr("news_id", "published_at", "person", f"explode({places}) AS place")
+        .selectExpr("news_id", "published_at", f"explode(persons || {anyone}) AS person", "places")
+        .selectExpr("news_id", "published_at", "person", f"explode(places || {anyone}) AS place")
     )
 
 
@@ -153,5 +153,5 @@ def search_persons(news: DataFrame, persons: DataFrame, k: int = 10) -> DataFram
     hits = materialize(found.groupBy("news_id", "match_key", "published_at").agg(F.expr("count(*) AS hits"))).frame
     rarity = hits.groupBy("match_key").agg(terms.smoothed_idf(F.count("*"), news.count()).alias("idf"))
     best = top_per_group(hits, ["match_key"], [F.desc("hits"), F.desc_nulls_last("published_at"), "news_id"], k)
-    results = materialize(best.join(rarity, "match_key"))
-    return lookup(watched, results, "match_key").selectExpr("person_id", "rank", "news_id", "hits", "hits * idf AS score")
+    results = materialize(best.join(rarity, "match_key").selectExpr("*", "hits * idf AS score"))
+    return lookup(watched, results, "match_key").select("person_id", "rank", "news_id", "hits", "score")

@@ -79,11 +79,11 @@ def communities(links: Sized, min_gain: float = 0.005) -> DataFrame:
     total = nodes.totals["total"]
     levels: list[Sized] = []
     while True:
-        strengths = _strengths(links.frame) if levels else nodes.frame
-        moves = materialize(_safe_moves(_best_partners(links.frame, strengths, nodes, total), nodes, total), gain="sum(gain)")
-        if moves.rows:
-            levels.append(moves.bounding(moves.frame.selectExpr("src AS label", "dst AS target")))
-        if not moves.rows or 2 * moves.totals["gain"] / total < min_gain:
+        strengths = nodes.bounding(_strengths(links.frame)) if levels else nodes
+        wishes = nodes.bounding(_best_partners(links.frame, strengths, total))
+        moves = materialize(_safe_moves(wishes, total), gain="coalesce(sum(gain), 0D)")
+        levels.append(moves.bounding(moves.frame.selectExpr("src AS label", "dst AS target")))
+        if 2 * moves.totals["gain"] / total <= min_gain:
             return _follow(nodes.frame.selectExpr("src AS node", "src AS label"), "label", levels)
         links = materialize(_contract(links.frame, levels[-1]))
 
@@ -92,27 +92,32 @@ def _strengths(links: DataFrame) -> DataFrame:
     return links.groupBy("src").agg(F.expr("sum(weight) AS strength"))
 
 
-def _best_partners(links: DataFrame, strengths: DataFrame, bound: Sized, total: float) -> DataFrame:
+def _best_partners(links: DataFrame, strengths: Sized, total: float) -> DataFrame:
     """List the communities whose best neighbour is heavier. Both ends break ties alike, so one always moves."""
     for end in ("src", "dst"):
-        links = lookup(links, bound.bounding(strengths.toDF(end, f"{end}_strength")), end)
-    gains = links.selectExpr("*", f"weight - src_strength * dst_strength / {total}D AS gain").where("src != dst AND gain > 0")
-    best = gains.groupBy("src", "src_strength").agg(
-        F.expr("max(struct(gain, xxhash64(src ^ dst) AS lot, dst, dst_strength)) AS best")
-    )
-    return best.select("src", "src_strength", "best.*").where(
-        "dst_strength > src_strength OR (dst_strength = src_strength AND dst > src)"
+        links = lookup(links, strengths.bounding(strengths.frame.toDF(end, f"{end}_strength")), end)
+    return (
+        links.selectExpr("*", f"weight - src_strength * dst_strength / {total}D AS gain")
+        .where("src != dst AND gain > 0")
+        .groupBy("src", "src_strength")
+        .agg(F.expr("max(struct(gain, xxhash64(src ^ dst) AS lot, dst, dst_strength)) AS best"))
+        .select("src", "src_strength", "best.*")
+        .where("dst_strength > src_strength OR (dst_strength = src_strength AND dst > src)")
     )
 
 
-def _safe_moves(wishes: DataFrame, bound: Sized, total: float) -> DataFrame:
-    """Grant the moves that still gain when all who want to join the same community do so at once."""
-    leaving = bound.bounding(wishes.selectExpr("src AS dst"))
-    followers = lookup(wishes, leaving, "dst", "left_anti")
-    crowds = wishes.groupBy("dst").agg(F.expr("sum(src_strength) AS crowd"), F.expr("max(struct(gain, src)).src AS keenest"))
-    return lookup(followers, bound.bounding(crowds), "dst").where(
-        f"src = keenest OR gain > src_strength * (crowd - src_strength) / {2 * total}D"
+def _safe_moves(wishes: Sized, total: float) -> DataFrame:
+    """Grant the moves that still gain when all who want to join the same community do so at once.
+
+    The keenest is always let in. Without this check a hub would swallow the graph in one level.
+    """
+    leaving = wishes.bounding(wishes.frame.selectExpr("src AS dst"))
+    followers = lookup(wishes.frame, leaving, "dst", "left_anti")
+    crowds = wishes.frame.groupBy("dst").agg(
+        F.expr("sum(src_strength) AS crowd"), F.expr("max(struct(gain, src)).src AS keenest")
     )
+    still_gains = f"gain > src_strength * (crowd - src_strength) / {2 * total}D"
+    return lookup(followers, wishes.bounding(crowds), "dst").where(f"src = keenest OR {still_gains}")
 
 
 def components(links: Sized, remainder_links: int = REMAINDER_LINKS) -> DataFrame:

@@ -56,7 +56,8 @@ def resolve(names: DataFrame, gazetteer: DataFrame, persons: DataFrame) -> DataF
         .agg(F.expr("if(count(*) = 1, min(person), NULL) AS neighbour"))
     )
     watched = persons.select(text.fold_case(F.trim("surname")).alias("surname"), F.lit(True).alias("is_watched"))
-    resolved = matched.join(in_article, ["news_id", "spelling"], "left").withColumn("surname", text.fold_case("surname"))
+    folded = matched.withColumn("surname", text.fold_case("surname"))
+    resolved = folded.join(in_article, ["news_id", "spelling"], "left")
     return lookup(resolved, measure(watched.distinct()), "surname", "left").selectExpr(
         *SENTENCE_KEY,
         "name_no",

@@ -45,7 +45,7 @@ def link_status(polls: DataFrame, fetches: DataFrame, news: DataFrame) -> DataFr
     return (
         events.groupBy("url")
         .agg(
-            F.expr("CASE WHEN max(stored) THEN 'stored' WHEN max(fetched) THEN 'fetched' ELSE 'to_fetch' END AS status"),
+            F.expr("if(max(stored), 'stored', if(max(fetched), 'fetched', 'to_fetch')) AS status"),
             F.count("seen_at").alias("sightings"),
             F.min("seen_at").alias("first_seen"),
             F.max("seen_at").alias("last_seen"),

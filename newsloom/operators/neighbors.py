@@ -16,17 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import millionths
 from newsloom.functions.vectors import best_columns, to_matrix, unit_rows
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import top_per_group
-from newsloom.sources.scratch import materialize, measure
+from newsloom.sources.scratch import Sized, materialize, measure
 from newsloom.sources.tables import empty
 
 # This many query vectors are broadcast at a time; a longer list takes several scans of the model.
 QUERIES_PER_SCAN = 50_000
+
 _QUERIES_PER_PRODUCT = 256
-_NEIGHBORS = "query string, word string, similarity double, query_vector array<double>, word_vector array<double>"
+_CANDIDATES = (
+    "query string, word string, similarity double, merit double, query_vector array<double>, word_vector array<double>"
+)
 
 
 def surname_queries(persons: DataFrame) -> DataFrame:
@@ -34,20 +36,18 @@ def surname_queries(persons: DataFrame) -> DataFrame:
     return persons.selectExpr("person_id", "lower(trim(surname)) AS query").where("query != ''")
 
 
-def nearest_to_word(vectors: DataFrame, word: str, k: int = 2) -> DataFrame:
-    """Find the `k` words nearest to one word, in the columns of `nearest_words`."""
-    return _search(vectors, vectors.where(F.col("word") == word), k, QUERIES_PER_SCAN)
-
-
-def nearest_words(
-    vectors: DataFrame, queries: DataFrame, k: int = 2, queries_per_scan: int = QUERIES_PER_SCAN
-) -> DataFrame:
+def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 2, decimals: int | None = 6) -> DataFrame:
     """Find the `k` other words with the highest cosine for each `query`; an unknown one gives no rows.
 
-    The columns are query, rank, word, similarity, query_vector and word_vector. Ties go by code point.
+    The columns are query, rank, word, similarity, query_vector and word_vector. Cosines that agree
+    to `decimals` places, or exactly if that is None, are ordered by word.
     """
-    wanted = measure(queries.selectExpr("query AS word"))
-    return _search(vectors, lookup(vectors, wanted, "word", "left_semi"), k, queries_per_scan)
+    return _search(vectors, _entries(vectors, measure(queries.select("query"))), k, decimals)
+
+
+def nearest_to_word(vectors: DataFrame, word: str, k: int = 2, decimals: int | None = 6) -> DataFrame:
+    """Find the `k` words nearest to one word, in the columns of `nearest_words`."""
+    return _search(vectors, vectors.where(F.col("word") == word), k, decimals)
 
 
 def person_neighbors(vectors: DataFrame, persons: DataFrame, k: int = 2) -> DataFrame:
@@ -59,38 +59,44 @@ def person_neighbors(vectors: DataFrame, persons: DataFrame, k: int = 2) -> Data
 
 def expand(vectors: DataFrame, queries: DataFrame, steps: int = 3, k: int = 2) -> DataFrame:
     """Follow nearest words from each known query, and give the least `hops` to every word reached."""
-    known = lookup(vectors.select("word"), measure(queries.selectExpr("query AS word")), "word", "left_semi")
-    reached = materialize(known.selectExpr("word AS query", "word", "0 AS hops"))
-    for hops in range(1, steps + 1):
-        frontier = reached.frame.where(f"hops = {hops - 1}")
-        sources = lookup(vectors, reached.bounding(frontier.select("word")), "word", "left_semi")
-        nearest = materialize(_search(vectors, sources, k, QUERIES_PER_SCAN).selectExpr("query AS word", "word AS next"))
-        further = lookup(frontier, nearest, "word").selectExpr("query", "next", str(hops))
-        reached = materialize(reached.frame.union(further).groupBy("query", "word").agg(F.min("hops").alias("hops")))
-    return reached.frame
-
-
-def _search(vectors: DataFrame, sources: DataFrame, k: int, queries_per_scan: int) -> DataFrame:
-    model, sources = (frame.selectExpr("word", "cast(vector AS array<double>) AS vector") for frame in (vectors, sources))
-    scans = [_scan(model, block, k) for block in _query_blocks(sources, queries_per_scan) if block.num_rows]
-    candidates = reduce(DataFrame.union, scans) if scans else empty(vectors.sparkSession, _NEIGHBORS)
-    best = top_per_group(candidates, ["query"], [millionths(F.col("similarity")).desc(), "word"], k)
+    known = _entries(vectors, measure(queries.select("query")))
+    frontiers = [materialize(known.selectExpr("word AS origin", "word AS query"))]
+    for _ in range(steps):
+        frontier = frontiers[-1]
+        nearest = materialize(_search(vectors, _entries(vectors, frontier), k, decimals=6).select("query", "word"))
+        further = lookup(frontier.frame, nearest, "query").selectExpr("origin", "word AS query")
+        frontiers.append(materialize(further.distinct()))
+    reached = [step.frame.toDF("query", "word").withColumn("hops", F.lit(hops)) for hops, step in enumerate(frontiers)]
+    return reduce(DataFrame.union, reached).groupBy("query", "word").agg(F.min("hops").alias("hops"))
+
+
+def _entries(vectors: DataFrame, queries: Sized) -> DataFrame:
+    """Keep the model's rows whose word is some `query`."""
+    return lookup(vectors, queries.bounding(queries.frame.selectExpr("query AS word")), "word", "left_semi")
+
+
+def _search(vectors: DataFrame, sources: DataFrame, k: int, decimals: int | None) -> DataFrame:
+    as_doubles = ["word", "cast(vector AS array<double>) AS vector"]
+    blocks = filter(len, _query_blocks(sources.selectExpr(*as_doubles)))
+    scans = [_scan(vectors.selectExpr(*as_doubles), block, k, decimals) for block in blocks]
+    candidates = reduce(DataFrame.union, scans) if scans else empty(vectors.sparkSession, _CANDIDATES)
+    best = top_per_group(candidates, ["query"], [F.desc("merit"), "word"], k)
     return best.select("query", "rank", "word", "similarity", "query_vector", "word_vector")
 
 
-def _query_blocks(sources: DataFrame, limit: int) -> Iterator[pa.Table]:
-    """Fetch the query vectors, in one block if they are few and else in hashed blocks of about `limit`."""
-    first = sources.limit(limit + 1).toArrow()
-    if first.num_rows <= limit:
+def _query_blocks(sources: DataFrame) -> Iterator[pa.Table]:
+    """Fetch the query vectors, in one block if they are few and else in hashed blocks."""
+    first = sources.limit(QUERIES_PER_SCAN + 1).toArrow()
+    if first.num_rows <= QUERIES_PER_SCAN:
         yield first
         return
     stored = materialize(sources)
-    blocks = math.ceil(stored.rows / limit)
+    blocks = math.ceil(stored.rows / QUERIES_PER_SCAN)
     for block in range(blocks):
         yield stored.frame.where(f"pmod(xxhash64(word), {blocks}) = {block}").toArrow()
 
 
-def _scan(model: DataFrame, block: pa.Table, k: int) -> DataFrame:
+def _scan(model: DataFrame, block: pa.Table, k: int, decimals: int | None) -> DataFrame:
     shared = model.sparkSession.sparkContext.broadcast(block.combine_chunks().to_batches()[0])
 
     def local_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,21 +104,26 @@ def _scan(model: DataFrame, block: pa.Table, k: int) -> DataFrame:
             words = batch.sort_by("word")
             directions = unit_rows(to_matrix(words["vector"]))
             for start in range(0, shared.value.num_rows, _QUERIES_PER_PRODUCT):
-                yield _best_of_batch(shared.value.slice(start, _QUERIES_PER_PRODUCT), words, directions, k)
+                queries = shared.value.slice(start, _QUERIES_PER_PRODUCT)
+                cosines = unit_rows(to_matrix(queries["vector"])) @ directions.T
+                yield _best_pairs(queries, words, cosines, k, decimals)
 
-    return model.mapInArrow(local_best, _NEIGHBORS)
+    return model.mapInArrow(local_best, _CANDIDATES)
 
 
-def _best_of_batch(queries: pa.RecordBatch, words: pa.RecordBatch, directions: np.ndarray, k: int) -> pa.RecordBatch:
-    cosines = unit_rows(to_matrix(queries["vector"])) @ directions.T
-    columns, scores = best_columns(np.floor(cosines * 1e6 + 0.5), k + 1)
-    rows, places = np.nonzero(np.isfinite(scores))
+def _best_pairs(
+    queries: pa.RecordBatch, words: pa.RecordBatch, cosines: np.ndarray, k: int, decimals: int | None
+) -> pa.RecordBatch:
+    """Take one word more than needed for each query, since one of them may be the query itself."""
+    columns, merits = best_columns(cosines.copy() if decimals is None else cosines.round(decimals), k + 1)
+    rows, places = np.nonzero(np.isfinite(merits))
     asked, found = queries.take(rows), words.take(columns[rows, places])
     pairs = pa.record_batch(
         {
             "query": asked["word"],
             "word": found["word"],
             "similarity": cosines[rows, columns[rows, places]],
+            "merit": merits[rows, places],
             "query_vector": asked["vector"],
             "word_vector": found["vector"],
         }

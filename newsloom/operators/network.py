@@ -42,7 +42,8 @@ class EntityNetwork:
         """Give each entity its `community` and that community's size."""
         members = materialize(self._named(graph.communities(self._links())).selectExpr(*ENTITY, "label AS community"))
         sizes = members.frame.groupBy("community").agg(F.expr("count(*) AS community_size"))
-        return lookup(members.frame, members.bounding(sizes), "community").select(*ENTITY, "community", "community_size")
+        sized = lookup(members.frame, members.bounding(sizes), "community")
+        return sized.select(*ENTITY, "community", "community_size")
 
     def _links(self) -> Sized:
         return self.named_links.bounding(self.named_links.frame.select("src", "dst", "weight"))
@@ -64,7 +65,9 @@ def story_threads(news: DataFrame, index: PhraseIndex, gap_days: int = 3) -> Dat
         .withColumn("day", F.to_date("published_at"))
     )
     days = sightings.frame.groupBy(*PAIR, "day").agg(
-        F.expr("min(published_at) AS first_at"), F.expr("max(published_at) AS last_at"), F.expr("min(news_id) AS oldest")
+        F.expr("min(published_at) AS first_at"),
+        F.expr("max(published_at) AS last_at"),
+        F.expr("min(news_id) AS oldest"),
     )
     runs = with_sessions(days, PAIR, "first_at", "last_at", 24 * gap_days).selectExpr(
         *PAIR, "day", "min(oldest) OVER (PARTITION BY person, place, session) AS dst"

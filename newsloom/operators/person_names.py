@@ -114,7 +114,7 @@ def _readings(words: DataFrame) -> DataFrame:
 
     tails = (
         words.selectExpr("*", "count(*) OVER (PARTITION BY candidate) AS together")
-        .selectExpr("*", "explode(if(role = 'surname' AND together > 1, array(together, 1), array(together))) AS n_words")
+        .selectExpr("*", "explode(array_distinct(array(together, if(role = 'surname', 1, together)))) AS n_words")
         .selectExpr("*", f"explode(sequence(1, least({longest}, length(word) - 1))) AS letters")
         .select("*", once(tail=F.right(text.fold_case("word"), "letters")))
     )

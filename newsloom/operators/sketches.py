@@ -18,6 +18,7 @@ MERGE_LANES = 256
 # With four urls to a 64-bit block and six bits to a url, about 1 unknown url in 250 looks stored.
 URLS_PER_BLOCK = 4
 BITS_PER_URL = 6
+BLOCKS_PER_FILE = 1 << 20
 
 _LANE = f"pmod(spark_partition_id(), {MERGE_LANES}) AS lane"
 
@@ -72,7 +73,8 @@ def url_screen(news: DataFrame) -> DataFrame:
     """
     blocks = max(1, math.ceil(news.count() / URLS_PER_BLOCK))
     marks = news.select(*_block_and_marks(blocks)).groupBy("block")
-    return marks.agg(F.bit_or("marks").alias("bits"), F.lit(blocks).cast("bigint").alias("blocks"))
+    screen = marks.agg(F.bit_or("marks").alias("bits"), F.lit(blocks).cast("bigint").alias("blocks"))
+    return screen.coalesce(math.ceil(blocks / BLOCKS_PER_FILE))
 
 
 def screen_urls(urls: DataFrame, screen: DataFrame) -> DataFrame:

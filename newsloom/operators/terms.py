@@ -91,8 +91,8 @@ def _entry_count(terms: DataFrame, size: int) -> int:
 
 def numbered(vocabulary: DataFrame) -> DataFrame:
     """Number terms from 0 by falling frequency, as `term_index`."""
-    ordered = Timeline.of(vocabulary.selectExpr("*", "0 AS _all", "-occurrences AS _rarity"), "_all", ["_rarity", "term"])
-    counted = ordered.with_running_sum("_place", F.lit(1)).rows
+    keyed = vocabulary.selectExpr("*", "0 AS _all", "-occurrences AS _rarity")
+    counted = Timeline.of(keyed, "_all", ["_rarity", "term"]).with_running_sum("_place", F.lit(1)).rows
     return counted.selectExpr(*vocabulary.columns, "int(_place - 1) AS term_index")
 
 

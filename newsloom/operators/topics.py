@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import from_matrix, hashed_uniforms, to_matrix
 from newsloom.operators import terms
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import lookup, shuffle_partitions
 from newsloom.operators.ordering import top_per_group
 from newsloom.sources.scratch import Sized, materialize
 
@@ -128,7 +128,9 @@ def _credits(bags: DataFrame, probabilities: np.ndarray | None, shape: tuple[int
 
     schema = "start bigint, credits binary"
     credits = np.zeros(shape)
-    for start, summed in bags.mapInArrow(credit, schema).groupBy("start").applyInArrow(add_up, schema).collect():
+    # Every task reports on the whole vocabulary, so there should be no more tasks than needed.
+    partial = bags.coalesce(shuffle_partitions(bags.sparkSession)).mapInArrow(credit, schema)
+    for start, summed in partial.groupBy("start").applyInArrow(add_up, schema).collect():
         credits[:, start : start + _TERMS_PER_SLICE] = np.frombuffer(summed).reshape(k, -1)
     shared.unpersist()
     return credits

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
@@ -66,21 +66,26 @@ def fit(documents: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
 
 
 def _train(shards: DataFrame, states: DataFrame, settings: SkipGram, epoch: int) -> DataFrame:
-    tasks = shuffle_partitions(shards.sparkSession)
-    # The high bits of a shard's number are its input partition, and the low bits count within that.
-    task = F.expr(f"int(pmod(shiftright(shard, 33) + (shard & 65535) * 7919, {tasks}))")
-
-    def grouped(frame: DataFrame):
-        return frame.withColumns({"task": task, "shard": F.col("shard") + 0}).repartitionById(tasks, "task").groupBy("task", "shard")
+    """Bring each shard together with the states of its words, and give their states after one pass."""
 
     def train(shard: pa.Table, words: pa.Table) -> pa.Table:
         words = words.sort_by("slot")
         tokens, lengths = (np.frombuffer(shard[name][0].as_py(), np.int32) for name in ("tokens", "lengths"))
-        random = np.random.default_rng([settings.seed % 2**32, epoch, shard["shard"][0].as_py()])
+        random = np.random.default_rng([settings.seed % 2**32, epoch, shard["shard_no"][0].as_py()])
         state = _improve(to_matrix(words["state"]), tokens, lengths, settings, random)
         return pa.table({"word": words["word"], "occurrences": np.bincount(tokens), "state": from_matrix(state)})
 
-    return grouped(shards).cogroup(grouped(states)).applyInArrow(train, _UPDATES)
+    return _by_shard(shards).cogroup(_by_shard(states)).applyInArrow(train, _UPDATES)
+
+
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """Deal shards out in turn, since hashing a few large groups would leave some tasks with several."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    # The high bits of a shard's number are its input partition, and the low bits count within that.
+    task = f"int(pmod(shiftright(shard, 33) + (shard & 65535) * 7919, {tasks})) AS task"
+    # Both sides of the cogroup come from one table; renaming keeps Spark from confusing their columns.
+    placed = rows.selectExpr("*", task).withColumnRenamed("shard", "shard_no")
+    return placed.repartitionById(tasks, "task").groupBy("task", "shard_no")
 
 
 def _improve(

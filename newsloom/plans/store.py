@@ -19,7 +19,8 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that one ingest pass adds to the store."""
     store = copy_of_store(spark, data_dir, news=True)
     _run(store, data_dir, "ingest")
-    return store.fetched_news().select("url", "news_id", "title", "published_at", "text", "comment_count", "is_analyzed")
+    added = store.fetched_news()
+    return added.select("url", "news_id", "title", "published_at", "text", "comment_count", "is_analyzed")
 
 
 def extract_pending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def extract_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best tone labels that scoring stores for each pending sentence."""
     store = copy_of_store(spark, data_dir, sentences=True)
-    pending = store.pending_sentences()
+    pending = store.pending_sentences().rows
     _run(store, data_dir, "score")
     return tone.ranked_labels(store.sentences().join(pending, "sentence_id", "left_semi"), ["sentence_id"])
 

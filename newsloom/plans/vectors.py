@@ -54,12 +54,14 @@ def word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_neighbors_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two words that the archive uses most like each watched surname."""
     queries = neighbors.surname_queries(load(spark, data_dir, "persons"))
-    return neighbors.nearest_words(word_vectors_train(spark, data_dir), queries)
+    # In three dimensions, many words differ only beyond the sixth decimal.
+    return neighbors.nearest_words(word_vectors_train(spark, data_dir), queries, decimals=None)
 
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each article's saved features after refitting term weights and word vectors."""
-    folder = train.refresh_models(news_texts(spark, data_dir), stop_list(spark, data_dir), scratch_path(spark, "models"))
+    news, stop = news_texts(spark, data_dir), stop_list(spark, data_dir)
+    folder = train.refresh_models(news, stop, scratch_path(spark, "models"))
     return train.load_features(spark, folder).selectExpr(
         "news_id",
         "n_words",

@@ -9,7 +9,7 @@ folders that a retention policy may drop. One writer per path is assumed.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
@@ -33,6 +33,12 @@ class Batch:
     full: bool
     tag: str
 
+    @classmethod
+    def named(cls, path: str, name: str) -> Batch:
+        """Describe the batch whose folder under `path` has this name."""
+        parts = BATCH_NAME.fullmatch(name)
+        return cls(f"{path}/{name}", int(parts["number"]), parts["mode"] == "full", parts["tag"])
+
 
 def finished_batches(spark: SparkSession, path: str) -> list[Batch]:
     """List the finished batches under `path`, oldest first.
@@ -45,10 +51,7 @@ def finished_batches(spark: SparkSession, path: str) -> list[Batch]:
     foreign = [name for name in names if name != MARKERS and not BATCH_NAME.fullmatch(name)]
     if foreign:
         raise OSError(f"{path} is not a folder of batches: it holds {foreign[0]}")
-    return [
-        Batch(f"{path}/{name[0]}", int(name["number"]), name["mode"] == "full", name["tag"])
-        for name in map(BATCH_NAME.fullmatch, markers)
-    ]
+    return [Batch.named(path, name) for name in markers]
 
 
 def live_batches(spark: SparkSession, path: str) -> list[Batch]:
@@ -108,7 +111,18 @@ class BatchTable:
 
     def changes(self) -> DataFrame:
         """Return the rows of the live batches unfolded, so that a reader can narrow them first."""
-        return self._scan([batch.folder for batch in live_batches(self.spark, self.path)])
+        return self.rows_of(self.batches())
+
+    def batches(self) -> list[Batch]:
+        """List the batches that make up the table now."""
+        return live_batches(self.spark, self.path)
+
+    def rows_of(self, batches: Iterable[Batch]) -> DataFrame:
+        """Return the rows of some of the batches."""
+        folders = [batch.folder for batch in batches]
+        if not folders:
+            return empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def announcements(self) -> DataFrame:
         """Return a stream with the name of every batch, from the moment that it is finished."""
@@ -116,8 +130,8 @@ class BatchTable:
 
     def appended(self, announced: DataFrame) -> DataFrame:
         """Return the rows that the batches in a micro-batch of `announcements` added."""
-        names = [BATCH_NAME.fullmatch(row.value) for row in announced.collect()]
-        return self._scan([f"{self.path}/{name[0]}" for name in names if name["mode"] == "part"])
+        batches = [Batch.named(self.path, row.value) for row in announced.collect()]
+        return self.rows_of(batch for batch in batches if not batch.full)
 
     def generation(self) -> int:
         """Return a number that changes whenever the table is replaced."""
@@ -138,14 +152,9 @@ class BatchTable:
 
     def compact(self) -> None:
         """Rewrite the table as one batch."""
-        if len(live_batches(self.spark, self.path)) > 1:
+        if len(self.batches()) > 1:
             self.replace(self.read())
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-
     def _write(self, rows: DataFrame, full: bool, tag: str) -> None:
         declared = StructType.fromDDL(self.schema)
         typed = rows.to(declared)

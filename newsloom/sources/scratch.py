@@ -36,7 +36,7 @@ class Sized:
     totals: Mapping[str, Any] = field(default_factory=dict)
 
     def bounding(self, smaller: DataFrame) -> Sized:
-        """Use this size as the bound of a frame that was filtered or aggregated from this one."""
+        """Use this size for a frame that is at most a small multiple of it, such as an aggregate of this one."""
         return replace(self, frame=smaller)
 
 

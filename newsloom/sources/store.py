@@ -6,13 +6,38 @@ article ids and of sentence scores, which reading applies. Flagging a row never
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.sources import files, schemas
-from newsloom.sources.batches import BatchTable, finished_batches, superseded
+from newsloom.sources.batches import BatchTable, superseded
 
 _FOLDERS = {"articles", "sentences", "extracted", "scores", "rejects", "quarantine", "streams"}
+_PASS = "through_"
+
+
+@dataclass(frozen=True)
+class Queue:
+    """The `rows` that wait for a job, and the `tag` under which the job enters all of them in its ledger.
+
+    The tag tells later passes which batches of the table they need not read again, so a pass costs
+    as much as what has arrived since the last one.
+    """
+
+    rows: DataFrame
+    tag: str
+
+    @classmethod
+    def of(cls, table: BatchTable, ledger: BatchTable, key: str) -> Queue:
+        """Find the rows whose flag is false, not null, and that the ledger lacks."""
+        batches, entries = table.batches(), ledger.batches()
+        passes = {entry for entry in entries if entry.tag.startswith(_PASS)}
+        covered = max((int(entry.tag.removeprefix(_PASS)) for entry in passes), default=0)
+        arrived = table.rows_of(batch for batch in batches if batch.number > covered).where("NOT is_analyzed")
+        done_singly = ledger.rows_of(entry for entry in entries if entry not in passes)
+        return cls(arrived.join(done_singly, key, "left_anti"), f"{_PASS}{batches[-1].number if batches else 0}")
 
 
 class NewsStore:
@@ -63,9 +88,9 @@ class NewsStore:
         """Return the articles that were read from fetches rather than imported."""
         return self.news().where("fetch_id IS NOT NULL")
 
-    def pending_news(self) -> DataFrame:
-        """Return the articles that wait for extraction. A null flag does not count as waiting."""
-        return self.articles.read().where("NOT is_analyzed").join(self.extracted.read(), "news_id", "left_anti")
+    def pending_news(self) -> Queue:
+        """Return the articles that wait for extraction."""
+        return Queue.of(self.articles, self.extracted, "news_id")
 
     def sentences(self) -> DataFrame:
         """Return all sentences with their current `is_analyzed` and `tonality`."""
@@ -80,10 +105,9 @@ class NewsStore:
         """Return the sentences that were extracted here rather than imported."""
         return self.sentences().where("sent_no IS NOT NULL")
 
-    def pending_sentences(self) -> DataFrame:
+    def pending_sentences(self) -> Queue:
         """Return the sentences of both collections that wait for scoring."""
-        waiting = self.sentence_rows.read().where("NOT is_analyzed")
-        return waiting.join(self.scores.read(), "sentence_id", "left_anti")
+        return Queue.of(self.sentence_rows, self.scores, "sentence_id")
 
     def superseded(self) -> list[str]:
         """List the folders that a retention policy may drop once running readers have finished."""
@@ -106,6 +130,6 @@ class NewsStore:
     def _import(table: BatchTable, rows: DataFrame) -> None:
         if table.has("import"):
             return
-        if finished_batches(table.spark, table.path):
+        if table.batches():
             raise ValueError(f"{table.path} has rows already, whose ids imported ones could repeat")
         table.append(rows, tag="import")

@@ -1,4 +1,4 @@
-"""Parquet input tables, read with their declared schemas."""
+"""Input tables, read with their declared schemas."""
 
 from __future__ import annotations
 
@@ -22,12 +22,15 @@ MIN_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, path: str, table: str, spread: bool = False) -> DataFrame:
-    """Read the Parquet file or folder at `path` as the named table.
+    """Read `path` as the named table: Parquet, or CSV with a header for the lists that are kept by hand.
 
     Ask for `spread` ahead of heavy work on every row. A table with too few files and row groups to
     occupy the cores is then dealt out over them; a large one splits by itself and is never shuffled.
     """
-    frame = spark.read.schema(schemas.TABLES[table]).parquet(path)
+    reader = spark.read.schema(schemas.TABLES[table])
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    frame = reader.parquet(path)
     if not spread:
         return frame
     cores = spark.sparkContext.defaultParallelism

@@ -105,7 +105,8 @@ def _close(got: Any, wanted: Any) -> bool:
 
 def article_html(title: str, *paragraphs: str, date: str = "5 декабря 2023 9:05", comments: str = "7") -> str:
     body = "".join(f'<p class="body">{paragraph}</p>' for paragraph in paragraphs)
-    return f'<h1 class="title">{title}</h1><time class="date">{date}</time>{body}<span class="comments">{comments}</span>'
+    head = f'<h1 class="title">{title}</h1><time class="date">{date}</time>'
+    return f'{head}{body}<span class="comments">{comments}</span>'
 
 
 def listing_html(*hrefs: str) -> str:

@@ -20,20 +20,20 @@ def test_from_pages_to_a_report(spark, tmp_path, monkeypatch):
     tables = {
         "listing_pages": [(1, LISTING, NOON, listing_html("a"))],
         "article_pages": [(1, LISTING + "a", NOON, page), (2, LISTING + "unlisted", NOON, page)],
-        "gazetteer": [("place", "мост", "мост")],
         "tone_examples": [(1, "открыт", "positive")],
     }
     for name, rows in tables.items():
         (tmp_path / name).mkdir()
         pq.write_table(arrow_table(name, rows), tmp_path / name / "rows.parquet")
+    (tmp_path / "names.csv").write_text('kind,entity,phrase\nplace,мост,"""мост"""\n', encoding="utf-8")
     (tmp_path / "site.json").write_text(json.dumps({"title": "h1.headline"}))
 
     for command in (
         "train-tone --examples @tone_examples --tone-model @model",
         "--site @site.json run --store @store --listings @listing_pages --pages @article_pages"
-        " --gazetteer @gazetteer --tone-model @model",
+        " --gazetteer @names.csv --tone-model @model",
         "--site @site.json stream ingest --inbox @article_pages --store @store --drain",
-        "stream extract --follow @store --store @store --gazetteer @gazetteer --drain",
+        "stream extract --follow @store --store @store --gazetteer @names.csv --drain",
         "export tables --store @store --output @tables",
         "query backlog_status --tables @tables --output @backlog",
     ):

@@ -109,5 +109,6 @@ def test_threads_chain_over_pairs_and_break_after_three_days(spark):
         (6, None, "Орлов на мосту"),
     ]
     rows = [{"news_id": n, "published_at": when and at(f"2024-01-{when}"), "text": text} for n, when, text in stories]
-    threads = network.story_threads(frame(spark, "news", rows), gazetteer.build_index(frame(spark, "gazetteer", entries)))
+    index = gazetteer.build_index(frame(spark, "gazetteer", entries))
+    threads = network.story_threads(frame(spark, "news", rows), index)
     assert tuples(threads) == [(1, 1, 1), (2, 2, 3), (3, 2, 3), (4, 4, 1), (5, 2, 3), (6, 6, 1)]

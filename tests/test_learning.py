@@ -34,7 +34,8 @@ def themed_texts():
 def test_word_vectors_put_the_words_of_a_theme_together(spark, themed_texts, either_join):
     news = articles_of(spark, *themed_texts, "", None, "once")
     learned = records(word2vec.fit(news, SkipGram(words_per_shard=2000)))
-    assert {row["word"]: row["occurrences"] for row in learned} == Counter([*" ".join(themed_texts).split(), "", "once"])
+    counts = Counter([*" ".join(themed_texts).split(), "", "once"])
+    assert {row["word"]: row["occurrences"] for row in learned} == counts
 
     themed = [row for row in learned if row["occurrences"] > 1]
     directions = unit_rows(np.array([row["vector"] for row in themed]))
@@ -52,7 +53,8 @@ def test_dimensions_minimum_count_and_seed_are_settings(spark):
 
 
 def test_a_refit_is_published_whole_and_agrees_with_its_saved_models(spark, tmp_path, stop):
-    news, path = articles_of(spark, "Погибла и рыба, и рак", "рак и рак", "рак и рак", "и", None), str(tmp_path / "models")
+    news = articles_of(spark, "Погибла и рыба, и рак", "рак и рак", "рак и рак", "и", None)
+    path = str(tmp_path / "models")
     folder = train.refresh_models(news, stop, path, SkipGram(epochs=1))
     with stop_before_finishing("models"):
         train.refresh_models(articles_of(spark, "другое"), stop, path, SkipGram(epochs=1))

@@ -50,7 +50,7 @@ def test_titles(spark):
 
 def test_bodies(spark):
     expected = {
-        '<p class="body">Первый <b>абзац</b>.</p><p class="ad">Нет</p><p class="body"> Второй. </p>': "Первый абзац.Второй.",
+        '<p class="body">Вот <b>раз</b>.</p><p class="ad">Нет</p><p class="body"> Два. </p>': "Вот раз.Два.",
         '<p class="body">a<p>b<p class="body">c': "ac",
         '<section><p class="body"><b>a<br></section>b': "a",
         '<p class="body">a<picture><img src="x"></picture>b<pre>c</pre>d</p>e': "abcd",
@@ -152,17 +152,15 @@ def test_comment_counters(spark):
     expected = {"Комментировать": 0, "Комментарии (12)": 12, "7": 7, "Комментарии ( -3 )": -3, "+007)": 7}
     expected |= {"2147483647": 2147483647}
     expected |= dict.fromkeys(["2147483648", "Комментарии (1 234)", "комментарии (1)", "1.0", "٣", "", None])
-    site = DEFAULT_SITE
-    assert (
-        evaluate(spark, expected, lambda label: fields.counter_value(label, site.no_comments_label, site.counter_wrappers))
-        == expected
-    )
+    wording = DEFAULT_SITE.no_comments_label, DEFAULT_SITE.counter_wrappers
+    assert evaluate(spark, expected, lambda label: fields.counter_value(label, *wording)) == expected
 
 
 def test_the_first_error_is_reported_and_only_rejects_keep_their_page(spark):
-    pages = [None, "<p>", article_html("T", date="вчера", comments="?"), article_html("T", comments="?"), article_html("")]
-    judged = articles.judge_fetches(frame(spark, "article_pages", [(n, "u", NOON, page) for n, page in enumerate(pages)]))
-    rows = records(judged.orderBy("fetch_id"))
+    pages = [None, "<p>", article_html("T", date="вчера", comments="?"), article_html("T", comments="?")]
+    pages.append(article_html(""))
+    fetches = frame(spark, "article_pages", [(n, "u", NOON, page) for n, page in enumerate(pages)])
+    rows = records(articles.judge_fetches(fetches).orderBy("fetch_id"))
     assert [row["error"] for row in rows] == ["no_html", "no_title", "bad_date", "bad_comments", None]
     assert [row["html"] for row in rows] == [*pages[:4], None]
     assert (rows[3]["title"], rows[3]["published_at"]) == ("T", at("2023-12-05 09:05"))

@@ -19,7 +19,8 @@ def test_names_are_put_in_the_base_form(spark):
         "о Лебедеве ни слова": ("Лебедев", None, None, "male"),
         "Вчера Волкова ушла, вчера же": ("Волкова", None, None, "female"),
     }
-    names = person_names.normal_forms(articles_of(spark, *expected, "Магазин и магазин, тот магазин", "на Невском мосту", None))
+    nameless = ["Магазин и магазин, тот магазин", "на Невском мосту", None]
+    names = person_names.normal_forms(articles_of(spark, *expected, *nameless))
     assert tuples(names, "news_id", *person_names.ROLES, "gender") == [
         (news_id, *name) for news_id, name in enumerate(expected.values(), 1)
     ]

@@ -23,12 +23,14 @@ def many_tasks(spark):
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(0, 4000, 1, 16).selectExpr("id", "CASE WHEN id % 10 < 8 THEN 7 WHEN id % 10 = 8 THEN id END AS key")
+    key = "CASE WHEN id % 10 < 8 THEN 7 WHEN id % 10 = 8 THEN id END AS key"
+    return spark.range(0, 4000, 1, 16).selectExpr("id", key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, how, either_join):
-    table = frame(spark, "key bigint, value string", [(7, "hot"), (7, "twice"), (18, "cold"), (5, "unused"), (None, "null")])
+    entries = [(7, "hot"), (7, "twice"), (18, "cold"), (5, "unused"), (None, "null")]
+    table = frame(spark, "key bigint, value string", entries)
     assert tuples(lookup(skewed, measure(table), "key", how)) == tuples(skewed.join(table, "key", how))
 
 
@@ -66,7 +68,8 @@ def test_new_ids_are_distinct_unused_and_repeatable(spark):
 
 
 def test_a_session_ends_only_after_more_than_the_gap(spark):
-    stretches = [("03-01 00:00", "03-09 02:30"), ("03-02 00:00", "03-02 00:00"), ("03-11 02:30",) * 2, ("03-13 02:31",) * 2]
+    stretches = [("03-01 00:00", "03-09 02:30"), ("03-02 00:00", "03-02 00:00")]
+    stretches += [("03-11 02:30", "03-11 02:30"), ("03-13 02:31", "03-13 02:31")]
     rows = [("k", at(f"2024-{start}"), at(f"2024-{end}")) for start, end in stretches]
     sessions = with_sessions(frame(spark, "key string, a timestamp_ntz, b timestamp_ntz", rows), ["key"], "a", "b", 48)
     assert [session for _, session in tuples(sessions, "a", "session")] == [0, 0, 0, 1]

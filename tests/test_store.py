@@ -38,7 +38,11 @@ def seeded_store(spark, folder):
         (3, LISTING + "done", "T", NOON, "Планетарий был.", 0, True),
         (2**40, LISTING + "unflagged", "T", NOON, "Планетарий есть.", 0, None),
     ]
-    sentences = [(1, 3, "place", "закрыт", False, OLD_TONE), (2, 3, "person", "a", True, OLD_TONE), (3, 3, "place", "b", None, None)]
+    sentences = [
+        (1, 3, "place", "закрыт", False, OLD_TONE),
+        (2, 3, "person", "a", True, OLD_TONE),
+        (3, 3, "place", "b", None, None),
+    ]
     store.import_news(frame(spark, "news", news))
     store.import_sentences(frame(spark, "mention_sentences", sentences))
     return store
@@ -54,7 +58,8 @@ def run_all(store, index, model):
         (5, LISTING + "broken", NOON, article_html("Broken", date="вчера")),
         (6, LISTING + "unlisted", NOON, article_html("Unlisted")),
     ]
-    ingest.ingest_listed(store, frame(store.spark, "listing_pages", listings), frame(store.spark, "article_pages", fetches * 2))
+    spark = store.spark
+    ingest.ingest_listed(store, frame(spark, "listing_pages", listings), frame(spark, "article_pages", fetches * 2))
     analyze.extract_pending(store, index)
     analyze.score_pending(store, model)
 
@@ -92,6 +97,10 @@ def test_a_second_run_changes_nothing(finished, index, model):
     assert contents(finished) == before
 
 
+def test_a_finished_queue_reads_no_files(finished):
+    assert finished.pending_news().rows.inputFiles() == finished.pending_sentences().rows.inputFiles() == []
+
+
 def test_a_stop_at_any_write_is_made_good_by_a_rerun(spark, tmp_path, finished, index, model):
     store = seeded_store(spark, tmp_path)
     for table in ("rejects", "articles", "sentences", "extracted", "scores"):

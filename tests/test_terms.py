@@ -52,9 +52,10 @@ def test_the_vocabulary_is_cut_by_count_and_then_by_code_point(spark, stop):
 
 def test_trends_compare_with_the_calendar_week_before(spark, stop):
     days_and_texts = [("01", "мост"), ("07", "парк"), ("08", "мост мост"), ("22", "мост")]
-    rows = [{"news_id": n, "published_at": at(f"2024-01-{day}"), "text": text} for n, (day, text) in enumerate(days_and_texts)]
+    rows = [{"published_at": at(f"2024-01-{day}"), "text": text} for day, text in days_and_texts]
     trends = terms.trending(frame(spark, "news", rows), stop).where("term = 'мост'")
-    assert [row[1:] for row in tuples(trends, "week", "previous_articles", "growth")] == [(0, 2 / 3), (1, 1.5), (0, 1.0)]
+    by_week = tuples(trends, "week", "previous_articles", "growth")
+    assert [row[1:] for row in by_week] == [(0, 2 / 3), (1, 1.5), (0, 1.0)]
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +88,8 @@ def test_vocabulary_growth_stays_within_its_error(spark, zipf_texts):
 
 @pytest.mark.parametrize("stored", [0, 3, 50_000])
 def test_the_url_screen_is_small_and_misses_no_stored_url(spark, tmp_path, stored):
-    urls = spark.range(stored + 20_000).selectExpr("'https://news.example/' || id AS url", f"id < {stored} AS is_stored")
+    numbers = spark.range(stored + 20_000)
+    urls = numbers.selectExpr("'https://news.example/' || id AS url", f"id < {stored} AS is_stored")
     screen = publish_table(sketches.url_screen(urls.where("is_stored")), str(tmp_path))
     assert files.total_bytes(spark, str(tmp_path)) <= 4 * stored + 4096
     flagged = Counter(tuples(sketches.screen_urls(urls, screen), "is_stored", "maybe_stored"))

@@ -14,7 +14,7 @@ from tests.support import articles_of, frame, records, tuples
 def test_sentences(spark):
     expected = {
         "Раз. Два!Три?! Четыре... ": ["Раз.", "Два!", "Три?!", "Четыре..."],
-        "Музей им. Е.Н. Пушкина, ул. Мира, 2024 г. открыт. Всё": ["Музей им. Е.Н. Пушкина, ул. Мира, 2024 г. открыт.", "Всё"],
+        "Сад им. А.Б. Орлова, ул. Мира, 2024 г. тих. Всё": ["Сад им. А.Б. Орлова, ул. Мира, 2024 г. тих.", "Всё"],
         "Он с ним. Это СССР. Им. Ул. Да": ["Он с ним.", "Это СССР.", "Им.", "Ул.", "Да"],
         "Рост 3.5 раза": ["Рост 3.", "5 раза"],
         "..! строка \t\r\nещё\rодна\xa0\n\n\xa0": ["строка", "ещё\rодна\xa0", "\xa0"],
@@ -45,8 +45,8 @@ def test_stems_are_the_shortest_beginnings(spark):
         ["".join(rng.choices("аеиоуыяьгмхкЁОz7", k=rng.randint(1, 8))) for _ in range(rng.randint(0, 9))]
         for _ in range(2000)
     ]
-    stemmed = frame(spark, "tokens array<string>", [(tokens,) for tokens in lists]).withColumn("stems", text.stems("tokens"))
-    for row in records(stemmed):
+    sentences = frame(spark, "tokens array<string>", [(tokens,) for tokens in lists])
+    for row in records(sentences.withColumn("stems", text.stems("tokens"))):
         assert row["stems"] == [shortest_stem(token) for token in row["tokens"]]
 
 
@@ -60,7 +60,8 @@ def test_hyphens_quotes_and_combining_marks_separate_tokens(spark):
 
 def test_words_equal_those_of_the_mllib_tokenizer(spark):
     texts = articles_of(spark, "", " ", " \n ", " А  б,\tВ\r\nё\xa0е\v.\f ", "one", "ΟΔΟΣ Café 🙂")
-    both = Tokenizer(inputCol="text", outputCol="expected").transform(texts).withColumn("words", text.words(F.col("text")))
+    ours = texts.withColumn("words", text.words(F.col("text")))
+    both = Tokenizer(inputCol="text", outputCol="expected").transform(ours)
     assert all(row["words"] == row["expected"] for row in records(both))
     assert tuples(articles_of(spark, None).select(text.words(F.col("text")))) == [([],)]
 

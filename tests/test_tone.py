@@ -32,7 +32,7 @@ def model(spark):
 
 def scores(model, spark, *texts):
     scored = model.score(articles_of(spark, *texts), ["news_id"], "text").orderBy("news_id")
-    return [{entry["label"]: entry["score"] for entry in row["best"]} for row in records(scored.select(tone.best_labels().alias("best")))]
+    return [dict(best) for (best,) in scored.select(tone.best_labels()).collect()]
 
 
 def test_the_four_best_labels_are_kept_unscaled_with_ties_by_label(spark, model, either_join):
@@ -67,11 +67,13 @@ def test_a_saved_model_keeps_its_features_and_odd_labels(spark, tmp_path):
 
 
 def test_a_row_does_not_see_its_own_label(spark):
-    rows = [(n, "слово", "common") for n in range(1, 5)] + [(-5, "редкость", "rare"), (6, "слово", None), (7, None, "x")]
+    rows = [(n, "слово", "common") for n in range(1, 5)]
+    rows += [(-5, "редкость", "rare"), (6, "слово", None), (7, None, "x")]
     predictions = tone_validation.held_out_predictions(frame(spark, "tone_examples", rows), tone.SUBWORDS)
     found = tuples(predictions)
     assert found[0] == (-5, 0, "rare", "common", 1.0)
-    assert [row[:4] for row in found[1:]] == [*((n, n, "common", "common") for n in range(1, 5)), (6, 1, None, "common")]
+    assert [row[:4] for row in found[1:5]] == [(n, n, "common", "common") for n in range(1, 5)]
+    assert [row[:4] for row in found[5:]] == [(6, 1, None, "common")]
 
 
 def test_a_fold_with_nothing_to_train_on_predicts_nothing(spark):
@@ -101,7 +103,8 @@ def test_a_distilled_model_follows_its_teacher_on_unseen_sentences(spark):
 
 
 def test_one_sentence_can_praise_one_and_blame_another(spark, model):
-    index = gazetteer.build_index(frame(spark, "gazetteer", [("person", name, name) for name in ("Петров", "Орлов Плохо")]))
+    entries = [("person", name, name) for name in ("Петров", "Орлов Плохо")]
+    index = gazetteer.build_index(frame(spark, "gazetteer", entries))
     news = articles_of(spark, "Вот, Петров играл, и отлично, но, увы, ужасно пел Орлов, Плохо. Петров", "Тихо.")
     found = targeted_tone.tone_toward_mentions(news, index, model)
     assert tuples(found.where("sent_no = 0"), "pos", "entity", "context", "label") == [

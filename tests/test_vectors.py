@@ -29,9 +29,10 @@ def test_vectors_of_the_wrong_length_are_refused(spark, model):
 
 
 @pytest.mark.parametrize("queries_per_scan", [1, 100])
-def test_nearest_words_with_ties_zeros_and_unknown_queries(spark, model, queries_per_scan):
+def test_nearest_words_with_ties_zeros_and_unknown_queries(spark, model, monkeypatch, queries_per_scan):
+    monkeypatch.setattr(neighbors, "QUERIES_PER_SCAN", queries_per_scan)
     queries = frame(spark, "query string", [("a",), ("a",), ("z",), ("unknown",), (None,)])
-    nearest = neighbors.nearest_words(model, queries, queries_per_scan=queries_per_scan)
+    nearest = neighbors.nearest_words(model, queries)
     assert tuples(nearest, "query", "rank", "word", "similarity") == [
         ("a", 1, "b", 1.0),
         ("a", 2, "c", pytest.approx(0.5**0.5)),
@@ -41,6 +42,12 @@ def test_nearest_words_with_ties_zeros_and_unknown_queries(spark, model, queries
     assert tuples(neighbors.nearest_to_word(model, "unknown")) == []
 
 
+def test_rounding_decides_what_counts_as_a_tie(spark):
+    close = frame(spark, "imported_vectors", [("q", [1, 0]), ("a", [1, 2e-4]), ("b", [1, 1e-4])])
+    assert tuples(neighbors.nearest_to_word(close, "q", 1), "word") == [("a",)]
+    assert tuples(neighbors.nearest_to_word(close, "q", 1, decimals=None), "word") == [("b",)]
+
+
 def share_of_hits(found, cosines, k, at_least=-2.0):
     """Check found (row, other, similarity) triples against the full matrix, and return their recall."""
     np.fill_diagonal(cosines, -np.inf)
@@ -48,7 +55,8 @@ def share_of_hits(found, cosines, k, at_least=-2.0):
     bars = np.where(best >= at_least, best, np.inf).min(axis=1)
     assert len({pair[:2] for pair in found}) == len(found)
     assert max(Counter(row for row, *_ in found).values()) <= k
-    assert all(abs(cosines[row, other] - similarity) < 1e-9 and similarity >= at_least for row, other, similarity in found)
+    for row, other, similarity in found:
+        assert at_least <= similarity == pytest.approx(cosines[row, other], abs=1e-9)
     return sum(similarity >= bars[row] - 1e-6 for row, _, similarity in found) / (best >= at_least).sum()
 
 
@@ -70,7 +78,8 @@ def test_a_tree_of_several_levels_is_exact_at_full_reach(spark):
 
 
 def test_fewer_rows_than_neighbours(model):
-    assert tuples(vector_search.nearest_rows(model.where("word > 'b'"), "word", 5)) == [("c", "d", 0.0), ("d", "c", 0.0)]
+    nearest = vector_search.nearest_rows(model.where("word > 'b'"), "word", 5)
+    assert tuples(nearest) == [("c", "d", 0.0), ("d", "c", 0.0)]
 
 
 @pytest.mark.parametrize("bucket_size", [related.BUCKET_SIZE, 12])
