@@ -1,21 +1,19 @@
 """Picking elements out of raw HTML with JVM-side expressions.
 
 Pass a page through `visible_markup` first. The patterns then step over it tag by tag without
-backtracking, so markup inside an attribute value is never taken for an element and the time grows
-linearly with the page.
+backtracking, so markup inside an attribute value is never taken for an element, and no page is too
+long for the regex engine's stack.
 """
 
 from __future__ import annotations
 
-import html
-import json
 import re
 from dataclasses import dataclass
-from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from newsloom.functions.characters import decoded
 from newsloom.functions.common import sql_string
 
 # The characters with the Unicode White_Space property.
@@ -28,47 +26,19 @@ TEXT_LEVEL_TAGS = (
 ).split()
 
 _NAME_END = r"(?=[\s/>])"
+# All up to the `>` that ends a tag. One inside a quoted value does not, and the page may end first.
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 _TAG = rf"</?[a-zA-Z]{_TAG_BODY}>?"
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+# Captures an attribute's value in double, single or no quotes.
 _VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 _HIDDEN_START = rf"<(?:[!?]|(?i:script|style){_NAME_END})"
+# A comment, a declaration, or a script or style up to its own end tag, whose name is group 2.
 _HIDDEN = (
     r"<!--(?:[^-]++|-(?!->))*+(?:-->)?|<[!?][^>]*+>?"
     rf"|(?i:<(script|style){_TAG_BODY}(?:[^<]++|<(?!/\2{_NAME_END}))*+)(?:{_TAG})?"
 )
 
-_NUMERIC_REFERENCE = r"&#(?:[0-9]++|[xX][0-9a-fA-F]++);?"
-_REFERENCE_IN_TEXT = r"&[a-zA-Z][a-zA-Z0-9]*+;?"
-# In an address, `&copy=1` is a query parameter and not a copyright sign.
-_REFERENCE_IN_ATTRIBUTE = r"&[a-zA-Z][a-zA-Z0-9]*+(?:;|(?!=))"
-
-# Spark searches a map from the front, so the everyday names come first.
-_NAMES = sorted(html5, key=lambda name: (name[:-1] not in name2codepoint, html5[name]))
-_CHARACTERS = {f"&{name}": html5[name] for name in _NAMES}
-_NAME_TABLE = f"from_json({sql_string(json.dumps(_CHARACTERS))}, 'map<string, string>')"
-_BARE_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
-# The whole name is looked up first, and then a leading one of the old names that need no semicolon.
-_NAMED_CHARACTER = f"""
-    aggregate(
-        array(piece, regexp_extract(piece, '^&(?:{_BARE_NAMES})', 0)),
-        string(NULL),
-        (found, name) -> coalesce(found, try_element_at({_NAME_TABLE}, name) || substr(piece, length(name) + 1)),
-        found -> coalesce(found, piece))"""
-
-# Browsers read the numbers 128 to 159 as Windows-1252 codes.
-_WINDOWS_CODES = "".join(html.unescape(f"&#{code};") for code in range(128, 160))
-_CODE_POINT = r"""
-    coalesce(
-        try_cast(regexp_extract(piece, '^&#0*([0-9]{1,7});?$', 1) AS int),
-        int(conv(regexp_extract(piece, '^&#[xX]0*([0-9a-fA-F]{1,6});?$', 1), 16, 10)))"""
-_NUMBERED_CHARACTER = rf"""
-    transform(array({_CODE_POINT}), code ->
-        CASE WHEN code BETWEEN 128 AND 159 THEN substr({sql_string(_WINDOWS_CODES)}, code - 127, 1)
-             WHEN code BETWEEN 1 AND {0xD7FF} OR code BETWEEN {0xE000} AND {0x10FFFF}
-             THEN decode(unhex('0000FEFF' || lpad(hex(code), 8, '0')), 'UTF-32')
-             ELSE '\ufffd' END)[0]"""
-
 
 @dataclass(frozen=True)
 class Selector:
@@ -125,7 +95,7 @@ def anchor_targets(markup: str, item: Selector, anchor_no: int) -> Column:
     items = rf"\G{_up_to(item.start_tag)}{item.start_tag}(?=({next_anchor}{{{anchor_no}}}|))"
     href = rf"^{next_anchor}{{{anchor_no - 1}}}{_up_to(anchor)}<[aA]{_up_to_value('href')}{_VALUE}"
     found = f"regexp_extract_all(content, {sql_string(href)}, 1)"
-    target = f"get(transform({found}, href -> {_decoded('href', _REFERENCE_IN_ATTRIBUTE)}), 0)"
+    target = f"get(transform({found}, href -> {decoded('href', in_attribute=True)}), 0)"
     return F.expr(f"transform({_contents(markup, items, item)}, content -> {target})")
 
 
@@ -174,13 +144,4 @@ def _texts(contents: str) -> str:
     """SQL for the texts of an array of element contents."""
     stripped = f"if(contains(content, '<'), regexp_replace(content, {sql_string(_TAG)}, ''), content)"
     without_tags = f"transform({contents}, content -> {stripped})"
-    return f"transform({without_tags}, raw -> btrim({_decoded('raw', _REFERENCE_IN_TEXT)}, {sql_string(WHITE_SPACE)}))"
-
-
-def _decoded(text: str, named_reference: str) -> str:
-    """SQL for a text with its character references decoded; unknown ones stay as they are."""
-    pieces = f"regexp_extract_all({text}, {sql_string(f'[^&]++|{_NUMERIC_REFERENCE}|{named_reference}|&')}, 0)"
-    decoded = f"""
-        CASE WHEN NOT startswith(piece, '&') THEN piece
-             WHEN startswith(piece, '&#') THEN {_NUMBERED_CHARACTER} ELSE {_NAMED_CHARACTER} END"""
-    return f"if(contains({text}, '&'), array_join(transform({pieces}, piece -> {decoded}), ''), {text})"
+    return f"transform({without_tags}, raw -> btrim({decoded('raw')}, {sql_string(WHITE_SPACE)}))"

@@ -48,9 +48,10 @@ def cluster_articles(vectors: DataFrame, path: str, k: int = 12, iterations: int
     points = materialize(
         vectors.where(is_nonzero("vector")).select("news_id", unit_length("vector").alias("vector")),
         dimensions="coalesce(max(size(vector)), 1)",
+        varied="min(xxhash64(vector)) < max(xxhash64(vector))",
     )
     assigned = points.frame.withColumn("cluster", F.lit(0))
-    if points.rows:
+    if points.totals["varied"]:
         featured = points.frame.withColumn("features", array_to_vector("vector"))
         k_means = KMeans(k=k, maxIter=iterations, tol=1e-3, seed=seed, predictionCol="cluster")
         assigned = k_means.fit(featured).transform(featured)

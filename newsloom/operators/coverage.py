@@ -130,8 +130,12 @@ def comment_quantiles(news: DataFrame, index: PhraseIndex, accuracy: int = 2000)
 
 
 def unlisted_persons(shapes: DataFrame) -> DataFrame:
-    """Merge the inflected spellings of the names from `name_shapes` into proposals for the dictionary."""
-    keyed = shapes.select(text.match_key("name").alias("name_key"), "name", "news_id")
+    """Turn the names from `name_shapes` into proposals for the dictionary."""
+    return merge_spellings(shapes.withColumn("name_key", text.match_key("name")))
+
+
+def merge_spellings(keyed: DataFrame) -> DataFrame:
+    """Give each `name_key` its commonest `name`, and count its mentions, articles and spellings."""
     counts = keyed.groupingSets([["name_key", "name"], ["name_key", "news_id"]], "name_key", "name", "news_id")
     return (
         counts.agg(F.expr("count(*) AS n"))

@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import inflection, text
+from newsloom.functions.common import once
+from newsloom.operators import coverage
 from newsloom.operators.joins import lookup
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, outermost, split_sentences, with_tokens
 from newsloom.sources.scratch import materialize
 
+# A word that this many listed places have in their phrases names a kind of place.
+PLACES_PER_NOUN = 3
+_ADJECTIVE_AND_NOUN = r"[А-ЯЁ](?<!\p{L}.)[а-яё]++(?<=[сц]к(?:ий|ого|ому|им|ом|ая|ой|ую|ое)) [а-яё]++"
+
 # The two tokens on each side of a match, which is shown as a star.
 _AROUND = """
     concat_ws(' ', get(tokens, pos - 2), get(tokens, pos - 1), '*', get(tokens, pos + 1), get(tokens, pos + 2))
@@ -42,5 +48,27 @@ def landmark_mentions(news: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return kept.selectExpr(*SENTENCE_KEY, "pos", "n_tokens", "entity", "lemma", "match_key AS form")
 
 
+def unlisted_landmarks(news: DataFrame, index: PhraseIndex) -> DataFrame:
+    """Propose places for the dictionary: a capitalized adjective before a noun that several listed places have.
+
+    What is part of a listed phrase already is left out. The columns are those of `merge_spellings`.
+    """
+    entries = index.phrases.frame.where("kind = 'place'")
+    nouns = (
+        entries.selectExpr("entity", "explode(split(match_key, ' ')) AS noun")
+        .groupBy("noun")
+        .agg(F.expr("count(DISTINCT entity) AS places"))
+        .where(f"places >= {PLACES_PER_NOUN} AND length(noun) > 3")
+    )
+    neighbouring_stems = F.regexp_extract_all("match_key", F.lit("(?=([^ ]+ [^ ]+))[^ ]+"), 1)
+    listed = materialize(entries.select(F.explode(neighbouring_stems).alias("name_key")))
+
+    names = news.select("news_id", F.explode(F.regexp_extract_all("text", F.lit(_ADJECTIVE_AND_NOUN), 0)).alias("name"))
+    keyed = names.select("*", once(name_key=text.match_key("name")))
+    with_noun = keyed.selectExpr("*", "substring_index(name_key, ' ', -1) AS noun")
+    plausible = lookup(with_noun, index.phrases.bounding(nouns), "noun", "left_semi")
+    return coverage.merge_spellings(lookup(plausible, listed, "name_key", "left_anti"))
+
+
 def _forms(name: str) -> Column:
     return F.explode(inflection.inflected_phrases("phrase")).alias(name)

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions import common, text
+from newsloom.functions import text
+from newsloom.functions.common import carried
 from newsloom.operators.phrases import REACH, SENTENCE_KEY, PhraseIndex, split_sentences, with_tokens
 
 # A sentence up to this size travels with each of its matches. A longer one travels once, on a row
 # of its own, since a huge unpunctuated text times its many matches would swamp the shuffle.
 SHORT_SENTENCE_BYTES = 2000
+_IS_LONG = f"octet_length(sentence) > {SHORT_SENTENCE_BYTES}"
 
 # Every name starts with two capitalized tokens, and code point order tells those cheaply.
 _CAPITALS = " AND ".join(f"get(tokens, pos + {step}) {test}" for step in (0, 1) for test in ("< 'а'", ">= 'Ё'"))
@@ -27,6 +29,9 @@ _WORD = "[А-ЯЁ][а-яё]+ "
 _ANY_ENDING = f"[ё{text.SOFT_LETTERS}]*({'|'.join(text.CASE_ENDINGS).replace('е', '[её]')})?"
 _PATRONYMIC = f"([ОЕЁ]|[А-ЯЁ][а-яё]*[оеё])в(ич|н){_ANY_ENDING} "
 
+_GIVEN_NAMES = "collect_set(if(kind = 'given_name' AND NOT contains(match_key, ' '), match_key, NULL))"
+
+# `written` holds the span's tokens and those after it.
 _RULE = f"""
     CASE WHEN n_tokens = 3 AND written RLIKE '^{_INITIAL}{_INITIAL}{_WORD}' THEN 'initials'
          WHEN n_tokens = 3 AND written RLIKE '^{_WORD}{_INITIAL}{_INITIAL}(?!{_WORD})' THEN 'initials'
@@ -51,27 +56,32 @@ def find_spans(
     entity is the name as written and whose `rule` is not null. With `sentence`, some row of each
     sentence carries its text; that may be an extra row of no tokens, whose kind is null.
     """
-    is_long = f"{sentence} AND octet_length(sentence) > {SHORT_SENTENCE_BYTES}"
-    hints = [f"{names} AND {_CAPITALS} AS may_be_name", f"{is_long} AND pos = 0 AS needs_carrier"]
-    carried = [*SENTENCE_KEY, *keep, *hints, f"if({is_long} AND pos > 0, NULL, sentence) AS sentence"]
+    sentences = with_tokens(split_sentences(news, keep)).selectExpr(
+        *SENTENCE_KEY, *keep, "tokens", "sentence" if sentence else "string(NULL) AS sentence"
+    )
+    by_position = [
+        f"{_CAPITALS if names else 'false'} AS may_be_name",
+        f"{_IS_LONG} AND pos = 0 AS needs_carrier",
+        f"if({_IS_LONG} AND pos > 0, NULL, sentence) AS sentence",
+    ]
+    # Positions at which no entry starts are needed only as names or as carriers.
     how = "left" if names or sentence else "inner"
-    given_names = "collect_set(if(kind = 'given_name', match_key, NULL))"
-    starts = index.starts(with_tokens(split_sentences(news, keep)), carried, how, reach=4, given_names=given_names)
-
-    further_lengths = "CASE WHEN needs_carrier THEN array(0, 2, 3) WHEN may_be_name THEN array(2, 3) ELSE array() END"
-    matched = index.match(starts.where("lengths IS NOT NULL OR may_be_name OR needs_carrier"), how, further_lengths)
+    starts = index.starts(sentences, [*SENTENCE_KEY, *keep, *by_position], how, reach=4, given_names=_GIVEN_NAMES)
+    wanted = starts.where("lengths IS NOT NULL OR may_be_name OR needs_carrier")
     spans = (
-        matched.where("kind != 'given_name' OR (may_be_name AND n_tokens IN (2, 3)) OR n_tokens = 0")
+        index.match(wanted, how, also="if(may_be_name, array(2, 3), array()) || if(needs_carrier, array(0), array())")
+        .selectExpr("*", "kind IN ('person', 'place') AS is_entry")
+        .where("is_entry OR (may_be_name AND n_tokens IN (2, 3)) OR n_tokens = 0")
         .selectExpr("*", "if(may_be_name, array_join(ahead, ' ') || ' ', NULL) AS written")
         .selectExpr(
             *SENTENCE_KEY,
             *keep,
             "pos",
             "n_tokens",
-            "nullif(kind, 'given_name') AS kind",
-            "if(kind != 'given_name', entity, substring_index(written, ' ', n_tokens)) AS entity",
-            f"if(kind != 'given_name', NULL, {_RULE}) AS rule",
-            *([f"if({is_long} AND n_tokens > 0, NULL, sentence) AS sentence"] if sentence else []),
+            "if(is_entry, kind, NULL) AS kind",
+            "if(is_entry, entity, substring_index(written, ' ', n_tokens)) AS entity",
+            f"if(is_entry, NULL, {_RULE}) AS rule",
+            f"if({_IS_LONG} AND n_tokens > 0, NULL, sentence) AS sentence",
         )
     )
     return _settle_overlaps(spans)
@@ -113,7 +123,7 @@ def sentence_casts(
         find_spans(news, index, keep, names, sentence)
         .groupBy(*SENTENCE_KEY, *keep)
         .agg(
-            *([common.carried("sentence")] if sentence else []),
+            carried("sentence"),
             F.expr("max(kind <=> 'person') AS has_person"),
             F.expr("max(kind <=> 'place') AS has_place"),
             F.expr("collect_set(if(kind = 'person', entity, NULL)) AS persons"),

@@ -64,10 +64,6 @@ class ToneModel:
     ) -> DataFrame:
         """Give each row, identified by `keys`, the `tonality` of a text column: a probability per label."""
         occurrences = explode_features(rows, keys, self.features.cut(column), keep)
-        return self.score_tokens(occurrences, keys, keep)
-
-    def score_tokens(self, occurrences: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-        """Score texts that are given as one row per occurrence of a `token`."""
         weighed = lookup(occurrences, self.tokens, "token", "left")
         return posterior(weighed, keys, self.labels, literal_array(self.priors, "double"), keep)
 

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import millionths, month_of
+from newsloom.functions.fields import host_of
 from newsloom.operators import mentions, tone
+from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import first_per_group, top_per_group
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex
 from newsloom.operators.tone import ToneModel
+from newsloom.sources.scratch import materialize
 
 _USABLE_ENTRIES = "filter(tonality, entry -> entry.label IS NOT NULL AND entry.score IS NOT NULL)"
 
@@ -62,10 +65,10 @@ def rescore_drift(sentences: DataFrame, model: ToneModel) -> DataFrame:
     return moves.withColumn("share", F.col("n_sentences") / of_old_label)
 
 
-def toned_casts(news: DataFrame, index: PhraseIndex, model: ToneModel) -> DataFrame:
-    """Score each sentence that names a dictionary entity once, however many it names."""
-    casts = mentions.sentence_casts(news, index, ["published_at"], sentence=True)
-    keys, keep = [*SENTENCE_KEY, "published_at"], ["sentence", "persons", "places"]
+def toned_casts(news: DataFrame, index: PhraseIndex, model: ToneModel, by: str = "published_at") -> DataFrame:
+    """Score each sentence that names a dictionary entity once, however many it names; the column `by` is kept."""
+    casts = mentions.sentence_casts(news, index, [by], sentence=True)
+    keys, keep = [*SENTENCE_KEY, by], ["sentence", "persons", "places"]
     return tone.with_verdict(model.score(casts, keys, keep=keep))
 
 
@@ -86,6 +89,26 @@ def monthly_tone(toned: DataFrame) -> DataFrame:
     )
 
 
+def tone_by_site(news: DataFrame, index: PhraseIndex, model: ToneModel) -> DataFrame:
+    """Compare the sites' tone toward each entity.
+
+    `balance` is a site's mean of the positive less the negative score. `slant` is how far that lies
+    above the balance of all other sites together, and null if no other site names the entity.
+    """
+    toned = mentions.cast_members(toned_casts(news.withColumn("host", host_of("url")), index, model, by="host"))
+    by_site = toned.groupBy("kind", "entity", "host")
+    sites = materialize(by_site.agg(F.expr("count(*) AS n_sentences"), F.expr("sum(positive - negative) AS net")))
+    overall = sites.frame.groupBy("kind", "entity").agg(F.expr("sum(n_sentences) AS n"), F.expr("sum(net) AS all_net"))
+    return lookup(sites.frame, sites.bounding(overall), ["kind", "entity"]).selectExpr(
+        "kind",
+        "entity",
+        "host",
+        "n_sentences",
+        "net / n_sentences AS balance",
+        "net / n_sentences - try_divide(all_net - net, n - n_sentences) AS slant",
+    )
+
+
 def extreme_sentences(toned: DataFrame, k: int = 3) -> DataFrame:
     """Quote each entity's `k` most positive and most negative sentences; reprints count once."""
     originals = first_per_group(toned, ["kind", "entity", "sentence"], SENTENCE_KEY)

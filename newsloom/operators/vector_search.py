@@ -12,15 +12,14 @@ blocks. Copies find each other in their own block, at distance 0, and visit noth
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.vectors import best_columns, from_matrix, is_nonzero, to_matrix, unit_length
@@ -48,6 +47,11 @@ class CellTree:
     centres: dict[int, np.ndarray] = field(default_factory=dict)
     blocks: dict[int, int] = field(default_factory=dict)
 
+    def shared(self, spark: SparkSession) -> Callable[[], CellTree]:
+        """Broadcast the tree as plain data, and return the function by which a task gets it back."""
+        parts = spark.sparkContext.broadcast((self.centres, self.blocks))
+        return lambda: CellTree(*parts.value)
+
     def cells_near(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each cell with the rows that lie in it, or nearer to its borders than their radius."""
         pending = [(0, np.arange(len(points)))]
@@ -79,14 +83,14 @@ def nearest_rows(
     # Cells grow when the tree would otherwise outgrow a broadcast.
     affordable_cells = DEFAULT_BROADCAST_BYTES // (16 * points.totals["dimensions"])
     cell_size = max(cell_size, points.rows // affordable_cells)
-    tree = spark.sparkContext.broadcast(_grow_tree(points, cell_size))
+    tree = _grow_tree(points, cell_size).shared(spark)
 
     id_type = points.frame.schema["id"].dataType.simpleString()
     pairs = f"id {id_type}, other {id_type}, similarity double"
     tasks = shuffle_partitions(spark)
 
     def search_home(block: pa.Table) -> pa.Table:
-        return _search_home(block, tree.value, k, reach)
+        return _search_home(block, tree(), k, reach)
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _serve(batches, k)
@@ -119,7 +123,7 @@ def _grow_tree(points: Sized, cell_size: int) -> CellTree:
         by_cell = sample.selectExpr("bigint(cell)", "children", "fingerprint", "vector").distinct().groupBy("cell")
         for row in by_cell.applyInArrow(_split_cell, "cell bigint, centres array<array<double>>").collect():
             tree.centres[row.cell] = np.array(row.centres)
-        placed = _placed(points.frame, spark.sparkContext.broadcast(tree))
+        placed = _placed(points.frame, tree.shared(spark))
         cells = placed.groupBy("cell").agg(F.count("*"), F.approx_count_distinct("fingerprint", 0.1)).collect()
     tree.blocks = {cell: min(math.ceil(size / (4 * cell_size)), 1 << _BLOCK_BITS) for cell, size, _ in cells}
     return tree
@@ -136,16 +140,16 @@ def _split_cell(sample: pa.Table) -> pa.Table:
     return pa.table({"cell": sample["cell"][:1], "centres": [centres.tolist()]})
 
 
-def _placed(points: DataFrame, tree: Broadcast[CellTree]) -> DataFrame:
+def _placed(points: DataFrame, tree: Callable[[], CellTree]) -> DataFrame:
     """Add each point's `cell` and `block`."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             cells, blocks = np.empty((2, len(batch)), np.int64)
             salts = batch["salt"].to_numpy()
-            for cell, rows in tree.value.cells_near(to_matrix(batch["vector"]), np.zeros(len(batch))):
+            for cell, rows in tree().cells_near(to_matrix(batch["vector"]), np.zeros(len(batch))):
                 cells[rows] = cell
-                blocks[rows] = (cell << _BLOCK_BITS) + salts[rows] % tree.value.blocks.get(cell, 1)
+                blocks[rows] = (cell << _BLOCK_BITS) + salts[rows] % tree().blocks.get(cell, 1)
             yield batch.append_column("cell", pa.array(cells)).append_column("block", pa.array(blocks))
 
     return points.mapInArrow(place, f"{points.schema.toDDL()}, cell bigint, block bigint")

@@ -86,6 +86,11 @@ def unlisted_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.unlisted_persons(name_shapes(spark, data_dir))
 
 
+def unlisted_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landmarks to propose for the dictionary, with their inflected spellings merged."""
+    return landmarks.unlisted_landmarks(news_texts(spark, data_dir), dictionary(spark, data_dir))
+
+
 def person_article_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant articles for each watched surname."""
     return coverage.search_persons(news_texts(spark, data_dir), load(spark, data_dir, "persons"))

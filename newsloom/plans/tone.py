@@ -57,6 +57,12 @@ def entity_tone_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return tone_reports.monthly_tone(_entity_tone(spark, data_dir))
 
 
+def entity_tone_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sites write about a person or place more kindly, or more harshly, than the others do."""
+    index, model = dictionary(spark, data_dir), fitted_tone_model(spark, data_dir)
+    return tone_reports.tone_by_site(news_texts(spark, data_dir), index, model)
+
+
 def entity_extreme_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most positive and the three most negative sentences about each person and place."""
     return tone_reports.extreme_sentences(_entity_tone(spark, data_dir))

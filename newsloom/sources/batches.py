@@ -2,24 +2,28 @@
 
 Every write goes to a new numbered folder, which counts only once a marker of the same name
 stands in `done/`. A job that stops halfway therefore leaves the earlier state readable, and no
-folder is renamed, so object stores work too. Nothing is ever deleted here: `superseded` lists the
-folders that a retention policy may drop. One writer per path is assumed.
+folder is renamed, so object stores work too. Nothing is ever deleted here: `superseded` lists
+what a retention policy may drop. One writer per path is assumed.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.sources import files
 from newsloom.sources.tables import empty
 
+log = logging.getLogger(__name__)
+
 MARKERS = "done"
 BATCH_NAME = re.compile(r"(?P<number>\d{10})-(?P<mode>full|part)-(?P<tag>\w*)-[0-9a-f]{8}")
 
@@ -29,6 +33,7 @@ class Batch:
     """A finished write. A full batch supersedes all earlier ones; `tag` names the work it came from."""
 
     folder: str
+    marker: str
     number: int
     full: bool
     tag: str
@@ -37,7 +42,8 @@ class Batch:
     def named(cls, path: str, name: str) -> Batch:
         """Describe the batch whose folder under `path` has this name."""
         parts = BATCH_NAME.fullmatch(name)
-        return cls(f"{path}/{name}", int(parts["number"]), parts["mode"] == "full", parts["tag"])
+        folder, marker = f"{path}/{name}", f"{path}/{MARKERS}/{name}"
+        return cls(folder, marker, int(parts["number"]), parts["mode"] == "full", parts["tag"])
 
 
 def finished_batches(spark: SparkSession, path: str) -> list[Batch]:
@@ -61,22 +67,29 @@ def live_batches(spark: SparkSession, path: str) -> list[Batch]:
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """List the folders that no new reader will open: replaced batches and abandoned attempts."""
-    live = live_batches(spark, path)
-    newest = live[-1].number if live else 0
-    names = filter(None, map(BATCH_NAME.fullmatch, files.names_in(spark, path)))
-    ended = {f"{path}/{name[0]}" for name in names if int(name["number"]) <= newest}
-    return sorted(ended - {batch.folder for batch in live})
+    """List what no new reader will open: replaced batches with their markers, and abandoned attempts.
+
+    The marker of the last tagged batch is not listed, since a stream may yet replay that batch.
+    """
+    finished, live = finished_batches(spark, path), live_batches(spark, path)
+    newest = finished[-1].number if finished else 0
+    attempts = [Batch.named(path, name) for name in files.names_in(spark, path) if name != MARKERS]
+    folders = [batch.folder for batch in set(attempts) - set(live) if batch.number <= newest]
+    last_tagged = [batch for batch in finished if batch.tag][-1:]
+    return sorted(folders + [batch.marker for batch in set(finished) - {*live, *last_tagged}])
 
 
 @contextmanager
 def publish(spark: SparkSession, path: str, full: bool = True, tag: str = "") -> Iterator[str]:
     """Yield a new folder to write into, and make it visible if the block ends without an error."""
-    number = max((batch.number for batch in finished_batches(spark, path)), default=0) + 1
+    before = finished_batches(spark, path)[-1:]
+    number = before[0].number + 1 if before else 1
     name = f"{number:010d}-{'full' if full else 'part'}-{tag}-{uuid4().hex[:8]}"
     if not BATCH_NAME.fullmatch(name):
         raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
     yield f"{path}/{name}"
+    if finished_batches(spark, path)[-1:] != before:
+        raise RuntimeError(f"another job wrote to {path} meanwhile; this write was not published")
     files.write_marker(spark, f"{path}/{MARKERS}/{name}")
 
 
@@ -156,13 +169,14 @@ class BatchTable:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, full: bool, tag: str) -> None:
-        declared = StructType.fromDDL(self.schema)
-        typed = rows.to(declared)
+        written = Observation()
+        typed = rows.to(StructType.fromDDL(self.schema)).observe(written, F.count("*").alias("rows"))
         writer = typed.write
         if self.folder_per:
             writer = typed.selectExpr("*", f"{self.folder_per} AS collection").write.partitionBy("collection")
         with publish(self.spark, self.path, full, tag) as folder:
             writer.parquet(folder)
+        log.info("%s %d rows in %s", "left" if full else "added", written.get["rows"], self.path)
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +18,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    # A call for each entry would be slow, so the listing leaves the JVM as one `{address,address}`.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    names = re.findall(r"/([^/]+)(?:,[\w+.-]+:(?=/)|}$)", listing)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -65,14 +65,20 @@ class FetchLagStream(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = materialize(_needed(batch))
         touched = arrived.bounding(arrived.frame.select("url").distinct())
-        history = lookup(self.events.changes(), touched, "url", "left_semi").unionByName(arrived.frame)
-        seen = history.where("fetch_id IS NULL").groupBy("url").agg(F.min("happened_at").alias("first_seen"))
-        fetches = history.where("fetch_id IS NOT NULL").toDF("url", "fetched_at", "page_fetch_id")
-        in_time = lookup(fetches, arrived.bounding(seen), "url").where(
-            f"fetched_at BETWEEN first_seen AND first_seen + {self.within}"
+        logged = lookup(self.events.changes(), touched, "url", "left_semi")
+        history = logged.unionByName(arrived.frame)
+        sightings = history.where("fetch_id IS NULL")
+        seen = materialize(sightings.groupBy("url").agg(F.min("happened_at").alias("first_seen")))
+
+        in_time = (
+            lookup(history.where("fetch_id IS NOT NULL"), seen, "url")
+            .where(f"happened_at BETWEEN first_seen AND first_seen + {self.within}")
+            .withColumnsRenamed({"fetch_id": "page_fetch_id", "happened_at": "fetched_at"})
         )
-        self.matches.append(_best(in_time.unionByName(seen, allowMissingColumns=True)), tag)
-        self.events.append(arrived.frame, tag)
+        self.matches.append(_best(in_time.unionByName(seen.frame, allowMissingColumns=True)), tag)
+        # A first sighting only ever moves back, so what is too late now can never matter.
+        may_matter = f"first_seen IS NULL OR happened_at <= first_seen + {self.within}"
+        self.events.append(lookup(arrived.frame, seen, "url", "left").where(may_matter), tag)
 
     def result(self) -> DataFrame:
         """Return each link's first sighting, and its match with the lag, or nulls without one."""

@@ -136,3 +136,14 @@ def test_landmarks_are_matched_in_their_true_case_forms_only(spark):
     entries = frame(spark, "gazetteer", [*(("place", name, name) for name in hits), ("given_name", "Анна", "анна")])
     found = landmarks.landmark_mentions(articles_of(spark, *hits.values(), *misses), entries)
     assert tuples(found, "news_id", "entity") == list(enumerate(hits, 1))
+
+
+def test_unlisted_landmarks_need_a_known_kind_of_place(spark):
+    listed = ["невский мост", "старый мост", "башня кировского моста"]
+    index = gazetteer.build_index(frame(spark, "gazetteer", [("place", name, name) for name in listed]))
+    news = articles_of(
+        spark,
+        "Волжский мост, на Волжском мосту, у Невского моста и у Кировского моста",
+        "Волжский мост, Волжский житель, волжский мост",
+    )
+    assert tuples(landmarks.unlisted_landmarks(news, index)) == [("волжск мост", "Волжский мост", 3, 2, 2)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +12,7 @@ import pytest
 from newsloom.jobs import analyze, ingest, maintain
 from newsloom.operators import gazetteer, mentions, tone
 from newsloom.sources import scratch
-from newsloom.sources.batches import BatchTable, superseded
+from newsloom.sources.batches import BatchTable, publish, superseded
 from newsloom.sources.store import NewsStore
 from tests.support import article_html, articles_of, at, frame, listing_html, stop_before_finishing, tuples
 
@@ -185,15 +187,20 @@ def test_a_missing_store_is_empty_and_a_damaged_one_fails(spark, tmp_path):
         BatchTable(spark, str(tmp_path), "id bigint").read()
 
 
-def test_a_tag_outlives_compaction_and_a_reader_keeps_its_view(spark, tmp_path):
+def test_a_tag_outlives_compaction_and_retention_and_a_reader_keeps_its_view(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(0, 1), "first")
     view = table.read()
     table.append(spark.range(1, 2))
     table.compact()
+    assert tuples(view) == [(0,)]
+
+    unneeded = superseded(spark, table.path)
+    assert sorted(Path(path).is_dir() for path in unneeded) == [False, True, True]
+    for path in unneeded:
+        (shutil.rmtree if Path(path).is_dir() else os.remove)(path)
     table.append(spark.range(0, 1), "first")
-    assert (tuples(view), tuples(table.read())) == ([(0,)], [(0,), (1,)])
-    assert len(superseded(spark, table.path)) == 2
+    assert tuples(table.read()) == [(0,), (1,)]
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
@@ -204,3 +211,11 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spa
     assert root in file.parents
     assert root.exists()
     assert not file.exists()
+
+
+def test_a_write_that_overlapped_another_is_refused(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    with pytest.raises(RuntimeError, match="another job"), publish(spark, table.path) as folder:
+        spark.range(5).write.parquet(folder)
+        table.append(spark.range(1))
+    assert tuples(table.read()) == [(0,)]
