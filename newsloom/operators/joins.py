@@ -50,6 +50,11 @@ def lookup(rows: DataFrame, table: Sized, on: str | Sequence[str], how: str = "i
     return salted.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
+def kept_for_lookup(rows: DataFrame, table: Sized) -> DataFrame:
+    """Store rows that are dear to compute if a lookup in `table` will read them twice, to count their keys."""
+    return rows if fits_broadcast(table) else materialize(rows).frame
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Find the hashes of the keys that exceed one task's share, and the lanes that each needs.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import millionths, month_of
 from newsloom.functions.fields import host_of
 from newsloom.operators import mentions, tone
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import kept_for_lookup, lookup
 from newsloom.operators.ordering import first_per_group, top_per_group
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex
 from newsloom.operators.tone import ToneModel
@@ -67,7 +67,7 @@ def rescore_drift(sentences: DataFrame, model: ToneModel) -> DataFrame:
 
 def toned_casts(news: DataFrame, index: PhraseIndex, model: ToneModel, by: str = "published_at") -> DataFrame:
     """Score each sentence that names a dictionary entity once, however many it names; the column `by` is kept."""
-    casts = mentions.sentence_casts(news, index, [by], sentence=True)
+    casts = kept_for_lookup(mentions.sentence_casts(news, index, [by], sentence=True), model.tokens)
     keys, keep = [*SENTENCE_KEY, by], ["sentence", "persons", "places"]
     return tone.with_verdict(model.score(casts, keys, keep=keep))
 
