@@ -4,6 +4,10 @@ Each distinct vector gets a signature of terms drawn in proportion to their squa
 (P-MinHash; Moulton and Jiang, 2018). Articles that agree on a band of two draws share a bucket. A
 crowded bucket is split by further draws, as in an LSH forest, so the work per article stays level
 as the archive grows. Cosines are computed exactly, so every reported similarity is true.
+
+In a crowd of near-copies, the best neighbours of almost everyone are the same few central texts,
+and splitting parts most members from them. A second pass therefore shows each crowd's most
+popular members to all of its members.
 """
 
 from __future__ import annotations
@@ -17,15 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsloom.functions.common import carried
 from newsloom.functions.vectors import best_columns, from_matrix, hashed_uniforms
 from newsloom.operators.joins import lookup, shuffle_partitions
 from newsloom.operators.ordering import top_per_group
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import Sized, materialize
 
 BANDS = 32
 BUCKET_SIZE = 256
 
 _DRAWS_PER_BAND = 2
+_SEATS_PER_TEXT = 3
 # The cosine of two articles that differ only in terms which no other article has.
 _SHARED_MASS = "aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight)"
 
@@ -35,36 +41,23 @@ def related_articles(
 ) -> DataFrame:
     """Give each article of `terms.weigh` up to `k` others with a cosine of `at_least`, best first."""
     articles = materialize(_unit_vectors(weights)).frame
-    # Copies of one text are searched for once. Any k + 1 of them can stand for all as neighbours.
-    texts = (
-        top_per_group(articles.where("size(entries) > 0"), ["text_key"], ["news_id"], k + 1)
-        .groupBy("text_key")
-        .agg(F.expr("collect_list(news_id) AS copies"), F.expr("first(entries) AS entries"))
-    )
-    signature = F.arrow_udf(lambda entries: _signatures(entries, bands * _DRAWS_PER_BAND), "array<int>")
-    texts = materialize(texts.withColumn("signature", signature("entries"))).frame
+    texts = materialize(_distinct_texts(articles, k, bands)).frame
 
-    members = _buckets(texts, bands, bucket_size).join(texts.drop("signature"), "text_key")
-    packed = (
-        members.selectExpr("explode(buckets) AS bucket", "struct(text_key, copies, entries) AS member")
-        .repartition(shuffle_partitions(weights.sparkSession), "bucket")
-        .groupBy("bucket")
-        .agg(F.expr("collect_list(member) AS members"))
-    )
-    found = packed.mapInArrow(
-        lambda batches: _compare(batches, k, at_least), "text_key binary, copies array<bigint>, similarity double"
-    )
-    among_copies = texts.where(f"size(copies) > 1 AND {_SHARED_MASS} >= {at_least}")
-    candidates = (
-        found.union(among_copies.selectExpr("text_key", "copies", _SHARED_MASS))
-        .selectExpr("text_key", "explode(copies) AS other_id", "similarity")
-        .groupBy("text_key", "other_id")
-        .agg(F.expr("max(similarity) AS similarity"))
+    def compared(memberships: DataFrame) -> DataFrame:
+        return _compare_within_buckets(memberships, texts, k, at_least)
+
+    memberships, crowds = _buckets(texts, bands, bucket_size)
+    among_copies = texts.where(f"size(copies) > 1 AND {_SHARED_MASS} >= {at_least}").selectExpr(
+        "text_key", "explode(copies) AS other_id", f"{_SHARED_MASS} AS similarity"
     )
-    order = [F.desc("similarity"), "other_id"]
-    shortlists = materialize(top_per_group(candidates, ["text_key"], order, k + 1).drop("rank"))
+    shortlists = _shortlists(compared(memberships).union(among_copies), k)
+    if crowds is not None:
+        audiences = _with_delegates(crowds, shortlists.frame, bucket_size)
+        shortlists = _shortlists(compared(audiences).union(shortlists.frame), k)
+
     offered = lookup(articles.select("news_id", "text_key"), shortlists, "text_key").where("other_id != news_id")
-    return top_per_group(offered, ["news_id"], order, k).select("news_id", "other_id", "similarity")
+    best = top_per_group(offered, ["news_id"], [F.desc("similarity"), "other_id"], k)
+    return best.select("news_id", "other_id", "similarity")
 
 
 def _unit_vectors(weights: DataFrame) -> DataFrame:
@@ -80,6 +73,17 @@ def _unit_vectors(weights: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_texts(articles: DataFrame, k: int, bands: int) -> DataFrame:
+    """Keep one row per vector, with its `signature`. Any k + 1 of its `copies` can stand for all as neighbours."""
+    signature = F.arrow_udf(lambda entries: _signatures(entries, bands * _DRAWS_PER_BAND), "array<int>")
+    return (
+        top_per_group(articles.where("size(entries) > 0"), ["text_key"], ["news_id"], k + 1)
+        .groupBy("text_key")
+        .agg(F.expr("min(news_id) AS text_id"), F.expr("collect_list(news_id) AS copies"), carried("entries"))
+        .withColumn("signature", signature("entries"))
+    )
+
+
 def _signatures(entries: pa.ListArray, draws: int) -> pa.ListArray:
     """Race each vector's terms with exponential clocks, and keep a hash of each race's winner."""
     flat = entries.flatten()
@@ -96,34 +100,72 @@ def _signatures(entries: pa.ListArray, draws: int) -> pa.ListArray:
     return from_matrix(winners)
 
 
-def _buckets(texts: DataFrame, bands: int, bucket_size: int) -> DataFrame:
-    """List the `buckets` that each text shares with others."""
+def _buckets(texts: DataFrame, bands: int, bucket_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Give the (text_id, bucket) memberships to compare, and those of the crowds that had to be split, if any."""
     draws = bands * _DRAWS_PER_BAND
     depths = [_DRAWS_PER_BAND]
     while depths[-1] < draws:
         depths.append(min(draws, 2 * depths[-1] - 1))
-    rotated = f"slice(concat(signature, signature), band * {_DRAWS_PER_BAND} + 1, {draws}) AS drawn"
-    paths = ", ".join(f"xxhash64(band, slice(drawn, 1, {depth}))" for depth in depths)
+    keys = [f"xxhash64(band, slice(signature, band * {_DRAWS_PER_BAND} + 1, {depth}))" for depth in depths]
+    # Texts that agree on the whole signature can only be parted by hash.
+    keys.append(f"xxhash64(bucket, pmod(xxhash64(text_id, bucket), ceil(2 * count / {bucket_size})))")
+
     entries = (
-        texts.selectExpr("text_key", "signature", f"explode(sequence(0, {bands - 1})) AS band")
-        .selectExpr("text_key", "band", rotated)
-        .selectExpr("text_key", f"array({paths}) AS path")
-        .selectExpr("*", "path[0] AS bucket")
+        texts.selectExpr("text_id", "signature || signature AS signature")
+        .selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band")
+        .selectExpr("*", f"{keys[0]} AS bucket")
     )
-    # Texts that agree on the whole signature can only be parted by hash.
-    by_hash = f"xxhash64(bucket, pmod(xxhash64(text_key, bucket), ceil(2 * count / {bucket_size})))"
-    for finer in [*(f"path[{level}]" for level in range(1, len(depths))), by_hash]:
+    crowds = None
+    for finer in keys[1:]:
         crowded = materialize(entries.groupBy("bucket").count().where(f"count > {bucket_size}"))
         if not crowded.rows:
             break
-        refined = lookup(entries, crowded, "bucket", "left")
-        entries = refined.selectExpr("text_key", "path", f"if(count IS NULL, bucket, {finer}) AS bucket")
+        counted = lookup(entries, crowded, "bucket", "left")
+        if crowds is None:
+            crowds = counted.where("count IS NOT NULL").select("text_id", "bucket", "count")
+        entries = counted.withColumn("bucket", F.expr(f"if(count IS NULL, bucket, {finer})")).drop("count")
 
-    sets = entries.groupBy("bucket").agg(F.expr("sort_array(collect_list(text_key)) AS texts"))
+    sets = entries.groupBy("bucket").agg(F.expr("sort_array(collect_list(text_id)) AS texts"))
     # Equal sets are merged, and so are the small sets with the same first text: there is one per band at most.
     merged = f"if(size(texts) * {bands} <= {bucket_size}, xxhash64(texts[0]), xxhash64(texts)) AS bucket"
-    memberships = sets.where("size(texts) > 1").selectExpr(merged, "texts").withColumn("text_key", F.explode("texts"))
-    return memberships.groupBy("text_key").agg(F.expr("collect_set(bucket) AS buckets"))
+    shared = sets.where("size(texts) > 1").selectExpr(merged, "texts")
+    return shared.selectExpr("explode(texts) AS text_id", "bucket"), crowds
+
+
+def _with_delegates(crowds: DataFrame, shortlists: DataFrame, bucket_size: int) -> DataFrame:
+    """Seat each text in one bucket of each of its largest crowds, and a crowd's most popular texts in all."""
+    popularity = shortlists.groupBy(F.expr("other_id AS text_id")).agg(F.expr("count(*) AS chosen"))
+    nominees = crowds.join(popularity, "text_id")
+    delegates = top_per_group(nominees, ["bucket"], [F.desc("chosen"), "text_id"], bucket_size)
+    parts = f"ceil(count / {bucket_size})"
+    seated = top_per_group(crowds, ["text_id"], [F.desc("count"), "bucket"], _SEATS_PER_TEXT).selectExpr(
+        "text_id", "bucket", f"pmod(xxhash64(text_id), {parts}) AS part"
+    )
+    visiting = delegates.selectExpr("text_id", "bucket", f"explode(sequence(0, {parts} - 1)) AS part")
+    return seated.union(visiting).selectExpr("text_id", "xxhash64(bucket, part) AS bucket")
+
+
+def _shortlists(candidates: DataFrame, k: int) -> Sized:
+    """Keep one candidate more than needed for each text, since an article may find itself among them."""
+    distinct = candidates.groupBy("text_key", "other_id").agg(F.expr("max(similarity) AS similarity"))
+    return materialize(top_per_group(distinct, ["text_key"], [F.desc("similarity"), "other_id"], k + 1).drop("rank"))
+
+
+def _compare_within_buckets(memberships: DataFrame, texts: DataFrame, k: int, at_least: float) -> DataFrame:
+    """Bring the vectors to their buckets, and give the best (text_key, other_id, similarity) of each."""
+    buckets = (
+        memberships.groupBy("text_id")
+        .agg(F.expr("collect_set(bucket) AS buckets"))
+        .join(texts, "text_id")
+        .selectExpr("explode(buckets) AS bucket", "struct(text_key, copies, entries) AS member")
+        .repartition(shuffle_partitions(texts.sparkSession), "bucket")
+        .groupBy("bucket")
+        .agg(F.expr("collect_list(member) AS members"))
+    )
+    found = buckets.mapInArrow(
+        lambda batches: _compare(batches, k, at_least), "text_key binary, copies array<bigint>, similarity double"
+    )
+    return found.selectExpr("text_key", "explode(copies) AS other_id", "similarity")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], k: int, at_least: float) -> Iterator[pa.RecordBatch]:

@@ -82,6 +82,17 @@ def test_fewer_rows_than_neighbours(model):
     assert tuples(nearest) == [("c", "d", 0.0), ("d", "c", 0.0)]
 
 
+def related_recall(spark, texts, bucket_size):
+    news = articles_of(spark, *map(" ".join, texts), None)
+    weights = terms.weigh(news, terms.fit_vocabulary(news, terms.stop_list(frame(spark, "stop_words", []))))
+    columns = defaultdict(lambda: len(columns))
+    matrix = np.zeros((len(texts) + 2, 5002))
+    for row in records(weights.where("term != ''").select("news_id", "term", "tfidf")):
+        matrix[row["news_id"], columns[row["term"]]] = row["tfidf"]
+    found = tuples(related.related_articles(weights, bucket_size=bucket_size))
+    return share_of_hits(found, unit_rows(matrix) @ unit_rows(matrix).T, 5, at_least=0.5)
+
+
 @pytest.mark.parametrize("bucket_size", [related.BUCKET_SIZE, 12])
 def test_related_articles_against_brute_force(spark, bucket_size):
     rng = random.Random(7)
@@ -92,13 +103,16 @@ def test_related_articles_against_brute_force(spark, bucket_size):
     originals = [words(60) for _ in range(120)]
     edited = [rng.sample(source, rng.randint(35, 58)) + words(rng.randint(0, 15)) for source in originals[:40] * 2]
     crowd = [originals[50] + words(rng.randint(1, 12)) for _ in range(40)]
-    texts = [" ".join(text) for text in [*originals, *edited, *crowd, *[originals[0]] * 120, ["once"], []]]
-    news = articles_of(spark, *texts, None)
-    weights = terms.weigh(news, terms.fit_vocabulary(news, terms.stop_list(frame(spark, "stop_words", []))))
+    texts = [*originals, *edited, *crowd, *[originals[0]] * 120, ["once"], []]
+    assert related_recall(spark, texts, bucket_size) >= 0.9
 
-    columns = defaultdict(lambda: len(columns))
-    matrix = np.zeros((len(texts) + 2, 5002))
-    for row in records(weights.where("term != ''")):
-        matrix[row["news_id"], columns[row["term"]]] = row["tfidf"]
-    found = tuples(related.related_articles(weights, bucket_size=bucket_size))
-    assert share_of_hits(found, unit_rows(matrix) @ unit_rows(matrix).T, 5, at_least=0.5) >= 0.9
+
+def test_related_articles_when_a_third_of_the_texts_are_edits_of_one(spark):
+    rng = random.Random(13)
+
+    def words(count):
+        return [f"w{int(5000 ** rng.random())}" for _ in range(count)]
+
+    source = words(100)
+    crowd = [rng.sample(source, rng.randint(94, 100)) + words(rng.randint(0, 4)) for _ in range(800)]
+    assert related_recall(spark, crowd + [words(30) for _ in range(1600)], bucket_size=100) >= 0.9
