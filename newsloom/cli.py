@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
+import textwrap
 from collections.abc import Callable, Sequence
 from operator import attrgetter
 from pathlib import Path
@@ -213,7 +215,8 @@ def build_parser() -> argparse.ArgumentParser:
     asked.add_argument("name", choices=catalog(), metavar="name")
     asked.add_argument("--tables", required=True, help="folder of <table>.parquet tables")
     asked.formatter_class = argparse.RawDescriptionHelpFormatter
-    asked.epilog = "queries:\n" + "\n".join(f"  {name}: {plan.__doc__}" for name, plan in catalog().items())
+    described = (f"{name}\n{textwrap.indent(inspect.getdoc(plan), '    ')}" for name, plan in catalog().items())
+    asked.epilog = "\n\n".join(described)
 
     streams = add("stream", stream).add_subparsers(required=True, metavar="job")
     for job, (needs, make_job) in STREAMS.items():

@@ -65,7 +65,8 @@ def _chebyshev_boosts(radius: float, steps: int) -> Iterator[float]:
     boost = 2.0
     for _ in range(steps - 1):
         boost = 1 / (1 - radius**2 * boost / 4)
-        yield boost
+        # Any boost leaves the solution alone. Rounded ones soon repeat, and then so does the compiled code.
+        yield math.ceil(boost * 1000) / 1000
 
 
 def communities(links: Sized, min_gain: float = 0.005) -> DataFrame:

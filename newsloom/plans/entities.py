@@ -12,42 +12,70 @@ from newsloom.sources.tables import load
 
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered sentences of every article."""
+    """The numbered sentences of every article.
+
+    The dot of an initial or of a common abbreviation ends no sentence, since many names and
+    landmarks contain one.
+    """
     return phrases.split_sentences(news_texts(spark, data_dir))
 
 
 def match_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of every sentence, and their stems."""
+    """The tokens of every sentence, and their stems.
+
+    Stems are what lets a dictionary's lower-case base forms match capitalized and inflected text.
+    """
     return phrases.with_stems(split_sentences(spark, data_dir)).drop("sentence")
 
 
 def gazetteer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dictionary as match keys; its unusable rows are written apart."""
+    """The dictionary as match keys; its unusable rows are written apart.
+
+    Spellings with equal stems are merged. A key is `ambiguous` if it stands for several entries,
+    all of which a mention may then be credited to.
+    """
     return reports.check_gazetteer(load(spark, data_dir, "gazetteer"), scratch_path(spark, "unusable-entries"))
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every mention of a dictionary person or place."""
+    """Every mention of a dictionary person or place.
+
+    One row per entity and starting token `pos`. A match inside a longer one is dropped, and so is a
+    person whose very words are also a place.
+    """
     return mentions.entity_mentions(news_texts(spark, data_dir), dictionary(spark, data_dir))
 
 
 def name_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal names that no dictionary lists."""
+    """The personal names that no dictionary lists.
+
+    `rule` tells what gave a name away: `initials`, a `patronymic` or a known `given` name.
+    """
     return mentions.name_shapes(news_texts(spark, data_dir), dictionary(spark, data_dir))
 
 
 def sentence_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Person with place, person alone or place alone, for each sentence."""
+    """Person with place, person alone or place alone, for each sentence.
+
+    `shape` tells which. Persons include the names found by shape; a sentence with both kinds has a
+    row for every pair.
+    """
     return mentions.facts(news_texts(spark, data_dir), dictionary(spark, data_dir))
 
 
 def fact_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentences that mention a known person, a known place or both."""
+    """The sentences that mention a known person, a known place or both.
+
+    One row per sentence, from all articles whatever their flag. Only dictionary entries count.
+    """
     return mentions.mentioning_sentences(news_texts(spark, data_dir), dictionary(spark, data_dir))
 
 
 def gazetteer_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mentions that additions to the dictionary add to a stored archive, and those they remove."""
+    """The mentions that additions to the dictionary add to a stored archive, and those they remove.
+
+    One row per changed mention. Only these changes are written to the archive.
+    """
     news = news_texts(spark, data_dir)
     archive = maintain.MentionArchive(spark, scratch_path(spark, "mentions"))
     archive.rebuild(news, dictionary(spark, data_dir))
@@ -56,72 +84,125 @@ def gazetteer_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gazetteer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All dictionary persons and places ranked by coverage, unmatched ones too."""
+    """All dictionary persons and places ranked by coverage, unmatched ones too.
+
+    Entities rank within their kind by the number of articles. An entry with none may well be
+    misspelled.
+    """
     return coverage.dictionary_coverage(news_texts(spark, data_dir), dictionary(spark, data_dir))
 
 
 def person_place_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who is named with which place, and how much more often than by chance."""
+    """Who is named with which place, and how much more often than by chance.
+
+    One row per pair that shares a sentence. A `lift` of 1 is what chance would give among the
+    sentences that name anyone.
+    """
     return coverage.person_place_pairs(news_texts(spark, data_dir), dictionary(spark, data_dir))
 
 
 def entity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a person or place is suddenly in the news."""
+    """The days on which a person or place is suddenly in the news.
+
+    One row per entity and day with coverage. A burst takes at least three articles, and four times
+    the daily mean of the four weeks before.
+    """
     return coverage.bursts(coverage.daily_coverage(news_texts(spark, data_dir), dictionary(spark, data_dir)))
 
 
 def entity_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten weightiest terms of the articles about each person and place."""
+    """The ten weightiest terms of the articles about each person and place.
+
+    A term's `weight` is its TF-IDF summed over those articles.
+    """
     news = news_texts(spark, data_dir)
     return coverage.entity_keywords(news, dictionary(spark, data_dir), vocabulary(spark, data_dir))
 
 
 def comment_quantiles_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual and the high comment counts of the articles about each person and place."""
+    """The usual and the high comment counts of the articles about each person and place.
+
+    The percentiles come from a sketch, and are off by a small fraction of a percent in rank at
+    most.
+    """
     return coverage.comment_quantiles(news_texts(spark, data_dir), dictionary(spark, data_dir))
 
 
 def unlisted_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names to propose for the dictionary, with their inflected spellings merged."""
+    """Names to propose for the dictionary, with their inflected spellings merged.
+
+    One row per `name_key` of stems, with the commonest spelling as `name`.
+    """
     return coverage.unlisted_persons(name_shapes(spark, data_dir))
 
 
 def unlisted_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landmarks to propose for the dictionary, with their inflected spellings merged."""
+    """Landmarks to propose for the dictionary, with their inflected spellings merged.
+
+    One row per `name_key` of stems, with the commonest spelling as `name`.
+    """
     return landmarks.unlisted_landmarks(news_texts(spark, data_dir), dictionary(spark, data_dir))
 
 
 def person_article_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most relevant articles for each watched surname."""
+    """The ten most relevant articles for each watched surname.
+
+    Articles rank by how often they use the surname, and then the newest first. The `score` also
+    rewards a rare surname.
+    """
     return coverage.search_persons(news_texts(spark, data_dir), load(spark, data_dir, "persons"))
 
 
 def place_mentions_by_lemma(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mentions of dictionary places, matched by the true case forms of their phrases."""
+    """The mentions of dictionary places, matched by the true case forms of their phrases.
+
+    Unlike stems, these demand that adjective and noun agree, and they follow a vowel that drops
+    out.
+    """
     return landmarks.landmark_mentions(news_texts(spark, data_dir), load(spark, data_dir, "gazetteer"))
 
 
 def person_name_normal_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every personal name, lone surnames too, with its parts in the base form."""
+    """Every personal name, lone surnames too, with its parts in the base form.
+
+    One row per name in a sentence, with the gender and the case that its endings and the rest of
+    the archive point to.
+    """
     return person_names.normal_forms(news_texts(spark, data_dir))
 
 
 def person_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person whom each name in the archive means, with namesakes kept apart."""
+    """The person whom each name in the archive means, with namesakes kept apart.
+
+    One row per name in a sentence. A name that fits several persons, and that its article does not
+    settle, has no `identity`.
+    """
     names = person_name_normal_forms(spark, data_dir)
     return identities.resolve(names, load(spark, data_dir, "gazetteer"), load(spark, data_dir, "persons"))
 
 
 def entity_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each person and place is in the network of who is named where."""
+    """How central each person and place is in the network of who is named where.
+
+    The `score` is PageRank over the sentences that persons and places share; all scores add up to
+    1.
+    """
     return network.EntityNetwork.of(news_texts(spark, data_dir), dictionary(spark, data_dir)).influence()
 
 
 def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The circles of persons and places that tend to be named together."""
+    """The circles of persons and places that tend to be named together.
+
+    One row per entity that shares a sentence with one of the other kind. The `community` ids mean
+    nothing in themselves.
+    """
     return network.EntityNetwork.of(news_texts(spark, data_dir), dictionary(spark, data_dir)).communities()
 
 
 def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running story that each article belongs to."""
+    """The running story that each article belongs to.
+
+    Articles that put one person at one place within 72 hours are linked, and links chain.
+    `thread_id` is the story's least article id.
+    """
     return network.story_threads(news_texts(spark, data_dir), dictionary(spark, data_dir))

@@ -11,16 +11,28 @@ from newsloom.sources.scratch import scratch_path
 
 
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article's mix of twelve topics that are learned from the archive."""
+    """Each article's mix of twelve topics that are learned from the archive.
+
+    `shares` add up to 1, and `topic` is the place of the largest. Articles without terms have no
+    row.
+    """
     return learn.learn_topics(news_texts(spark, data_dir), stop_list(spark, data_dir), scratch_path(spark, "topics"))
 
 
 def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive in twelve groups of articles with similar mean word vectors."""
+    """The archive in twelve groups of articles with similar mean word vectors.
+
+    `distance` is small for an article that is typical of its cluster. Articles without known words
+    have no row.
+    """
     return learn.cluster_articles(document_vectors(spark, data_dir), scratch_path(spark, "centres"))
 
 
 def comment_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much discussion each article is predicted to draw, from its words."""
+    """How much discussion each article is predicted to draw, from its words.
+
+    Predictions and `target` are ln(1 + comments). Rows with `is_test` were not trained on, and show
+    how good the model is.
+    """
     news = news_texts(spark, data_dir)
     return learn.predict_comments(news, stop_list(spark, data_dir), scratch_path(spark, "comment-model"))

@@ -15,65 +15,110 @@ from newsloom.sources.tables import load
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The absolute article links of each poll of a listing."""
+    """The absolute article links of each poll of a listing.
+
+    One row per poll and item `pos`. An item without a second anchor, or without its `href`, keeps
+    its position but gives no row.
+    """
     return links.sightings(inputs.polls(spark, data_dir).distinct()).select("fetch_id", "pos", "listing_url", "url")
 
 
 def link_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each listed link is stored, only fetched, or still to fetch; also writes the fetch list."""
+    """Whether each listed link is stored, only fetched, or still to fetch; also writes the fetch list.
+
+    One row per link, with how often and when polls showed it and how often it was fetched. Urls are
+    compared exactly as written.
+    """
     fetches, news = load(spark, data_dir, "article_pages"), load(spark, data_dir, "news")
     return reports.write_fetch_list(inputs.polls(spark, data_dir), fetches, news, scratch_path(spark, "fetch-list"))
 
 
 def listing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links came and went between one poll of a listing and the next."""
+    """How many links came and went between one poll of a listing and the next.
+
+    One row per poll that has links. If all links of a poll are new, the listing is polled too
+    rarely and articles may have been missed.
+    """
     return links.turnover(inputs.polls(spark, data_dir))
 
 
 def known_url_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which listed links are surely new, told from a saved Bloom filter of the stored urls."""
+    """Which listed links are surely new, told from a saved Bloom filter of the stored urls.
+
+    One row per link. `maybe_stored` is true for every stored url and for about 1 in 250 others, so
+    a fetcher can skip the store for all the rest.
+    """
     screen = publish_table(sketches.url_screen(load(spark, data_dir, "news")), scratch_path(spark, "url-screen"))
     return sketches.screen_urls(links.sightings(inputs.polls(spark, data_dir)).select("url").distinct(), screen)
 
 
 def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title and body of each fetched article page."""
+    """The title and body of each fetched article page.
+
+    One row per fetch. The title is null if the page has none, and the body is empty if it has no
+    paragraphs.
+    """
     return _page_fields(spark, data_dir, "title", "text")
 
 
 def article_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The publication date of each fetched article page, as written and as a time."""
+    """The publication date of each fetched article page, as written and as a time.
+
+    One row per fetch. A relative, misspelled or impossible date has a null time.
+    """
     return _page_fields(spark, data_dir, "date_text", "published_at")
 
 
 def article_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comment counter of each fetched article page, as written and as a number."""
+    """The comment counter of each fetched article page, as written and as a number.
+
+    One row per fetch. The invitation to write the first comment counts as 0, and an unreadable
+    counter as null.
+    """
     return _page_fields(spark, data_dir, "counter_text", "comment_count")
 
 
 def article_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetch parsed and judged; accepted records and rejected pages are written apart."""
+    """Every fetch parsed and judged; accepted records and rejected pages are written apart.
+
+    One row per fetch, with whatever could be read. `error` names the first missing part, and is
+    null for an accepted fetch.
+    """
     return reports.write_article_records(_fetches(spark, data_dir), scratch_path(spark, "records"))
 
 
 def parse_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted and rejected pages by site and day."""
+    """Accepted and rejected pages by site and day.
+
+    Each kind of error has its own count, so a site that changes its layout shows up the same day,
+    with the part that moved.
+    """
     return articles.daily_health(articles.judge_fetches(_fetches(spark, data_dir)))
 
 
 def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edit history of each article."""
+    """The edit history of each article.
+
+    Ingest keeps only the first fetch; this uses them all. One row per url and `version`, with the
+    time in which it was online. A new counter or date is no edit.
+    """
     return articles.revisions(articles.judge_fetches(_fetches(spark, data_dir)))
 
 
 def any_site_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title and paragraphs of pages from sites whose classes are unknown."""
+    """The title and paragraphs of pages from sites whose classes are unknown.
+
+    One row per page: the first `h1`, and all `p` elements with a line feed between them.
+    """
     parsed = articles.with_page_fields(load(spark, data_dir, "pages", spread=True), ANY_SITE)
     return parsed.select("page_id", "title", "text", "n_paragraphs")
 
 
 def page_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages saved as HTML files and loaded again."""
+    """The pages saved as HTML files and loaded again.
+
+    One row per file, with the id from its name. Pages without content are not saved.
+    """
     folder = page_files.save_pages(load(spark, data_dir, "pages", spread=True), scratch_path(spark, "pages"))
     return page_files.read_pages(spark, folder)
 

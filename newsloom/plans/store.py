@@ -16,7 +16,11 @@ from newsloom.sources.tables import load
 
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that one ingest pass adds to the store."""
+    """The articles that one ingest pass adds to the store.
+
+    These are the listed links that the store lacked, each from its first good fetch, under a new id
+    and waiting for extraction.
+    """
     store = copy_of_store(spark, data_dir, news=True)
     _run(store, data_dir, "ingest")
     added = store.fetched_news()
@@ -24,14 +28,22 @@ def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person and place sentences that extraction adds for the pending articles."""
+    """The person and place sentences that extraction adds for the pending articles.
+
+    One row per sentence and `kind`. Persons count whether the dictionary lists them or only their
+    names' shape gives them away.
+    """
     store = copy_of_store(spark, data_dir, news=True, sentences=True)
     _run(store, data_dir, "extract")
     return store.extracted_sentences().select("news_id", "sent_no", "kind", "sentence", "is_analyzed")
 
 
 def score_pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four best tone labels that scoring stores for each pending sentence."""
+    """The four best tone labels that scoring stores for each pending sentence.
+
+    One row per sentence and `rank`. The scores are probabilities over all labels, so those that are
+    kept add up to less than 1.
+    """
     store = copy_of_store(spark, data_dir, sentences=True)
     pending = store.pending_sentences().rows
     _run(store, data_dir, "score")
@@ -39,7 +51,11 @@ def score_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored sentences of newly ingested articles, after ingest, extraction and scoring in turn."""
+    """The scored sentences of newly ingested articles, after ingest, extraction and scoring in turn.
+
+    One row per sentence and `kind`, with its best label. What was pending in the store before is
+    worked off too, but not shown.
+    """
     store = copy_of_store(spark, data_dir, news=True, sentences=True)
     _run(store, data_dir, "ingest", "extract", "score")
     sentences = store.extracted_sentences().join(store.fetched_news().select("news_id", "url"), "news_id")
@@ -48,7 +64,11 @@ def pages_to_tone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after merging in the latest good fetch of each page, with what happened to each row."""
+    """The store after merging in the latest good fetch of each page, with what happened to each row.
+
+    `action` is `kept`, `updated` or `inserted`. An article whose text changed waits for extraction
+    again.
+    """
     store = copy_of_store(spark, data_dir, news=True)
     last_old_id = store.news().agg(F.max("news_id")).scalar()
     ingest.upsert_latest(store, load(spark, data_dir, "article_pages", spread=True))
@@ -60,7 +80,11 @@ def news_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every stored sentence, read back from the repaired store and its quarantine."""
+    """The verdict on every stored sentence, read back from the repaired store and its quarantine.
+
+    `orphan` means that its article is gone, `unfinished` that it will be extracted again, and
+    `duplicate` that the row `kept_id` says the same.
+    """
     store = copy_of_store(spark, data_dir, news=True, sentences=True)
     maintain.repair_sentences(store)
     kept = store.sentences().selectExpr("sentence_id", "'keep' AS verdict", "sentence_id AS kept_id")
@@ -68,12 +92,20 @@ def sentence_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backlog_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many articles and sentences are pending, done or unflagged, by month."""
+    """How many articles and sentences are pending, done or unflagged, by month.
+
+    The queues are `news`, `person` and `place`. Unflagged items have a null flag, and no job will
+    ever take them up.
+    """
     return housekeeping.backlog(load(spark, data_dir, "news"), load(spark, data_dir, "mention_sentences"))
 
 
 def news_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles exported as JSON lines in monthly folders and loaded again."""
+    """The articles exported as JSON lines in monthly folders and loaded again.
+
+    Every value comes back as it was, with the folder's `month`, which is `unknown` for undated
+    articles.
+    """
     path = scratch_path(spark, "news-export")
     json_export.export_news(load(spark, data_dir, "news"), path)
     return json_export.read_news_export(spark, path)

@@ -17,63 +17,90 @@ from newsloom.streaming.term_streams import DocFrequencyStream
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that streaming ingest adds, each url once over all history."""
+    """The articles that streaming ingest adds, each url once over all history.
+
+    Listings play no part here. The first good fetch wins, and a rejected one leaves its url open.
+    """
     store = copy_of_store(spark, data_dir, news=True)
     _replay(IngestStream(store), data_dir)
     return store.fetched_news().select("url", "fetch_id", "title", "published_at", "text", "comment_count")
 
 
 def extract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person and place sentences of pending articles, extracted as they arrive."""
+    """The person and place sentences of pending articles, extracted as they arrive.
+
+    They equal those of `extract_pending`, wherever the batches are cut.
+    """
     store = copy_of_store(spark, data_dir)
     _replay(ExtractStream(store, dictionary(spark, data_dir)), data_dir)
     return store.extracted_sentences().select("news_id", "sent_no", "kind", "sentence")
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four best tone labels of pending sentences, scored as they arrive."""
+    """The four best tone labels of pending sentences, scored as they arrive.
+
+    They equal those of `score_pending`, wherever the batches are cut.
+    """
     store = copy_of_store(spark, data_dir)
     _replay(ScoreStream(store, fitted_tone_model(spark, data_dir)), data_dir)
     return tone.ranked_labels(store.scores.read(), ["sentence_id"])
 
 
 def new_links_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetch queue: each link that is not stored, at its first sighting."""
+    """The fetch queue: each link that is not stored, at its first sighting.
+
+    A link is remembered for ever and across listings, so the fetcher gets it once.
+    """
     job = NewLinksStream(spark, scratch_path(spark, "stream"), load(spark, data_dir, "news"))
     _replay(job, data_dir)
     return job.result()
 
 
 def link_fetch_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which listed links got a page within an hour, and how soon."""
+    """Which listed links got a page within an hour, and how soon.
+
+    One row per link. `page_fetch_id` and `lag_seconds` are null where the fetcher was too slow.
+    """
     job = FetchLagStream(spark, scratch_path(spark, "stream"))
     _replay(job, data_dir)
     return job.result()
 
 
 def doc_frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term counts and idf values, kept current as articles arrive."""
+    """Term counts and idf values, kept current as articles arrive.
+
+    One row per term ever seen; unlike the vocabulary, they are not capped.
+    """
     job = DocFrequencyStream(spark, scratch_path(spark, "stream"), stop_list(spark, data_dir))
     _replay(job, data_dir)
     return job.result()
 
 
 def entity_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sliding seven-day counts of the coverage of each person and place."""
+    """Sliding seven-day counts of the coverage of each person and place.
+
+    A window starts at every midnight, so an article counts in seven, however late it arrives.
+    """
     job = WindowStream(spark, scratch_path(spark, "stream"), dictionary(spark, data_dir))
     _replay(job, data_dir)
     return job.result()
 
 
 def entity_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The episodes of continuous coverage of each person and place."""
+    """The episodes of continuous coverage of each person and place.
+
+    An episode ends with a pause of more than 48 hours. A late article can join two into one.
+    """
     job = EpisodeStream(spark, scratch_path(spark, "stream"), dictionary(spark, data_dir))
     _replay(job, data_dir)
     return job.result()
 
 
 def negative_tone_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per day as soon as a person or place is named in three negative sentences."""
+    """One alert per day as soon as a person or place is named in three negative sentences.
+
+    Each alert names the article that raised it, and the count that this article brought.
+    """
     index, model = dictionary(spark, data_dir), fitted_tone_model(spark, data_dir)
     job = NegativeToneAlertStream(spark, scratch_path(spark, "stream"), index, model)
     _replay(job, data_dir)

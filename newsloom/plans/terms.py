@@ -13,27 +13,45 @@ from newsloom.sources.tables import load
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lower-case words of every article, with and without stop words."""
+    """The lower-case words of every article, with and without stop words.
+
+    Words are cut at white space only, so punctuation stays attached and a double space makes an
+    empty word.
+    """
     return terms.tokenize(news_texts(spark, data_dir), stop_list(spark, data_dir))
 
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most frequent terms, numbered by frequency."""
+    """The most frequent terms, numbered by frequency.
+
+    At most 262,144 terms are kept, and equal counts are ordered by code point, so the numbers are
+    the same in every run.
+    """
     return terms.numbered(vocabulary(spark, data_dir).frame).select("term", "term_index", "occurrences")
 
 
 def inverse_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The document frequency and idf of every vocabulary term."""
+    """The document frequency and idf of every vocabulary term.
+
+    The idf is ln((N + 1) / (doc_freq + 1)), where N counts all articles, those without text too.
+    """
     return vocabulary(spark, data_dir).frame.select("term", "doc_freq", "idf")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and weight of every term in every article."""
+    """The count and weight of every term in every article.
+
+    The weight is the raw count times the idf; neither is scaled by the article's length.
+    """
     return _weights(spark, data_dir).select("news_id", "term", "tf", "tfidf")
 
 
 def tfidf_apply_saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The term weights of the articles that are not analyzed yet, under a model saved from those that are."""
+    """The term weights of the articles that are not analyzed yet, under a model saved from those that are.
+
+    This is how new articles are weighed between refits. Terms that the model has not seen are left
+    out.
+    """
     news = news_texts(spark, data_dir)
     folder = train.train_vocabulary(news.where("is_analyzed"), stop_list(spark, data_dir), scratch_path(spark, "model"))
     weights = terms.weigh(news.where("is_analyzed IS NOT TRUE"), models.load_vocabulary(spark, folder))
@@ -41,39 +59,64 @@ def tfidf_apply_saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five weightiest terms of each article."""
+    """The five weightiest terms of each article.
+
+    Equal weights are ordered by term, so that equal texts get equal keywords.
+    """
     return terms.keywords(_weights(spark, data_dir))
 
 
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty terms of each week whose share of articles rose most."""
+    """The twenty terms of each week whose share of articles rose most.
+
+    Weeks start on Monday. `growth` is the ratio of the two shares, each smoothed by one so that a
+    new term has a finite ratio.
+    """
     return terms.trending(news_texts(spark, data_dir), stop_list(spark, data_dir))
 
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five closely related articles for each article, by term weights."""
+    """Up to five closely related articles for each article, by term weights.
+
+    `similarity` is the true cosine, and at least 0.5. The search is approximate and may miss a few
+    pairs.
+    """
     return related.related_articles(_weights(spark, data_dir))
 
 
 def vocabulary_growth_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how the number of distinct words grows month by month."""
+    """An estimate of how the number of distinct words grows month by month.
+
+    It tells how large a word-vector model without a minimum count will get. The counts of articles
+    and words are exact.
+    """
     return sketches.vocabulary_growth(news_texts(spark, data_dir))
 
 
 def frequent_terms_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that dominate the corpus, as candidates for the stop list."""
+    """The terms that dominate the corpus, as candidates for the stop list.
+
+    Every term that makes up a thousandth of the `total` is reported, from a sketch of fixed size.
+    """
     return sketches.frequent_terms(news_texts(spark, data_dir), stop_list(spark, data_dir))
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All bodies exported as one text corpus and read back line by line."""
+    """All bodies exported as one text corpus and read back line by line.
+
+    Bodies follow each other in id order with nothing between them, so a line can run across
+    articles.
+    """
     path = scratch_path(spark, "corpus")
     corpus.export_corpus(load(spark, data_dir, "news"), path)
     return corpus.read_corpus(spark, path)
 
 
 def corpus_line_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term weights with each line of the exported corpus as a document."""
+    """Term weights with each line of the exported corpus as a document.
+
+    One row per line and term. Empty lines count as documents.
+    """
     lines = corpus_lines(spark, data_dir)
     weights = terms.weigh(lines, terms.fit_vocabulary(lines, stop_list(spark, data_dir)), key="line_no")
     return weights.select("line_no", "term", "tf", "tfidf")

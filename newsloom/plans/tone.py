@@ -13,77 +13,123 @@ from newsloom.sources.tables import load
 
 
 def tone_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tone model as saved: a weight for every token and label, and each label's prior."""
+    """The tone model as saved: a weight for every token and label, and each label's prior.
+
+    It is multinomial naive Bayes with add-one smoothing; weights and priors are natural logarithms.
+    """
     folder = train.train_tone_model(_examples(spark, data_dir), scratch_path(spark, "tone-model"))
     return models.load_tone_model(spark, folder).as_table()
 
 
 def tone_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability of every tone label for each stored sentence."""
+    """The probability of every tone label for each stored sentence.
+
+    Tokens that the model lacks are ignored, so an empty or unknown sentence gets the priors.
+    """
     scored = fitted_tone_model(spark, data_dir).score(_sentences(spark, data_dir), ["sentence_id"])
     return scored.selectExpr("sentence_id", "inline(tonality)")
 
 
 def tone_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tone model's confusion table on unseen examples, over five folds."""
+    """The tone model's confusion table on unseen examples, over five folds.
+
+    An example's fold is its id modulo 5. One row per fold, true `label` and `predicted` label.
+    """
     return tone_validation.confusion(_examples(spark, data_dir))
 
 
 def tone_subword_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of a classifier that also uses parts of words; the full model is saved."""
+    """Held-out predictions of a classifier that also uses parts of words; the full model is saved.
+
+    Parts of words let it judge inflected forms that it never saw. Each example is predicted from
+    the four folds that it is not in.
+    """
     examples = _examples(spark, data_dir)
     train.train_tone_model(examples, scratch_path(spark, "subword-model"), tone.SUBWORDS)
     return tone_validation.held_out_predictions(examples, tone.SUBWORDS)
 
 
 def tone_rescore_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the best labels of scored sentences would change under the newly fitted model."""
+    """How the best labels of scored sentences would change under the newly fitted model.
+
+    Look at this before replacing a model. `share` is the part of a collection's `old_label` that
+    would become `new_label`.
+    """
     return tone_reports.rescore_drift(_sentences(spark, data_dir), fitted_tone_model(spark, data_dir))
 
 
 def stored_tone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tone scores by collection and month, with subtotals."""
+    """The stored tone scores by collection and month, with subtotals.
+
+    Subtotals have `all` as their month, or as both kind and month. A label that a sentence lacks is
+    left out of its mean.
+    """
     return tone_reports.stored_rollup(load(spark, data_dir, "mention_sentences"), load(spark, data_dir, "news"))
 
 
 def entity_sentence_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tone of each sentence, attached to the persons and places that it names."""
+    """The tone of each sentence, attached to the persons and places that it names.
+
+    One row per sentence and entity. The whole sentence is scored; `tone_toward_entity` tells its
+    entities apart.
+    """
     toned = _entity_tone(spark, data_dir)
     return toned.select("news_id", "sent_no", "kind", "entity", "published_at", "label", "positive", "negative")
 
 
 def entity_tone_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much, and in what tone, each person and place is written about month by month."""
+    """How much, and in what tone, each person and place is written about month by month.
+
+    Every sentence weighs the same. Months without coverage have no row.
+    """
     return tone_reports.monthly_tone(_entity_tone(spark, data_dir))
 
 
 def entity_tone_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sites write about a person or place more kindly, or more harshly, than the others do."""
+    """Which sites write about a person or place more kindly, or more harshly, than the others do.
+
+    One row per entity and host. A positive `slant` means a kinder tone than on the other sites.
+    """
     index, model = dictionary(spark, data_dir), fitted_tone_model(spark, data_dir)
     return tone_reports.tone_by_site(news_texts(spark, data_dir), index, model)
 
 
 def entity_extreme_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most positive and the three most negative sentences about each person and place."""
+    """The three most positive and the three most negative sentences about each person and place.
+
+    These are the quotes behind the averages. A reprinted sentence is quoted from its first article
+    only.
+    """
     return tone_reports.extreme_sentences(_entity_tone(spark, data_dir))
 
 
 def comments_by_tone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comment counts of articles by the tone in which they speak of persons and places."""
+    """The comment counts of articles by the tone in which they speak of persons and places.
+
+    An article's `tone` is the commonest label of its sentences with mentions, and `none` without
+    any.
+    """
     news = news_texts(spark, data_dir)
     casts = tone_reports.toned_casts(news, dictionary(spark, data_dir), fitted_tone_model(spark, data_dir))
     return tone_reports.comments_by_tone(news, casts)
 
 
 def tone_pretrained_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four best labels of every stored sentence, by a copy of the outside model distilled from its scores."""
+    """The four best labels of every stored sentence, by a copy of the outside model distilled from its scores.
+
+    No ready-made weights come with the library. This scores in the manner of the model that filled
+    the store, and only as well as it can be imitated.
+    """
     sentences = _sentences(spark, data_dir)
     scored = tone_reports.distill(sentences).score(sentences, ["sentence_id"])
     return tone.ranked_labels(scored.withColumn("tonality", tone.best_labels("tonality")), ["sentence_id"])
 
 
 def tone_toward_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tone aimed at each mention of a person or place, from its own part of the sentence."""
+    """The tone aimed at each mention of a person or place, from its own part of the sentence.
+
+    One row per mention, with the `context` that was scored for it.
+    """
     index, model = dictionary(spark, data_dir), fitted_tone_model(spark, data_dir)
     return targeted_tone.tone_toward_mentions(news_texts(spark, data_dir), index, model)
 

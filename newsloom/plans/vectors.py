@@ -15,51 +15,81 @@ IMPORTED_DIMENSIONS = 16
 
 
 def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each article as the mean of its words' imported vectors."""
+    """Each article as the mean of its words' imported vectors.
+
+    Unknown words add nothing but count in the divisor; `n_known` shows how much of the article the
+    model covers.
+    """
     return embedding.document_vectors(news_texts(spark, data_dir), _imported(spark, data_dir), IMPORTED_DIMENSIONS)
 
 
 def word_neighbors(spark: SparkSession, data_dir: str, word: str = train.PROBE_WORD) -> DataFrame:
-    """The two words nearest to one word."""
+    """The two words nearest to one word.
+
+    Nearness is the cosine. A word that the model lacks gives no rows.
+    """
     return neighbors.nearest_to_word(_imported(spark, data_dir), word).select("query", "rank", "word", "similarity")
 
 
 def person_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two nearest words for every surname on the watch list."""
+    """The two nearest words for every surname on the watch list.
+
+    Surnames are trimmed and lower-cased. Persons who share one each get their rows.
+    """
     return neighbors.person_neighbors(_imported(spark, data_dir), load(spark, data_dir, "persons"))
 
 
 def neighbor_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Related search words for each watched surname, up to three steps of nearest words away."""
+    """Related search words for each watched surname, up to three steps of nearest words away.
+
+    One row per surname and word reached, with the least number of `hops`; the surname itself has 0.
+    """
     return neighbors.expand(_imported(spark, data_dir), neighbors.surname_queries(load(spark, data_dir, "persons")))
 
 
 def all_word_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A synonym table: the two nearest words for every word."""
+    """A synonym table: the two nearest words for every word.
+
+    The search is approximate and may miss a few neighbours. Words with a zero vector take no part.
+    """
     return vector_search.nearest_rows(_imported(spark, data_dir), "word", 2).withColumnRenamed("other", "neighbor")
 
 
 def nearest_articles_by_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest articles in meaning for every article."""
+    """The five nearest articles in meaning for every article.
+
+    Meaning is the mean word vector. The search is approximate, and articles without known words
+    take no part.
+    """
     nearest = vector_search.nearest_rows(document_vectors(spark, data_dir), "news_id", 5)
     return nearest.withColumnRenamed("other", "other_id")
 
 
 def word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word vectors learned from all article bodies, as saved."""
+    """Word vectors learned from all article bodies, as saved.
+
+    Skip-gram vectors of three dimensions for every word, stop words and single occurrences
+    included.
+    """
     folder = train.train_word_vectors(news_texts(spark, data_dir), scratch_path(spark, "word-vectors"))
     return models.load_word_vectors(spark, folder)
 
 
 def person_neighbors_learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two words that the archive uses most like each watched surname."""
+    """The two words that the archive uses most like each watched surname.
+
+    Both learned vectors are shown, since they differ from one training run to the next.
+    """
     queries = neighbors.surname_queries(load(spark, data_dir, "persons"))
     # In three dimensions, many words differ only beyond the sixth decimal.
     return neighbors.nearest_words(word_vectors_train(spark, data_dir), queries, decimals=None)
 
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each article's saved features after refitting term weights and word vectors."""
+    """A summary of each article's saved features after refitting term weights and word vectors.
+
+    One row per article: its numbers of words and terms, the sum of its weights and its mean vector.
+    """
     news, stop = news_texts(spark, data_dir), stop_list(spark, data_dir)
     folder = train.refresh_models(news, stop, scratch_path(spark, "models"))
     return train.load_features(spark, folder).selectExpr(

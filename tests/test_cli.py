@@ -49,4 +49,4 @@ def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
     shown = capsys.readouterr().out
-    assert all(f"{name}: {query.__doc__}" in shown and query.__doc__ for name, query in cli.catalog().items())
+    assert all(f"{name}\n    {query.__doc__.splitlines()[0]}" in shown for name, query in cli.catalog().items())
