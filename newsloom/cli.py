@@ -21,7 +21,7 @@ from newsloom.operators.tone import ToneModel
 from newsloom.operators.word2vec import SkipGram
 from newsloom.plans.catalog import catalog
 from newsloom.session import build_session
-from newsloom.site import DEFAULT_SITE, Site
+from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources import corpus, json_export, models
 from newsloom.sources.batches import published
 from newsloom.sources.scratch import Sized

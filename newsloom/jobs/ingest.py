@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.operators import articles, links
 from newsloom.operators.joins import lookup, only_unknown
 from newsloom.operators.ordering import with_new_ids
-from newsloom.site import DEFAULT_SITE, Site
+from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources.scratch import Sized, materialize, scratch_scope
 from newsloom.sources.store import NewsStore
 

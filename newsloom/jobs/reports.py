@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from newsloom.operators import articles, gazetteer, links
-from newsloom.site import DEFAULT_SITE, Site
+from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources.batches import publish, publish_table
 from newsloom.sources.scratch import materialize
 

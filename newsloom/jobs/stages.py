@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from newsloom.jobs import analyze, ingest
 from newsloom.operators import gazetteer
-from newsloom.site import DEFAULT_SITE, Site
+from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources.batches import published
 from newsloom.sources.models import load_tone_model
 from newsloom.sources.scratch import scratch_scope

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.functions import fields, markup
 from newsloom.functions.common import once
 from newsloom.operators.ordering import Timeline, first_per_group
-from newsloom.site import DEFAULT_SITE, Site
+from newsloom.site_profile import DEFAULT_SITE, Site
 
 CONTENT = ["title", "published_at", "text", "comment_count"]
 

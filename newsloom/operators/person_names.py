@@ -28,7 +28,7 @@ _INITIALS = r"[А-ЯЁ]\.(?: ?[А-ЯЁ]\.)?+"
 _PATRONYMIC = inflection.name_pattern("patronymic")
 _SURNAME = rf"(?:{_WORD}-)?{inflection.name_pattern('surname')}"
 
-# The ways to write a name, fullest first.
+# The ways to write a name, fullest first. A look-ahead keeps a name from taking the start of the next.
 _ORDERS = (
     rf"{_SURNAME} {_WORD} {_PATRONYMIC}(?! {_SURNAME})",
     rf"{_WORD} {_PATRONYMIC}(?: {_SURNAME})?",
@@ -37,7 +37,7 @@ _ORDERS = (
     rf"{_WORD} {_SURNAME}(?! (?:{_PATRONYMIC}|{_SURNAME}|{_INITIALS}(?! ?{_SURNAME})))",
     _SURNAME,
 )
-_NAME = rf"(?=[А-ЯЁ])(?<![\p{{L}}-])(?:{'|'.join(_ORDERS)})(?!\p{{L}}(?<![.].))"
+_NAME = rf"(?=[А-ЯЁ])(?<![\p{{L}}-])(?:{'|'.join(_ORDERS)})"
 
 
 def normal_forms(news: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.jobs import reports
 from newsloom.operators import articles, links, sketches
 from newsloom.plans import inputs
-from newsloom.site import ANY_SITE
+from newsloom.site_profile import ANY_SITE
 from newsloom.sources import page_files
 from newsloom.sources.batches import publish_table
 from newsloom.sources.scratch import scratch_path

@@ -9,7 +9,7 @@ from newsloom.functions.common import seconds_between
 from newsloom.operators import links
 from newsloom.operators.joins import lookup, only_unknown
 from newsloom.operators.ordering import first_per_group
-from newsloom.site import DEFAULT_SITE, Site
+from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources.scratch import materialize
 from newsloom.streaming.base import StreamJob
 

@@ -8,7 +8,7 @@ from newsloom.jobs import analyze, ingest
 from newsloom.operators import articles, mentions
 from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import ToneModel
-from newsloom.site import DEFAULT_SITE, Site
+from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources.batches import BatchTable
 from newsloom.sources.store import NewsStore
 from newsloom.streaming.base import StreamJob

@@ -49,6 +49,28 @@ def modularity(edges, labels):
     return inside / total - sum((volume / 2 / total) ** 2 for volume in volumes.values())
 
 
+def louvain_modularity(edges):
+    """Move whole groups to their best neighbouring community until none moves, then merge and repeat."""
+    total = 2 * sum(weight for *_, weight in edges)
+    group = {node: node for edge in edges for node in edge[:2]}
+    while True:
+        ties = defaultdict(Counter)
+        for one, other, weight in edges:
+            ties[group[one]][group[other]] += weight
+            ties[group[other]][group[one]] += weight
+        home, volume = {node: node for node in ties}, {node: ties[node].total() for node in ties}
+        for node in list(ties) * 10:
+            pull, strength = Counter({home[node]: 1e-9}), ties[node].total()
+            for other in ties[node].keys() - {node}:
+                pull[home[other]] += ties[node][other]
+            volume[home[node]] -= strength
+            home[node] = max(pull, key=lambda place: pull[place] - strength * volume[place] / total)
+            volume[home[node]] += strength
+        if len(set(home.values())) == len(home):
+            return modularity(edges, group)
+        group = {node: home[old] for node, old in group.items()}
+
+
 @pytest.fixture(scope="module")
 def archive_edges(spark):
     pairs = tuples(entities.person_place_pairs(spark, data_dir("sf0.01")), "person", "place", "n_sentences")
@@ -73,7 +95,7 @@ def test_communities_of_the_archive_are_connected_and_modular(spark, archive_edg
     inside = [edge for edge in archive_edges if labels[edge[0]] == labels[edge[1]]]
     assert groups_of(labels.items()) == connected_parts(inside + [(node, node, 0) for node in labels])
     assert {row[2:] for row in found} == set(Counter(labels.values()).items())
-    assert modularity(archive_edges, labels) > 0.7
+    assert modularity(archive_edges, labels) > max(0.7, louvain_modularity(archive_edges) - 0.03)
 
 
 def test_communities_come_close_to_planted_ones(spark):

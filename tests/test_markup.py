@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsloom.functions import fields
 from newsloom.functions.markup import WHITE_SPACE
 from newsloom.operators import articles, links
-from newsloom.site import ANY_SITE, DEFAULT_SITE, Site
+from newsloom.site_profile import ANY_SITE, DEFAULT_SITE, Site
 from tests.support import article_html, at, frame, records
 
 LISTING = "https://city.news.example/online/"
