@@ -9,7 +9,7 @@ from newsloom.operators import articles, links
 from newsloom.operators.joins import lookup, only_unknown
 from newsloom.operators.ordering import with_new_ids
 from newsloom.site_profile import DEFAULT_SITE, Site
-from newsloom.sources.scratch import Sized, materialize, scratch_scope
+from newsloom.sources.scratch import materialize, scratch_scope
 from newsloom.sources.store import NewsStore
 
 
@@ -26,11 +26,14 @@ def admit(store: NewsStore, judged: DataFrame) -> None:
 
     Both writes skip what is there already, so the same fetches can be admitted any number of times.
     """
-    parsed = _parse_and_keep_rejects(store, judged)
-    stored = store.articles.read()
-    fresh = only_unknown(parsed.bounding(articles.first_versions(parsed.frame)), stored, "url")
+    parsed = materialize(judged, rejected="count(error)", key_bytes="sum(32L + octet_length(url))")
+    key_bytes = parsed.totals["key_bytes"]
+    if parsed.totals["rejected"]:
+        rejects = parsed.bounding(articles.rejected(parsed.frame))
+        store.rejects.append(only_unknown(rejects, store.rejects.read(), "fetch_id", key_bytes))
     if parsed.rows > parsed.totals["rejected"]:
-        store.articles.append(_as_new_articles(fresh, stored))
+        firsts, stored = parsed.bounding(articles.first_versions(parsed.frame)), store.articles.read()
+        store.articles.append(_as_new_articles(only_unknown(firsts, stored, "url", key_bytes), stored))
 
 
 def upsert_latest(store: NewsStore, fetches: DataFrame, site: Site = DEFAULT_SITE) -> None:
@@ -50,13 +53,5 @@ def upsert_latest(store: NewsStore, fetches: DataFrame, site: Site = DEFAULT_SIT
         store.articles.replace(merged.unionByName(inserted))
 
 
-def _parse_and_keep_rejects(store: NewsStore, judged: DataFrame) -> Sized:
-    parsed = materialize(judged, rejected="count(error)")
-    if parsed.totals["rejected"]:
-        rejects = parsed.bounding(articles.rejected(parsed.frame))
-        store.rejects.append(only_unknown(rejects, store.rejects.read(), "fetch_id"))
-    return parsed
-
-
 def _as_new_articles(records: DataFrame, stored: DataFrame) -> DataFrame:
     return with_new_ids(records, "news_id", ["url"], stored).withColumn("is_analyzed", F.lit(False))

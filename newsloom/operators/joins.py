@@ -67,14 +67,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return crowded.select("_key", F.ceil(F.col("count") * 2 / share).cast("int").alias("_lanes"))
 
 
-def only_unknown(rows: Sized, known: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def only_unknown(rows: Sized, known: DataFrame, key: str, key_bytes: int | None = None) -> DataFrame:
     """Drop the rows whose key occurs in `known`. Keys are unique in `rows`; `known` may repeat them.
 
     A small batch is checked against a large archive by one scan of the archive's keys, with no
-    shuffle of the archive.
+    shuffle of the archive. Only its keys are broadcast; give `key_bytes` if they are far smaller than it.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(rows):
-        return rows.frame.join(known.select(*keys).distinct(), keys, "left_anti")
-    present = known.join(F.broadcast(rows.frame.select(*keys)), keys, "left_semi").select(*keys).distinct()
-    return rows.frame.join(F.broadcast(present), keys, "left_anti")
+    if (key_bytes or rows.bytes) > broadcast_limit(known.sparkSession):
+        return rows.frame.join(known.select(key).distinct(), key, "left_anti")
+    present = known.join(F.broadcast(rows.frame.select(key)), key, "left_semi").select(key).distinct()
+    return rows.frame.join(F.broadcast(present), key, "left_anti")

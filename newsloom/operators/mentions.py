@@ -91,7 +91,9 @@ def _settle_overlaps(spans: DataFrame) -> DataFrame:
     """Longer beats shorter, and a place beats a person on the same span. No name shape hides an entry."""
     precedence = "CASE WHEN kind = 'place' THEN 2 WHEN kind = 'person' THEN 1 WHEN rule IS NOT NULL THEN 0 END"
     so_far = "OVER (PARTITION BY news_id, sent_no ORDER BY pos)"
-    judged = spans.selectExpr("*", f"({REACH}) * 3 + {precedence} AS strength").selectExpr(
+    # Shuffling by article rather than by sentence also serves whatever is summed up per article next.
+    by_article = spans.repartition("news_id")
+    judged = by_article.selectExpr("*", f"({REACH}) * 3 + {precedence} AS strength").selectExpr(
         "*",
         f"max(if(kind IS NULL, NULL, strength)) {so_far} AS best_entry",
         f"max(strength) {so_far} AS best_span",
