@@ -40,6 +40,7 @@ LOCATIONS = {
     "news": "Parquet articles",
     "sentences": "Parquet person and place sentences",
     "gazetteer": "Parquet or CSV dictionary of kind, entity and phrase",
+    "edits": "the dictionary rows added or removed since the last run; spares the other articles",
     "stop_words": "Parquet or CSV list of stop words",
     "examples": "Parquet texts with tone labels",
     "tone_model": "folder of the published tone model",
@@ -112,8 +113,9 @@ def compact(call: Invocation) -> None:
 
 def backfill(call: Invocation) -> None:
     """Bring the archive of mentions in line with the dictionary."""
-    changes = maintain.MentionArchive(call.spark, call.args.mentions).update(call.store().news(), call.dictionary())
-    changes.groupBy("change", "kind").count().show()
+    edits = gazetteer.build_index(call.table("edits", "gazetteer")) if call.args.edits else None
+    archive = maintain.MentionArchive(call.spark, call.args.mentions)
+    archive.update(call.store().articles.read(), call.dictionary(), edits).groupBy("change", "kind").count().show()
 
 
 def train_tone(call: Invocation) -> None:
@@ -201,7 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("upsert", upsert, "store", "pages")
     add("repair", repair, "store")
     add("compact", compact, "store")
-    add("backfill", backfill, "store", "gazetteer", "mentions")
+    add("backfill", backfill, "store", "gazetteer", "mentions", optional=["edits"])
     add("train-tone", train_tone, "examples", "tone_model").add_argument(
         "--features", choices=tone.FEATURES, default=tone.WORDS.name
     )

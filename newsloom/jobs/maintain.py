@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators import housekeeping, mentions
-from newsloom.operators.phrases import PhraseIndex
+from newsloom.operators.joins import lookup
+from newsloom.operators.phrases import PhraseIndex, split_sentences, with_tokens
 from newsloom.sources.batches import BatchTable
 from newsloom.sources.scratch import materialize, scratch_scope
 from newsloom.sources.store import NewsStore
@@ -51,12 +52,19 @@ class MentionArchive:
         """Store the mentions of all articles afresh."""
         self.table.replace(_signed_mentions(news, index))
 
-    def update(self, news: DataFrame, index: PhraseIndex) -> DataFrame:
+    def update(self, news: DataFrame, index: PhraseIndex, edits: PhraseIndex | None = None) -> DataFrame:
         """Bring the archive in line with a dictionary, and return the mentions `added` and `removed`.
 
         New entries remove mentions too: a longer match hides a shorter one, and a place a person.
+        If the archive was current but for the dictionary entries in `edits`, only the articles in
+        which those occur are searched in full and compared.
         """
-        withdrawn = self.table.changes().withColumn("sign", -F.col("sign"))
+        stored = self.table.changes()
+        if edits:
+            hits = edits.find(with_tokens(split_sentences(news)), ["news_id"])
+            affected = materialize(hits.select("news_id").distinct())
+            news, stored = (lookup(rows, affected, "news_id", "left_semi") for rows in (news, stored))
+        withdrawn = stored.withColumn("sign", -F.col("sign"))
         changes = materialize(_net_changes(_signed_mentions(news, index).unionByName(withdrawn)))
         if changes.rows:
             self.table.append(changes.frame)

@@ -79,8 +79,9 @@ def gazetteer_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     news = news_texts(spark, data_dir)
     archive = maintain.MentionArchive(spark, scratch_path(spark, "mentions"))
     archive.rebuild(news, dictionary(spark, data_dir))
-    extended = load(spark, data_dir, "gazetteer").union(load(spark, data_dir, "gazetteer_additions"))
-    return archive.update(news, gazetteer.build_index(extended))
+    additions = load(spark, data_dir, "gazetteer_additions")
+    extended = load(spark, data_dir, "gazetteer").union(additions)
+    return archive.update(news, gazetteer.build_index(extended), edits=gazetteer.build_index(additions))
 
 
 def gazetteer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,10 @@ class StreamJob(ABC):
         return self._launch(self.prepare(*streams), self.process, "inbox", poll_seconds)
 
     def follow(self, table: BatchTable, poll_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
-        """Take the input from a table of the store instead: every batch that another job finishes there."""
+        """Take the input from a table of the store instead: every batch that another job appends there.
+
+        The history is read from the appended batches too, so none may be dropped before it was seen.
+        """
 
         def handle(announced: DataFrame, tag: str) -> None:
             self.catch_up(table, announced, tag)

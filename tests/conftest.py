@@ -11,10 +11,10 @@ def spark():
     session = build_session(
         "newsloom-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any step that would shift a wall-clock time.
             "spark.sql.session.timeZone": "America/New_York",

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from newsloom import cli
+from newsloom.jobs.maintain import MentionArchive
 from tests.support import arrow_table, article_html, at, listing_html, tuples
 
 LISTING = "https://city.news.example/online/"
@@ -34,12 +35,17 @@ def test_from_pages_to_a_report(spark, tmp_path, monkeypatch):
         " --gazetteer @names.csv --tone-model @model",
         "--site @site.json stream ingest --inbox @article_pages --store @store --drain",
         "stream extract --follow @store --store @store --gazetteer @names.csv --drain",
+        "backfill --store @store --gazetteer @names.csv --edits @names.csv --mentions @mentions",
+        "--site @site.json upsert --store @store --pages @article_pages",
+        "repair --store @store",
+        "compact --store @store",
         "export tables --store @store --output @tables",
         "query backlog_status --tables @tables --output @backlog",
     ):
         cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()])
     backlog = spark.read.parquet(str(tmp_path / "backlog"))
     assert tuples(backlog, "queue", "pending", "done") == [("news", 0, 2), ("place", 1, 1)]
+    assert MentionArchive(spark, str(tmp_path / "mentions")).read().count() == 2
 
     with pytest.raises(ValueError, match="tone_model"):
         cli.main(["run", "--stage", "score", "--store", str(tmp_path / "store")])

@@ -163,13 +163,17 @@ def test_repair_prefers_scored_copies_and_loses_nothing_in_a_stop(spark, tmp_pat
         ]
 
 
-def test_backfill_applies_only_the_difference(spark, tmp_path, index):
-    news = articles_of(spark, "В парке Ивана Петрова есть планетарий")
-    extended = gazetteer.build_index(frame(spark, "gazetteer", [*ENTRIES * 2, ("place", "парк", "парк ивана петрова")]))
+@pytest.mark.parametrize("edits_known", [False, True])
+def test_backfill_applies_only_the_difference(spark, tmp_path, index, edits_known):
+    news = articles_of(spark, "В парке Ивана Петрова есть планетарий", "Иван Петров дома")
+    additions = [("place", "парк", "парк ивана петрова")]
+    extended = gazetteer.build_index(frame(spark, "gazetteer", ENTRIES * 2 + additions))
+    edits = gazetteer.build_index(frame(spark, "gazetteer", additions)) if edits_known else None
     archive = maintain.MentionArchive(spark, str(tmp_path))
     archive.rebuild(news, index)
-    assert tuples(archive.update(news, extended), "change", "entity") == [("added", "парк"), ("removed", "Иван Петров")]
-    assert tuples(archive.update(news, extended)) == []
+    changes = archive.update(news, extended, edits)
+    assert tuples(changes, "change", "entity") == [("added", "парк"), ("removed", "Иван Петров")]
+    assert tuples(archive.update(news, extended, edits)) == []
     assert tuples(archive.read()) == tuples(mentions.entity_mentions(news, extended), *maintain.MENTION)
 
 
