@@ -9,17 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.operators.joins import fits_broadcast, lookup
 from newsloom.sources.scratch import Sized, materialize
 
-# Once contraction has left no more links than this, one task finishes faster than further shuffles would.
-REMAINDER_LINKS = 200_000
-
 _STEPS_PER_WRITE = 8
 
 
@@ -43,6 +38,7 @@ def pagerank(links: Sized, damping: float = 0.85, tolerance: float = 1e-8) -> Da
         .union(nodes.frame.selectExpr("src", "src", "NULL"))
     )
     scores = nodes.frame.selectExpr("src", f"1D / {count} AS score", "0D AS previous")
+    written: list[Sized] = []
     steps = math.ceil(math.acosh(1 / tolerance) / math.acosh(1 / damping))
     for step, boost in enumerate(_chebyshev_boosts(damping, steps), 1):
         if fits_broadcast(flows):
@@ -56,7 +52,10 @@ def pagerank(links: Sized, damping: float = 0.85, tolerance: float = 1e-8) -> Da
             F.expr("count(share) AS degree"),
         )
         if step < steps and (step % _STEPS_PER_WRITE == 0 or not fits_broadcast(flows)):
-            scores = materialize(scores).frame
+            written.append(materialize(scores))
+            scores = written[-1].frame
+            if len(written) > 1:
+                written.pop(0).release()
     return scores.selectExpr("src AS node", "degree", "score")
 
 
@@ -86,7 +85,10 @@ def communities(links: Sized, min_gain: float = 0.005) -> DataFrame:
         levels.append(moves.bounding(moves.frame.selectExpr("src AS label", "dst AS target")))
         if 2 * moves.totals["gain"] / total <= min_gain:
             return _follow(nodes.frame.selectExpr("src AS node", "src AS label"), "label", levels)
-        links = materialize(_contract(links.frame, levels[-1]))
+        contracted = materialize(_contract(links.frame, levels[-1]))
+        if len(levels) > 1:
+            links.release()
+        links = contracted
 
 
 def _strengths(links: DataFrame) -> DataFrame:
@@ -121,35 +123,31 @@ def _safe_moves(wishes: Sized, total: float) -> DataFrame:
     return lookup(followers, wishes.bounding(crowds), "dst").where(f"src = keenest OR {still_gains}")
 
 
-def components(links: Sized, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def components(links: Sized) -> DataFrame:
     """Give each linked `node` a `label` that it shares with exactly the nodes it is connected to.
 
-    Every node merges into the neighbour with the least hash, under a new hash at each level. This
-    randomized contraction (Bögeholz et al., 2020) takes logarithmically many levels, even on a chain.
+    Every node merges into its least neighbour, and the graph is contracted until no link is left.
+    The first level compares ids, which settles stars around a least id at once. Each later one
+    compares a new hash: such randomized contraction (Bögeholz et al., 2020) takes logarithmically
+    many levels, even on a chain.
     """
-    nodes = links.frame.selectExpr("src AS node", "src AS label").distinct()
     levels: list[Sized] = []
-    while links.rows > remainder_links:
-        src, dst = (f"struct(xxhash64({end}, {len(levels)}) AS lot, {end} AS node)" for end in ("src", "dst"))
-        by_node = links.frame.groupBy(F.expr("src AS label"))
+    remaining = links
+    while remaining.rows or not levels:
+        lot = f"xxhash64({{}}, {len(levels)})" if levels else "{}"
+        src, dst = (f"struct({lot.format(end)} AS lot, {end} AS node)" for end in ("src", "dst"))
+        by_node = remaining.frame.groupBy(F.expr("src AS label"))
         levels.append(materialize(by_node.agg(F.expr(f"min(least({src}, {dst})).node AS target"))))
-        links = materialize(_contract(links.frame, levels[-1]).where("src != dst"))
-    remainder = links.frame.select("src", "dst").coalesce(1).mapInArrow(_join_remainder, "label bigint, target bigint")
-    return _follow(nodes, "label", [*levels, links.bounding(remainder)])
-
-
-def _join_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over a bounded list of links: hook each root under a lesser one, then shorten the paths."""
-    parts = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
-    if not parts:
-        return
-    nodes, slots = np.unique(np.hstack(parts), return_inverse=True)
-    (src, dst), root = slots.reshape(2, -1), np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, root[src], root[dst])
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"label": nodes, "target": nodes[root]})
+        contracted = materialize(_contract(remaining.frame, levels[-1]).where("src != dst"))
+        if remaining is not links:
+            remaining.release()
+        remaining = contracted
+
+    # Levels shrink, so they are put together from the last one back.
+    final = levels.pop()
+    for level in reversed(levels):
+        final = level.bounding(_follow(level.frame, "target", [final]).select("label", "target"))
+    return final.frame.toDF("node", "label")
 
 
 def _contract(links: DataFrame, moves: Sized) -> DataFrame:

@@ -28,24 +28,45 @@ def fits_broadcast(table: Sized) -> bool:
     return table.bytes <= broadcast_limit(table.frame.sparkSession)
 
 
-def lookup(rows: DataFrame, table: Sized, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: Sized, on: str | Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join `rows`, which may be skewed, to a measured table; `how` is an inner or a left join.
 
-    A table that fits is broadcast, and `rows` is not shuffled at all. Otherwise every key with more
-    than one task's share of `rows` is spread over as many tasks as it needs.
+    A table that fits is broadcast, and `rows` is not shuffled at all. Otherwise see `salted_join`.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table.frame), keys, how)
-
-    hot = F.broadcast(hot_keys(rows, keys))
+        return rows.join(F.broadcast(table.frame), [on] if isinstance(on, str) else list(on), how)
+    return salted_join(rows, table.frame, on, how, counts)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """Shuffle-join so that every key with more than one task's share of `rows` gets as many tasks as it needs.
+
+    `counts` holds the keys and about how many of `rows` have each, as `count`. Without it, `rows` is
+    computed once more to count them. A hot key's rows part by the column `spread_by`, or else by
+    their input partition: exact copies then still part, and a retried task chooses alike.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if counts is None:
+        counts = materialize(rows.groupBy(F.xxhash64(*keys).alias("_key")).count()).frame
+    else:
+        counts = counts.select(F.xxhash64(*keys).alias("_key"), "count")
+    hot = F.broadcast(_hot_keys(counts))
 
     def with_lanes(side: DataFrame) -> DataFrame:
         return side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").fillna({"_lanes": 1})
 
-    # The input partition decides the lane: exact copies still part, and a retried task chooses alike.
-    salted = with_lanes(rows).withColumn("_lane", F.expr("pmod(spark_partition_id(), _lanes)"))
-    copied = with_lanes(table.frame).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
+    salt = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+    salted = with_lanes(rows).withColumn("_lane", F.pmod(salt, F.col("_lanes")).cast("int"))
+    copied = with_lanes(table).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
     salted, copied = salted.drop("_key", "_lanes"), copied.drop("_key", "_lanes")
     return salted.join(copied, [*keys, "_lane"], how).drop("_lane")
 
@@ -55,16 +76,15 @@ def kept_for_lookup(rows: DataFrame, table: Sized) -> DataFrame:
     return rows if fits_broadcast(table) else materialize(rows).frame
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Find the hashes of the keys that exceed one task's share, and the lanes that each needs.
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """Find the hashed keys that exceed one task's share, and the lanes that each needs.
 
     Fewer keys than there are tasks can exceed that share, which bounds the result.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    counts = materialize(rows.groupBy(F.xxhash64(*keys).alias("_key")).count(), total="sum(count)")
-    share = max(counts.totals["total"] or 0, tasks) / tasks
-    crowded = counts.frame.where(F.col("count") > share)
-    return crowded.select("_key", F.ceil(F.col("count") * 2 / share).cast("int").alias("_lanes"))
+    tasks = shuffle_partitions(counts.sparkSession)
+    share = counts.agg(F.greatest(F.sum("count") / tasks, F.lit(1))).scalar()
+    crowded = counts.withColumn("_shares", F.col("count") / share).where("_shares > 1")
+    return crowded.groupBy("_key").agg(F.expr("int(ceil(2 * sum(_shares))) AS _lanes"))
 
 
 def only_unknown(rows: Sized, known: DataFrame, key: str, key_bytes: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ survives the loss of any executor, and gives its true size, on which joins base
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
@@ -28,12 +28,16 @@ _application_folders: dict[str, str] = {}
 
 @dataclass(frozen=True)
 class Sized:
-    """A frame with its measured size, and any further totals that were asked for."""
+    """A frame with its measured size, and any further totals that were asked for.
+
+    `release` frees the scratch table behind the frame, which must not be read afterwards.
+    """
 
     frame: DataFrame
     rows: int
     bytes: int
     totals: Mapping[str, Any] = field(default_factory=dict)
+    release: Callable[[], object] = lambda: None
 
     def bounding(self, smaller: DataFrame) -> Sized:
         """Use this size for a frame that is at most a small multiple of it, such as an aggregate of this one."""
@@ -76,7 +80,12 @@ def materialize(frame: DataFrame, **totals: str) -> Sized:
     path = scratch_path(spark)
     observation = Observation()
     frame.observe(observation, *_measures(frame, totals)).write.parquet(path)
-    return _sized(spark.read.schema(frame.schema).parquet(path), observation.get)
+
+    def release() -> None:
+        system, own_table = files.resolve(spark, path)
+        system.delete(own_table, True)
+
+    return replace(_sized(spark.read.schema(frame.schema).parquet(path), observation.get), release=release)
 
 
 def measure(frame: DataFrame, **totals: str) -> Sized:

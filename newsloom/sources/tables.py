@@ -24,20 +24,23 @@ MIN_SPLIT_BYTES = 4 << 20
 def read_table(spark: SparkSession, path: str, table: str, spread: bool = False) -> DataFrame:
     """Read `path` as the named table: Parquet, or CSV with a header for the lists that are kept by hand.
 
-    Ask for `spread` ahead of heavy work on every row. A table with too few files and row groups to
-    occupy the cores is then dealt out over them; a large one splits by itself and is never shuffled.
+    Ask for `spread` ahead of heavy work on every row; see `spread_out`.
     """
     reader = spark.read.schema(schemas.TABLES[table])
     if path.endswith(".csv"):
         return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
     frame = reader.parquet(path)
-    if not spread:
-        return frame
+    return spread_out(frame, UNIQUE_KEYS.get(table)) if spread else frame
+
+
+def spread_out(frame: DataFrame, unique_key: str | None = None) -> DataFrame:
+    """Deal a table with too few files and row groups over the cores; a large one splits by itself, unshuffled."""
+    spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     parts = frame.inputFiles()
     if len(parts) >= cores or sum(_splits(spark, unquote(part)) for part in parts) >= cores:
         return frame
-    return frame.repartition(cores, UNIQUE_KEYS[table]) if table in UNIQUE_KEYS else frame.repartition(cores)
+    return frame.repartition(cores, unique_key) if unique_key else frame.repartition(cores)
 
 
 def load(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:

@@ -110,12 +110,11 @@ def test_communities_come_close_to_planted_ones(spark):
     assert modularity(edges, labels) > modularity(edges, {node: node % 6 for node in range(180)}) - 0.1
 
 
-@pytest.mark.parametrize("remainder_links", [0, 100, graph.REMAINDER_LINKS])
-def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, remainder_links):
+def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     rng = random.Random(9)
     edges = [(node, node + 1, 1) for node in range(200)] + [(-1, -leaf, 1) for leaf in range(2, 100)]
     edges += [(*rng.sample(range(1000, 1200), 2), 1) for _ in range(90)]
-    labels = tuples(graph.components(links_of(spark, edges), remainder_links), "node", "label")
+    labels = tuples(graph.components(links_of(spark, edges)), "node", "label")
     assert groups_of(labels) == connected_parts(edges)
 
 
