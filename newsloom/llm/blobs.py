@@ -1,0 +1,58 @@
+"""Binary files that tasks write to, and read from, storage that the whole cluster shares.
+
+Arrow's file systems are used, so a path is local (a shared mount) or on HDFS, S3, GCS or Azure.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from newsloom.sources import files
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder for output and return its full address. One that holds files already is refused."""
+    if files.names_in(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    return files.make_folder(spark, path)
+
+
+def open_file(address: str) -> pa.NativeFile:
+    """Open a file for reading at any offset."""
+    system, path = _locate(address)
+    return system.open_input_file(path)
+
+
+def read_file(address: str) -> bytes:
+    """Read a small file whole."""
+    with open_file(address) as stream:
+        return stream.read()
+
+
+@contextmanager
+def create_file(address: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name, and give it its own when it is complete.
+
+    An attempt that dies leaves nothing that readers see, and a repeated one replaces the file whole.
+    """
+    system, path = _locate(address)
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid4().hex}"
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    system.move(draft, path)
+
+
+def _locate(address: str) -> tuple[fs.FileSystem, str]:
+    """Resolve an address in Hadoop's spelling, which has no percent escapes."""
+    if address.startswith("file:") or "://" not in address:
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", address)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", address), safe=":/@"))
