@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.operators.joins import fits_broadcast
 from newsloom.operators.ordering import first_per_group
+from newsloom.sources.scratch import materialize
 from newsloom.sources.tables import spread_out
 
 TABLES = {
@@ -47,6 +49,16 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("bigint"), clean_text().alias("text")))
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Keep one row, with all its columns, for each id that is not among the `rejected` ones.
+
+    The texts are not shuffled if those ids, once measured, fit a broadcast.
+    """
+    ids = materialize(rejected.select(F.col("doc_id").alias("rejected_id")))
+    listed = F.broadcast(ids.frame) if fits_broadcast(ids) else ids.frame
+    return one_per_id(docs).join(listed, F.col("doc_id") == listed["rejected_id"], "left_anti")
+
+
 def _first_rows(rows: DataFrame, key: str, text: str) -> DataFrame:
     packed = rows.select(F.col(key).alias("key"), F.struct("*").alias("row"))
     order = [F.col("row")[text].desc_nulls_last(), F.to_json("row").desc()]

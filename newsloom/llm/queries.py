@@ -7,24 +7,36 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import token_store
+from newsloom.llm import decontamination, licenses, pii, quality, token_store, warc
 from newsloom.llm.exact_dedup import DigestIndex
 from newsloom.llm.inputs import load, load_documents
 from newsloom.llm.jaccard_join import similarity_classes
 from newsloom.llm.pieces import SentencePiece
 from newsloom.llm.substring_dedup import remove_repeats
-from newsloom.sources.scratch import scratch_path
+from newsloom.operators.joins import salted_join
+from newsloom.sources.scratch import materialize, scratch_path
+from newsloom.sources.tables import spread_out
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+# The variable that holds the secret for surrogates, and the public stand-in for trying the query out.
+KEY_VARIABLE = "NEWSLOOM_SURROGATE_KEY"
+TRIAL_KEY = "newsloom trial key"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Locate a vocabulary file in `folder`, or else in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def train_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """Co-train on `docs` with the hand labels: a good document is of good quality and civil, that is, not toxic."""
+    labels = load(spark, data_dir, "labels").selectExpr("doc_id", "quality", "1 - toxic AS civility")
+    return quality.co_train(docs, labels, criteria=("quality", "civility"))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add all documents to a new digest index, and tell for each which document stays for its text."""
     return DigestIndex.open(spark, scratch_path(spark, "digests")).add(load_documents(spark, data_dir))
@@ -36,11 +48,48 @@ def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return model.tokenize(load_documents(spark, data_dir))
 
 
+def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, assemble the captures read back, and trace each revisit to the page that holds its payload."""
+    folder = scratch_path(spark, "archives")
+    warc.write(spread_out(load(spark, data_dir, "pages"), "page_id"), folder)
+    captures = warc.assemble(warc.read(spark, folder, payloads=False)).selectExpr(
+        "capture_id",
+        "bigint(map_from_entries(metadata[0].fields)['page-id']) AS page_id",
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.type AS record_type",
+        "response.refers_to AS original_id",
+    )
+    captures = materialize(captures).frame
+    responses = captures.where("record_type = 'response'")
+    revisits = captures.where("record_type = 'revisit'").drop("payload_bytes")
+    originals = responses.selectExpr("capture_id AS original_id", "page_id AS refers_to", "payload_bytes")
+    traced = salted_join(revisits, originals, "original_id", "left", spread_by="page_id")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return responses.unionByName(traced, allowMissingColumns=True).select(columns)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality and civility of every document with co-trained classifiers, and tell which are kept."""
+    docs = load_documents(spark, data_dir)
+    return train_quality_model(spark, docs, data_dir).score(docs)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the known licences that each document is, or states in a paragraph or line of its own."""
+    return licenses.scan(load_documents(spark, data_dir))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link documents whose five-word shingles have a similarity of 0.8 or more; give each its class and link count."""
     return similarity_classes(load_documents(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document which benchmark items it holds, word for word or paraphrased."""
+    return decontamination.screen(load_documents(spark, data_dir), load(spark, data_dir, "benchmark"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the passages of 13 or more words that an earlier document has, and digest the words that are left."""
     cleaned = remove_repeats(load(spark, data_dir, "documents"))
@@ -48,6 +97,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"), "repeats")
 
 
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every document with keyed surrogates for its personal data and secrets."""
+    return pii.pseudonymize(load_documents(spark, data_dir), os.environ.get(KEY_VARIABLE, TRIAL_KEY).encode())
+
+
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a compressed token store, and report the position and checksum of each as read back."""
     store = scratch_path(spark, "tokens")
