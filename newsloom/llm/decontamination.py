@@ -37,6 +37,9 @@ LEAKS = "doc_id bigint, item_id bigint, start bigint, cosine double, overlap dou
 # gives a leak away, would be the first thing that the truncation drops.
 _BENCHMARK_WEIGHT = 4
 
+# Few enough passages for their latent vectors to stay in the processor's cache.
+_SLICE_BYTES = 256 << 10
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -113,7 +116,7 @@ def _search(texts: DataFrame, index: _Index) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(LEAKS))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in arrays.slices(batches, latent.SLICE_BYTES):
+        for part in arrays.slices(batches, _SLICE_BYTES):
             leaks = index.leaks(part["doc_id"].to_numpy(), words_of(part["text"]))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, leak)) for leak in leaks], schema)
 
@@ -139,7 +142,7 @@ class _Index:
     ) -> _Index:
         width = settings.passage_words
         passages = Passages.of(words_of(items["text"]), 2 * width, 2 * width)
-        weighting = Weighting.of(frequencies, corpus_passages, np.unique(passages.terms()[1]))
+        weighting = Weighting.of(frequencies, corpus_passages, passages)
         own, lengths = weighting.rows(passages)
         weight = _BENCHMARK_WEIGHT * max(corpus_passages, 1) / len(lengths)
 

@@ -18,9 +18,6 @@ from newsloom.operators.joins import shuffle_partitions
 TERM_BITS = 20
 TERMS = 1 << TERM_BITS
 
-# Few enough passages for their latent vectors to stay in the processor's cache.
-SLICE_BYTES = 256 << 10
-
 _STRIPES = 64
 _OVERSAMPLING = 8
 
@@ -90,11 +87,20 @@ class Weighting:
     width: int
 
     @classmethod
-    def of(cls, frequencies: np.ndarray, passages: int, vocabulary: np.ndarray) -> Weighting:
-        """Derive smoothed weights from the number of passages that hold each term."""
+    def of(cls, frequencies: np.ndarray, passages: int, queries: Passages) -> Weighting:
+        """Derive smoothed weights from the number of passages that hold each term, with columns for the queries' terms.
+
+        The lightest terms of a query, up to a tenth of its squared length, ask for no column. They
+        are its stop words, which would fill most cells and hardly move a cosine.
+        """
+        idf = (np.log((1 + passages) / (1 + frequencies)) + 1).astype(np.float32)
+        full, _ = cls(idf, np.arange(TERMS), TERMS).rows(queries)
+        lightest_first = np.lexsort((full.values, full.rows))
+        so_far = np.cumsum(full.values[lightest_first].astype(float) ** 2) - full.rows
+        vocabulary = np.unique(full.columns[lightest_first][so_far > 0.1])
         column_of = np.full(TERMS, -1, np.int32)
         column_of[vocabulary] = np.arange(len(vocabulary))
-        return cls((np.log((1 + passages) / (1 + frequencies)) + 1).astype(np.float32), column_of, len(vocabulary))
+        return cls(idf, column_of, len(vocabulary))
 
     def rows(self, passages: Passages) -> tuple[Sparse, np.ndarray]:
         """Return the passages' vectors, scaled to unit length over all their terms, and the lengths that they had."""
@@ -143,7 +149,7 @@ def corpus_sum(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarr
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for part in arrays.slices(batches, SLICE_BYTES):
+        for part in arrays.slices(batches):
             add(total, part["text"])
         if total.any():
             stripes = [stripe.tobytes() for stripe in np.array_split(total.astype(np.float32).ravel(), _STRIPES)]
