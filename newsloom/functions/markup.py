@@ -3,6 +3,10 @@
 Pass a page through `visible_markup` first. The patterns then step over it tag by tag without
 backtracking, so markup inside an attribute value is never taken for an element, and no page is too
 long for the regex engine's stack.
+
+An element ends at its own end tag or at that of an open ancestor, and other end tags are ignored.
+A pattern alone settles the usual element, which is closed properly. Only a page that has any other
+is read a second time, with a stack of the open elements.
 """
 
 from __future__ import annotations
@@ -19,16 +23,15 @@ from newsloom.functions.common import sql_string
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
-# Text-level elements. Pages often leave them unbalanced, so their end tags close no other element.
-TEXT_LEVEL_TAGS = (
-    "a abbr b bdi bdo big br cite code dfn em font i img kbd mark q s samp small span strike strong "
-    "sub sup time tt u var wbr"
-).split()
+# The elements that have no content and no end tag.
+VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
 _NAME_END = r"(?=[\s/>])"
 # All up to the `>` that ends a tag. One inside a quoted value does not, and the page may end first.
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 _TAG = rf"</?[a-zA-Z]{_TAG_BODY}>?"
+_NAME = r"[a-zA-Z][^\s/>]*+"
+_VOID = rf"(?i:{'|'.join(VOID_TAGS)}){_NAME_END}"
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 # Captures an attribute's value in double, single or no quotes.
 _VALUE = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
@@ -54,12 +57,17 @@ class Selector:
             rf"""(?={_up_to_value("class")}(?:"(?:[^"]*?\s)?{word}[\s"]|'(?:[^']*?\s)?{word}[\s']|{word}[\s>]))"""
             for word in map(re.escape, self.classes.split())
         )
-        return rf"<(?i:{re.escape(self.tag)}){_NAME_END}{tests}{_TAG_BODY}>"
+        return rf"<{self.name}{tests}{_TAG_BODY}>"
+
+    @property
+    def name(self) -> str:
+        """The pattern of this element's whole tag name."""
+        return rf"(?i:{re.escape(self.tag)}){_NAME_END}"
 
     @property
-    def harmless_tags(self) -> str:
-        """The pattern of the tag names that cannot end this element."""
-        return "(?i:{}){}".format("|".join(tag for tag in TEXT_LEVEL_TAGS if tag != self.tag.lower()), _NAME_END)
+    def is_paragraph(self) -> bool:
+        """Whether any `p` that starts inside this element ends it."""
+        return self.tag.lower() == "p"
 
 
 def visible_markup(page: Column | str) -> Column:
@@ -73,8 +81,8 @@ def first_text(markup: str, selector: Selector) -> Column:
 
     An element's text has no tags and no outer Unicode white space, and references are decoded once.
     """
-    pattern = rf"^{_up_to(selector.start_tag)}{selector.start_tag}({_flat_content(selector)}|(?s:.*+))"
-    return F.expr(f"get({_texts(_contents(markup, pattern, selector))}, 0)")
+    pattern = rf"^{_up_to(selector.start_tag)}(?:({_plain_element(selector)})|{selector.start_tag})"
+    return F.expr(f"get({_texts(_elements(markup, pattern, selector, nested=True))}, 0)")
 
 
 def all_texts(markup: str, selector: Selector) -> Column:
@@ -82,21 +90,19 @@ def all_texts(markup: str, selector: Selector) -> Column:
 
     An unclosed element ends with its parent, with the page or at the next match; a `p` at any `p`.
     """
-    following = Selector("p") if selector.tag.lower() == "p" else selector
-    reach = f"{_flat_content(selector)}|{_up_to(following.start_tag)}"
-    pattern = rf"\G{_up_to(selector.start_tag)}{selector.start_tag}({reach})"
-    return F.expr(_texts(_contents(markup, pattern, selector)))
+    pattern = rf"\G{_up_to(selector.start_tag)}(?:({_plain_element(selector)})|{selector.start_tag})"
+    return F.expr(_texts(_elements(markup, pattern, selector, nested=False)))
 
 
 def anchor_targets(markup: str, item: Selector, anchor_no: int) -> Column:
     """For every matching element, return the `href` of its `anchor_no`-th anchor (from 1), or null."""
     anchor = Selector("a").start_tag
     next_anchor = f"(?:{_up_to(anchor)}{anchor})"
-    items = rf"\G{_up_to(item.start_tag)}{item.start_tag}(?=({next_anchor}{{{anchor_no}}}|))"
-    href = rf"^{next_anchor}{{{anchor_no - 1}}}{_up_to(anchor)}<[aA]{_up_to_value('href')}{_VALUE}"
+    items = rf"\G{_up_to(item.start_tag)}(?=({_plain_element(item, nested=True)})|){item.start_tag}"
+    href = rf"^{_TAG}{next_anchor}{{{anchor_no - 1}}}{_up_to(anchor)}<[aA]{_up_to_value('href')}{_VALUE}"
     found = f"regexp_extract_all(content, {sql_string(href)}, 1)"
     target = f"get(transform({found}, href -> {decoded('href', in_attribute=True)}), 0)"
-    return F.expr(f"transform({_contents(markup, items, item)}, content -> {target})")
+    return F.expr(f"transform({_elements(markup, items, item, nested=True)}, content -> {target})")
 
 
 def _up_to(stop: str) -> str:
@@ -109,35 +115,56 @@ def _up_to_value(attribute: str) -> str:
     return rf"(?:[\s/]++|(?!(?i:{attribute})[\s=/>]){_ATTRIBUTE})*+(?i:{attribute})\s*+=\s*+"
 
 
-def _flat_content(selector: Selector) -> str:
-    """The pattern of the usual content, in which nothing nests and the first real end tag is the end."""
-    return rf"(?:[^<]++|</?{selector.harmless_tags}{_TAG_BODY}>)*+(?=</[a-zA-Z])"
+def _plain_element(selector: Selector, nested: bool = False, depth: int = 3) -> str:
+    """The pattern of a start tag and its content, if every end tag up to the element's own closes an inner element."""
+    other = f"(?!{selector.name})"
+    flat = rf"[^<]++|<(?![/a-zA-Z])|<{_VOID}{_TAG_BODY}>"
+    closed = flat
+    for level in range(depth):
+        start_tag = f"<{'' if nested and not selector.is_paragraph else other}(?<n{level}>{_NAME}){_TAG_BODY}(?<!/)>"
+        closed = rf"{flat}|{start_tag}(?:{closed})*+</\k<n{level}>>"
+    end = f"</?{selector.name}" if selector.is_paragraph else f"</{selector.name}"
+    return rf"{selector.start_tag}(?:{closed}|<{other}{_NAME}{_TAG_BODY}>)*+(?={end}|\z)"
+
+
+def _elements(markup: str, pattern: str, selector: Selector, nested: bool) -> str:
+    """SQL for the matching elements, start tags included. `pattern` captures each one, or nothing if it is not plain."""
+    plain = f"regexp_extract_all({markup}, {sql_string(pattern)}, 1)"
+    traced = _traced_elements(markup, selector, nested)
+    return f"transform(array({plain}), plain -> if(array_contains(plain, ''), {traced}, plain))[0]"
 
 
-def _contents(markup: str, pattern: str, selector: Selector) -> str:
-    """SQL for the stretches that `pattern` captures, each cut at the first end tag that closes nothing in it.
+def _traced_elements(markup: str, selector: Selector, nested: bool) -> str:
+    """SQL for all matching elements, by a fold over the page's tags. Unless `nested`, one ends where the next starts.
 
-    The fold keeps the open elements as `<inner><outer>`, which turns null at that end tag.
+    The fold keeps the open elements as `/inner>/outer>`, with ` <start>` before a matching one, where
+    the start is the number of its tag. When it is closed, that becomes ` <end>:<start>` in `closed`.
     """
-    structural = rf"(?!{selector.harmless_tags})[a-zA-Z][^\s/>]*+"
-    tag_name = sql_string(rf"(?s)^<(/?{structural})(?!.*/>)")
-    element = "'<' || ltrim('/', tag) || '>'"
-    opened_after = f"""
-        CASE WHEN tag = '' THEN state.opened
-             WHEN NOT startswith(tag, '/') THEN {element} || state.opened
-             WHEN contains(state.opened, {element})
-             THEN substr(state.opened, instr(state.opened, {element}) + length(tag) + 1) END"""
-    n_inside = f"""
-        aggregate(
-            transform(pieces, piece -> lower(regexp_extract(piece, {tag_name}, 1))),
-            cast(struct('', 0) AS struct<opened: string, read: int>),
-            (state, tag) -> named_struct('opened', {opened_after}, 'read', state.read + int(state.opened IS NOT NULL)),
-            state -> state.read - int(state.opened IS NULL))"""
-    pieces = f"regexp_extract_all(stretch, {sql_string(f'[^<]++|{_TAG}|<')}, 0)"
-    cut = f"transform(array({pieces}), pieces -> array_join(slice(pieces, 1, {n_inside}), ''))[0]"
-    stretches = f"regexp_extract_all({markup}, {sql_string(pattern)}, 1)"
-    overshoots = f"contains(stretch, '</') AND stretch RLIKE {sql_string(f'</{structural}')}"
-    return f"transform({stretches}, stretch -> if({overshoots}, {cut}, stretch))"
+    pieces = f"regexp_extract_all({markup}, {sql_string(f'(?:{_TAG}|<)[^<]*+|[^<]++')}, 0)"
+    name = f"lower(regexp_extract(piece, {sql_string(f'^<(?!{_VOID})(/?{_NAME}){_TAG_BODY}(?<!/)>')}, 1))"
+    matching = sql_string(f"/{selector.tag.lower()}>")
+    ends_paragraph = f"WHEN name = 'p' OR is_match THEN {matching}" if selector.is_paragraph else ""
+    tags = f"""
+        transform(pieces, (piece, n) -> zip_with(
+            array({name}), array(piece RLIKE {sql_string(f"^{selector.start_tag}")}), (name, is_match) -> named_struct(
+                'n', n,
+                'ends', CASE WHEN startswith(name, '/') THEN name || '>' {ends_paragraph} END,
+                'opens', CASE WHEN is_match THEN ' ' || n || {matching}
+                              WHEN name != '' AND NOT startswith(name, '/') THEN '/' || name || '>' ELSE '' END))[0])"""
+    cut = "if(contains(state.opened, tag.ends), instr(state.opened, tag.ends) + length(tag.ends) - 1, 0)"
+    spans = f"""
+        aggregate({tags}, cast(struct('', '') AS struct<opened: string, closed: string>),
+            (state, tag) -> transform(array(left(state.opened, {cut})), ended -> named_struct(
+                'opened', tag.opens || replace(substr(state.opened, length(ended) + 1), if(tag.opens = '/p>', '/p>', '')),
+                'closed', if(contains(ended, ' '), state.closed || replace(ended, ' ', ' ' || tag.n || ':'), state.closed)
+            ))[0],
+            state -> sort_array(transform(
+                regexp_extract_all(state.closed || replace(state.opened, ' ', ' ' || size(pieces) || ':'), ' ([0-9:]+)'),
+                span -> cast(reverse(split(span, ':')) AS array<int>))))"""
+    end = "span[1]" if nested else "least(span[1], get(spans, place + 1)[0])"
+    element = f"array_join(transform(sequence(span[0], {end} - 1), n -> pieces[n]), '')"
+    elements = f"transform(array({spans}), spans -> transform(spans, (span, place) -> {element}))[0]"
+    return f"transform(array({pieces}), pieces -> {elements})[0]"
 
 
 def _texts(contents: str) -> str:

@@ -41,6 +41,8 @@ def test_titles(spark):
         '<!-- <script> --><h1 class="title">A<style>b{}</style>B</h1>': "AB",
         '<script>never closed <h1 class="title">A</h1>': None,
         '<div><h1 class="title">A</div>B': "A",
+        '<h1 class="title">A</p>B</h1>C': "AB",
+        '<div></div><h1 class="title">A</div>B</h1>C': "AB",
         '<h1 class="title">1 < 2 <b cl': "1 < 2",
         "": None,
         None: None,
@@ -56,6 +58,9 @@ def test_bodies(spark):
         '<p class="body">a<picture><img src="x"></picture>b<pre>c</pre>d</p>e': "abcd",
         '<div><p class="body">a<div>b</div>c</div>d': "abc",
         '<p class="body">a</i>b\n  c</p>': "ab\n  c",
+        **{f'<{parent}><p class="body">A</{parent}>TAIL': "A" for parent in ("span", "a", "font")},
+        '<div><p class="body">A</li>B</p></div>': "AB",
+        '<ul><li></ul><span><p class="body">A</li><span>B</span>C</span>D': "ABC",
         "<p>a</p>": "",
         None: "",
     }
@@ -105,12 +110,13 @@ class ParagraphReader(HTMLParser):
 
 def random_markup(rng, depth, in_paragraph=False):
     leaves = ["слово", " ", "a < b", "&amp;", "&nbsp;", "<br>", "<!-- <p> -->", "<script>'</p>'</script>", "\n"]
+    leaves += ["</li>", "</p>", "</span>", "</div>", "<span>"]
     parts = []
     for _ in range(rng.randint(0, 4)):
         if depth == 0 or rng.random() < 0.4:
             parts.append(rng.choice(leaves))
             continue
-        tag = rng.choice(["div", "b", "span"] if in_paragraph else ["div", "p", "P", "section"])
+        tag = rng.choice(["div", "b", "span"] if in_paragraph else ["div", "p", "P", "section", "span", "a"])
         inner = random_markup(rng, depth - 1, in_paragraph or tag in "pP")
         left_open = tag in "pP" and rng.random() < 0.5
         parts.append(f"<{tag}{rng.choice(['', ' id=x', ' title="a>b"'])}>{inner}{'' if left_open else f'</{tag}>'}")
@@ -121,11 +127,21 @@ def random_markup(rng, depth, in_paragraph=False):
 
 def test_random_pages_read_as_with_the_standard_parser(spark):
     rng = random.Random(1)
-    pages = {random_markup(rng, 5) for _ in range(400)}
+    pages = {random_markup(rng, 5) for _ in range(1500)}
     expected = {page: "\n".join(text.strip(WHITE_SPACE) for text in ParagraphReader(page).paragraphs) for page in pages}
     assert parse(spark, pages, "text", ANY_SITE) == expected
 
 
+def test_only_a_real_end_tag_parts_the_anchors_of_an_item(spark):
+    def item(between):
+        return f'<div class="item"><a href="/rubric/">R</a>{between}<a href="x">A</a></div>'
+
+    pages = [item("</p>"), item("<div><b>new</div>"), item("</div>"), "<li>" + item("</li>"), item(item(""))]
+    polls = links.parse_polls(frame(spark, "listing_pages", [(n, LISTING, NOON, page) for n, page in enumerate(pages)]))
+    link, rubric = LISTING + "x", "https://city.news.example/rubric/"
+    assert [row["links"] for row in records(polls)] == [[link], [link], [None], [None], [rubric, link]]
+
+
 def test_a_huge_page_is_read_whole(spark):
     page = "<div>" + '<p class="body">слово <b>ещё</b> &amp; <!-- -->' * 30_000 + "</div>"
     assert parse(spark, [page], "text")[page] == "слово ещё &" * 30_000
