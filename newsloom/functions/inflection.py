@@ -1,4 +1,4 @@
-"""Russian singular declension by rule, for names and for the head words of landmark phrases.
+"""Russian declension by rule, for names and for the head words of landmark phrases.
 
 Endings are listed by case: nominative, genitive, dative, accusative, instrumental, prepositional.
 A slash separates two spellings that the letters alone cannot decide between.
@@ -7,12 +7,13 @@ A slash separates two spellings that the letters alone cannot decide between.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
-from newsloom.functions.common import let
+from newsloom.functions.common import let, record
 
 CASES = ("nominative", "genitive", "dative", "accusative", "instrumental", "prepositional")
 
@@ -36,6 +37,50 @@ NAME_PARADIGMS = (
     ("given_name", "female", "е и й л н о т ь", "я и е/и ю ей е/и"),
 )
 
+# Whole given names that the paradigms above get wrong. `^` is the start of the word.
+IRREGULAR_NAMES = (
+    ("given_name", "male", "^гаврил ^данил ^кузьм ^никит ^савв ^фом", "а ы е у ой е"),
+    ("given_name", "male", "^лук", "а и е у ой е"),
+    ("given_name", "male", "^иль", "я и е ю ёй е"),
+    ("given_name", "male", "^л", "ев ьва ьву ьва ьвом ьве"),
+    ("given_name", "male", "^пав", "ел ла лу ла лом ле"),
+    ("given_name", "male", "^п", "ётр етра етру етра етром етре"),
+    ("given_name", "female", "^любов ^нинел ^рахил ^эсфир ^юдиф", "ь и и ь ью и"),
+)
+
+# Paradigms that apply only where no commoner one does, or where the archive attests their base form.
+RARE_PARADIGMS = (
+    ("given_name", "male", _CONSONANTS, "а ы/и е у ой/ей е"),
+    ("given_name", "male", "д л н р с т", "я и е ю ей е"),
+    ("surname", "male", _CONSONANTS, "ой ого ому ого ым/им ом"),
+    ("surname", "female", _CONSONANTS, "ая ой ой ую ой ой"),
+    ("surname", "male", "ых их", "- - - - - -"),
+    ("surname", "female", "ых их", "- - - - - -"),
+)
+RAREST_PARADIGMS = (
+    ("surname", "male", _CONSONANTS, "ый ого ому ого ым ом"),
+    ("surname", "male", "г к х", "ий ого ому ого им ом"),
+)
+
+# The endings of adjectives, and those that a noun can have if it agrees with them.
+AGREEMENT = {
+    "ый|ий|ой": "[^аеёиоуыэюя]",
+    "ого|его": "[ая]",
+    "ому|ему": "[ую]",
+    "ым|им": "[аеёоя]м",
+    "ом|ем": "[еиую]",
+    "ая|яя": "[аяь]",
+    "ой|ей": "[еиы]|[еёо]й|ью",
+    "ую|юю": "[уюь]",
+    "ое|ее": "[еёоя]",
+    "ые|ие": "[аиыя]",
+    "ых|их": "[^аеёиоуыэюя]",
+    "ыми|ими": "ми",
+}
+
+# Nouns that are the head of a phrase even after another noun, as in `Казань Арена`.
+TRAILING_HEADS = "арена банк кафе клуб маркет молл музей отель парк плаза стадион театр холл центр".split()
+
 # Words of landmark phrases: how the base form ends, the letters to cut, and the endings. The first match applies.
 ADJECTIVE_PARADIGMS = (
     ("[гкх]ий", 2, "ий ого ому ий им ом"),
@@ -47,9 +92,23 @@ ADJECTIVE_PARADIGMS = (
     ("яя", 2, "яя ей ей юю ей ей"),
     ("ое", 2, "ое ого ому ое ым/им ом"),
     ("ее", 2, "ее его ему ее им ем"),
+    ("ые", 2, "ые ых ым ые ыми ых"),
+    ("ие", 2, "ие их им ие ими их"),
     ("[ое]в", 0, "- а у - ым ом"),
+    ("[ое]вы", 1, "ы ых ым ы ыми ых"),
 )
 NOUN_PARADIGMS = (
+    ("[ыи]е [а-я]+а", 1, "а -/ов ам а ами ах"),
+    ("ы", 1, "ы ов/- ам ы ами ах"),
+    ("[гкхжшчщ]и", 1, "и ов/- ам и ами ах"),
+    ("и", 1, "и ей/й ям и ями ях"),
+    ("ковь", 3, "овь ви ви овь овью ви"),
+    ("ень", 3, "ень ня/ени ню/ени ень нем/енью не/ени"),
+    ("[бвлч]ей", 2, "ей ья/ея ью/ею ей ьем/еем ье/ее"),
+    ("ек", 2, "ек ка/ека ку/еку ек ком/еком ке/еке"),
+    ("гол", 2, "ол ла лу ол лом ле/лу"),
+    ("[зрт]ел", 2, "ел ла/ела лу/елу ел лом/елом ле/еле"),
+    ("[вт]ер", 2, "ер ра/ера ру/еру ер ром/ером ре/ере"),
     ("ий", 1, "й я ю й ем и"),
     ("ия", 1, "я и и ю ей и"),
     ("ие", 1, "е я ю е ем и"),
@@ -72,62 +131,104 @@ NOUN_PARADIGMS = (
 _SPELLINGS = 2
 
 
-def name_endings() -> Iterator[tuple[str, str, str, int, str, str]]:
-    """Yield (role, last letters, gender, case number, ending, base ending) for every form of a name part."""
-    for role, gender, markers, endings in NAME_PARADIGMS:
-        forms = _by_case(endings)
-        for marker in markers.split():
-            for case, spellings in enumerate(forms):
-                yield from ((role, marker + ending, gender, case, ending, forms[0][0]) for ending in spellings)
+def name_endings() -> Iterator[tuple[str, str, str, int, str, str, int]]:
+    """Yield (role, last letters, gender, case number, ending, base ending, rarity) for every form of a name part."""
+    for rarity, paradigms in enumerate((IRREGULAR_NAMES, NAME_PARADIGMS, RARE_PARADIGMS, RAREST_PARADIGMS), -1):
+        for role, gender, markers, endings in paradigms:
+            forms = _by_case(endings)
+            for marker, (case, spellings) in product(markers.split(), enumerate(forms)):
+                for ending in spellings:
+                    yield role, (marker + ending).replace("ё", "е"), gender, case, ending, forms[0][0], rarity
 
 
 def name_pattern(role: str) -> str:
-    """Return the pattern of a whole capitalized word that ends like some form of a name part."""
-    tails = sorted({tail for part, tail, *_ in name_endings() if part == role})
+    """Return the pattern of a whole capitalized word that ends like some form of a usual name part."""
+    tails = sorted({tail for part, tail, *_, rarity in name_endings() if part == role and rarity == 0})
     return rf"[А-ЯЁ][а-яё]{{3,}}+(?<={'|'.join(tails).replace('е', '[её]')})"
 
 
+def agreeing_noun_pattern() -> str:
+    """Return the pattern of white space and a lower-case word that agrees with the adjective just before them."""
+    pairs = (rf"(?<={adjective})[\s\xa0]++[а-яё]{{3,}}+(?<={noun})" for adjective, noun in AGREEMENT.items())
+    return f"(?:{'|'.join(pairs)})"
+
+
 def inflected_phrases(phrase: Column | str) -> Column:
     """Return the forms of a noun phrase in all cases, each as case-folded tokens joined by spaces.
 
-    The first word that is no adjective is the head noun. It is declined with the adjectives before
-    it, and all that follows stays fixed. In a compound head, `музей-панорама` or `арт-причал`, the
-    parts before the hyphen may be declined too or not.
+    Letters alone cannot tell `остров` or `набережная` from an adjective, so every word up to the
+    first that surely is none is tried as the head. The head is declined with the adjectives before
+    it. Nouns before it, as in `музей-панорама`, and an adjective after it may follow suit or not.
     """
-    words = F.regexp_extract_all(text.fold_case(phrase), F.lit(f"{text.TOKEN}-?"), 0)
-    adjective = "(?:{})$".format("|".join(ending for ending, *_ in ADJECTIVE_PARADIGMS))
+    written = F.regexp_extract_all(text.fold_case(phrase), F.lit(f"{text.TOKEN}-?"), 0)
+
+    def forms(words: Column) -> Column:
+        def declined(plan: Column) -> Column:
+            def form(number: Column) -> Column:
+                case, spellings = number % len(CASES), F.floor(number / len(CASES)).cast("int")
+                noun, adjective = (case + len(CASES) * F.getbit(spellings, F.lit(bit)).cast("int") for bit in (0, 1))
+
+                def inflect(word: Column, role: Column) -> Column:
+                    chosen = F.when(role == "noun", F.get(word["noun"], noun))
+                    chosen = chosen.when(role == "adjective", F.get(word["adjective"], adjective))
+                    return F.coalesce(chosen, word["text"])
 
-    def forms(parts: Column) -> Column:
-        is_head = F.transform(parts, lambda word, place: ~word.rlike(f"-$|{adjective}") | (place == F.size(parts) - 1))
-        head = F.array_position(is_head, True) - 1
+                return F.array_join(F.zip_with(words, plan, inflect), " ")
 
-        def form(number: Column) -> Column:
-            slot, whole_compound = number % (len(CASES) * _SPELLINGS), number < len(CASES) * _SPELLINGS
+            return F.transform(F.sequence(F.lit(0), F.lit(len(CASES) * _SPELLINGS**2 - 1)), form)
 
-            def inflect(part: Column, place: Column) -> Column:
-                word, linked = F.rtrim(part, F.lit("-")), part.endswith("-")
-                return (
-                    F.when((place > head) | (linked & ~whole_compound), word)
-                    .when((place < head) & ~linked, _decline(word, ADJECTIVE_PARADIGMS, slot))
-                    .otherwise(_decline(word, NOUN_PARADIGMS, slot))
-                )
+        return F.array_distinct(F.flatten(F.transform(_plans(words), declined)))
 
-            return F.array_join(F.transform(parts, inflect), " ")
+    return let(let(written, _described), forms)
 
-        return F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(2 * len(CASES) * _SPELLINGS - 1)), form))
 
-    return let(words, forms)
+def _described(parts: Column) -> Column:
+    """Give each word its forms as a noun and as an adjective, or null where no paradigm fits."""
+
+    def describe(part: Column, place: Column) -> Column:
+        word, linked = F.rtrim(part, F.lit("-")), part.endswith("-")
+        after_previous = F.concat_ws(" ", F.get(parts, place - 1), word)
+        return record(
+            text=word,
+            linked=linked,
+            noun=let(after_previous, lambda context: _decline(word, context, NOUN_PARADIGMS)),
+            adjective=F.when(~linked, _decline(word, word, ADJECTIVE_PARADIGMS)),
+        )
+
+    return F.transform(parts, describe)
+
+
+def _plans(words: Column) -> Column:
+    """List the ways to decline a phrase, each as the role of every word: noun, adjective or fixed."""
+    surely_nouns = F.transform(words, lambda word: ~word["linked"] & word["adjective"].isNull())
+    first_noun = F.array_position(F.array_append(surely_nouns, True), True).cast("int") - 1
+    trails = F.coalesce(F.get(words, first_noun + 1)["text"].isin(TRAILING_HEADS), F.lit(False))
+
+    def plan(number: Column) -> Column:
+        head, with_nouns, with_adjective = F.floor(number / 4), number % 2 == 1, number % 4 >= 2
+
+        def role(word: Column, place: Column) -> Column:
+            agrees = (place < head) | ((place == head + 1) & with_adjective)
+            chosen = F.when(word["adjective"].isNotNull() & agrees, "adjective")
+            return chosen.when((place == head) | ((place < head) & with_nouns), "noun").otherwise("fixed")
+
+        return F.transform(words, role)
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), 4 * (first_noun + trails.cast("int")) + 3), plan))
 
 
 def _by_case(endings: str) -> list[list[str]]:
     return [[spelling.strip("-") for spelling in ending.split("/")] for ending in endings.split()]
 
 
-def _decline(word: Column, paradigms: tuple[tuple[str, int, str], ...], slot: Column) -> Column:
-    """Give a word the ending in `slot`: the cases in their first spelling, then in their second."""
-    declined = word
-    for base_ending, cut, endings in reversed(paradigms):
-        slots = ",".join(spellings[choice] for choice in (0, -1) for spellings in _by_case(endings))
-        form = F.concat(F.regexp_replace(word, f".{{{cut}}}$", ""), F.split(F.lit(slots), ",")[slot])
-        declined = F.when(word.rlike(f"(?:{base_ending})$"), form).otherwise(declined)
-    return declined
+def _decline(word: Column, context: Column, paradigms: tuple[tuple[str, int, str], ...]) -> Column:
+    """List a word's forms by the first paradigm that fits `context`: the cases in both their spellings in turn."""
+    rule = F.when(F.lit(False), None)
+    for base_ending, cut, endings in paradigms:
+        slots = ",".join(f"{cut}{spellings[choice]}" for choice in (0, -1) for spellings in _by_case(endings))
+        rule = rule.when(context.rlike(f"(?:{base_ending})$"), slots)
+
+    def form(slot: Column) -> Column:
+        return F.concat(F.left(word, F.length(word) - F.left(slot, F.lit(1)).cast("int")), F.substr(slot, F.lit(2)))
+
+    return F.transform(F.split(rule, ","), form)

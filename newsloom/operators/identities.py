@@ -41,13 +41,14 @@ def resolve(names: DataFrame, gazetteer: DataFrame, persons: DataFrame) -> DataF
 
     The basis is `archive` if only one known person is written so, and `article` if several are but
     the article names just one of them unmistakably. Otherwise it is `ambiguous`, and the identity
-    is null: namesakes are never merged on a guess. `entity` is the person's dictionary entry, and
-    `is_watched` tells whether the surname is on the watch list.
+    is null: namesakes are never merged on a guess. Nor is a name resolved whose given name is
+    `unread`. `entity` is the person's dictionary entry, and `is_watched` tells whether the surname
+    is on the watch list.
     """
-    mentions = materialize(names.selectExpr("*", f"{_OWN} AS spelling"))
+    mentions = materialize(names.selectExpr("*", f"if(is_partial, '', {_OWN}) AS spelling"))
     ways = materialize(_persons(mentions.frame, gazetteer).selectExpr("struct(identity, entity) AS person", _SPELLINGS))
     in_archive = ways.frame.groupBy("spelling").agg(F.expr("count(*) AS candidates"), F.expr("min(person) AS person"))
-    matched = lookup(mentions.frame, ways.bounding(in_archive), "spelling")
+    matched = lookup(mentions.frame, ways.bounding(in_archive), "spelling", "left")
 
     certain = matched.where("candidates = 1").select("news_id", "person").distinct()
     in_article = (
@@ -63,8 +64,9 @@ def resolve(names: DataFrame, gazetteer: DataFrame, persons: DataFrame) -> DataF
         "name_no",
         "written",
         "if(candidates = 1, person, neighbour).identity AS identity",
-        "CASE WHEN candidates = 1 THEN 'archive' WHEN neighbour IS NULL THEN 'ambiguous' ELSE 'article' END AS basis",
-        "candidates",
+        """CASE WHEN is_partial THEN 'unread' WHEN candidates = 1 THEN 'archive'
+                WHEN neighbour IS NULL THEN 'ambiguous' ELSE 'article' END AS basis""",
+        "coalesce(candidates, 0) AS candidates",
         "if(candidates = 1, person, neighbour).entity AS entity",
         "is_watched IS NOT NULL AS is_watched",
     )
@@ -72,7 +74,8 @@ def resolve(names: DataFrame, gazetteer: DataFrame, persons: DataFrame) -> DataF
 
 def _persons(mentions: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """List the names of the archive and the dictionary that no fuller name stands for."""
-    seen = mentions.selectExpr(*ROLES, "string(NULL) AS entity").distinct().union(_listed_names(gazetteer))
+    read = mentions.where("NOT is_partial")
+    seen = read.selectExpr(*ROLES, "string(NULL) AS entity").distinct().union(_listed_names(gazetteer))
     # The greatest of the spellings is the one with `ё`, and the one that is not in capitals.
     by_key = seen.groupBy(F.expr(f"{_OWN} AS own"))
     known = materialize(by_key.agg(*(F.max(column).alias(column) for column in [*ROLES, "entity"])))
@@ -96,9 +99,9 @@ def _listed_names(gazetteer: DataFrame) -> DataFrame:
 
 
 def _with_learned_initials(known: Sized) -> DataFrame:
-    """Complete `Иван Петров` to `Иван И. Петров` if `И.И. Петров` is the only such name with initials."""
+    """Complete `Иван Петров` to `Иван И. Петров` if he alone can be `И.И. Петров`, the only such initials."""
     names = known.frame.selectExpr("*", f"{_WITH_ONE_INITIAL} AS short")
-    learned = names.where("patronymic IS NOT NULL").groupBy("short")
-    only = learned.agg(F.expr("if(count(*) = 1 AND endswith(min(patronymic), '.'), min(patronymic), NULL) AS initial"))
+    fits = "count(patronymic) = 1 AND endswith(min(patronymic), '.') AND count_if(NOT endswith(given_name, '.')) = 1"
+    only = names.groupBy("short").agg(F.expr(f"if({fits}, min(patronymic), NULL) AS initial"))
     completed = lookup(names, known.bounding(only), "short", "left")
     return completed.withColumn("patronymic", F.coalesce("patronymic", "initial")).withColumn("own", F.expr(_OWN))

@@ -13,12 +13,15 @@ from newsloom.functions import inflection, text
 from newsloom.functions.common import once
 from newsloom.operators import coverage
 from newsloom.operators.joins import lookup
+from newsloom.operators.person_names import lower_case_uses
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, outermost, split_sentences, with_tokens
 from newsloom.sources.scratch import materialize
 
 # A word that this many listed places have in their phrases names a kind of place.
 PLACES_PER_NOUN = 3
-_ADJECTIVE_AND_NOUN = r"[А-ЯЁ](?<!\p{L}.)[а-яё]++(?<=[сц]к(?:ий|ого|ому|им|ом|ая|ой|ую|ое)) [а-яё]++"
+# A capitalized word after an initial, or after one in the same oblique ending, is a surname.
+_NO_SURNAME = r"(?<!\p{L}.|\p{Lu}\. ?.|\p{Lu}\p{Ll}{1,20}[ео][йм] .)"
+_ADJECTIVE_AND_NOUN = rf"[А-ЯЁ]{_NO_SURNAME}[а-яё]{{3,}}+{inflection.agreeing_noun_pattern()}"
 
 # The two tokens on each side of a match, which is shown as a star.
 _AROUND = """
@@ -51,7 +54,9 @@ def landmark_mentions(news: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def unlisted_landmarks(news: DataFrame, index: PhraseIndex) -> DataFrame:
     """Propose places for the dictionary: a capitalized adjective before a noun that several listed places have.
 
-    What is part of a listed phrase already is left out. The columns are those of `merge_spellings`.
+    The two must agree. What is part of a listed phrase already is left out, and so is a pair that only
+    ever opens sentences, unless the archive mostly capitalizes that adjective. The columns are those
+    of `merge_spellings`.
     """
     entries = index.phrases.frame.where("kind = 'place'")
     nouns = (
@@ -63,11 +68,20 @@ def unlisted_landmarks(news: DataFrame, index: PhraseIndex) -> DataFrame:
     neighbouring_stems = F.regexp_extract_all("match_key", F.lit("(?=([^ ]+ [^ ]+))[^ ]+"), 1)
     listed = materialize(entries.select(F.explode(neighbouring_stems).alias("name_key")))
 
-    names = news.select("news_id", F.explode(F.regexp_extract_all("text", F.lit(_ADJECTIVE_AND_NOUN), 0)).alias("name"))
+    pairs = F.explode(F.regexp_extract_all("marked", F.lit(rf"\n?{_ADJECTIVE_AND_NOUN}"), 0)).alias("pair")
+    marked = split_sentences(news).withColumn("marked", F.regexp_replace("sentence", r"^\P{L}*", "\n"))
+    names = marked.select("news_id", pairs).selectExpr(
+        "news_id", r"startswith(pair, '\n') AS opens", r"trim(regexp_replace(pair, r'[\s\xa0]+', ' ')) AS name"
+    )
     keyed = names.select("*", once(name_key=text.match_key("name")))
     with_noun = keyed.selectExpr("*", "substring_index(name_key, ' ', -1) AS noun")
     plausible = lookup(with_noun, index.phrases.bounding(nouns), "noun", "left_semi")
-    return coverage.merge_spellings(lookup(plausible, listed, "name_key", "left_anti"))
+    unlisted = materialize(lookup(plausible, listed, "name_key", "left_anti"))
+
+    by_name = unlisted.frame.groupBy("name_key", F.expr("substring_index(name_key, ' ', 1) AS stem"))
+    openers = by_name.agg(F.expr("count(*) AS uses"), F.expr("min(opens) AS only_opens")).where("only_opens")
+    ordinary = openers.join(lower_case_uses(news), "stem").where("count >= uses").select("name_key")
+    return coverage.merge_spellings(lookup(unlisted.frame, materialize(ordinary), "name_key", "left_anti"))
 
 
 def _forms(name: str) -> Column:

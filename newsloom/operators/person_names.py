@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import inflection, text
-from newsloom.functions.common import once
+from newsloom.functions.common import let, once
 from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import first_per_group
 from newsloom.operators.phrases import SENTENCE_KEY, split_sentences
@@ -23,42 +23,88 @@ ROLES = ["surname", "given_name", "patronymic"]
 # A word in `-ский` is a surname if at least this share of its uses is within a fuller name.
 FULL_NAME_SHARE = 0.2
 
+# Well-known places whose names end like surnames. They count as persons only within a fuller name.
+TOPONYMS = (
+    "Азов Аргентина Берлин Волхов Дмитров Дублин Женева Киев Кишинев Ковров Краков Львов Могилев Нева "
+    "Палестина Пекин Псков Ржев Ростов Саратов Сахалин Серпухов Таллин Тамбов Тихвин Турин Украина Харбин Харьков "
+    "Чернигов"
+)
+
 _WORD = "[А-ЯЁ][а-яё]++"
 _INITIALS = r"[А-ЯЁ]\.(?: ?[А-ЯЁ]\.)?+"
 _PATRONYMIC = inflection.name_pattern("patronymic")
 _SURNAME = rf"(?:{_WORD}-)?{inflection.name_pattern('surname')}"
+# A surname that is an adjective, such as `Толстой` or `Черных`. Given names have some of these endings too.
+_SURE_ENDINGS = "ого|ому|ый|ым|ую|ых|их"
+_ADJECTIVAL = rf"[А-ЯЁ][а-яё]{{4,}}+(?<=[^аеёиоуыэюя](?:{_SURE_ENDINGS}|ой|[гкх]ий|ом|ая))"
+_LAST = f"(?:{_SURNAME}|{_ADJECTIVAL})"
+_NOT_NEXT_NAME = rf"(?! (?:{_PATRONYMIC}|{_SURNAME}|{_INITIALS}(?! ?{_SURNAME})))"
 
 # The ways to write a name, fullest first. A look-ahead keeps a name from taking the start of the next.
 _ORDERS = (
     rf"{_SURNAME} {_WORD} {_PATRONYMIC}(?! {_SURNAME})",
-    rf"{_WORD} {_PATRONYMIC}(?: {_SURNAME})?",
-    rf"{_INITIALS} ?{_SURNAME}",
+    rf"{_WORD} {_PATRONYMIC}(?: {_SURNAME}| {_ADJECTIVAL}{_NOT_NEXT_NAME})?",
+    rf"{_INITIALS} ?{_LAST}",
     rf"{_SURNAME} {_INITIALS}(?! ?{_SURNAME})",
-    rf"{_WORD} {_SURNAME}(?! (?:{_PATRONYMIC}|{_SURNAME}|{_INITIALS}(?! ?{_SURNAME})))",
-    _SURNAME,
+    rf"{_WORD} {_SURNAME}{_NOT_NEXT_NAME}",
+    rf"(?!{_SURNAME} {_WORD}(?<!{_SURE_ENDINGS}|ая)){_WORD} {_ADJECTIVAL}{_NOT_NEXT_NAME}",
+    _LAST,
 )
 _NAME = rf"(?=[А-ЯЁ])(?<![\p{{L}}-])(?:{'|'.join(_ORDERS)})"
+_BEFORE_PLACE = r"(?iu)(?<!\p{L})(?:во?|из|г\.|город\p{L}*|рек[аеиу]|рекой) $"
 
 
 def normal_forms(news: DataFrame) -> DataFrame:
     """Give one row per name in the text, numbered by `name_no` within its sentence.
 
-    Next to the name as `written` stand its surname, given_name and patronymic in the nominative,
-    or as initials, or null, with its `gender` and its most likely `grammatical_case`.
+    Next to the name as `written`, though not in all capitals, stand its surname, given_name and
+    patronymic in the nominative, or as initials, or null, with its `gender` and its most likely
+    `grammatical_case`. `is_partial` marks a surname next to a given name that could not be read.
     """
-    spaced = F.regexp_replace("sentence", r"[\s\u00a0]{2,}|[\t\u00a0]", " ")
-    candidates = F.posexplode(F.regexp_extract_all(spaced, F.lit(_NAME), 0)).alias("name_no", "candidate")
-    found = materialize(split_sentences(news).select(*SENTENCE_KEY, candidates)).frame
-    spellings = materialize(_split_roles(found.groupBy("candidate").agg(F.expr("count(*) AS uses"))))
-    readings = materialize(_readings(_name_words(spellings, news)))
+    spaced = F.regexp_replace("sentence", r"[\s ]{2,}|[\t ]", " ")
+    sentences = split_sentences(news).select(*SENTENCE_KEY, once(plain=let(spaced, _without_all_capitals)))
+    named = sentences.select("*", once(names=F.regexp_extract_all("plain", F.lit(_NAME), 0))).where("size(names) > 0")
+    cut = named.select("*", once(gaps=F.split("plain", _NAME)))
+    before, after = F.expr("gaps[name_no]"), F.expr("candidate || gaps[name_no + 1]")
+    found = cut.selectExpr("*", "posexplode(names) AS (name_no, candidate)").select(
+        *SENTENCE_KEY,
+        "name_no",
+        "candidate",
+        ((F.col("name_no") > 0) | before.rlike(r"\p{L}")).alias("is_inside"),
+        before.rlike(_BEFORE_PLACE).alias("is_located"),
+        after.rlike(rf"^{_WORD}{inflection.agreeing_noun_pattern()}").alias("is_attribute"),
+    )
+    found = materialize(found).frame
+    counted = found.groupBy("candidate").agg(
+        F.expr("count(*) AS uses"),
+        F.expr("max(is_inside) AS is_inside"),
+        F.expr("count_if(is_located) AS located"),
+        F.expr("count_if(NOT is_attribute) AS free"),
+    )
+    readings = materialize(_readings(_name_words(materialize(_split_roles(counted)), news)))
     return lookup(found, readings.bounding(_likeliest(readings)), "candidate").select(
-        *SENTENCE_KEY, "name_no", "written", *ROLES, "gender", "grammatical_case"
+        *SENTENCE_KEY, "name_no", "written", *ROLES, "gender", "grammatical_case", "is_partial"
     )
 
 
+def lower_case_uses(news: DataFrame) -> DataFrame:
+    """Give the `count` of each `stem` of the words that are written in lower case."""
+    words = news.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\p{L})[а-яё]++"), 0)).alias("word"))
+    by_stem = words.groupBy("word").count().groupBy(text.stem_phrase("word").alias("stem"))
+    return by_stem.agg(F.sum("count").alias("count"))
+
+
+def _without_all_capitals(sentence: Column) -> Column:
+    def calmed(word: Column) -> Column:
+        return F.when(word.rlike("^[А-ЯЁ]{3}"), F.initcap(word)).otherwise(word)
+
+    words = F.split(sentence, r"(?<!\p{L})(?=\p{L})")
+    return F.when(sentence.rlike("[А-ЯЁ]{4}"), F.array_join(F.transform(words, calmed), "")).otherwise(sentence)
+
+
 def _split_roles(spellings: DataFrame) -> DataFrame:
     """Give one row per `word` of a candidate, with its `role` and its `stem`."""
-    surname_first = F.col("candidate").rlike(rf"^{_SURNAME}(?:$| {_INITIALS}$| {_WORD} {_PATRONYMIC}$)")
+    surname_first = F.col("candidate").rlike(rf"^(?:{_LAST}|{_SURNAME} (?:{_INITIALS}|{_WORD} {_PATRONYMIC}))$")
     split = spellings.select(
         "*",
         F.regexp_extract_all("candidate", F.lit(r"[^ .]+\.?"), 0).alias("words"),
@@ -70,83 +116,123 @@ def _split_roles(spellings: DataFrame) -> DataFrame:
              WHEN size(words) = 3 OR patronymic_last THEN array('given_name', 'patronymic', 'surname')
              ELSE array('given_name', 'surname') END
     """
-    words = split.selectExpr("candidate", "uses", f"{roles} AS roles", "posexplode(words) AS (place, word)")
+    words = split.selectExpr(*spellings.columns, f"{roles} AS roles", "posexplode(words) AS (place, word)")
     stem = text.stem_phrase(F.substring_index("word", "-", -1))
-    return words.select("candidate", "uses", "place", "word", F.expr("roles[place] AS role"), stem.alias("stem"))
+    return words.select(*spellings.columns, "place", "word", F.expr("roles[place] AS role"), stem.alias("stem"))
 
 
 def _name_words(words: Sized, news: DataFrame) -> DataFrame:
     """Drop the words of a candidate that only look like parts of a name.
 
-    One is a first word that the archive mostly writes in lower case, unless a patronymic or an
-    initial vouches for it. The other is a word in `-ский` that hardly ever has a given name or
-    initials, and so is the adjective of some place.
+    - A first word that the archive mostly writes in lower case, unless a patronymic or an initial vouches for it.
+    - An adjective that hardly ever has a given name or initials: one in `-ский` belongs to some place,
+      and any other must mostly stand without a noun, in a form that no given name has.
+    - A lone word that is a known place, or that never has a given name and mostly follows words like "in".
     """
-    lower_case = news.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\p{L})[а-яё]++"), 0)).alias("word"))
-    as_common = lower_case.groupBy("word").count().select(text.stem_phrase("word").alias("stem"), "count")
-    as_name = words.frame.selectExpr("stem", "uses", "if(word = candidate, 0, uses) AS in_full_name")
+    in_full_name = "if(word != candidate AND role = 'surname', uses, 0) AS in_full_name"
     usage = (
-        as_name.unionByName(as_common, allowMissingColumns=True)
+        words.frame.selectExpr("stem", "uses", "located", "free", in_full_name)
+        .unionByName(lower_case_uses(news), allowMissingColumns=True)
         .groupBy("stem")
         .agg(
             F.expr("coalesce(sum(count), 0) > sum(uses) AS is_common"),
             F.expr(f"sum(in_full_name) < {FULL_NAME_SHARE} * sum(uses) AS stands_alone"),
+            F.expr("2 * sum(free) > sum(uses) AS stands_free"),
+            F.expr("sum(in_full_name) = 0 AND 2 * sum(located) > sum(uses) AS is_located"),
         )
-        .where("is_common OR stands_alone")
+        .where("is_common IS NOT NULL")
     )
     vouched = "max(role = 'patronymic' OR endswith(word, '.')) OVER (PARTITION BY candidate) AS vouched"
-    ordinary = "is_common AND place = 0 AND NOT vouched"
-    adjective = "stands_alone AND role = 'surname' AND stem RLIKE '[сц]к$'"
-    judged = lookup(words.frame, words.bounding(usage), "stem", "left").selectExpr("*", vouched)
-    return judged.where(f"({ordinary} OR {adjective}) IS NOT TRUE")
+    judged = lookup(words.frame, words.bounding(usage), "stem").selectExpr("*", vouched)
+    judged = judged.withColumns(
+        {
+            "is_usual": F.col("word").rlike(f"^{_SURNAME}$"),
+            "is_sure": F.col("word").rlike(f"(?:{_SURE_ENDINGS})$"),
+            "is_toponym": F.array_contains(F.split(text.stem_phrase(F.lit(TOPONYMS)), " "), F.col("stem")),
+        }
+    )
+    ordinary = "is_common AND (place = 0 OR (role = 'surname' AND NOT is_usual)) AND NOT vouched"
+    adjective = "stands_alone AND role = 'surname' AND if(is_usual, stem RLIKE '[сц]к$', NOT (is_sure AND stands_free))"
+    place = "word = candidate AND (is_located OR (is_toponym AND stands_alone))"
+    return judged.where(f"NOT ({ordinary} OR {adjective} OR {place})")
 
 
 def _readings(words: DataFrame) -> DataFrame:
-    """List for each candidate every gender and case on which its words agree, with their base forms.
+    """List for each candidate every gender and case on which its words agree, with their possible base forms.
 
-    A surname is also read alone, in case the capitalized word next to it is there by chance.
+    A surname and the other words are also read apart, in case they stand together by chance.
     """
-    columns = ["role", "tail", "gender", "case_no", "ending", "base_ending"]
+    columns = ["role", "tail", "gender", "case_no", "ending", "base_ending", "rarity"]
     any_form = [(gender, case) for gender in ("male", "female") for case in range(len(inflection.CASES))]
-    rules = [*inflection.name_endings(), *((role, ".", *form, "", "") for role in ROLES for form in any_form)]
+    rules = [*inflection.name_endings(), *((role, ".", *form, "", "", 0) for role in ROLES for form in any_form)]
     endings = words.sparkSession.createDataFrame(pa.table(list(zip(*rules, strict=True)), columns))
     longest = max(len(tail) for _, tail, *_ in rules)
 
+    apart = """
+        CASE WHEN role = 'surname' THEN if(is_usual OR is_sure, 1, together)
+             WHEN together = 3 AND has_adjective THEN 2 ELSE together END"""
     tails = (
-        words.selectExpr("*", "count(*) OVER (PARTITION BY candidate) AS together")
-        .selectExpr("*", "explode(array_distinct(array(together, if(role = 'surname', 1, together)))) AS n_words")
-        .selectExpr("*", f"explode(sequence(1, least({longest}, length(word) - 1))) AS letters")
-        .select("*", once(tail=F.right(text.fold_case("word"), "letters")))
+        words.selectExpr(
+            "*",
+            "count(*) OVER (PARTITION BY candidate) AS together",
+            "max(role = 'surname' AND NOT is_usual) OVER (PARTITION BY candidate) AS has_adjective",
+        )
+        .where("together > 1 OR word = candidate OR is_usual OR (is_sure AND stands_free)")
+        .selectExpr("*", f"explode(array_distinct(array(together, {apart}))) AS n_words")
+        .selectExpr("*", f"explode(sequence(1, least({longest}, length(word) + 1))) AS letters")
+        .where("letters != length(word)")
+        .select("*", once(tail=F.right(F.concat(F.lit("^"), text.fold_case("word")), "letters")))
     )
+    # A rare reading must not turn `Петровой` into a man, nor the first word of a sentence into a name.
+    far_fetched = "rarity > 0 AND if(role = 'surname', stem RLIKE '[ое]в$|[иы]н$', NOT (is_inside OR vouched))"
     # Both halves of a double surname take the ending.
     halves = "if(ending = '', word, replace(word, ending || '-', base_ending || '-'))"
-    base = f"left({halves}, length({halves}) - length(ending)) || base_ending"
+    base = f"struct(left({halves}, length({halves}) - length(ending)) || base_ending AS base, rarity)"
     agreed = (
         tails.join(F.broadcast(endings), ["role", "tail"])
-        .groupBy("candidate", "uses", "n_words", "gender", "case_no")
+        .where(f"NOT ({far_fetched})")
+        .groupBy("candidate", "uses", "together", "n_words", "gender", "case_no")
         .agg(
             F.expr("sort_array(collect_set(struct(place, word))).word AS words"),
-            *(F.expr(f"min(if(role = '{role}', {base}, NULL)) AS {role}") for role in ROLES),
+            *(F.expr(f"collect_set(if(role = '{role}', {base}, NULL)) AS {role}") for role in ROLES),
         )
-        .where("size(words) = n_words AND (surname IS NOT NULL OR NOT endswith(patronymic, '.'))")
+        .where("size(words) = n_words AND (size(surname) > 0 OR NOT endswith(get(patronymic, 0).base, '.'))")
         .selectExpr("*", "n_words = max(n_words) OVER (PARTITION BY candidate) AS is_fullest")
+        .where("is_fullest")
+    )
+    for role in ROLES:
+        agreed = agreed.withColumn(role, F.explode_outer(role))
+    return agreed.selectExpr(
+        "candidate",
+        "uses",
+        "regexp_replace(array_join(words, ' '), '[.] (?=.[.])', '.') AS written",
+        *(f"{role}.base AS {role}" for role in ROLES),
+        "gender",
+        "case_no",
+        "n_words = 1 AND together > 1 AS is_partial",
+        " + ".join(f"coalesce({role}.rarity, 0)" for role in ROLES) + " AS rarity",
     )
-    written = "regexp_replace(array_join(words, ' '), '[.] (?=.[.])', '.') AS written"
-    return agreed.where("is_fullest").selectExpr("candidate", "uses", written, *ROLES, "gender", "case_no")
 
 
 def _likeliest(readings: Sized) -> DataFrame:
-    """Pick for each candidate the reading whose words the archive attests most in unmistakable forms."""
-    parts = readings.frame.selectExpr(
+    """Pick for each candidate the reading whose words the archive attests most in unmistakable forms.
+
+    A form is unmistakable if its least rare readings share a gender, and it is a nominative or has no other base.
+    """
+    of_candidate = "OVER (PARTITION BY candidate)"
+    one_gender = f"size(collect_set(if(is_first, gender, NULL)) {of_candidate}) = 1"
+    one_base = f"size(collect_set(struct(surname, given_name)) {of_candidate}) = 1"
+    parts = readings.frame.selectExpr("*", f"rarity = min(rarity) {of_candidate} AS is_first").selectExpr(
         "*",
-        "size(collect_set(gender) OVER (PARTITION BY candidate)) = 1 AS is_certain",
+        f"is_first AND {one_gender} AND (case_no = 0 OR rarity < 0 OR {one_base}) AS is_certain",
         "filter(array(surname, given_name, given_name || ' ' || surname), part -> NOT endswith(part, '.')) AS parts",
-    ).withColumn("part", F.explode("parts"))
+    )
+    parts = parts.withColumn("part", F.explode("parts"))
     support = parts.groupBy("part", "gender").agg(F.expr("ln(1 + sum(if(is_certain, uses, 0))) AS support"))
     scored = (
         lookup(parts, readings.bounding(support), ["part", "gender"])
-        .groupBy("candidate", "written", *ROLES, "gender", "case_no")
+        .groupBy("candidate", "written", *ROLES, "gender", "case_no", "is_partial", "rarity")
         .agg(F.expr("round(sum(support), 6) AS support"))
     )
-    best = first_per_group(scored, ["candidate"], [F.desc("support"), "case_no", F.desc("gender")])
+    best = first_per_group(scored, ["candidate"], [F.desc("support"), "rarity", "case_no", F.desc("gender"), *ROLES])
     return best.withColumn("grammatical_case", F.lit(list(inflection.CASES))[F.col("case_no")])

@@ -127,6 +127,14 @@ def test_landmarks_are_matched_in_their_true_case_forms_only(spark):
         "арт-причал": "на Арт-причале",
         "царев курган": "на Царёвом кургане",
         "орлова": "до Орловой пешком",
+        "самара арена": "на Самара Арене",
+        "чистые пруды": "на Чистых прудах",
+        "красные ворота": "у Красных ворот",
+        "остров песчаный": "на острове Песчаном",
+        "набережная победы": "на набережной Победы",
+        "старая церковь": "у старой церкви",
+        "сосновая роща": "за сосновой рощей",
+        "горячий камень": "у горячего камня",
     }
     misses = [
         "лысый горим, лысую горе",
@@ -147,3 +155,15 @@ def test_unlisted_landmarks_need_a_known_kind_of_place(spark):
         "Волжский мост, Волжский житель, волжский мост",
     )
     assert tuples(landmarks.unlisted_landmarks(news, index)) == [("волжск мост", "Волжский мост", 3, 2, 2)]
+
+
+def test_unlisted_landmarks_take_any_agreeing_adjective_but_no_ordinary_opener(spark):
+    listed = ["площадь труда", "площадь мира", "соборная площадь"]
+    index = gazetteer.build_index(frame(spark, "gazetteer", [("place", name, name) for name in listed]))
+    news = articles_of(
+        spark,
+        "на Красной площади, на Театральной  площади и на Сенной\xa0площади",
+        "Огромная площадь пуста, огромная и тихая. Мы шли с Анной Рыбиной площадью, мимо Красного площади.",
+    )
+    found = tuples(landmarks.unlisted_landmarks(news, index), "name")
+    assert found == [("Красной площади",), ("Сенной площади",), ("Театральной площади",)]

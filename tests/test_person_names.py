@@ -18,8 +18,19 @@ def test_names_are_put_in_the_base_form(spark):
         "спросите Веру Павловну": (None, "Вера", "Павловна", "female"),
         "о Лебедеве ни слова": ("Лебедев", None, None, "male"),
         "Вчера Волкова ушла, вчера же": ("Волкова", None, None, "female"),
+        "Никита Смирнов": ("Смирнов", "Никита", None, "male"),
+        "Илья Ильич Обломов": ("Обломов", "Илья", "Ильич", "male"),
+        "Любовь Петровна Зайцева": ("Зайцева", "Любовь", "Петровна", "female"),
+        "у Павла Гусева": ("Гусев", "Павел", None, "male"),
+        "у Льва Дикого": ("Дикой", "Лев", None, "male"),
+        "пришёл Миша Комаров": ("Комаров", "Миша", None, "male"),
+        "о Мише Комарове": ("Комаров", "Миша", None, "male"),
+        "читали Толстого": ("Толстой", None, None, "male"),
+        "Сергей Черных": ("Черных", "Сергей", None, "male"),
+        "ИВАН ПЕТРОВ": ("Петров", "Иван", None, "male"),
     }
-    nameless = ["Магазин и магазин, тот магазин", "на Невском мосту", None]
+    nameless = ["Магазин и магазин, тот магазин", "на Невском мосту", "у Большого театра", "с Иваном", None]
+    nameless += ["Нева замёрзла", "это Ростов", "о Берлине", "в Заводове"]
     names = person_names.normal_forms(articles_of(spark, *expected, *nameless))
     assert tuples(names, "news_id", *person_names.ROLES, "gender") == [
         (news_id, *name) for news_id, name in enumerate(expected.values(), 1)
@@ -63,3 +74,12 @@ def test_namesakes_are_kept_apart(spark):
         (4, "Иван Ильич Петров", "archive", "Иван Петров", False),
         *[(5, "Анна С. Рыбина", "archive", None, True)] * 3,
     ]
+
+
+def test_different_given_names_are_never_merged(spark):
+    texts = ["Олег Смирнов", "Никита Смирнов", "это Джо Смирнов", "Иван Петров", "Игорь Петров", "И. С. Петров"]
+    names = person_names.normal_forms(articles_of(spark, *texts))
+    resolved = identities.resolve(names, frame(spark, "gazetteer", []), frame(spark, "persons", []))
+    assert [row[1:] for row in tuples(resolved, "news_id", "identity", "basis")] == [
+        (None, "unread") if "Джо" in text else (text, "archive") for text in texts
+    ]
