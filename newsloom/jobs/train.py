@@ -11,7 +11,7 @@ from newsloom.operators.tone import Features
 from newsloom.operators.word2vec import SkipGram
 from newsloom.sources import models
 from newsloom.sources.batches import publish
-from newsloom.sources.scratch import Sized, measure, scratch_scope
+from newsloom.sources.scratch import Sized, materialize, scratch_scope
 
 # The neighbours of this word ("she died") are written with every refit, as a check by eye.
 PROBE_WORD = "погибла"
@@ -52,22 +52,24 @@ def refresh_models(
     """
     spark = news.sparkSession
     with scratch_scope(spark), publish(spark, path) as folder:
-        models.save_vocabulary(terms.fit_vocabulary(news, stop), folder)
+        counts = materialize(terms.word_counts(news, keep_wordless=True)).frame
+        models.save_vocabulary(terms.vocabulary_of(counts.where("term IS NOT NULL"), news.count(), stop), folder)
         models.save_word_vectors(word2vec.fit(news, skip_gram), folder)
         vocabulary, vectors = models.load_vocabulary(spark, folder), models.load_word_vectors(spark, folder)
-        article_features(news, vocabulary, vectors, skip_gram.dimensions).write.parquet(f"{folder}/features")
+        article_features(counts, vocabulary, vectors, skip_gram.dimensions).write.parquet(f"{folder}/features")
         neighbors.nearest_to_word(vectors, probe_word).write.parquet(f"{folder}/probe_neighbors")
     return folder
 
 
-def article_features(news: DataFrame, vocabulary: Sized, vectors: DataFrame, dimensions: int) -> DataFrame:
-    """Apply both models in one pass: each article's word count, weighted `terms` and mean `vector`."""
-    word_vectors = measure(vectors.selectExpr("word AS term", "vector"))
-    counts = terms.word_counts(news, keep_wordless=True)
+def article_features(counts: DataFrame, vocabulary: Sized, vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Apply both models to `terms.word_counts` in one join: each article's n_words, weighted `terms` and `vector`."""
+    weights = vocabulary.frame.selectExpr("term", "occurrences AS count", "term_index", "idf")
+    words = weights.join(vectors.toDF("term", "count", "vector"), ["term", "count"], "full")
+    both = materialize(words)
     weighted_term = "if(idf IS NULL, NULL, struct(term_index, tf, tf * idf AS tfidf))"
     means = ", ".join(f"coalesce(sum(tf * vector[{axis}]) / sum(tf), 0D)" for axis in range(dimensions))
     return (
-        lookup(lookup(counts, vocabulary, "term", "left"), word_vectors, "term", "left")
+        lookup(counts, both, "term", "left", counts=both.frame)
         .groupBy("news_id")
         .agg(
             F.expr("int(coalesce(sum(tf), 0)) AS n_words"),

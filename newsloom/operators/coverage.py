@@ -105,15 +105,16 @@ def entity_keywords(news: DataFrame, index: PhraseIndex, vocabulary: Sized, k: i
     """
     entity_id, term_id = "xxhash64(kind, entity)", "xxhash64(term) AS term_id"
     casts = mentions.entity_mentions(news, index).groupBy("news_id").agg(F.expr(f"collect_set({entity_id}) AS named"))
+    known = vocabulary.bounding(vocabulary.frame.where("term != ''").selectExpr(term_id, "term", "idf"))
+    counts = terms.word_counts(news.select("news_id", "text").join(casts, "news_id"), ["named"])
+    frequencies = vocabulary.frame.selectExpr(term_id, "doc_freq AS count")
     summed = (
-        terms.word_counts(news.select("news_id", "text").join(casts, "news_id"), ["named"])
-        .selectExpr(term_id, "tf", "named")
+        lookup(counts.selectExpr(term_id, "tf", "named"), known, "term_id", "left_semi", frequencies)
         .selectExpr("term_id", "tf", "explode(named) AS entity_id")
         .groupBy("entity_id", "term_id")
         .agg(F.expr("sum(tf) AS tf"), F.expr("count(*) AS articles"))
     )
-    known = vocabulary.bounding(vocabulary.frame.where("term != ''").selectExpr(term_id, "term", "idf"))
-    weighed = lookup(summed, known, "term_id").selectExpr("*", "tf * idf AS weight")
+    weighed = lookup(summed, known, "term_id", counts=frequencies).selectExpr("*", "tf * idf AS weight")
     best = top_per_group(weighed, ["entity_id"], [millionths(F.col("weight")).desc(), "term"], k)
     names = index.phrases.bounding(index.phrases.frame.selectExpr(f"{entity_id} AS entity_id", *ENTITY).distinct())
     return lookup(best, names, "entity_id").select(*ENTITY, "rank", "term", "weight", "articles")

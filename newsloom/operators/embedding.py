@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
-from newsloom.operators.joins import lookup
+from newsloom.operators import terms
+from newsloom.operators.joins import fits_broadcast, word_lookup
 from newsloom.sources.scratch import measure
 
 
@@ -18,14 +19,20 @@ def document_vectors(news: DataFrame, word_vectors: DataFrame, dimensions: int)
     model = measure(word_vectors.select("word", "vector"), misfits=f"count_if(size(vector) != {dimensions})")
     if model.totals["misfits"]:
         raise ValueError(f"{model.totals['misfits']} word vectors do not have {dimensions} dimensions")
-    occurrences = news.select("news_id", F.explode_outer(text.words(F.col("text"))).alias("word"))
-    means = ", ".join(f"coalesce(sum(vector[{axis}]) / greatest(count(word), 1), 0D)" for axis in range(dimensions))
+    if fits_broadcast(model):
+        words = news.select("news_id", F.explode_outer(text.words(F.col("text"))).alias("word"))
+        words = words.selectExpr("*", "bigint(word IS NOT NULL) AS tf")
+    else:
+        # Counting inside the article pays off only where the words are going to be stored and shuffled.
+        words = terms.word_counts(news, keep_wordless=True).withColumnRenamed("term", "word")
+    sums = (f"coalesce(sum(tf * double(vector[{axis}])), 0D)" for axis in range(dimensions))
+    means = ", ".join(f"{total} / greatest(sum(tf), 1)" for total in sums)
     return (
-        lookup(occurrences, model, "word", "left")
+        word_lookup(words, model, "word")
         .groupBy("news_id")
         .agg(
-            F.expr("int(count(word)) AS n_words"),
-            F.expr("int(count(vector)) AS n_known"),
+            F.expr("int(coalesce(sum(tf), 0)) AS n_words"),
+            F.expr("int(sum(if(vector IS NULL, 0, tf))) AS n_known"),
             F.expr(f"array({means}) AS vector"),
         )
     )

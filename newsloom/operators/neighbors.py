@@ -13,6 +13,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,10 +78,17 @@ def _entries(vectors: DataFrame, queries: Sized) -> DataFrame:
 
 def _search(vectors: DataFrame, sources: DataFrame, k: int, decimals: int | None) -> DataFrame:
     as_doubles = ["word", "cast(vector AS array<double>) AS vector"]
-    blocks = filter(len, _query_blocks(sources.selectExpr(*as_doubles)))
-    scans = [_scan(vectors.selectExpr(*as_doubles), block, k, decimals) for block in blocks]
+    order = [F.desc("merit"), "word"]
+    model, scans, shared = vectors.selectExpr(*as_doubles), [], None
+    for block in filter(len, _query_blocks(sources.selectExpr(*as_doubles))):
+        if shared is not None:
+            # Finish the block before, so that only one is ever held by the executors.
+            scans[-1] = materialize(top_per_group(scans[-1], ["query"], order, k).drop("rank")).frame
+            shared.destroy()
+        shared = model.sparkSession.sparkContext.broadcast(block.combine_chunks().to_batches()[0])
+        scans.append(_scan(model, shared, k, decimals))
     candidates = reduce(DataFrame.union, scans) if scans else empty(vectors.sparkSession, _CANDIDATES)
-    best = top_per_group(candidates, ["query"], [F.desc("merit"), "word"], k)
+    best = top_per_group(candidates, ["query"], order, k)
     return best.select("query", "rank", "word", "similarity", "query_vector", "word_vector")
 
 
@@ -96,9 +104,7 @@ def _query_blocks(sources: DataFrame) -> Iterator[pa.Table]:
         yield stored.frame.where(f"pmod(xxhash64(word), {blocks}) = {block}").toArrow()
 
 
-def _scan(model: DataFrame, block: pa.Table, k: int, decimals: int | None) -> DataFrame:
-    shared = model.sparkSession.sparkContext.broadcast(block.combine_chunks().to_batches()[0])
-
+def _scan(model: DataFrame, shared: Broadcast, k: int, decimals: int | None) -> DataFrame:
     def local_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             words = batch.sort_by("word")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from newsloom.functions import text
 from newsloom.functions.common import millionths, once
 from newsloom.operators.joins import lookup
-from newsloom.operators.ordering import Timeline, top_per_group
+from newsloom.operators.ordering import top_per_group
 from newsloom.sources.scratch import Sized, materialize, measure
 
 VOCABULARY_SIZE = 1 << 18
@@ -60,10 +60,19 @@ def word_counts(documents: DataFrame, keep: Sequence[str] = ("news_id",), keep_w
     )
 
 
+def word_counts_of_pieces(whole: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
+    """Give the `word_counts` of documents of which some come whole, and the others in pieces that share their key."""
+    summed = word_counts(pieces, [key]).groupBy(key, "term").agg(F.expr("sum(tf) AS tf"))
+    return word_counts(whole, [key]).union(summed)
+
+
 def term_statistics(documents: DataFrame, stop: Sized) -> DataFrame:
     """Count every term's `occurrences`, and as `doc_freq` the documents that hold it."""
-    totals = word_counts(documents, ()).groupBy("term")
-    counted = totals.agg(F.expr("sum(tf) AS occurrences"), F.expr("count(*) AS doc_freq"))
+    return _statistics(word_counts(documents, ()), stop)
+
+
+def _statistics(counts: DataFrame, stop: Sized) -> DataFrame:
+    counted = counts.groupBy("term").agg(F.expr("sum(tf) AS occurrences"), F.expr("count(*) AS doc_freq"))
     return lookup(counted, stop, "term", "left_anti")
 
 
@@ -74,12 +83,16 @@ def smoothed_idf(doc_freq: Column, n_documents: int | Column) -> Column:
 
 def fit_vocabulary(documents: DataFrame, stop: Sized, size: int = VOCABULARY_SIZE) -> Sized:
     """Keep the `size` most frequent terms, ties by code point, with occurrences, doc_freq and idf."""
-    idf = smoothed_idf(F.col("doc_freq"), documents.count())
-    terms = materialize(term_statistics(documents, stop).withColumn("idf", idf))
+    return vocabulary_of(word_counts(documents, ()), documents.count(), stop, size)
+
+
+def vocabulary_of(counts: DataFrame, n_documents: int, stop: Sized, size: int = VOCABULARY_SIZE) -> Sized:
+    """Fit the vocabulary from `word_counts` that are at hand already."""
+    terms = materialize(_statistics(counts, stop).withColumn("idf", smoothed_idf(F.col("doc_freq"), n_documents)))
     if terms.rows <= size:
         return terms
     contenders = terms.frame.where(F.col("occurrences") >= _entry_count(terms.frame, size))
-    return materialize(numbered(contenders).where(F.col("term_index") < size).drop("term_index"))
+    return materialize(contenders.orderBy(F.desc("occurrences"), "term").limit(size))
 
 
 def _entry_count(terms: DataFrame, size: int) -> int:
@@ -90,10 +103,8 @@ def _entry_count(terms: DataFrame, size: int) -> int:
 
 
 def numbered(vocabulary: DataFrame) -> DataFrame:
-    """Number terms from 0 by falling frequency, as `term_index`."""
-    keyed = vocabulary.selectExpr("*", "0 AS _all", "-occurrences AS _rarity")
-    counted = Timeline.of(keyed, "_all", ["_rarity", "term"]).with_running_sum("_place", F.lit(1)).rows
-    return counted.selectExpr(*vocabulary.columns, "int(_place - 1) AS term_index")
+    """Number terms from 0 by falling frequency, as `term_index`. The vocabulary's cap bounds the sort."""
+    return vocabulary.selectExpr("*", "row_number() OVER (ORDER BY occurrences DESC, term) - 1 AS term_index")
 
 
 def weigh(documents: DataFrame, vocabulary: Sized, key: str = "news_id") -> DataFrame:

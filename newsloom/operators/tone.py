@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newsloom.functions import text
 from newsloom.functions.common import carried, once, sql_string
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import word_lookup
 from newsloom.sources.scratch import Sized, materialize
 
 # Every label is a column of the scoring aggregate. More than this means the wrong column was given.
@@ -64,7 +64,7 @@ class ToneModel:
     ) -> DataFrame:
         """Give each row, identified by `keys`, the `tonality` of a text column: a probability per label."""
         occurrences = explode_features(rows, keys, self.features.cut(column), keep)
-        weighed = lookup(occurrences, self.tokens, "token", "left")
+        weighed = word_lookup(occurrences, self.tokens, "token")
         return posterior(weighed, keys, self.labels, literal_array(self.priors, "double"), keep)
 
 

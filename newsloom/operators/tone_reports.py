@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsloom.functions.common import millionths, month_of
 from newsloom.functions.fields import host_of
 from newsloom.operators import mentions, tone
-from newsloom.operators.joins import kept_for_lookup, lookup
+from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import first_per_group, top_per_group
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex
 from newsloom.operators.tone import ToneModel
@@ -27,11 +27,15 @@ def stored_entries(sentences: DataFrame, keep: Sequence[str]) -> DataFrame:
 def distill(sentences: DataFrame) -> ToneModel:
     """Recover an outside model, whose weights are not at hand, from the scores that it left in the store.
 
-    Every stored score serves as a soft label. New sentences can then be scored in the same manner
-    and with the same labels as the old ones, with no hand-labelled examples.
+    Every stored score serves as a soft label; one outside 0 to 1 counts as the nearer of the two. New
+    sentences can then be scored with the same labels as the old ones, with no hand-labelled examples.
+    Sentences without any scores to learn from raise `ValueError`.
     """
-    entries = stored_entries(sentences, ["sentence AS text"]).where("text IS NOT NULL AND score BETWEEN 0 AND 1e9")
-    return tone.fit_weighted(entries.withColumnRenamed("score", "share"))
+    entries = stored_entries(sentences, ["coalesce(sentence, '') AS text"])
+    model = tone.fit_weighted(entries.withColumn("share", F.expr("least(greatest(nanvl(score, 0), 0), 1)")))
+    if not model.labels and not sentences.isEmpty():
+        raise ValueError("no stored sentence has tone scores to learn from")
+    return model
 
 
 def stored_rollup(sentences: DataFrame, news: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def rescore_drift(sentences: DataFrame, model: ToneModel) -> DataFrame:
 
 def toned_casts(news: DataFrame, index: PhraseIndex, model: ToneModel, by: str = "published_at") -> DataFrame:
     """Score each sentence that names a dictionary entity once, however many it names; the column `by` is kept."""
-    casts = kept_for_lookup(mentions.sentence_casts(news, index, [by], sentence=True), model.tokens)
+    casts = mentions.sentence_casts(news, index, [by], sentence=True)
     keys, keep = [*SENTENCE_KEY, by], ["sentence", "persons", "places"]
     return tone.with_verdict(model.score(casts, keys, keep=keep))
 

@@ -1,89 +1,140 @@
 """The corpus as text files: all article bodies in id order, with nothing between them.
 
-The files, joined in name order, are the corpus. They are cut only after a line feed, so that each
-can be written and read on its own.
+The files, joined in name order, are the corpus. They are cut between articles, by size alone, so a
+line may run on through any number of them. Bodies without line ends make the corpus one line.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import lookup
+from newsloom.functions.common import once
+from newsloom.operators.joins import lookup, shuffle_partitions
+from newsloom.sources import blobs, files
 from newsloom.sources.batches import publish, published
 from newsloom.sources.scratch import materialize
 
-FILE_BYTES = 1 << 30
-_SAMPLES_PER_FILE = 16
-_BYTE_ORDER_MARK = "\ufeff"
+# A file ends with the article that takes it beyond this size. A task reads a file whole.
+FILE_BYTES = 32 << 20
+
+_LINE_END = r"r'\r\n|[\r\n]'"
+_JOINED = "array_join(sort_array(collect_list(struct(file_no, text))).text, '') AS text"
 
 
 def export_corpus(news: DataFrame, path: str, n_files: int | None = None) -> None:
-    """Write the corpus as UTF-8 text in place of an earlier export, shuffling the bodies once."""
+    """Write the corpus as UTF-8 text in place of an earlier export, from `n_files` ranges of ids in parallel."""
     spark = news.sparkSession
-    bodies = news.where("text != ''").select("news_id", "text")
-    total_bytes = bodies.selectExpr("coalesce(sum(octet_length(text)), 1)").first()[0]
-    n_files = n_files or max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / FILE_BYTES))
-    cuts = _cut_articles(bodies, total_bytes, n_files)
-
-    # A cut article ends one file with its first line feed and starts the next with the rest.
-    pieces = (
-        bodies.select("*", _cuts_before(cuts, "<").alias("first_file"), _cuts_before(cuts, "<=").alias("last_file"))
-        .selectExpr("news_id", "first_file", "last_file", r"posexplode(split(text, '\n')) AS (piece_no, piece)")
-        .selectExpr("if(piece_no = 0, first_file, last_file) AS file", "news_id", "piece_no", "piece")
-        .repartitionById(len(cuts) + 1, "file")
-    )
-    line = "count_if(piece_no > 0) OVER (PARTITION BY file ORDER BY news_id, piece_no) AS line"
-    lines = (
-        pieces.selectExpr("*", line)
-        .groupBy("file", "line")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(news_id, piece))).piece, '') AS text"))
-        .selectExpr("*", f"file = {len(cuts)} AND lead(line) OVER (PARTITION BY file ORDER BY line) IS NULL AS is_last")
-        .where("NOT (is_last AND text = '')")
-        .sortWithinPartitions("file", "line")
-    )
-    # Readers drop one byte order mark at the start of a file, so one that is part of the text is doubled.
-    marked = F.expr("line = if(file = 0, 0, 1)") & F.col("text").startswith(_BYTE_ORDER_MARK)
+    bodies = news.where("text != ''").selectExpr("news_id", "binary(text) AS body")
+    ordered = bodies.repartitionByRange(n_files or shuffle_partitions(spark), "news_id").sortWithinPartitions("news_id")
     with publish(spark, path) as folder:
-        lines.select(F.concat(F.when(marked, _BYTE_ORDER_MARK).otherwise(""), "text")).write.text(folder)
+        address = files.make_folder(spark, folder)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            texts = (body for batch in batches for body in batch["body"].to_numpy(zero_copy_only=False))
+            for serial, first in enumerate(texts):
+                name, size = f"part-{TaskContext.get().partitionId():07d}-{serial:05d}.txt", 0
+                with blobs.create_file(f"{address}/{name}") as file:
+                    for body in chain([first], texts):
+                        size += file.write(body)
+                        if size >= FILE_BYTES:
+                            break
+                yield pa.record_batch({"size": [size]})
+
+        ordered.mapInArrow(write, "size bigint").write.format("noop").mode("append").save()
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Read the export that was published last under `path` as `line_no` and `text`."""
-    return read_lines(spark, published(spark, path))
-
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read text files in name order as lines numbered from 0. A line ends at LF, CR or CRLF."""
-    split = ["file", "start"]
-    lines = materialize(
-        spark.read.text(folder).selectExpr(
-            "_metadata.file_name AS file",
-            "_metadata.file_block_start AS start",
-            "monotonically_increasing_id() AS serial",
-            "value AS text",
+    return Lines.of(spark, published(spark, path)).whole()
+
+
+@dataclass(frozen=True)
+class Lines:
+    """The `count` lines of a corpus, numbered from 0, as the `fragments` of them that each file holds.
+
+    A line ends at LF, CR or CRLF. Only a file's first and last fragment can belong to a longer line.
+    """
+
+    fragments: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> Lines:
+        """Read text files in name order. The running sums that number the lines see one row per file."""
+        contents = spark.read.load(folder, "binaryFile").selectExpr("path", "string(content) AS content")
+        before = "OVER (ORDER BY path ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        summaries = (
+            contents.selectExpr(
+                "path",
+                f"regexp_count(content, {_LINE_END}) AS line_ends",
+                r"content RLIKE r'\S\s' AS ends_a_word",
+                r"startswith(content, '\n') AS first_is_lf",
+                r"endswith(content, '\r') AS last_is_cr",
+                r"endswith(content, '\n') AS last_is_lf",
+            )
+            .selectExpr(
+                "*",
+                "row_number() OVER (ORDER BY path) AS file_no",
+                "int(first_is_lf AND lag(last_is_cr, 1, false) OVER (ORDER BY path)) AS skip",
+            )
+            .selectExpr(
+                "*",
+                f"coalesce(sum(line_ends - skip) {before}, 0) AS first_line",
+                f"coalesce(max(if(ends_a_word OR line_ends > skip, file_no, NULL)) {before}, 0) AS word_began_in",
+            )
+        )
+        unended = "max_by(int(NOT (last_is_cr OR last_is_lf)), file_no)"
+        summaries = materialize(summaries, lines=f"coalesce(sum(line_ends - skip) + {unended}, 0)")
+        count = summaries.totals["lines"]
+        fragments = lookup(contents, summaries, "path").selectExpr(
+            "*", f"posexplode(split(content, {_LINE_END})) AS (place, text)"
         )
-    ).frame
-    # One row per input split: what must be added to its serial numbers to make them line numbers.
-    shifts = lines.groupBy(*split).agg(
-        F.expr("sum(count(*)) OVER (ORDER BY file, start) - count(*) - min(serial) AS shift")
-    )
-    return lookup(lines, materialize(shifts), split).selectExpr("serial + shift AS line_no", "text")
-
-
-def _cut_articles(bodies: DataFrame, total_bytes: int, n_files: int) -> list[int]:
-    """Choose the articles at which files end, from a sample that is drawn in proportion to size."""
-    draw = F.pmod(F.xxhash64("news_id"), F.lit(total_bytes)) / (n_files * _SAMPLES_PER_FILE)
-    sampled = bodies.where(F.col("text").contains("\n") & (draw < F.octet_length("text")))
-    ids = sorted(row.news_id for row in sampled.select("news_id").collect())
-    return sorted({ids[len(ids) * file // n_files] for file in range(1, n_files) if ids})
-
-
-def _cuts_before(cuts: list[int], comparison: str) -> Column:
-    """Count the cuts that compare so with `news_id`, by binary search."""
-    table = f"from_json('{cuts}', 'array<bigint>')"
-    steps = ", ".join(str(1 << power) for power in range(len(cuts).bit_length(), -1, -1))
-    advance = f"if(get({table}, found + step - 1) {comparison} news_id, found + step, found)"
-    return F.expr(f"aggregate(array({steps}), 0, (found, step) -> {advance})")
+        fragments = fragments.where("place >= skip").selectExpr(
+            "first_line + place - skip AS line_no",
+            "text",
+            "file_no",
+            "word_began_in",
+            "place = skip AS is_first",
+            "place = line_ends AS is_last",
+        )
+        return cls(fragments.where(F.col("line_no") < count), count)
+
+    def whole(self) -> DataFrame:
+        """Give each line as one row of line_no and text. Where a line may be too long for that, use `pieces`."""
+        return self._inner().union(self._edges().groupBy("line_no").agg(F.expr(_JOINED)))
+
+    def pieces(self) -> tuple[DataFrame, DataFrame]:
+        """Give the lines that lie inside a file, and the others in pieces that have the same words as they do.
+
+        Cutting out the white space character after a word changes no word. A fragment is cut so
+        next to its file's borders, and what is cut off on both sides of a border is joined.
+        """
+        head = r"if(is_first, split(text, r'(?<=\S)\s', 2), array(NULL, text))"
+        tail = r"if(is_last, split(reverse(parts[1]), r'\s(?=\S)', 2), array(NULL, reverse(parts[1])))"
+        cut = self._edges().select("*", once(parts=F.expr(f"{head} || array(NULL)")))
+        cut = cut.select("*", once(backwards=F.expr(f"{tail} || array(NULL)")))
+        # Pieces are numbered so that a file's tail meets the heads of the files that its word runs on into.
+        parts = cut.selectExpr(
+            "line_no",
+            "file_no",
+            "NOT is_first OR file_no = 1 AS opens_line",
+            """stack(3, 2 * word_began_in + 1, parts[0], 2 * file_no, reverse(backwards[1]),
+                        2 * file_no + 1, reverse(backwards[0])) AS (piece, text)""",
+            "text = '' AS is_empty",
+        )
+        # An empty piece would count as an empty word, as only an empty line does.
+        parts = parts.where("text != '' OR (text = '' AND is_empty AND opens_line)")
+        return self._inner(), parts.groupBy("line_no", "piece").agg(F.expr(_JOINED)).drop("piece")
+
+    def _inner(self) -> DataFrame:
+        return self.fragments.where("NOT (is_first OR is_last)").select("line_no", "text")
+
+    def _edges(self) -> DataFrame:
+        return self.fragments.where("is_first OR is_last")

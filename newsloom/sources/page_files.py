@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from newsloom.sources import files
+from newsloom.sources import blobs, files
 from newsloom.sources.batches import publish
 
 
@@ -17,17 +14,12 @@ def save_pages(pages: DataFrame, path: str) -> str:
     """Write one UTF-8 file per page that has content, from the executors, and return the new folder."""
     spark = pages.sparkSession
     with publish(spark, path) as folder:
-        # Arrow knows Hadoop's S3 connector by the plain scheme.
-        address = quote(files.make_folder(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
+        address = files.make_folder(spark, folder)
 
         def write(rows: Iterator[Row]) -> None:
-            system, base = FileSystem.from_uri(address)
-            # A file gets its name only when it is whole, so a retried task cannot leave half a page.
-            draft = f"{base}/_draft-{TaskContext.get().taskAttemptId()}"
             for page_id, html in rows:
-                with system.open_output_stream(draft) as stream:
+                with blobs.create_file(f"{address}/{page_id}.html") as stream:
                     stream.write(html.encode())
-                system.move(draft, f"{base}/{page_id}.html")
 
         pages.where("html != ''").select("page_id", "html").foreachPartition(write)
     return folder

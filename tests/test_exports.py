@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
+from newsloom.operators import terms
 from newsloom.sources import corpus, json_export, page_files
 from newsloom.sources.batches import published
 from tests.support import articles_of, at, frame, tuples
@@ -37,6 +39,30 @@ def test_the_number_of_files_and_splits_does_not_change_the_lines(spark, tmp_pat
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_bodies_without_line_ends_are_written_and_counted_in_even_parts(spark, tmp_path):
+    texts = [f"слово{n} и ещё" for n in range(800)]
+    corpus.export_corpus(articles_of(spark, *texts), str(tmp_path), n_files=8)
+    sizes = [file.stat().st_size for file in Path(published(spark, str(tmp_path))).glob("part-*")]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * min(sizes)
+    lines = corpus.Lines.of(spark, published(spark, str(tmp_path)))
+    assert tuples(lines.whole()) == lines_of(texts)
+    assert max(len(text.encode()) for _, text in tuples(lines.pieces()[1])) <= max(sizes)
+
+
+def test_words_are_mended_wherever_files_cut_them(spark, tmp_path):
+    rng = random.Random(5)
+    contents = ["".join(rng.choices("ааБ  \n\r", k=rng.randint(1, 5))) for _ in range(500)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number:03d}.txt").write_bytes(content.encode())
+    expected = [
+        (line_no, *entry)
+        for line_no, line in lines_of(contents)
+        for entry in sorted(Counter(line.lower().rstrip().split(" ") if line.strip() or not line else []).items())
+    ]
+    pieces = corpus.Lines.of(spark, str(tmp_path)).pieces()
+    assert tuples(terms.word_counts_of_pieces(*pieces, key="line_no")) == expected
+
+
 def test_json_keeps_every_value_and_replaces_the_earlier_export(spark, tmp_path):
     rows = [
         (-(2**63), "u", "", at("2024-03-10 02:30:00.123456"), ' "a"\r\n\u2028🙂\\ ', 0, False),
