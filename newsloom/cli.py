@@ -8,12 +8,13 @@ import json
 import logging
 import textwrap
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from operator import attrgetter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs import ingest, maintain, train
+from newsloom.jobs import ingest, learn, maintain, train
 from newsloom.jobs.stages import STAGES, Locations, run_stages
 from newsloom.operators import gazetteer, terms, tone
 from newsloom.operators.phrases import PhraseIndex
@@ -24,13 +25,13 @@ from newsloom.session import build_session
 from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources import corpus, json_export, models
 from newsloom.sources.batches import published
-from newsloom.sources.scratch import Sized
+from newsloom.sources.scratch import Sized, keeping_outputs
 from newsloom.sources.store import NewsStore
 from newsloom.sources.tables import read_table
 from newsloom.streaming.base import POLL_SECONDS, StreamJob
 from newsloom.streaming.entity_streams import EpisodeStream, NegativeToneAlertStream, WindowStream
-from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream
-from newsloom.streaming.store_streams import ExtractStream, IngestStream, ScoreStream
+from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream, UrlIndexStream
+from newsloom.streaming.store_streams import ExtractStream, IngestStream, MonitorStream, ScoreStream
 from newsloom.streaming.term_streams import DocFrequencyStream
 
 LOCATIONS = {
@@ -44,7 +45,10 @@ LOCATIONS = {
     "stop_words": "Parquet or CSV list of stop words",
     "examples": "Parquet texts with tone labels",
     "tone_model": "folder of the published tone model",
-    "models": "folder of the published term and word-vector models",
+    "word_vectors": "Parquet words with their vectors",
+    "models": "folder of the published models",
+    "index": "folder of the url index",
+    "keep": "folder in which the models, lists and stores that the query saves outlive the run",
     "mentions": "folder of the mention archive",
     "state": "folder for the stream's checkpoint and result tables",
     "output": "folder to write to",
@@ -100,6 +104,12 @@ def upsert(call: Invocation) -> None:
     ingest.upsert_latest(call.store(), call.table("pages", "article_pages"), call.site())
 
 
+def correct(call: Invocation) -> None:
+    """Take over edits of articles: withdraw their old sentences, and extract and score the new ones."""
+    pages = call.table("pages", "article_pages")
+    maintain.carry_corrections(call.store(), pages, call.dictionary(), call.tone_model(), call.site())
+
+
 def repair(call: Invocation) -> None:
     """Quarantine orphaned, unfinished and repeated sentences."""
     maintain.repair_sentences(call.store())
@@ -131,6 +141,18 @@ def refresh_models(call: Invocation) -> None:
     print(train.refresh_models(call.store().articles.read(), call.stop_list(), args.models, skip_gram, args.probe_word))
 
 
+def publish_models(call: Invocation) -> None:
+    """Fit topics, clusters and the comment model on the analyzed articles, and publish them together."""
+    news, word_vectors = call.store().news().where("is_analyzed"), call.table("word_vectors", "imported_vectors")
+    print(learn.publish_article_models(news, call.stop_list(), word_vectors, call.args.models))
+
+
+def apply_models(call: Invocation) -> None:
+    """Give every stored article its topic, cluster and predicted comments by the published models."""
+    learn.apply_article_models(call.store().articles.read(), call.args.models, call.args.output)
+    print(published(call.spark, call.args.output))
+
+
 def export(call: Invocation) -> None:
     """Export the store as monthly JSON lines, as a text corpus, or as the Parquet tables that queries read."""
     store, output = call.store(), call.args.output
@@ -145,7 +167,8 @@ def export(call: Invocation) -> None:
 
 def query(call: Invocation) -> None:
     """Run a ready-made query on a folder of tables, and show or save its result."""
-    result = catalog()[call.args.name](call.spark, call.args.tables)
+    with keeping_outputs(call.spark, call.args.keep) if call.args.keep else nullcontext():
+        result = catalog()[call.args.name](call.spark, call.args.tables)
     if call.args.output:
         result.write.parquet(call.args.output)
     else:
@@ -156,6 +179,7 @@ def stream(call: Invocation) -> None:
     """Keep processing the Parquet files that arrive in a folder, or the batches that reach the store."""
     args = call.args
     job = args.make_job(call)
+    job.free_after_seconds = args.free_after_seconds
     poll_seconds = None if args.drain else args.poll_seconds
     if args.inbox:
         running = job.start(*args.inbox, poll_seconds=poll_seconds, files_per_batch=args.files_per_batch)
@@ -168,6 +192,10 @@ FOLLOWABLE = {("news",): attrgetter("articles"), ("mention_sentences",): attrget
 
 # Each stream with the locations that it needs, and how it is built from them.
 STREAMS: dict[type[StreamJob], tuple[Sequence[str], Callable[[Invocation], StreamJob]]] = {
+    MonitorStream: (
+        ["store", "gazetteer", "tone_model"],
+        lambda call: MonitorStream(call.store(), call.dictionary(), call.tone_model(), call.site()),
+    ),
     IngestStream: (["store"], lambda call: IngestStream(call.store(), call.site())),
     ExtractStream: (["store", "gazetteer"], lambda call: ExtractStream(call.store(), call.dictionary())),
     ScoreStream: (["store", "tone_model"], lambda call: ScoreStream(call.store(), call.tone_model())),
@@ -175,6 +203,12 @@ STREAMS: dict[type[StreamJob], tuple[Sequence[str], Callable[[Invocation], Strea
         ["state", "store"],
         lambda call: NewLinksStream(call.spark, call.args.state, call.store().articles.read(), call.site()),
     ),
+    UrlIndexStream: (
+        ["state", "index", "store"],
+        lambda call: UrlIndexStream(
+            call.spark, call.args.state, call.args.index, call.store().articles.read(), call.site()
+        ),
+    ),
     FetchLagStream: (["state"], lambda call: FetchLagStream(call.spark, call.args.state, call.site())),
     DocFrequencyStream: (["state"], lambda call: DocFrequencyStream(call.spark, call.args.state, call.stop_list())),
     WindowStream: (["state", "gazetteer"], lambda call: WindowStream(call.spark, call.args.state, call.dictionary())),
@@ -201,6 +235,7 @@ def build_parser() -> argparse.ArgumentParser:
     staged = add("run", run, "store", optional=["listings", "pages", "gazetteer", "tone_model"])
     staged.add_argument("--stage", action="append", choices=STAGES)
     add("upsert", upsert, "store", "pages")
+    add("correct", correct, "store", "pages", "gazetteer", "tone_model")
     add("repair", repair, "store")
     add("compact", compact, "store")
     add("backfill", backfill, "store", "gazetteer", "mentions", optional=["edits"])
@@ -212,8 +247,10 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--min-count", type=int, default=SkipGram.min_count)
     refresh.add_argument("--seed", type=int, default=SkipGram.seed)
     refresh.add_argument("--probe-word", default=train.PROBE_WORD)
+    add("publish-models", publish_models, "store", "word_vectors", "models", optional=["stop_words"])
+    add("apply-models", apply_models, "store", "models", "output")
     add("export", export, "store", "output").add_argument("format", choices=["json", "corpus", "tables"])
-    asked = add("query", query, optional=["output"])
+    asked = add("query", query, optional=["output", "keep"])
     asked.add_argument("name", choices=catalog(), metavar="name")
     asked.add_argument("--tables", required=True, help="folder of <table>.parquet tables")
     asked.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -231,6 +268,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--poll-seconds", type=int, default=POLL_SECONDS)
         command.add_argument("--drain", action="store_true", help="stop when all present files are done")
         command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--free-after-seconds", type=float, default=job.free_after_seconds)
         _with_locations(command, needs, ["stop_words"] if job is DocFrequencyStream else [])
     return parser
 

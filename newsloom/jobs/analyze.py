@@ -26,8 +26,8 @@ def extract_pending(store: NewsStore, index: PhraseIndex) -> None:
         return
     with scratch_scope(store.spark):
         # Ids rise, so this bound lets Parquet skip the sentences of older articles.
-        recent = store.sentence_rows.read().where(f"sent_no IS NOT NULL AND news_id >= {ids.totals['least']}")
-        stored = lookup(recent, ids, "news_id", "left_semi")
+        recent = store.standing(store.sentence_rows.read()).where(F.col("news_id") >= ids.totals["least"])
+        stored = lookup(recent.where("sent_no IS NOT NULL"), ids, "news_id", "left_semi")
         found = mentions.routed_sentences(pending.rows, index)
         add_sentences(store, found.join(stored, [*SENTENCE_KEY, "kind", "sentence"], "left_anti"))
         store.extracted.append(ids.frame, pending.tag)
@@ -35,7 +35,7 @@ def extract_pending(store: NewsStore, index: PhraseIndex) -> None:
 
 def add_sentences(store: NewsStore, routed: DataFrame, tag: str = "") -> None:
     """Append routed sentences under new ids, waiting for their tone."""
-    numbered = with_new_ids(routed, "sentence_id", [*SENTENCE_KEY, "kind"], store.sentence_rows.read())
+    numbered = with_new_ids(routed, "sentence_id", [*SENTENCE_KEY, "kind"], store.sentence_rows.greatest_id())
     store.sentence_rows.append(numbered.withColumn("is_analyzed", F.lit(False)), tag)
 
 

@@ -5,53 +5,80 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators import articles, links
-from newsloom.operators.joins import lookup, only_unknown
+from newsloom.operators import articles, links, sketches
+from newsloom.operators.joins import fits_broadcast, lookup, only_unknown
 from newsloom.operators.ordering import with_new_ids
 from newsloom.site_profile import DEFAULT_SITE, Site
-from newsloom.sources.scratch import materialize, scratch_scope
+from newsloom.sources.scratch import Sized, materialize, scratch_scope
 from newsloom.sources.store import NewsStore
 
 
 def ingest_listed(store: NewsStore, listings: DataFrame, fetches: DataFrame, site: Site = DEFAULT_SITE) -> None:
-    """Add the listed articles that the store lacks. Pages of known links are not even parsed."""
+    """Add the listed articles that the store lacks."""
     with scratch_scope(store.spark):
+        store.index_urls()
         listed = materialize(links.sightings(links.parse_polls(listings, site)).select("url").distinct())
-        new_links = materialize(only_unknown(listed, store.articles.read(), "url"))
-        admit(store, articles.judge_fetches(lookup(fetches, new_links, "url", "left_semi"), site))
+        new_links = materialize(only_unknown(listed, store.urls_near(listed.frame), "url"))
+        admit(store, _judge_linked(fetches, new_links, site))
 
 
 def admit(store: NewsStore, judged: DataFrame) -> None:
     """Store the first accepted fetch of every unknown url as pending, and set rejected fetches apart.
 
     Both writes skip what is there already, so the same fetches can be admitted any number of times.
+    To find that out, they read the url index's buckets for these urls and the rejects in this range of ids.
     """
-    parsed = materialize(judged, rejected="count(error)", key_bytes="sum(32L + octet_length(url))")
+    parsed = materialize(
+        judged,
+        rejected="count(error)",
+        key_bytes="sum(32L + octet_length(url))",
+        least="min(fetch_id)",
+        greatest="max(fetch_id)",
+    )
     key_bytes = parsed.totals["key_bytes"]
     if parsed.totals["rejected"]:
         rejects = parsed.bounding(articles.rejected(parsed.frame))
-        store.rejects.append(only_unknown(rejects, store.rejects.read(), "fetch_id", key_bytes))
+        in_range = F.col("fetch_id").between(parsed.totals["least"], parsed.totals["greatest"])
+        store.rejects.append(only_unknown(rejects, store.rejects.read().where(in_range), "fetch_id", key_bytes))
     if parsed.rows > parsed.totals["rejected"]:
-        firsts, stored = parsed.bounding(articles.first_versions(parsed.frame)), store.articles.read()
-        store.articles.append(_as_new_articles(only_unknown(firsts, stored, "url", key_bytes), stored))
+        firsts = parsed.bounding(articles.first_versions(parsed.frame))
+        unknown = only_unknown(firsts, store.urls_near(parsed.frame), "url", key_bytes)
+        store.articles.append(_as_new_articles(unknown, store))
 
 
 def upsert_latest(store: NewsStore, fetches: DataFrame, site: Site = DEFAULT_SITE) -> None:
     """Bring stored articles up to their latest good fetch, and add those that the store lacks.
 
-    An article whose text changed waits for extraction again. The store is replaced in one step.
+    An article whose text changed has its sentences withdrawn, and waits for extraction again. The
+    articles are replaced last and in one step, so after a stop a rerun finds the same edits.
     """
     with scratch_scope(store.spark):
         latest = materialize(articles.latest_versions(articles.judge_fetches(fetches, site)).drop("fetched_at"))
         stored = store.news()
         taken_over = ["fetch_id", *articles.CONTENT]
         updates = latest.bounding(latest.frame.select("url", F.struct(*taken_over).alias("fresh")))
+        matched, is_edited = lookup(stored, updates, "url", "left"), "fresh IS NOT NULL AND NOT fresh.text <=> text"
+        if store.sentence_rows.batches():
+            edited = materialize(matched.where(is_edited).select("news_id"))
+            if edited.rows:
+                store.withdrawn.append(lookup(store.sentences(), edited, "news_id", "left_semi"))
+
         columns = {name: F.expr(f"if(fresh IS NULL, {name}, fresh.{name})") for name in taken_over}
-        columns["is_analyzed"] = F.expr("if(fresh IS NULL OR fresh.text <=> text, is_analyzed, false)")
-        merged = lookup(stored, updates, "url", "left").withColumns(columns).drop("fresh")
-        inserted = _as_new_articles(only_unknown(latest, stored, "url"), stored)
-        store.articles.replace(merged.unionByName(inserted))
+        columns["is_analyzed"] = F.expr(f"if({is_edited}, false, is_analyzed)")
+        inserted = _as_new_articles(only_unknown(latest, stored, "url"), store)
+        store.articles.replace(matched.withColumns(columns).drop("fresh").unionByName(inserted))
+
+
+def _judge_linked(fetches: DataFrame, new_links: Sized, site: Site) -> DataFrame:
+    """Parse the fetches of the given links where they lie, so that no accepted page's html is shuffled.
+
+    Links too many to broadcast are stood in for by a screen of bounded size, and only the parsed records are joined.
+    """
+    if fits_broadcast(new_links):
+        return articles.judge_fetches(lookup(fetches, new_links, "url", "left_semi"), site)
+    parsed = materialize(articles.judge_fetches(sketches.maybe_among(fetches, new_links), site))
+    return lookup(parsed.frame, new_links, "url", "left_semi")
 
 
-def _as_new_articles(records: DataFrame, stored: DataFrame) -> DataFrame:
-    return with_new_ids(records, "news_id", ["url"], stored).withColumn("is_analyzed", F.lit(False))
+def _as_new_articles(records: DataFrame, store: NewsStore) -> DataFrame:
+    return with_new_ids(records, "news_id", ["url"], store.greatest_news_id()).withColumn("is_analyzed", F.lit(False))

@@ -1,43 +1,30 @@
-"""Topics, clusters and a comment model.
-
-Each job publishes its model and returns its verdict on every article. The models are of bounded
-size: the vocabulary is capped, and the comment model hashes its words.
-"""
+"""Topics, clusters and a comment model: fitting and publishing them, one by one or as a set, and applying them."""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.functions.vectors import is_nonzero, unit_length
-from newsloom.operators import terms, topics
+from newsloom.operators import clusters, comments, embedding, terms, topics
 from newsloom.operators.topics import TopicModel
+from newsloom.sources import models
 from newsloom.sources.batches import publish, publish_table, published
-from newsloom.sources.scratch import Sized, materialize, measure
+from newsloom.sources.scratch import Sized, materialize, measure, scratch_scope
 
 TEST_PERIOD_START = "2024-04-01"
 
 
 def learn_topics(news: DataFrame, stop: Sized, path: str, k: int = 12, seed: int = 42) -> DataFrame:
     """Learn `k` topics, publish them with their ten weightiest terms, and give each article its mix."""
-    spark = news.sparkSession
-    vocabulary = topics.numbered_terms(terms.fit_vocabulary(news, stop))
-    bags = materialize(topics.term_bags(news, vocabulary)).frame
-    model = topics.fit(bags, vocabulary, k, seed=seed)
-    with publish(spark, path) as folder:
-        model.as_table().write.parquet(f"{folder}/topics")
-        topics.top_terms(spark.read.parquet(f"{folder}/topics")).write.parquet(f"{folder}/top_terms")
+    model, bags = _fit_topics(news, stop, k, seed)
+    with publish(news.sparkSession, path) as folder:
+        models.save_topics(model, folder)
     return model.mixes(bags)
 
 
 def load_topics(spark: SparkSession, path: str) -> TopicModel:
     """Load the topic model that was published last under `path`."""
-    return TopicModel.from_table(measure(spark.read.parquet(f"{published(spark, path)}/topics")))
+    return models.load_topics(spark, published(spark, path))
 
 
 def cluster_articles(vectors: DataFrame, path: str, k: int = 12, iterations: int = 30, seed: int = 42) -> DataFrame:
@@ -45,59 +32,62 @@ def cluster_articles(vectors: DataFrame, path: str, k: int = 12, iterations: int
 
     `distance` is the squared distance of an article's unit vector from the mean of its cluster.
     """
-    points = materialize(
-        vectors.where(is_nonzero("vector")).select("news_id", unit_length("vector").alias("vector")),
-        dimensions="coalesce(max(size(vector)), 1)",
-        varied="min(xxhash64(vector)) < max(xxhash64(vector))",
-    )
-    assigned = points.frame.withColumn("cluster", F.lit(0))
-    if points.totals["varied"]:
-        featured = points.frame.withColumn("features", array_to_vector("vector"))
-        k_means = KMeans(k=k, maxIter=iterations, tol=1e-3, seed=seed, predictionCol="cluster")
-        assigned = k_means.fit(featured).transform(featured)
-    mean = ", ".join(f"avg(vector[{axis}])" for axis in range(points.totals["dimensions"]))
-    centres = publish_table(
-        assigned.groupBy("cluster").agg(F.expr(f"array({mean}) AS centre"), F.expr("count(*) AS articles")), path
-    )
-    distance = "aggregate(zip_with(vector, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
-    return assigned.join(F.broadcast(centres), "cluster").selectExpr("news_id", "cluster", f"{distance} AS distance")
-
-
-def predict_comments(
-    news: DataFrame, stop: Sized, path: str, test_from: str = TEST_PERIOD_START, shrinkage: float = 10.0
-) -> DataFrame:
-    """Predict ln(1 + comments) from which words an article has, by ridge regression on earlier articles.
-
-    Articles from `test_from` on, and undated ones, are held out. `shrinkage` is the penalty on the
-    summed squared error, so its pull fades as the archive grows.
+    assigned, centres = clusters.fit(vectors, k, iterations, seed)
+    placed = assigned.join(F.broadcast(publish_table(centres, path)), "cluster")
+    return placed.selectExpr("news_id", "cluster", f"{clusters.squared_distance('vector', 'centre')} AS distance")
+
+
+def predict_comments(news: DataFrame, stop: Sized, path: str, test_from: str = TEST_PERIOD_START) -> DataFrame:
+    """Publish and apply a model of ln(1 + comments). Undated articles and those from `test_from` on are held out."""
+    is_test = F.col("published_at").isNull() | (F.to_date("published_at") >= test_from)
+    model = comments.fit(news.where(~is_test), stop)
+    with publish(news.sparkSession, path) as folder:
+        models.save_comment_model(model, folder)
+    labelled = news.select("news_id", is_test.alias("is_test"), F.expr(comments.TARGET).alias("target"))
+    return labelled.join(model.predict(news, stop), "news_id")
+
+
+def publish_article_models(news: DataFrame, stop: Sized, word_vectors: DataFrame, path: str, k: int = 12) -> str:
+    """Fit all three models and publish them in one step, with the stop words and word vectors that they rest on.
+
+    Returns the folder. A stop on the way leaves the set that was published before in use.
     """
-    labelled = news.select(
-        "*",
-        (F.col("published_at").isNull() | (F.to_date("published_at") >= test_from)).alias("is_test"),
-        F.expr("if(comment_count >= 0, ln(1D + comment_count), NULL) AS target"),
-    )
-    documents = materialize(
-        terms.tokenize(labelled, stop, keep=["is_test", "target"]).drop("words"),
-        training="count_if(target IS NOT NULL AND NOT is_test)",
-    )
-    result = ["news_id", "is_test", "target", "predicted"]
-    if not documents.totals["training"]:
-        return documents.frame.withColumn("predicted", F.lit(None).cast("double")).select(*result)
-
-    featurize = [
-        HashingTF(inputCol="filtered", outputCol="present", numFeatures=1 << 16, binary=True),
-        Normalizer(inputCol="present", outputCol="features"),
+    with scratch_scope(news.sparkSession), publish(news.sparkSession, path) as folder:
+        stop.frame.write.parquet(f"{folder}/stop_list")
+        word_vectors.select("word", "vector").write.parquet(f"{folder}/imported_vectors")
+        models.save_topics(_fit_topics(news, stop, k)[0], folder)
+        clusters.fit(_mean_vectors(news, word_vectors), k)[1].write.parquet(f"{folder}/centres")
+        models.save_comment_model(comments.fit(news, stop), folder)
+    return folder
+
+
+def apply_article_models(news: DataFrame, path: str, output: str) -> DataFrame:
+    """Judge articles by the set that was published last under `path`, and publish the result under `output`.
+
+    Gives each news_id its topic, cluster, centre, distance and predicted, which are null where a model
+    has nothing to go by. Nothing is refitted, and a missing or unreadable model is an error.
+    """
+    spark, folder = news.sparkSession, published(news.sparkSession, path)
+    stop = measure(spark.read.parquet(f"{folder}/stop_list"))
+    topic_model = models.load_topics(spark, folder)
+    vectors = _mean_vectors(news, spark.read.parquet(f"{folder}/imported_vectors"))
+    verdicts = [
+        topic_model.mixes(topics.term_bags(news, topic_model.vocabulary)).drop("shares"),
+        clusters.nearest_centres(vectors, spark.read.parquet(f"{folder}/centres")),
+        models.load_comment_model(spark, folder).predict(news, stop),
     ]
-    ridge = LinearRegression(
-        labelCol="target",
-        predictionCol="predicted",
-        regParam=shrinkage / documents.totals["training"],
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
-    )
-    training = PipelineModel(featurize).transform(documents.frame.where("target IS NOT NULL AND NOT is_test"))
-    model = PipelineModel([*featurize, ridge.fit(training)])
-    with publish(news.sparkSession, path) as folder:
-        model.save(folder)
-    return model.transform(documents.frame).select(*result)
+    judged = news.select("news_id")
+    for verdict in verdicts:
+        judged = judged.join(verdict, "news_id", "left")
+    return publish_table(judged, output)
+
+
+def _fit_topics(news: DataFrame, stop: Sized, k: int, seed: int = 42) -> tuple[TopicModel, DataFrame]:
+    vocabulary = topics.numbered_terms(terms.fit_vocabulary(news, stop))
+    bags = materialize(topics.term_bags(news, vocabulary)).frame
+    return topics.fit(bags, vocabulary, k, seed=seed), bags
+
+
+def _mean_vectors(news: DataFrame, word_vectors: DataFrame) -> DataFrame:
+    dimensions = word_vectors.selectExpr("coalesce(max(size(vector)), 1)").first()[0]
+    return embedding.document_vectors(news, word_vectors, dimensions)

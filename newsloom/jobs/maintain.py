@@ -1,13 +1,16 @@
-"""Upkeep of stored tables: repair, compaction, and catching up with a changed dictionary."""
+"""Upkeep of stored tables: corrections, repair, compaction, and catching up with a changed dictionary."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.jobs import analyze, ingest
 from newsloom.operators import housekeeping, mentions
 from newsloom.operators.joins import lookup
 from newsloom.operators.phrases import PhraseIndex, split_sentences, with_tokens
+from newsloom.operators.tone import ToneModel
+from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources.batches import BatchTable
 from newsloom.sources.scratch import materialize, scratch_scope
 from newsloom.sources.store import NewsStore
@@ -16,6 +19,22 @@ MENTION = ["news_id", "sent_no", "pos", "n_tokens", "kind", "entity"]
 _MENTION_CHANGES = "news_id bigint, sent_no int, pos int, n_tokens int, kind string, entity string, sign bigint"
 
 
+def carry_corrections(
+    store: NewsStore, fetches: DataFrame, index: PhraseIndex, model: ToneModel, site: Site = DEFAULT_SITE
+) -> int:
+    """Take over edits of articles: withdraw what the old texts said, then extract and score the new ones.
+
+    What was pending is extracted first, so that the withdrawn sentences record all that was once said.
+    Returns an id above which lie exactly the sentences that were extracted after the merge.
+    """
+    analyze.extract_pending(store, index)
+    ingest.upsert_latest(store, fetches, site)
+    last_earlier_id = store.sentence_rows.greatest_id()
+    analyze.extract_pending(store, index)
+    analyze.score_pending(store, model)
+    return last_earlier_id
+
+
 def repair_sentences(store: NewsStore) -> None:
     """Move orphaned, unfinished and repeated sentences to the quarantine, with their verdicts.
 
@@ -34,8 +53,8 @@ def compact_store(store: NewsStore) -> None:
     """Fold the ledgers into the rows, and the many small batches of a polling job into one."""
     store.articles.replace(store.news())
     store.sentence_rows.replace(store.sentences())
-    store.rejects.compact()
-    store.quarantine.compact()
+    for table in (store.withdrawn, store.rejects, store.quarantine):
+        table.compact()
 
 
 class MentionArchive:

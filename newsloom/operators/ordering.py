@@ -39,13 +39,12 @@ def with_sessions(stretches: DataFrame, keys: Sequence[str], start: str, end: st
     return marked.selectExpr(*stretches.columns, f"{session} AS session")
 
 
-def with_new_ids(rows: DataFrame, column: str, unique_key: Sequence[str], taken: DataFrame) -> DataFrame:
-    """Give rows distinct ids above all values of `column` in `taken`.
+def with_new_ids(rows: DataFrame, column: str, unique_key: Sequence[str], floor: int) -> DataFrame:
+    """Give rows distinct ids above `floor`.
 
     Rows are counted within hashed lanes, so the ids need no global order and a retried task
     assigns the same ones.
     """
-    floor = taken.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*unique_key), F.lit(ID_LANES)))
     place = F.row_number().over(Window.partitionBy("_lane").orderBy(*unique_key)).cast("bigint")
     numbered = laned.withColumn(column, place * ID_LANES + F.col("_lane")).drop("_lane")

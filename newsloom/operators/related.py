@@ -8,12 +8,16 @@ as the archive grows. Cosines are computed exactly, so every reported similarity
 In a crowd of near-copies, the best neighbours of almost everyone are the same few central texts,
 and splitting parts most members from them. A second pass therefore shows each crowd's most
 popular members to all of its members.
+
+The number of bands and the size of buckets only set the effort of one sweep. Pairs near the
+threshold, and pairs in crowds, need more. So the recall is measured after each sweep, and sweeps
+with fresh draws are added until it is what was asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,39 +29,92 @@ from newsloom.functions.common import carried
 from newsloom.functions.vectors import best_columns, from_matrix, hashed_uniforms
 from newsloom.operators.joins import lookup, shuffle_partitions
 from newsloom.operators.ordering import top_per_group
+from newsloom.operators.recall import Similarities, Yardstick
 from newsloom.sources.scratch import Sized, materialize
 
 BANDS = 32
 BUCKET_SIZE = 256
+RECALL = 0.9
 
 _DRAWS_PER_BAND = 2
 _SEATS_PER_TEXT = 3
+# Where too few probes have any neighbour to be sure, this many bands find 90% of the pairs at a
+# cosine of 0.5 even if each of the two texts stresses what the other barely says.
+_BANDS_WITHOUT_PROOF = 128
 # The cosine of two articles that differ only in terms which no other article has.
 _SHARED_MASS = "aggregate(entries.weight, 0D, (total, weight) -> total + weight * weight)"
 
 
 def related_articles(
-    weights: DataFrame, k: int = 5, at_least: float = 0.5, bands: int = BANDS, bucket_size: int = BUCKET_SIZE
+    weights: DataFrame,
+    k: int = 5,
+    at_least: float = 0.5,
+    recall: float = RECALL,
+    bands: int = BANDS,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Give each article of `terms.weigh` up to `k` others with a cosine of `at_least`, best first."""
-    articles = materialize(_unit_vectors(weights)).frame
-    texts = materialize(_distinct_texts(articles, k, bands)).frame
-
-    def compared(memberships: DataFrame) -> DataFrame:
-        return _compare_within_buckets(memberships, texts, k, at_least)
+    articles = materialize(_unit_vectors(weights))
+    texts = materialize(_distinct_texts(articles.frame, k)).frame
+    vectors = articles.bounding(articles.frame.selectExpr("news_id AS id", "entries"))
+    yardstick = Yardstick.of(vectors, _cosines_with, k, at_least)
 
-    memberships, crowds = _buckets(texts, bands, bucket_size)
-    among_copies = texts.where(f"size(copies) > 1 AND {_SHARED_MASS} >= {at_least}").selectExpr(
+    known = texts.where(f"size(copies) > 1 AND {_SHARED_MASS} >= {at_least}").selectExpr(
         "text_key", "explode(copies) AS other_id", f"{_SHARED_MASS} AS similarity"
     )
-    shortlists = _shortlists(compared(memberships).union(among_copies), k)
+    for sweep in count():
+        shortlists = _sweep(texts, known, sweep, k, at_least, bands, bucket_size)
+        offered = lookup(articles.frame.select("news_id", "text_key"), shortlists, "text_key")
+        best = top_per_group(offered.where("other_id != news_id"), ["news_id"], [F.desc("similarity"), "other_id"], k)
+        measured = yardstick.measure(best.withColumnRenamed("news_id", "id"))
+        thorough = (sweep + 1) * bands >= _BANDS_WITHOUT_PROOF
+        if measured.surely >= recall or (thorough and measured.share >= (1 + recall) / 2):
+            return best.select("news_id", "other_id", "similarity")
+        known = shortlists.frame
+
+
+def _sweep(
+    texts: DataFrame, known: DataFrame, sweep: int, k: int, at_least: float, bands: int, bucket_size: int
+) -> Sized:
+    """Bucket the texts by draws of this sweep's own, and merge what is found there into the `known` shortlists."""
+    draws = range(sweep * bands * _DRAWS_PER_BAND, (sweep + 1) * bands * _DRAWS_PER_BAND)
+    signature = F.arrow_udf(lambda entries: _signatures(entries, draws), "array<int>")
+    signed = materialize(texts.select("text_id", signature("entries").alias("signature")))
+
+    def merged(memberships: DataFrame, earlier: DataFrame) -> Sized:
+        return _shortlists(_compare_within_buckets(memberships, texts, k, at_least).union(earlier), k)
+
+    memberships, crowds = _buckets(signed.frame, bands, bucket_size)
+    shortlists = merged(memberships, known)
     if crowds is not None:
-        audiences = _with_delegates(crowds, shortlists.frame, bucket_size)
-        shortlists = _shortlists(compared(audiences).union(shortlists.frame), k)
+        first_pass = shortlists
+        shortlists = merged(_with_delegates(crowds, first_pass.frame, bucket_size), first_pass.frame)
+        first_pass.release()
+    signed.release()
+    return shortlists
+
+
+def _cosines_with(probes: pa.RecordBatch) -> Similarities:
+    """Index the probes by term, to multiply them with any batch of vectors."""
 
-    offered = lookup(articles.select("news_id", "text_key"), shortlists, "text_key").where("other_id != news_id")
-    best = top_per_group(offered, ["news_id"], [F.desc("similarity"), "other_id"], k)
-    return best.select("news_id", "other_id", "similarity")
+    def cells(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        flat = rows["entries"].flatten()
+        owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["entries"]).to_numpy())
+        return owners, flat.field("term").to_numpy(), flat.field("weight").to_numpy()
+
+    order = np.argsort(cells(probes)[1])
+    holders, listed_terms, listed_weights = (column[order] for column in cells(probes))
+
+    def cosines(rows: pa.RecordBatch) -> np.ndarray:
+        owners, terms, weights = cells(rows)
+        starts = np.searchsorted(listed_terms, terms)
+        sizes = np.searchsorted(listed_terms, terms, "right") - starts
+        matches = np.arange(sizes.sum()) + np.repeat(starts + sizes - np.cumsum(sizes), sizes)
+        places = holders[matches] * len(rows) + np.repeat(owners, sizes)
+        products = listed_weights[matches] * np.repeat(weights, sizes)
+        return np.bincount(places, products, len(probes) * len(rows)).reshape(len(probes), -1)
+
+    return cosines
 
 
 def _unit_vectors(weights: DataFrame) -> DataFrame:
@@ -73,30 +130,28 @@ def _unit_vectors(weights: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_texts(articles: DataFrame, k: int, bands: int) -> DataFrame:
-    """Keep one row per vector, with its `signature`. Any k + 1 of its `copies` can stand for all as neighbours."""
-    signature = F.arrow_udf(lambda entries: _signatures(entries, bands * _DRAWS_PER_BAND), "array<int>")
+def _distinct_texts(articles: DataFrame, k: int) -> DataFrame:
+    """Keep one row per vector. Any k + 1 of its `copies` can stand for all as neighbours."""
     return (
         top_per_group(articles.where("size(entries) > 0"), ["text_key"], ["news_id"], k + 1)
         .groupBy("text_key")
         .agg(F.expr("min(news_id) AS text_id"), F.expr("collect_list(news_id) AS copies"), carried("entries"))
-        .withColumn("signature", signature("entries"))
     )
 
 
-def _signatures(entries: pa.ListArray, draws: int) -> pa.ListArray:
+def _signatures(entries: pa.ListArray, draws: range) -> pa.ListArray:
     """Race each vector's terms with exponential clocks, and keep a hash of each race's winner."""
     flat = entries.flatten()
     terms, slots = np.unique(flat.field("term").to_numpy(), return_inverse=True)
     slowness = (flat.field("weight").to_numpy() ** -2).astype(np.float32)
     names = terms[slots] & 0x7FFFFFFF
     starts = entries.offsets.to_numpy()[:-1] - entries.offsets[0].as_py()
-    winners = np.empty((len(entries), draws), np.int32)
-    for draw in range(draws):
+    winners = np.empty((len(entries), len(draws)), np.int32)
+    for place, draw in enumerate(draws):
         times = -np.log(hashed_uniforms(terms, draw)).astype(np.float32)[slots] * slowness
         # Positive floats sort like their bits, so the least packed number names the first to finish.
         packed = (times.view(np.int32).astype(np.int64) << 32) | names
-        winners[:, draw] = np.minimum.reduceat(packed, starts) & 0x7FFFFFFF
+        winners[:, place] = np.minimum.reduceat(packed, starts) & 0x7FFFFFFF
     return from_matrix(winners)
 
 

@@ -18,6 +18,7 @@ MERGE_LANES = 256
 # With four urls to a 64-bit block and six bits to a url, about 1 unknown url in 250 looks stored.
 URLS_PER_BLOCK = 4
 BITS_PER_URL = 6
+BROADCAST_BLOCKS = 1 << 22
 BLOCKS_PER_FILE = 1 << 20
 
 _LANE = f"pmod(spark_partition_id(), {MERGE_LANES}) AS lane"
@@ -84,6 +85,14 @@ def screen_urls(urls: DataFrame, screen: DataFrame) -> DataFrame:
     return probed.selectExpr(*urls.columns, "(bits & marks) <=> marks AS maybe_stored")
 
 
+def maybe_among(rows: DataFrame, urls: Sized) -> DataFrame:
+    """Drop, without a shuffle, most rows whose url is not listed. A longer list only lets more of them through."""
+    blocks = min(math.ceil((urls.rows + 1) / URLS_PER_BLOCK), BROADCAST_BLOCKS)
+    screen = urls.frame.select(*_block_and_marks(blocks)).groupBy("block").agg(F.bit_or("marks").alias("bits"))
+    probed = rows.select("*", *_block_and_marks(blocks)).join(F.broadcast(screen), "block")
+    return probed.where("(bits & marks) = marks").select(*rows.columns)
+
+
 def _block_and_marks(blocks: int) -> list[Column]:
     marks = " | ".join(
         f"shiftleft(1L, int(shiftright(xxhash64(1, url), {6 * mark}) & 63))" for mark in range(BITS_PER_URL)

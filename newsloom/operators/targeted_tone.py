@@ -1,92 +1,110 @@
 """The tone aimed at each mention, where one sentence praises one person and blames another.
 
-A sentence is cut into clauses at punctuation and before words such as "but". Each clause that names
-someone gathers the nameless clauses around it, on its own side of any "but". Only that context is
-scored, and without the names, so that nobody's reputation colours the result.
+The words between two mentions are divided between them: at a word such as "but", else at
+punctuation, else at "and", and else by the sentence's word order. Names that are only listed
+together share their words. Each context is scored with its nearer words counting more, and without
+the names, so that nobody's reputation colours the result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from newsloom.functions import text
 from newsloom.functions.common import carried
 from newsloom.operators import mentions, tone
+from newsloom.operators.joins import word_lookup
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex
 from newsloom.operators.tone import ToneModel
 from newsloom.sources.scratch import materialize
 
-# Russian conjunctions that set one statement against another.
+# Russian conjunctions that set one statement against another, and those that only join.
 CONTRASTS = ("а", "но", "зато", "однако", "хотя")
+JOINERS = ("и", "да", "или")
 
-_CONTRAST = rf"(?iu:{'|'.join(CONTRASTS)})[\s,]"
-_BOUNDARY = rf"(?<=[,;:—–])|\s(?={_CONTRAST})"
-_IN_SENTENCE = "PARTITION BY news_id, sent_no"
+CLAUSE_MARKS = ",;:—–"
 
+# A word counts in full up to this many tokens from the name, and beyond that inversely to its distance.
+FULL_WEIGHT_DISTANCE = 4
 
-def tone_toward_mentions(news: DataFrame, index: PhraseIndex, model: ToneModel) -> DataFrame:
-    """Give each dictionary mention its `context`, that context's best `label`, and its positive and negative score."""
-    keys, keep = [*SENTENCE_KEY, "passage"], ["context", "named"]
-    scored = tone.with_verdict(model.score(_passages(_clauses(news, index)), keys, "context", keep))
-    return scored.select(*SENTENCE_KEY, F.inline("named"), "context", "label", "positive", "negative").drop("n_tokens")
+_PASSAGES = (
+    "news_id bigint, sent_no int, passage int, words array<struct<word: string, distance: int>>, "
+    "named array<struct<pos: int, kind: string, entity: string>>"
+)
+
+
+@dataclass
+class _Cast:
+    """Mentions that stand together, from token `start` up to `end`."""
 
+    start: int
+    end: int
+    named: list[dict]
 
-def _clauses(news: DataFrame, index: PhraseIndex) -> DataFrame:
-    """Give the clauses of the sentences with mentions: their `tokens`, `start`, `side` and who is `named`."""
+
+def tone_toward_mentions(news: DataFrame, index: PhraseIndex, model: ToneModel) -> DataFrame:
+    """Give each dictionary mention its `context`, that context's best `label`, and its positive and negative score."""
     mention = "if(kind IS NULL, NULL, struct(pos, n_tokens, kind, entity))"
     spans = mentions.find_spans(news, index, sentence=True).groupBy(*SENTENCE_KEY)
-    gathered = spans.agg(carried("sentence"), F.expr(f"collect_list({mention}) AS named"))
-    sentences = materialize(gathered.where("size(named) > 0")).frame
-    clauses = (
-        sentences.select(*SENTENCE_KEY, F.posexplode(F.split("sentence", _BOUNDARY)).alias("clause_no", "clause"))
-        .withColumns({"tokens": text.tokens("clause"), "turns": F.col("clause").rlike(rf"^\s*{_CONTRAST}")})
-        .where("size(tokens) > 0")
-        .selectExpr(
-            *SENTENCE_KEY,
-            "tokens",
-            f"int(sum(size(tokens)) OVER ({_IN_SENTENCE} ORDER BY clause_no) - size(tokens)) AS pos",
-            f"count_if(turns) OVER ({_IN_SENTENCE} ORDER BY clause_no) AS side",
-        )
-    )
-    both = clauses.unionByName(sentences.select(*SENTENCE_KEY, F.inline("named")), allowMissingColumns=True)
-    so_far = f"OVER ({_IN_SENTENCE} ORDER BY pos)"
-    return (
-        both.selectExpr(
-            "*", f"max(if(kind IS NULL, pos, NULL)) {so_far} AS start", f"max(pos + n_tokens) {so_far} AS names_end"
-        )
-        .groupBy(*SENTENCE_KEY, "start")
-        .agg(
-            carried("tokens"),
-            F.expr("max(side) AS side"),
-            F.expr(f"collect_list({mention}) AS named"),
-            # A name with a comma in it runs on into the next clause.
-            F.expr("max(if(kind IS NULL, greatest(names_end - start, 0), 0)) AS run_on"),
-        )
+    gathered = spans.agg(carried("sentence"), F.expr(f"sort_array(collect_list({mention})) AS named"))
+    sentences = gathered.where("size(named) > 0").select(
+        *SENTENCE_KEY, "named", text.tokens("sentence").alias("tokens"), F.split("sentence", text.TOKEN).alias("gaps")
     )
+    passages = materialize(_passages(sentences)).frame
 
+    keys = [*SENTENCE_KEY, "passage"]
+    words = passages.select(*keys, F.inline_outer("words"))
+    weighed = word_lookup(words.withColumn("token", F.explode_outer(model.features.cut("word"))), model.tokens, "token")
+    nearness = f"least({FULL_WEIGHT_DISTANCE} / distance, 1)"
+    weighed = weighed.withColumn("weights", F.expr(f"transform(weights, weight -> weight * {nearness})"))
+    scored = tone.with_verdict(tone.posterior(weighed, keys, model.labels, tone.literal_array(model.priors, "double")))
+    context = F.expr("array_join(words.word, ' ') AS context")
+    judged = passages.join(scored, keys)
+    return judged.select(*SENTENCE_KEY, F.inline("named"), context, "label", "positive", "negative")
 
-def _passages(clauses: DataFrame) -> DataFrame:
-    """Join clauses into one passage for each clause that names anyone."""
-    in_names = "flatten(transform(named, one -> sequence(one.pos - start, one.pos - start + one.n_tokens - 1)))"
-    free = f"array_except(sequence(0, size(tokens) - 1), {in_names})"
-    on_side = f"count_if(size(named) > 0) OVER ({_IN_SENTENCE}, side"
-    opens = f"""
-        (start = min(start) OVER ({_IN_SENTENCE}, side) AND {on_side}) > 0)
-        OR (size(named) > 0 AND {on_side} ORDER BY start) > 1)
-    """
-    return (
-        clauses.selectExpr(
-            *SENTENCE_KEY,
-            "start",
-            "named",
-            f"transform(filter({free}, place -> place >= run_on), place -> tokens[place]) AS words",
-            f"{opens} AS opens",
-        )
-        .selectExpr("*", f"greatest(1, count_if(opens) OVER ({_IN_SENTENCE} ORDER BY start)) AS passage")
-        .groupBy(*SENTENCE_KEY, "passage")
-        .agg(
-            F.expr("array_join(flatten(sort_array(collect_list(struct(start, words))).words), ' ') AS context"),
-            F.expr("flatten(collect_list(named)) AS named"),
-        )
-    )
+
+def _passages(sentences: DataFrame) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(_PASSAGES))
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([row for one in batch.to_pylist() for row in _divide(**one)], schema)
+
+    return sentences.mapInArrow(divide, _PASSAGES)
+
+
+def _divide(news_id: int, sent_no: int, named: list[dict], tokens: list[str], gaps: list[str]) -> Iterator[dict]:
+    """Give each cast of a sentence its stretch of the words. `gaps[n]` stands before token n."""
+    casts: list[_Cast] = []
+    for one in named:
+        if not casts or any(token.lower() not in JOINERS for token in tokens[casts[-1].end : one["pos"]]):
+            casts.append(_Cast(one["pos"], one["pos"], []))
+        casts[-1].end = max(casts[-1].end, one["pos"] + one["n_tokens"])
+        casts[-1].named.append(one)
+
+    # If words stand before the first name and none after the last, then words go with the name that follows them.
+    leading, trailing = casts[0].start, len(tokens) - casts[-1].end
+    share = (trailing + 0.1) / (leading + trailing + 0.2)
+
+    def border(one: _Cast, other: _Cast) -> int:
+        expected = one.end + share * (other.start - one.end)
+
+        def merit(place: int) -> tuple:
+            word, is_marked = tokens[place].lower(), any(mark in gaps[place] for mark in CLAUSE_MARKS)
+            return word in CONTRASTS, is_marked, word in JOINERS, -abs(place - expected)
+
+        return max(range(one.end, other.start + 1), key=merit)
+
+    borders = [0, *(border(*pair) for pair in pairwise(casts)), len(tokens)]
+    for passage, (cast, (first, last)) in enumerate(zip(casts, pairwise(borders))):
+        places = [*range(first, cast.start), *range(cast.end, last)]
+        words = [{"word": tokens[place], "distance": max(cast.start - place, place + 1 - cast.end)} for place in places]
+        yield {"news_id": news_id, "sent_no": sent_no, "passage": passage, "words": words, "named": cast.named}

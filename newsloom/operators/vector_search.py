@@ -2,8 +2,9 @@
 
 A k-means tree cuts the space into cells of about equal size. Each point first searches its own
 cell. The distance to its k-th neighbour there then decides which other cells it must visit: those
-whose border is nearer than `reach` times that distance. With a reach of 1 the result is exact. The
-default gives up a few neighbours in a hundred for a small fraction of the visits.
+whose border is nearer than `reach` times that distance. With a reach of 1 the result is exact, and
+a shorter one gives up a few neighbours for a small fraction of the visits. How many it gives up is
+measured on every run, and the reach grows until the recall is what was asked for.
 
 Equal vectors cannot be told apart by any tree, so an overfull cell is also split by hash into
 blocks. Copies find each other in their own block, at distance 0, and visit nothing.
@@ -25,10 +26,14 @@ from pyspark.sql import functions as F
 from newsloom.functions.vectors import best_columns, from_matrix, is_nonzero, to_matrix, unit_length
 from newsloom.operators.joins import DEFAULT_BROADCAST_BYTES, shuffle_partitions
 from newsloom.operators.ordering import top_per_group
+from newsloom.operators.recall import Similarities, Yardstick
 from newsloom.sources.scratch import Sized, materialize
 
 CELL_SIZE = 1000
 REACH = 0.4
+RECALL = 0.95
+
+_REACH_STEP = 0.15
 
 # The children of node n are numbered from n * _BRANCHES + 1; the root is 0.
 _BRANCHES = 256
@@ -71,7 +76,7 @@ class CellTree:
 
 
 def nearest_rows(
-    rows: DataFrame, key: str, k: int, reach: float = REACH, cell_size: int = CELL_SIZE
+    rows: DataFrame, key: str, k: int, reach: float = REACH, cell_size: int = CELL_SIZE, recall: float = RECALL
 ) -> DataFrame:
     """Give each row with a non-zero `vector` its `k` nearest others: `key`, other and similarity."""
     spark = rows.sparkSession
@@ -84,10 +89,24 @@ def nearest_rows(
     affordable_cells = DEFAULT_BROADCAST_BYTES // (16 * points.totals["dimensions"])
     cell_size = max(cell_size, points.rows // affordable_cells)
     tree = _grow_tree(points, cell_size).shared(spark)
+    yardstick = Yardstick.of(points.bounding(points.frame.select("id", "vector")), _cosines_with, k)
+    while True:
+        best = materialize(_search(points, tree, k, reach))
+        if reach >= 1 or yardstick.measure(best.frame).share >= recall:
+            return best.frame.withColumnRenamed("id", key)
+        best.release()
+        reach = min(reach + _REACH_STEP, 1)
+
+
+def _cosines_with(probes: pa.RecordBatch) -> Similarities:
+    directions = to_matrix(probes["vector"])
+    return lambda rows: directions @ to_matrix(rows["vector"]).T
+
 
+def _search(points: Sized, tree: Callable[[], CellTree], k: int, reach: float) -> DataFrame:
     id_type = points.frame.schema["id"].dataType.simpleString()
     pairs = f"id {id_type}, other {id_type}, similarity double"
-    tasks = shuffle_partitions(spark)
+    tasks = shuffle_partitions(points.frame.sparkSession)
 
     def search_home(block: pa.Table) -> pa.Table:
         return _search_home(block, tree(), k, reach)
@@ -98,8 +117,7 @@ def nearest_rows(
     by_block = _placed(points.frame, tree).repartition(tasks, "block").groupBy("block")
     traffic = by_block.applyInArrow(search_home, f"block bigint, id {id_type}, vector array<double>, bar double")
     queued = traffic.repartition(tasks, "block").sortWithinPartitions("block", F.isnotnull("bar"))
-    best = top_per_group(queued.mapInArrow(serve, pairs), ["id"], [F.desc("similarity"), "other"], k)
-    return best.select(F.col("id").alias(key), "other", "similarity")
+    return top_per_group(queued.mapInArrow(serve, pairs), ["id"], [F.desc("similarity"), "other"], k).drop("rank")
 
 
 def _grow_tree(points: Sized, cell_size: int) -> CellTree:

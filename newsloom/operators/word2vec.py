@@ -4,17 +4,18 @@ MLlib's `Word2Vec` holds every word and vector in one JVM, which cannot work for
 without a minimum count. Here the corpus is cut into shards of bounded size. In each epoch a shard
 is joined to the vectors of its own words and improves them by negative sampling (Mikolov et al.,
 2013); the shards' results are then averaged by word, weighted by the word's occurrences in each.
+Shards, and the order inside them, follow from `news_id`, so a seed gives the same vectors on any cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
@@ -23,8 +24,10 @@ from newsloom.operators.joins import lookup, shuffle_partitions
 from newsloom.sources.scratch import materialize
 
 WORDS_PER_SHARD = 1_000_000
+MIN_SHARDS = 8
 
-_SHARDS = "words array<string>, tokens binary, lengths binary"
+_CHARACTERS_PER_WORD = 7
+_SHARDS = "shard bigint, words array<string>, tokens binary, lengths binary"
 _UPDATES = "word string, occurrences bigint, state array<double>"
 _STEPS_PER_PASS = 64
 _MAX_WORDS_PER_STEP = 8192
@@ -46,15 +49,19 @@ class SkipGram:
 
 def fit(documents: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
     """Learn from the words of `text`, and give each `word` its `occurrences` and its `vector`."""
-    sequences = documents.select(text.words(F.col("text")).alias("words"))
-    encoded = sequences.mapInArrow(lambda batches: _encode(batches, settings.words_per_shard), _SHARDS)
-    shards = materialize(encoded.withColumn("shard", F.monotonically_increasing_id())).frame
+    characters = documents.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
+    count = max(MIN_SHARDS, math.ceil(characters / _CHARACTERS_PER_WORD / settings.words_per_shard))
+    dealt = _dealt(documents.selectExpr("news_id", "text", f"pmod(xxhash64(news_id), {count}) AS shard"))
+    sequences = dealt.select("task", "shard_no", "news_id", text.words(F.col("text")).alias("words"))
+    shards = materialize(sequences.groupBy("task", "shard_no").applyInArrow(_encode, _SHARDS)).frame
     slots = shards.selectExpr("shard", "posexplode(words) AS (slot, word)")
 
     # A word's state is its vector as a centre followed by its vector as a context.
     axes = range(2 * settings.dimensions)
     noise = ", ".join(f"hash(word, {settings.seed}, {axis}) / 2e10" for axis in axes)
-    mean = ", ".join(f"sum(state[{axis}] * occurrences) / sum(occurrences)" for axis in axes)
+    # Whole numbers add up alike in any order.
+    sums = (f"double(sum(cast(bigint(state[{axis}] * 1e8) * occurrences AS decimal(20))))" for axis in axes)
+    mean = ", ".join(f"{total} / 1e8 / sum(occurrences)" for total in sums)
     states = slots.selectExpr("*", f"array({noise}) AS state")
     for epoch in range(settings.epochs):
         updates = _train(shards.drop("words"), states, settings, epoch).groupBy("word")
@@ -75,17 +82,16 @@ def _train(shards: DataFrame, states: DataFrame, settings: SkipGram, epoch: int)
         state = _improve(to_matrix(words["state"]), tokens, lengths, settings, random)
         return pa.table({"word": words["word"], "occurrences": np.bincount(tokens), "state": from_matrix(state)})
 
-    return _by_shard(shards).cogroup(_by_shard(states)).applyInArrow(train, _UPDATES)
+    left, right = (_dealt(side).groupBy("task", "shard_no") for side in (shards, states))
+    return left.cogroup(right).applyInArrow(train, _UPDATES)
 
 
-def _by_shard(rows: DataFrame) -> GroupedData:
+def _dealt(rows: DataFrame) -> DataFrame:
     """Deal shards out in turn, since hashing a few large groups would leave some tasks with several."""
     tasks = shuffle_partitions(rows.sparkSession)
-    # The high bits of a shard's number are its input partition, and the low bits count within that.
-    task = f"int(pmod(shiftright(shard, 33) + (shard & 65535) * 7919, {tasks})) AS task"
     # Both sides of the cogroup come from one table; renaming keeps Spark from confusing their columns.
-    placed = rows.selectExpr("*", task).withColumnRenamed("shard", "shard_no")
-    return placed.repartitionById(tasks, "task").groupBy("task", "shard_no")
+    placed = rows.selectExpr("*", f"int(shard % {tasks}) AS task").withColumnRenamed("shard", "shard_no")
+    return placed.repartitionById(tasks, "task")
 
 
 def _improve(
@@ -128,26 +134,14 @@ class _AdaGrad:
         self.axes += summed * (self.learning_rate / np.sqrt(self.history))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], words_per_shard: int) -> Iterator[pa.RecordBatch]:
-    """Pack whole documents into shards: the distinct words, and the text as numbers into that list."""
-    held, size = [], 0
-    for batch in batches:
-        for start in range(0, len(batch), 64):
-            held.append(batch["words"].slice(start, 64))
-            size += len(held[-1].flatten())
-            if size >= words_per_shard:
-                yield _shard(pa.concat_arrays(held))
-                held, size = [], 0
-    if size:
-        yield _shard(pa.concat_arrays(held))
-
-
-def _shard(documents: pa.ListArray) -> pa.RecordBatch:
+def _encode(shard: pa.Table) -> pa.Table:
+    """Pack a shard's documents in id order: the distinct words, and the text as numbers into that list."""
+    documents = shard.sort_by("news_id")["words"].combine_chunks()
     coded = documents.flatten().dictionary_encode()
-    return pa.record_batch(
-        {
-            "words": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
-            "tokens": [coded.indices.to_numpy().tobytes()],
-            "lengths": [pc.list_value_length(documents).to_numpy().tobytes()],
-        }
-    )
+    packed = {
+        "shard": shard["shard_no"][:1],
+        "words": pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary),
+        "tokens": [coded.indices.to_numpy().tobytes()],
+        "lengths": [pc.list_value_length(documents).to_numpy().tobytes()],
+    }
+    return pa.table(packed).slice(0, min(len(coded), 1))

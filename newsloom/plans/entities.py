@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.jobs import maintain, reports
 from newsloom.operators import coverage, gazetteer, identities, landmarks, mentions, network, person_names, phrases
 from newsloom.plans.inputs import dictionary, news_texts, vocabulary
-from newsloom.sources.scratch import scratch_path
+from newsloom.sources.scratch import output_path
 from newsloom.sources.tables import load
 
 
@@ -34,7 +34,7 @@ def gazetteer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Spellings with equal stems are merged. A key is `ambiguous` if it stands for several entries,
     all of which a mention may then be credited to.
     """
-    return reports.check_gazetteer(load(spark, data_dir, "gazetteer"), scratch_path(spark, "unusable-entries"))
+    return reports.check_gazetteer(load(spark, data_dir, "gazetteer"), output_path(spark, "unusable-entries"))
 
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def gazetteer_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per changed mention. Only these changes are written to the archive.
     """
     news = news_texts(spark, data_dir)
-    archive = maintain.MentionArchive(spark, scratch_path(spark, "mentions"))
+    archive = maintain.MentionArchive(spark, output_path(spark, "mentions"))
     archive.rebuild(news, dictionary(spark, data_dir))
     additions = load(spark, data_dir, "gazetteer_additions")
     extended = load(spark, data_dir, "gazetteer").union(additions)

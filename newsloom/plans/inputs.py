@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.operators import gazetteer, links, terms, tone
 from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import ToneModel
-from newsloom.sources.scratch import Sized, scratch_path
+from newsloom.sources.scratch import Sized, output_path
 from newsloom.sources.store import NewsStore
 from newsloom.sources.tables import load
 
@@ -44,7 +44,7 @@ def fitted_tone_model(spark: SparkSession, data_dir: str) -> ToneModel:
 
 def copy_of_store(spark: SparkSession, data_dir: str, news: bool = False, sentences: bool = False) -> NewsStore:
     """Start a store in scratch space from the chosen tables, which themselves are never written to."""
-    store = NewsStore(spark, scratch_path(spark, "store"))
+    store = NewsStore(spark, output_path(spark, "store"))
     if news:
         store.import_news(load(spark, data_dir, "news", spread=True))
     if sentences:

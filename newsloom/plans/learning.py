@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.jobs import learn
 from newsloom.plans.inputs import news_texts, stop_list
 from newsloom.plans.vectors import document_vectors
-from newsloom.sources.scratch import scratch_path
+from newsloom.sources.scratch import output_path
+from newsloom.sources.tables import load
 
 
 def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     `shares` add up to 1, and `topic` is the place of the largest. Articles without terms have no
     row.
     """
-    return learn.learn_topics(news_texts(spark, data_dir), stop_list(spark, data_dir), scratch_path(spark, "topics"))
+    return learn.learn_topics(news_texts(spark, data_dir), stop_list(spark, data_dir), output_path(spark, "topics"))
 
 
 def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     `distance` is small for an article that is typical of its cluster. Articles without known words
     have no row.
     """
-    return learn.cluster_articles(document_vectors(spark, data_dir), scratch_path(spark, "centres"))
+    return learn.cluster_articles(document_vectors(spark, data_dir), output_path(spark, "centres"))
 
 
 def comment_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,4 +36,17 @@ def comment_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     how good the model is.
     """
     news = news_texts(spark, data_dir)
-    return learn.predict_comments(news, stop_list(spark, data_dir), scratch_path(spark, "comment-model"))
+    return learn.predict_comments(news, stop_list(spark, data_dir), output_path(spark, "comment-model"))
+
+
+def publish_article_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every article's topic, cluster and predicted discussion, by models published from the analyzed articles.
+
+    The models are applied as loaded from their saved copies. `is_new` marks the articles that they
+    never saw.
+    """
+    news, path = news_texts(spark, data_dir), output_path(spark, "article-models")
+    word_vectors = load(spark, data_dir, "imported_vectors")
+    learn.publish_article_models(news.where("is_analyzed"), stop_list(spark, data_dir), word_vectors, path)
+    judged = learn.apply_article_models(news, path, output_path(spark, "article-results"))
+    return news.selectExpr("news_id", "is_analyzed IS NOT TRUE AS is_new").join(judged, "news_id")

@@ -10,7 +10,7 @@ from newsloom.plans import inputs
 from newsloom.site_profile import ANY_SITE
 from newsloom.sources import page_files
 from newsloom.sources.batches import publish_table
-from newsloom.sources.scratch import scratch_path
+from newsloom.sources.scratch import output_path
 from newsloom.sources.tables import load
 
 
@@ -30,7 +30,7 @@ def link_status(spark: SparkSession, data_dir: str) -> DataFrame:
     compared exactly as written.
     """
     fetches, news = load(spark, data_dir, "article_pages"), load(spark, data_dir, "news")
-    return reports.write_fetch_list(inputs.polls(spark, data_dir), fetches, news, scratch_path(spark, "fetch-list"))
+    return reports.write_fetch_list(inputs.polls(spark, data_dir), fetches, news, output_path(spark, "fetch-list"))
 
 
 def listing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def known_url_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per link. `maybe_stored` is true for every stored url and for about 1 in 250 others, so
     a fetcher can skip the store for all the rest.
     """
-    screen = publish_table(sketches.url_screen(load(spark, data_dir, "news")), scratch_path(spark, "url-screen"))
+    screen = publish_table(sketches.url_screen(load(spark, data_dir, "news")), output_path(spark, "url-screen"))
     return sketches.screen_urls(links.sightings(inputs.polls(spark, data_dir)).select("url").distinct(), screen)
 
 
@@ -84,7 +84,7 @@ def article_records(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per fetch, with whatever could be read. `error` names the first missing part, and is
     null for an accepted fetch.
     """
-    return reports.write_article_records(_fetches(spark, data_dir), scratch_path(spark, "records"))
+    return reports.write_article_records(_fetches(spark, data_dir), output_path(spark, "records"))
 
 
 def parse_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def page_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per file, with the id from its name. Pages without content are not saved.
     """
-    folder = page_files.save_pages(load(spark, data_dir, "pages", spread=True), scratch_path(spark, "pages"))
+    folder = page_files.save_pages(load(spark, data_dir, "pages", spread=True), output_path(spark, "pages"))
     return page_files.read_pages(spark, folder)
 
 

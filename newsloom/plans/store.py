@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from newsloom.jobs import ingest, maintain, train
 from newsloom.jobs.stages import Locations, run_stages
 from newsloom.operators import housekeeping, tone
-from newsloom.plans.inputs import copy_of_store
+from newsloom.operators.joins import lookup
+from newsloom.plans.inputs import copy_of_store, dictionary, fitted_tone_model
 from newsloom.sources import json_export
-from newsloom.sources.scratch import scratch_path
+from newsloom.sources.scratch import measure, output_path
 from newsloom.sources.store import NewsStore
 from newsloom.sources.tables import load
 
@@ -79,6 +80,24 @@ def news_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def article_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences of the stored articles after their edits have been carried through.
+
+    `status` is `withdrawn` for what an edited article said before, `added` for what it says now, and
+    else `kept`. `label` is the best tone of the sentences that this run scored.
+    """
+    store = copy_of_store(spark, data_dir, news=True, sentences=True)
+    fetches, model = load(spark, data_dir, "article_pages", spread=True), fitted_tone_model(spark, data_dir)
+    last_earlier_id = maintain.carry_corrections(store, fetches, dictionary(spark, data_dir), model)
+    standing = store.sentences().selectExpr("*", f"if(sentence_id > {last_earlier_id}, 'added', 'kept') AS status")
+    sentences = standing.unionByName(store.withdrawn.read().withColumn("status", F.lit("withdrawn")))
+    of_old_articles = lookup(sentences, measure(load(spark, data_dir, "news").select("news_id")), "news_id", "left_semi")
+    labels = store.scores.read().selectExpr("sentence_id", "get(tonality, 0).label AS label")
+    old_id = "if(sent_no IS NULL, sentence_id, NULL) AS old_sentence_id"
+    labelled = of_old_articles.join(labels, "sentence_id", "left")
+    return labelled.selectExpr("news_id", "status", old_id, "sent_no", "kind", "sentence", "label")
+
+
 def sentence_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every stored sentence, read back from the repaired store and its quarantine.
 
@@ -106,7 +125,7 @@ def news_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     Every value comes back as it was, with the folder's `month`, which is `unknown` for undated
     articles.
     """
-    path = scratch_path(spark, "news-export")
+    path = output_path(spark, "news-export")
     json_export.export_news(load(spark, data_dir, "news"), path)
     return json_export.read_news_export(spark, path)
 
@@ -118,7 +137,7 @@ def _run(store: NewsStore, data_dir: str, *stages: str) -> None:
         listings=f"{data_dir}/listing_pages.parquet",
         pages=f"{data_dir}/article_pages.parquet",
         gazetteer=f"{data_dir}/gazetteer.parquet",
-        tone_model=scratch_path(spark, "tone-model"),
+        tone_model=output_path(spark, "tone-model"),
     )
     if "score" in stages:
         train.train_tone_model(load(spark, data_dir, "tone_examples", spread=True), locations.tone_model)

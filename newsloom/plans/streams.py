@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.operators import tone
 from newsloom.plans.inputs import copy_of_store, dictionary, fitted_tone_model, stop_list
-from newsloom.sources.scratch import scratch_path
+from newsloom.sources.scratch import output_path
 from newsloom.sources.tables import load
 from newsloom.streaming.base import StreamJob
 from newsloom.streaming.entity_streams import EpisodeStream, NegativeToneAlertStream, WindowStream
-from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream
-from newsloom.streaming.replay import replay
-from newsloom.streaming.store_streams import ExtractStream, IngestStream, ScoreStream
+from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream, UrlIndexStream
+from newsloom.streaming.replay import WAVES, replay
+from newsloom.streaming.store_streams import ExtractStream, IngestStream, MonitorStream, ScoreStream
 from newsloom.streaming.term_streams import DocFrequencyStream
 
 
@@ -26,6 +27,29 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.fetched_news().select("url", "fetch_id", "title", "published_at", "text", "comment_count")
 
 
+def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored article with its sentence counts and tone, after the monitor has run unattended.
+
+    Each batch of pages is ingested, extracted and scored in turn, while the store merges its batches
+    and frees the old ones. `old_news_id` is null for added articles, and `negative` adds up that score.
+    """
+    store = copy_of_store(spark, data_dir, news=True, sentences=True)
+    job = MonitorStream(store, dictionary(spark, data_dir), fitted_tone_model(spark, data_dir))
+    job.merge_width, job.free_after_seconds = 2, 0
+    _replay(job, data_dir, waves=4)
+    negative = "aggregate(tonality, 0D, (sum, entry) -> sum + if(entry.label = 'negative', nvl(entry.score, 0), 0))"
+    sentences = store.sentences().groupBy("news_id")
+    totals = sentences.agg(
+        F.expr("count_if(kind = 'person') AS n_person"),
+        F.expr("count_if(kind = 'place') AS n_place"),
+        F.expr("count_if(is_analyzed) AS n_scored"),
+        F.expr(f"sum(if(is_analyzed, {negative}, 0)) AS negative"),
+    )
+    counted = store.news().join(totals, "news_id", "left")
+    figures = [f"coalesce({name}, 0) AS {name}" for name in totals.columns[1:]]
+    return counted.selectExpr("url", "if(fetch_id IS NULL, news_id, NULL) AS old_news_id", "is_analyzed", *figures)
+
+
 def extract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person and place sentences of pending articles, extracted as they arrive.
 
@@ -51,17 +75,29 @@ def new_links_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A link is remembered for ever and across listings, so the fetcher gets it once.
     """
-    job = NewLinksStream(spark, scratch_path(spark, "stream"), load(spark, data_dir, "news"))
+    job = NewLinksStream(spark, output_path(spark, "stream"), load(spark, data_dir, "news"))
     _replay(job, data_dir)
     return job.result()
 
 
+def url_index_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each poll, how many of its links were stored by then, and which are still to fetch.
+
+    The answers are exact and come from an index of the stored urls. A link is requested by every
+    poll that shows it, until a good page of it has been fetched.
+    """
+    news = load(spark, data_dir, "news")
+    job = UrlIndexStream(spark, output_path(spark, "stream"), output_path(spark, "url-index"), news)
+    _replay(job, data_dir, in_time=True)
+    return job.result()
+
+
 def link_fetch_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listed links got a page within an hour, and how soon.
 
     One row per link. `page_fetch_id` and `lag_seconds` are null where the fetcher was too slow.
     """
-    job = FetchLagStream(spark, scratch_path(spark, "stream"))
+    job = FetchLagStream(spark, output_path(spark, "stream"))
     _replay(job, data_dir)
     return job.result()
 
@@ -71,7 +107,7 @@ def doc_frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per term ever seen; unlike the vocabulary, they are not capped.
     """
-    job = DocFrequencyStream(spark, scratch_path(spark, "stream"), stop_list(spark, data_dir))
+    job = DocFrequencyStream(spark, output_path(spark, "stream"), stop_list(spark, data_dir))
     _replay(job, data_dir)
     return job.result()
 
@@ -81,7 +117,7 @@ def entity_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A window starts at every midnight, so an article counts in seven, however late it arrives.
     """
-    job = WindowStream(spark, scratch_path(spark, "stream"), dictionary(spark, data_dir))
+    job = WindowStream(spark, output_path(spark, "stream"), dictionary(spark, data_dir))
     _replay(job, data_dir)
     return job.result()
 
@@ -91,7 +127,7 @@ def entity_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An episode ends with a pause of more than 48 hours. A late article can join two into one.
     """
-    job = EpisodeStream(spark, scratch_path(spark, "stream"), dictionary(spark, data_dir))
+    job = EpisodeStream(spark, output_path(spark, "stream"), dictionary(spark, data_dir))
     _replay(job, data_dir)
     return job.result()
 
@@ -102,10 +138,10 @@ def negative_tone_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     Each alert names the article that raised it, and the count that this article brought.
     """
     index, model = dictionary(spark, data_dir), fitted_tone_model(spark, data_dir)
-    job = NegativeToneAlertStream(spark, scratch_path(spark, "stream"), index, model)
+    job = NegativeToneAlertStream(spark, output_path(spark, "stream"), index, model)
     _replay(job, data_dir)
     return job.result()
 
 
-def _replay(job: StreamJob, data_dir: str) -> None:
-    replay(job, *(load(job.spark, data_dir, table, spread=True) for table in job.inputs))
+def _replay(job: StreamJob, data_dir: str, waves: int = WAVES, in_time: bool = False) -> None:
+    replay(job, *(load(job.spark, data_dir, table, spread=True) for table in job.inputs), waves=waves, in_time=in_time)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import train
-from newsloom.operators import related, sketches, terms
+from newsloom.operators import morphology, related, sketches, terms
+from newsloom.operators.joins import lookup
 from newsloom.plans.inputs import news_texts, stop_list, vocabulary
 from newsloom.sources import corpus, models
-from newsloom.sources.scratch import scratch_path
+from newsloom.sources.batches import published
+from newsloom.sources.scratch import materialize, output_path
 from newsloom.sources.tables import load
 
 
@@ -21,6 +23,15 @@ def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.tokenize(news_texts(spark, data_dir), stop_list(spark, data_dir))
 
 
+def word_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The possible lemmas, word classes, genders and cases of every word of the archive.
+
+    One row per word and reading. `source` tells whether it is from the lexicon, guessed from the
+    word's ending, or just the word itself.
+    """
+    return morphology.word_readings(news_texts(spark, data_dir), load(spark, data_dir, "word_forms"))
+
+
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent terms, numbered by frequency.
 
@@ -53,7 +64,7 @@ def tfidf_apply_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     out.
     """
     news = news_texts(spark, data_dir)
-    folder = train.train_vocabulary(news.where("is_analyzed"), stop_list(spark, data_dir), scratch_path(spark, "model"))
+    folder = train.train_vocabulary(news.where("is_analyzed"), stop_list(spark, data_dir), output_path(spark, "model"))
     weights = terms.weigh(news.where("is_analyzed IS NOT TRUE"), models.load_vocabulary(spark, folder))
     return weights.select("news_id", "term", "term_index", "tf", "tfidf")
 
@@ -78,8 +89,8 @@ def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five closely related articles for each article, by term weights.
 
-    `similarity` is the true cosine, and at least 0.5. The search is approximate and may miss a few
-    pairs.
+    `similarity` is the true cosine, and at least 0.5. The search is approximate, and goes on until
+    it is measured to miss fewer than a tenth of the pairs.
     """
     return related.related_articles(_weights(spark, data_dir))
 
@@ -107,9 +118,7 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Bodies follow each other in id order with nothing between them, so a line can run across
     articles.
     """
-    path = scratch_path(spark, "corpus")
-    corpus.export_corpus(load(spark, data_dir, "news"), path)
-    return corpus.read_corpus(spark, path)
+    return corpus.read_corpus(spark, _exported_corpus(spark, data_dir))
 
 
 def corpus_line_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +126,17 @@ def corpus_line_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per line and term. Empty lines count as documents.
     """
-    lines = corpus_lines(spark, data_dir)
-    weights = terms.weigh(lines, terms.fit_vocabulary(lines, stop_list(spark, data_dir)), key="line_no")
-    return weights.select("line_no", "term", "tf", "tfidf")
+    lines = corpus.Lines.of(spark, published(spark, _exported_corpus(spark, data_dir)))
+    counts = materialize(terms.word_counts_of_pieces(*lines.pieces(), key="line_no")).frame
+    known = terms.vocabulary_of(counts, lines.count, stop_list(spark, data_dir))
+    weighed = lookup(counts, known, "term", counts=known.frame.withColumnRenamed("doc_freq", "count"))
+    return weighed.selectExpr("line_no", "term", "tf", "tf * idf AS tfidf")
+
+
+def _exported_corpus(spark: SparkSession, data_dir: str) -> str:
+    path = output_path(spark, "corpus")
+    corpus.export_corpus(load(spark, data_dir, "news"), path)
+    return path
 
 
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:

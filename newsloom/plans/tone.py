@@ -8,7 +8,7 @@ from newsloom.jobs import train
 from newsloom.operators import targeted_tone, tone, tone_reports, tone_validation
 from newsloom.plans.inputs import dictionary, fitted_tone_model, news_texts
 from newsloom.sources import models
-from newsloom.sources.scratch import scratch_path
+from newsloom.sources.scratch import output_path
 from newsloom.sources.tables import load
 
 
@@ -17,7 +17,7 @@ def tone_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is multinomial naive Bayes with add-one smoothing; weights and priors are natural logarithms.
     """
-    folder = train.train_tone_model(_examples(spark, data_dir), scratch_path(spark, "tone-model"))
+    folder = train.train_tone_model(_examples(spark, data_dir), output_path(spark, "tone-model"))
     return models.load_tone_model(spark, folder).as_table()
 
 
@@ -45,7 +45,7 @@ def tone_subword_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     the four folds that it is not in.
     """
     examples = _examples(spark, data_dir)
-    train.train_tone_model(examples, scratch_path(spark, "subword-model"), tone.SUBWORDS)
+    train.train_tone_model(examples, output_path(spark, "subword-model"), tone.SUBWORDS)
     return tone_validation.held_out_predictions(examples, tone.SUBWORDS)
 
 
@@ -114,11 +114,11 @@ def comments_by_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     return tone_reports.comments_by_tone(news, casts)
 
 
-def tone_pretrained_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def tone_distilled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best labels of every stored sentence, by a copy of the outside model distilled from its scores.
 
-    No ready-made weights come with the library. This scores in the manner of the model that filled
-    the store, and only as well as it can be imitated.
+    This scores in the manner of the model that filled the store, and only as well as its words can
+    imitate that. It fails if no sentence has been scored yet.
     """
     sentences = _sentences(spark, data_dir)
     scored = tone_reports.distill(sentences).score(sentences, ["sentence_id"])
@@ -134,6 +134,16 @@ def tone_toward_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeted_tone.tone_toward_mentions(news_texts(spark, data_dir), index, model)
 
 
+def opinion_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tone that opinion columns aim at each person or place they name.
+
+    Columns often judge several in one sentence. The rows are those of `tone_toward_entity`, by `opinion_id`.
+    """
+    columns = load(spark, data_dir, "opinions", spread=True).withColumnRenamed("opinion_id", "news_id")
+    toned = targeted_tone.tone_toward_mentions(columns, dictionary(spark, data_dir), fitted_tone_model(spark, data_dir))
+    return toned.withColumnRenamed("news_id", "opinion_id")
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "tone_examples", spread=True)
 

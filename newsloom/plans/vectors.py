@@ -8,7 +8,7 @@ from newsloom.jobs import train
 from newsloom.operators import embedding, neighbors, vector_search
 from newsloom.plans.inputs import news_texts, stop_list
 from newsloom.sources import models
-from newsloom.sources.scratch import scratch_path
+from newsloom.sources.scratch import output_path
 from newsloom.sources.tables import load
 
 IMPORTED_DIMENSIONS = 16
@@ -71,7 +71,7 @@ def word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
     Skip-gram vectors of three dimensions for every word, stop words and single occurrences
     included.
     """
-    folder = train.train_word_vectors(news_texts(spark, data_dir), scratch_path(spark, "word-vectors"))
+    folder = train.train_word_vectors(news_texts(spark, data_dir), output_path(spark, "word-vectors"))
     return models.load_word_vectors(spark, folder)
 
 
@@ -91,7 +91,7 @@ def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per article: its numbers of words and terms, the sum of its weights and its mean vector.
     """
     news, stop = news_texts(spark, data_dir), stop_list(spark, data_dir)
-    folder = train.refresh_models(news, stop, scratch_path(spark, "models"))
+    folder = train.refresh_models(news, stop, output_path(spark, "models"))
     return train.load_features(spark, folder).selectExpr(
         "news_id",
         "n_words",

@@ -2,20 +2,23 @@
 
 Every write goes to a new numbered folder, which counts only once a marker of the same name
 stands in `done/`. A job that stops halfway therefore leaves the earlier state readable, and no
-folder is renamed, so object stores work too. Nothing is ever deleted here: `superseded` lists
-what a retention policy may drop. One writer per path is assumed.
+folder is renamed, so object stores work too. One writer per path is assumed.
+
+A job that runs for long merges small batches into larger ones. It can free the superseded folders
+that it wrote itself; `superseded` lists those of earlier runs for a retention policy.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,25 +28,52 @@ from newsloom.sources.tables import empty
 log = logging.getLogger(__name__)
 
 MARKERS = "done"
-BATCH_NAME = re.compile(r"(?P<number>\d{10})-(?P<mode>full|part)-(?P<tag>\w*)-[0-9a-f]{8}")
+FOLLOWED = "followed"
+BATCH_NAME = re.compile(
+    r"(?P<folder>(?P<number>\d{10})-(?P<mode>full|part|from(?P<first>\d+))-(?P<tag>\w*)-[0-9a-f]{8})"
+    r"(?:\.(?P<greatest>-?\d+))?"
+)
+
+# Batches are merged once there are this many of similar size.
+MERGE_WIDTH = 8
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A finished write. A full batch supersedes all earlier ones; `tag` names the work it came from."""
+    """A finished write, which holds the rows of the writes numbered `first` to `number` and supersedes those.
+
+    An appended batch holds only its own. A full batch replaces the table, while a merged one only
+    packs the same rows anew. `tag` names the work that it came from, and `greatest` is the greatest
+    id that the table has ever had.
+    """
 
     folder: str
     marker: str
+    first: int
     number: int
     full: bool
     tag: str
+    greatest: int | None
 
     @classmethod
     def named(cls, path: str, name: str) -> Batch:
-        """Describe the batch whose folder under `path` has this name."""
+        """Describe the batch whose marker under `path` has this name."""
         parts = BATCH_NAME.fullmatch(name)
-        folder, marker = f"{path}/{name}", f"{path}/{MARKERS}/{name}"
-        return cls(folder, marker, int(parts["number"]), parts["mode"] == "full", parts["tag"])
+        folder, marker, full = f"{path}/{parts['folder']}", f"{path}/{MARKERS}/{name}", parts["mode"] == "full"
+        first = 0 if full else int(parts["first"] or parts["number"])
+        greatest = parts["greatest"] and int(parts["greatest"])
+        return cls(folder, marker, first, int(parts["number"]), full, parts["tag"], greatest)
+
+
+@dataclass
+class _OwnBatch:
+    """A batch that this run wrote, and since when it is known to be superseded."""
+
+    batch: Batch
+    idle_since: float | None = None
+
+
+_written_here: dict[str, list[_OwnBatch]] = {}
 
 
 def finished_batches(spark: SparkSession, path: str) -> list[Batch]:
@@ -54,43 +84,82 @@ def finished_batches(spark: SparkSession, path: str) -> list[Batch]:
     """
     markers = files.names_in(spark, f"{path}/{MARKERS}")
     names = [*files.names_in(spark, path), *markers]
-    foreign = [name for name in names if name != MARKERS and not BATCH_NAME.fullmatch(name)]
+    foreign = [name for name in names if name not in (MARKERS, FOLLOWED) and not BATCH_NAME.fullmatch(name)]
     if foreign:
         raise OSError(f"{path} is not a folder of batches: it holds {foreign[0]}")
-    return [Batch.named(path, name) for name in markers]
+    return _in_order(Batch.named(path, name) for name in markers)
 
 
-def live_batches(spark: SparkSession, path: str) -> list[Batch]:
-    """List the last full batch and all that came after it."""
-    batches = finished_batches(spark, path)
-    return batches[max((place for place, batch in enumerate(batches) if batch.full), default=0) :]
+def live_among(batches: Iterable[Batch]) -> list[Batch]:
+    """Keep the batches that no other supersedes, oldest first."""
+    live: list[Batch] = []
+    for batch in _in_order(batches):
+        while live and live[-1].number >= batch.first:
+            live.pop()
+        live.append(batch)
+    return live
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """List what no new reader will open: replaced batches with their markers, and abandoned attempts.
+    """List what no new reader will open: replaced batches with their markers, and abandoned attempts."""
+    finished = finished_batches(spark, path)
+    newest = finished[-1].number if finished else 0
+    attempts = [Batch.named(path, name) for name in files.names_in(spark, path) if BATCH_NAME.fullmatch(name)]
+    folders = {batch.folder for batch in attempts if batch.number <= newest}
+    folders -= {batch.folder for batch in live_among(finished)}
+    return sorted(folders | {batch.marker for batch in set(finished) - _still_marked(finished)})
+
+
+def _in_order(batches: Iterable[Batch]) -> list[Batch]:
+    return sorted(batches, key=lambda batch: (batch.number, -batch.first))
 
-    The marker of the last tagged batch is not listed, since a stream may yet replay that batch.
+
+def _still_marked(finished: list[Batch]) -> set[Batch]:
+    """Name the batches whose markers are needed: the live ones, and those that stand for a past event.
+
+    The first says what the table was started from, the last full one gives its generation, and a
+    stream may yet replay the last tagged one.
     """
-    finished, live = finished_batches(spark, path), live_batches(spark, path)
-    newest = finished[-1].number if finished else 0
-    attempts = [Batch.named(path, name) for name in files.names_in(spark, path) if name != MARKERS]
-    folders = [batch.folder for batch in set(attempts) - set(live) if batch.number <= newest]
-    last_tagged = [batch for batch in finished if batch.tag][-1:]
-    return sorted(folders + [batch.marker for batch in set(finished) - {*live, *last_tagged}])
+    full, tagged = [batch for batch in finished if batch.full], [batch for batch in finished if batch.tag]
+    return {*live_among(finished), *finished[:1], *full[-1:], *tagged[-1:]}
+
+
+@dataclass(frozen=True)
+class _Draft:
+    """A batch that is being written, and the last one that was finished when it began."""
+
+    spark: SparkSession
+    path: str
+    name: str
+    after: list[Batch]
+
+    @classmethod
+    def begin(cls, spark: SparkSession, path: str, mode: str, tag: str) -> _Draft:
+        after = finished_batches(spark, path)[-1:]
+        number = (after[0].number if after else 0) + (not mode.startswith("from"))
+        name = f"{number:010d}-{mode}-{tag}-{uuid4().hex[:8]}"
+        if not BATCH_NAME.fullmatch(name):
+            raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
+        return cls(spark, path, name, after)
+
+    @property
+    def folder(self) -> str:
+        return f"{self.path}/{self.name}"
+
+    def finish(self, greatest: int | None = None) -> Batch:
+        if finished_batches(self.spark, self.path)[-1:] != self.after:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; this write was not published")
+        batch = Batch.named(self.path, self.name if greatest is None else f"{self.name}.{greatest}")
+        files.write_marker(self.spark, batch.marker)
+        return batch
 
 
 @contextmanager
-def publish(spark: SparkSession, path: str, full: bool = True, tag: str = "") -> Iterator[str]:
-    """Yield a new folder to write into, and make it visible if the block ends without an error."""
-    before = finished_batches(spark, path)[-1:]
-    number = before[0].number + 1 if before else 1
-    name = f"{number:010d}-{'full' if full else 'part'}-{tag}-{uuid4().hex[:8]}"
-    if not BATCH_NAME.fullmatch(name):
-        raise ValueError(f"a tag may hold only letters, digits and underscores: {tag!r}")
-    yield f"{path}/{name}"
-    if finished_batches(spark, path)[-1:] != before:
-        raise RuntimeError(f"another job wrote to {path} meanwhile; this write was not published")
-    files.write_marker(spark, f"{path}/{MARKERS}/{name}")
+def publish(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new folder to write into, which replaces the earlier ones if the block ends without an error."""
+    draft = _Draft.begin(spark, path, "full", "")
+    yield draft.folder
+    draft.finish()
 
 
 def published(spark: SparkSession, path: str) -> str:
@@ -110,6 +179,7 @@ class BatchTable:
     folded rows together with later changes must equal folding all the changes at once.
 
     With `folder_per`, each batch keeps the values of that column in separate subfolders.
+    With `ids`, an SQL expression, its greatest value is noted in the markers.
     """
 
     spark: SparkSession
@@ -117,6 +187,7 @@ class BatchTable:
     schema: str
     fold: Callable[[DataFrame], DataFrame] | None = None
     folder_per: str | None = None
+    ids: str | None = None
 
     def read(self) -> DataFrame:
         """Return the rows as of now; later writes do not show in the returned frame."""
@@ -128,23 +199,34 @@ class BatchTable:
 
     def batches(self) -> list[Batch]:
         """List the batches that make up the table now."""
-        return live_batches(self.spark, self.path)
+        return live_among(finished_batches(self.spark, self.path))
 
     def rows_of(self, batches: Iterable[Batch]) -> DataFrame:
         """Return the rows of some of the batches."""
-        folders = [batch.folder for batch in batches]
+        return self.rows_in([batch.folder for batch in batches])
+
+    def rows_in(self, folders: list[str]) -> DataFrame:
+        """Return the rows under some of the table's folders."""
         if not folders:
             return empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def announcements(self) -> DataFrame:
-        """Return a stream with the name of every batch, from the moment that it is finished."""
+        """Return a stream with the name of every finished batch. From now on, the table's writer frees none."""
+        files.make_folder(self.spark, f"{self.path}/{FOLLOWED}")
         return self.spark.readStream.text(files.make_folder(self.spark, f"{self.path}/{MARKERS}"))
 
-    def appended(self, announced: DataFrame) -> DataFrame:
-        """Return the rows that the batches in a micro-batch of `announcements` added."""
+    def appended(self, announced: DataFrame, from_start: bool) -> DataFrame:
+        """Return the rows that a micro-batch of `announcements` added; for the first one, the table as it stood."""
         batches = [Batch.named(self.path, row.value) for row in announced.collect()]
-        return self.rows_of(batch for batch in batches if not batch.full)
+        return self.rows_of(live_among(batches) if from_start else (one for one in batches if one.first == one.number))
+
+    def greatest_id(self) -> int:
+        """Return the greatest of the `ids` ever written, or 0. Only batches whose markers lack it are read."""
+        batches = self.batches()
+        if batches and batches[-1].greatest is None:
+            return self.rows_of(batches).selectExpr(f"greatest(max({self.ids}), 0)").first()[0]
+        return batches[-1].greatest if batches else 0
 
     def generation(self) -> int:
         """Return a number that changes whenever the table is replaced."""
@@ -154,29 +236,72 @@ class BatchTable:
         """Tell whether a batch with this tag was ever finished."""
         return any(batch.tag == tag for batch in finished_batches(self.spark, self.path))
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add rows. Appending under a tag that was used before does nothing."""
+    def append(self, rows: DataFrame, tag: str = "", at_most: int | None = None) -> None:
+        """Add rows, of which there may be known to be `at_most` so many. A tag that was used before adds nothing."""
         if not (tag and self.has(tag)):
-            self._write(rows, full=False, tag=tag)
+            self._write(rows, "part", tag, at_most)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        self._write(rows, full=True, tag="")
+        self._write(rows, "full")
 
     def compact(self) -> None:
         """Rewrite the table as one batch."""
         if len(self.batches()) > 1:
             self.replace(self.read())
 
-    def _write(self, rows: DataFrame, full: bool, tag: str) -> None:
-        written = Observation()
-        typed = rows.to(StructType.fromDDL(self.schema)).observe(written, F.count("*").alias("rows"))
-        writer = typed.write
+    def merge_recent(self, width: int = MERGE_WIDTH) -> None:
+        """Merge the newest batches once `width` of them have gathered, leaving alone the far larger ones before.
+
+        A batch is rewritten only when those after it add up to half its size. So a row is rewritten
+        logarithmically often, and the number of batches grows with the logarithm of the table's size.
+        """
+        batches = self.batches()
+        sizes = [files.total_bytes(self.spark, batch.folder) for batch in batches] if len(batches) >= width else []
+        while sizes and sizes[0] > 2 * sum(sizes[1:]):
+            batches, sizes = batches[1:], sizes[1:]
+        if len(sizes) >= max(width, 2):
+            rows = self.fold(self.rows_of(batches)) if self.fold else self.rows_of(batches)
+            last_tag = next((batch.tag for batch in reversed(batches) if batch.tag), "")
+            self._write(rows, f"from{batches[0].first}", last_tag)
+
+    def free_superseded(self, after_seconds: float) -> None:
+        """Delete the batches that this run wrote itself, once they have been superseded for `after_seconds`.
+
+        That long, a reader who began before can finish. A table that a stream follows keeps them all.
+        """
+        if FOLLOWED in files.names_in(self.spark, self.path):
+            return
+        finished, now = finished_batches(self.spark, self.path), time.monotonic()
+        live, marked = live_among(finished), _still_marked(finished)
+        written = _written_here.get(self.path, [])
+        for own in [own for own in written if own.batch not in live]:
+            own.idle_since = own.idle_since or now
+            if now - own.idle_since >= after_seconds:
+                system, own_folder = files.resolve(self.spark, own.batch.folder)
+                system.delete(own_folder, True)
+                if own.batch not in marked:
+                    system.delete(files.resolve(self.spark, own.batch.marker)[1], False)
+                    written.remove(own)
+
+    def _write(self, rows: DataFrame, mode: str, tag: str = "", at_most: int | None = None) -> None:
+        typed, written = rows.to(StructType.fromDDL(self.schema)), Observation()
+        observed = typed.observe(written, F.expr("count(*) AS rows"), F.expr(f"max({self.ids or 0}) AS greatest"))
+        draft = _Draft.begin(self.spark, self.path, mode, tag)
+        self._writer(observed, self._size(typed, at_most)).parquet(draft.folder)
+        batch = draft.finish(max(self.greatest_id(), written.get["greatest"] or 0) if self.ids else None)
+        _written_here.setdefault(self.path, []).append(_OwnBatch(batch))
+        verb = {"full": "left", "part": "added"}.get(mode, "merged")
+        log.info("%s %d rows in %s", verb, written.get["rows"], self.path)
+
+    def _size(self, rows: DataFrame, at_most: int | None) -> int | None:
+        """Tell `_writer` how many rows to expect, as far as it needs to know."""
+        return at_most
+
+    def _writer(self, rows: DataFrame, size: int | None) -> DataFrameWriter:
         if self.folder_per:
-            writer = typed.selectExpr("*", f"{self.folder_per} AS collection").write.partitionBy("collection")
-        with publish(self.spark, self.path, full, tag) as folder:
-            writer.parquet(folder)
-        log.info("%s %d rows in %s", "left" if full else "added", written.get["rows"], self.path)
+            return rows.selectExpr("*", f"{self.folder_per} AS collection").write.partitionBy("collection")
+        return rows.write
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import terms, tone
+from newsloom.operators import terms, tone, topics
+from newsloom.operators.comments import CommentModel
 from newsloom.operators.tone import ToneModel
+from newsloom.operators.topics import TopicModel
 from newsloom.sources.scratch import Sized, measure
 
 VOCABULARY = "term string, term_index int, occurrences bigint, doc_freq bigint, idf double"
@@ -51,3 +53,28 @@ def load_tone_model(spark: SparkSession, folder: str) -> ToneModel:
     header = spark.read.schema(TONE_LABELS).parquet(f"{folder}/labels").first()
     tokens = measure(spark.read.schema(header.token_schema).parquet(f"{folder}/tokens"))
     return ToneModel(header.labels, header.priors, tokens, tone.FEATURES[header.features])
+
+
+def save_topics(model: TopicModel, folder: str) -> None:
+    """Save the topics with their vocabulary, and the ten weightiest terms of each."""
+    table = model.as_table()
+    table.write.parquet(f"{folder}/topics")
+    topics.top_terms(table.sparkSession.read.parquet(f"{folder}/topics")).write.parquet(f"{folder}/top_terms")
+
+
+def load_topics(spark: SparkSession, folder: str) -> TopicModel:
+    """Load a topic model."""
+    return TopicModel.from_table(measure(spark.read.parquet(f"{folder}/topics")))
+
+
+def save_comment_model(model: CommentModel, folder: str) -> None:
+    """Save the effects of the words, and one row with the line that scales them."""
+    model.effects.frame.write.parquet(f"{folder}/comment_effects")
+    line = [F.lit(getattr(model, name)).cast("double").alias(name) for name in ("slope", "intercept")]
+    model.effects.frame.sparkSession.range(1, numPartitions=1).select(line).write.parquet(f"{folder}/comment_line")
+
+
+def load_comment_model(spark: SparkSession, folder: str) -> CommentModel:
+    """Load a comment model."""
+    line = spark.read.parquet(f"{folder}/comment_line").first()
+    return CommentModel(measure(spark.read.parquet(f"{folder}/comment_effects")), line.slope, line.intercept)

@@ -28,4 +28,6 @@ TABLES = {
     "gazetteer_additions": GAZETTEER,
     "persons": "person_id bigint, surname string",
     "stop_words": "word string",
+    "word_forms": "form string, lemma string, word_class string, gender string, gram_case string",
+    "opinions": "opinion_id bigint, text string",
 }

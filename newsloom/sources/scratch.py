@@ -23,6 +23,7 @@ from newsloom.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_output_folder: ContextVar[str | None] = ContextVar("output_folder", default=None)
 _application_folders: dict[str, str] = {}
 
 
@@ -61,6 +62,24 @@ def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Return where to save a model, a list or a store: under its name inside `keeping_outputs`, else in scratch."""
+    kept = _output_folder.get()
+    return f"{kept}/{name}" if kept else scratch_path(spark, name)
+
+
+@contextmanager
+def keeping_outputs(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Let what the block saves at an `output_path` outlive the application, in a new or empty folder."""
+    if files.names_in(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    token = _output_folder.set(folder)
+    try:
+        yield
+    finally:
+        _output_folder.reset(token)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block when it ends; frames built on them end with it."""

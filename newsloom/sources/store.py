@@ -1,7 +1,8 @@
 """The store through which ingest, extraction and scoring hand work to each other.
 
-Articles and sentences are written once. Progress is kept in two narrow ledgers, of extracted
-article ids and of sentence scores, which reading applies. Flagging a row never rewrites its text.
+Articles and sentences are written once. Progress is kept in narrow ledgers, of extracted article
+ids, of sentence scores and of withdrawn sentences, which reading applies. Flagging a row never
+rewrites its text.
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.sources import files, schemas
-from newsloom.sources.batches import BatchTable, superseded
+from newsloom.sources.batches import MERGE_WIDTH, Batch, BatchTable, superseded
+from newsloom.sources.keyed import KeyedTable
 
-_FOLDERS = {"articles", "sentences", "extracted", "scores", "rejects", "quarantine", "streams"}
+_FOLDERS = {"articles", "sentences", "extracted", "scores", "urls", "withdrawn", "rejects", "quarantine", "streams"}
 _PASS = "through_"
 
+# Up to this many bytes of articles, reading their urls in place costs less than indexing them.
+UNINDEXED_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class Queue:
@@ -32,12 +37,25 @@ class Queue:
     @classmethod
     def of(cls, table: BatchTable, ledger: BatchTable, key: str) -> Queue:
         """Find the rows whose flag is false, not null, and that the ledger lacks."""
-        batches, entries = table.batches(), ledger.batches()
-        passes = {entry for entry in entries if entry.tag.startswith(_PASS)}
-        covered = max((int(entry.tag.removeprefix(_PASS)) for entry in passes), default=0)
-        arrived = table.rows_of(batch for batch in batches if batch.number > covered).where("NOT is_analyzed")
-        done_singly = ledger.rows_of(entry for entry in entries if entry not in passes)
-        return cls(arrived.join(done_singly, key, "left_anti"), f"{_PASS}{batches[-1].number if batches else 0}")
+        entries = ledger.batches()
+        batches, tag = _since_last_pass(table, entries)
+        arrived = table.rows_of(batches).where("NOT is_analyzed")
+        done = ledger.rows_of(entry for entry in entries if not entry.tag.startswith(_PASS))
+        if batches and batches[0].first <= _last_pass(entries) != 0:
+            # New rows were merged with some that are done. Ids rise, so Parquet can skip most of the ledger.
+            least = arrived.agg(F.coalesce(F.min(key), F.lit(0))).first()[0]
+            done = ledger.rows_of(entries).where(F.col(key) >= least)
+        return cls(arrived.join(done, key, "left_anti"), tag)
+
+
+def _last_pass(entries: list[Batch]) -> int:
+    return max((int(entry.tag.removeprefix(_PASS)) for entry in entries if entry.tag.startswith(_PASS)), default=0)
+
+
+def _since_last_pass(table: BatchTable, entries: list[Batch]) -> tuple[list[Batch], str]:
+    """List the table's batches that a ledger's entries do not cover, with the tag of an entry that would."""
+    batches, covered = table.batches(), _last_pass(entries)
+    return [batch for batch in batches if batch.number > covered], f"{_PASS}{batches[-1].number if batches else 0}"
 
 
 class NewsStore:
@@ -53,10 +71,12 @@ class NewsStore:
             raise OSError(f"{root} is not a news store: it holds {foreign[0]}")
         self.spark = spark
         self.root = root
-        self.articles = BatchTable(spark, f"{root}/articles", f"{schemas.NEWS}, fetch_id bigint")
+        self.articles = BatchTable(spark, f"{root}/articles", f"{schemas.NEWS}, fetch_id bigint", ids="news_id")
+        sentences = f"{schemas.SENTENCES}, sent_no int"
         self.sentence_rows = BatchTable(
-            spark, f"{root}/sentences", f"{schemas.SENTENCES}, sent_no int", folder_per="kind"
+            spark, f"{root}/sentences", sentences, folder_per="kind", ids="greatest(sentence_id, news_id)"
         )
+        self.withdrawn = BatchTable(spark, f"{root}/withdrawn", sentences)
         self.rejects = BatchTable(spark, f"{root}/rejects", f"{schemas.FETCHES}, error string")
         self.quarantine = BatchTable(
             spark,
@@ -78,6 +98,34 @@ class NewsStore:
         path = f"{self.root}/scores/{self.sentence_rows.generation()}"
         return BatchTable(self.spark, path, f"sentence_id bigint, tonality {schemas.TONALITY}")
 
+    @property
+    def urls(self) -> KeyedTable:
+        """The index of the articles' urls, which may lag some small batches behind."""
+        return KeyedTable(self.spark, f"{self.root}/urls/{self.articles.generation()}", "url string")
+
+    def tables(self) -> list[BatchTable]:
+        """List all tables and current ledgers."""
+        rows = [self.articles, self.sentence_rows, self.withdrawn, self.rejects, self.quarantine]
+        return [*rows, self.extracted, self.scores, self.urls]
+
+    def greatest_news_id(self) -> int:
+        """Return an id above which a new article meets neither an article nor the sentences of a deleted one."""
+        return max(self.articles.greatest_id(), self.sentence_rows.greatest_id())
+
+    def urls_near(self, wanted: DataFrame) -> DataFrame:
+        """Return some stored urls, among them each `url` of `wanted` that is stored. Few urls read little."""
+        index = self.urls
+        unindexed, _ = _since_last_pass(self.articles, index.batches())
+        return index.near(wanted).union(self.articles.rows_of(unindexed).select("url"))
+
+    def index_urls(self, width: int = MERGE_WIDTH) -> None:
+        """Catch the url index up, if it lacks many bytes of articles, or if these are about to be merged."""
+        index = self.urls
+        unindexed, tag = _since_last_pass(self.articles, index.batches())
+        size = sum(files.total_bytes(self.spark, batch.folder) for batch in unindexed)
+        if size > UNINDEXED_BYTES or (unindexed and len(self.articles.batches()) >= width):
+            index.append(self.articles.rows_of(unindexed), tag)
+
     def news(self) -> DataFrame:
         """Return all articles with their current `is_analyzed`."""
         done = self.extracted.read().distinct().withColumn("_done", F.lit(True))
@@ -93,13 +141,18 @@ class NewsStore:
         return Queue.of(self.articles, self.extracted, "news_id")
 
     def sentences(self) -> DataFrame:
-        """Return all sentences with their current `is_analyzed` and `tonality`."""
+        """Return all sentences but the withdrawn ones, with their current `is_analyzed` and `tonality`."""
         scores = self.scores.read().dropDuplicates(["sentence_id"]).withColumnRenamed("tonality", "_scored")
         current = {
             "is_analyzed": F.expr("_scored IS NOT NULL OR is_analyzed"),
             "tonality": F.coalesce("_scored", "tonality"),
         }
-        return self.sentence_rows.read().join(scores, "sentence_id", "left").withColumns(current).drop("_scored")
+        standing = self.standing(self.sentence_rows.read())
+        return standing.join(scores, "sentence_id", "left").withColumns(current).drop("_scored")
+
+    def standing(self, sentences: DataFrame) -> DataFrame:
+        """Drop the sentences that were withdrawn when their article was edited."""
+        return sentences.join(self.withdrawn.read(), "sentence_id", "left_anti")
 
     def extracted_sentences(self) -> DataFrame:
         """Return the sentences that were extracted here rather than imported."""
@@ -107,15 +160,15 @@ class NewsStore:
 
     def pending_sentences(self) -> Queue:
         """Return the sentences of both collections that wait for scoring."""
-        return Queue.of(self.sentence_rows, self.scores, "sentence_id")
+        queue = Queue.of(self.sentence_rows, self.scores, "sentence_id")
+        return Queue(self.standing(queue.rows), queue.tag)
 
     def superseded(self) -> list[str]:
         """List the folders that a retention policy may drop once running readers have finished."""
-        ledgers = [self.extracted, self.scores]
-        tables = [self.articles, self.sentence_rows, self.rejects, self.quarantine, *ledgers]
+        ledgers = [self.extracted, self.scores, self.urls]
         parents = [ledger.path.rpartition("/")[0] for ledger in ledgers]
         generations = {f"{parent}/{name}" for parent in parents for name in files.names_in(self.spark, parent)}
-        batches = [folder for table in tables for folder in superseded(self.spark, table.path)]
+        batches = [folder for table in self.tables() for folder in superseded(self.spark, table.path)]
         return sorted(batches + list(generations - {ledger.path for ledger in ledgers}))
 
     def import_news(self, news: DataFrame) -> None:

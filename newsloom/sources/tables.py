@@ -15,6 +15,7 @@ UNIQUE_KEYS = {
     "mention_sentences": "sentence_id",
     "tone_examples": "example_id",
     "imported_vectors": "word",
+    "opinions": "opinion_id",
 }
 
 # Spark does not split a file into pieces smaller than this.

@@ -3,6 +3,9 @@
 No article is ever too late and a url is remembered for ever, so there are no watermarks, and state
 lives in tables that can be queried, not in executor memory. Spark replays an unfinished batch
 under the same number; every write carries that number as a tag, and so happens once.
+
+After each batch a job merges the small batches of the tables that it writes, and frees what it
+has superseded, so it can run for ever without upkeep.
 """
 
 from __future__ import annotations
@@ -14,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.sources import schemas
-from newsloom.sources.batches import BatchTable
+from newsloom.sources.batches import MERGE_WIDTH, BatchTable
+from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.scratch import scratch_scope
 
 POLL_SECONDS = 60
-BATCHES_PER_COMPACTION = 64
 
 
 class StreamJob(ABC):
@@ -27,6 +30,9 @@ class StreamJob(ABC):
     name: str
     # The tables whose files arrive, in the order in which `start` takes their folders.
     inputs: tuple[str, ...]
+    merge_width = MERGE_WIDTH
+    # How long a reader may take over a table before the files that it began with are freed.
+    free_after_seconds: float = 3600
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -53,7 +59,7 @@ class StreamJob(ABC):
     def follow(self, table: BatchTable, poll_seconds: int | None = POLL_SECONDS) -> StreamingQuery:
         """Take the input from a table of the store instead: every batch that another job appends there.
 
-        The history is read from the appended batches too, so none may be dropped before it was seen.
+        The job starts from the table as it stands. Later batches must not be dropped before it has seen them.
         """
 
         def handle(announced: DataFrame, tag: str) -> None:
@@ -63,17 +69,35 @@ class StreamJob(ABC):
 
     def catch_up(self, table: BatchTable, announced: DataFrame, tag: str) -> None:
         """Process the rows that the announced batches appended to a followed table."""
-        self.process(self.prepare(table.appended(announced)), tag)
+        self.process(self.prepare(table.appended(announced, from_start=tag.endswith("_0"))), tag)
 
     def drain(self, *inboxes: str, files_per_batch: int | None = None) -> None:
         """Process all files that have arrived and return."""
         self.start(*inboxes, poll_seconds=None, files_per_batch=files_per_batch).awaitTermination()
 
     def own_table(self, name: str, schema: str, fold: Callable[[DataFrame], DataFrame] | None = None) -> BatchTable:
-        """Declare a table that only this job writes, and that it compacts from time to time."""
+        """Declare a table that only this job writes."""
         self._own_tables.append(BatchTable(self.spark, f"{self.folder}/{name}", schema, fold))
         return self._own_tables[-1]
 
+    def own_url_table(
+        self, path: str, schema: str, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> KeyedTable:
+        """Declare a table that only this job writes, and in which it looks up urls."""
+        table = KeyedTable(self.spark, path, schema, fold)
+        self._own_tables.append(table)
+        return table
+
+    def written_tables(self) -> list[BatchTable]:
+        """List the tables that this job keeps in shape."""
+        return self._own_tables
+
+    def tidy(self) -> None:
+        """Merge small batches, and free those that this run has superseded long enough ago."""
+        for table in self.written_tables():
+            table.merge_recent(self.merge_width)
+            table.free_superseded(self.free_after_seconds)
+
     def _read(self, inbox: str, table: str, files_per_batch: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.TABLES[table])
         if files_per_batch:
@@ -86,9 +110,7 @@ class StreamJob(ABC):
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 handle(batch, f"{self.name}_{source}_{batch_id}")
-                if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-                    for table in self._own_tables:
-                        table.compact()
+                self.tidy()
 
         trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import seconds_between
-from newsloom.operators import links
+from newsloom.operators import articles, links
 from newsloom.operators.joins import lookup, only_unknown
 from newsloom.operators.ordering import first_per_group
 from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources.scratch import materialize
 from newsloom.streaming.base import StreamJob
 
+_EVER_SINCE = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
+
 
 class NewLinksStream(StreamJob):
-    """Append each link to the fetch queue once, at its first sighting, unless it is in `news`."""
+    """Append each link to the fetch queue once, at its first sighting, unless it is in `news`.
+
+    The urls of `news` are indexed once, with the first batch.
+    """
 
     name = "new_links"
     inputs = ("listing_pages",)
@@ -24,20 +29,78 @@ class NewLinksStream(StreamJob):
         super().__init__(spark, folder)
         self.news = news
         self.site = site
-        self.queue = self.own_table("queue", "url string, fetch_id bigint, pos int, fetched_at timestamp_ntz")
+        self.stored = self.own_url_table(f"{folder}/stored", "url string")
+        sightings = "url string, fetch_id bigint, pos int, fetched_at timestamp_ntz"
+        self.queue = self.own_url_table(f"{folder}/queue", sightings)
 
     def prepare(self, listings: DataFrame) -> DataFrame:
         return links.parse_polls(listings, self.site)
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        known = self.news.select("url").union(self.queue.read().select("url"))
-        self.queue.append(only_unknown(materialize(links.first_sightings(batch)), known, "url"), tag)
+        self.stored.append(self.news, "news")
+        seen = materialize(links.first_sightings(batch))
+        known = self.stored.near(seen.frame).union(self.queue.near(seen.frame).select("url"))
+        self.queue.append(only_unknown(seen, known, "url"), tag, seen.rows)
 
     def result(self) -> DataFrame:
         """Return the fetch queue."""
         return self.queue.read()
 
 
+class UrlIndexStream(StreamJob):
+    """Tell for each poll which of its links are still to fetch, from a lasting index of the stored urls.
+
+    The urls of `news` are stored from the start, and any other from its first accepted fetch. A link
+    is known if it was stored before the poll. Both inputs must be delivered together, in time order.
+    """
+
+    name = "url_index"
+    inputs = ("listing_pages", "article_pages")
+
+    def __init__(
+        self, spark: SparkSession, folder: str, index_path: str, news: DataFrame, site: Site = DEFAULT_SITE
+    ) -> None:
+        super().__init__(spark, folder)
+        self.news = news
+        self.site = site
+        self.index = self.own_url_table(index_path, "url string, stored_at timestamp_ntz")
+        self.fetch_lists = self.own_table(
+            "fetch_lists",
+            "fetch_id bigint, fetched_at timestamp_ntz, n_known int, to_fetch array<string>",
+            fold=lambda lists: first_per_group(lists, ["fetch_id"], [F.desc("n_known")]),
+        )
+
+    def prepare(self, listings: DataFrame, fetches: DataFrame) -> DataFrame:
+        polls = links.parse_polls(listings, self.site)
+        polls = polls.selectExpr("fetch_id", "fetched_at", "array_distinct(array_compact(links)) AS links")
+        pages = articles.accepted(articles.judge_fetches(fetches, self.site)).select("url", "fetched_at")
+        return polls.unionByName(pages, allowMissingColumns=True)
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        self.index.append(self.news.selectExpr("url", f"{_EVER_SINCE} AS stored_at").distinct(), "news")
+        arrived = batch.groupBy("fetch_id", "links", "url").agg(F.min("fetched_at").alias("fetched_at"))
+        arrived = materialize(arrived, pages="count(url)")
+        pages = arrived.frame.where("url IS NOT NULL").selectExpr("url", "fetched_at AS stored_at")
+        polls = arrived.frame.where("url IS NULL")
+        shown = polls.selectExpr("fetch_id", "fetched_at", "posexplode_outer(links) AS (pos, url)")
+
+        asked = arrived.bounding(shown.select("url").union(pages.select("url")).distinct())
+        indexed = lookup(self.index.near(asked.frame), asked, "url", "left_semi")
+        times = indexed.selectExpr("*", "false AS is_new").union(pages.selectExpr("*", "true"))
+        earliest = materialize(first_per_group(times, ["url"], ["stored_at", "is_new"]))
+
+        judged = lookup(shown, earliest, "url", "left").selectExpr("*", "(stored_at < fetched_at) <=> true AS known")
+        wanted = "sort_array(collect_list(if(known OR url IS NULL, NULL, struct(pos, url)))).url AS to_fetch"
+        lists = judged.groupBy("fetch_id", "fetched_at").agg(F.expr("int(count_if(known)) AS n_known"), F.expr(wanted))
+        self.fetch_lists.append(lists, tag)
+        if arrived.totals["pages"]:
+            self.index.append(earliest.frame.where("is_new"), tag, arrived.totals["pages"])
+
+    def result(self) -> DataFrame:
+        """Return each poll's number of known links, and the others in the order of the listing."""
+        return self.fetch_lists.read()
+
+
 class FetchLagStream(StreamJob):
     """Match every listed link with the first fetch of its page within `within_minutes` of first being seen.
 
@@ -53,7 +116,9 @@ class FetchLagStream(StreamJob):
         self.site = site
         self.within = f"INTERVAL {within_minutes} MINUTES"
         # A sighting is an event without a fetch_id.
-        self.events = self.own_table("events", "url string, happened_at timestamp_ntz, fetch_id bigint", _needed)
+        self.events = self.own_url_table(
+            f"{folder}/events", "url string, happened_at timestamp_ntz, fetch_id bigint", _needed
+        )
         self.matches = self.own_table(
             "matches", "url string, first_seen timestamp_ntz, page_fetch_id bigint, fetched_at timestamp_ntz", _best
         )
@@ -65,7 +130,7 @@ class FetchLagStream(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = materialize(_needed(batch))
         touched = arrived.bounding(arrived.frame.select("url").distinct())
-        logged = lookup(self.events.changes(), touched, "url", "left_semi")
+        logged = lookup(self.events.near(touched.frame), touched, "url", "left_semi")
         history = logged.unionByName(arrived.frame)
         sightings = history.where("fetch_id IS NULL")
         seen = materialize(sightings.groupBy("url").agg(F.min("happened_at").alias("first_seen")))
@@ -78,7 +143,7 @@ class FetchLagStream(StreamJob):
         self.matches.append(_best(in_time.unionByName(seen.frame, allowMissingColumns=True)), tag)
         # A first sighting only ever moves back, so what is too late now can never matter.
         may_matter = f"first_seen IS NULL OR happened_at <= first_seen + {self.within}"
-        self.events.append(lookup(arrived.frame, seen, "url", "left").where(may_matter), tag)
+        self.events.append(lookup(arrived.frame, seen, "url", "left").where(may_matter), tag, arrived.rows)
 
     def result(self) -> DataFrame:
         """Return each link's first sighting, and its match with the lag, or nulls without one."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.sources import files
@@ -12,10 +14,22 @@ from newsloom.streaming.base import StreamJob
 WAVES = 3
 
 
-def replay(job: StreamJob, *tables: DataFrame, waves: int = WAVES) -> None:
-    """Deliver tables in waves by their first column, the id; the job resumes and drains after each wave."""
+def replay(job: StreamJob, *tables: DataFrame, waves: int = WAVES, in_time: bool = False) -> None:
+    """Deliver tables in waves; the job resumes and drains after each.
+
+    Each table is cut by its first column, the id, or with `in_time` all at the same values of `fetched_at`.
+    """
     spark = job.spark
-    staged = [_stage(table, waves) for table in tables]
+    if in_time:
+        seconds = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', fetched_at)")
+        times = reduce(DataFrame.union, (table.select("fetched_at") for table in tables))
+        cuts = [_wave(times, seconds, waves)] * len(tables)
+    else:
+        cuts = [_wave(table, F.col(table.columns[0]), waves) for table in tables]
+    staged = [scratch_path(spark, "waves") for _ in tables]
+    for table, wave, folder in zip(tables, cuts, staged, strict=True):
+        table.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
+
     inboxes = [f"{job.folder}/inbox/{name}" for name in job.inputs]
     for inbox in inboxes:
         files.make_folder(spark, inbox)
@@ -26,12 +40,8 @@ def replay(job: StreamJob, *tables: DataFrame, waves: int = WAVES) -> None:
         job.drain(*inboxes)
 
 
-def _stage(table: DataFrame, waves: int) -> str:
-    """Write a table into one folder per wave, each holding an equal stretch of the ids."""
-    arrival = F.col(table.columns[0])
+def _wave(table: DataFrame, arrival: Column, waves: int) -> Column:
+    """Number equal stretches of the values that `arrival` takes in the table."""
     low, high = table.agg(F.min(arrival), F.max(arrival)).first()
     starts = [] if low is None else [low + (high - low + 1) * wave // waves for wave in range(1, waves)]
-    wave = sum(((arrival >= start).cast("int") for start in starts), F.lit(0))
-    folder = scratch_path(table.sparkSession, "waves")
-    table.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
-    return folder
+    return sum(((arrival >= start).cast("int") for start in starts), F.lit(0))

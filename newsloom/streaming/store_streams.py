@@ -37,6 +37,29 @@ class IngestStream(StoreStream):
 
     def process(self, batch: DataFrame, tag: str) -> None:
         ingest.admit(self.store, batch)
+        self.store.index_urls(self.merge_width)
+
+    def written_tables(self) -> list[BatchTable]:
+        return [self.store.articles, self.store.urls, self.store.rejects]
+
+
+class MonitorStream(IngestStream):
+    """Ingest, extract and score each batch of pages before the next, and keep the whole store in shape."""
+
+    name = "monitor"
+
+    def __init__(self, store: NewsStore, index: PhraseIndex, model: ToneModel, site: Site = DEFAULT_SITE) -> None:
+        super().__init__(store, site)
+        self.index = index
+        self.model = model
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        super().process(batch, tag)
+        analyze.extract_pending(self.store, self.index)
+        analyze.score_pending(self.store, self.model)
+
+    def written_tables(self) -> list[BatchTable]:
+        return self.store.tables()
 
 
 class ExtractStream(StoreStream):
@@ -56,6 +79,9 @@ class ExtractStream(StoreStream):
         analyze.add_sentences(self.store, mentions.routed_sentences(batch, self.index), tag)
         self.store.extracted.append(batch, tag)
 
+    def written_tables(self) -> list[BatchTable]:
+        return [self.store.sentence_rows, self.store.extracted]
+
     def catch_up(self, table: BatchTable, announced: DataFrame, tag: str) -> None:
         """Any change to the store's articles may have queued some, so work off the queue itself."""
         analyze.extract_pending(self.store, self.index)
@@ -77,6 +103,9 @@ class ScoreStream(StoreStream):
     def process(self, batch: DataFrame, tag: str) -> None:
         analyze.add_scores(self.store, batch, self.model, tag)
 
+    def written_tables(self) -> list[BatchTable]:
+        return [self.store.scores]
+
     def catch_up(self, table: BatchTable, announced: DataFrame, tag: str) -> None:
         """Work off the store's own queue, which leaves out what a batch run has scored meanwhile."""
         analyze.score_pending(self.store, self.model)

@@ -13,7 +13,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            # Thousands of tiny jobs never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any step that would shift a wall-clock time.

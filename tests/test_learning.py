@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from newsloom.functions.vectors import unit_rows
 from newsloom.jobs import learn, train
@@ -33,7 +32,7 @@ def themed_texts():
 
 def test_word_vectors_put_the_words_of_a_theme_together(spark, themed_texts, either_join):
     news = articles_of(spark, *themed_texts, "", None, "once")
-    learned = records(word2vec.fit(news, SkipGram(words_per_shard=2000)))
+    learned = records(word2vec.fit(news, SkipGram(words_per_shard=1000)))
     counts = Counter([*" ".join(themed_texts).split(), "", "once"])
     assert {row["word"]: row["occurrences"] for row in learned} == counts
 
@@ -52,6 +51,11 @@ def test_dimensions_minimum_count_and_seed_are_settings(spark):
     assert first == again != other
 
 
+def test_a_seed_gives_the_same_vectors_under_any_partitioning(spark, themed_texts):
+    news = articles_of(spark, *themed_texts)
+    assert tuples(word2vec.fit(news.coalesce(1))) == tuples(word2vec.fit(news.repartition(5)))
+
+
 def test_a_refit_is_published_whole_and_agrees_with_its_saved_models(spark, tmp_path, stop):
     news = articles_of(spark, "Погибла и рыба, и рак", "рак и рак", "рак и рак", "и", None)
     path = str(tmp_path / "models")
@@ -115,4 +119,25 @@ def test_the_comment_model_beats_the_mean_and_never_sees_test_counts(spark, tmp_
     targets, predictions = np.array([row[2:] for row in found[:600]]).T
     assert ((predictions - targets)[500:] ** 2).mean() < 0.2 * ((targets[:500].mean() - targets[500:]) ** 2).mean()
     assert [row[3] for row in predict(lambda n: 9999)] == pytest.approx([row[3] for row in found])
-    assert len(PipelineModel.load(published(spark, str(tmp_path))).stages) == 3
+    saved = models.load_comment_model(spark, published(spark, str(tmp_path)))
+    assert {term for (term,) in tuples(saved.effects.frame, "term")} == set(" ".join(themed_texts).split())
+
+
+def test_a_published_set_of_models_judges_articles_that_it_never_saw(spark, tmp_path, stop, themed_texts):
+    rows = [{"news_id": n, "text": text, "comment_count": 4 ** (n % 4)} for n, text in enumerate([*themed_texts, None])]
+    news, path = frame(spark, "news", rows), str(tmp_path / "models")
+    words = [(f"{theme}{n}", [float(theme == axis) for axis in THEMES]) for theme in THEMES for n in range(25)]
+    vectors = frame(spark, "imported_vectors", words)
+    with pytest.raises(FileNotFoundError):
+        learn.apply_article_models(news, path, str(tmp_path / "results"))
+    learn.publish_article_models(news.where("news_id < 500"), stop, vectors, path, k=8)
+    with stop_before_finishing("models"):
+        learn.publish_article_models(news.limit(0), stop, vectors, path)
+
+    *judged, textless = tuples(learn.apply_article_models(news.where("news_id >= 500"), path, str(tmp_path / "results")))
+    assert textless[:5] == (600, None, None, None, None) and math.isfinite(textless[5])
+    for column in (1, 2):
+        assert len({(row[column], row[0] % 4) for row in judged}) == len({row[column] for row in judged})
+    for news_id, _, _, centre, distance, predicted in judged:
+        assert (centre[news_id % 4], distance) == pytest.approx((1, 0))
+        assert predicted == pytest.approx(math.log1p(4 ** (news_id % 4)), abs=0.1)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from operator import itemgetter
 
+import numpy as np
 import pytest
 
+from newsloom.functions.vectors import unit_rows
 from newsloom.plans import sql
 from newsloom.plans.catalog import catalog
 from tests.support import assert_same_rows, connect, data_dir, fetch, records, run_sql
@@ -64,3 +67,65 @@ def test_comment_quantiles_stand_near_their_true_positions(spark, folder):
         for percent in (50, 90, 99):
             first, last = max(1, (percent - 1) * len(ordered) // 100), math.ceil((percent + 1) * len(ordered) / 100)
             assert row[f"p{percent}"] in ordered[first - 1 : last]
+
+
+def test_the_monitor_equals_the_statements_of_its_stages(spark, folder):
+    with connect(folder) as connection:
+        connection.execute(
+            f"""CREATE TABLE stored AS SELECT news_id AS old_news_id, * FROM news UNION ALL BY NAME
+                SELECT -row_number() OVER () AS news_id, false AS is_analyzed, *
+                FROM ({sql.statement("ingest_stream")})"""
+        )
+        connection.execute("CREATE OR REPLACE VIEW news AS FROM stored")
+        expected = fetch(
+            connection,
+            f"""WITH sentences AS (FROM mention_sentences UNION ALL BY NAME FROM ({sql.statement("extract_pending")})),
+                fresh AS (FROM ({sql.statement("text_tone")}) WHERE rank <= 4 AND label = 'negative')
+                SELECT url, old_news_id, n.is_analyzed OR NOT n.is_analyzed AS is_analyzed,
+                    count(*) FILTER (kind = 'person') AS n_person, count(*) FILTER (kind = 'place') AS n_place,
+                    count(s.is_analyzed) AS n_scored,
+                    coalesce(sum(CASE s.is_analyzed WHEN false THEN fresh.score
+                        WHEN true THEN list_sum([e.score FOR e IN tonality IF e.label = 'negative']) END), 0) AS negative
+                FROM news n LEFT JOIN sentences s USING (news_id) LEFT JOIN fresh ON fresh.text = coalesce(sentence, '')
+                GROUP BY url, old_news_id, n.is_analyzed""",
+        )
+    assert_same_rows(records(QUERIES["monitor_stream"](spark, folder)), expected)
+
+
+def test_corrections_equal_the_statements_before_and_after_the_merge(spark, folder):
+    with connect(folder) as connection:
+        connection.execute(
+            f"""CREATE TABLE earlier AS SELECT sentence_id AS old_sentence_id, * FROM mention_sentences
+                UNION ALL BY NAME FROM ({sql.statement("extract_pending")});
+                CREATE TABLE merged AS SELECT news_id, m.text, m.text IS NOT DISTINCT FROM n.text AS is_analyzed
+                FROM ({sql.statement("news_upsert_latest")}) m JOIN news n ON news_id = old_news_id;
+                CREATE OR REPLACE VIEW news AS FROM merged"""
+        )
+        expected = fetch(
+            connection,
+            f"""WITH sentences AS (
+                    SELECT e.*, if(n.is_analyzed, 'kept', 'withdrawn') AS status FROM earlier e JOIN news n USING (news_id)
+                    UNION ALL BY NAME SELECT *, 'added' AS status FROM ({sql.statement("extract_pending")}))
+                SELECT news_id, status, old_sentence_id, sent_no, kind, sentence,
+                    if(NOT is_analyzed AND status != 'withdrawn', label, NULL) AS label
+                FROM sentences LEFT JOIN (FROM ({sql.statement("text_tone")}) WHERE rank = 1)
+                    ON text = coalesce(sentence, '')""",
+        )
+    assert {row["status"] for row in expected} == {"kept", "withdrawn", "added"}
+    assert_same_rows(records(QUERIES["article_corrections"](spark, folder)), expected)
+
+
+def test_learned_neighbours_are_the_nearest_of_the_words_shown(spark, folder):
+    found = sorted(records(QUERIES["person_neighbors_learned"](spark, folder)), key=itemgetter("query", "rank"))
+    words = {word for row in run_sql(sql.statement("tokenize_words"), folder) for word in row["words"]} - {""}
+    watched = {row["name"] for row in run_sql("SELECT lower(trim(surname)) AS name FROM persons", folder)}
+    assert [(row["query"], row["rank"]) for row in found] == [(one, n) for one in sorted(watched & words) for n in (1, 2)]
+    shown = {(row[side], tuple(row[f"{side}_vector"])) for row in found for side in ("query", "word")}
+    assert len(shown) == len(dict(shown))
+
+    queries, neighbours = (unit_rows(np.array([row[name] for row in found])) for name in ("query_vector", "word_vector"))
+    cosines = queries @ neighbours.T
+    assert [row["similarity"] for row in found] == pytest.approx(cosines.diagonal())
+    for place, row in enumerate(found):
+        nearer = {other["word"] for other, cosine in zip(found, cosines[place]) if cosine > row["similarity"] + 1e-9}
+        assert len(nearer - {row["query"]}) < row["rank"]

@@ -11,7 +11,8 @@ import pytest
 
 from newsloom.jobs import analyze, ingest, maintain
 from newsloom.operators import gazetteer, mentions, tone
-from newsloom.sources import scratch
+from newsloom.sources import keyed, scratch
+from newsloom.sources import store as store_module
 from newsloom.sources.batches import BatchTable, publish, superseded
 from newsloom.sources.store import NewsStore
 from tests.support import article_html, articles_of, at, frame, listing_html, stop_before_finishing, tuples
@@ -144,6 +145,65 @@ def test_upsert_requeues_changed_texts_only(spark, tmp_path):
     assert tuples(store.news(), "news_id", "title", "is_analyzed") == merged
 
 
+def test_an_edit_leaves_only_the_new_sentences_wherever_the_job_stops(spark, tmp_path, index, model):
+    store = seeded_store(spark, tmp_path)
+    pages = [(1, LISTING + "known", NOON, article_html("T", "Иван Петров открыл. Планетарий закрыт."))]
+    pages += [(2, LISTING + "done", NOON, article_html("New title", "Планетарий был."))]
+    fetches = frame(spark, "article_pages", pages)
+    for table in ("withdrawn", "articles", "scores"):
+        with stop_before_finishing(table):
+            maintain.carry_corrections(store, fetches, index, model)
+    maintain.carry_corrections(store, fetches, index, model)
+    assert tuples(store.withdrawn.read(), "news_id", "sent_no", "tonality") == [(1, 0, None)]
+    assert tuples(store.sentences(), "news_id", "sent_no", "kind") == [
+        *((news_id, *sentence) for news_id in (1, 2) for sentence in [(0, "person"), (1, "place")]),
+        *((3, None, kind) for kind in ("person", "place", "place")),
+    ]
+    assert store.scores.read().count() == 5
+
+
+def test_links_too_many_to_broadcast_give_the_same_store(spark, tmp_path, finished, index, model, without_broadcast):
+    store = seeded_store(spark, tmp_path)
+    run_all(store, index, model)
+    assert contents(store) == contents(finished)
+
+
+def test_a_few_urls_are_checked_against_a_small_part_of_a_large_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(store_module, "UNINDEXED_BYTES", 0)
+    store = NewsStore(spark, str(tmp_path))
+    store.import_news(spark.range(3000).selectExpr("id AS news_id", "string(id) AS url"))
+    store.index_urls()
+    near = store.urls_near(frame(spark, "url string", [("7",), ("unknown",)]))
+    assert ("7",) in tuples(near)
+    assert near.count() < 300
+    assert all("/urls/" in file for file in near.inputFiles())
+    assert store.greatest_news_id() == 2999
+
+
+def test_merging_keeps_few_folders_and_spares_the_large_batch(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(100, 100_000), "import")
+    (large,) = table.batches()
+    for number in range(20):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"poll_{number}")
+        table.merge_recent(4)
+        table.free_superseded(0)
+        assert len(list(tmp_path.glob("0*"))) <= 4 and len(list(tmp_path.glob("done/0*"))) <= 4
+    assert table.batches()[0] == large
+    assert table.has("import") and table.has("poll_19")
+    assert tuples(table.read().where("id < 100")) == [(number,) for number in range(20)]
+
+
+def test_a_batch_merged_with_finished_rows_queues_only_the_new_ones(spark, tmp_path, index):
+    store = seeded_store(spark, tmp_path)
+    analyze.extract_pending(store, index)
+    store.articles.append(frame(spark, "news", [{"news_id": 2**41 + n, "is_analyzed": False} for n in range(8)]))
+    store.articles.merge_recent(2)
+    assert len(store.articles.batches()) == 1
+    assert tuples(store.pending_news().rows, "news_id") == [(2**41 + n,) for n in range(8)]
+
+
 def test_repair_prefers_scored_copies_and_loses_nothing_in_a_stop(spark, tmp_path):
     store = seeded_store(spark, tmp_path)
     extra = [(4, 3, "place", "закрыт", True), (5, None, "place", "x"), (6, 99, "place", "x"), (7, 1, "place", "x")]

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from newsloom.operators import gazetteer, terms, tone
+from newsloom.sources import keyed
 from newsloom.sources.store import NewsStore
 from newsloom.streaming import base
 from newsloom.streaming.entity_streams import EpisodeStream, NegativeToneAlertStream, WindowStream
-from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream
-from newsloom.streaming.store_streams import ExtractStream, IngestStream, ScoreStream
+from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream, UrlIndexStream
+from newsloom.streaming.store_streams import ExtractStream, IngestStream, MonitorStream, ScoreStream
 from newsloom.streaming.term_streams import DocFrequencyStream
 from tests.support import arrow_table, article_html, at, frame, listing_html, stop_before_finishing, tuples
 
@@ -33,7 +34,9 @@ def model(spark):
 
 @pytest.fixture(autouse=True)
 def frequent_compaction(monkeypatch):
-    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(base.StreamJob, "merge_width", 2)
+    monkeypatch.setattr(base.StreamJob, "free_after_seconds", 0)
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 2)
 
 
 @pytest.fixture
@@ -69,6 +72,36 @@ def test_ingest_keeps_the_first_good_fetch_of_a_url(spark, tmp_path, feed):
     assert tuples(job.store.rejects.read(), "fetch_id", "error") == [(2, "no_html")]
 
 
+def test_the_monitor_finishes_each_batch_and_survives_a_stop_in_compaction(spark, tmp_path, feed, index, model):
+    store = NewsStore(spark, str(tmp_path / "store"))
+    job = MonitorStream(store, index, model)
+    feed(job, [(1, "a", NOON, article_html("A", "Мост открыт."))])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(job, "tidy", lambda: None)
+        feed(job, [(2, "b", NOON, article_html("B", "Мост рухнул."))])
+    with stop_before_finishing("sentences"):
+        job.tidy()
+    feed(job, [(3, "a", NOON, article_html("A", "Мост.")), (4, "c", NOON, article_html("C", "Мост рухнул."))])
+
+    assert tuples(store.news(), "url", "is_analyzed") == [("a", True), ("b", True), ("c", True)]
+    assert tuples(store.sentences().selectExpr("tonality[0].label")) == [("negative",), ("negative",), ("positive",)]
+    assert len(list((tmp_path / "store" / "articles").glob("0*"))) == len(store.articles.batches()) == 1
+
+
+def test_a_link_is_requested_until_a_good_page_was_stored_before_the_poll(spark, tmp_path, feed):
+    news = frame(spark, "news", [(1, LISTING + "old")])
+    job = UrlIndexStream(spark, str(tmp_path / "state"), str(tmp_path / "index"), news)
+    listing, later = listing_html("b", "old", "a", "b"), at("2024-01-01 13:00")
+    pages = [(1, LISTING + "a", NOON, article_html("A")), (2, LISTING + "b", NOON, None)]
+    feed(job, [(1, LISTING, NOON, listing)] * 2, pages, twice=True)
+    feed(job, [(1, LISTING, NOON, listing), (2, LISTING, later, listing), (3, LISTING, later, None)], [])
+    assert tuples(job.result(), "fetch_id", "n_known", "to_fetch") == [
+        (1, 1, [LISTING + "b", LISTING + "a"]),
+        (2, 2, [LISTING + "b"]),
+        (3, 0, []),
+    ]
+
+
 def test_extraction_marks_articles_without_mentions_too(spark, tmp_path, feed, index):
     job = ExtractStream(NewsStore(spark, str(tmp_path / "store")), index)
     with stop_before_finishing("extracted"):

@@ -102,6 +102,29 @@ def test_a_distilled_model_follows_its_teacher_on_unseen_sentences(spark):
     assert drift.selectExpr("sum(if(old_label = new_label, n_sentences, 0)) / sum(n_sentences)").first()[0] > 0.7
 
 
+def test_a_model_distilled_from_the_stored_scores_beats_their_commonest_label(spark):
+    sentences = load(spark, data_dir("sf0.1"), "mention_sentences")
+    seen = F.hash("sentence") % 4 != 0
+    drift = records(tone_reports.rescore_drift(sentences.where(~seen), tone_reports.distill(sentences.where(seen))))
+    agreed = sum(row["n_sentences"] for row in drift if row["old_label"] == row["new_label"])
+    assert agreed > 1.1 * sum(row["n_sentences"] for row in drift if row["old_label"] == "neutral")
+    with pytest.raises(ValueError, match="to learn from"):
+        tone_reports.distill(sentences.where("NOT is_analyzed"))
+
+
+def test_praise_and_blame_are_told_apart_inside_one_clause(spark, model):
+    index = gazetteer.build_index(frame(spark, "gazetteer", [("person", name, name) for name in ("Петров", "Орлов")]))
+    opposite = [
+        "Мэр хорошо встретил Петрова и плохо принял Орлова",
+        "Петров пел хорошо и отлично и Орлов плохо",
+        "отлично Петров ужасно Орлов",
+        "Петров отлично Орлов ужасно",
+    ]
+    found = targeted_tone.tone_toward_mentions(articles_of(spark, *opposite, "ужасно пели Петров и Орлов"), index, model)
+    labels = [label for *_, label in tuples(found, "news_id", "pos", "label")]
+    assert labels == ["positive", "negative"] * len(opposite) + ["negative"] * 2
+
+
 def test_one_sentence_can_praise_one_and_blame_another(spark, model):
     entries = [("person", name, name) for name in ("Петров", "Орлов Плохо")]
     index = gazetteer.build_index(frame(spark, "gazetteer", entries))

@@ -60,7 +60,7 @@ def share_of_hits(found, cosines, k, at_least=-2.0):
     return sum(similarity >= bars[row] - 1e-6 for row, _, similarity in found) / (best >= at_least).sum()
 
 
-@pytest.mark.parametrize(("reach", "recall"), [(1.0, 1.0), (vector_search.REACH, 0.95)])
+@pytest.mark.parametrize(("reach", "recall"), [(1.0, 1.0), (vector_search.REACH, 0.95), (0.01, 0.9)])
 def test_all_neighbours_against_brute_force_with_a_third_of_the_rows_equal(spark, reach, recall):
     points = np.random.default_rng(5).normal(size=(3000, 16))
     points[:1000] = points[0]
@@ -86,7 +86,7 @@ def related_recall(spark, texts, bucket_size):
     news = articles_of(spark, *map(" ".join, texts), None)
     weights = terms.weigh(news, terms.fit_vocabulary(news, terms.stop_list(frame(spark, "stop_words", []))))
     columns = defaultdict(lambda: len(columns))
-    matrix = np.zeros((len(texts) + 2, 5002))
+    matrix = np.zeros((len(texts) + 2, len({word for text in texts for word in text})))
     for row in records(weights.where("term != ''").select("news_id", "term", "tfidf")):
         matrix[row["news_id"], columns[row["term"]]] = row["tfidf"]
     found = tuples(related.related_articles(weights, bucket_size=bucket_size))
@@ -116,3 +116,16 @@ def test_related_articles_when_a_third_of_the_texts_are_edits_of_one(spark):
     source = words(100)
     crowd = [rng.sample(source, rng.randint(94, 100)) + words(rng.randint(0, 4)) for _ in range(800)]
     assert related_recall(spark, crowd + [words(30) for _ in range(1600)], bucket_size=100) >= 0.9
+
+
+def test_related_articles_just_above_the_threshold(spark):
+    rng = random.Random(14)
+    texts = []
+    for pair in range(120):
+        one, other = ([f"{side}{pair}n{n}" for n in range(12)] for side in "xy")
+        texts += [3 * one + other, one + 3 * other] if pair % 2 else [7 * one + 2 * other, 2 * one + 7 * other]
+    for pair in range(60):
+        quote = [f"q{pair}n{n}" for n in range(12)]
+        texts += [quote, quote + [f"w{rng.randrange(400)}" for _ in range(30)]]
+    crowded_topic = [[f"t{n}" for n in rng.sample(range(40), 12)] for _ in range(300)]
+    assert related_recall(spark, texts + crowded_topic, bucket_size=16) >= 0.9
