@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newsloom.llm import arrays, blobs, segments
+from newsloom.llm import arrays, segments
 from newsloom.llm.inputs import texts_by_id
 from newsloom.llm.words import WHITESPACE
 from newsloom.operators.joins import lookup
-from newsloom.sources import files
+from newsloom.sources import blobs, files
 from newsloom.sources.scratch import materialize, scratch_scope
 
 MAGIC = b"TOKENZD1"

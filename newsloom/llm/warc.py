@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsloom.llm import blobs, warc_format
+from newsloom.llm import warc_format
 from newsloom.llm.inputs import clean_text, one_per_id
 from newsloom.operators.joins import salted_join, shuffle_partitions
 from newsloom.operators.ordering import first_per_group
+from newsloom.sources import blobs
 from newsloom.sources.scratch import materialize
 
 RECORDS = (
