@@ -10,8 +10,8 @@ from newsloom.llm import arrays
 
 FOLDS = 3
 
-# A feature needs this chi-squared value, which chance gives to one in a thousand, and a place among the best.
-_MIN_CHI_SQUARED = 10.8
+# A feature needs this G statistic, which chance gives to one in two thousand, and a place among the best.
+_MIN_EVIDENCE = 12.0
 _MAX_FEATURES = 256
 
 
@@ -93,11 +93,10 @@ def fit_calibrated(
 
 
 def _telling_slots(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """Choose features by the chi-squared test of how often each class has them."""
+    """Choose features by the G-test of how often each class has them, which does not overrate rare words."""
     seen = np.flatnonzero(counts.sum(axis=0) > 1)
-    (in_negative, in_positive), (negatives, positives) = counts[:, seen].astype(float), class_sizes.astype(float)
-    having, total = in_negative + in_positive, negatives + positives
-    spread = np.maximum(having * (total - having) * negatives * positives, 1)
-    chi_squared = total * (in_positive * negatives - in_negative * positives) ** 2 / spread
-    best = np.argsort(-chi_squared, kind="stable")[:_MAX_FEATURES]
-    return seen[best[chi_squared[best] >= _MIN_CHI_SQUARED]]
+    observed = np.stack([counts[:, seen], class_sizes[:, None] - counts[:, seen]])
+    expected = observed.sum(axis=1, keepdims=True) * class_sizes[:, None] / max(class_sizes.sum(), 1)
+    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
+    best = np.argsort(-evidence, kind="stable")[:_MAX_FEATURES]
+    return seen[best[evidence[best] >= _MIN_EVIDENCE]]

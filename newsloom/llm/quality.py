@@ -1,13 +1,14 @@
 """A document quality classifier, co-trained (Blum and Mitchell, 1998) from few labels and a whole corpus.
 
 One classifier reads a document's content and another its page metadata. In each exchange both
-score all unlabelled documents, and each is refitted with documents that the other is sure about.
+score all unlabelled documents, and add some that they are sure of to the pool that both learn from.
 Their calibrated log odds are then combined by weights learned on held-out labels.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ _METADATA = {"source": "string", "lang": "string", "n_chars": "bigint"}
 
 @dataclass(frozen=True)
 class Judge:
-    """The classifier of each view for one criterion, and the weights and intercept that combine them."""
+    """For one criterion: each view's classifier, the weights that combine them, and the pseudo-labels each gave."""
 
     views: Mapping[str, Classifier]
     blend: np.ndarray
@@ -88,7 +89,7 @@ def co_train(
 
     Classifiers are fitted on at most `max_labelled` labelled documents, chosen by hash. An exchange
     adds at most `max_taught` pseudo-labels per view and class, drawn by hash from all documents that
-    the other view gives a calibrated probability of `confidence` or more. Labels that contradict each
+    this view gives a calibrated probability of `confidence` or more. Labels that contradict each
     other, or whose document is missing, are ignored. Copies of a text count once.
     """
     agreed = [F.when(F.min(name) == F.max(name), F.min(name) > 0) for name in criteria]
@@ -149,25 +150,26 @@ def _fetch(features: DataFrame, chosen: DataFrame) -> pa.Table:
 
 
 def _confident(features: DataFrame, judges: Sequence[Judge | None], confidence: float) -> DataFrame:
-    """List each `label` that one view is sure of, for the other view to learn as `pupil`."""
+    """List each `label` that a view, its `teacher`, is sure of."""
     least = math.log(confidence / (1 - confidence))
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for teacher, pupil in (VIEWS, VIEWS[::-1]):
+            for teacher in VIEWS:
                 sets = arrays.flatten(batch[teacher], np.int32)
                 for criterion, judge in enumerate(judges):
                     margins = judge.views[teacher].margins(*sets) if judge else np.zeros(len(batch))
-                    columns = {"criterion": pa.repeat(criterion, len(batch)), "pupil": pa.repeat(pupil, len(batch))}
+                    origin = {"criterion": criterion, "teacher": teacher}
+                    columns = {name: pa.repeat(value, len(batch)) for name, value in origin.items()}
                     proposals = pa.record_batch({"page": batch["page"], **columns, "label": margins > 0})
                     yield proposals.filter(np.abs(margins) >= least)
 
-    schema = "page bigint, criterion bigint, pupil string, label boolean"
+    schema = "page bigint, criterion bigint, teacher string, label boolean"
     return features.drop("doc_id").mapInArrow(propose, schema).distinct()
 
 
 def _draw_lessons(sure: DataFrame, exchange: int, max_taught: int) -> DataFrame:
-    kinds = ["criterion", "pupil", "label"]
+    kinds = ["criterion", "teacher", "label"]
     sure = materialize(sure).frame
     lot = F.xxhash64("page", F.lit(exchange))
     counted = sure.join(F.broadcast(sure.groupBy(*kinds).count()), kinds)
@@ -180,11 +182,10 @@ def _fit_judge(criterion: int, examples: pa.Table, lessons: Sequence[pa.Table])
     known = examples.append_column("label", truth).filter(truth.is_valid())
     if len(known["label"].unique()) < 2:
         return None
-    views, held_out, pseudo_labels = {}, [], {}
+    taught = [lesson.filter(pc.field("criterion") == criterion) for lesson in lessons]
+    pool = (part.select(["page", *VIEWS, "label"]) for part in [known, *taught])
+    rows, views, held_out = pa.concat_tables(pool, promote_options="default"), {}, []
     for view in VIEWS:
-        for_this_view = (pc.field("criterion") == criterion) & (pc.field("pupil") == view)
-        parts = [known, *(lesson.filter(for_this_view) for lesson in lessons)]
-        rows = pa.concat_tables((part.select(["page", view, "label"]) for part in parts), promote_options="default")
         views[view], margins = logistic.fit_calibrated(
             *arrays.flatten(rows[view], np.int32),
             labels=rows["label"].to_numpy(),
@@ -192,5 +193,5 @@ def _fit_judge(criterion: int, examples: pa.Table, lessons: Sequence[pa.Table])
             trusted=np.arange(len(rows)) < len(known),
         )
         held_out.append(margins)
-        pseudo_labels[view] = len(rows) - len(known)
+    pseudo_labels = Counter(teacher for lesson in taught for teacher in lesson["teacher"].to_pylist())
     return Judge(views, logistic.calibrate(np.column_stack(held_out), known["label"].to_numpy()), pseudo_labels)
