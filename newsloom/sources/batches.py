@@ -36,6 +36,7 @@ BATCH_NAME = re.compile(
 
 # Batches are merged once there are this many of similar size.
 MERGE_WIDTH = 8
+MERGED_FILE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -261,7 +262,8 @@ class BatchTable:
         while sizes and sizes[0] > 2 * sum(sizes[1:]):
             batches, sizes = batches[1:], sizes[1:]
         if len(sizes) >= max(width, 2):
-            rows = self.fold(self.rows_of(batches)) if self.fold else self.rows_of(batches)
+            rows = self.rows_of(batches)
+            rows = self.fold(rows) if self.fold else rows.coalesce(1 + sum(sizes) // MERGED_FILE_BYTES)
             last_tag = next((batch.tag for batch in reversed(batches) if batch.tag), "")
             self._write(rows, f"from{batches[0].first}", last_tag)
 
