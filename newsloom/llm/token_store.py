@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
+import re
 import string
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby
@@ -40,21 +42,27 @@ MAGIC = b"TOKENZD1"
 SAMPLE_CHARACTERS = 2048
 
 _SHARD_ROWS = "doc_id bigint, shard int, offset bigint, size bigint, start bigint, n_tokens bigint"
-_PROBE = "It's 3.5 o'clock,  isn't it?!\n\n\n    Well... e.g. A.B., naïve\tÉTÉ ΟΔΟΣ ́x  (b), c.'s 世界."
+# The Latin and Cyrillic letters. No normaliser lets one of them change another.
+_LETTERS = list(filter(str.isalpha, map(chr, [*range(0x41, 0x130), *range(0x400, 0x460)])))
+_PROBE = "It's 3.5 m to Москва,  is it?!\n\n\n    Well... e.g. A.B., naïve\tÉTÉ ΟΔΟΣ ́x  (b), c.'s 世界."
 
 
 class Encoder:
     """A `tokenizers` file, applied word by word if that cannot change its ids, and else to whole texts."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, on which the library's own threads only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.dtype = segments.id_type(max(self.tokenizer.get_vocab().values()) + 1)
+        self.spellings = self._letter_spellings()
+        self.plain_word = re.compile(f"[ \n]?([{''.join(map(chr, self.spellings))}]+)" if self.spellings else "(?!)")
         cuts = np.zeros((256, 256), bool)
         cuts[:, list(WHITESPACE.encode())] = True
         cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-        self.segments = segments.SegmentEncoder(cuts, self._ids, self.dtype)
+        self.segments = segments.SegmentEncoder(cuts, self._word_ids, self.dtype)
         if not self._separates_words():
             self.segments = segments.SegmentEncoder(np.zeros_like(cuts), self._ids, self.dtype)
 
@@ -68,6 +76,23 @@ class Encoder:
             encodings = self.tokenizer.encode_batch_fast(texts[start : start + 1024], add_special_tokens=False)
             yield from (encoding.ids for encoding in encodings)
 
+    def _word_ids(self, words: list[str]) -> Iterator[list[int]]:
+        """Hand words of plain letters straight to the model: normalising and splitting costs most of the time."""
+        plain = list(map(self.plain_word.fullmatch, words))
+        others = self._ids([word for word, match in zip(words, plain) if not match])
+        tokenize = self.tokenizer.model.tokenize
+        for match in plain:
+            yield [token.id for token in tokenize(match[1].translate(self.spellings))] if match else next(others)
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """Ask the normaliser and the pre-tokenizer what becomes of each letter that they leave inside a word."""
+        normalizer, splitter, spellings = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, {}
+        for letter in _LETTERS if splitter else []:
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a")
+            if len(parts) == 1 and (inside := re.fullmatch("a(.+)a", parts[0][0])):
+                spellings[ord(letter)] = inside[1]
+        return spellings
+
     def _separates_words(self) -> bool:
         """Tell whether the tokenizer drops whitespace, and lets no token span it or join a word to a stop."""
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
