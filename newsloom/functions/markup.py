@@ -128,7 +128,7 @@ def _plain_element(selector: Selector, nested: bool = False, depth: int = 3) ->
 
 
 def _elements(markup: str, pattern: str, selector: Selector, nested: bool) -> str:
-    """SQL for the matching elements, start tags included. `pattern` captures each one, or nothing if it is not plain."""
+    """SQL for the matching elements with their start tags. `pattern` captures each, or nothing if it is not plain."""
     plain = f"regexp_extract_all({markup}, {sql_string(pattern)}, 1)"
     traced = _traced_elements(markup, selector, nested)
     return f"transform(array({plain}), plain -> if(array_contains(plain, ''), {traced}, plain))[0]"
@@ -152,14 +152,14 @@ def _traced_elements(markup: str, selector: Selector, nested: bool) -> str:
                 'opens', CASE WHEN is_match THEN ' ' || n || {matching}
                               WHEN name != '' AND NOT startswith(name, '/') THEN '/' || name || '>' ELSE '' END))[0])"""
     cut = "if(contains(state.opened, tag.ends), instr(state.opened, tag.ends) + length(tag.ends) - 1, 0)"
+    still_open = "replace(substr(state.opened, length(ended) + 1), if(tag.opens = '/p>', '/p>', ''))"
+    closed = "if(contains(ended, ' '), state.closed || replace(ended, ' ', ' ' || tag.n || ':'), state.closed)"
+    at_page_end = "state.closed || replace(state.opened, ' ', ' ' || size(pieces) || ':')"
     spans = f"""
         aggregate({tags}, cast(struct('', '') AS struct<opened: string, closed: string>),
-            (state, tag) -> transform(array(left(state.opened, {cut})), ended -> named_struct(
-                'opened', tag.opens || replace(substr(state.opened, length(ended) + 1), if(tag.opens = '/p>', '/p>', '')),
-                'closed', if(contains(ended, ' '), state.closed || replace(ended, ' ', ' ' || tag.n || ':'), state.closed)
-            ))[0],
-            state -> sort_array(transform(
-                regexp_extract_all(state.closed || replace(state.opened, ' ', ' ' || size(pieces) || ':'), ' ([0-9:]+)'),
+            (state, tag) -> transform(array(left(state.opened, {cut})),
+                ended -> named_struct('opened', tag.opens || {still_open}, 'closed', {closed}))[0],
+            state -> sort_array(transform(regexp_extract_all({at_page_end}, ' ([0-9:]+)'),
                 span -> cast(reverse(split(span, ':')) AS array<int>))))"""
     end = "span[1]" if nested else "least(span[1], get(spans, place + 1)[0])"
     element = f"array_join(transform(sequence(span[0], {end} - 1), n -> pieces[n]), '')"

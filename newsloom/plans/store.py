@@ -91,7 +91,8 @@ def article_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     last_earlier_id = maintain.carry_corrections(store, fetches, dictionary(spark, data_dir), model)
     standing = store.sentences().selectExpr("*", f"if(sentence_id > {last_earlier_id}, 'added', 'kept') AS status")
     sentences = standing.unionByName(store.withdrawn.read().withColumn("status", F.lit("withdrawn")))
-    of_old_articles = lookup(sentences, measure(load(spark, data_dir, "news").select("news_id")), "news_id", "left_semi")
+    old_articles = measure(load(spark, data_dir, "news").select("news_id"))
+    of_old_articles = lookup(sentences, old_articles, "news_id", "left_semi")
     labels = store.scores.read().selectExpr("sentence_id", "get(tonality, 0).label AS label")
     old_id = "if(sent_no IS NULL, sentence_id, NULL) AS old_sentence_id"
     labelled = of_old_articles.join(labels, "sentence_id", "left")

@@ -5,6 +5,9 @@ import pytest
 from newsloom.operators.joins import BROADCAST_SETTING
 from newsloom.session import build_session
 
+# Thousands of tiny jobs never repay the optimizing compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -13,8 +16,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
-            # Thousands of tiny jobs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any step that would shift a wall-clock time.

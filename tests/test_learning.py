@@ -134,7 +134,8 @@ def test_a_published_set_of_models_judges_articles_that_it_never_saw(spark, tmp_
     with stop_before_finishing("models"):
         learn.publish_article_models(news.limit(0), stop, vectors, path)
 
-    *judged, textless = tuples(learn.apply_article_models(news.where("news_id >= 500"), path, str(tmp_path / "results")))
+    unseen = news.where("news_id >= 500")
+    *judged, textless = tuples(learn.apply_article_models(unseen, path, str(tmp_path / "results")))
     assert textless[:5] == (600, None, None, None, None) and math.isfinite(textless[5])
     for column in (1, 2):
         assert len({(row[column], row[0] % 4) for row in judged}) == len({row[column] for row in judged})

@@ -15,7 +15,7 @@ from tests.support import arrow_table, assert_same_rows, records, run_sql
 # DuckDB lacks the Unicode rule for a final sigma, so that case is tested against MLlib instead.
 WORDS = """
     мост мосту Мостами МОСТ Мост гора горе Ёлка елки Ёлкиного Иван Ивана Ивановна Ивановичем Ович Львовну Ёвна
-    Петровёму А Б Ё а и им их г ул его мама гамма Хам хамам Wi ΣΟ é 7 ² 🙂 за́мок Ѐа
+    Петровёму А Б Ё а и им их г ул его мама гамма Хам хамам Wi ΣΟ é 7 ² 🙂 за\u0301мок Ѐа
 """.split()
 GAPS = [" "] * 12 + [".", ". ", ". ", "!", "?.", ", ", "-", "  ", "\t", "\n", "\r", "\r\n", "\v", "\f", "\xa0", "«", ""]
 

@@ -85,7 +85,8 @@ def test_the_monitor_equals_the_statements_of_its_stages(spark, folder):
                     count(*) FILTER (kind = 'person') AS n_person, count(*) FILTER (kind = 'place') AS n_place,
                     count(s.is_analyzed) AS n_scored,
                     coalesce(sum(CASE s.is_analyzed WHEN false THEN fresh.score
-                        WHEN true THEN list_sum([e.score FOR e IN tonality IF e.label = 'negative']) END), 0) AS negative
+                        WHEN true THEN list_sum([e.score FOR e IN tonality IF e.label = 'negative'])
+                    END), 0) AS negative
                 FROM news n LEFT JOIN sentences s USING (news_id) LEFT JOIN fresh ON fresh.text = coalesce(sentence, '')
                 GROUP BY url, old_news_id, n.is_analyzed""",
         )
@@ -104,7 +105,8 @@ def test_corrections_equal_the_statements_before_and_after_the_merge(spark, fold
         expected = fetch(
             connection,
             f"""WITH sentences AS (
-                    SELECT e.*, if(n.is_analyzed, 'kept', 'withdrawn') AS status FROM earlier e JOIN news n USING (news_id)
+                    SELECT e.*, if(n.is_analyzed, 'kept', 'withdrawn') AS status
+                    FROM earlier e JOIN news n USING (news_id)
                     UNION ALL BY NAME SELECT *, 'added' AS status FROM ({sql.statement("extract_pending")}))
                 SELECT news_id, status, old_sentence_id, sent_no, kind, sentence,
                     if(NOT is_analyzed AND status != 'withdrawn', label, NULL) AS label
@@ -119,11 +121,12 @@ def test_learned_neighbours_are_the_nearest_of_the_words_shown(spark, folder):
     found = sorted(records(QUERIES["person_neighbors_learned"](spark, folder)), key=itemgetter("query", "rank"))
     words = {word for row in run_sql(sql.statement("tokenize_words"), folder) for word in row["words"]} - {""}
     watched = {row["name"] for row in run_sql("SELECT lower(trim(surname)) AS name FROM persons", folder)}
-    assert [(row["query"], row["rank"]) for row in found] == [(one, n) for one in sorted(watched & words) for n in (1, 2)]
+    expected = [(query, rank) for query in sorted(watched & words) for rank in (1, 2)]
+    assert [(row["query"], row["rank"]) for row in found] == expected
     shown = {(row[side], tuple(row[f"{side}_vector"])) for row in found for side in ("query", "word")}
     assert len(shown) == len(dict(shown))
 
-    queries, neighbours = (unit_rows(np.array([row[name] for row in found])) for name in ("query_vector", "word_vector"))
+    queries, neighbours = (unit_rows(np.array([row[f"{side}_vector"] for row in found])) for side in ("query", "word"))
     cosines = queries @ neighbours.T
     assert [row["similarity"] for row in found] == pytest.approx(cosines.diagonal())
     for place, row in enumerate(found):

@@ -15,7 +15,8 @@ JANUARY, MARCH = at("2024-01-05 10:00"), at("2024-03-01 10:00")
 
 @pytest.fixture(scope="module")
 def index(spark):
-    return gazetteer.build_index(frame(spark, "gazetteer", [("place", name, name) for name in ("мост", "парк", "порт")]))
+    entries = [("place", name, name) for name in ("мост", "парк", "порт")]
+    return gazetteer.build_index(frame(spark, "gazetteer", entries))
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +100,7 @@ def test_slant_compares_a_site_with_all_others(news, index, model, either_join):
 
 
 def test_unlisted_words_are_read_like_the_forms_that_share_most_of_their_ending(spark):
-    forms = [("Стёклами", "стекло", "noun", None, "ins"), ("домами", "дом", "noun", None, "ins"), ("ножами", "", "noun")]
+    forms = [("Стёклами", "стекло", "noun", None, "ins"), ("домами", "дом", "noun", None, "ins"), ("вами", "", "noun")]
     news = articles_of(spark, "Стеклами, стёклами, веслами, котами, вами; ABCами")
     readings = morphology.word_readings(news, frame(spark, "word_forms", forms * 2))
     assert tuples(readings, "word", "lemma", "source", "occurrences") == [

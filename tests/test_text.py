@@ -51,7 +51,7 @@ def test_stems_are_the_shortest_beginnings(spark):
 
 
 def test_hyphens_quotes_and_combining_marks_separate_tokens(spark):
-    sentences = phrases.split_sentences(articles_of(spark, "Музея-панорамы «Влюблённых» за́мок БК-13. —"))
+    sentences = phrases.split_sentences(articles_of(spark, "Музея-панорамы «Влюблённых» за\u0301мок БК-13. —"))
     assert tuples(phrases.with_stems(sentences), "sent_no", "stems") == [
         (0, ["муз", "панорам", "влюбленн", "за", "мок", "бк", "13"]),
         (1, []),

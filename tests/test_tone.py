@@ -120,7 +120,8 @@ def test_praise_and_blame_are_told_apart_inside_one_clause(spark, model):
         "отлично Петров ужасно Орлов",
         "Петров отлично Орлов ужасно",
     ]
-    found = targeted_tone.tone_toward_mentions(articles_of(spark, *opposite, "ужасно пели Петров и Орлов"), index, model)
+    news = articles_of(spark, *opposite, "ужасно пели Петров и Орлов")
+    found = targeted_tone.tone_toward_mentions(news, index, model)
     labels = [label for *_, label in tuples(found, "news_id", "pos", "label")]
     assert labels == ["positive", "negative"] * len(opposite) + ["negative"] * 2
 
