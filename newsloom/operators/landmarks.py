@@ -22,6 +22,8 @@ PLACES_PER_NOUN = 3
 # A capitalized word after an initial, or after one in the same oblique ending, is a surname.
 _NO_SURNAME = r"(?<!\p{L}.|\p{Lu}\. ?.|\p{Lu}\p{Ll}{1,20}[ео][йм] .)"
 _ADJECTIVE_AND_NOUN = rf"[А-ЯЁ]{_NO_SURNAME}[а-яё]{{3,}}+{inflection.agreeing_noun_pattern()}"
+# The forms of a surname that no adjective has.
+_SURELY_SURNAME = r"[А-ЯЁ][а-яё]++(?<=(?:[оеё]в|[иы]н)[аеу]?)"
 
 # The two tokens on each side of a match, which is shown as a star.
 _AROUND = """
@@ -55,8 +57,8 @@ def unlisted_landmarks(news: DataFrame, index: PhraseIndex) -> DataFrame:
     """Propose places for the dictionary: a capitalized adjective before a noun that several listed places have.
 
     The two must agree. What is part of a listed phrase already is left out, and so is a pair that only
-    ever opens sentences, unless the archive mostly capitalizes that adjective. The columns are those
-    of `merge_spellings`.
+    ever opens sentences, unless the archive mostly capitalizes that adjective, and one whose first word
+    can always be a surname that the archive has. The columns are those of `merge_spellings`.
     """
     entries = index.phrases.frame.where("kind = 'place'")
     nouns = (
@@ -79,8 +81,12 @@ def unlisted_landmarks(news: DataFrame, index: PhraseIndex) -> DataFrame:
     unlisted = materialize(lookup(plausible, listed, "name_key", "left_anti"))
 
     by_name = unlisted.frame.groupBy("name_key", F.expr("substring_index(name_key, ' ', 1) AS stem"))
-    openers = by_name.agg(F.expr("count(*) AS uses"), F.expr("min(opens) AS only_opens")).where("only_opens")
-    ordinary = openers.join(lower_case_uses(news), "stem").where("count >= uses").select("name_key")
+    like_surname = F.min(F.col("name").rlike(f"^{inflection.name_pattern('surname')} ")).alias("like_surname")
+    judged = by_name.agg(F.expr("count(*) AS uses"), F.expr("min(opens) AS only_opens"), like_surname)
+    openers = judged.where("only_opens").join(lower_case_uses(news), "stem").where("count >= uses")
+    surnames = news.select(F.explode(F.regexp_extract_all("text", F.lit(_SURELY_SURNAME), 0)).alias("word")).distinct()
+    persons = judged.where("like_surname").join(surnames.select(text.stem_phrase("word").alias("stem")), "stem", "semi")
+    ordinary = openers.select("name_key").union(persons.select("name_key"))
     return coverage.merge_spellings(lookup(unlisted.frame, materialize(ordinary), "name_key", "left_anti"))
 
 

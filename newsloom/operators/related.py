@@ -11,7 +11,7 @@ popular members to all of its members.
 
 The number of bands and the size of buckets only set the effort of one sweep. Pairs near the
 threshold, and pairs in crowds, need more. So the recall is measured after each sweep, and sweeps
-with fresh draws are added until it is what was asked for.
+with fresh draws and larger buckets are added until it is what was asked for.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ RECALL = 0.9
 
 _DRAWS_PER_BAND = 2
 _SEATS_PER_TEXT = 3
+_DOUBLINGS = 2
+_PRODUCTS_PER_STEP = 1 << 21
 # Where too few probes have any neighbour to be sure, this many bands find 90% of the pairs at a
 # cosine of 0.5 even if each of the two texts stresses what the other barely says.
 _BANDS_WITHOUT_PROOF = 128
@@ -63,7 +65,7 @@ def related_articles(
         "text_key", "explode(copies) AS other_id", f"{_SHARED_MASS} AS similarity"
     )
     for sweep in count():
-        shortlists = _sweep(texts, known, sweep, k, at_least, bands, bucket_size)
+        shortlists = _sweep(texts, known, sweep, k, at_least, bands, bucket_size << min(sweep, _DOUBLINGS))
         offered = lookup(articles.frame.select("news_id", "text_key"), shortlists, "text_key")
         best = top_per_group(offered.where("other_id != news_id"), ["news_id"], [F.desc("similarity"), "other_id"], k)
         measured = yardstick.measure(best.withColumnRenamed("news_id", "id"))
@@ -109,10 +111,13 @@ def _cosines_with(probes: pa.RecordBatch) -> Similarities:
         owners, terms, weights = cells(rows)
         starts = np.searchsorted(listed_terms, terms)
         sizes = np.searchsorted(listed_terms, terms, "right") - starts
-        matches = np.arange(sizes.sum()) + np.repeat(starts + sizes - np.cumsum(sizes), sizes)
-        places = holders[matches] * len(rows) + np.repeat(owners, sizes)
-        products = listed_weights[matches] * np.repeat(weights, sizes)
-        return np.bincount(places, products, len(probes) * len(rows)).reshape(len(probes), -1)
+        totals = np.zeros(len(probes) * len(rows))
+        steps = np.flatnonzero(np.diff(np.cumsum(sizes) // _PRODUCTS_PER_STEP)) + 1
+        for step in np.split(np.arange(len(sizes)), steps):
+            own = np.repeat(step, sizes[step])
+            listed = starts[own] + np.arange(len(own)) - np.repeat(np.cumsum(sizes[step]) - sizes[step], sizes[step])
+            np.add.at(totals, holders[listed] * len(rows) + owners[own], listed_weights[listed] * weights[own])
+        return totals.reshape(len(probes), -1)
 
     return cosines
 

@@ -212,9 +212,10 @@ class BatchTable:
             return empty(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def announcements(self) -> DataFrame:
-        """Return a stream with the name of every finished batch. From now on, the table's writer frees none."""
-        files.make_folder(self.spark, f"{self.path}/{FOLLOWED}")
+    def announcements(self, hold: bool = True) -> DataFrame:
+        """Return a stream with the name of every finished batch. With `hold`, the table's writer frees none again."""
+        if hold:
+            files.make_folder(self.spark, f"{self.path}/{FOLLOWED}")
         return self.spark.readStream.text(files.make_folder(self.spark, f"{self.path}/{MARKERS}"))
 
     def appended(self, announced: DataFrame, from_start: bool) -> DataFrame:

@@ -30,6 +30,7 @@ class StreamJob(ABC):
     name: str
     # The tables whose files arrive, in the order in which `start` takes their folders.
     inputs: tuple[str, ...]
+    reads_followed_batches = True
     merge_width = MERGE_WIDTH
     # How long a reader may take over a table before the files that it began with are freed.
     free_after_seconds: float = 3600
@@ -65,7 +66,7 @@ class StreamJob(ABC):
         def handle(announced: DataFrame, tag: str) -> None:
             self.catch_up(table, announced, tag)
 
-        return self._launch(table.announcements(), handle, "store", poll_seconds)
+        return self._launch(table.announcements(self.reads_followed_batches), handle, "store", poll_seconds)
 
     def catch_up(self, table: BatchTable, announced: DataFrame, tag: str) -> None:
         """Process the rows that the announced batches appended to a followed table."""

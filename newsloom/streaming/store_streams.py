@@ -17,6 +17,9 @@ from newsloom.streaming.base import StreamJob
 class StoreStream(StreamJob):
     """A job whose checkpoint lives inside the store, so that the two cannot get out of step."""
 
+    # These jobs take their work from the store's queues; a new batch only wakes them.
+    reads_followed_batches = False
+
     def __init__(self, store: NewsStore) -> None:
         super().__init__(store.spark, f"{store.root}/streams/{self.name}")
         self.store = store

@@ -9,6 +9,8 @@ import pytest
 
 from newsloom import cli
 from newsloom.jobs.maintain import MentionArchive
+from newsloom.sources import json_export
+from newsloom.sources.batches import published
 from tests.support import arrow_table, article_html, at, listing_html, tuples
 
 LISTING = "https://city.news.example/online/"
@@ -22,6 +24,7 @@ def test_from_pages_to_a_report(spark, tmp_path, monkeypatch):
         "listing_pages": [(1, LISTING, NOON, listing_html("a"))],
         "article_pages": [(1, LISTING + "a", NOON, page), (2, LISTING + "unlisted", NOON, page)],
         "tone_examples": [(1, "открыт", "positive")],
+        "imported_vectors": [("мост", [1.0, 0.0])],
     }
     for name, rows in tables.items():
         (tmp_path / name).mkdir()
@@ -41,11 +44,18 @@ def test_from_pages_to_a_report(spark, tmp_path, monkeypatch):
         "compact --store @store",
         "export tables --store @store --output @tables",
         "query backlog_status --tables @tables --output @backlog",
+        "query news_export_reload --tables @tables --keep @kept",
+        "--site @site.json correct --store @store --pages @article_pages --gazetteer @names.csv --tone-model @model",
+        "stream monitor --inbox @article_pages --store @store --gazetteer @names.csv --tone-model @model --drain",
+        "publish-models --store @store --word-vectors @imported_vectors --models @models",
+        "apply-models --store @store --models @models --output @judged",
     ):
         cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()])
     backlog = spark.read.parquet(str(tmp_path / "backlog"))
     assert tuples(backlog, "queue", "pending", "done") == [("news", 0, 2), ("place", 1, 1)]
     assert MentionArchive(spark, str(tmp_path / "mentions")).read().count() == 2
+    assert json_export.read_news_export(spark, str(tmp_path / "kept" / "news-export")).count() == 2
+    assert tuples(spark.read.parquet(published(spark, str(tmp_path / "judged"))), "centre") == [([1.0, 0.0],)] * 2
 
     with pytest.raises(ValueError, match="tone_model"):
         cli.main(["run", "--stage", "score", "--store", str(tmp_path / "store")])

@@ -35,11 +35,18 @@ def test_word_vectors_put_the_words_of_a_theme_together(spark, themed_texts, eit
     learned = records(word2vec.fit(news, SkipGram(words_per_shard=1000)))
     counts = Counter([*" ".join(themed_texts).split(), "", "once"])
     assert {row["word"]: row["occurrences"] for row in learned} == counts
+    assert share_with_a_neighbour_of_their_theme([row for row in learned if row["occurrences"] > 1]) > 0.95
 
-    themed = [row for row in learned if row["occurrences"] > 1]
+
+def test_hundreds_of_shards_still_agree_on_the_themes(spark, themed_texts):
+    news = articles_of(spark, *themed_texts * 10)
+    assert share_with_a_neighbour_of_their_theme(records(word2vec.fit(news, SkipGram(words_per_shard=600)))) > 0.95
+
+
+def share_with_a_neighbour_of_their_theme(themed):
     directions = unit_rows(np.array([row["vector"] for row in themed]))
     nearest = (directions @ directions.T - 3 * np.eye(len(themed))).argmax(axis=1)
-    assert np.mean([row["word"][0] == themed[other]["word"][0] for row, other in zip(themed, nearest)]) > 0.95
+    return np.mean([row["word"][0] == themed[other]["word"][0] for row, other in zip(themed, nearest)])
 
 
 def test_dimensions_minimum_count_and_seed_are_settings(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from newsloom.operators import articles, links
-from newsloom.operators.joins import lookup, only_unknown
+from newsloom.operators.joins import lookup, only_unknown, salted_join, word_lookup
 from newsloom.operators.ordering import Timeline, with_new_ids, with_sessions
 from newsloom.sources.scratch import materialize, measure
 from tests.support import article_html, at, frame, listing_html, tuples
@@ -40,6 +40,26 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, skewed, without_broadcast, m
     assert max(per_task)[0] < 2400
 
 
+def test_known_counts_spread_a_hot_key_that_comes_from_one_partition(spark, skewed, without_broadcast, many_tasks):
+    counts = frame(spark, "key bigint, count bigint", [(7, 3200), (8, 1)])
+    joined = salted_join(skewed.coalesce(1), spark.range(100).toDF("key"), "key", counts=counts, spread_by="id")
+    assert max(tuples(joined.groupBy(F.spark_partition_id()).count(), "count"))[0] < 2400
+
+
+def test_word_lookup_equals_a_left_join_and_computes_its_rows_once(spark, skewed, without_broadcast):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    table = frame(spark, "key bigint, value string", [(7, "hot"), (18, "cold"), (5, "unused"), (None, "null")])
+    joined = word_lookup(skewed.mapInArrow(counted, skewed.schema), measure(table), "key")
+    assert tuples(joined) == tuples(skewed.join(table, "key", "left"))
+    assert computed.value == 4000
+
+
 def test_only_unknown_ignores_repeats_in_the_archive(spark, skewed, either_join):
     batch = measure(frame(spark, "key bigint", [(7,), (8,), (9,)]))
     assert tuples(only_unknown(batch, skewed, "key")) == [(9,)]
@@ -61,8 +81,7 @@ def test_timeline_equals_a_window_over_whole_keys(skewed, many_tasks):
 
 
 def test_new_ids_are_distinct_unused_and_repeatable(spark):
-    taken = frame(spark, "new_id bigint", [(-5,), (2**62,)])
-    first, second = (tuples(with_new_ids(spark.range(0, 5000, 1, parts), "new_id", ["id"], taken)) for parts in (1, 7))
+    first, second = (tuples(with_new_ids(spark.range(0, 5000, 1, parts), "new_id", ["id"], 2**62)) for parts in (1, 7))
     assert first == second
     assert len({new_id for _, new_id in first if new_id > 2**62}) == 5000
 
