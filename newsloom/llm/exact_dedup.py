@@ -35,7 +35,8 @@ class DigestIndex:
     """The `digest` of every text seen so far, with the `keep_id` of the document that stays for it.
 
     It lives in its folder and outlasts the session. It takes one writer at a time, and ids must
-    be unique over all batches.
+    be unique over all batches. While it is open the catalog lists it as an external table; leaving
+    a `with` block unlists it, which touches neither its files nor the frames that read them.
     """
 
     spark: SparkSession
@@ -64,6 +65,12 @@ class DigestIndex:
         )
         return cls(spark, table, buckets)
 
+    def __enter__(self) -> DigestIndex:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         """Read the index as it is now."""
         self.spark.catalog.refreshTable(self.table)

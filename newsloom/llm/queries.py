@@ -39,7 +39,8 @@ def train_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add all documents to a new digest index, and tell for each which document stays for its text."""
-    return DigestIndex.open(spark, scratch_path(spark, "digests")).add(load_documents(spark, data_dir))
+    with DigestIndex.open(spark, scratch_path(spark, "digests")) as index:
+        return index.add(load_documents(spark, data_dir))
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -94,7 +95,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the passages of 13 or more words that an earlier document has, and digest the words that are left."""
     cleaned = remove_repeats(load(spark, data_dir, "documents"))
     single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"), "repeats")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

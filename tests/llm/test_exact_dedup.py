@@ -21,7 +21,10 @@ def path(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def first_batch(spark, path):
-    return tuples(DigestIndex.open(spark, path, buckets=3).add(documents(spark, with_odd_rows(FIRST))))
+    with DigestIndex.open(spark, path, buckets=3) as index:
+        verdicts = index.add(documents(spark, with_odd_rows(FIRST)))
+    assert not spark.catalog.tableExists(index.table)
+    return tuples(verdicts)
 
 
 def test_the_longest_of_equal_texts_stays_and_then_the_least_id(first_batch):
@@ -41,12 +44,12 @@ def test_the_longest_of_equal_texts_stays_and_then_the_least_id(first_batch):
 
 
 def test_a_later_session_checks_new_batches_against_the_index_and_may_repeat_them(spark, path, first_batch):
-    spark.sql(f"DROP TABLE {DigestIndex.open(spark, path).table}")
     index = DigestIndex.open(spark, path, buckets=7)
     assert index.buckets == 3
     batch = documents(spark, [(1, "a      b"), (30, "fresh"), (31, "fresh")])
     for _ in range(2):
-        assert [row[:4] for row in tuples(index.add(batch))] == [(1, 4, 1, False), (30, 30, 2, True), (31, 30, 2, False)]
+        verdicts = [row[:4] for row in tuples(index.add(batch))]
+        assert verdicts == [(1, 4, 1, False), (30, 30, 2, True), (31, 30, 2, False)]
     assert tuples(index.entries(), "keep_id") == [(-1,), (4,), (8,), (9,), (20,), (21,), (30,)]
 
 
