@@ -28,8 +28,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of those that are equal but for whitespace: the longest, then that with the least id."""
-    verdicts = DigestIndex.open(spark, scratch_path(spark, "digests")).add(docs)
-    return without(docs, verdicts.where("NOT kept"))
+    with DigestIndex.open(spark, scratch_path(spark, "digests")) as index:
+        return without(docs, index.add(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
