@@ -28,6 +28,7 @@ from newsloom.llm import arrays, latent
 from newsloom.llm.inputs import clean_text, texts_by_id
 from newsloom.llm.latent import Passages, Weighting, words_of
 from newsloom.llm.words import Words
+from newsloom.operators.ordering import first_per_group
 from newsloom.sources.scratch import materialize
 from newsloom.sources.tables import empty
 
@@ -47,8 +48,9 @@ class Settings:
 
     The overlap is the share of an item's words that a stretch of twice its length has in order. A
     document leaks the item if a passage reaches `min_cosine` and the overlap there is at least
-    `min_overlap`, or at least `min_overlap_with_answer` with the answer close by. The benchmark is
-    taken in blocks of about `benchmark_block_bytes`, which bounds what is sent to the executors.
+    `min_overlap`, or at least `min_overlap_with_answer` with the answer close by, or if it quotes
+    `min_quote` words of it in a row. The benchmark is taken in blocks of about `benchmark_block_bytes`,
+    which bounds what is sent to the executors.
     """
 
     passage_words: int = 32
@@ -57,6 +59,7 @@ class Settings:
     min_cosine: float = 0.3
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.4
+    min_quote: int = 13
     benchmark_block_bytes: int = 2 << 20
 
 
@@ -104,11 +107,12 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFr
 
     found = [empty(spark, LEAKS)]
     for block in range(blocks):
-        chosen = items.frame.where(f"pmod(xxhash64(item_id), {blocks}) = {block}").toArrow()
+        chosen = items.frame.where(f"pmod(xxhash64(item_id, text, answer), {blocks}) = {block}").toArrow()
         chosen = chosen.sort_by([(name, "ascending") for name in chosen.column_names])
         if len(words_of(chosen["text"]).hashes):
             found.append(_search(texts, _Index.build(chosen, texts, frequencies, passages, settings)))
-    return reduce(DataFrame.union, found)
+    strongest = [F.desc(name) for name in ("overlap", "has_answer", "cosine", "start")]
+    return first_per_group(reduce(DataFrame.union, found), ["doc_id", "item_id"], strongest)
 
 
 def _search(texts: DataFrame, index: _Index) -> DataFrame:
@@ -199,13 +203,18 @@ class _Index:
         answer = _hashes(self.answers, item).tolist() or wanted[-max(4, len(wanted) // 5) :]
         span, step = 2 * len(wanted), max(len(wanted) // 2, 1)
         region = document[max(start - span, 0) : max(start, 0) + self.settings.passage_words + span].tolist()
-        if common_subsequence(wanted, region) < self.settings.min_overlap_with_answer * len(wanted):
+        quote = self.settings.min_quote
+        if common_subsequence(wanted, region) < min(self.settings.min_overlap_with_answer * len(wanted), quote):
             return None
         stretches = (region[at : at + span] for at in range(0, max(len(region) - span, 0) + step, step))
         overlap = max(common_subsequence(wanted, stretch) for stretch in stretches) / len(wanted)
-        answered = any(region[at : at + len(answer)] == answer for at, word in enumerate(region) if word == answer[0])
+        answered = tuple(answer) in _runs(region, len(answer))
         needed = self.settings.min_overlap_with_answer if answered else self.settings.min_overlap
-        return (overlap, answered) if overlap >= needed else None
+        return (overlap, answered) if overlap >= needed or _runs(wanted, quote) & _runs(region, quote) else None
+
+
+def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return set(zip(*(words[start:] for start in range(length))))
 
 
 def _hashes(words: Words, text: int) -> np.ndarray:

@@ -55,11 +55,13 @@ def test_a_loose_paraphrase_counts_only_with_the_answer_and_odd_rows_do_no_harm(
         6: " ".join(reversed(question.split())),
         7: None,
         8: "",
+        9: buried(prose(1, 15), 16),
     }
     items = [(1, question, "lake Vostok")] * 2 + [(None, "Who wrote Ulysses?", None), (3, None, "a"), (4, "?!", None)]
     screened = decontamination.screen(documents(spark, with_odd_rows(texts)), frame(spark, ITEMS, items))
     clean = (False, [], None)
     verdicts = [(True, [1], 0.5), clean, clean, (True, [1], 1.0), (True, [], 1.0), clean, clean, clean]
+    verdicts.append((True, [1], 0.5))
     assert tuples(screened) == [(doc_id, *verdict) for doc_id, verdict in zip(texts, verdicts)]
 
 
