@@ -7,9 +7,9 @@
    a tile on the full n-gram sets. Pairs never become rows, and a set travels once per tile.
 4. A tile returns link counts and a spanning forest, whose connected components are the classes.
 
-A crowd of near-copies would still need quadratically many tiles. But Jaccard distance is a metric:
-the texts within half the allowed distance of the crowd's template are all linked to each other.
-They form a core, whose links are counted rather than verified.
+A crowd of near-copies would still need quadratically many tiles. But two texts that each have most
+of a template must have much of it in common. Those close enough to their crowd's template for that
+alone to prove every link form a core, whose links are counted rather than verified.
 """
 
 from __future__ import annotations
@@ -140,9 +140,9 @@ def _cores(sets: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
     first_blocks = crowded.where("part = 0").groupBy("leader")
     templates = first_blocks.applyInArrow(template, "leader bigint, parts int, template array<bigint>")
     per_block = templates.selectExpr("leader", "explode(sequence(0, parts - 1)) AS part", "template")
-    # A similarity of at least s means that the common shingles are s / (1 + s) of both sizes together.
-    least = (1 + threshold) / 2 + 1e-9
-    close = f"size(array_intersect(shingles, template)) >= {least / (1 + least)}D * (size(shingles) + size(template))"
+    # x and y are linked if they share t / (1 + t) of |x| + |y|, and they share at least |x∩T| + |y∩T| - |T|.
+    needed = f"{threshold / (1 + threshold)}D * size(shingles) + 1e-6"
+    close = f"size(array_intersect(shingles, template)) - size(template) / 2 >= {needed}"
     return crowded.join(per_block, ["leader", "part"]).where(close).select("doc_id")
 
 
