@@ -49,13 +49,15 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("bigint"), clean_text().alias("text")))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Keep one row, with all its columns, for each id that is not among the `rejected` ones.
+def stored_for_join(by_id: DataFrame) -> DataFrame:
+    """Store a table that texts will be joined to by id. If it measures small enough, they are not shuffled for that."""
+    stored = materialize(by_id)
+    return F.broadcast(stored.frame) if fits_broadcast(stored) else stored.frame
 
-    The texts are not shuffled if those ids, once measured, fit a broadcast.
-    """
-    ids = materialize(rejected.select(F.col("doc_id").alias("rejected_id")))
-    listed = F.broadcast(ids.frame) if fits_broadcast(ids) else ids.frame
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Keep one row, with all its columns, for each id that is not among the `rejected` ones."""
+    listed = stored_for_join(rejected.select(F.col("doc_id").alias("rejected_id")))
     return one_per_id(docs).join(listed, F.col("doc_id") == listed["rejected_id"], "left_anti")
 
 

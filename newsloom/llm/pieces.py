@@ -35,7 +35,7 @@ class Cascade:
             segments.id_type(len(self.model.pieces)),
         )
         self.surfaces = pa.array(map(self._surface, self.model.pieces), pa.large_binary())
-        codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
+        codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Turn texts without nulls into lists of ids."""

@@ -5,14 +5,17 @@ from __future__ import annotations
 # Common given names by script and gender. They serve to find full names, and as each other's surrogates.
 GIVEN_NAMES = {
     ("latin", "m"): (
-        "Ahmed Andrew Antonio Carlos Charles Daniel David Francisco François George Hans Jacques James Javier John "
-        "José Joseph Juan Jürgen Klaus Luis Manuel Matthew Michael Miguel Paul Pedro Peter Philippe Pierre Richard "
-        "Robert Stefan Steven Thomas William Wolfgang"
+        "Adam Ahmed Alexander Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel David Diego "
+        "Edward Francisco François George Hans Henry Ivan Jack Jacques James Javier Jean John Joseph José Juan Jürgen "
+        "Karl Kevin Klaus Louis Luis Manuel Marco Mark Martin Matthew Michael Michel Miguel Mohammed Nicolas Oliver "
+        "Pablo Paul Pedro Peter Philippe Pierre Richard Robert Sergei Stefan Steven Thomas Tom William Wolfgang"
     ).split(),
     ("latin", "f"): (
-        "Alice Barbara Carmen Catherine Claudia Elizabeth Emily Emma Fatima Françoise Helga Isabel Isabelle Jane "
-        "Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nancy Nathalie "
-        "Olivia Patricia Sabine Sarah Sophie Susan Ursula"
+        "Alice Amanda Amy Ana Angela Anna Anne Barbara Camille Carmen Carol Catherine Charlotte Claire Claudia Elena "
+        "Elizabeth Emily Emma Eva Fatima Françoise Greta Hannah Helen Helga Ingrid Isabel Isabelle Jane Jennifer "
+        "Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria Marie María Marta Mary Michelle Monika "
+        "Nancy Natalia Nathalie Nicole Olga Olivia Patricia Petra Rachel Rebecca Sabine Sarah Sofia Sophie Susan "
+        "Ursula"
     ).split(),
     ("cyrillic", "m"): (
         "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Евгений Иван Игорь Илья Максим Михаил Никита "

@@ -92,7 +92,7 @@ def co_train(
     this view gives a calibrated probability of `confidence` or more. Labels that contradict each
     other, or whose document is missing, are ignored. Copies of a text count once.
     """
-    agreed = [F.when(F.min(name) == F.max(name), F.min(name) > 0) for name in criteria]
+    agreed = [F.when(F.min(name) == F.max(name), F.min(name).cast("int") > 0) for name in criteria]
     verdicts = labels.groupBy("doc_id").agg(F.array(*agreed).alias("truth")).where("array_max(truth) IS NOT NULL")
     with scratch_scope(docs.sparkSession):
         features = materialize(_feature_table(docs)).frame

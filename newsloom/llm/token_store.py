@@ -44,7 +44,7 @@ SAMPLE_CHARACTERS = 2048
 _SHARD_ROWS = "doc_id bigint, shard int, offset bigint, size bigint, start bigint, n_tokens bigint"
 # The Latin and Cyrillic letters. No normaliser lets one of them change another.
 _LETTERS = list(filter(str.isalpha, map(chr, [*range(0x41, 0x130), *range(0x400, 0x460)])))
-_PROBE = "It's 3.5 m to Москва,  is it?!\n\n\n    Well... e.g. A.B., naïve\tÉTÉ ΟΔΟΣ ́x  (b), c.'s 世界."
+_PROBE = "It's 3.5 m to Москва,  is it?!\n\n\n    Well... e.g. A.B., naïve\tÉTÉ ΟΔΟΣ \u0301x\u00a0 (b), c.'s 世界."
 
 
 class Encoder:

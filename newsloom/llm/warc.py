@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsloom.llm import warc_format
-from newsloom.llm.inputs import clean_text, one_per_id
+from newsloom.llm.inputs import clean_text, one_per_id, stored_for_join
 from newsloom.operators.joins import salted_join, shuffle_partitions
 from newsloom.operators.ordering import first_per_group
 from newsloom.sources import blobs
@@ -170,7 +170,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     groups = digests.groupBy("digest").agg(F.expr("max(struct(page_id, url)) AS original"), F.expr("count(*) AS count"))
     repeated = materialize(groups.where("count > 1")).frame
     members = salted_join(digests.drop("url"), repeated, "digest", counts=repeated, spread_by="page_id")
-    return materialize(members.where("page_id != original.page_id").select("page_id", "original")).frame
+    return stored_for_join(members.where("page_id != original.page_id").select("page_id", "original"))
 
 
 def _transaction(page: dict[str, Any], date: str, level: int) -> bytes:

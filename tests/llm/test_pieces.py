@@ -94,7 +94,7 @@ def test_stored_normalisation_rules_are_compiled():
         rule_name="nmt_nfkc_cf", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
     )
     model = small_model(piece_model.UNIGRAM, 0, True, rules.serialized_normalizer_spec())
-    assert_alike(*pair_of(model), ["ＡＢ ﬁ ½", "É ậ", "각", " a\t　b​ ", "\x01"])
+    assert_alike(*pair_of(model), ["ＡＢ ﬁ ½", "E\u0301 a\u0323\u0302", "\u1100\u1161\u11a8", " a\t\u3000b\u200b ", "\x01"])
 
 
 def test_the_query_equals_the_library_on_the_documents(spark, both):

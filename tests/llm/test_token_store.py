@@ -47,7 +47,7 @@ def encoder(request):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text() | st.sampled_from([" ", "\n", "\xa0", ".", ",", "'s", "a", "Σ", "́", "<|endoftext|>"])))
+@given(st.lists(st.text() | st.sampled_from([" ", "\n", "\xa0", ".", ",", "'s", "a", "Σ", "\u0301", "<|endoftext|>"])))
 def test_encoding_word_by_word_never_changes_the_ids(encoder, parts):
     text = "".join(parts)
     (ids,) = encoder.serialize(pa.array([text]), 1)
