@@ -1,7 +1,8 @@
 """The self-join of documents by the Jaccard similarity of their word n-grams.
 
 1. Copies collapse into one text, and each text gets MinHash band hashes, sized for a target recall.
-2. A shuffle on the band hashes finds the buckets with several texts. Only those texts go on.
+2. A shuffle on the band hashes finds the buckets with several texts. Only those texts go on, and
+   of them only the ones that have enough n-grams in common with all the others together.
 3. Texts that follow the same leader, the first of anyone in their buckets, form a family, which is
    cut into blocks of bounded size. Two blocks that share a bucket make a tile, and a task verifies
    a tile on the full n-gram sets. Pairs never become rows, and a set travels once per tile.
@@ -58,7 +59,9 @@ def similarity_classes(
     originals = materialize(originals).frame
 
     candidates, buckets = _candidates(originals)
-    sets = materialize(_with_sets(texts.join(candidates, "doc_id"), ngram)).frame
+    all_sets = materialize(_with_sets(texts.join(candidates, "doc_id"), ngram))
+    sets = materialize(_linkable(all_sets.frame, threshold)).frame
+    all_sets.release()
     members = _in_blocks(sets, threshold, block_shingles)
     verified = materialize(_verify(_tiles(members, buckets, sets), threshold)).frame
 
@@ -104,6 +107,18 @@ def _with_sets(candidates: DataFrame, ngram: int) -> DataFrame:
     return sets.withColumn("weight", F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT)))
 
 
+def _linkable(sets: DataFrame, threshold: float) -> DataFrame:
+    """Drop the texts that cannot reach the threshold, because too many of their shingles are theirs alone.
+
+    This empties, at linear cost, the hot buckets of pages that share only their boilerplate.
+    """
+    by_shingle = sets.selectExpr("doc_id", "explode(shingles) AS shingle").groupBy("shingle")
+    holders = by_shingle.agg(F.expr("min(doc_id) AS doc_id"), F.expr("count(*) AS holders"))
+    unshared = holders.where("holders = 1").groupBy("doc_id").agg(F.expr("count(*) AS unshared"))
+    within_reach = f"coalesce(unshared, 0) <= {1 - threshold}D * size(shingles) + 1e-6"
+    return sets.join(unshared, "doc_id", "left").where(within_reach).drop("unshared")
+
+
 def _in_blocks(sets: DataFrame, threshold: float, block_shingles: int) -> DataFrame:
     """Give each text its `family` and the `part` of it that is its block. A core is a family of its own."""
     parts = F.expr(f"int(least(count(*), ceil(sum(weight) / {block_shingles}))) AS parts")

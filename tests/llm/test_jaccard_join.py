@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from newsloom.llm import jaccard_join
 from newsloom.llm.jaccard_join import similarity_classes
 from newsloom.llm.minhash import Banding, shingles_of
 from tests.llm.corpus import documents, edited, prose, with_odd_rows
@@ -43,6 +44,16 @@ def test_classes_and_link_counts_equal_brute_force(spark, texts, block_shingles)
     assert tuples(found) == brute_force(texts)
 
 
+def test_neither_boilerplate_nor_a_tight_crowd_is_compared_block_by_block(spark, monkeypatch):
+    template, boilerplate, compared = prose(1, 200), prose(2, 150), []
+    texts = {n: edited(template, [n], n) for n in range(200)}
+    texts |= {n: f"{boilerplate} {prose(n, 50)}" for n in range(200, 400)}
+    verify = jaccard_join._verify
+    monkeypatch.setattr(jaccard_join, "_verify", lambda tiles, bar: compared.append(tiles) or verify(tiles, bar))
+    assert tuples(similarity_classes(documents(spark, texts.items()), block_shingles=10_000)) == brute_force(texts)
+    assert compared[0].count() == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(similarity_classes(documents(spark, []))) == []
 
