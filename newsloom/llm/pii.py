@@ -16,7 +16,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import let
+from newsloom.functions.common import let, record
 from newsloom.llm import pii_patterns as patterns
 from newsloom.llm import pii_surrogates as surrogates
 from newsloom.llm.inputs import texts_by_id
@@ -31,7 +31,7 @@ _MARK, _NOT_MARK = "\x01", "\x02"
 
 def detect(docs: DataFrame) -> DataFrame:
     """List the mentions of personal data: doc_id, start (in UTF-8 bytes from 0), kind, mention and canonical value."""
-    return _mentions(texts_by_id(docs))
+    return _mentions(_scanned(texts_by_id(docs)))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -61,7 +61,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace every detected mention, and leave all other text as it is.
+    """Replace every detected mention, and leave all other text as it is. Documents without any are not shuffled.
 
     Returns doc_id, text, n_replaced and kinds (sorted). The same key and corpus give the same result,
     and in another corpus an entity keeps its surrogate unless it collides there. Keep the key secret,
@@ -71,8 +71,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("the key must not be empty")
-    texts = texts_by_id(docs)
-    mentions = materialize(_mentions(texts)).frame
+    scanned = materialize(_scanned(texts_by_id(docs))).frame
+    mentions = materialize(_mentions(scanned)).frame
     entities = materialize(mentions.groupBy("kind", "value").count()).frame
     mapping = assign_surrogates(entities, key)
     replaced = salted_join(mentions, mapping, ["kind", "value"], counts=entities, spread_by="doc_id")
@@ -82,27 +82,33 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     edits = replaced.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(edit)).alias("edits"), F.sort_array(F.collect_set("kind")).alias("kinds")
     )
-    return texts.join(materialize(edits).frame, "doc_id", "left").select(
-        "doc_id",
-        F.when(F.isnull("edits"), F.col("text")).otherwise(_spliced(F.col("text"), F.col("edits"))).alias("text"),
-        F.expr("bigint(coalesce(array_size(edits), 0)) AS n_replaced"),
-        F.expr("coalesce(kinds, array()) AS kinds"),
-    )
+    rewritten = scanned.where("pieces IS NOT NULL").join(edits, "doc_id")
+    rewritten = rewritten.select("doc_id", _spliced(F.col("text"), F.col("edits")), F.size("edits"), "kinds")
+    clean = scanned.where("pieces IS NULL").selectExpr("doc_id", "text", "0L AS n_replaced", "array() AS kinds")
+    return clean.union(rewritten)
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """Scan once with a group per kind, cut the text at the groups, and add up the pieces' lengths."""
+def _scanned(texts: DataFrame) -> DataFrame:
+    """Scan once with a group per kind, and cut each text at the groups. `pieces` is null if nothing matched."""
     identifiers = "|".join(f"({pattern})" for pattern in patterns.IDENTIFIERS.values())
     opening, closing = f"{patterns.BEGIN}(?:{identifiers}|(", f")){patterns.END}"
     pattern = F.concat(F.lit(opening), _own_names(F.col("text")), F.lit(closing))
     groups = _MARK + "".join(f"${number}{_MARK}" for number in range(1, len(KINDS) + 1))
     marked = F.regexp_replace(F.replace("text", F.lit(_MARK), F.lit(_NOT_MARK)), pattern, F.lit(groups))
 
-    pieces = texts.select("doc_id", F.posexplode(F.split(marked, _MARK)).alias("place", "piece")).where("piece != ''")
-    kind = F.get(F.lit(list(KINDS)), F.col("place") % (len(KINDS) + 1) - 1)
-    sized = pieces.withColumn("kind", kind).selectExpr(
-        "doc_id", "place", "kind", "if(kind IS NULL, NULL, piece) AS mention", "octet_length(piece) AS size"
-    )
+    def described(piece: Column, place: Column) -> Column:
+        kind = F.get(F.lit(list(KINDS)), place % (len(KINDS) + 1) - 1)
+        return record(kind=kind, mention=F.when(kind.isNotNull(), piece), size=F.octet_length(piece))
+
+    def filled(pieces: Column) -> Column:
+        return F.when(F.size(pieces) > 1, F.filter(F.transform(pieces, described), lambda piece: piece["size"] > 0))
+
+    return texts.withColumn("pieces", let(F.split(marked, _MARK), filled))
+
+
+def _mentions(scanned: DataFrame) -> DataFrame:
+    """Find where each mention starts by adding up the sizes of the pieces before it."""
+    sized = scanned.selectExpr("doc_id", "posexplode(pieces) AS (place, piece)").select("doc_id", "place", "piece.*")
     start = F.expr("int(sum(size) OVER (PARTITION BY doc_id ORDER BY place ROWS UNBOUNDED PRECEDING) - size)")
     found = sized.select("doc_id", start.alias("start"), "kind", "mention").where("kind IS NOT NULL")
     return found.withColumn("value", surrogates.canonical(F.col("kind"), F.col("mention")))
