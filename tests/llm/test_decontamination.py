@@ -55,7 +55,7 @@ def test_a_loose_paraphrase_counts_only_with_the_answer_and_odd_rows_do_no_harm(
         6: " ".join(reversed(question.split())),
         7: None,
         8: "",
-        9: buried(prose(1, 15), 16),
+        9: f"It began {prose(1, 15)} and broke off.",
     }
     items = [(1, question, "lake Vostok")] * 2 + [(None, "Who wrote Ulysses?", None), (3, None, "a"), (4, "?!", None)]
     screened = decontamination.screen(documents(spark, with_odd_rows(texts)), frame(spark, ITEMS, items))
