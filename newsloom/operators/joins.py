@@ -59,15 +59,16 @@ def salted_join(
         counts = materialize(rows.groupBy(F.xxhash64(*keys).alias("_key")).count()).frame
     else:
         counts = counts.select(F.xxhash64(*keys).alias("_key"), "count")
-    hot = F.broadcast(_hot_keys(counts))
-
-    def with_lanes(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left").fillna({"_lanes": 1})
+    hot = _hot_keys(counts)
+    if not hot:
+        return rows.join(table, keys, how)
 
+    entries = ", ".join(f"{hashed}L, {needed}" for hashed, needed in hot.items())
+    key = F.xxhash64(*keys)
+    lanes = F.when(key.isin(list(hot)), F.expr(f"map({entries})")[key]).otherwise(1)
     salt = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
-    salted = with_lanes(rows).withColumn("_lane", F.pmod(salt, F.col("_lanes")).cast("int"))
-    copied = with_lanes(table).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
-    salted, copied = salted.drop("_key", "_lanes"), copied.drop("_key", "_lanes")
+    salted = rows.withColumn("_lane", F.pmod(salt, lanes).cast("int"))
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
@@ -92,7 +93,7 @@ def word_lookup(rows: DataFrame, table: Sized, word: str) -> DataFrame:
     return common.union(part(stored.frame, "left_anti").join(table.frame, word, "left"))
 
 
-def _hot_keys(counts: DataFrame) -> DataFrame:
+def _hot_keys(counts: DataFrame) -> dict[int, int]:
     """Find the hashed keys that exceed one task's share, and the lanes that each needs.
 
     Fewer keys than there are tasks can exceed that share, which bounds the result.
@@ -100,7 +101,7 @@ def _hot_keys(counts: DataFrame) -> DataFrame:
     tasks = shuffle_partitions(counts.sparkSession)
     share = counts.agg(F.greatest(F.sum("count") / tasks, F.lit(1))).scalar()
     crowded = counts.withColumn("_shares", F.col("count") / share).where("_shares > 1")
-    return crowded.groupBy("_key").agg(F.expr("int(ceil(2 * sum(_shares))) AS _lanes"))
+    return dict(crowded.selectExpr("_key", "ceil(2 * _shares)").collect())
 
 
 def only_unknown(rows: Sized, known: DataFrame, key: str, key_bytes: int | None = None) -> DataFrame:
