@@ -23,7 +23,7 @@ from newsloom.llm.piece_model import PieceModel
 SPACE = "▁"
 
 # Arcs are built when a text first needs them. Beyond this many they are forgotten, and built again.
-_KEPT_ARCS = 400_000
+_KEPT_ARCS = 160_000
 
 
 class Arc(NamedTuple):

@@ -12,19 +12,20 @@ from pyspark.sql import SparkSession
 
 from newsloom.llm import arrays
 
-# About 130 MB. Words that come first are mostly the frequent ones; later ones are encoded each time they occur.
-MEMO_ENTRIES = 900_000
-
 BATCH_BYTES = 2 << 20
 
 
 @dataclass
 class SegmentEncoder:
-    """Cuts texts between two bytes wherever `cuts[first, second]` says that no token can span them."""
+    """Cuts texts between two bytes wherever `cuts[first, second]` says that no token can span them.
+
+    The first `memo_entries` segments, which are mostly the frequent ones, are remembered at about 150 bytes each.
+    """
 
     cuts: np.ndarray
     encode_segments: Callable[[list[str]], Iterable[Sequence[int]]]
     dtype: np.dtype
+    memo_entries: int = 150_000
     memo: dict[bytes, bytes] = field(default_factory=dict)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +48,7 @@ class SegmentEncoder:
         fresh = arrays.as_binary(flat, arrays.bounds_of(list(map(len, encoded))))
         for place, ids in zip(missing, fresh.to_numpy(zero_copy_only=False)):
             packed[place] = ids
-            if len(self.memo) < MEMO_ENTRIES and len(segments[place]) <= 32:
+            if len(self.memo) < self.memo_entries and len(segments[place]) <= 32:
                 self.memo[segments[place]] = ids
         return packed
 

@@ -62,7 +62,7 @@ class Encoder:
         cuts = np.zeros((256, 256), bool)
         cuts[:, list(WHITESPACE.encode())] = True
         cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
-        self.segments = segments.SegmentEncoder(cuts, self._word_ids, self.dtype)
+        self.segments = segments.SegmentEncoder(cuts, self._word_ids, self.dtype, memo_entries=900_000)
         if not self._separates_words():
             self.segments = segments.SegmentEncoder(np.zeros_like(cuts), self._ids, self.dtype)
 
