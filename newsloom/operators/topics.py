@@ -44,7 +44,8 @@ class TopicModel:
         if table.rows > terms.VOCABULARY_SIZE:
             raise ValueError(f"a topic model has at most {terms.VOCABULARY_SIZE} terms")
         ordered = table.frame.select("term_index", "probabilities").toArrow().sort_by("term_index")
-        return cls(table.bounding(table.frame.select("term", "term_index")), to_matrix(ordered["probabilities"]))
+        probabilities = to_matrix(ordered["probabilities"]) if table.rows else np.empty((0, 0))
+        return cls(table.bounding(table.frame.select("term", "term_index")), probabilities)
 
     def as_table(self) -> DataFrame:
         """Give each term its term_index and its probability under every topic."""

@@ -36,7 +36,7 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = copy_of_store(spark, data_dir, news=True, sentences=True)
     job = MonitorStream(store, dictionary(spark, data_dir), fitted_tone_model(spark, data_dir))
     job.merge_width, job.free_after_seconds = 2, 0
-    _replay(job, data_dir, waves=4)
+    _replay(job, data_dir, waves=5)
     negative = "aggregate(tonality, 0D, (sum, entry) -> sum + if(entry.label = 'negative', nvl(entry.score, 0), 0))"
     sentences = store.sentences().groupBy("news_id")
     totals = sentences.agg(

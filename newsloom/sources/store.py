@@ -41,7 +41,7 @@ class Queue:
         batches, tag = _since_last_pass(table, entries)
         arrived = table.rows_of(batches).where("NOT is_analyzed")
         done = ledger.rows_of(entry for entry in entries if not entry.tag.startswith(_PASS))
-        if batches and batches[0].first <= _last_pass(entries) != 0:
+        if batches and max(batches[0].first, 1) <= _last_pass(entries):
             # New rows were merged with some that are done. Ids rise, so Parquet can skip most of the ledger.
             least = arrived.agg(F.coalesce(F.min(key), F.lit(0))).first()[0]
             done = ledger.rows_of(entries).where(F.col(key) >= least)

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from newsloom.operators import terms
-from newsloom.sources import corpus, json_export, page_files
+from newsloom.sources import blobs, corpus, json_export, page_files
 from newsloom.sources.batches import published
 from tests.support import articles_of, at, frame, tuples
 
@@ -86,3 +86,15 @@ def test_page_files_come_back_whole(spark, tmp_path):
     folder = page_files.save_pages(pages, str(tmp_path / "saved pages"))
     size = len(content.encode())
     assert tuples(page_files.read_pages(spark, folder)) == [(-1, content, size), (2**40, content, size)]
+
+
+def test_a_task_that_dies_in_mid_write_leaves_no_file_and_its_retry_a_whole_one(tmp_path):
+    address = f"file:{tmp_path}/part"
+    with pytest.raises(ConnectionError), blobs.create_file(address) as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert not (tmp_path / "part").exists()
+    for _ in range(2):
+        with blobs.create_file(address) as stream:
+            stream.write(b"whole")
+    assert blobs.read_file(address) == b"whole"

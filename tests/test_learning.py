@@ -149,3 +149,9 @@ def test_a_published_set_of_models_judges_articles_that_it_never_saw(spark, tmp_
     for news_id, _, _, centre, distance, predicted in judged:
         assert (centre[news_id % 4], distance) == pytest.approx((1, 0))
         assert predicted == pytest.approx(math.log1p(4 ** (news_id % 4)), abs=0.1)
+
+
+def test_models_with_nothing_to_fit_give_nulls(spark, tmp_path, stop):
+    news, path = articles_of(spark, "мост"), str(tmp_path / "models")
+    learn.publish_article_models(news.limit(0), stop, frame(spark, "imported_vectors", [("мост", [1.0])]), path)
+    assert tuples(learn.apply_article_models(news, path, str(tmp_path / "results"))) == [(1, *[None] * 5)]
