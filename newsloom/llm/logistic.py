@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from newsloom.llm import arrays
 
@@ -22,7 +24,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def fit_dense(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
     """Fit by Newton's method, halving steps that overshoot. Returns the weights, followed by the intercept."""
-    inputs = np.column_stack([inputs, np.ones(len(inputs), inputs.dtype)])
+    inputs = np.column_stack([inputs, np.ones(len(inputs), np.float32)])
     penalties = np.append(np.full(inputs.shape[1] - 1, penalty), 1e-2)
 
     def loss(weights: np.ndarray) -> float:
@@ -69,29 +71,40 @@ def fit_calibrated(
 
     Only `trusted` rows, those with true labels, calibrate. Their held-out log odds are returned as well.
     """
-    rows = arrays.owners(bounds)
-    size = int(slots.max(initial=0)) + 1
-    counts = np.bincount((2 * folds + labels)[rows] * size + slots, minlength=2 * FOLDS * size).reshape(FOLDS, 2, size)
-    summed, intercept, held_out = np.zeros(size), 0.0, np.zeros(len(labels))
+    groups = np.repeat((2 * folds + labels).astype(np.int8), np.diff(bounds))
+    seen, occurrences = arrays.distinct(slots)
+    recurring = seen[occurrences > 1]
+    counts = [_occurrences(slots[groups == group], recurring) for group in range(2 * FOLDS)]
+    counts = np.reshape(counts, (FOLDS, 2, len(recurring)))
+    summed, intercept, held_out = np.zeros(len(recurring)), 0.0, np.zeros(len(labels))
     for fold in range(FOLDS):
         training = folds != fold
         chosen = _telling_slots(counts.sum(axis=0) - counts[fold], np.bincount(labels[training], minlength=2))
-        columns = np.full(size, -1, np.int32)
-        columns[chosen] = np.arange(len(chosen))
-        present = np.flatnonzero(columns[slots] >= 0)
-        inputs = np.zeros((len(labels), len(chosen)), np.float32)
-        inputs[rows[present], columns[slots[present]]] = 1
+        inputs = _dense(slots, bounds, recurring[chosen])
         weights = fit_dense(inputs[training], labels[training], penalty=0.3)
         held_out[~training] = inputs[~training] @ weights[:-1] + weights[-1]
         summed[chosen] += weights[:-1]
         intercept += weights[-1]
 
     slope, shift = calibrate(held_out[trusted, None], labels[trusted])
-    used = np.flatnonzero(summed).astype(np.int32)
-    classifier = Classifier(used, slope * summed[used] / FOLDS, slope * intercept / FOLDS + shift)
+    used = summed != 0
+    classifier = Classifier(recurring[used], slope * summed[used] / FOLDS, slope * intercept / FOLDS + shift)
     return classifier, slope * held_out[trusted] + shift
 
 
+def _occurrences(slots: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    ordered = np.sort(slots)
+    return np.searchsorted(ordered, wanted, "right") - np.searchsorted(ordered, wanted)
+
+
+def _dense(slots: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Tell for each row which of the `wanted` slots it has."""
+    present = np.flatnonzero(pc.is_in(slots, value_set=pa.array(wanted)).to_numpy(zero_copy_only=False))
+    inputs = np.zeros((len(bounds) - 1, len(wanted)), bool)
+    inputs[np.searchsorted(bounds, present, "right") - 1, arrays.positions_in(slots[present], wanted)] = True
+    return inputs
+
+
 def _telling_slots(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """Choose features by the G-test of how often each class has them, which does not overrate rare words."""
     seen = np.flatnonzero(counts.sum(axis=0) > 1)

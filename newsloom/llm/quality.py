@@ -193,5 +193,7 @@ def _fit_judge(criterion: int, examples: pa.Table, lessons: Sequence[pa.Table])
             trusted=np.arange(len(rows)) < len(known),
         )
         held_out.append(margins)
+        # Arrow would otherwise keep its copies of the sample for the rest of the application.
+        pa.default_memory_pool().release_unused()
     pseudo_labels = Counter(teacher for lesson in taught for teacher in lesson["teacher"].to_pylist())
     return Judge(views, logistic.calibrate(np.column_stack(held_out), known["label"].to_numpy()), pseudo_labels)
