@@ -7,11 +7,13 @@ line, so each of those is looked up as an entire text as well. Nothing matches i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.llm.inputs import texts_by_id
-from newsloom.llm.license_catalog import ALL_RIGHTS_RESERVED, known_texts
+from newsloom.llm.license_catalog import ALL_RIGHTS_RESERVED, known_digests, known_texts
 from newsloom.operators.joins import lookup
 from newsloom.sources.scratch import materialize
 
@@ -44,6 +46,13 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# The canonical words before and after each place where a licensor may put its own name.
+HOLDER_SLOTS = [
+    ("neitherthenameof", "northenamesofitscontributors"),
+    ("thissoftwareisprovidedby", "asisandanyexpress"),
+    ("innoeventshall", "beliableforany"),
+]
+
 _COMMENT_MARKS = r"[ \t#*/;%!<>-]{0,40}+"
 # A copyright statement runs to the end of its line, unless the terms begin on the same line.
 _TERMS_BEGIN = (
@@ -64,27 +73,36 @@ def canonical_lines(text: Column) -> Column:
 
 
 def canonical_digest(lines: Column) -> Column:
-    """Digest some canonical lines, however they are wrapped and spelled. A leading reservation of rights is skipped."""
+    """Digest some canonical lines, however they are wrapped and spelled, and whichever holder they name.
+
+    A reservation of rights right before the terms is skipped.
+    """
     text = F.replace(lines, F.lit("\n"))
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     for terms in ("permission", "redistribution", "licensed", "this"):
         text = F.replace(text, F.lit(f"allrightsreserved{terms}"), F.lit(terms))
+    for before, after in HOLDER_SLOTS:
+        text = F.regexp_replace(text, f"{before}.{{1,100}}?{after}", before + after)
     return F.sha2(text, 256)
 
 
+def catalog_of(texts: DataFrame) -> DataFrame:
+    """Turn (license, text) rows into a catalogue of (license, digest). Blank and unnamed texts are left out."""
+    entries = texts.where("license IS NOT NULL").select("license", canonical_lines(F.col("text")).alias("lines"))
+    return entries.where(r"lines RLIKE '[^\n]'").select("license", canonical_digest(F.col("lines")).alias("digest"))
+
+
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """Return the licences and notices of `license_catalog` as (license, text)."""
-    listing = "\x1e".join(f"{spdx}\x1f{text}" for spdx, text in dict.fromkeys(known_texts()))
-    entries = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(listing), "\x1e")).alias("entry"))
-    parts = F.split("entry", "\x1f")
-    return entries.select(parts[0].alias("license"), parts[1].alias("text"))
+    """Return the catalogue of the licences and notices in `license_catalog`."""
+    short = catalog_of(_pairs(spark, known_texts()).toDF("license", "text"))
+    return short.union(_pairs(spark, known_digests()))
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder with one file per licence, such as the SPDX list's `<identifier>.txt`, as (license, text)."""
+    """Read a folder with one file per licence, such as the SPDX list's `<identifier>.txt`, as a catalogue."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
-    return spark.read.text(path, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
+    return catalog_of(spark.read.text(path, wholetext=True).select(name, "value").toDF("license", "text"))
 
 
 def scan(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -93,13 +111,11 @@ def scan(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     Returns doc_id, text_digest (of the whole canonical text), licenses (all that were found, sorted),
     and the main one as license with its scope: 'text', 'paragraph' or 'line'. The main one is a grant
     rather than a reservation of rights, then of the widest scope, then first by name. Both are null
-    without a match. Blank and null texts match nothing, and blank or unnamed catalogue entries are
-    ignored. Rows without an id are left out, and rows that share one count as one document.
+    without a match. Blank and null texts match nothing. Rows without an id are left out, and rows that
+    share one count as one document. `catalog` has (license, digest); see `catalog_of`.
     """
     catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
-    entries = catalog.where("license IS NOT NULL").select("license", canonical_lines(F.col("text")).alias("lines"))
-    entries = entries.where(r"lines RLIKE '[^\n]'").select(canonical_digest(F.col("lines")).alias("digest"), "license")
-    known = materialize(entries.distinct())
+    known = materialize(catalog.select("digest", "license").distinct())
 
     texts = texts_by_id(docs).select("doc_id", F.btrim(canonical_lines(F.col("text")), F.lit("\n")).alias("whole"))
     paragraphs = r"filter(split(whole, '\n\n+'), part -> part != whole AND contains(part, '\n'))"
@@ -116,3 +132,11 @@ def scan(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     )
     scope = F.get(F.lit(list(SCOPES)), F.col("main.scope")).alias("scope")
     return per_document.select("doc_id", "main.license", scope, "licenses", "text_digest")
+
+
+def _pairs(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """Make a table of two strings from one literal, which needs no Python worker."""
+    listing = "\x1e".join(map("\x1f".join, dict.fromkeys(pairs)))
+    entries = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(listing), "\x1e")).alias("entry"))
+    parts = F.split("entry", "\x1f")
+    return entries.select(parts[0], parts[1])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,15 @@ from tests.support import records, tuples
 
 BSD = next(text for spdx, text in known_texts() if spdx == "BSD-3-Clause")
 BSD_RESPELLED = BSD.replace("HOLDER OR", "OWNER OR").replace("1. ", "* ").replace("2. ", "(b) ").replace("\n", "\r\n")
+BSD_WITH_HOLDER = (
+    BSD.replace("the copyright holder nor", "Example, Inc. nor")
+    .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE, INC.")
+    .replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "EXAMPLE,\nINC.")
+)
+
+# Where Debian and its relatives keep the long licences, and the identifier of each file.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+LONG_LICENSES = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
 
 CASES = {
     1: (f"MIT License\n\nCopyright (c) 2024 Ada Example\n\n{MIT}", "MIT", "text"),
@@ -29,6 +39,8 @@ CASES = {
     11: ("Released under the MIT License.\n// SPDX-License-Identifier: Apache-2.0", "Apache-2.0", "line"),
     12: (None, None, None),
     13: (" \n...", None, None),
+    14: (BSD_WITH_HOLDER, "BSD-3-Clause", "text"),
+    15: (BSD_WITH_HOLDER.replace("without specific", "with or without"), None, None),
 }
 
 
@@ -62,6 +74,18 @@ def test_the_lookup_is_a_hash_join_without_python(result, capsys):
     assert not [step for step in ("Python", "Arrow", "Pandas") if step in plan]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no copies of the long licences")
+def test_long_licences_match_respelled_and_without_their_appendix_but_not_reworded(spark):
+    cases = []
+    for name, spdx in LONG_LICENSES.items():
+        text = (SYSTEM_LICENSES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        respelled = textwrap.indent(text.replace("License", "LICENCE"), "# ").replace("\n", "\r\n")
+        cases += [(text, spdx), (terms, spdx), (respelled, spdx), (text.replace(" not ", " ", 1), None)]
+    found = licenses.scan(documents(spark, enumerate(text for text, _ in cases))).where("scope = 'text'")
+    assert tuples(found, "doc_id", "license") == [(doc_id, spdx) for doc_id, (_, spdx) in enumerate(cases) if spdx]
+
+
 def test_a_folder_of_licences_can_be_the_catalogue(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Copyright <year> <owner>\nThe organisation authorises any use.")
     (tmp_path / "Blank.txt").write_text("Copyright 2001 Example")
