@@ -5,7 +5,7 @@ same type, gender, script and format as what it replaces. Over the whole corpus,
 gets the same surrogate and different entities get different ones.
 
 Detection is by pattern; see `pii_patterns`. Once a document has a full name, each of its words is
-replaced wherever else that document has it.
+replaced wherever else that document has it, also declined or in capitals.
 """
 
 from __future__ import annotations
@@ -115,11 +115,17 @@ def _mentions(scanned: DataFrame) -> DataFrame:
 
 
 def _own_names(text: Column) -> Column:
-    """Write a pattern for the words of a text's full names, in any case ending; without names it matches nothing."""
+    """Write a pattern for the words of a text's full names, in any case ending and in capitals.
+
+    Without names it matches nothing.
+    """
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(patterns.FULL_NAME), 0), " ")
     words = F.array_distinct(F.regexp_extract_all(full_names, F.lit("[^ .]{2,}"), 0))
-    choices = F.concat_ws("|", F.lit("(?!)"), F.transform(words, surrogates.name_stem))
-    return F.concat(F.lit("(?:"), choices, F.lit(f")(?:(?<={patterns.NAME_SUFFIX})(?:{patterns.CASE_ENDING}))?"))
+    listing = (f"{form}:{'|'.join(patterns.CASE_FORMS[name])}" for form, name in patterns.NAME_OF_FORM.items())
+    paradigms = F.str_to_map(F.lit(",".join(listing)))
+    forms = F.transform(words, lambda word: F.coalesce(F.try_element_at(paradigms, word), surrogates.name_stem(word)))
+    choices = F.concat_ws("|", F.lit("(?!)"), F.transform(forms, lambda form: F.concat_ws("|", form, F.upper(form))))
+    return F.concat(F.lit("(?:"), choices, F.lit(f")(?iu:(?<={patterns.NAME_SUFFIX})(?:{patterns.CASE_ENDING}))?"))
 
 
 def _spliced(text: Column, edits: Column) -> Column:

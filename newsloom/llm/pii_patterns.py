@@ -29,6 +29,35 @@ GIVEN_NAMES = {
     ("greek", "f"): "Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
 }
 
+# Russian given names by their ending: what replaces it in the genitive, dative, accusative, instrumental and
+# prepositional. The first ending that fits counts. Two listed names also change their stem.
+DECLENSIONS = {
+    "га": "ги ге гу гой ге",
+    "а": "ы е у ой е",
+    "ия": "ии ии ию ией ии",
+    "я": "и е ю ей е",
+    "ий": "ия ию ия ием ии",
+    "й": "я ю я ем е",
+    "ь": "я ю я ем е",
+    "": "а у а ом е",
+}
+OBLIQUE_STEMS = {"Павел": "Павл", "Пётр": "Петр"}
+
+
+def _declined(name: str) -> list[str]:
+    ending = next(ending for ending in DECLENSIONS if name.endswith(ending))
+    stem = OBLIQUE_STEMS.get(name, name.removesuffix(ending))
+    return [name, *(stem + case_ending for case_ending in DECLENSIONS[ending].split())]
+
+
+# The forms of each listed given name, case by case, and the name of each form.
+CASE_FORMS = {
+    name: _declined(name) if script == "cyrillic" else [name]
+    for (script, _), names in GIVEN_NAMES.items()
+    for name in names
+}
+NAME_OF_FORM = {form: name for name, forms in CASE_FORMS.items() for form in forms}
+
 HONORIFICS = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
 
 # The endings of a name that show gender or kinship. A surrogate keeps them, and whatever case ending follows.
@@ -37,7 +66,7 @@ CASE_ENDING = "ого|ому|ая|ий|ым|им|ой|ом|ем|ую|а|у|е|ы
 
 _WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _PATRONYMIC = r"[А-ЯЁ][а-яё]{1,20}(?:[ое]вич|ьич|[ое]вн|ичн)[а-я]{0,2}"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_GIVEN = "|".join(NAME_OF_FORM)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9a-fA-F]{1,4}"
 
@@ -53,6 +82,9 @@ FULL_NAME = (
 # The issuers' prefixes of access keys.
 KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|sk-|sk_live_|xox[abpr]-"
 
+# How every JSON Web Token begins.
+WEB_TOKEN_PREFIX = "eyJ"
+
 _SECRET_LABEL = "(?i:token|secret|passwd|password|api[_-]?key|access[_-]?key)"
 
 # Where two could begin at one place, the earlier one wins.
@@ -60,6 +92,8 @@ IDENTIFIERS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "secret": (
         rf"(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,}}+"
+        rf"|{WEB_TOKEN_PREFIX}[\w-]{{8,}}+\.[\w-]{{8,}}+\.[\w-]{{8,}}+"
+        r"|(?<=\n)(?<=PRIVATE KEY-----\r?\n)[A-Za-z0-9+/]{40}[A-Za-z0-9+/=\r\n]*+"
         rf"""|(?<=["':=]|[:=] )(?<={_SECRET_LABEL}["']? ?[:=] ?["']?)(?=[A-Za-z_+/-]*+\d)[\w+/-]{{8,}}+"""
     ),
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",

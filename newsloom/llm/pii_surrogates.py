@@ -12,7 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import let
-from newsloom.llm.pii_patterns import CASE_ENDING, GIVEN_NAMES, KEY_PREFIX, NAME_SUFFIX
+from newsloom.llm.pii_patterns import (
+    CASE_ENDING,
+    CASE_FORMS,
+    GIVEN_NAMES,
+    KEY_PREFIX,
+    NAME_OF_FORM,
+    NAME_SUFFIX,
+    WEB_TOKEN_PREFIX,
+)
 
 NUMBER_KINDS = ("phone", "card", "ssn", "iban")
 
@@ -43,22 +51,27 @@ def keyed_hash(key: bytes, message: Column) -> Column:
 
 
 def given_name_surrogates(key: bytes) -> dict[str, str]:
-    """Map each listed given name to the next of its script and gender in a keyed order, so that none collide."""
+    """Map each listed given name to the next of its script and gender in a keyed order, so that none collide.
+
+    A declined form goes to the same case of that name. One that serves several cases is read as the first.
+    """
     mapping: dict[str, str] = {}
     for names in GIVEN_NAMES.values():
-        order = sorted(map(str.lower, names), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
-        mapping |= dict(zip(order, order[1:] + order[:1]))
+        order = sorted(names, key=lambda name: hmac.digest(key, name.lower().encode(), "sha256"))
+        for name, successor in zip(order, order[1:] + order[:1]):
+            for old, new in zip(CASE_FORMS[name], CASE_FORMS[successor]):
+                mapping.setdefault(old.lower(), new.lower())
     return mapping
 
 
 def name_stem(word: Column) -> Column:
     """Drop the ending for case and gender from a surname or patronymic that has one."""
-    return F.regexp_replace(word, f"(?<=...(?:{NAME_SUFFIX}))(?:{CASE_ENDING})$", "")
+    return F.regexp_replace(word, f"(?iu)(?<=...(?:{NAME_SUFFIX}))(?:{CASE_ENDING})$", "")
 
 
 def canonical(kind: Column, mention: Column) -> Column:
     """Reduce a mention to what all mentions of its entity share."""
-    listed = mention.isin([name for names in GIVEN_NAMES.values() for name in names])
+    listed = F.lower(mention).isin([form.lower() for form in NAME_OF_FORM])
     return (
         F.when(kind == "secret", mention)
         .when(kind.isin(*NUMBER_KINDS), F.regexp_replace(mention, "[^A-Z0-9]", ""))
@@ -70,7 +83,7 @@ def canonical(kind: Column, mention: Column) -> Column:
 def draw(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
     """Draw a surrogate of the same kind, script and shape as `value`. Card numbers and IBANs pass their checksums."""
     extra = F.floor(attempt / DRAWS_PER_LENGTH).cast("int")
-    head = F.when(kind == "secret", F.regexp_extract(value, f"^(?:{KEY_PREFIX})", 0)).otherwise(
+    head = F.when(kind == "secret", F.regexp_extract(value, f"^(?:{KEY_PREFIX}|{WEB_TOKEN_PREFIX})", 0)).otherwise(
         F.left(value, F.when(kind == "iban", 4).when(kind.isin("phone", "card"), 1).otherwise(0))
     )
     ending = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0))
@@ -92,10 +105,12 @@ def render(kind: Column, mention: Column, value: Column, surrogate: Column) -> C
     separators = F.split(mention, "[A-Z0-9]")
     laid_out = F.zip_with(separators, _characters(surrogate), lambda gap, new: F.concat_ws("", gap, new))
     in_case = F.zip_with(_characters(surrogate), _characters(mention), _in_case_of)
+    ending = F.substr(mention, F.length(value) + 1)
     return (
         F.when(kind == "secret", surrogate)
         .when(kind.isin(*NUMBER_KINDS), F.array_join(laid_out, ""))
-        .otherwise(F.concat(F.array_join(in_case, ""), F.substr(mention, F.length(value) + 1)))
+        .when((kind == "name") & (mention == F.upper(mention)), F.concat(F.upper(surrogate), ending))
+        .otherwise(F.concat(F.array_join(in_case, ""), ending))
     )
 
 
