@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 # Codes of the public model format: kinds of model, and kinds of piece.
 UNIGRAM, BPE = 1, 2
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,8 @@ class PieceModel:
             raise ValueError("only unigram and BPE models are supported")
         if trainer.get(24) or not normaliser.get(5, True):
             raise ValueError("only models that mark the space before a word are supported")
-        if any(piece.kind not in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in model.pieces):
-            raise ValueError("user-defined and unused pieces are not supported")
+        if model.kind == BPE and any(piece.kind == UNUSED for piece in model.pieces):
+            raise ValueError("unused pieces are supported only in unigram models")
         return model
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,13 +20,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from newsloom.llm import piece_model
-from newsloom.llm.piece_model import PieceModel
+from newsloom.llm.piece_model import Piece, PieceModel
 
 SPACE = "▁"
 
 # Arcs are built when a text first needs them. Beyond this many they are forgotten, and built again.
 _KEPT_ARCS = 160_000
 
+# What SentencePiece credits a user-defined piece of a unigram model for each byte after its first.
+_BONUS_PER_BYTE = 0.1
+
+_NOTHING = r"[^\s\S]"
+
 
 class Arc(NamedTuple):
     """Reads `text`, which has `length` characters, and writes `ids`."""
@@ -36,14 +43,17 @@ class Arc(NamedTuple):
 
 
 class Normaliser:
-    """The model's rewrite rules and its handling of spaces. Every text has one path, so it carries no weights."""
+    """The model's rewrite rules and its handling of spaces. Every text has one path, so it carries no weights.
+
+    User-defined pieces pass through unchanged.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self.rules, self.adds_prefix, self.trims_spaces = model.rewrites, model.adds_prefix, model.trims_spaces
         self.longest = max(map(len, self.rules), default=0)
         singles = _any_of({source for source in self.rules if len(source) == 1})
         followers = _any_of({character for source in self.rules for character in source[1:]})
-        self.stretch = re.compile(f"(?s).{followers}+|{singles}")
+        self.stretch = re.compile(f"(?s)(?P<symbol>{_user_defined(model)})|.{followers}+|{singles}")
 
     def apply(self, texts: pa.Array) -> pa.Array:
         """Normalise texts and mark their spaces."""
@@ -56,6 +66,8 @@ class Normaliser:
         return pc.replace_substring(texts, " ", SPACE)
 
     def _rewrite(self, stretch: re.Match) -> str:
+        if stretch["symbol"]:
+            return stretch[0]
         text, at, written = stretch[0], 0, []
         while at < len(text):
             sources = (text[at : at + size] for size in range(self.longest, 0, -1))
@@ -74,12 +86,11 @@ class Lexicon(dict):
 
     def __init__(self, model: PieceModel) -> None:
         super().__init__()
-        weighted = model.kind == piece_model.UNIGRAM
         numbered = list(enumerate(model.pieces))
         self.arcs = {
-            piece.text: Arc(piece.text, len(piece.text), -piece.score if weighted else 1.0, (number,))
+            piece.text: Arc(piece.text, len(piece.text), _weight(piece, model), (number,))
             for number, piece in numbered
-            if piece.kind == piece_model.NORMAL
+            if piece.kind in (piece_model.NORMAL, piece_model.USER_DEFINED)
         }
         self.states = {text[:size] for text in self.arcs for size in range(len(text) + 1)} | {""}
         self.byte_ids = {int(piece.text[1:-1], 16): n for n, piece in numbered if piece.kind == piece_model.BYTE}
@@ -157,6 +168,27 @@ class MergeFilter(dict):
         return self.histories[text]
 
 
+def path_finder(model: PieceModel, lexicon: Lexicon) -> Callable[[str], list[int]]:
+    """Return the function that gives the ids of a normalised text.
+
+    BPE takes user-defined pieces first, leftmost and longest, and merges nothing with them. Every
+    path then runs through their arcs, and only the stretches between them are searched.
+    """
+    search = partial(shortest_path, lexicon=lexicon, merge_filter=MergeFilter(model))
+    if model.kind != piece_model.BPE or _user_defined(model) == _NOTHING:
+        return search
+    symbols = re.compile(f"({_user_defined(model)})")
+
+    def around_symbols(text: str) -> list[int]:
+        first, *rest = symbols.split(text)
+        ids = search(first)
+        for symbol, stretch in zip(rest[::2], rest[1::2]):
+            ids += [*lexicon.arcs[symbol].ids, *search(stretch)]
+        return ids
+
+    return around_symbols
+
+
 def shortest_path(text: str, lexicon: Lexicon, merge_filter: MergeFilter) -> list[int]:
     """Compose a normalised text with the lexicon and the filter, and return the ids along the lightest path.
 
@@ -183,10 +215,23 @@ def shortest_path(text: str, lexicon: Lexicon, merge_filter: MergeFilter) -> lis
     return ids[::-1]
 
 
+def _weight(piece: Piece, model: PieceModel) -> float:
+    """A unigram piece costs its negated log probability, and a user-defined one earns a bonus for its length."""
+    if model.kind != piece_model.UNIGRAM:
+        return 1.0
+    return -_BONUS_PER_BYTE * (len(piece.text.encode()) - 1) if piece.kind == piece_model.USER_DEFINED else -piece.score
+
+
+def _user_defined(model: PieceModel) -> str:
+    """Write a pattern for the longest user-defined piece at a place."""
+    texts = [piece.text for piece in model.pieces if piece.kind == piece_model.USER_DEFINED]
+    return "|".join(map(re.escape, sorted(texts, key=len, reverse=True))) or _NOTHING
+
+
 def _any_of(characters: set[str]) -> str:
     """Write a pattern for one of the characters, with neighbouring code points as ranges."""
     if not characters:
-        return r"[^\s\S]"
+        return _NOTHING
     points = set(map(ord, characters))
     firsts, lasts = (sorted(point for point in points if point + step not in points) for step in (-1, 1))
     return "[" + "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in zip(firsts, lasts)) + "]"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from newsloom.llm import arrays, piece_model, segments
 from newsloom.llm.inputs import clean_text
 from newsloom.llm.piece_model import PieceModel
-from newsloom.llm.piece_transducer import SPACE, Lexicon, MergeFilter, Normaliser, shortest_path
+from newsloom.llm.piece_transducer import SPACE, Lexicon, Normaliser, path_finder
 
 
 class Cascade:
@@ -28,11 +28,9 @@ class Cascade:
     def __init__(self, content: bytes) -> None:
         self.model = PieceModel.parse(content)
         self.normaliser, self.lexicon = Normaliser(self.model), Lexicon(self.model)
-        merge_filter = MergeFilter(self.model)
+        find_path = path_finder(self.model, self.lexicon)
         self.segments = segments.SegmentEncoder(
-            self.lexicon.cuts(),
-            lambda texts: (shortest_path(text, self.lexicon, merge_filter) for text in texts),
-            segments.id_type(len(self.model.pieces)),
+            self.lexicon.cuts(), lambda texts: map(find_path, texts), segments.id_type(len(self.model.pieces))
         )
         self.surfaces = pa.array(map(self._surface, self.model.pieces), pa.large_binary())
         codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))

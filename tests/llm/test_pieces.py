@@ -52,12 +52,13 @@ def field(number, value):
     return varint(number << 3) + varint(value)
 
 
-def small_model(kind, seed, byte_fallback, normaliser=b""):
+def small_model(kind, seed, byte_fallback, normaliser=b"", special=()):
     chance = random.Random(seed)
     texts = {"a", "b", "▁"} | {"".join(chance.choices("abc▁", k=chance.randint(2, 4))) for _ in range(60)}
     # Few distinct scores, so that ties occur; whole numbers, so that sums are exact.
     pieces = [("<unk>", 0.0, piece_model.UNKNOWN), ("<s>", 0.0, piece_model.CONTROL)]
-    pieces += [(text, -float(chance.randint(1, 9)), piece_model.NORMAL) for text in sorted(texts)]
+    roles = dict.fromkeys(sorted(texts), piece_model.NORMAL) | dict(special)
+    pieces += [(text, -float(chance.randint(1, 9)), role) for text, role in roles.items()]
     pieces += [(f"<0x{byte:02X}>", 0.0, piece_model.BYTE) for byte in range(256 * byte_fallback)]
     listed = (field(1, field(1, text.encode()) + field(2, score) + field(3, role)) for text, score, role in pieces)
     return b"".join(listed) + field(2, field(3, kind) + field(35, int(byte_fallback))) + field(3, normaliser)
@@ -97,6 +98,41 @@ def test_stored_normalisation_rules_are_compiled():
     assert_alike(*pair_of(model), ["ＡＢ ﬁ ½", "E\u0301 a\u0323\u0302", "\u1100\u1161\u11a8", " a\t\u3000b\u200b ", "\x01"])
 
 
+@pytest.mark.parametrize("kind", [piece_model.UNIGRAM, piece_model.BPE])
+def test_user_defined_pieces_stay_whole_and_are_not_normalised(kind):
+    rules = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc_cf", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    symbols = dict.fromkeys(["<SEP>", "<SEP>a", "[ﬁ]", "\n", "▁<я>"], piece_model.USER_DEFINED)
+    parts = [*"aabc  ", "<SEP>", "<SE", "[ﬁ]", "ﬁ", "\n", "<я>", "\u0301"]
+    for seed, normaliser in enumerate([rules.serialized_normalizer_spec(), *[b""] * 10]):
+        chance = random.Random(seed)
+        texts = ["".join(chance.choices(parts, k=chance.randint(0, 20))) for _ in range(200)]
+        assert_alike(*pair_of(small_model(kind, seed, seed % 2 == 0, normaliser, symbols)), texts)
+
+
+@pytest.mark.parametrize("kind", [piece_model.UNIGRAM, piece_model.BPE])
+def test_user_defined_pieces_that_overlap(kind):
+    symbols = dict.fromkeys(["ab", "bcc", "▁c", "яяяя", "яzzzzz"], piece_model.USER_DEFINED)
+    remainders = dict.fromkeys(["яяя", "zzzzz"], piece_model.NORMAL)
+    for seed in range(40):
+        chance = random.Random(seed)
+        texts = ["яяяяzzzzz", *("".join(chance.choices("abcc я", k=12)) for _ in range(50))]
+        assert_alike(*pair_of(small_model(kind, seed, True, special=symbols | remainders)), texts)
+
+
+def test_user_defined_pieces_added_to_a_real_vocabulary(model_file):
+    symbols = ["<|turn|>", "<|turn|>>", "\n\n", "▁<mask>"]
+    added = b"".join(field(1, field(1, text.encode()) + field(3, piece_model.USER_DEFINED)) for text in symbols)
+    texts = ["<|turn|>the<|turn|>>re<|turn", "<mask> a <mask>s\n\n\nend", *ODD_TEXTS]
+    assert_alike(*pair_of(Path(model_file).read_bytes() + added), texts)
+
+
+def test_unused_pieces_of_a_unigram_model_are_passed_over():
+    unused = dict.fromkeys(["ab", "▁a", "b"], piece_model.UNUSED)
+    assert_alike(*pair_of(small_model(piece_model.UNIGRAM, 0, True, special=unused)), ["ab abab b a", "b", "cab"])
+
+
 def test_the_query_equals_the_library_on_the_documents(spark, both):
     rows = pq.read_table(f"{data_dir('sf0.01')}/documents.parquet").sort_by("doc_id").to_pylist()
     expected = [(row["doc_id"], ids, len(ids), True) for row in rows for ids in [both[1].encode(row["text"])]]
@@ -124,6 +160,5 @@ def test_the_column_functions(spark, model_file):
 
 
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
-    user_defined = field(1, field(1, b"<sep>") + field(3, 4))
-    with pytest.raises(ValueError, match="user-defined"):
-        piece_model.PieceModel.parse(user_defined + small_model(piece_model.BPE, 0, False))
+    with pytest.raises(ValueError, match="unused"):
+        piece_model.PieceModel.parse(small_model(piece_model.BPE, 0, False, special={"ab": piece_model.UNUSED}))
