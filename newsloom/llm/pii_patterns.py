@@ -85,6 +85,27 @@ KEY_PREFIX = "AKIA|ASIA|AIza|gh[pousr]_|sk-|sk_live_|xox[abpr]-"
 # How every JSON Web Token begins.
 WEB_TOKEN_PREFIX = "eyJ"
 
+# The words for a kind of street by language, and the small words around them. A surrogate address keeps them all.
+STREET_KINDS = {
+    "en": "Street|Avenue|Road|Boulevard|Lane|Drive|Terrace|St|Ave|Rd|Blvd",
+    "de": "straße|strasse|weg|gasse|allee|platz",
+    "fr": "rue|avenue|boulevard|chemin|impasse",
+    "es": "Calle|Avenida|Paseo|Plaza",
+    "ru": "улица|улице|ул|проспект|проспекте|переулок|переулке|пер",
+}
+STREET_PARTICLES = "de|del|des|du|la|le|las|los|дом|д|кв"
+
+_LINKED_NAME = rf"(?:(?:{STREET_PARTICLES}) ){{0,2}}{_WORD}(?: {_WORD})?"
+_HOUSE = r"[1-9]\d{0,2}[a-zа-я]?"
+
+_ADDRESS = (
+    rf"[1-9]\d{{0,4}}[A-Z]? (?:{_WORD} ){{1,3}}(?:{STREET_KINDS['en']})"
+    rf"|{_WORD}(?<=\p{{L}}{{4}}(?:{STREET_KINDS['de']})) {_HOUSE}"
+    rf"|{_HOUSE},? (?i:{STREET_KINDS['fr']}) {_LINKED_NAME}"
+    rf"|(?:{STREET_KINDS['es']}) {_LINKED_NAME},? {_HOUSE}"
+    rf"|(?:{STREET_KINDS['ru']})\.? {_WORD}(?: {_WORD})?, (?:дом |д\. ?)?{_HOUSE}(?:, кв\. ?{_HOUSE})?"
+)
+
 _SECRET_LABEL = "(?i:token|secret|passwd|password|api[_-]?key|access[_-]?key)"
 
 # Where two could begin at one place, the earlier one wins.
@@ -93,11 +114,13 @@ IDENTIFIERS = {
     "secret": (
         rf"(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,}}+"
         rf"|{WEB_TOKEN_PREFIX}[\w-]{{8,}}+\.[\w-]{{8,}}+\.[\w-]{{8,}}+"
+        r"|(?<=Bearer )(?=[A-Za-z_+/-]*+\d)[\w+/-]{16,}+"
         r"|(?<=\n)(?<=PRIVATE KEY-----\r?\n)[A-Za-z0-9+/]{40}[A-Za-z0-9+/=\r\n]*+"
         rf"""|(?<=["':=]|[:=] )(?<={_SECRET_LABEL}["']? ?[:=] ?["']?)(?=[A-Za-z_+/-]*+\d)[\w+/-]{{8,}}+"""
     ),
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
+    "mac": r"(?=..:)(?<!\b[0-9a-fA-F]{2}:)[0-9a-fA-F]{2}(?::[0-9a-fA-F]{2}){5}(?!:[0-9a-fA-F])",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|[2-9]\d{12,18}",
     "ssn": r"\d{3}-\d\d-\d{4}",
@@ -105,4 +128,5 @@ IDENTIFIERS = {
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d\d-?\d\d"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,11}"
     ),
+    "address": _ADDRESS,
 }

@@ -19,6 +19,8 @@ from newsloom.llm.pii_patterns import (
     KEY_PREFIX,
     NAME_OF_FORM,
     NAME_SUFFIX,
+    STREET_KINDS,
+    STREET_PARTICLES,
     WEB_TOKEN_PREFIX,
 )
 
@@ -42,6 +44,10 @@ _ALPHABETS = {
     r"\p{L}": "bcdfghklmnprstvz",
 }
 
+# An address word by word where a surrogate keeps the word, and else character by character.
+_STREET_WORDS = "|".join([*STREET_KINDS.values(), STREET_PARTICLES])
+_ADDRESS_PARTS = rf"(?i)(?:(?<![\p{{L}}\d])(?:{_STREET_WORDS})|{STREET_KINDS['de']})(?!\p{{L}})\.?|."
+
 
 def keyed_hash(key: bytes, message: Column) -> Column:
     """Compute HMAC-SHA256 as hex digits."""
@@ -89,11 +95,12 @@ def draw(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
     ending = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0))
     ending = ending.when(kind == "name", F.regexp_extract(value, f"(?<=...)(?:{NAME_SUFFIX})$", 0)).otherwise("")
     middle = F.substr(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(ending))
-    is_hex = (kind == "ipv6") | ((kind == "secret") & value.rlike("^[0-9a-fA-F]+$"))
-    body = let(middle, lambda part: _scrambled(F.concat(F.repeat(F.left(part, F.lit(1)), extra), part), seed, is_hex))
+    is_hex = kind.isin("ipv6", "mac") | ((kind == "secret") & value.rlike("^[0-9a-fA-F]+$"))
+    lengthened = let(middle, lambda part: F.concat(F.repeat(F.left(part, F.lit(1)), extra), part))
     return let(
-        F.concat(head, body, ending),
-        lambda drawn: F.when(kind == "ipv4", _address(value, seed, extra))
+        F.concat(head, _scrambled(_characters(lengthened), seed, is_hex), ending),
+        lambda drawn: F.when(kind == "ipv4", _ip_address(value, seed, extra))
+        .when(kind == "address", _street_address(value, seed, extra))
         .when(kind == "card", _with_luhn_digit(drawn))
         .when(kind == "iban", _with_iban_digits(drawn))
         .otherwise(drawn),
@@ -126,20 +133,27 @@ def _below(limit: Column, seed: Column, place: Column) -> Column:
     return F.pmod(F.xxhash64(seed, place), limit).cast("int")
 
 
-def _scrambled(text: Column, seed: Column, is_hex: Column) -> Column:
-    """Replace each digit, vowel and consonant by a keyed one of the same script and case."""
+def _scrambled(parts: Column, seed: Column, is_hex: Column) -> Column:
+    """Join parts, with each lone digit, vowel and consonant replaced by a keyed one of the same script and case."""
 
     def replace(character: Column, place: Column) -> Column:
         alphabet = F.when(is_hex & character.rlike("[a-fA-F]"), "abcdef")
         for members, letters in _ALPHABETS.items():
-            alphabet = alphabet.when(character.rlike(f"(?iu){members}"), letters)
+            alphabet = alphabet.when(character.rlike(f"(?iu)^{members}$"), letters)
         chosen = let(alphabet, lambda own: F.substr(own, _below(F.length(own), seed, place) + 1, F.lit(1)))
         return F.coalesce(let(chosen, lambda new: _in_case_of(new, character)), character)
 
-    return F.array_join(F.transform(_characters(text), replace), "")
+    return F.array_join(F.transform(parts, replace), "")
+
+
+def _street_address(value: Column, seed: Column, extra: Column) -> Column:
+    """Draw another name and other numbers for the same kind of street; where those run short, longer numbers."""
+    lengthened = F.regexp_replace(value, F.lit(r"\d+"), F.concat(F.repeat(F.lit("1"), extra), F.lit("$0")))
+    drawn = _scrambled(F.regexp_extract_all(lengthened, F.lit(_ADDRESS_PARTS), 0), seed, F.lit(False))
+    return F.regexp_replace(drawn, r"(?<!\d)0", "1")
 
 
-def _address(value: Column, seed: Column, extra: Column) -> Column:
+def _ip_address(value: Column, seed: Column, extra: Column) -> Column:
     """Draw octets of the same widths; where those run short any octets, and at last an IPv6 documentation address."""
 
     def octet(old: Column, place: Column) -> Column:
