@@ -48,7 +48,8 @@ class DigestIndex:
         """Open the index at `path`, or start one there.
 
         A new index gets `buckets` buckets, by default one per shuffle partition. Size them for the
-        corpus to come, at some ten million texts each: an existing index keeps the number it has.
+        corpus to come, at some ten million texts each: an existing index keeps the number it has,
+        until a new one `absorb`s it.
         """
         folder = files.make_folder(spark, path)
         markers = [name for name in files.names_in(spark, folder) if name.startswith(_BUCKETS_MARKER)]
@@ -80,6 +81,14 @@ class DigestIndex:
         """Keep the rows whose `digest` is not in the index, dealt by bucket. Give each digest once."""
         return rows.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
 
+    def absorb(self, other: DigestIndex) -> None:
+        """Append the entries of another index, which stays as it is. Where both know a text, this one's holds.
+
+        Every batch adds a file to each bucket. A new index that absorbs an old one has a single sorted
+        file per bucket again, and may have more buckets. After a failure, absorb again.
+        """
+        self.unseen(other.entries()).write.insertInto(self.table)
+
     def add(self, docs: DataFrame) -> DataFrame:
         """Append the new texts of a batch to the index, and say for each document whether it stays.
 

@@ -64,5 +64,20 @@ def test_the_index_is_sorted_and_merged_without_being_shuffled(spark, path, firs
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [2, 5])
+def test_a_new_index_absorbs_many_batches_into_one_file_per_bucket(spark, tmp_path, buckets):
+    old = DigestIndex.open(spark, str(tmp_path / "old"), buckets=2)
+    for first in (0, 40):
+        old.add(documents(spark, [(n, f"text {n}") for n in range(first, first + 40)]))
+    new = DigestIndex.open(spark, str(tmp_path / "new"), buckets)
+    new.absorb(old)
+    assert (len(old.entries().inputFiles()), len(new.entries().inputFiles())) == (4, buckets)
+    new.absorb(old)
+    assert tuples(new.entries()) == tuples(old.entries())
+    assert tuples(new.add(documents(spark, [(n + 100, f"text{n}") for n in range(81)])).where("kept"), "doc_id") == [
+        (180,)
+    ]
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert tuples(DigestIndex.open(spark, str(tmp_path)).add(documents(spark, []))) == []
