@@ -1,10 +1,12 @@
 """Nearest neighbours by cosine for every row of a large vector table.
 
-A k-means tree cuts the space into cells of about equal size. Each point first searches its own
-cell. The distance to its k-th neighbour there then decides which other cells it must visit: those
-whose border is nearer than `reach` times that distance. With a reach of 1 the result is exact, and
-a shorter one gives up a few neighbours for a small fraction of the visits. How many it gives up is
-measured on every run, and the reach grows until the recall is what was asked for.
+A k-means tree cuts the space into cells of about equal size, and each point searches its own cell.
+Such a sweep shuffles every vector once, whatever the size of the table. It misses the neighbours
+across a border, so the next sweep grows another tree, whose borders lie elsewhere. The recall is
+measured after each, and sweeps go on until it is what was asked for.
+
+When new trees stop helping, points also visit other cells: those whose border is nearer than `reach`
+times the distance to the k-th neighbour at home. The reach grows up to 1, where the result is exact.
 
 Equal vectors cannot be told apart by any tree, so an overfull cell is also split by hash into
 blocks. Copies find each other in their own block, at distance 0, and visit nothing.
@@ -15,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -30,9 +32,11 @@ from newsloom.operators.recall import Similarities, Yardstick
 from newsloom.sources.scratch import Sized, materialize
 
 CELL_SIZE = 1000
-REACH = 0.4
+REACH = 0.0
 RECALL = 0.95
 
+# The reach grows by a step after each sweep that finds no more than this share of what was missing.
+_LEAST_GAIN = 0.1
 _REACH_STEP = 0.15
 
 # The children of node n are numbered from n * _BRANCHES + 1; the root is 0.
@@ -57,6 +61,16 @@ class CellTree:
         parts = spark.sparkContext.broadcast((self.centres, self.blocks))
         return lambda: CellTree(*parts.value)
 
+    def cells_of(self, points: np.ndarray, node: int = 0) -> np.ndarray:
+        """Find the cell below `node` in which each point lies."""
+        if node not in self.centres:
+            return np.full(len(points), node)
+        cells = node * _BRANCHES + 1 + _nearest_centres(points, self.centres[node])
+        for child in self.centres.keys() & set(cells.tolist()):
+            inside = cells == child
+            cells[inside] = self.cells_of(points[inside], child)
+        return cells
+
     def cells_near(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each cell with the rows that lie in it, or nearer to its borders than their radius."""
         pending = [(0, np.arange(len(points)))]
@@ -81,21 +95,31 @@ def nearest_rows(
     """Give each row with a non-zero `vector` its `k` nearest others: `key`, other and similarity."""
     spark = rows.sparkSession
     directions = rows.where(is_nonzero("vector")).select(F.col(key).alias("id"), unit_length("vector").alias("vector"))
-    points = materialize(
-        directions.selectExpr("*", "xxhash64(id) AS salt", "xxhash64(vector) AS fingerprint"),
-        dimensions="coalesce(max(size(vector)), 1)",
-    )
+    points = materialize(directions, dimensions="coalesce(max(size(vector)), 1)")
     # Cells grow when the tree would otherwise outgrow a broadcast.
     affordable_cells = DEFAULT_BROADCAST_BYTES // (16 * points.totals["dimensions"])
     cell_size = max(cell_size, points.rows // affordable_cells)
-    tree = _grow_tree(points, cell_size).shared(spark)
-    yardstick = Yardstick.of(points.bounding(points.frame.select("id", "vector")), _cosines_with, k)
-    while True:
-        best = materialize(_search(points, tree, k, reach))
-        if reach >= 1 or yardstick.measure(best.frame).share >= recall:
+    yardstick = Yardstick.of(points, _cosines_with, k)
+    best, share, full_rows = None, 0.0, points.rows * min(k, points.rows - 1)
+    for sweep in count():
+        lots = f"xxhash64(id, {sweep}) AS salt", f"xxhash64(vector, {sweep}) AS fingerprint"
+        drawn = points.bounding(points.frame.selectExpr("*", *lots))
+        best = _merged(_search(drawn, _grow_tree(drawn, cell_size).shared(spark), k, reach), best, k)
+        before, share = share, yardstick.measure(best.frame).share
+        if reach >= 1 or (share >= recall and best.rows == full_rows):
             return best.frame.withColumnRenamed("id", key)
-        best.release()
-        reach = min(reach + _REACH_STEP, 1)
+        if share >= recall or share - before <= _LEAST_GAIN * (1 - before):
+            reach = min(reach + _REACH_STEP, 1)
+
+
+def _merged(found: DataFrame, earlier: Sized | None, k: int) -> Sized:
+    """Store each row's `k` best of the pairs just found and the earlier ones, whose table is freed."""
+    pairs = (found.union(earlier.frame) if earlier else found).repartition("id")
+    once = pairs.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
+    best = materialize(top_per_group(once, ["id"], [F.desc("similarity"), "other"], k).drop("rank"))
+    if earlier:
+        earlier.release()
+    return best
 
 
 def _cosines_with(probes: pa.RecordBatch) -> Similarities:
@@ -104,10 +128,14 @@ def _cosines_with(probes: pa.RecordBatch) -> Similarities:
 
 
 def _search(points: Sized, tree: Callable[[], CellTree], k: int, reach: float) -> DataFrame:
+    """List each point's best pairs in its own block, and in every block that it visits."""
     id_type = points.frame.schema["id"].dataType.simpleString()
     pairs = f"id {id_type}, other {id_type}, similarity double"
     tasks = shuffle_partitions(points.frame.sparkSession)
 
+    def stay_home(block: pa.Table) -> pa.Table:
+        return pa.table(_among(pa.concat_batches(block.to_batches()), k))
+
     def search_home(block: pa.Table) -> pa.Table:
         return _search_home(block, tree(), k, reach)
 
@@ -115,9 +143,11 @@ def _search(points: Sized, tree: Callable[[], CellTree], k: int, reach: float) -
         return _serve(batches, k)
 
     by_block = _placed(points.frame, tree).repartition(tasks, "block").groupBy("block")
+    if not reach:
+        return by_block.applyInArrow(stay_home, pairs)
     traffic = by_block.applyInArrow(search_home, f"block bigint, id {id_type}, vector array<double>, bar double")
     queued = traffic.repartition(tasks, "block").sortWithinPartitions("block", F.isnotnull("bar"))
-    return top_per_group(queued.mapInArrow(serve, pairs), ["id"], [F.desc("similarity"), "other"], k).drop("rank")
+    return queued.mapInArrow(serve, pairs)
 
 
 def _grow_tree(points: Sized, cell_size: int) -> CellTree:
@@ -151,9 +181,7 @@ def _split_cell(sample: pa.Table) -> pa.Table:
     points = to_matrix(sample.sort_by("fingerprint")["vector"])
     centres = points[: sample["children"][0].as_py()]
     for _ in range(_LLOYD_STEPS):
-        _, nearest, sizes = np.unique(
-            _squared_distances(points, centres).argmin(axis=1), return_inverse=True, return_counts=True
-        )
+        _, nearest, sizes = np.unique(_nearest_centres(points, centres), return_inverse=True, return_counts=True)
         centres = np.stack([np.bincount(nearest, axis) for axis in points.T], axis=1) / sizes[:, None]
     return pa.table({"cell": sample["cell"][:1], "centres": [centres.tolist()]})
 
@@ -163,11 +191,8 @@ def _placed(points: DataFrame, tree: Callable[[], CellTree]) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            cells, blocks = np.empty((2, len(batch)), np.int64)
-            salts = batch["salt"].to_numpy()
-            for cell, rows in tree().cells_near(to_matrix(batch["vector"]), np.zeros(len(batch))):
-                cells[rows] = cell
-                blocks[rows] = (cell << _BLOCK_BITS) + salts[rows] % tree().blocks.get(cell, 1)
+            cells, blocks_in = tree().cells_of(to_matrix(batch["vector"])), tree().blocks.get
+            blocks = (cells << _BLOCK_BITS) + batch["salt"].to_numpy() % [blocks_in(cell, 1) for cell in cells.tolist()]
             yield batch.append_column("cell", pa.array(cells)).append_column("block", pa.array(blocks))
 
     return points.mapInArrow(place, f"{points.schema.toDDL()}, cell bigint, block bigint")
@@ -202,7 +227,7 @@ def _serve(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch
         if not visiting:
             members = pa.concat_batches([rows for _, rows in runs])
             points = to_matrix(members["vector"])
-            yield _pairs(members, members, *_nearest(points, points, k, skip_self=True), bars=-2)
+            yield _among(members, k)
             continue
         for _, visitors in runs:
             bars = visitors["bar"].to_numpy(zero_copy_only=False)[:, None]
@@ -218,6 +243,11 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int],
             yield divmod(int(labels[start]), 2), batch.slice(start, stop - start)
 
 
+def _among(members: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    points = to_matrix(members["vector"])
+    return _pairs(members, members, *_nearest(points, points, k, skip_self=True), bars=-2)
+
+
 def _pairs(
     seekers: pa.RecordBatch, members: pa.RecordBatch, columns: np.ndarray, cosines: np.ndarray, bars: np.ndarray | int
 ) -> pa.RecordBatch:
@@ -237,5 +267,11 @@ def _nearest(seekers: np.ndarray, points: np.ndarray, k: int, skip_self: bool =
     return columns, cosines
 
 
+def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    halves = (centres**2).sum(axis=1) / 2
+    parts = np.split(points, range(_ROWS_PER_PRODUCT, len(points), _ROWS_PER_PRODUCT))
+    return np.concatenate([(part @ centres.T - halves).argmax(axis=1) for part in parts])
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)

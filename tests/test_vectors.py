@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -60,7 +61,7 @@ def share_of_hits(found, cosines, k, at_least=-2.0):
     return sum(similarity >= bars[row] - 1e-6 for row, _, similarity in found) / (best >= at_least).sum()
 
 
-@pytest.mark.parametrize(("reach", "recall"), [(1.0, 1.0), (vector_search.REACH, 0.95), (0.01, 0.9)])
+@pytest.mark.parametrize(("reach", "recall"), [(1.0, 1.0), (0.4, 0.95), (0.01, 0.9), (vector_search.REACH, 0.9)])
 def test_all_neighbours_against_brute_force_with_a_third_of_the_rows_equal(spark, reach, recall):
     points = np.random.default_rng(5).normal(size=(3000, 16))
     points[:1000] = points[0]
@@ -77,6 +78,17 @@ def test_a_tree_of_several_levels_is_exact_at_full_reach(spark):
     assert share_of_hits(found, unit_rows(points) @ unit_rows(points).T, 4) == 1
 
 
+def test_a_few_trees_reach_the_recall_without_any_visit_to_another_cell(spark, monkeypatch):
+    search = Mock(wraps=vector_search._search)
+    monkeypatch.setattr(vector_search, "_search", search)
+    points = np.random.default_rng(7).normal(size=(4000, 16))
+    rows = frame(spark, "n bigint, vector array<double>", enumerate(points.tolist()))
+    found = tuples(vector_search.nearest_rows(rows, "n", 2, cell_size=100))
+    assert len(found) == 2 * len(points)
+    assert share_of_hits(found, unit_rows(points) @ unit_rows(points).T, 2) >= 0.93
+    assert search.call_count <= 10 and {call.args[-1] for call in search.call_args_list} == {0}
+
+
 def test_fewer_rows_than_neighbours(model):
     nearest = vector_search.nearest_rows(model.where("word > 'b'"), "word", 5)
     assert tuples(nearest) == [("c", "d", 0.0), ("d", "c", 0.0)]
