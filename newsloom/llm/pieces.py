@@ -8,6 +8,7 @@ from __future__ import annotations
 import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,7 @@ class Cascade:
             self.lexicon.cuts(), lambda texts: map(find_path, texts), segments.id_type(len(self.model.pieces))
         )
         self.surfaces = pa.array(map(self._surface, self.model.pieces), pa.large_binary())
+        self.is_control = np.array([piece.kind == piece_model.CONTROL for piece in self.model.pieces])
         codecs.register_error("replace_each_byte", lambda error: ("\ufffd", error.start + 1))
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -52,11 +54,15 @@ class Cascade:
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, unknown)
         bounds = arrays.bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         data, byte_bounds = arrays.flatten(self.surfaces.take(ids))
-        texts = [
-            data[byte_bounds[start] + self._prefix_bytes(ids[start:end]) : byte_bounds[end]].tobytes()
-            for start, end in zip(bounds[:-1], bounds[1:])
-        ]
-        return pa.array([text.decode(errors="replace_each_byte") for text in texts], pa.string())
+
+        def text(start: int, end: int) -> str:
+            # Bytes on both sides of a control piece do not join into a character.
+            controls = byte_bounds[start:end][self.is_control[ids[start:end]]]
+            cuts = [byte_bounds[start] + self._prefix_bytes(ids[start:end]), *controls, byte_bounds[end]]
+            stretches = (data[max(first, cuts[0]) : last].tobytes() for first, last in pairwise(cuts))
+            return "".join(stretch.decode(errors="replace_each_byte") for stretch in stretches)
+
+        return pa.array([text(start, end) for start, end in pairwise(bounds)], pa.string())
 
     def _prefix_bytes(self, ids: np.ndarray) -> int:
         """Count the leading spaces that the normaliser added or would have trimmed."""

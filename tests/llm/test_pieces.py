@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from newsloom.llm import piece_model, queries
@@ -76,6 +76,7 @@ def test_any_text_gets_the_ids_of_the_library(both, texts):
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 400), max_size=12))
+@example([0xC3 + 3, 1, 0xA9 + 3])
 def test_any_ids_decode_as_in_the_library(both, ids):
     cascade, library = both
     assert cascade.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
