@@ -42,6 +42,9 @@ class Arc(NamedTuple):
     ids: tuple[int, ...]
 
 
+_START = Arc("", 0, 0.0, ())
+
+
 class Normaliser:
     """The model's rewrite rules and its handling of spaces. Every text has one path, so it carries no weights.
 
@@ -194,9 +197,10 @@ def shortest_path(text: str, lexicon: Lexicon, merge_filter: MergeFilter) -> lis
 
     The lattice is acyclic, so one sweep relaxes every arc. The filter reaches each position in a
     single state, so positions can stand for the lattice's states. Of equal paths, that with the
-    longer last piece wins.
+    longer last piece wins. Under BPE one arc into a position is finite, so its rivals need no look.
     """
-    state, distances, arrivals = "", [0.0], [Arc("", 0, 0.0, ())]
+    state, distances, arrivals = "", [0.0], [_START]
+    single = merge_filter.merges
     for character in text:
         state, arcs = lexicon[state + character]
         least, best = math.inf, None
@@ -205,6 +209,8 @@ def shortest_path(text: str, lexicon: Lexicon, merge_filter: MergeFilter) -> lis
             distance = distances[-length] + weight
             if distance < least and distance + merge_filter[arrivals[-length].text, piece] < least:
                 least, best = distance, arc
+                if single:
+                    break
         distances.append(least)
         arrivals.append(best)
 
