@@ -3,7 +3,8 @@
 1. All passages of the corpus and the benchmark become TF-IDF rows over the benchmark's terms, and
    a randomised SVD gives their latent space.
 2. Every overlapping passage of the corpus is projected into that space and compared with the
-   benchmark's passages by cosine.
+   benchmark's passages by cosine. A short quote hardly moves a cosine, so every run of words as
+   long as a quote is also looked up among the benchmark's.
 3. Around each candidate, the item's words are sought as a longest common subsequence, and its
    answer as a phrase.
 
@@ -16,6 +17,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +50,9 @@ class Settings:
 
     The overlap is the share of an item's words that a stretch of twice its length has in order. A
     document leaks the item if a passage reaches `min_cosine` and the overlap there is at least
-    `min_overlap`, or at least `min_overlap_with_answer` with the answer close by, or if it quotes
-    `min_quote` words of it in a row. The benchmark is taken in blocks of about `benchmark_block_bytes`,
-    which bounds what is sent to the executors.
+    `min_overlap`, or at least `min_overlap_with_answer` with the answer close by. Whatever the cosine,
+    it also does if it quotes `min_quote` words of the item in a row. The benchmark is taken in blocks of
+    about `benchmark_block_bytes`, which bounds what is sent to the executors.
     """
 
     passage_words: int = 32
@@ -127,6 +129,35 @@ def _search(texts: DataFrame, index: _Index) -> DataFrame:
     return materialize(texts.mapInArrow(search, LEAKS)).frame
 
 
+@dataclass(frozen=True)
+class _Quotes:
+    """The sorted fingerprints of all runs of `length` words in some items, and the probes in which each begins."""
+
+    length: int
+    fingerprints: np.ndarray
+    probes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, items: Passages, length: int) -> _Quotes:
+        fingerprints, probes = _fingerprinted_runs(items, length)
+        known, counts = arrays.distinct(fingerprints)
+        return cls(length, known, probes[np.argsort(fingerprints)], arrays.bounds_of(counts))
+
+    def find(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
+        """List each passage in which a quote begins, with all the probes that it quotes."""
+        if not len(self.fingerprints):
+            return
+        fingerprints, owners = _fingerprinted_runs(passages, self.length)
+        places = np.searchsorted(self.fingerprints, fingerprints)
+        quoted = self.fingerprints.take(places, mode="clip") == fingerprints
+        places, owners = places[quoted], owners[quoted]
+        for first, end in pairwise([*arrays.run_starts(owners), len(owners)]):
+            runs = np.unique(places[first:end])
+            entries = arrays.ranges(self.bounds[runs], self.bounds[runs + 1] - self.bounds[runs])
+            yield owners[first], np.unique(self.probes[entries])
+
+
 @dataclass(frozen=True)
 class _Index:
     """One block of the benchmark in the latent space."""
@@ -139,6 +170,7 @@ class _Index:
     basis: np.ndarray
     probes: np.ndarray
     lengths: np.ndarray
+    quotes: _Quotes
 
     @classmethod
     def build(
@@ -161,8 +193,8 @@ class _Index:
         # Dividing by what the truncation leaves of a vector makes its product with a passage estimate their cosine.
         vectors = own @ basis
         probes = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
-        answers = words_of(items["answer"])
-        return cls(settings, items["item_id"].to_pylist(), passages, answers, weighting, basis, probes, lengths)
+        answers, quotes = words_of(items["answer"]), _Quotes.of(passages, settings.min_quote)
+        return cls(settings, items["item_id"].to_pylist(), passages, answers, weighting, basis, probes, lengths, quotes)
 
     def leaks(self, doc_ids: np.ndarray, words: Words) -> list[tuple]:
         """Search some documents, and return the best evidence for each one and each item that it leaks."""
@@ -180,7 +212,7 @@ class _Index:
         return [(*key, start, cosine, overlap, answered) for key, (overlap, answered, cosine, start) in best.items()]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Pair passages with the benchmark's where the cosine is high.
+        """Pair passages with the benchmark's where the cosine is high, or where they share a quote.
 
         A short or plain item cannot reach a high cosine with a passage around it, so it is enough
         to come close to what a passage would give that holds all of the item.
@@ -196,6 +228,8 @@ class _Index:
                 needed = np.minimum(self.settings.min_cosine, 0.8 * own_lengths / lengths[top + near, None])
                 row, probe = np.nonzero(cosines[near] >= needed)
                 yield from zip(top + near[row], first + probe, cosines[near[row], probe])
+        for passage, quoted in self.quotes.find(passages):
+            yield from ((passage, probe, self.probes[probe] @ vectors[passage]) for probe in quoted)
 
     def _check(self, item: int, document: np.ndarray, start: int) -> tuple[float, bool] | None:
         """Return the overlap and whether the answer is there, if they prove a leak somewhere near word `start`."""
@@ -213,6 +247,12 @@ class _Index:
         return (overlap, answered) if overlap >= needed or _runs(wanted, quote) & _runs(region, quote) else None
 
 
+def _fingerprinted_runs(passages: Passages, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every run of `length` words of a text, and give the last passage that holds its first word."""
+    starts = passages.words.window_starts(length)
+    return passages.words.fingerprints(starts, length), np.searchsorted(passages.starts, starts, "right") - 1
+
+
 def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return set(zip(*(words[start:] for start in range(length))))
 

@@ -20,6 +20,15 @@ def buried(passage, seed, before=57):
     return f"{prose(seed, before)} {passage} {prose(-seed, 40)}"
 
 
+def quoting_pairs(texts, items, length):
+    def runs(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
+
+    held, wanted = ({n: runs(text) for n, text in table.items()} for table in (texts, items))
+    return sorted((doc_id, item_id) for doc_id in held for item_id in wanted if held[doc_id] & wanted[item_id])
+
+
 def test_every_item_in_the_documents_is_found_and_nothing_else(spark):
     def plain(table, key):
         rows = pq.read_table(f"{data_dir('sf0.1')}/{table}.parquet").to_pylist()
@@ -43,6 +52,33 @@ def test_paraphrases_are_found_in_a_benchmark_far_larger_than_the_rank(spark):
     assert len(found) >= 0.95 * 300
 
 
+def test_short_quotes_of_long_items_are_all_found_in_long_documents(spark):
+    chance = random.Random(1)
+    items = {n: prose(10_000 + n, chance.randint(45, 150)) for n in range(450)}
+    texts = {}
+    for n, item in items.items():
+        words, length = item.split(), 12 + n % 9
+        at = chance.randint(0, len(words) - length)
+        texts[n] = buried(" ".join(words[at : at + length]), n + 1, chance.randint(500, 1500))
+    expected = quoting_pairs(texts, items, 13)
+    assert 400 <= len(expected) < 450
+    leaks = decontamination.find_leaks(documents(spark, texts.items()), frame(spark, ITEMS, items.items()))
+    found = tuples(leaks, "doc_id", "item_id")
+    assert found == expected, f"found {len(set(found) & set(expected))} of {len(expected)}"
+
+
+@pytest.mark.parametrize("length", [5, 13, 40])
+def test_a_quote_counts_at_any_place_and_for_every_item_that_has_it(spark, length):
+    words = prose(1, length).split()
+    quote = " ".join(words)
+    items = {1: f"{quote} {prose(2, 140)}", 2: f"{prose(3, 140)} {quote}", 3: f"{prose(4, 61)} {quote} {prose(5, 90)}"}
+    texts = {n: buried(quote, 100 + n, before=n) for n in range(34)} | {40: quote, 41: f"{prose(6, 99)} {quote}"}
+    texts |= {50: " ".join(words[:3]), 51: " ".join(words[3:]), 52: ""}
+    docs, settings = documents(spark, texts.items()).coalesce(1), decontamination.Settings(min_quote=length)
+    leaks = decontamination.find_leaks(docs, frame(spark, ITEMS, items.items()), settings)
+    assert tuples(leaks, "doc_id", "item_id") == [(doc_id, n) for doc_id in texts if doc_id < 50 for n in items]
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer_and_odd_rows_do_no_harm(spark):
     question = prose(1, 30)
     loose = edited(question, range(0, 30, 2))
