@@ -38,8 +38,9 @@ from newsloom.sources.scratch import materialize, scratch_scope
 
 MAGIC = b"TOKENZD1"
 
-# The dictionary is trained on at most this many characters of each sampled document.
-SAMPLE_CHARACTERS = 2048
+# The dictionary is trained in one process, on up to about this many bytes of ids, which it gets in slices.
+SAMPLE_BYTES = 32 << 20
+_SLICE_BYTES = 4096
 
 _SHARD_ROWS = "doc_id bigint, shard int, offset bigint, size bigint, start bigint, n_tokens bigint"
 # The Latin and Cyrillic letters. No normaliser lets one of them change another.
@@ -113,8 +114,9 @@ def write(
     """Tokenize every document and write a store into the new or empty folder `path`.
 
     There is one shard per shuffle partition. The dictionary is trained on at most `sample_documents`
-    documents, chosen by hash. A null or empty text is stored as the end id alone. Rows without an
-    id are left out, and rows that share one count as one document.
+    whole documents, chosen by hash; where their ids exceed `SAMPLE_BYTES`, on slices from all over them,
+    also chosen by hash. A null or empty text is stored as the end id alone. Rows without an id are left
+    out, and rows that share one count as one document.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -190,14 +192,20 @@ def _train_dictionary(
 ) -> bytes:
     every = texts.count() // sample_documents + 1
     chosen = texts.where(f"pmod(xxhash64(doc_id), {every}) = 0")
-    openings = chosen.select("doc_id", F.left("text", F.lit(SAMPLE_CHARACTERS)).alias("text"))
-    sample = openings.orderBy(F.xxhash64("doc_id")).limit(sample_documents)
+    chosen = chosen.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_documents)
 
-    def serialized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches):
-            yield pa.record_batch({"ids": [ids.tobytes() for ids in serialize(part["text"])]})
-
-    samples = sample.mapInArrow(serialized, "ids binary").toArrow()["ids"].to_pylist()
+            for doc_id, ids in zip(part["doc_id"].to_pylist(), serialize(part["text"])):
+                content = ids.tobytes()
+                cuts = [content[at : at + _SLICE_BYTES] for at in range(0, len(content), _SLICE_BYTES)]
+                yield pa.record_batch({"doc_id": [doc_id] * len(cuts), "place": np.arange(len(cuts)), "ids": cuts})
+
+    sample = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
+    slices = sample.mapInArrow(sliced, "doc_id bigint, place bigint, ids binary")
+    # A document's last slice may be nearly empty, so there is room for one more of each.
+    most = SAMPLE_BYTES // _SLICE_BYTES + sample_documents
+    samples = slices.orderBy(F.xxhash64("doc_id", "place")).limit(most).toArrow()["ids"].to_pylist()
     try:
         return zstandard.train_dictionary(size, samples, k=64, d=6).as_bytes()
     except zstandard.ZstdError:

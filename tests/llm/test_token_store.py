@@ -71,6 +71,38 @@ def test_a_short_document_is_read_alone_and_gains_from_the_dictionary(spark, sto
     assert size < 0.9 * len(zstandard.compress(content))
 
 
+def test_the_dictionary_learns_a_footer_that_long_documents_share(spark, tmp_path):
+    footer = prose(-1, 150)
+    texts = {n: f"{prose(n, 900)} {footer}" for n in range(2, 100)}
+    token_store.write(documents(spark, texts.items()), str(tmp_path), WORD_BPE, end_id=1, dictionary_bytes=16_384)
+    dictionary = zstandard.ZstdCompressionDict((tmp_path / "dictionary.zdict").read_bytes())
+    ((_, _, ids),) = expected_rows({0: footer})
+    content = np.array(ids, "<u2").tobytes()
+    size = len(zstandard.ZstdCompressor(dict_data=dictionary).compress(content))
+    assert size < 0.4 * len(content)
+    assert tuples(token_store.read(spark, str(tmp_path))) == expected_rows(texts)
+
+
+@pytest.mark.parametrize("budget", [1 << 20, 100_000])
+def test_the_sample_is_whole_if_it_fits_and_else_spread_over_the_text(spark, tmp_path, monkeypatch, budget):
+    train, seen = zstandard.train_dictionary, []
+
+    def recording(size, samples, **options):
+        seen.extend(np.frombuffer(b"".join(samples), "<u2").tolist())
+        return train(size, samples, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", recording)
+    monkeypatch.setattr(token_store, "SAMPLE_BYTES", budget)
+    texts = {1: "".join(f"{letter} " * 50_000 for letter in "abcd")}
+    token_store.write(documents(spark, texts.items()), str(tmp_path), WORD_BPE, end_id=1, sample_documents=2)
+    ((_, _, ids),) = expected_rows(texts)
+    assert set(seen) >= set(ids[:-1])
+    if 2 * len(ids) <= budget:
+        assert sorted(seen) == sorted(ids)
+    else:
+        assert 2 * len(seen) == pytest.approx(budget, rel=0.1)
+
+
 @pytest.mark.parametrize(
     ("pattern", "place", "complaint"),
     [("dictionary.zdict", -1, "manifest"), ("shard-*", 9, "dictionary"), ("shard-*", -1, "checksum")],
