@@ -86,3 +86,8 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def positions_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Find each value's first position in `known`, or -1."""
     return pc.index_in(values, value_set=pa.array(known)).fill_null(-1).to_numpy()
+
+
+def row_sums(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Add up each row of a ragged table of integers; an empty row gives 0."""
+    return np.diff(bounds_of(flat)[bounds])

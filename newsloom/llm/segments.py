@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from newsloom.llm import arrays
@@ -71,6 +72,12 @@ def once_per_worker[Source, Built](
         slot = shared.value
         if "built" not in slot:
             slot["built"] = build(slot["source"])
+            del slot["source"]
         return slot["built"]
 
     return built
+
+
+def shared_record[Record](spark: SparkSession, record: Record) -> Callable[[], Record]:
+    """Broadcast an object together with the code of its class, and return a function that gives it to tasks."""
+    return once_per_worker(spark, cloudpickle.dumps(record), cloudpickle.loads)

@@ -49,12 +49,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, inside: bytes = NOT_WHITESPACE) -> Words:
         """Take the runs of bytes of the class `inside` as words. In `data`, a space follows each text."""
-        blank, space = (pa.scalar(value, texts.type) for value in ("", " "))
-        data, text_bounds = arrays.flatten(pc.binary_join_element_wise(texts, blank, space))
-        flags = np.frombuffer((b" " + data.tobytes()).translate(inside), bool)
-        if inside == ALPHANUMERIC:
-            flags = _without_wide_punctuation(flags, data)
-        starts, ends = np.flatnonzero(flags[1:] != flags[:-1]).reshape(-1, 2).T.copy()
+        data, text_bounds, starts, ends = _runs(texts, inside)
         return cls(data, text_bounds, starts, ends, np.searchsorted(starts, text_bounds), _hashes(data, starts, ends))
 
     @property
@@ -76,6 +71,24 @@ class Words:
         return mix(result)
 
 
+def word_column(texts: pa.Array, inside: bytes = NOT_WHITESPACE) -> tuple[pa.Array, np.ndarray]:
+    """Return the words themselves as one binary column, and the bounds of each text's words in it."""
+    data, text_bounds, starts, ends = _runs(texts, inside)
+    words = arrays.as_binary(data[arrays.ranges(starts, ends - starts)], arrays.bounds_of(ends - starts))
+    return words, np.searchsorted(starts, text_bounds)
+
+
+def _runs(texts: pa.Array | pa.ChunkedArray, inside: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Return the texts' bytes with a space after each, their bounds, and where each word starts and ends."""
+    blank, space = (pa.scalar(value, texts.type) for value in ("", " "))
+    data, text_bounds = arrays.flatten(pc.binary_join_element_wise(texts, blank, space))
+    flags = np.frombuffer((b" " + data.tobytes()).translate(inside), bool)
+    if inside == ALPHANUMERIC:
+        flags = _without_wide_punctuation(flags, data)
+    starts, ends = np.flatnonzero(flags[1:] != flags[:-1]).reshape(-1, 2).T.copy()
+    return data, text_bounds, starts, ends
+
+
 def _without_wide_punctuation(flags: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Clear the bytes of U+0080 to U+00BF and U+2000 to U+203F: typographic spaces, quotes and dashes."""
     leads = np.flatnonzero(data | 0x20 == 0xE2)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import data_dir, frame
 
 SYLLABLES = "ba de ki lo mu na pe ri so tu va we xi yo zu ñé".split()
 
@@ -39,3 +40,13 @@ def with_odd_rows(texts: dict[int, str | None]) -> list[tuple[int | None, str |
     """List the texts, and rows that must change nothing: a repeat, a lesser text under a taken id, and no id."""
     doc_id, text = next((doc_id, text) for doc_id, text in texts.items() if text)
     return [*texts.items(), (doc_id, text), (doc_id, None), (None, text)]
+
+
+def given(table: str, key: str = "doc_id", column: str = "text", size: str = "sf0.01") -> dict:
+    """Read one column of a given table by its key, without Spark."""
+    rows = pq.read_table(f"{data_dir(size)}/{table}.parquet")
+    return dict(zip(rows[key].to_pylist(), rows[column].to_pylist()))
+
+
+def ascii_lower(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
