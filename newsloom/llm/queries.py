@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm import decontamination, licenses, pii, quality, token_store, warc
+from newsloom.llm import decontamination, divergence, licenses, pii, quality, resampling, simhash, token_store, warc
 from newsloom.llm.exact_dedup import DigestIndex
 from newsloom.llm.inputs import load, load_documents
 from newsloom.llm.jaccard_join import similarity_classes
@@ -110,3 +110,18 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return token_store.read(spark, store, packed=True).selectExpr(
         "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark's texts, and draw a quarter of the longer ones."""
+    return resampling.resample(load_documents(spark, data_dir), load(spark, data_dir, "benchmark"))
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and connect those whose fingerprints differ in two bits or fewer."""
+    return simhash.near_duplicates(load_documents(spark, data_dir))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each two sources of a language differ in their words, and list each one's typical words."""
+    return divergence.audit(load_documents(spark, data_dir))

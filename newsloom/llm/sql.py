@@ -48,3 +48,35 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+  SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+  FROM documents
+), tokens AS (
+  SELECT row_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), terms AS (
+  SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+  FROM tokens GROUP BY lang, term HAVING count(DISTINCT row_no) >= 10
+), sources AS (
+  SELECT DISTINCT lang, source FROM texts
+), counts AS (
+  SELECT lang, source, term, q, count(row_no) AS n
+  FROM sources JOIN terms USING (lang) LEFT JOIN tokens USING (lang, source, term) GROUP BY ALL
+), shares AS (
+  SELECT *, 1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p FROM counts
+), parts AS (
+  SELECT one.lang, one.source, 'pair' AS part, other.source AS item,
+         coalesce(sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)), 0) AS value
+  FROM sources one JOIN sources other ON one.lang = other.lang AND one.source != other.source
+  LEFT JOIN shares a ON a.lang = one.lang AND a.source = one.source
+  LEFT JOIN shares b ON b.lang = one.lang AND b.source = other.source AND b.term = a.term
+  GROUP BY ALL
+  UNION ALL
+  SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -13,6 +13,7 @@ STATEMENTS = {
     queries.exact_dedup: sql.EXACT_DEDUP,
     queries.warc_captures: sql.WARC_CAPTURES,
     queries.substring_dedup: sql.SUBSTRING_DEDUP,
+    queries.source_divergence: sql.SOURCE_DIVERGENCE,
 }
 
 
