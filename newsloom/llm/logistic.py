@@ -1,20 +1,24 @@
-"""Logistic regression on a bounded sample: sparse classifiers, and their calibration."""
+"""Logistic regression on a bounded sample: sparse classifiers, and their calibration.
+
+A classifier has a weight for every feature that recurs in its sample, however many those are. Most
+are noise, so each weight's prior is as wide as the evidence that its feature tells the classes apart.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from newsloom.llm import arrays
 
 FOLDS = 3
 
-# A feature needs this G statistic, which chance gives to one in two thousand, and a place among the best.
-_MIN_EVIDENCE = 12.0
-_MAX_FEATURES = 256
+# The ridge penalty of a feature that surely tells, and the G statistic at which it is even odds that one does.
+# Chance gives that statistic to one feature in two thousand.
+PENALTY = 0.3
+EVEN_EVIDENCE = 12.0
+INTERCEPT_PENALTY = 1e-2
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -22,10 +26,10 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def fit_dense(inputs: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
+def fit_dense(inputs: np.ndarray, targets: np.ndarray, penalty: float | np.ndarray) -> np.ndarray:
     """Fit by Newton's method, halving steps that overshoot. Returns the weights, followed by the intercept."""
     inputs = np.column_stack([inputs, np.ones(len(inputs), np.float32)])
-    penalties = np.append(np.full(inputs.shape[1] - 1, penalty), 1e-2)
+    penalties = np.append(np.full(inputs.shape[1] - 1, penalty), INTERCEPT_PENALTY)
 
     def loss(weights: np.ndarray) -> float:
         margins = inputs @ weights.astype(inputs.dtype)
@@ -71,45 +75,91 @@ def fit_calibrated(
 
     Only `trusted` rows, those with true labels, calibrate. Their held-out log odds are returned as well.
     """
-    groups = np.repeat((2 * folds + labels).astype(np.int8), np.diff(bounds))
     seen, occurrences = arrays.distinct(slots)
     recurring = seen[occurrences > 1]
-    counts = [_occurrences(slots[groups == group], recurring) for group in range(2 * FOLDS)]
-    counts = np.reshape(counts, (FOLDS, 2, len(recurring)))
-    summed, intercept, held_out = np.zeros(len(recurring)), 0.0, np.zeros(len(labels))
+    inputs = Incidence.of(slots, bounds, recurring)
+    summed, held_out = np.zeros(len(recurring) + 1), np.zeros(len(labels))
     for fold in range(FOLDS):
         training = folds != fold
-        chosen = _telling_slots(counts.sum(axis=0) - counts[fold], np.bincount(labels[training], minlength=2))
-        inputs = _dense(slots, bounds, recurring[chosen])
-        weights = fit_dense(inputs[training], labels[training], penalty=0.3)
-        held_out[~training] = inputs[~training] @ weights[:-1] + weights[-1]
-        summed[chosen] += weights[:-1]
-        intercept += weights[-1]
+        weights = fit_sparse(inputs, labels, training, penalties_of(inputs, labels, training))
+        held_out[~training] = inputs.times(weights)[~training]
+        summed += weights
 
     slope, shift = calibrate(held_out[trusted, None], labels[trusted])
-    used = summed != 0
-    classifier = Classifier(recurring[used], slope * summed[used] / FOLDS, slope * intercept / FOLDS + shift)
-    return classifier, slope * held_out[trusted] + shift
+    mean = slope * summed / FOLDS
+    return Classifier(recurring, mean[:-1].astype(np.float32), mean[-1] + shift), slope * held_out[trusted] + shift
 
 
-def _occurrences(slots: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    ordered = np.sort(slots)
-    return np.searchsorted(ordered, wanted, "right") - np.searchsorted(ordered, wanted)
+@dataclass(frozen=True)
+class Incidence:
+    """A sparse matrix of ones, by row and by column. Its last column is the intercept's, so no row is empty."""
+
+    columns: np.ndarray
+    row_starts: np.ndarray
+    rows: np.ndarray
+    column_starts: np.ndarray
+
+    @classmethod
+    def of(cls, slots: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> Incidence:
+        """Tell for each row of a ragged table which of the `wanted` slots it has. Each of them must occur."""
+        columns = np.insert(arrays.positions_in(slots, wanted), bounds[:-1], len(wanted))
+        columns = columns[columns >= 0].astype(np.intp)
+        row_starts = np.flatnonzero(columns == len(wanted))
+        cells = np.sort(columns << 32 | arrays.owners(np.append(row_starts, len(columns))))
+        cells &= 0xFFFFFFFF
+        return cls(columns, row_starts, cells, arrays.bounds_of(np.bincount(columns))[:-1])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Add up the weights of each row's columns."""
+        return np.add.reduceat(weights.astype(np.float32).take(self.columns, mode="wrap"), self.row_starts)
+
+    def totals(self, by_row: np.ndarray) -> np.ndarray:
+        """Add up the values of each column's rows."""
+        return np.add.reduceat(by_row.astype(np.float32).take(self.rows, mode="wrap"), self.column_starts)
+
+
+def penalties_of(inputs: Incidence, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
+    """Penalize each feature by the G-test of how often each class has it, which does not overrate rare words."""
+    classes = np.stack([training & ~labels, training & labels])
+    counts, sizes = np.stack([inputs.totals(rows)[:-1] for rows in classes]), classes.sum(axis=1, keepdims=True)
+    observed = np.stack([counts, sizes - counts])
+    expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
+    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
+    return np.append(PENALTY * (1 + np.exp(EVEN_EVIDENCE - evidence)), INTERCEPT_PENALTY)
 
 
-def _dense(slots: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Tell for each row which of the `wanted` slots it has."""
-    present = np.flatnonzero(pc.is_in(slots, value_set=pa.array(wanted)).to_numpy(zero_copy_only=False))
-    inputs = np.zeros((len(bounds) - 1, len(wanted)), bool)
-    inputs[np.searchsorted(bounds, present, "right") - 1, arrays.positions_in(slots[present], wanted)] = True
-    return inputs
+def fit_sparse(inputs: Incidence, labels: np.ndarray, training: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Fit the `training` rows by Newton's method with conjugate gradients, which never forms the Hessian."""
 
+    def loss(margins: np.ndarray, weights: np.ndarray) -> float:
+        return (np.logaddexp(0, margins) - labels * margins)[training].sum() + (penalties * weights**2).sum() / 2
 
-def _telling_slots(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """Choose features by the G-test of how often each class has them, which does not overrate rare words."""
-    seen = np.flatnonzero(counts.sum(axis=0) > 1)
-    observed = np.stack([counts[:, seen], class_sizes[:, None] - counts[:, seen]])
-    expected = observed.sum(axis=1, keepdims=True) * class_sizes[:, None] / max(class_sizes.sum(), 1)
-    evidence = 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    best = np.argsort(-evidence, kind="stable")[:_MAX_FEATURES]
-    return seen[best[evidence[best] >= _MIN_EVIDENCE]]
+    weights, margins = np.zeros(len(penalties)), np.zeros(len(labels))
+    for _ in range(50):
+        predicted = sigmoid(margins)
+        gradient = inputs.totals(training * (predicted - labels)) + penalties * weights
+        curvature = training * predicted * (1 - predicted)
+        step = _solve(inputs, curvature, penalties, gradient)
+        if (gradient * step).sum() < 0.01:
+            break
+        before, moved = loss(margins, weights), inputs.times(step)
+        size = next((2**-n for n in range(20) if loss(margins - moved / 2**n, weights - step / 2**n) < before), 0)
+        weights, margins = weights - size * step, margins - size * moved
+    return weights
+
+
+def _solve(inputs: Incidence, curvature: np.ndarray, penalties: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve Newton's equation until a fifth of the residual is left, preconditioned as in Hsia et al., 2018."""
+    scale = 1 / (penalties + 0.01 * inputs.totals(curvature))
+    step, residual = np.zeros_like(gradient), gradient
+    direction = scale * residual
+    first = left = (residual * direction).sum()
+    for _ in range(100):
+        if left <= first / 25:
+            break
+        bent = inputs.totals(curvature * inputs.times(direction)) + penalties * direction
+        length = left / (direction * bent).sum()
+        step, residual = step + length * direction, residual - length * bent
+        before, left = left, (scale * residual**2).sum()
+        direction = scale * residual + left / before * direction
+    return step

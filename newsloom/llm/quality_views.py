@@ -17,7 +17,8 @@ import zstandard
 from newsloom.llm import arrays
 from newsloom.llm.words import ALPHANUMERIC, PUNCTUATION, Words
 
-SLOTS = 1 << 20
+# A feature is known by 31 bits of its hash. Of a million different words, one in two thousand shares its slot.
+SLOTS = 1 << 31
 
 VIEWS = ("content", "metadata")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
-from newsloom.llm import logistic, quality
+from newsloom.llm import arrays, logistic, quality, queries
 from newsloom.llm.inputs import TABLES, load, load_documents
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, given, prose
 from tests.support import data_dir, frame, records, tuples
 
 
@@ -72,3 +74,36 @@ def test_newton_recovers_known_weights():
     inputs = chance.standard_normal((20_000, 2))
     targets = chance.random(20_000) < logistic.sigmoid(inputs @ [2, -1] + 0.5)
     assert logistic.fit_dense(inputs, targets, penalty=0.1) == pytest.approx([2, -1, 0.5], abs=0.08)
+
+
+def test_junk_with_a_wide_vocabulary_is_caught(spark):
+    chance = random.Random(0)
+
+    def text(number):
+        stem, variety = ("junk", 1000) if number % 2 else ("fine", 10**6)
+        return " ".join([prose(number, 30), *(f"{stem}{chance.randrange(variety):06d}" for _ in range(8))])
+
+    docs = documents(spark, [(n, text(n)) for n in range(10_000)])
+    model = quality.co_train(docs, frame(spark, "doc_id bigint, quality int", [(n, 1 - n % 2) for n in range(8000)]))
+    kept = np.array([flag for _, flag in tuples(model.score(docs.where("doc_id >= 8000")), "doc_id", "kept")])
+    assert kept[1::2].mean() < 0.01 and kept[0::2].mean() > 0.99
+    assert (model.judges["quality"].views["content"].weights < -0.1).sum() >= 1000
+
+
+def test_the_sparse_fit_scores_as_a_plain_dense_one_does():
+    chance = np.random.default_rng(0)
+    dense = chance.random((1500, 400)) < 0.05
+    labels = chance.random(1500) < logistic.sigmoid(dense[:, :40] @ chance.normal(0, 3, 40))
+    inputs = logistic.Incidence.of(np.nonzero(dense)[1], arrays.bounds_of(dense.sum(axis=1)), np.arange(400))
+    training = np.arange(1500) < 1000
+    penalties = logistic.penalties_of(inputs, labels, training)
+    plain = logistic.fit_dense(dense[training].astype(float), labels[training], penalties[:-1])
+    scores = logistic.sigmoid(inputs.times(logistic.fit_sparse(inputs, labels, training, penalties)))
+    assert scores == pytest.approx(logistic.sigmoid(dense @ plain[:-1] + plain[-1]), abs=0.02)
+
+
+def test_the_query_scores_every_document_and_agrees_with_the_labels(spark):
+    kept = dict(tuples(queries.quality_scores(spark, data_dir("sf0.01")), "doc_id", "kept"))
+    assert kept.keys() == given("documents").keys()
+    good, toxic = given("labels", column="quality"), given("labels", column="toxic")
+    assert np.mean([kept[doc_id] == (good[doc_id] and not toxic[doc_id]) for doc_id in good]) > 0.95
