@@ -1,23 +1,22 @@
 """Finding the documents that leak benchmark items, word for word or paraphrased.
 
-1. All passages of the corpus and the benchmark become TF-IDF rows over the benchmark's terms, and
-   a randomised SVD gives their latent space.
-2. Every overlapping passage of the corpus is projected into that space and compared with the
-   benchmark's passages by cosine. A short quote hardly moves a cosine, so every run of words as
-   long as a quote is also looked up among the benchmark's.
-3. Around each candidate, the item's words are sought as a longest common subsequence, and its
-   answer as a phrase.
-
-The corpus is scanned three times per block of the benchmark, and never shuffled.
+1. All passages of the corpus become TF-IDF rows, and a randomised SVD gives their latent space (`latent`).
+2. The benchmark's passages are folded into that space, and every overlapping passage of the corpus is
+   searched among them by cosine (`probes`). A short quote hardly moves a cosine, so every run of
+   words as long as a quote is looked up as well.
+3. Around each candidate, the item's words are sought as longest common subsequences, and its answer
+   as a phrase (`leak_rule`).
+
+The corpus is scanned twice, and once more for each block of the benchmark. It is never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,46 +27,40 @@ from pyspark.sql.types import StructType
 
 from newsloom.llm import arrays, latent
 from newsloom.llm.inputs import clean_text, texts_by_id
-from newsloom.llm.latent import Passages, Weighting, words_of
+from newsloom.llm.latent import SLICE_BYTES, LatentSpace, Passages, terms_of, words_of
+from newsloom.llm.leak_rule import Item, LeakRule
+from newsloom.llm.probes import ProbeIndex
+from newsloom.llm.segments import once_per_worker
 from newsloom.llm.words import Words
 from newsloom.operators.ordering import first_per_group
 from newsloom.sources.scratch import materialize
 from newsloom.sources.tables import empty
 
-LEAKS = "doc_id bigint, item_id bigint, start bigint, cosine double, overlap double, has_answer boolean"
-
-# In the SVD the benchmark weighs this many times the corpus. Else its rare words, which are what
-# gives a leak away, would be the first thing that the truncation drops.
-_BENCHMARK_WEIGHT = 4
-
-# Few enough passages for their latent vectors to stay in the processor's cache.
-_SLICE_BYTES = 256 << 10
+LEAKS = (
+    "doc_id bigint, item_id bigint, start bigint, found_by string, cosine double, "
+    "overlap double, weighted_overlap double, has_answer boolean"
+)
 
 
 @dataclass(frozen=True)
-class Settings:
-    """How leaks are sought.
-
-    The overlap is the share of an item's words that a stretch of twice its length has in order. A
-    document leaks the item if a passage reaches `min_cosine` and the overlap there is at least
-    `min_overlap`, or at least `min_overlap_with_answer` with the answer close by. Whatever the cosine,
-    it also does if it quotes `min_quote` words of the item in a row. The benchmark is taken in blocks of
-    about `benchmark_block_bytes`, which bounds what is sent to the executors.
+class Settings(LeakRule):
+    """How leaks are sought: `LeakRule` is applied wherever a passage reaches `min_cosine`, or a quote begins.
+
+    The benchmark is taken in blocks of about `benchmark_block_bytes`, which bounds what is sent to the
+    executors. The space is the corpus's own, so neither the blocks nor other items change an item's leaks.
     """
 
     passage_words: int = 32
     rank: int = 128
     power_iterations: int = 0
     min_cosine: float = 0.3
-    min_overlap: float = 0.65
-    min_overlap_with_answer: float = 0.4
-    min_quote: int = 13
-    benchmark_block_bytes: int = 2 << 20
+    benchmark_block_bytes: int = 8 << 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """List each document and item that it leaks, with the best evidence; `start` counts words from 0. See `LEAKS`.
 
+    `found_by` is `cosine`, or `quote` if only the lookup of quotes led there, and then the cosine is null.
     `benchmark` has item_id, text and optionally answer. Where there is no answer, the item's closing
     words serve as one, as in a completion task. Case and punctuation are ignored. Items and documents
     without words match nothing. Items that share an id, or have none, are reported together. Documents
@@ -77,184 +70,90 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 
 
 def screen(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Sum `find_leaks` up for every document: doc_id, contaminated, item_ids (sorted) and the greatest overlap."""
+    """Sum `find_leaks` up for every document: doc_id, contaminated, item_ids (sorted) and the greatest overlap.
+
+    `found_by` is `quote` if the cosine search found none of the document's leaks, and null if it has none.
+    """
     texts = texts_by_id(docs)
-    per_document = _leaks(texts, benchmark, settings).groupBy("doc_id")
-    leaks = per_document.agg(F.expr("sort_array(collect_list(item_id)) AS items"), F.expr("max(overlap) AS overlap"))
+    summary = ["sort_array(collect_list(item_id)) AS items", "max(overlap) AS overlap", "min(found_by) AS found_by"]
+    leaks = _leaks(texts, benchmark, settings).groupBy("doc_id").agg(*map(F.expr, summary))
     judged = texts.select("doc_id").join(leaks, "doc_id", "left")
     return judged.selectExpr(
-        "doc_id", "overlap IS NOT NULL AS contaminated", "coalesce(items, array()) AS item_ids", "overlap"
+        "doc_id", "overlap IS NOT NULL AS contaminated", "coalesce(items, array()) AS item_ids", "overlap", "found_by"
     )
 
 
-def common_subsequence(item: Sequence[int], stretch: Sequence[int]) -> int:
-    """Measure the longest common subsequence, with one bit per word of the item (Hyyrö, 2004)."""
-    places: dict[int, int] = {}
-    for place, word in enumerate(item):
-        places[word] = places.get(word, 0) | 1 << place
-    unmatched = everything = (1 << len(item)) - 1
-    for mask in filter(None, map(places.get, stretch)):
-        matches = unmatched & mask
-        unmatched = (unmatched + matches | unmatched - matches) & everything
-    return len(item) - unmatched.bit_count()
-
-
 def _leaks(texts: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
-    spark = texts.sparkSession
     answer = clean_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(F.col("item_id").cast("bigint"), clean_text().alias("text"), answer.alias("answer"))
     items = materialize(items.distinct())
-    blocks = math.ceil(items.bytes / settings.benchmark_block_bytes)
-    frequencies, passages = latent.passage_frequencies(texts, settings.passage_words)
+    space = items.rows and latent.fit_space(texts, settings.passage_words, settings.rank, settings.power_iterations)
+    blocks = math.ceil(items.bytes / settings.benchmark_block_bytes) if space else 0
 
-    found = [empty(spark, LEAKS)]
+    found = [empty(texts.sparkSession, LEAKS)]
     for block in range(blocks):
         chosen = items.frame.where(f"pmod(xxhash64(item_id, text, answer), {blocks}) = {block}").toArrow()
-        chosen = chosen.sort_by([(name, "ascending") for name in chosen.column_names])
-        if len(words_of(chosen["text"]).hashes):
-            found.append(_search(texts, _Index.build(chosen, texts, frequencies, passages, settings)))
-    strongest = [F.desc(name) for name in ("overlap", "has_answer", "cosine", "start")]
+        if len(chosen):
+            found.append(_search(texts, chosen, space, settings))
+    strongest = [F.desc("overlap"), F.desc("weighted_overlap"), F.desc("has_answer"), "found_by", "start"]
     return first_per_group(reduce(DataFrame.union, found), ["doc_id", "item_id"], strongest)
 
 
-def _search(texts: DataFrame, index: _Index) -> DataFrame:
+def _search(texts: DataFrame, items: pa.Table, space: LatentSpace, settings: Settings) -> DataFrame:
     """Run one block's search to its end, so that only one index is alive at a time."""
     schema = to_arrow_schema(StructType.fromDDL(LEAKS))
+    searcher = once_per_worker(
+        texts.sparkSession, (items, vars(space)), lambda sent: Searcher.of(sent[0], LatentSpace(**sent[1]), settings)
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in arrays.slices(batches, _SLICE_BYTES):
-            leaks = index.leaks(part["doc_id"].to_numpy(), words_of(part["text"]))
+        for part in arrays.slices(batches, SLICE_BYTES):
+            leaks = searcher().leaks(part["doc_id"].to_numpy(), words_of(part["text"]))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, leak)) for leak in leaks], schema)
 
     return materialize(texts.mapInArrow(search, LEAKS)).frame
 
 
 @dataclass(frozen=True)
-class _Quotes:
-    """The sorted fingerprints of all runs of `length` words in some items, and the probes in which each begins."""
-
-    length: int
-    fingerprints: np.ndarray
-    probes: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, items: Passages, length: int) -> _Quotes:
-        fingerprints, probes = _fingerprinted_runs(items, length)
-        known, counts = arrays.distinct(fingerprints)
-        return cls(length, known, probes[np.argsort(fingerprints)], arrays.bounds_of(counts))
-
-    def find(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
-        """List each passage in which a quote begins, with all the probes that it quotes."""
-        if not len(self.fingerprints):
-            return
-        fingerprints, owners = _fingerprinted_runs(passages, self.length)
-        places = np.searchsorted(self.fingerprints, fingerprints)
-        quoted = self.fingerprints.take(places, mode="clip") == fingerprints
-        places, owners = places[quoted], owners[quoted]
-        for first, end in pairwise([*arrays.run_starts(owners), len(owners)]):
-            runs = np.unique(places[first:end])
-            entries = arrays.ranges(self.bounds[runs], self.bounds[runs + 1] - self.bounds[runs])
-            yield owners[first], np.unique(self.probes[entries])
-
-
-@dataclass(frozen=True)
-class _Index:
-    """One block of the benchmark in the latent space."""
+class Searcher:
+    """One block of the benchmark, ready to be sought in the documents of a task."""
 
     settings: Settings
     item_ids: list[int | None]
-    passages: Passages
     answers: Words
-    weighting: Weighting
-    basis: np.ndarray
-    probes: np.ndarray
-    lengths: np.ndarray
-    quotes: _Quotes
+    index: ProbeIndex
 
     @classmethod
-    def build(
-        cls, items: pa.Table, texts: DataFrame, frequencies: np.ndarray, corpus_passages: int, settings: Settings
-    ) -> _Index:
-        width = settings.passage_words
-        passages = Passages.of(words_of(items["text"]), 2 * width, 2 * width)
-        weighting = Weighting.of(frequencies, corpus_passages, passages)
-        own, lengths = weighting.rows(passages)
-        weight = _BENCHMARK_WEIGHT * max(corpus_passages, 1) / len(lengths)
-
-        def gram_times(dense: np.ndarray) -> np.ndarray:
-            def add(total: np.ndarray, part: pa.Array) -> None:
-                rows, _ = weighting.rows(Passages.of(words_of(part), width, width))
-                total += rows.transposed() @ (rows @ dense)
-
-            return latent.corpus_sum(texts, dense.shape, add) + weight * (own.transposed() @ (own @ dense))
-
-        basis, _ = latent.randomized_svd(gram_times, weighting.width, settings.rank, settings.power_iterations)
-        # Dividing by what the truncation leaves of a vector makes its product with a passage estimate their cosine.
-        vectors = own @ basis
-        probes = vectors / np.maximum((vectors**2).sum(axis=1, keepdims=True), 1e-12)
-        answers, quotes = words_of(items["answer"]), _Quotes.of(passages, settings.min_quote)
-        return cls(settings, items["item_id"].to_pylist(), passages, answers, weighting, basis, probes, lengths, quotes)
+    def of(cls, items: pa.Table, space: LatentSpace, settings: Settings) -> Searcher:
+        """Index a table of item_id, text and answer."""
+        probes = Passages.of(words_of(items["text"]), 2 * settings.passage_words, 2 * settings.passage_words)
+        index = ProbeIndex.of(probes, space, settings.min_quote)
+        return cls(settings, items["item_id"].to_pylist(), words_of(items["answer"]), index)
 
     def leaks(self, doc_ids: np.ndarray, words: Words) -> list[tuple]:
-        """Search some documents, and return the best evidence for each one and each item that it leaks."""
+        """Search some documents, and return a row of `LEAKS` for each one and each item that it leaks."""
         passages = Passages.of(words, self.settings.passage_words, max(self.settings.passage_words // 2, 1))
-        best: dict[tuple[int, int | None], tuple[float, bool, float, int]] = {}
-        for passage, probe, cosine in self._candidates(passages):
-            text, item = passages.owner[passage], self.passages.owner[probe]
+        quoted = ((passage, probe, None) for passage, probe in self.index.quoted(passages))
+        probes, first, best = self.index.probes, {}, {}
+        for passage, probe, cosine in chain(self.index.similar(passages, self.settings.min_cosine), quoted):
+            text, item = passages.owner[passage], probes.owner[probe]
             key = int(doc_ids[text]), self.item_ids[item]
-            if key in best and best[key][0] == 1:
+            if key in best and best[key][0].overlap == 1:
                 continue
             start = int(passages.starts[passage] - words.bounds[text])
-            item_start = start - int(self.passages.starts[probe] - self.passages.words.bounds[item])
-            if evidence := self._check(item, _hashes(words, text), item_start):
-                best[key] = max(best.get(key, ()), (*evidence, min(float(cosine), 1.0), start))
-        return [(*key, start, cosine, overlap, answered) for key, (overlap, answered, cosine, start) in best.items()]
-
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """Pair passages with the benchmark's where the cosine is high, or where they share a quote.
-
-        A short or plain item cannot reach a high cosine with a passage around it, so it is enough
-        to come close to what a passage would give that holds all of the item.
-        """
-        rows, lengths = self.weighting.rows(passages)
-        vectors = rows @ self.basis
-        for first in range(0, len(self.probes), 1024):
-            probes, own_lengths = self.probes[first : first + 1024], self.lengths[first : first + 1024]
-            for top in range(0, len(vectors), 4096):
-                cosines = vectors[top : top + 4096] @ probes.T
-                least = np.minimum(self.settings.min_cosine, 0.8 * own_lengths.min() / lengths[top : top + 4096])
-                near = np.flatnonzero(cosines.max(axis=1) >= least)
-                needed = np.minimum(self.settings.min_cosine, 0.8 * own_lengths / lengths[top + near, None])
-                row, probe = np.nonzero(cosines[near] >= needed)
-                yield from zip(top + near[row], first + probe, cosines[near[row], probe])
-        for passage, quoted in self.quotes.find(passages):
-            yield from ((passage, probe, self.probes[probe] @ vectors[passage]) for probe in quoted)
-
-    def _check(self, item: int, document: np.ndarray, start: int) -> tuple[float, bool] | None:
-        """Return the overlap and whether the answer is there, if they prove a leak somewhere near word `start`."""
-        wanted = _hashes(self.passages.words, item).tolist()
-        answer = _hashes(self.answers, item).tolist() or wanted[-max(4, len(wanted) // 5) :]
-        span, step = 2 * len(wanted), max(len(wanted) // 2, 1)
-        region = document[max(start - span, 0) : max(start, 0) + self.settings.passage_words + span].tolist()
-        quote = self.settings.min_quote
-        if common_subsequence(wanted, region) < min(self.settings.min_overlap_with_answer * len(wanted), quote):
-            return None
-        stretches = (region[at : at + span] for at in range(0, max(len(region) - span, 0) + step, step))
-        overlap = max(common_subsequence(wanted, stretch) for stretch in stretches) / len(wanted)
-        answered = tuple(answer) in _runs(region, len(answer))
-        needed = self.settings.min_overlap_with_answer if answered else self.settings.min_overlap
-        return (overlap, answered) if overlap >= needed or _runs(wanted, quote) & _runs(region, quote) else None
-
-
-def _fingerprinted_runs(passages: Passages, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of `length` words of a text, and give the last passage that holds its first word."""
-    starts = passages.words.window_starts(length)
-    return passages.words.fingerprints(starts, length), np.searchsorted(passages.starts, starts, "right") - 1
-
-
-def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
-    return set(zip(*(words[start:] for start in range(length))))
+            item_start = max(start - int(probes.starts[probe] - probes.words.bounds[item]), 0)
+            wanted = self._item(item)
+            span = 2 * len(wanted.words)
+            region = _hashes(words, text)[max(item_start - span, 0) : item_start + passages.sizes[passage] + span]
+            if evidence := self.settings.judge(wanted, region.tolist(), self.index.space.passages):
+                first.setdefault(key, ("quote" if cosine is None else "cosine", cosine))
+                best[key] = max(best.get(key, ()), (evidence, start))
+        return [(*key, start, *first[key], *evidence) for key, (evidence, start) in best.items()]
+
+    def _item(self, number: int) -> Item:
+        hashes = _hashes(self.index.probes.words, number)
+        weights = self.index.space.idf[terms_of(hashes)]
+        return Item(hashes.tolist(), weights.tolist(), _hashes(self.answers, number).tolist())
 
 
 def _hashes(words: Words, text: int) -> np.ndarray:

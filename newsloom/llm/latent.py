@@ -1,4 +1,9 @@
-"""Latent semantic analysis of passages: TF-IDF rows, and a randomised SVD that Spark sums over the corpus."""
+"""Latent semantic analysis of passages: TF-IDF rows, and a randomised SVD that Spark sums over the corpus.
+
+The rows are first sketched into few columns by a sparse random projection (Papadimitriou et al.,
+1998). That bounds the basis whatever the vocabulary, and spreads each rare term over all directions,
+where a plain truncation would drop it altogether.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from newsloom.llm import arrays
-from newsloom.llm.words import ALPHANUMERIC, Words
+from newsloom.llm.words import ALPHANUMERIC, Words, mix
 from newsloom.operators.joins import shuffle_partitions
 
 # Words are hashed into this many terms, which bounds the idf table. A collision only blurs a weight.
 TERM_BITS = 20
 TERMS = 1 << TERM_BITS
 
+# Few enough passages for their latent vectors to stay in the processor's cache.
+SLICE_BYTES = 256 << 10
+
+_COLUMNS_PER_DIRECTION = 3
 _STRIPES = 64
 _OVERSAMPLING = 8
 
@@ -27,6 +36,11 @@ def words_of(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
+def terms_of(hashes: np.ndarray) -> np.ndarray:
+    """Number the terms of some words."""
+    return (hashes >> (64 - TERM_BITS)).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Passages:
     """Stretches of words: the text that each is from, its first word and its number of words."""
@@ -45,9 +59,13 @@ class Passages:
         starts = np.minimum(words.bounds[owner] + stride * arrays.ranges(0, counts), words.bounds[owner + 1] - sizes)
         return cls(words, owner, starts, sizes)
 
+    def holding(self, places: np.ndarray) -> np.ndarray:
+        """Find the last passage that holds each of some words."""
+        return np.searchsorted(self.starts, places, "right") - 1
+
     def terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List (passage, term, occurrences), in that order."""
-        terms = (self.words.hashes >> (64 - TERM_BITS)).view(np.int64)[arrays.ranges(self.starts, self.sizes)]
+        terms = terms_of(self.words.hashes)[arrays.ranges(self.starts, self.sizes)]
         cells, counts = arrays.distinct(np.repeat(np.arange(len(self.sizes)) << TERM_BITS, self.sizes) | terms)
         return cells >> TERM_BITS, cells & (TERMS - 1), counts
 
@@ -61,56 +79,62 @@ class Sparse:
     values: np.ndarray
     shape: tuple[int, int]
 
-    def transposed(self) -> Sparse:
-        """Swap rows and columns."""
-        order = np.argsort(self.columns.astype(np.min_scalar_type(self.shape[1])), kind="stable")
-        return Sparse(self.columns[order], self.rows[order], self.values[order], self.shape[::-1])
+    def sketched(self, width: int) -> np.ndarray:
+        """Add each cell, with hashed signs, to four hashed columns of a dense matrix. Products hold on average."""
+        lots = mix(self.columns.view(np.uint64) + 1).view(np.uint16).reshape(-1, 4)
+        cells = (self.rows * width)[:, None] + (lots >> 1) % np.uint16(width)
+        signed = self.values[:, None] * (np.float32(0.5) - (lots & 1))
+        return np.bincount(cells.ravel(), signed.ravel(), self.shape[0] * width).astype(np.float32).reshape(-1, width)
 
-    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        """Multiply, taking all rows with the same number of cells as one stack of small products."""
-        sizes = np.bincount(self.rows, minlength=self.shape[0])
-        starts = arrays.bounds_of(sizes)
-        product = np.zeros((self.shape[0], dense.shape[1]), np.float32)
-        for size in np.unique(sizes[sizes > 0]):
-            rows = np.flatnonzero(sizes == size)
-            cells = starts[rows, None] + np.arange(size)
-            product[rows] = (self.values[cells][:, None] @ dense.take(self.columns[cells], axis=0))[:, 0]
-        return product
+    def products(self, own_rows: np.ndarray, other: Sparse, other_rows: np.ndarray) -> np.ndarray:
+        """Multiply some rows exactly, each with one row of another matrix."""
+        starts = np.searchsorted(other.rows, other_rows)
+        sizes = np.searchsorted(other.rows, other_rows, "right") - starts
+        pair, theirs = np.repeat(np.arange(len(sizes)), sizes), arrays.ranges(starts, sizes)
+        cells, wanted = self.rows * self.shape[1] + self.columns, own_rows[pair] * self.shape[1] + other.columns[theirs]
+        ours = np.searchsorted(cells, wanted).clip(max=len(cells) - 1)
+        return np.bincount(pair, (cells[ours] == wanted) * self.values[ours] * other.values[theirs], len(sizes))
 
 
 @dataclass(frozen=True)
-class Weighting:
-    """TF-IDF with the matrix column of each term, or -1 for terms that only count towards a passage's length."""
+class LatentSpace:
+    """What a corpus of so many `passages` teaches: the weight of each term, and the leading directions."""
 
+    passages: int
     idf: np.ndarray
-    column_of: np.ndarray
-    width: int
+    basis: np.ndarray
 
-    @classmethod
-    def of(cls, frequencies: np.ndarray, passages: int, queries: Passages) -> Weighting:
-        """Derive smoothed weights from the number of passages that hold each term, with columns for the queries' terms.
-
-        The lightest terms of a query, up to a tenth of its squared length, ask for no column. They
-        are its stop words, which would fill most cells and hardly move a cosine.
-        """
-        idf = (np.log((1 + passages) / (1 + frequencies)) + 1).astype(np.float32)
-        full, _ = cls(idf, np.arange(TERMS), TERMS).rows(queries)
-        lightest_first = np.lexsort((full.values, full.rows))
-        so_far = np.cumsum(full.values[lightest_first].astype(float) ** 2) - full.rows
-        vocabulary = np.unique(full.columns[lightest_first][so_far > 0.1])
-        column_of = np.full(TERMS, -1, np.int32)
-        column_of[vocabulary] = np.arange(len(vocabulary))
-        return cls(idf, column_of, len(vocabulary))
-
-    def rows(self, passages: Passages) -> tuple[Sparse, np.ndarray]:
-        """Return the passages' vectors, scaled to unit length over all their terms, and the lengths that they had."""
-        rows, terms, counts = passages.terms()
-        weights = self.idf.take(terms) * (1 + np.log(counts, dtype=np.float32))
-        lengths = np.sqrt(np.bincount(rows, weights**2, len(passages.sizes))).astype(np.float32)
-        columns = self.column_of.take(terms)
-        kept = np.flatnonzero(columns >= 0)
-        matrix = Sparse(rows[kept], columns[kept], weights[kept] / lengths[rows[kept]], (len(lengths), self.width))
-        return matrix, lengths
+    def project(self, rows: Sparse) -> np.ndarray:
+        """Fold TF-IDF rows into the space, as unit vectors."""
+        vectors = rows.sketched(len(self.basis)) @ self.basis
+        return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + 1e-20)[:, None]
+
+
+def fit_space(texts: DataFrame, width: int, rank: int, power_iterations: int = 0) -> LatentSpace | None:
+    """Learn the space from all passages of `width` words, or return None if there are none."""
+    frequencies, passages = passage_frequencies(texts, width)
+    if not passages:
+        return None
+    idf = (np.log((1 + passages) / (1 + frequencies)) + 1).astype(np.float32)
+
+    def gram_times(dense: np.ndarray) -> np.ndarray:
+        def add(total: np.ndarray, part: pa.Array) -> None:
+            rows = tfidf_rows(Passages.of(words_of(part), width, width), idf)[0].sketched(len(dense))
+            total += rows.T @ (rows @ dense)
+
+        return corpus_sum(texts, dense.shape, add)
+
+    basis, strengths = randomized_svd(gram_times, _COLUMNS_PER_DIRECTION * rank, rank, power_iterations)
+    # The strongest directions are languages and boilerplate. Undamped, they would make all passages alike.
+    return LatentSpace(passages, idf, (basis * np.minimum(np.median(strengths) / strengths, 1)).astype(np.float32))
+
+
+def tfidf_rows(passages: Passages, idf: np.ndarray) -> tuple[Sparse, np.ndarray]:
+    """Return the passages' vectors, scaled to unit length, and the lengths that they had."""
+    rows, terms, counts = passages.terms()
+    weights = idf.take(terms) * (1 + np.log(counts, dtype=np.float32))
+    lengths = np.sqrt(np.bincount(rows, weights**2, len(passages.sizes))).astype(np.float32)
+    return Sparse(rows, terms, weights / lengths[rows], (len(lengths), TERMS)), lengths
 
 
 def passage_frequencies(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
@@ -149,7 +173,7 @@ def corpus_sum(texts: DataFrame, shape: tuple[int, ...], add: Callable[[np.ndarr
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for part in arrays.slices(batches):
+        for part in arrays.slices(batches, SLICE_BYTES):
             add(total, part["text"])
         if total.any():
             stripes = [stripe.tobytes() for stripe in np.array_split(total.astype(np.float32).ravel(), _STRIPES)]

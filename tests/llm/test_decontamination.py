@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from newsloom.llm import decontamination, latent, queries
-from tests.llm.corpus import documents, edited, prose, with_odd_rows
+from newsloom.llm.decontamination import Searcher, Settings
+from newsloom.llm.inputs import texts_by_id
+from newsloom.llm.leak_rule import alignment
+from tests.llm.corpus import documents, edited, given, prose, with_odd_rows
 from tests.support import data_dir, frame, tuples
 
 ITEMS = "item_id bigint, text string, answer string"
@@ -45,7 +50,7 @@ def test_paraphrases_are_found_in_a_benchmark_far_larger_than_the_rank(spark):
     items = {n: prose(10_000 + n, chance.choice([12, 20, 40, 60, 150])) for n in range(1200)}
     reworded = {n: edited(items[n], range(1, len(items[n].split()), 4), n) for n in range(300)}
     texts = {n: buried(reworded.get(n, ""), n + 1, chance.randrange(90)) for n in range(600)}
-    settings = decontamination.Settings(benchmark_block_bytes=300_000)
+    settings = Settings(benchmark_block_bytes=300_000)
     leaks = decontamination.find_leaks(documents(spark, texts.items()), frame(spark, ITEMS, items.items()), settings)
     found = tuples(leaks, "doc_id", "item_id")
     assert all(doc_id == item_id < 300 for doc_id, item_id in found)
@@ -74,7 +79,7 @@ def test_a_quote_counts_at_any_place_and_for_every_item_that_has_it(spark, lengt
     items = {1: f"{quote} {prose(2, 140)}", 2: f"{prose(3, 140)} {quote}", 3: f"{prose(4, 61)} {quote} {prose(5, 90)}"}
     texts = {n: buried(quote, 100 + n, before=n) for n in range(34)} | {40: quote, 41: f"{prose(6, 99)} {quote}"}
     texts |= {50: " ".join(words[:3]), 51: " ".join(words[3:]), 52: ""}
-    docs, settings = documents(spark, texts.items()).coalesce(1), decontamination.Settings(min_quote=length)
+    docs, settings = documents(spark, texts.items()).coalesce(1), Settings(min_quote=length)
     leaks = decontamination.find_leaks(docs, frame(spark, ITEMS, items.items()), settings)
     assert tuples(leaks, "doc_id", "item_id") == [(doc_id, n) for doc_id in texts if doc_id < 50 for n in items]
 
@@ -98,12 +103,12 @@ def test_a_loose_paraphrase_counts_only_with_the_answer_and_odd_rows_do_no_harm(
     clean = (False, [], None)
     verdicts = [(True, [1], 0.5), clean, clean, (True, [1], 1.0), (True, [], 1.0), clean, clean, clean]
     verdicts.append((True, [1], 0.5))
-    assert tuples(screened) == [(doc_id, *verdict) for doc_id, verdict in zip(texts, verdicts)]
+    assert tuples(screened.drop("found_by")) == [(doc_id, *verdict) for doc_id, verdict in zip(texts, verdicts)]
 
 
 def test_either_table_may_be_empty(spark):
     no_items, one_item = frame(spark, ITEMS, []), frame(spark, ITEMS, [(1, "a b c")])
-    assert tuples(decontamination.screen(documents(spark, [(1, "a b c")]), no_items)) == [(1, False, [], None)]
+    assert tuples(decontamination.screen(documents(spark, [(1, "a b c")]), no_items)) == [(1, False, [], None, None)]
     assert tuples(decontamination.screen(documents(spark, []), one_item)) == []
 
 
@@ -116,15 +121,110 @@ def test_the_common_subsequence_equals_the_textbook_table():
             above, row = row, [0]
             for place, candidate in enumerate(other):
                 row.append(above[place] + 1 if word == candidate else max(row[-1], above[place + 1]))
-        assert decontamination.common_subsequence(one, other) == row[-1]
+        pairs = alignment(one, other)
+        assert len(pairs) == row[-1] and all(one[own] == other[theirs] for own, theirs in pairs)
+        assert all(list(side) == sorted(set(side)) for side in zip(*pairs))
 
 
 def test_the_randomised_svd_of_a_sparse_matrix_equals_the_exact_one():
     chance = np.random.default_rng(0)
     dense = (chance.random((300, 80)) < 0.2) * chance.random((300, 80)) * 0.8 ** np.arange(80)
-    rows, columns = np.nonzero(dense)
-    matrix = latent.Sparse(rows, columns, dense[rows, columns].astype(np.float32), dense.shape)
-    vectors, values = latent.randomized_svd(lambda x: matrix.transposed() @ (matrix @ x), 80, 5, power_iterations=1)
+    vectors, values = latent.randomized_svd(lambda x: dense.T @ (dense @ x), 80, 5, power_iterations=1)
     _, exact_values, exact_vectors = np.linalg.svd(dense)
     assert values == pytest.approx(exact_values[:5], rel=1e-3)
     assert np.abs(exact_vectors[:5] @ vectors) == pytest.approx(np.eye(5), abs=1e-2)
+
+
+def test_few_or_common_words_prove_nothing_and_clauses_may_change_places(spark):
+    cause = "because the northern glaciers melted faster than any survey had predicted during that unusually warm decade"
+    effect = "the coastal villages moved their harbours inland and rebuilt every warehouse on tall concrete pillars"
+    river = "Which long river flows slowly through the old capital city of"
+    items = [(1, "Yes", None), (2, "What is the capital of France", "Paris"), (3, f"{cause}, {effect}", None)]
+    items += [(4, f"{river} Hungary", "Danube"), (5, "ba de ki", None)]
+    passages = {
+        1: "yes we can",
+        2: "What is the capital of Peru? Nobody knew.",
+        3: "What is the capital of France?",
+        4: "What's the capital of France? Paris, of course.",
+        5: f"{effect.replace('moved', 'shifted').replace('tall', 'high')} {cause.replace('because', 'since')}",
+        6: f"{river} Poland? The Vistula.",
+        7: "ba de ki",
+    }
+    texts = {n: buried(passages.get(n, ""), n) for n in range(1, 100)}
+    leaks = decontamination.find_leaks(documents(spark, texts.items()), frame(spark, ITEMS, items))
+    assert tuples(leaks, "doc_id", "item_id", "found_by") == [(3, 2, "cosine"), (4, 2, "cosine"), (5, 3, "cosine")]
+
+
+def reworded(words, chance):
+    """Replace, drop and add words, up to well beyond what the rule allows, and often swap two clauses."""
+    rate, result = chance.uniform(0.1, 0.4), []
+    for word in words:
+        result += chance.choice([[f"x{word}"], [], [f"x{word}", "also"]]) if chance.random() < rate else [word]
+    cut = chance.choice([0, len(result) // 2])
+    return " ".join(result[cut:] + result[:cut])
+
+
+@pytest.fixture(scope="module")
+def large_suite(spark):
+    """Cut 20,000 items from some of the given documents, and reword 300 of them into others."""
+    chance = random.Random(0)
+    texts = [re.findall(r"[^\W_]+", text.lower()) for text in given("documents", size="sf0.1").values()]
+    texts = [words for words in texts if len(set(words)) > max(60, len(words) / 4)]
+    cuts = (text[at : at + chance.choice([12, 20, 40, 60])] for text in texts[800:] for at in range(0, len(text), 60))
+    items = [words for words in cuts if len(words) >= 12][:20_000]
+    planted = [reworded(items[n], chance) * (n < 300) for n in range(800)]
+    docs = [" ".join([*words[:45], item, *words[45:200]]) for words, item in zip(texts, planted)]
+    space = latent.fit_space(texts_by_id(documents(spark, enumerate(docs))), Settings.passage_words, Settings.rank)
+    table = pa.table({"item_id": range(20_000), "text": list(map(" ".join, items)), "answer": [""] * 20_000})
+    return docs, table, space
+
+
+def leaks_by_the_rule(item, text, idf):
+    """Try every stretch with the textbook table, whose cells hold the places of a longest subsequence."""
+
+    def longest(own, theirs):
+        row = [()] * (len(theirs) + 1)
+        for place in own:
+            above, row = row, [()]
+            for n, other in enumerate(theirs):
+                is_equal = item[place] == text[other]
+                row.append((*above[n], (place, other)) if is_equal else max(above[n + 1], row[-1], key=len))
+        return dict(row[-1])
+
+    def share(start):
+        own, theirs = list(range(len(item))), [n for n in range(start, start + 2 * len(item)) if n in shared]
+        for clause in range(3):
+            if len(pairs := longest(own, theirs)) >= (4 if clause else 0):
+                own, theirs = [n for n in own if n not in pairs], [n for n in theirs if n not in pairs.values()]
+        return 1 - math.fsum(idf[own]) / math.fsum(idf)
+
+    shared = {n for n, word in enumerate(text) if word in item}
+    is_answered = f" {' '.join(item[-max(4, len(item) // 5) :])} " in f" {' '.join(text)} "
+    return len(shared) >= 8 and any(share(start) >= (0.4 if is_answered else 0.65) for start in sorted(shared))
+
+
+def test_the_cosine_search_alone_finds_what_brute_force_finds_among_20_000_items(large_suite):
+    docs, items, space = large_suite
+    expected = set()
+    for n, item in enumerate(items["text"][:300].to_pylist()):
+        idf = space.idf[latent.terms_of(latent.words_of(pa.array([item])).hashes)]
+        if leaks_by_the_rule(item.split(), docs[n].split(), idf):
+            expected.add(n)
+
+    def leaks(size):
+        found = Searcher.of(items[:size], space, Settings()).leaks(np.arange(800), latent.words_of(pa.array(docs)))
+        return sorted(leak[:4] for leak in found if leak[1] < 300)
+
+    among_all = leaks(20_000)
+    assert among_all == leaks(300)
+    by_cosine = {doc_id for doc_id, item_id, _, found_by in among_all if doc_id == item_id and found_by == "cosine"}
+    assert 150 < len(expected) < 290
+    assert len(by_cosine & expected) >= 0.9 * len(expected) and len(by_cosine - expected) <= 0.02 * len(expected)
+
+
+def test_hardly_any_clean_passage_is_a_candidate_among_20_000_items(large_suite):
+    docs, items, space = large_suite
+    shuffled = [" ".join(random.Random(0).sample(words := text.split(), len(words))) for text in docs[300:]]
+    passages = latent.Passages.of(latent.words_of(pa.array(shuffled)), 32, 16)
+    candidates = list(Searcher.of(items, space, Settings()).index.similar(passages, Settings.min_cosine))
+    assert len(candidates) < 0.05 * len(passages.sizes)
