@@ -134,7 +134,7 @@ class Searcher:
         """Search some documents, and return a row of `LEAKS` for each one and each item that it leaks."""
         passages = Passages.of(words, self.settings.passage_words, max(self.settings.passage_words // 2, 1))
         quoted = ((passage, probe, None) for passage, probe in self.index.quoted(passages))
-        probes, first, best = self.index.probes, {}, {}
+        probes, judged, first, best = self.index.probes, set(), {}, {}
         for passage, probe, cosine in chain(self.index.similar(passages, self.settings.min_cosine), quoted):
             text, item = passages.owner[passage], probes.owner[probe]
             key = int(doc_ids[text]), self.item_ids[item]
@@ -142,10 +142,14 @@ class Searcher:
                 continue
             start = int(passages.starts[passage] - words.bounds[text])
             item_start = max(start - int(probes.starts[probe] - probes.words.bounds[item]), 0)
-            wanted = self._item(item)
-            span = 2 * len(wanted.words)
-            region = _hashes(words, text)[max(item_start - span, 0) : item_start + passages.sizes[passage] + span]
-            if evidence := self.settings.judge(wanted, region.tolist(), self.index.space.passages):
+            # Candidates that put the item's start into the same stretch of its length share one region.
+            size = max(int(probes.words.bounds[item + 1] - probes.words.bounds[item]), self.settings.passage_words)
+            stretch = item_start // size
+            if (text, item, stretch) in judged:
+                continue
+            judged.add((text, item, stretch))
+            region = _hashes(words, text)[max(stretch - 2, 0) * size : (stretch + 4) * size]
+            if evidence := self.settings.judge(self._item(item), region.tolist(), self.index.space.passages):
                 first.setdefault(key, ("quote" if cosine is None else "cosine", cosine))
                 best[key] = max(best.get(key, ()), (evidence, start))
         return [(*key, start, *first[key], *evidence) for key, (evidence, start) in best.items()]

@@ -92,8 +92,8 @@ class Sparse:
         sizes = np.searchsorted(other.rows, other_rows, "right") - starts
         pair, theirs = np.repeat(np.arange(len(sizes)), sizes), arrays.ranges(starts, sizes)
         cells, wanted = self.rows * self.shape[1] + self.columns, own_rows[pair] * self.shape[1] + other.columns[theirs]
-        ours = np.searchsorted(cells, wanted).clip(max=len(cells) - 1)
-        return np.bincount(pair, (cells[ours] == wanted) * self.values[ours] * other.values[theirs], len(sizes))
+        ours = arrays.positions_in(wanted, cells)
+        return np.bincount(pair, (ours >= 0) * self.values[ours] * other.values[theirs], len(sizes))
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 
@@ -48,16 +49,16 @@ class LeakRule:
     def judge(self, item: Item, region: list[Hashable], corpus_passages: int) -> Evidence | None:
         """Return the evidence of the best stretch of `region`, if it proves a leak."""
         present, total = set(region), sum(item.weights)
-        is_quoted = not _runs(item.words, self.min_quote).isdisjoint(_runs(region, self.min_quote))
-        at_most = sum(weight for word, weight in zip(item.words, item.weights) if word in present)
-        if at_most < self.min_overlap_with_answer * total and not is_quoted:
+        at_most = sum(compress(item.weights, map(present.__contains__, item.words)))
+        if at_most < self.min_overlap_with_answer * total and not self._is_quoted(item, region):
             return None
-        weight, count = self._best_alignment(item, region)
+        is_whole = at_most == total and _holds(region, item.words)
+        weight, count = (total, len(item.words)) if is_whole else self._best_alignment(item, region)
         answer = item.answer or item.words[-max(4, len(item.words) // 5) :]
-        evidence = Evidence(count / len(item.words), weight / total, tuple(answer) in _runs(region, len(answer)))
+        evidence = Evidence(count / len(item.words), weight / total, _holds(region, answer))
         # An idf is one more than the logarithm of how many passages it takes to meet the word.
         is_rare = weight - count >= math.log(corpus_passages) - 1e-6
-        return evidence if is_quoted or self._suffices(item, count, evidence, is_rare) else None
+        return evidence if self._suffices(item, count, evidence, is_rare) or self._is_quoted(item, region) else None
 
     def aligned(self, words: Sequence[Hashable], stretch: Sequence[Hashable]) -> list[int]:
         """List the places of the words that the stretch has: a longest common subsequence, then one of the rest."""
@@ -74,17 +75,20 @@ class LeakRule:
 
     def _best_alignment(self, item: Item, region: list[Hashable]) -> tuple[float, int]:
         """Return the weight and the number of the words that the best stretch has."""
-        size, wanted = len(item.words), set(item.words)
-        step = max(size // 2, 1)
+        size, step = len(item.words), max(len(item.words) // 2, 1)
         stretches = [region[at : at + 2 * size] for at in range(0, max(len(region) - 2 * size, 0) + step, step)]
         best = 0.0, 0
-        for stretch in sorted(stretches, key=lambda words: -len(wanted.intersection(words))):
-            places = self.aligned(item.words, stretch)
-            best = max(best, (sum(item.weights[place] for place in places), len(places)))
-            if len(places) == size:
+        bounds = [sum(compress(item.weights, map(set(words).__contains__, item.words))) for words in stretches]
+        for number in sorted(range(len(bounds)), key=bounds.__getitem__, reverse=True):
+            if bounds[number] <= best[0]:
                 break
+            places = self.aligned(item.words, stretches[number])
+            best = max(best, (sum(item.weights[place] for place in places), len(places)))
         return best
 
+    def _is_quoted(self, item: Item, region: list[Hashable]) -> bool:
+        return not set(_runs(item.words, self.min_quote)).isdisjoint(_runs(region, self.min_quote))
+
     def _suffices(self, item: Item, count: int, evidence: Evidence, is_rare: bool) -> bool:
         share, is_answered = evidence.weighted_overlap, bool(item.answer) and evidence.has_answer
         if count >= (self.min_quote if item.answer and not is_answered else self.min_words):
@@ -114,5 +118,10 @@ def alignment(item: Sequence[Hashable], stretch: Sequence[Hashable]) -> list[tup
     return pairs[::-1]
 
 
-def _runs(words: list[Hashable], length: int) -> set[tuple]:
-    return set(zip(*(words[start:] for start in range(length))))
+def _runs(words: list[Hashable], length: int) -> Iterator[tuple]:
+    return zip(*(words[start:] for start in range(length)))
+
+
+def _holds(words: list[Hashable], phrase: list[Hashable]) -> bool:
+    starts = compress(range(len(words)), map(phrase[0].__eq__, words))
+    return any(words[start : start + len(phrase)] == phrase for start in starts)
