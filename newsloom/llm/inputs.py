@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators.joins import fits_broadcast
+from newsloom.operators.joins import broadcast_limit, fits_broadcast
 from newsloom.operators.ordering import first_per_group
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import Sized, materialize
 from newsloom.sources.tables import spread_out
 
 TABLES = {
@@ -28,6 +30,13 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_out(load(spark, data_dir, "documents"), "doc_id")
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], *columns: str) -> DataFrame:
+    """Make a table of strings from one literal, which needs no Python worker."""
+    listing = "\x1e".join(dict.fromkeys("\x1f".join(map(str, row)) for row in rows))
+    entries = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(listing), "\x1e")).alias("entry"))
+    return entries.select([F.split("entry", "\x1f")[place].alias(name) for place, name in enumerate(columns)])
+
+
 def clean_text(column: str = "text") -> Column:
     """Read a text as valid UTF-8 that is never null."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -55,6 +64,18 @@ def stored_for_join(by_id: DataFrame) -> DataFrame:
     return F.broadcast(stored.frame) if fits_broadcast(stored) else stored.frame
 
 
+def narrowed_to(docs: DataFrame, wanted: Sized) -> DataFrame:
+    """Drop, where they lie, nearly all documents whose ids are not `wanted`, so that a join need not shuffle them.
+
+    The ids are hashed into a bitmap that is at most as large as a broadcast may be. More ids let more others through.
+    """
+    words = max(min(wanted.rows // 2, broadcast_limit(docs.sparkSession) // 32), 1)
+    place = [f"pmod(xxhash64(doc_id), {words}) AS _word", "shiftleft(1L, hash(doc_id)) AS _bit"]
+    bitmap = wanted.frame.selectExpr(*place).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    probed = docs.selectExpr("struct(*) AS _row", *place).join(F.broadcast(bitmap), "_word")
+    return probed.where("_bits & _bit != 0").select("_row.*")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Keep one row, with all its columns, for each id that is not among the `rejected` ones."""
     listed = stored_for_join(rejected.select(F.col("doc_id").alias("rejected_id")))

@@ -90,33 +90,30 @@ published by the Free Software Foundation, either version {version} of the Licen
 version.
 """
 
-# The canonical digests of long licences in the wording that Debian ships. `licenses.read_catalog` computes them
-# from the texts, and must do so again whenever the canonical form changes.
-WHOLE_DIGESTS = {
-    "Apache-2.0": "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
-    "Artistic-1.0-Perl": "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
-    "CC0-1.0": "2132d310533b586537ad67cc28b2334fc533ec4cf489177ae01f89954523c1de",
-    "GFDL-1.2": "14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c",
-    "GFDL-1.3": "c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4",
-    "GPL-1.0": "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926",
-    "GPL-2.0": "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367",
-    "GPL-3.0": "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
-    "LGPL-2.0": "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
-    "LGPL-2.1": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
-    "LGPL-3.0": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
-    "MPL-1.1": "b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7",
-    "MPL-2.0": "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d",
-}
-
-# The same up to "END OF TERMS AND CONDITIONS", for copies that leave out the appendix on how to apply the licence.
-TERMS_DIGESTS = {
-    "Apache-2.0": "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
-    "GPL-1.0": "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911",
-    "GPL-2.0": "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370",
-    "GPL-3.0": "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0",
-    "LGPL-2.0": "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
-    "LGPL-2.1": "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
-}
+# Long licences in the wording that Debian ships: identifier, canonical digest, opening and size. A second row is the
+# text up to "END OF TERMS AND CONDITIONS", for copies that leave out the appendix. `licenses.read_catalog` computes
+# these from the texts, and must do so again whenever the canonical form changes.
+LONG_LICENSES = [
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2", "apashelisensever", 8268),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa", "apashelisensever", 7423),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c", "theartistislisen", 4832),
+    ("CC0-1.0", "2132d310533b586537ad67cc28b2334fc533ec4cf489177ae01f89954523c1de", "sreativesommonsl", 5597),
+    ("GFDL-1.2", "14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c", "gnufreedosumenta", 16249),
+    ("GFDL-1.3", "c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4", "gnufreedosumenta", 18264),
+    ("GPL-1.0", "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926", "gnugeneralpublis", 9679),
+    ("GPL-1.0", "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911", "gnugeneralpublis", 7755),
+    ("GPL-2.0", "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367", "gnugeneralpublis", 14120),
+    ("GPL-2.0", "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370", "gnugeneralpublis", 11957),
+    ("GPL-3.0", "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6", "gnugeneralpublis", 27680),
+    ("GPL-3.0", "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0", "gnugeneralpublis", 25685),
+    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4", "gnulibrarygenera", 19897),
+    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674", "gnulibrarygenera", 18379),
+    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce", "gnulessergeneral", 20782),
+    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9", "gnulessergeneral", 19266),
+    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98", "gnulessergeneral", 5854),
+    ("MPL-1.1", "b73c5d5a9d3901e2b35f1f580d690f4c65a814695df9d38d30010d1d5c7273a7", "mosillapublislis", 18645),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d", "mosillapublislis", 11894),
+]
 
 # Families of licences: the short name, the full name and the versions.
 _VERSIONED = [
@@ -132,6 +129,9 @@ _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND
 _CC_LICENCES = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _CC_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
 
+# Further common licences, which are known by their SPDX tag alone.
+_TAGGED_ONLY = "Artistic-2.0 BSD-4-Clause BSL-1.0 CDDL-1.0 EUPL-1.2 MIT-0 OFL-1.1 PSF-2.0 Unlicense WTFPL X11".split()
+
 # How a one-line notice begins.
 _GRANTS = [
     "Licensed under",
@@ -165,14 +165,10 @@ def known_texts() -> Iterator[tuple[str, str]]:
             yield f"{short}-{version}-or-later", notice
 
     for spdx, name in [*((spdx, f"the {spdx} License") for spdx in whole), *_versioned_names()]:
-        yield spdx, f"SPDX-License-Identifier: {spdx}"
+        reaches = ("", "-only", "-or-later") if "GNU" in name else ("",)
+        yield from ((spdx + reach, f"SPDX-License-Identifier: {spdx}{reach}") for reach in reaches)
         yield from ((spdx, f"{grant} {wording}.") for grant in _GRANTS for wording in (name, spdx))
-
-
-def known_digests() -> Iterator[tuple[str, str]]:
-    """List (license, digest) for the long licences, with and without their appendix."""
-    yield from WHOLE_DIGESTS.items()
-    yield from TERMS_DIGESTS.items()
+    yield from ((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _TAGGED_ONLY)
 
 
 def _versioned_names() -> Iterator[tuple[str, str]]:

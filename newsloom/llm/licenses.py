@@ -2,22 +2,29 @@
 
 A text is reduced to what carries legal meaning, much as the SPDX matching guidelines do, hashed,
 and joined to the digests of known licences. Pages mostly state their licence in one paragraph or
-line, so each of those is looked up as an entire text as well. Nothing matches in part.
+line, so each of those is looked up as an entire text as well. So is every passage of whole lines
+that opens like a known licence and is about as long, such as a header above code. Nothing matches in part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.llm.inputs import texts_by_id
-from newsloom.llm.license_catalog import ALL_RIGHTS_RESERVED, known_digests, known_texts
+from newsloom.functions.common import let, once
+from newsloom.llm.inputs import literal_table, stored_for_join, texts_by_id
+from newsloom.llm.license_catalog import ALL_RIGHTS_RESERVED, LONG_LICENSES, known_texts
 from newsloom.operators.joins import lookup
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import Sized, materialize
+
+SCOPES = ("text", "paragraph", "passage", "line")
+
+# A passage is digested if its first canonical characters are a licence's, and its size is off by no more than
+# other spellings and the names of holders can explain.
+OPENING_SIZE = 16
+_SIZE_SLACK = 300
 
-SCOPES = ("text", "paragraph", "line")
+_CATALOG = ("license", "digest", "opening", "size")
 
 # Spellings that count as equal, as stems without spaces or hyphens, and the form that stands for both.
 EQUIVALENT_SPELLINGS = {
@@ -60,13 +67,21 @@ _TERMS_BEGIN = (
     r"|this (?:work|project|program|library|software) is "
 )
 _COPYRIGHT = rf"(?:copyright:? {{0,4}}(?:\(c\)|©|\d{{4}}|[\[<{{])|\(c\) ?\d{{4}}|©)[^\n]*?(?={_TERMS_BEGIN}|\n|\z)"
+# Without a year, only its capitals tell a statement from terms that happen to be wrapped before the word.
+_UNDATED_COPYRIGHT = r"Copyright (?=(?:by )?(?:the )?\p{Lu})(?!(?i:holder|owner|notice|licen[cs]e|law|act|treaty)s?\b)"
+_TAG = "spdx-license-identifier:"
+_IN_TAG = rf"(?<={_TAG}[^\n]{{1,200}})"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)](?= )"
 _LINE_OPENING = rf"\n{_COMMENT_MARKS}(?:{_COPYRIGHT}|{_LIST_NUMBER})"
 
 
 def canonical_lines(text: Column) -> Column:
-    """Drop case, copyright statements, list numbers, punctuation and spaces, keeping only the line breaks."""
-    text = F.concat(F.lit("\n"), F.lower(text))
+    """Drop case, copyright statements, list numbers, punctuation and spaces, keeping only the line breaks.
+
+    Each licence of an SPDX expression gets a tag and a line of its own.
+    """
+    text = F.concat(F.lit("\n"), F.lower(F.regexp_replace(text, _UNDATED_COPYRIGHT, "$0© ")))
+    text = let(text, lambda lower: F.when(lower.contains(_TAG), _one_licence_per_tag(lower)).otherwise(lower))
     for variant, usual in (("\r\n", "\n"), ("\r", "\n"), ("https:", "http:"), (" & ", " and ")):
         text = F.replace(text, F.lit(variant), F.lit(usual))
     return F.regexp_replace(F.regexp_replace(text, _LINE_OPENING, "\n"), r"[^a-z\n\p{L}\p{N}]+", "")
@@ -88,15 +103,20 @@ def canonical_digest(lines: Column) -> Column:
 
 
 def catalog_of(texts: DataFrame) -> DataFrame:
-    """Turn (license, text) rows into a catalogue of (license, digest). Blank and unnamed texts are left out."""
+    """Turn (license, text) rows into a catalogue of license, digest, and the canonical text's opening and size.
+
+    Blank and unnamed texts are left out.
+    """
     entries = texts.where("license IS NOT NULL").select("license", canonical_lines(F.col("text")).alias("lines"))
-    return entries.where(r"lines RLIKE '[^\n]'").select("license", canonical_digest(F.col("lines")).alias("digest"))
+    flat = entries.withColumn("lines", F.replace("lines", F.lit("\n"))).where("lines != ''")
+    lines = F.col("lines")
+    return flat.select("license", canonical_digest(lines), _opening(lines), F.length(lines)).toDF(*_CATALOG)
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
     """Return the catalogue of the licences and notices in `license_catalog`."""
-    short = catalog_of(_pairs(spark, known_texts()).toDF("license", "text"))
-    return short.union(_pairs(spark, known_digests()))
+    short = catalog_of(literal_table(spark, known_texts(), "license", "text"))
+    return short.union(literal_table(spark, LONG_LICENSES, *_CATALOG).withColumn("size", F.expr("int(size)")))
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -106,37 +126,80 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Find the documents that are a known licence text, or have one as an entire paragraph or line.
+    """Find the documents that are a known licence text, or have one as an entire paragraph, passage or line.
 
     Returns doc_id, text_digest (of the whole canonical text), licenses (all that were found, sorted),
-    and the main one as license with its scope: 'text', 'paragraph' or 'line'. The main one is a grant
-    rather than a reservation of rights, then of the widest scope, then first by name. Both are null
-    without a match. Blank and null texts match nothing. Rows without an id are left out, and rows that
-    share one count as one document. `catalog` has (license, digest); see `catalog_of`.
+    and the main one as license with its scope, one of `SCOPES`. The main one is the longest text, or
+    among short notices that of the widest scope and then the first by name. Both are null without a
+    match. "All rights reserved" counts only where nothing else opens like a licence, since many grants
+    begin with those words. Blank and null texts match nothing. Rows without an id are left out, and
+    rows that share one count as one document. For `catalog`, see `catalog_of`.
     """
-    catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
-    known = materialize(catalog.select("digest", "license").distinct())
+    known = materialize((builtin_catalog(docs.sparkSession) if catalog is None else catalog).distinct())
+    digests = known.bounding(known.frame.groupBy("digest", "license").agg(F.max("size").alias("size")))
+    texts = texts_by_id(docs)
+
+    units = lookup(lookup(_units(texts), digests, "digest", "left"), _openings(known), "opening", "left")
+    noted = units.where("scope = 0 OR license IS NOT NULL OR sizes IS NOT NULL")
+    noted = materialize(noted.withColumn("sizes", F.expr("if(license IS NULL, sizes, NULL)"))).frame
+    passages = lookup(_passages(texts, noted.where("sizes IS NOT NULL")), digests, "digest")
+
+    reserves = f"license <=> '{ALL_RIGHTS_RESERVED}'"
+    ranked = f"struct(-(size DIV {_SIZE_SLACK}), scope, license)"
+    by_document = noted.unionByName(passages, allowMissingColumns=True).groupBy("doc_id")
+    found = by_document.agg(
+        F.expr("max(if(scope = 0, digest, NULL)) AS text_digest"),
+        F.expr(f"sort_array(collect_set(if(license IS NULL, NULL, {ranked}))) AS found"),
+        F.expr(f"max(sizes IS NOT NULL OR (license IS NOT NULL AND NOT {reserves})) AS may_grant"),
+    ).withColumn("found", F.expr(f"filter(found, one -> NOT (may_grant AND one.{reserves}))"))
+    scope = F.get(F.lit(list(SCOPES)), F.expr("get(found, 0).scope")).alias("scope")
+    licenses = F.expr("sort_array(array_distinct(found.license)) AS licenses")
+    return found.select("doc_id", F.expr("get(found, 0).license AS license"), scope, licenses, "text_digest")
 
-    texts = texts_by_id(docs).select("doc_id", F.btrim(canonical_lines(F.col("text")), F.lit("\n")).alias("whole"))
-    paragraphs = r"filter(split(whole, '\n\n+'), part -> part != whole AND contains(part, '\n'))"
-    units = texts.selectExpr("doc_id", rf"posexplode(array(array(whole), {paragraphs}, split(whole, '\n')))")
-    units = units.selectExpr("doc_id", "pos AS scope", "explode(col) AS lines")
-    digests = units.select("doc_id", "scope", canonical_digest(F.col("lines")).alias("digest"))
 
-    found = lookup(digests, known, "digest", "left").where("scope = 0 OR license IS NOT NULL")
-    ranking = f"struct(license = '{ALL_RIGHTS_RESERVED}' AS reserves, scope, license)"
-    per_document = found.groupBy("doc_id").agg(
-        F.expr("max(if(scope = 0, digest, NULL)) AS text_digest"),
-        F.expr("sort_array(collect_set(license)) AS licenses"),
-        F.expr(f"min(if(license IS NULL, NULL, {ranking})) AS main"),
-    )
-    scope = F.get(F.lit(list(SCOPES)), F.col("main.scope")).alias("scope")
-    return per_document.select("doc_id", "main.license", scope, "licenses", "text_digest")
-
-
-def _pairs(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    """Make a table of two strings from one literal, which needs no Python worker."""
-    listing = "\x1e".join(map("\x1f".join, dict.fromkeys(pairs)))
-    entries = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(listing), "\x1e")).alias("entry"))
-    parts = F.split("entry", "\x1f")
-    return entries.select(parts[0], parts[1])
+def _units(texts: DataFrame) -> DataFrame:
+    """Digest each text, paragraph and line. A line also has a `line_no`, and the `opening` of the text from there."""
+    wholes = texts.select("doc_id", F.btrim(canonical_lines(F.col("text")), F.lit("\n")).alias("whole"))
+    paragraphs = r"filter(split(whole, '\n\n+'), part -> part != whole AND contains(part, '\n'))"
+    scopes = rf"posexplode(array(array(whole), {paragraphs}, array(), split(whole, '\n+'))) AS (scope, units)"
+    units = wholes.selectExpr("doc_id", scopes).selectExpr("*", "posexplode(units) AS (line_no, unit)")
+    ahead = f"if(octet_length(unit) >= {4 * OPENING_SIZE}, unit, array_join(slice(units, line_no + 1, 8), ''))"
+    opening = F.when(F.col("scope") == SCOPES.index("line"), _opening(F.expr(ahead))).alias("opening")
+    return units.select("doc_id", "scope", "line_no", opening, canonical_digest(F.col("unit")).alias("digest"))
+
+
+def _opening(flat: Column) -> Column:
+    """Take the first characters, in a way that tells neither `licence` from `license` nor `-ise` from `-ize`."""
+    return F.translate(F.left(flat, F.lit(OPENING_SIZE)), "cz", "ss")
+
+
+def _openings(known: Sized) -> Sized:
+    """List for each opening of a grant the ranges of `sizes` that the grants which begin so can have."""
+    grants = known.frame.where(F.col("license") != ALL_RIGHTS_RESERVED)
+    similar = grants.groupBy("opening", F.expr(f"size DIV {_SIZE_SLACK}"))
+    ranges = similar.agg(F.expr(f"array(min(size) - {_SIZE_SLACK}, max(size) + {_SIZE_SLACK}) AS range"))
+    return known.bounding(ranges.groupBy("opening").agg(F.collect_list("range").alias("sizes")))
+
+
+def _passages(texts: DataFrame, starts: DataFrame) -> DataFrame:
+    """Digest the runs of lines that begin at one of the `starts` and have one of its sizes."""
+    ranges = starts.selectExpr("doc_id", "line_no", "explode(sizes) AS range").groupBy("doc_id")
+    wanted = stored_for_join(ranges.agg(F.expr("collect_list(struct(line_no, range)) AS wanted")))
+    lines = F.array_remove(F.split(canonical_lines(F.col("text")), "\n"), "").alias("lines")
+    ahead = texts.join(wanted, "doc_id").select("doc_id", "wanted", lines).selectExpr("*", "inline(wanted)")
+    ahead = ahead.selectExpr("doc_id", "range", "explode(array(slice(lines, line_no + 1, range[1]))) AS ahead")
+    # The fold keeps the size so far, and how many lines stay below the range and within it.
+    counts = """
+        aggregate(ahead, array(0, 0, 0), (so_far, line) -> array(
+            so_far[0] + length(line),
+            so_far[1] + int(so_far[0] + length(line) < range[0]),
+            so_far[2] + int(so_far[0] + length(line) <= range[1])
+        ), so_far -> filter(sequence(so_far[1], so_far[2]), n -> n > 1))"""
+    runs = ahead.selectExpr("*", f"explode({counts}) AS n_lines")
+    digest = canonical_digest(F.expr("array_join(slice(ahead, 1, n_lines), '')"))
+    return runs.select("doc_id", F.lit(SCOPES.index("passage")).alias("scope"), once(digest=digest))
+
+
+def _one_licence_per_tag(lower: Column) -> Column:
+    spelled_out = F.regexp_replace(lower, rf"\+{_IN_TAG}", "-or-later")
+    return F.regexp_replace(spelled_out, f" (?:or|and|with) {_IN_TAG}", f"\n{_TAG}")

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import textwrap
 from pathlib import Path
 
 import pytest
 
-from newsloom.llm import licenses
+from newsloom.llm import licenses, queries
 from newsloom.llm.license_catalog import ALL_RIGHTS_RESERVED, MIT, known_texts
-from tests.llm.corpus import documents, prose, with_odd_rows
-from tests.support import records, tuples
+from tests.llm.corpus import documents, given, prose, with_odd_rows
+from tests.support import data_dir, records, tuples
 
 BSD = next(text for spdx, text in known_texts() if spdx == "BSD-3-Clause")
 BSD_RESPELLED = BSD.replace("HOLDER OR", "OWNER OR").replace("1. ", "* ").replace("2. ", "(b) ").replace("\n", "\r\n")
@@ -41,6 +42,11 @@ CASES = {
     13: (" \n...", None, None),
     14: (BSD_WITH_HOLDER, "BSD-3-Clause", "text"),
     15: (BSD_WITH_HOLDER.replace("without specific", "with or without"), None, None),
+    16: (f"Copyright The Example Authors\n\n{MIT}", "MIT", "text"),
+    17: (f"Copyright 2020 Example\nAll rights reserved.\n{BSD.replace('must retain', 'should keep')}", None, None),
+    18: ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */\nint a;", "GPL-2.0-only", "line"),
+    19: ("# SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0+\na = b or c", "Apache-2.0", "line"),
+    20: ("Released under\nmitigating circumstances, he left.", None, None),
 }
 
 
@@ -63,6 +69,7 @@ def test_only_entire_texts_match_however_they_are_set(scanned, doc_id):
 
 def test_all_licences_are_listed_and_blank_texts_share_a_digest(scanned):
     assert scanned[11]["licenses"] == ["Apache-2.0", "MIT"]
+    assert scanned[19]["licenses"] == ["Apache-2.0", "GPL-2.0-or-later", "MIT"]
     assert scanned[12]["licenses"] == []
     assert scanned[12]["text_digest"] == scanned[13]["text_digest"] == hashlib.sha256(b"").hexdigest()
 
@@ -86,6 +93,34 @@ def test_long_licences_match_respelled_and_without_their_appendix_but_not_reword
     assert tuples(found, "doc_id", "license") == [(doc_id, spdx) for doc_id, (_, spdx) in enumerate(cases) if spdx]
 
 
+def test_every_licence_is_found_as_a_header_under_a_heading_and_after_an_undated_copyright(spark):
+    texts = {spdx: text for spdx, text in sorted(known_texts(), key=lambda entry: len(entry[1]))}
+    del texts[ALL_RIGHTS_RESERVED]
+    entries = [*texts.items(), ("BSD-3-Clause", BSD_WITH_HOLDER)]
+    if SYSTEM_LICENSES.is_dir():
+        entries += [(spdx, (SYSTEM_LICENSES / name).read_text()) for name, spdx in LONG_LICENSES.items()]
+    cases = []
+    for spdx, text in entries:
+        narrow = text if len(text) > 2000 else "\n\n".join(textwrap.fill(part, 30) for part in text.split("\n\n"))
+        header = textwrap.indent(f"Copyright (c) 2020 Example\nAll rights reserved.\n\n{narrow}", "# ", bool)
+        cases += [(f"#!/bin/python\n{header}\nimport os\n", spdx), (f"# Tool\n\n## Licence\n{text}\n\n## Use", spdx)]
+        cases += [(f"Copyright The Example Authors\n{text}", spdx)]
+    found = licenses.scan(documents(spark, enumerate(text for text, _ in cases)))
+    assert tuples(found, "doc_id", "license") == [(doc_id, spdx) for doc_id, (_, spdx) in enumerate(cases)]
+
+
+def test_the_query_equals_a_plain_comparison_of_all_lines(spark):
+    def plain(text):
+        return re.sub(r"[\W_]", "", re.sub(r"^copyright .*?(?=all rights|$)", "", text.lower()))
+
+    known, expected = {plain(text): spdx for spdx, text in known_texts()}, []
+    for doc_id, text in sorted(given("documents").items()):
+        found = {known[line] for line in map(plain, text.splitlines()) if line in known}
+        expected.append((doc_id, sorted(found - {ALL_RIGHTS_RESERVED} or found)))
+    assert sum(bool(found) for _, found in expected) > 10
+    assert tuples(queries.license_scan(spark, data_dir("sf0.01")), "doc_id", "licenses") == expected
+
+
 def test_a_folder_of_licences_can_be_the_catalogue(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Copyright <year> <owner>\nThe organisation authorises any use.")
     (tmp_path / "Blank.txt").write_text("Copyright 2001 Example")
