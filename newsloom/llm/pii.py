@@ -4,8 +4,9 @@ Masks such as `[EMAIL]` teach a model to write masks and erase who is who. A sur
 same type, gender, script and format as what it replaces. Over the whole corpus, one entity always
 gets the same surrogate and different entities get different ones.
 
-Detection is by pattern; see `pii_patterns`. Once a document has a full name, each of its words is
-replaced wherever else that document has it, also declined or in capitals.
+Identifiers are detected by pattern (`pii_patterns`), and names by how the corpus writes their words
+(`pii_names`). Once a document has a full name, each of its words is replaced wherever else that
+document has it, also declined or in capitals.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions.common import let, record
+from newsloom.llm import pii_names
 from newsloom.llm import pii_patterns as patterns
 from newsloom.llm import pii_surrogates as surrogates
-from newsloom.llm.inputs import texts_by_id
+from newsloom.llm.inputs import literal_table, stored_for_join, texts_by_id
 from newsloom.operators.joins import salted_join
 from newsloom.sources.scratch import materialize
 
@@ -30,8 +32,13 @@ _MARK, _NOT_MARK = "\x01", "\x02"
 
 
 def detect(docs: DataFrame) -> DataFrame:
-    """List the mentions of personal data: doc_id, start (in UTF-8 bytes from 0), kind, mention and canonical value."""
-    return _mentions(_scanned(texts_by_id(docs)))
+    """List the mentions of personal data: doc_id, start (in UTF-8 bytes from 0), kind, mention and canonical value.
+
+    The kind is one of `KINDS`, or for a given name `given_m`, `given_f` or, without a known gender, `given_x`.
+    """
+    texts = texts_by_id(docs)
+    names = pii_names.name_words(texts)
+    return _mentions(_scanned(texts, names), names)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -39,14 +46,14 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     All entities draw at once. Of those that draw the same, the least value keeps it, and the others
     draw again, as do those that hit a real value. Listed given names are the exception: they trade
-    places within their gender and script, since a large corpus has them all.
+    places within their gender and script, since a large corpus has them all. Unlisted ones draw
+    among the listed names that are left, and then among double names.
     """
-    trades = surrogates.given_name_surrogates(key)
-    traded = F.explode(F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in trades.items()))))
-    listed = entities.sparkSession.range(1).select(F.lit("name"), traded).toDF("kind", "value", "surrogate")
+    trades = literal_table(entities.sparkSession, surrogates.given_name_surrogates(key), "kind", "value", "surrogate")
     real = entities.select("kind", "value")
+    listed = real.join(F.broadcast(trades), ["kind", "value"])
     settled = [listed]
-    pending = materialize(real.where((F.col("kind") != "name") | ~F.col("value").isin(*trades)))
+    pending = materialize(real.join(F.broadcast(trades), ["kind", "value"], "left_anti"))
     for attempt in count():
         seed = surrogates.keyed_hash(key, F.concat_ws("\0", "kind", "value", "attempt"))
         seeded = pending.frame.withColumn("attempt", F.lit(attempt)).withColumn("seed", seed)
@@ -56,12 +63,12 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         granted = materialize(claims.join(taken, ["kind", "surrogate"], "left_anti").select(listed.columns))
         settled.append(granted.frame)
         if granted.rows == pending.rows:
-            return reduce(DataFrame.union, settled[1:], listed.join(real, ["kind", "value"], "left_semi"))
+            return reduce(DataFrame.union, settled)
         pending = materialize(pending.frame.join(granted.frame, ["kind", "value"], "left_anti"))
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace every detected mention, and leave all other text as it is. Documents without any are not shuffled.
+    """Replace every detected mention, and leave all other text as it is.
 
     Returns doc_id, text, n_replaced and kinds (sorted). The same key and corpus give the same result,
     and in another corpus an entity keeps its surrogate unless it collides there. Keep the key secret,
@@ -71,28 +78,32 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("the key must not be empty")
-    scanned = materialize(_scanned(texts_by_id(docs))).frame
-    mentions = materialize(_mentions(scanned)).frame
+    texts = texts_by_id(docs)
+    names = pii_names.name_words(texts)
+    scanned = materialize(_scanned(texts, names)).frame
+    mentions = materialize(_mentions(scanned, names)).frame
     entities = materialize(mentions.groupBy("kind", "value").count()).frame
     mapping = assign_surrogates(entities, key)
     replaced = salted_join(mentions, mapping, ["kind", "value"], counts=entities, spread_by="doc_id")
 
     new_text = surrogates.render(*map(F.col, ("kind", "mention", "value", "surrogate")))
     edit = F.struct("start", F.expr("start + octet_length(mention) AS end"), new_text.alias("new_text"))
+    kind = F.when(F.col("kind").startswith(surrogates.GIVEN), "name").otherwise(F.col("kind"))
     edits = replaced.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(edit)).alias("edits"), F.sort_array(F.collect_set("kind")).alias("kinds")
+        F.sort_array(F.collect_list(edit)).alias("edits"), F.sort_array(F.collect_set(kind)).alias("kinds")
     )
-    rewritten = scanned.where("pieces IS NOT NULL").join(edits, "doc_id")
+    rewritten = scanned.where("pieces IS NOT NULL").join(edits, "doc_id", "left")
+    rewritten = rewritten.withColumns({name: F.coalesce(name, F.array()) for name in ("edits", "kinds")})
     rewritten = rewritten.select("doc_id", _spliced(F.col("text"), F.col("edits")), F.size("edits"), "kinds")
     clean = scanned.where("pieces IS NULL").selectExpr("doc_id", "text", "0L AS n_replaced", "array() AS kinds")
     return clean.union(rewritten)
 
 
-def _scanned(texts: DataFrame) -> DataFrame:
+def _scanned(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Scan once with a group per kind, and cut each text at the groups. `pieces` is null if nothing matched."""
     identifiers = "|".join(f"({pattern})" for pattern in patterns.IDENTIFIERS.values())
     opening, closing = f"{patterns.BEGIN}(?:{identifiers}|(", f")){patterns.END}"
-    pattern = F.concat(F.lit(opening), _own_names(F.col("text")), F.lit(closing))
+    pattern = F.concat(F.lit(opening), F.coalesce("own_names", F.lit("(?!)")), F.lit(closing))
     groups = _MARK + "".join(f"${number}{_MARK}" for number in range(1, len(KINDS) + 1))
     marked = F.regexp_replace(F.replace("text", F.lit(_MARK), F.lit(_NOT_MARK)), pattern, F.lit(groups))
 
@@ -103,29 +114,18 @@ def _scanned(texts: DataFrame) -> DataFrame:
     def filled(pieces: Column) -> Column:
         return F.when(F.size(pieces) > 1, F.filter(F.transform(pieces, described), lambda piece: piece["size"] > 0))
 
-    return texts.withColumn("pieces", let(F.split(marked, _MARK), filled))
+    with_names = texts.join(stored_for_join(pii_names.name_patterns(names)), "doc_id", "left")
+    return with_names.select("doc_id", "text", let(F.split(marked, _MARK), filled).alias("pieces"))
 
 
-def _mentions(scanned: DataFrame) -> DataFrame:
+def _mentions(scanned: DataFrame, names: DataFrame) -> DataFrame:
     """Find where each mention starts by adding up the sizes of the pieces before it."""
     sized = scanned.selectExpr("doc_id", "posexplode(pieces) AS (place, piece)").select("doc_id", "place", "piece.*")
     start = F.expr("int(sum(size) OVER (PARTITION BY doc_id ORDER BY place ROWS UNBOUNDED PRECEDING) - size)")
     found = sized.select("doc_id", start.alias("start"), "kind", "mention").where("kind IS NOT NULL")
-    return found.withColumn("value", surrogates.canonical(F.col("kind"), F.col("mention")))
-
-
-def _own_names(text: Column) -> Column:
-    """Write a pattern for the words of a text's full names, in any case ending and in capitals.
-
-    Without names it matches nothing.
-    """
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(patterns.FULL_NAME), 0), " ")
-    words = F.array_distinct(F.regexp_extract_all(full_names, F.lit("[^ .]{2,}"), 0))
-    listing = (f"{form}:{'|'.join(patterns.CASE_FORMS[name])}" for form, name in patterns.NAME_OF_FORM.items())
-    paradigms = F.str_to_map(F.lit(",".join(listing)))
-    forms = F.transform(words, lambda word: F.coalesce(F.try_element_at(paradigms, word), surrogates.name_stem(word)))
-    choices = F.concat_ws("|", F.lit("(?!)"), F.transform(forms, lambda form: F.concat_ws("|", form, F.upper(form))))
-    return F.concat(F.lit("(?:"), choices, F.lit(f")(?iu:(?<={patterns.NAME_SUFFIX})(?:{patterns.CASE_ENDING}))?"))
+    kind, mention = F.col("kind"), F.col("mention")
+    plausible = found.where(surrogates.is_plausible(kind, mention))
+    return pii_names.with_given_names(plausible.withColumn("value", surrogates.canonical(kind, mention)), names)
 
 
 def _spliced(text: Column, edits: Column) -> Column:

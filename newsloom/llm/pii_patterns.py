@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-# Common given names by script and gender. They serve to find full names, and as each other's surrogates.
+# Common given names by script and gender, where `x` is either. They serve
+# to find full names, and as surrogates.
 GIVEN_NAMES = {
     ("latin", "m"): (
         "Adam Ahmed Alexander Andreas Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel David Diego "
@@ -17,13 +18,14 @@ GIVEN_NAMES = {
         "Nancy Natalia Nathalie Nicole Olga Olivia Patricia Petra Rachel Rebecca Sabine Sarah Sofia Sophie Susan "
         "Ursula"
     ).split(),
+    ("latin", "x"): "Alex Ariel Avery Casey Charlie Jamie Jesse Kai Kim Noa Quinn Riley Robin Sam Sasha Yuki".split(),
     ("cyrillic", "m"): (
         "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Евгений Иван Игорь Илья Максим Михаил Никита "
         "Николай Олег Павел Пётр Сергей Юрий"
     ).split(),
     ("cyrillic", "f"): (
-        "Анастасия Анна Валентина Галина Дарья Екатерина Елена Ирина Ксения Лариса Людмила Марина Мария Наталья "
-        "Нина Оксана Ольга Светлана Татьяна Юлия"
+        "Александра Анастасия Анна Валентина Галина Дарья Евгения Екатерина Елена Ирина Ксения Лариса Людмила Марина "
+        "Мария Наталья Нина Оксана Ольга Светлана Татьяна Юлия"
     ).split(),
     ("greek", "m"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος".split(),
     ("greek", "f"): "Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
@@ -50,33 +52,57 @@ def _declined(name: str) -> list[str]:
     return [name, *(stem + case_ending for case_ending in DECLENSIONS[ending].split())]
 
 
-# The forms of each listed given name, case by case, and the name of each form.
+# The forms of each listed given name, case by case.
 CASE_FORMS = {
     name: _declined(name) if script == "cyrillic" else [name]
     for (script, _), names in GIVEN_NAMES.items()
     for name in names
 }
-NAME_OF_FORM = {form: name for name, forms in CASE_FORMS.items() for form in forms}
 
-HONORIFICS = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+HONORIFICS = {"m": "Mr|Sir|Herr|Monsieur|Sr|Señor", "f": "Mrs|Ms|Miss|Frau|Mme|Mlle|Madame|Sra|Señora", "x": "Dr|Prof"}
+ANY_HONORIFIC = "|".join(HONORIFICS.values())
+
+# The small words inside a name. A surrogate keeps them.
+NAME_PARTICLES = "al|bin|da|de|del|della|den|der|di|dos|du|la|le|van|von"
+
+# A large corpus shows by itself which words are ordinary ones. These lists stand in where it is too small for that:
+# words that often stand before a name, words that make a name a thing's, and names that are also everyday words.
+LEADING_WORDS = (
+    "After Also An And As Ask At Before But By Call Contact Dear Email For From He Hello Her Hi His However If In "
+    "It Later Mayor Meet Minister My No Now Of On Our Please President Senator She So Thanks That The Then They "
+    "This To Today We What When While Who With Yesterday Das Der Die El Les"
+).split()
+THING_WORDS = (
+    "Airport Bank Bay Bridge Center Church City College Company Corp County Court Hospital Hotel Inc Institute "
+    "Island Kingdom Lake Las License Los Ltd Mount Museum New North Ocean Republic River Saint San Santa School "
+    "South Square States Station Tower United University Valley"
+).split()
+EVERYDAY_NAMES = (
+    "Bell Bill Black Brown Bush Cook Day Frank Grace Grant Green Hall Hill Hope King Long Mark May Page Park Price "
+    "Rice Rose Stone Ward White Will Wood Young"
+).split()
+
+# What stands before the name of a thing or a place, but hardly before a person's.
+BEFORE_THINGS = "a|an|at|in|near|the|das|dem|den|der|des|die|eine[mnrs]?|im|dans|en|el|la|le|les|в|во|из|на"
+# The Russian prepositions that take the genitive.
+BEFORE_GENITIVE = "без|для|до|от|у|после|против|ради"
 
 # The endings of a name that show gender or kinship. A surrogate keeps them, and whatever case ending follows.
 NAME_SUFFIX = "ович|евич|овн|евн|ичн|ич|ов|ев|ин|ск|цк|ov|ev|sk|ος|ου|ης|ας"
 CASE_ENDING = "ого|ому|ая|ий|ым|им|ой|ом|ем|ую|а|у|е|ы|a|i|y"
 
-_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
-_PATRONYMIC = r"[А-ЯЁ][а-яё]{1,20}(?:[ое]вич|ьич|[ое]вн|ичн)[а-я]{0,2}"
-_GIVEN = "|".join(NAME_OF_FORM)
+WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+PATRONYMIC = r"[А-ЯЁ][а-яё]{1,20}(?:[ое]вич|ьич|[ое]вн|ичн)[а-я]{0,2}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9a-fA-F]{1,4}"
 
 BEGIN = r"(?<![\p{L}\p{N}])"
 END = r"(?![\p{L}\p{N}])"
 
-# The words of a name that follows an honorific, has a patronymic, or begins with a listed given name.
-FULL_NAME = (
-    rf"(?=\p{{Lu}}){BEGIN}(?:{_WORD} {_PATRONYMIC}(?: {_WORD})?|(?=\S{{2,12}} \p{{Lu}})(?:{_GIVEN})(?: \p{{Lu}}\.)?"
-    rf"(?: {_WORD}){{1,2}}|(?<=\b(?:{'|'.join(HONORIFICS)})\.? ){_WORD}(?: {_WORD})?){END}"
+# Two or more capitalized words in a row, which may hold a name. An honorific may have a dot.
+CAPITALIZED_RUN = (
+    rf"(?=\p{{Lu}}){BEGIN}(?:(?:{ANY_HONORIFIC})\.|{WORD})"
+    rf"(?: (?:(?:\p{{Lu}}\.|{NAME_PARTICLES}) ){{0,2}}(?:(?:{ANY_HONORIFIC})\.|{WORD}{END})){{1,7}}"
 )
 
 # The issuers' prefixes of access keys.
@@ -95,15 +121,15 @@ STREET_KINDS = {
 }
 STREET_PARTICLES = "de|del|des|du|la|le|las|los|дом|д|кв"
 
-_LINKED_NAME = rf"(?:(?:{STREET_PARTICLES}) ){{0,2}}{_WORD}(?: {_WORD})?"
+_LINKED_NAME = rf"(?:(?:{STREET_PARTICLES}) ){{0,2}}{WORD}(?: {WORD})?"
 _HOUSE = r"[1-9]\d{0,2}[a-zа-я]?"
 
 _ADDRESS = (
-    rf"[1-9]\d{{0,4}}[A-Z]? (?:{_WORD} ){{1,3}}(?:{STREET_KINDS['en']})"
-    rf"|{_WORD}(?<=\p{{L}}{{4}}(?:{STREET_KINDS['de']})) {_HOUSE}"
+    rf"[1-9]\d{{0,4}}[A-Z]? (?:{WORD} ){{1,3}}(?:{STREET_KINDS['en']})"
+    rf"|{WORD}(?<=\p{{L}}{{4}}(?:{STREET_KINDS['de']})) {_HOUSE}"
     rf"|{_HOUSE},? (?i:{STREET_KINDS['fr']}) {_LINKED_NAME}"
     rf"|(?:{STREET_KINDS['es']}) {_LINKED_NAME},? {_HOUSE}"
-    rf"|(?:{STREET_KINDS['ru']})\.? {_WORD}(?: {_WORD})?, (?:дом |д\. ?)?{_HOUSE}(?:, кв\. ?{_HOUSE})?"
+    rf"|(?:{STREET_KINDS['ru']})\.? {WORD}(?: {WORD})?, (?:дом |д\. ?)?{_HOUSE}(?:, кв\. ?{_HOUSE})?"
 )
 
 _SECRET_LABEL = "(?i:token|secret|passwd|password|api[_-]?key|access[_-]?key)"
@@ -122,7 +148,7 @@ IDENTIFIERS = {
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}",
     "mac": r"(?=..:)(?<!\b[0-9a-fA-F]{2}:)[0-9a-fA-F]{2}(?::[0-9a-fA-F]{2}){5}(?!:[0-9a-fA-F])",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?",
-    "card": r"\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|[2-9]\d{12,18}",
+    "card": r"\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|(?!97[89]\d{10}\b)[2-9]\d{12,18}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d\d-?\d\d"

@@ -7,17 +7,17 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import let
+from newsloom.functions.common import let, record
 from newsloom.llm.pii_patterns import (
     CASE_ENDING,
     CASE_FORMS,
     GIVEN_NAMES,
     KEY_PREFIX,
-    NAME_OF_FORM,
     NAME_SUFFIX,
     STREET_KINDS,
     STREET_PARTICLES,
@@ -26,6 +26,18 @@ from newsloom.llm.pii_patterns import (
 
 NUMBER_KINDS = ("phone", "card", "ssn", "iban")
 
+# A given name's kind is this, followed by its gender.
+GIVEN = "given_"
+
+# So many last digits identify a telephone, with or without its country code.
+PHONE_DIGITS = 10
+
+# The endings of an unlisted Russian given name by gender and number of case. Any other is a nominative.
+_CASE_OF_ENDING = {
+    "m": {1: "[ая]", 2: "[ую]", 4: "ом|[аеилр]ем", 5: "е|ии"},
+    "f": {1: "[иы]", 2: "е", 3: "[ую]", 4: "[ео]й"},
+}
+
 # After this many collisions an entity's format is taken to be crowded, and its surrogates get one more character.
 DRAWS_PER_LENGTH = 3
 
@@ -56,18 +68,38 @@ def keyed_hash(key: bytes, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
-def given_name_surrogates(key: bytes) -> dict[str, str]:
-    """Map each listed given name to the next of its script and gender in a keyed order, so that none collide.
+def given_name_surrogates(key: bytes) -> Iterator[tuple[str, str, str]]:
+    """List each listed given name's kind and value with the next of its script and gender in a keyed order."""
+    for (_, gender), names in GIVEN_NAMES.items():
+        order = sorted(map(str.lower, names), key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+        yield from ((GIVEN + gender, name, successor) for name, successor in zip(order, order[1:] + order[:1]))
+
+
+def looked_up(entries: Mapping[str, object], key: Column) -> Column:
+    """Find a key in a short constant table, or give null."""
+    return F.try_element_at(F.str_to_map(F.lit(",".join(f"{old}:{new}" for old, new in entries.items()))), key)
+
+
+def listed_reading(gender: Column, word: Column) -> Column:
+    """Read a word as a form of a listed given name: its lower-case `name` and the first `case_no` that fits."""
+    readings = {
+        gender + form.lower(): f"{name.lower()} {CASE_FORMS[name].index(form)}"
+        for (_, gender), names in GIVEN_NAMES.items()
+        for name in names
+        for form in CASE_FORMS[name]
+    }
+    found = F.split(looked_up(readings, F.concat(gender, F.lower(word))), " ")
+    return record(name=found[0], case_no=found[1].cast("int"))
 
-    A declined form goes to the same case of that name. One that serves several cases is read as the first.
-    """
-    mapping: dict[str, str] = {}
-    for names in GIVEN_NAMES.values():
-        order = sorted(names, key=lambda name: hmac.digest(key, name.lower().encode(), "sha256"))
-        for name, successor in zip(order, order[1:] + order[:1]):
-            for old, new in zip(CASE_FORMS[name], CASE_FORMS[successor]):
-                mapping.setdefault(old.lower(), new.lower())
-    return mapping
+
+def listed_forms(name: Column) -> Column:
+    """List the case forms of a listed given name, which is given in lower case."""
+    return F.split(looked_up({name.lower(): " ".join(forms) for name, forms in CASE_FORMS.items()}, name), " ")
+
+
+def given_stem(word: Column) -> Column:
+    """Lower-case a given name, and drop whatever could be a Russian case ending."""
+    return F.regexp_replace(F.lower(word), "(?<=..)(?:[аеёийоуыьэюя]|(?<=[еёо])м)+$", "")
 
 
 def name_stem(word: Column) -> Column:
@@ -77,15 +109,21 @@ def name_stem(word: Column) -> Column:
 
 def canonical(kind: Column, mention: Column) -> Column:
     """Reduce a mention to what all mentions of its entity share."""
-    listed = F.lower(mention).isin([form.lower() for form in NAME_OF_FORM])
     return (
         F.when(kind == "secret", mention)
-        .when(kind.isin(*NUMBER_KINDS), F.regexp_replace(mention, "[^A-Z0-9]", ""))
-        .when((kind == "name") & ~listed, F.lower(name_stem(mention)))
+        .when(kind == "phone", F.right(_signs(mention), F.lit(PHONE_DIGITS)))
+        .when(kind.isin(*NUMBER_KINDS), _signs(mention))
+        .when(kind == "ipv6", _all_groups(mention))
+        .when(kind == "name", F.lower(name_stem(mention)))
         .otherwise(F.lower(mention))
     )
 
 
+def is_plausible(kind: Column, mention: Column) -> Column:
+    """Tell a card number from other long numbers by its checksum, unless it is set in a card's groups."""
+    return F.when((kind == "card") & mention.rlike(r"^\d+$"), _with_luhn_digit(mention) == mention).otherwise(True)
+
+
 def draw(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
     """Draw a surrogate of the same kind, script and shape as `value`. Card numbers and IBANs pass their checksums."""
     extra = F.floor(attempt / DRAWS_PER_LENGTH).cast("int")
@@ -95,11 +133,13 @@ def draw(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
     ending = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0))
     ending = ending.when(kind == "name", F.regexp_extract(value, f"(?<=...)(?:{NAME_SUFFIX})$", 0)).otherwise("")
     middle = F.substr(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(ending))
-    is_hex = kind.isin("ipv6", "mac") | ((kind == "secret") & value.rlike("^[0-9a-fA-F]+$"))
+    is_hex = (kind == "mac") | ((kind == "secret") & value.rlike("^[0-9a-fA-F]+$"))
     lengthened = let(middle, lambda part: F.concat(F.repeat(F.left(part, F.lit(1)), extra), part))
     return let(
         F.concat(head, _scrambled(_characters(lengthened), seed, is_hex), ending),
         lambda drawn: F.when(kind == "ipv4", _ip_address(value, seed, extra))
+        .when(kind == "ipv6", _with_zeros_of(value, seed, extra))
+        .when(kind.startswith(GIVEN), _given_names(kind, value, seed, extra))
         .when(kind == "address", _street_address(value, seed, extra))
         .when(kind == "card", _with_luhn_digit(drawn))
         .when(kind == "iban", _with_iban_digits(drawn))
@@ -110,17 +150,25 @@ def draw(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
 def render(kind: Column, mention: Column, value: Column, surrogate: Column) -> Column:
     """Set a surrogate in a mention's format: its separators, or its capitals and its case ending."""
     separators = F.split(mention, "[A-Z0-9]")
-    laid_out = F.zip_with(separators, _characters(surrogate), lambda gap, new: F.concat_ws("", gap, new))
+    country_code = F.left(_signs(mention), F.length(_signs(mention)) - F.length(value))
+    signs = _characters(F.concat(country_code, surrogate))
+    laid_out = F.zip_with(separators, signs, lambda gap, new: F.concat_ws("", gap, new))
     in_case = F.zip_with(_characters(surrogate), _characters(mention), _in_case_of)
     ending = F.substr(mention, F.length(value) + 1)
     return (
         F.when(kind == "secret", surrogate)
         .when(kind.isin(*NUMBER_KINDS), F.array_join(laid_out, ""))
+        .when(kind == "ipv6", _abridged_like(mention, surrogate))
+        .when(kind.startswith(GIVEN), _declined_like(mention, F.right(kind, F.lit(1)), surrogate))
         .when((kind == "name") & (mention == F.upper(mention)), F.concat(F.upper(surrogate), ending))
         .otherwise(F.concat(F.array_join(in_case, ""), ending))
     )
 
 
+def _signs(number: Column) -> Column:
+    return F.regexp_replace(number, "[^A-Z0-9]", "")
+
+
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
@@ -146,6 +194,56 @@ def _scrambled(parts: Column, seed: Column, is_hex: Column) -> Column:
     return F.array_join(F.transform(parts, replace), "")
 
 
+def _given_names(kind: Column, value: Column, seed: Column, extra: Column) -> Column:
+    """Draw a listed name of the same script and gender; where those run short, several with hyphens."""
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek")
+    pools = {script + GIVEN + gender: " ".join(names).lower() for (script, gender), names in GIVEN_NAMES.items()}
+    pool = F.split(looked_up(pools, F.concat(script.otherwise("latin"), kind)), " ")
+    names = F.transform(F.sequence(F.lit(0), extra), lambda place: pool[_below(F.size(pool), seed, place)])
+    return F.array_join(names, "-")
+
+
+def _declined_like(mention: Column, gender: Column, surrogate: Column) -> Column:
+    """Put listed names into the case, and the capitals, of a mention."""
+    case_no = F.when(F.lit(False), 0)
+    for own_gender, endings in _CASE_OF_ENDING.items():
+        for number, ending in endings.items():
+            case_no = case_no.when((gender == own_gender) & mention.rlike(f"(?iu)(?:{ending})$"), number)
+    case_no = F.coalesce(listed_reading(gender, mention)["case_no"], case_no, F.lit(0))
+    declined = F.array_join(F.transform(F.split(surrogate, "-"), lambda name: listed_forms(name)[case_no]), "-")
+    return F.when(mention == F.upper(mention), F.upper(declined)).otherwise(declined)
+
+
+def _all_groups(address: Column) -> Column:
+    """Write an IPv6 address as eight lower-case groups without leading zeros."""
+    zeros = F.concat(F.repeat(F.lit(":0"), 9 - F.size(F.split(address, ":"))), F.lit(":"))
+    return F.regexp_replace(F.replace(F.lower(address), F.lit("::"), zeros), r"\b0+\B", "")
+
+
+def _with_zeros_of(value: Column, seed: Column, extra: Column) -> Column:
+    """Draw IPv6 groups of the same widths, or full ones where those run short. Zeros stay, so `::` still fits."""
+    widened = F.when(extra == 0, value).otherwise(F.regexp_replace(value, r"\b[^0:]\w*|^0", "1a1a"))
+    drawn = _scrambled(F.regexp_extract_all(widened, F.lit(":0|."), 0), seed, F.lit(True))
+    groups = F.zip_with(F.split(widened, ":"), F.split(drawn, ":"), _nonzero_like)
+    return F.array_join(groups, ":")
+
+
+def _nonzero_like(old: Column, new: Column) -> Column:
+    return F.when(old == "0", old).otherwise(F.regexp_replace(new, "^0", "1"))
+
+
+def _abridged_like(mention: Column, surrogate: Column) -> Column:
+    """Spell an IPv6 surrogate with the gap, the leading zeros and the capitals of a mention."""
+    old, new = F.split(mention, ":"), F.split(surrogate, ":")
+
+    def spelled(group: Column, place: Column) -> Column:
+        own = new[F.when(place < F.array_position(old, ""), place).otherwise(place + 8 - F.size(old))]
+        return F.when(group == "", "").otherwise(F.lpad(own, F.greatest(F.length(group), F.length(own)), F.lit("0")))
+
+    address = F.array_join(F.transform(old, spelled), ":")
+    return F.when(mention == F.lower(mention), address).otherwise(F.upper(address))
+
+
 def _street_address(value: Column, seed: Column, extra: Column) -> Column:
     """Draw another name and other numbers for the same kind of street; where those run short, longer numbers."""
     lengthened = F.regexp_replace(value, F.lit(r"\d+"), F.concat(F.repeat(F.lit("1"), extra), F.lit("$0")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from newsloom.operators.joins import salted_join
 from newsloom.sources.scratch import materialize, scratch_path
 from newsloom.sources.tables import spread_out
 
+log = logging.getLogger(__name__)
+
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -100,6 +103,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every document with keyed surrogates for its personal data and secrets."""
+    if KEY_VARIABLE not in os.environ:
+        log.warning("%s is not set, so a public key is used and anyone can undo the swap of given names", KEY_VARIABLE)
     return pii.pseudonymize(load_documents(spark, data_dir), os.environ.get(KEY_VARIABLE, TRIAL_KEY).encode())
 
 
