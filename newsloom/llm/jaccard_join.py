@@ -11,6 +11,9 @@
 A crowd of near-copies would still need quadratically many tiles. But two texts that each have most
 of a template must have much of it in common. Those close enough to their crowd's template for that
 alone to prove every link form a core, whose links are counted rather than verified.
+
+Where only the classes are wanted, any texts that are known to be connected can be a core. Every
+block is then first compared with the first blocks alone, which connects most of a loose crowd too.
 """
 
 from __future__ import annotations
@@ -24,11 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import arrays
-from newsloom.llm.inputs import texts_by_id
+from newsloom.llm.inputs import narrowed_to, texts_by_id
 from newsloom.llm.minhash import Banding, shingles_of, similarities
 from newsloom.operators import graph
 from newsloom.operators.joins import salted_join
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import Sized, materialize
 
 # A text takes up at least this many of a block's shingles, which also bounds the texts in a block.
 _LEAST_WEIGHT = 512
@@ -38,7 +41,12 @@ _SIGNATURE_BYTES = 512 << 10
 
 
 def similarity_classes(
-    docs: DataFrame, ngram: int = 5, threshold: float = 0.8, recall: float = 0.9999, block_shingles: int = 1 << 19
+    docs: DataFrame,
+    ngram: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.9999,
+    block_shingles: int = 1 << 19,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of word n-grams have a similarity of at least `threshold`.
 
@@ -49,6 +57,7 @@ def similarity_classes(
 
     Returns doc_id, class_id (the least id among the documents that links connect it to), class_size,
     n_links (the other documents that it is linked to, copies included) and kept (doc_id = class_id).
+    Without `count_links` there is no n_links, and links that could change no class are not verified.
     Rows without an id are left out, and rows that share one count as one document.
     """
     texts = texts_by_id(docs)
@@ -59,14 +68,16 @@ def similarity_classes(
     originals = materialize(originals).frame
 
     candidates, buckets = _candidates(originals)
-    all_sets = materialize(_with_sets(texts.join(candidates, "doc_id"), ngram))
+    all_sets = materialize(_with_sets(narrowed_to(texts, candidates).join(candidates.frame, "doc_id"), ngram))
     sets = materialize(_linkable(all_sets.frame, threshold)).frame
     all_sets.release()
-    members = _in_blocks(sets, threshold, block_shingles)
-    verified = materialize(_verify(_tiles(members, buckets, sets), threshold)).frame
-
-    in_cores = members.where("core").selectExpr("doc_id", "family_copies - copies AS links", "family AS root")
-    return _classes(signatures, originals, verified.unionByName(in_cores))
+    members = _in_blocks(_with_cores(sets, threshold, block_shingles), block_shingles)
+    linked = _links(members.frame, _tiles(members.frame, buckets, sets, first_only=not count_links), threshold)
+    if not count_links and members.totals["later"]:
+        later = _in_blocks(_regrouped(members.frame.where("part > 0"), linked, block_shingles), block_shingles).frame
+        linked = linked.union(_links(later, _tiles(later, buckets, sets), threshold))
+    classes = _classes(signatures, originals, linked)
+    return classes if count_links else classes.drop("n_links")
 
 
 def _signatures(texts: DataFrame, ngram: int, banding: Banding) -> DataFrame:
@@ -80,7 +91,7 @@ def _signatures(texts: DataFrame, ngram: int, banding: Banding) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id bigint, digest binary, bands array<bigint>")
 
 
-def _candidates(originals: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _candidates(originals: DataFrame) -> tuple[Sized, DataFrame]:
     """Return the texts that share a bucket, with their leader and those buckets, and the buckets with their sizes.
 
     Leaders are chosen by hash, so the texts of one bucket follow few of them however the ids run.
@@ -90,7 +101,7 @@ def _candidates(originals: DataFrame) -> tuple[DataFrame, DataFrame]:
     buckets = materialize(buckets.where("count > 1")).frame
     shared = salted_join(seats, buckets.drop("count"), "band", counts=buckets, spread_by="doc_id")
     by_text = shared.groupBy("doc_id", "copies")
-    return by_text.agg(F.expr("min(leader) AS leader"), F.expr("collect_list(band) AS bands")), buckets
+    return materialize(by_text.agg(F.expr("min(leader) AS leader"), F.expr("collect_list(band) AS bands"))), buckets
 
 
 def _with_sets(candidates: DataFrame, ngram: int) -> DataFrame:
@@ -119,22 +130,36 @@ def _linkable(sets: DataFrame, threshold: float) -> DataFrame:
     return sets.join(unshared, "doc_id", "left").where(within_reach).drop("unshared")
 
 
-def _in_blocks(sets: DataFrame, threshold: float, block_shingles: int) -> DataFrame:
+def _with_cores(sets: DataFrame, threshold: float, block_shingles: int) -> DataFrame:
+    """Tell of each text whether it is in the `core` of a crowd that fills more than one block."""
+    by_leader = sets.groupBy("leader").agg(_parts(block_shingles), F.expr("count(*) AS count"))
+    crowds, members = materialize(by_leader.where("parts > 1")), sets.drop("shingles")
+    if not crowds.rows:
+        return members.withColumn("core", F.lit(False))
+    cores = materialize(_cores(sets, crowds.frame, threshold)).frame
+    return members.join(cores.withColumn("core", F.lit(True)), "doc_id", "left").fillna({"core": False})
+
+
+def _regrouped(members: DataFrame, linked: DataFrame, block_shingles: int) -> DataFrame:
+    """Make a core of each large part of the members that the links so far connect."""
+    labelled = members.select("doc_id", "copies", "leader", "bands", "weight").join(_labels(linked), "doc_id", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id"))).frame
+    is_large = F.expr(f"4 * sum(weight) > {block_shingles} AS core")
+    sizes = labelled.groupBy("label").agg(is_large, F.expr("count(*) AS count"))
+    judged = salted_join(labelled, sizes.drop("count"), "label", counts=sizes, spread_by="doc_id")
+    return judged.withColumn("leader", F.expr("if(core, label, leader)")).drop("label")
+
+
+def _in_blocks(members: DataFrame, block_shingles: int) -> Sized:
     """Give each text its `family` and the `part` of it that is its block. A core is a family of its own."""
-    parts = F.expr(f"int(least(count(*), ceil(sum(weight) / {block_shingles}))) AS parts")
-    crowds = materialize(sets.groupBy("leader").agg(parts, F.expr("count(*) AS count")).where("parts > 1"))
-    members = sets.drop("shingles")
-    if crowds.rows:
-        cores = materialize(_cores(sets, crowds.frame, threshold)).frame
-        members = members.join(cores.withColumn("core", F.lit(True)), "doc_id", "left").fillna({"core": False})
-    else:
-        members = members.withColumn("core", F.lit(False))
-    families = members.groupBy("leader", "core").agg(
-        parts, F.expr("count(*) AS count"), F.expr("min(doc_id) AS family"), F.expr("sum(copies) AS family_copies")
-    )
-    families = materialize(families).frame
+    figures = ["count(*) AS count", "min(doc_id) AS family", "sum(copies) AS family_copies"]
+    families = materialize(members.groupBy("leader", "core").agg(_parts(block_shingles), *map(F.expr, figures))).frame
     placed = salted_join(members, families, ["leader", "core"], counts=families, spread_by="doc_id")
-    return materialize(placed.withColumn("part", _part())).frame
+    return materialize(placed.withColumn("part", _part()), later="count_if(part > 0)")
+
+
+def _parts(block_shingles: int) -> Column:
+    return F.expr(f"int(least(count(*), ceil(sum(weight) / {block_shingles}))) AS parts")
 
 
 def _part() -> Column:
@@ -161,8 +186,11 @@ def _cores(sets: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
     return crowded.join(per_block, ["leader", "part"]).where(close).select("doc_id")
 
 
-def _tiles(members: DataFrame, buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """Send each set to the tiles that pair its block with those of the families in its buckets."""
+def _tiles(members: DataFrame, buckets: DataFrame, sets: DataFrame, first_only: bool = False) -> DataFrame:
+    """Send each set to the tiles that pair its block with those of the families in its buckets.
+
+    With `first_only`, one of a tile's two blocks must be the first of its family.
+    """
     seats = members.selectExpr("doc_id", "family", "part", "parts", "core", "explode(bands) AS band")
     present = seats.selectExpr("band", "family AS host", "parts AS host_parts").distinct()
     meetings = salted_join(seats, present, "band", counts=buckets, spread_by="doc_id")
@@ -170,7 +198,7 @@ def _tiles(members: DataFrame, buckets: DataFrame, sets: DataFrame) -> DataFrame
     own, other = "struct(family, part)", "struct(host AS family, host_part AS part)"
     return (
         sets.join(visits.distinct(), "doc_id")
-        .withColumn("host_part", F.expr("explode(sequence(0, host_parts - 1))"))
+        .withColumn("host_part", F.expr(f"explode(sequence(0, if({first_only} AND part > 0, 0, host_parts - 1)))"))
         .selectExpr(
             f"least({own}, {other}) AS left_block",
             f"greatest({own}, {other}) AS right_block",
@@ -183,6 +211,17 @@ def _tiles(members: DataFrame, buckets: DataFrame, sets: DataFrame) -> DataFrame
     )
 
 
+def _links(members: DataFrame, tiles: DataFrame, threshold: float) -> DataFrame:
+    """Verify the tiles, and add the links inside the cores."""
+    in_cores = members.where("core").selectExpr("doc_id", "family_copies - copies AS links", "family AS root")
+    return materialize(_verify(tiles, threshold)).frame.unionByName(in_cores)
+
+
+def _labels(linked: DataFrame) -> DataFrame:
+    edges = linked.where("doc_id != root").selectExpr("doc_id AS src", "root AS dst", "1 AS weight")
+    return graph.components(materialize(graph.both_ways(edges))).toDF("doc_id", "label")
+
+
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
     """Count each text's `links` in each tile, and name the least text, its `root`, that they connect it to there."""
 
@@ -209,10 +248,8 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
 
 def _classes(signatures: DataFrame, originals: DataFrame, linked: DataFrame) -> DataFrame:
     """Merge the forests of all tiles, and hand the results of each text to its copies."""
-    edges = linked.where("doc_id != root").selectExpr("doc_id AS src", "root AS dst", "1 AS weight")
-    labels = graph.components(materialize(graph.both_ways(edges))).toDF("doc_id", "label")
     links = linked.groupBy("doc_id").agg(F.expr("sum(links) AS links"))
-    labelled = originals.join(labels, "doc_id", "left").join(links, "doc_id", "left")
+    labelled = originals.join(_labels(linked), "doc_id", "left").join(links, "doc_id", "left")
     labelled = materialize(
         labelled.selectExpr(
             "digest", "doc_id", "count", "coalesce(label, doc_id) AS label", "coalesce(links, 0) + count - 1 AS n_links"

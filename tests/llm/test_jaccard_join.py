@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from newsloom.llm import jaccard_join
+from newsloom.llm import jaccard_join, queries
+from newsloom.llm.inputs import narrowed_to
 from newsloom.llm.jaccard_join import similarity_classes
 from newsloom.llm.minhash import Banding, shingles_of
-from tests.llm.corpus import documents, edited, prose, with_odd_rows
-from tests.support import tuples
+from newsloom.sources.scratch import measure
+from tests.llm.corpus import documents, edited, given, prose, with_odd_rows
+from tests.support import data_dir, tuples
 
 
 def brute_force(texts):
@@ -54,6 +56,28 @@ def test_neither_boilerplate_nor_a_tight_crowd_is_compared_block_by_block(spark,
     assert compared[0].count() == 0
 
 
+def test_the_query_equals_brute_force(spark):
+    assert tuples(queries.jaccard_join(spark, data_dir("sf0.001"))) == brute_force(given("documents", size="sf0.001"))
+
+
+def test_the_classes_of_a_loose_crowd_cost_about_linear_work(spark, monkeypatch):
+    chance, template, compared, costs = random.Random(0), prose(1, 200), [], []
+    verify = jaccard_join._verify
+    monkeypatch.setattr(jaccard_join, "_verify", lambda tiles, bar: compared.append(tiles) or verify(tiles, bar))
+    for size in (600, 1200):
+        texts = {n: edited(template, chance.sample(range(200), 3), n) for n in range(size)}
+        found = similarity_classes(documents(spark, texts.items()), block_shingles=60_000, count_links=False)
+        assert tuples(found) == [(*row[:3], row[4]) for row in brute_force(texts)]
+        costs.append(sum(compared.pop().count() for _ in range(len(compared))))
+    assert costs[1] < 2.6 * costs[0]
+
+
+def test_few_texts_that_are_no_candidates_reach_the_shuffle(spark):
+    docs = spark.range(50_000).toDF("doc_id")
+    passed = {doc_id for (doc_id,) in tuples(narrowed_to(docs, measure(docs.where("doc_id < 5000"))))}
+    assert passed >= set(range(5000)) and len(passed) < 7000
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(similarity_classes(documents(spark, []))) == []
 
