@@ -16,7 +16,8 @@ from newsloom.llm.inputs import load, without
 from newsloom.llm.jaccard_join import similarity_classes
 from newsloom.llm.pieces import SentencePiece
 from newsloom.llm.queries import PIECE_MODEL, tokenizer_file, train_quality_model
-from newsloom.sources.scratch import scratch_path, scratch_scope
+from newsloom.llm.staging import run_stages
+from newsloom.sources.scratch import scratch_path
 from newsloom.sources.tables import spread_out
 
 
@@ -34,7 +35,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that five-word shingles with a similarity of 0.8 or more connect."""
-    return without(docs, similarity_classes(spread_out(docs, "doc_id")).where("NOT kept"))
+    return without(docs, similarity_classes(spread_out(docs, "doc_id"), count_links=False).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +57,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared scratch folder and read back."""
-    docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`; each result is written as Parquet and read back.
+
+    Under an `output` folder the last result outlives the application, and a run that was stopped
+    resumes after its last finished stage. Without one, the shared scratch folder is used.
+    """
+    return run_stages(load(spark, sf_dir, "documents"), STAGES, sf_dir, output or scratch_path(spark, "pipeline"))

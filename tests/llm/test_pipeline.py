@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from newsloom.llm.inputs import TABLES, load
+from newsloom.llm.staging import run_stages
 from newsloom.sources.scratch import materialize
-from tests.llm.corpus import CLASHING, edited, prose
-from tests.support import arrow_table, tuples
+from tests.llm.corpus import CLASHING, edited, given, prose
+from tests.support import arrow_table, data_dir, stop_before_finishing, tuples
 
 ITEM = prose(999, 30)
 CLEAN = {n: prose(n, 150) + "." for n in range(60)} | {60: None, 61: prose(61, 50_000) + "."}
@@ -50,3 +51,28 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, folder):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_tables(tmp_path))) == []
+
+
+def test_the_given_documents_lose_their_copies_and_leaks_and_little_else(spark):
+    texts = given("documents", size="sf0.001")
+    encoded = tuples(corpus_pipeline.run(spark, data_dir("sf0.001")), "doc_id", "round_trip")
+    kept = [texts[doc_id] for doc_id, round_trip in encoded if round_trip]
+    assert len(encoded) == len({"".join(text.split()) for text in kept}) > 0.6 * len(texts)
+    items = given("benchmark", "item_id", size="sf0.001").values()
+    assert any(item in text for item in items for text in texts.values())
+    assert not any(item in text for item in items for text in kept)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage_and_frees_those_before(spark, tmp_path):
+    calls = []
+
+    def adding(step):
+        return f"plus{step}", lambda spark, rows, folder: calls.append(step) or rows.selectExpr(f"id + {step} AS id")
+
+    stages = [adding(1), adding(10), adding(100), adding(1000)]
+    with stop_before_finishing("plus100"):
+        run_stages(spark.range(1), stages, "", str(tmp_path))
+    for _ in range(2):
+        assert tuples(run_stages(spark.range(1), stages, "", str(tmp_path))) == [(1111,)]
+    assert calls == [1, 10, 100, 100, 1000]
+    assert not list(tmp_path.glob("plus1/**/*.parquet"))
