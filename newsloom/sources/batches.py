@@ -2,7 +2,11 @@
 
 Every write goes to a new numbered folder, which counts only once a marker of the same name
 stands in `done/`. A job that stops halfway therefore leaves the earlier state readable, and no
-folder is renamed, so object stores work too. One writer per path is assumed.
+data is renamed, so object stores work too.
+
+Writers may race. Each batch has one slot for its successor, and only the writer that claims it gets
+its marker; the others raise `Conflict`. Should the winner stop between claim and marker, the next
+writer sets the marker for it.
 
 A job that runs for long merges small batches into larger ones. It can free the superseded folders
 that it wrote itself; `superseded` lists those of earlier runs for a retention policy.
@@ -13,9 +17,11 @@ from __future__ import annotations
 import logging
 import re
 import time
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field, replace
+from functools import wraps
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -29,6 +35,7 @@ log = logging.getLogger(__name__)
 
 MARKERS = "done"
 FOLLOWED = "followed"
+REVISED = "revised"
 BATCH_NAME = re.compile(
     r"(?P<folder>(?P<number>\d{10})-(?P<mode>full|part|from(?P<first>\d+))-(?P<tag>\w*)-[0-9a-f]{8})"
     r"(?:\.(?P<greatest>-?\d+))?"
@@ -39,6 +46,24 @@ MERGE_WIDTH = 8
 MERGED_FILE_BYTES = 64 << 20
 
 
+class Conflict(RuntimeError):
+    """A write was not published, because the table is no longer as its writer saw it."""
+
+
+def retried[**Arguments, Result](attempt: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Repeat a function that reads tables and then writes until it wins. Each loss means that another got ahead."""
+
+    @wraps(attempt)
+    def until_won(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        while True:
+            try:
+                return attempt(*args, **kwargs)
+            except Conflict as conflict:
+                log.info("%s; going on with what is left", conflict)
+
+    return until_won
+
+
 @dataclass(frozen=True)
 class Batch:
     """A finished write, which holds the rows of the writes numbered `first` to `number` and supersedes those.
@@ -85,7 +110,7 @@ def finished_batches(spark: SparkSession, path: str) -> list[Batch]:
     """
     markers = files.names_in(spark, f"{path}/{MARKERS}")
     names = [*files.names_in(spark, path), *markers]
-    foreign = [name for name in names if name not in (MARKERS, FOLLOWED) and not BATCH_NAME.fullmatch(name)]
+    foreign = [name for name in names if name not in (MARKERS, FOLLOWED, REVISED) and not BATCH_NAME.fullmatch(name)]
     if foreign:
         raise OSError(f"{path} is not a folder of batches: it holds {foreign[0]}")
     return _in_order(Batch.named(path, name) for name in markers)
@@ -118,11 +143,12 @@ def _in_order(batches: Iterable[Batch]) -> list[Batch]:
 def _still_marked(finished: list[Batch]) -> set[Batch]:
     """Name the batches whose markers are needed: the live ones, and those that stand for a past event.
 
-    The first says what the table was started from, the last full one gives its generation, and a
-    stream may yet replay the last tagged one.
+    The first says what the table was started from, the last full one gives its generation, and each
+    stream may yet replay the last that it tagged.
     """
-    full, tagged = [batch for batch in finished if batch.full], [batch for batch in finished if batch.tag]
-    return {*live_among(finished), *finished[:1], *full[-1:], *tagged[-1:]}
+    full = [batch for batch in finished if batch.full]
+    last_by_job = {batch.tag.rstrip("0123456789"): batch for batch in finished if batch.tag}
+    return {*live_among(finished), *finished[:1], *full[-1:], *last_by_job.values()}
 
 
 @dataclass(frozen=True)
@@ -135,8 +161,8 @@ class _Draft:
     after: list[Batch]
 
     @classmethod
-    def begin(cls, spark: SparkSession, path: str, mode: str, tag: str) -> _Draft:
-        after = finished_batches(spark, path)[-1:]
+    def begin(cls, spark: SparkSession, path: str, mode: str, tag: str, finished: list[Batch]) -> _Draft:
+        after = finished[-1:]
         number = (after[0].number if after else 0) + (not mode.startswith("from"))
         name = f"{number:010d}-{mode}-{tag}-{uuid4().hex[:8]}"
         if not BATCH_NAME.fullmatch(name):
@@ -148,17 +174,34 @@ class _Draft:
         return f"{self.path}/{self.name}"
 
     def finish(self, greatest: int | None = None) -> Batch:
-        if finished_batches(self.spark, self.path)[-1:] != self.after:
-            raise RuntimeError(f"another job wrote to {self.path} meanwhile; this write was not published")
-        batch = Batch.named(self.path, self.name if greatest is None else f"{self.name}.{greatest}")
-        files.write_marker(self.spark, batch.marker)
-        return batch
+        name = self.name if greatest is None else f"{self.name}.{greatest}"
+        if finished_batches(self.spark, self.path)[-1:] == self.after:
+            winner = Batch.named(self.path, files.claim(self.spark, _successor_slot(self.path, self.after), name))
+            files.write_marker(self.spark, winner.marker)
+            if winner.folder == self.folder:
+                return winner
+        system, own_folder = files.resolve(self.spark, self.folder)
+        system.delete(own_folder, True)
+        raise Conflict(f"another job wrote to {self.path} meanwhile; this write was not published")
+
+
+def _successor_slot(path: str, finished: list[Batch]) -> str:
+    return f"{finished[-1].folder if finished else path}/_next"
+
+
+def _settled_batches(spark: SparkSession, path: str) -> list[Batch]:
+    """List the finished batches for a writer, after finishing any that has won its slot but lacks its marker."""
+    finished = finished_batches(spark, path)
+    for name in files.names_in(spark, _successor_slot(path, finished)):
+        finished.append(Batch.named(path, name))
+        files.write_marker(spark, finished[-1].marker)
+    return finished
 
 
 @contextmanager
 def publish(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new folder to write into, which replaces the earlier ones if the block ends without an error."""
-    draft = _Draft.begin(spark, path, "full", "")
+    draft = _Draft.begin(spark, path, "full", "", _settled_batches(spark, path))
     yield draft.folder
     draft.finish()
 
@@ -181,6 +224,7 @@ class BatchTable:
 
     With `folder_per`, each batch keeps the values of that column in separate subfolders.
     With `ids`, an SQL expression, its greatest value is noted in the markers.
+    `defaults` stand for the nulls of some columns.
     """
 
     spark: SparkSession
@@ -189,6 +233,12 @@ class BatchTable:
     fold: Callable[[DataFrame], DataFrame] | None = None
     folder_per: str | None = None
     ids: str | None = None
+    defaults: Mapping[str, int] = field(default_factory=dict)
+    snapshot: list[Batch] | None = field(default=None, kw_only=True)
+
+    def pinned(self) -> Self:
+        """Return the table as it stands now. It takes one write, which raises `Conflict` if any other came first."""
+        return replace(self, snapshot=_settled_batches(self.spark, self.path)) if self.snapshot is None else self
 
     def read(self) -> DataFrame:
         """Return the rows as of now; later writes do not show in the returned frame."""
@@ -200,7 +250,7 @@ class BatchTable:
 
     def batches(self) -> list[Batch]:
         """List the batches that make up the table now."""
-        return live_among(finished_batches(self.spark, self.path))
+        return live_among(self._finished())
 
     def rows_of(self, batches: Iterable[Batch]) -> DataFrame:
         """Return the rows of some of the batches."""
@@ -210,7 +260,9 @@ class BatchTable:
         """Return the rows under some of the table's folders."""
         if not folders:
             return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        rows = reader.parquet(*folders, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return rows.fillna(dict(self.defaults)) if self.defaults else rows
 
     def announcements(self, hold: bool = True) -> DataFrame:
         """Return a stream with the name of every finished batch. With `hold`, the table's writer frees none again."""
@@ -232,33 +284,42 @@ class BatchTable:
 
     def generation(self) -> int:
         """Return a number that changes whenever the table is replaced."""
-        return max((batch.number for batch in finished_batches(self.spark, self.path) if batch.full), default=0)
+        return max((batch.number for batch in self._finished() if batch.full), default=0)
 
     def has(self, tag: str) -> bool:
         """Tell whether a batch with this tag was ever finished."""
-        return any(batch.tag == tag for batch in finished_batches(self.spark, self.path))
+        return any(batch.tag == tag for batch in self._finished())
+
+    def since(self, tag: str) -> list[Batch]:
+        """List the live batches from that on which holds the rows of a tag."""
+        number = min(batch.number for batch in self._finished() if batch.tag == tag)
+        return [batch for batch in self.batches() if batch.number >= number]
 
-    def append(self, rows: DataFrame, tag: str = "", at_most: int | None = None) -> None:
-        """Add rows, of which there may be known to be `at_most` so many. A tag that was used before adds nothing."""
-        if not (tag and self.has(tag)):
-            self._write(rows, "part", tag, at_most)
+    def append(self, rows: DataFrame, tag: str = "") -> None:
+        """Add rows. A tag that was used before adds nothing."""
+        table = self.pinned()
+        if not (tag and table.has(tag)):
+            table._write(rows, "part", tag)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        self._write(rows, "full")
+        self.pinned()._write(rows, "full")
 
     def compact(self) -> None:
         """Rewrite the table as one batch."""
-        if len(self.batches()) > 1:
-            self.replace(self.read())
+        table = self.pinned()
+        if len(table.batches()) > 1:
+            table.replace(table.read())
 
     def merge_recent(self, width: int = MERGE_WIDTH) -> None:
         """Merge the newest batches once `width` of them have gathered, leaving alone the far larger ones before.
 
         A batch is rewritten only when those after it add up to half its size. So a row is rewritten
         logarithmically often, and the number of batches grows with the logarithm of the table's size.
+        A merge that loses to another writer is left for the next call.
         """
-        batches = self.batches()
+        table = self.pinned()
+        batches = table.batches()
         sizes = [files.total_bytes(self.spark, batch.folder) for batch in batches] if len(batches) >= width else []
         while sizes and sizes[0] > 2 * sum(sizes[1:]):
             batches, sizes = batches[1:], sizes[1:]
@@ -266,7 +327,8 @@ class BatchTable:
             rows = self.rows_of(batches)
             rows = self.fold(rows) if self.fold else rows.coalesce(1 + sum(sizes) // MERGED_FILE_BYTES)
             last_tag = next((batch.tag for batch in reversed(batches) if batch.tag), "")
-            self._write(rows, f"from{batches[0].first}", last_tag)
+            with suppress(Conflict):
+                table._write(rows, f"from{batches[0].first}", last_tag)
 
     def free_superseded(self, after_seconds: float) -> None:
         """Delete the batches that this run wrote itself, once they have been superseded for `after_seconds`.
@@ -287,21 +349,24 @@ class BatchTable:
                     system.delete(files.resolve(self.spark, own.batch.marker)[1], False)
                     written.remove(own)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str = "", at_most: int | None = None) -> None:
+    def _finished(self) -> list[Batch]:
+        return finished_batches(self.spark, self.path) if self.snapshot is None else self.snapshot
+
+    def _write(self, rows: DataFrame, mode: str, tag: str = "") -> None:
         typed, written = rows.to(StructType.fromDDL(self.schema)), Observation()
         observed = typed.observe(written, F.expr("count(*) AS rows"), F.expr(f"max({self.ids or 0}) AS greatest"))
-        draft = _Draft.begin(self.spark, self.path, mode, tag)
-        self._writer(observed, self._size(typed, at_most)).parquet(draft.folder)
+        draft = _Draft.begin(self.spark, self.path, mode, tag, self._finished())
+        self._writer(observed).parquet(draft.folder)
+        self._complete(draft.folder, written.get["rows"])
         batch = draft.finish(max(self.greatest_id(), written.get["greatest"] or 0) if self.ids else None)
         _written_here.setdefault(self.path, []).append(_OwnBatch(batch))
         verb = {"full": "left", "part": "added"}.get(mode, "merged")
         log.info("%s %d rows in %s", verb, written.get["rows"], self.path)
 
-    def _size(self, rows: DataFrame, at_most: int | None) -> int | None:
-        """Tell `_writer` how many rows to expect, as far as it needs to know."""
-        return at_most
+    def _complete(self, folder: str, rows: int) -> None:
+        """Add whatever else belongs to a batch of so many rows, before it is published."""
 
-    def _writer(self, rows: DataFrame, size: int | None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.folder_per:
             return rows.selectExpr("*", f"{self.folder_per} AS collection").write.partitionBy("collection")
         return rows.write

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -37,12 +38,18 @@ def row_groups(spark: SparkSession, file: str) -> int:
     return reader.readFooter(spark._jsc.hadoopConfiguration(), resolve(spark, file)[1]).getBlocks().size()
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """Spell a path in full, scheme included."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder with its parents and return its address, scheme included."""
     system, location = resolve(spark, folder)
     if not system.mkdirs(location):
         raise OSError(f"cannot create {folder}")
-    return system.makeQualified(location).toString()
+    return address(spark, folder)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -53,10 +60,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
-    """Create a file that holds its own name. It appears whole or not at all."""
+    """Create a file that holds its own name. It appears whole or not at all, also if several write it at once."""
     folder, _, name = path.rpartition("/")
-    system, draft = resolve(spark, f"{folder}/_{name}")
+    (system, draft), (_, marker) = resolve(spark, f"{folder}/_{uuid4().hex}"), resolve(spark, path)
     stream = system.create(draft, False)
     stream.write(name.encode())
     stream.close()
-    move(spark, f"{folder}/_{name}", path)
+    if not system.rename(draft, marker):
+        system.delete(draft, False)
+        if not system.exists(marker):
+            raise OSError(f"cannot create {path}")
+
+
+def claim(spark: SparkSession, slot: str, name: str) -> str:
+    """Put a name into a slot unless it holds one already, atomically, and return the name that it holds.
+
+    A folder with the name in it is renamed to the slot. Only one such rename can succeed; a later one
+    fails, or leaves its folder hidden inside the slot. That takes a file system that renames folders
+    atomically, as POSIX ones, HDFS and hierarchical object stores do.
+    """
+    own_folder = f"{slot}-{uuid4().hex}"
+    system, draft = resolve(spark, own_folder)
+    system.create(resolve(spark, f"{own_folder}/{name}")[1], False).close()
+    if not system.rename(draft, resolve(spark, slot)[1]):
+        system.delete(draft, True)
+    held = names_in(spark, slot)
+    if len(held) != 1:
+        raise OSError(f"{slot} holds {len(held)} claims; its file system may not rename folders atomically")
+    return held[0]

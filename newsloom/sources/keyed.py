@@ -1,52 +1,44 @@
-"""A table in which looking up a few keys reads only a few files."""
+"""A table in which a lookup costs as much as its keys, not as much as the table."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from newsloom.sources import files
+from newsloom.sources import files, sorted_runs
 from newsloom.sources.batches import BatchTable
 
-ROWS_PER_BUCKET = 200_000
+# Reading a batch of up to this many rows whole costs less than looking into it.
+SCANNED_ROWS = 1 << 14
 
-# This bounds the folders of a batch, and the bucket numbers that a lookup collects.
-MAX_BUCKET_BITS = 16
+_RUN = "sorted_in_"
 
 
 @dataclass(frozen=True)
 class KeyedTable(BatchTable):
-    """Each batch is laid out in folders by the hash of `key`, in a power of two of them that follows its size."""
+    """Beside its Parquet files, which serve scans, each larger batch is kept as a sorted run by `key`.
+
+    Merging batches merges their runs, so a lookup visits logarithmically many.
+    """
 
     key: str = "url"
 
     def near(self, keys: DataFrame) -> DataFrame:
-        """Return, unfolded, the rows of the buckets that the given keys fall into; all their rows are among these."""
-        folders, spread = [], []
+        """Return, unfolded, few rows among which are all that have one of the given keys."""
+        scanned, runs = [], {}
         for batch in self.batches():
-            buckets = {name for name in files.names_in(self.spark, batch.folder) if name.startswith("of_")}
-            if buckets:
-                spread.append((batch.folder, buckets))
+            run = next((name for name in files.names_in(self.spark, batch.folder) if name.startswith(_RUN)), None)
+            if run:
+                runs[files.address(self.spark, f"{batch.folder}/{run}")] = int(run.removeprefix(_RUN))
             else:
-                folders.append(batch.folder)
-        hashes = keys.select(self._bucket(1 << MAX_BUCKET_BITS)).distinct().collect() if spread else []
-        for folder, buckets in spread:
-            count = int(min(buckets).removeprefix("of_").partition("=")[0])
-            folders += [f"{folder}/{name}" for name in buckets & {f"of_{count}={row[0] % count}" for row in hashes}]
-        return self.rows_in(folders)
-
-    def _writer(self, rows: DataFrame, size: int | None) -> DataFrameWriter:
-        count = 1 << min(math.ceil(math.log2(max(size / ROWS_PER_BUCKET, 1))), MAX_BUCKET_BITS)
-        if count == 1:
-            return rows.write
-        column = f"of_{count}"
-        return rows.withColumn(column, self._bucket(count)).hint("rebalance", column).write.partitionBy(column)
-
-    def _size(self, rows: DataFrame, at_most: int | None) -> int:
-        return rows.count() if at_most is None else at_most
-
-    def _bucket(self, count: int) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(count))
+                scanned.append(batch)
+        rows = self.rows_of(scanned)
+        return rows.union(sorted_runs.find(keys, self.key, runs, rows.schema)) if runs else rows
+
+    def _complete(self, folder: str, rows: int) -> None:
+        if rows > SCANNED_ROWS:
+            segments = math.ceil(rows / sorted_runs.ROWS_PER_SEGMENT)
+            run = files.make_folder(self.spark, f"{folder}/{_RUN}{segments}")
+            sorted_runs.write(self.rows_in([folder]), self.key, run, segments)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from newsloom.sources import schemas
-from newsloom.sources.batches import MERGE_WIDTH, BatchTable
+from newsloom.sources.batches import MERGE_WIDTH, BatchTable, retried
 from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.scratch import scratch_scope
 
@@ -110,7 +110,7 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         def run_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                handle(batch, f"{self.name}_{source}_{batch_id}")
+                retried(handle)(batch, f"{self.name}_{source}_{batch_id}")
                 self.tidy()
 
         trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}

@@ -40,7 +40,7 @@ class NewLinksStream(StreamJob):
         self.stored.append(self.news, "news")
         seen = materialize(links.first_sightings(batch))
         known = self.stored.near(seen.frame).union(self.queue.near(seen.frame).select("url"))
-        self.queue.append(only_unknown(seen, known, "url"), tag, seen.rows)
+        self.queue.append(only_unknown(seen, known, "url"), tag)
 
     def result(self) -> DataFrame:
         """Return the fetch queue."""
@@ -94,7 +94,7 @@ class UrlIndexStream(StreamJob):
         lists = judged.groupBy("fetch_id", "fetched_at").agg(F.expr("int(count_if(known)) AS n_known"), F.expr(wanted))
         self.fetch_lists.append(lists, tag)
         if arrived.totals["pages"]:
-            self.index.append(earliest.frame.where("is_new"), tag, arrived.totals["pages"])
+            self.index.append(earliest.frame.where("is_new"), tag)
 
     def result(self) -> DataFrame:
         """Return each poll's number of known links, and the others in the order of the listing."""
@@ -143,7 +143,7 @@ class FetchLagStream(StreamJob):
         self.matches.append(_best(in_time.unionByName(seen.frame, allowMissingColumns=True)), tag)
         # A first sighting only ever moves back, so what is too late now can never matter.
         may_matter = f"first_seen IS NULL OR happened_at <= first_seen + {self.within}"
-        self.events.append(lookup(arrived.frame, seen, "url", "left").where(may_matter), tag, arrived.rows)
+        self.events.append(lookup(arrived.frame, seen, "url", "left").where(may_matter), tag)
 
     def result(self) -> DataFrame:
         """Return each link's first sighting, and its match with the lag, or nulls without one."""

@@ -120,14 +120,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_before_finishing(table: str) -> Iterator[None]:
-    """Let the block die when it has written a batch of the named table but not yet marked it as finished."""
-    write_marker = files.write_marker
+def stop_before_finishing(table: str, step: str = "claim") -> Iterator[None]:
+    """Let the block die when it has written a batch of the named table, before its `claim` or its `write_marker`."""
+    original = getattr(files, step)
 
-    def failing(spark: SparkSession, path: str) -> None:
+    def failing(spark: SparkSession, path: str, *more: str) -> str | None:
         if f"/{table}/" in path:
             raise Stopped("stopped on purpose")
-        write_marker(spark, path)
+        return original(spark, path, *more)
 
-    with patch.object(files, "write_marker", failing), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(files, step, failing), pytest.raises(Exception, match="stopped on purpose"):
         yield
