@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import ingest, learn, maintain, train
 from newsloom.jobs.stages import STAGES, Locations, run_stages
+from newsloom.jobs.workers import run_worker
 from newsloom.operators import gazetteer, terms, tone
 from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import ToneModel
@@ -31,7 +32,7 @@ from newsloom.sources.tables import read_table
 from newsloom.streaming.base import POLL_SECONDS, StreamJob
 from newsloom.streaming.entity_streams import EpisodeStream, NegativeToneAlertStream, WindowStream
 from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream, UrlIndexStream
-from newsloom.streaming.store_streams import ExtractStream, IngestStream, MonitorStream, ScoreStream
+from newsloom.streaming.store_streams import EditStream, ExtractStream, IngestStream, MonitorStream, ScoreStream
 from newsloom.streaming.term_streams import DocFrequencyStream
 
 LOCATIONS = {
@@ -99,6 +100,13 @@ def run(call: Invocation) -> None:
     run_stages(call.spark, locations, args.stage or tuple(STAGES), call.site())
 
 
+def work(call: Invocation) -> None:
+    """Repeat one stage, beside any other workers on the store, until no stage has work left."""
+    args = call.args
+    locations = Locations(args.store, args.listings, args.pages, args.gazetteer, args.tone_model)
+    run_worker(call.spark, locations, args.stage, call.site(), patience_seconds=args.patience_seconds)
+
+
 def upsert(call: Invocation) -> None:
     """Bring stored articles up to their latest good fetch."""
     ingest.upsert_latest(call.store(), call.table("pages", "article_pages"), call.site())
@@ -197,6 +205,7 @@ STREAMS: dict[type[StreamJob], tuple[Sequence[str], Callable[[Invocation], Strea
         lambda call: MonitorStream(call.store(), call.dictionary(), call.tone_model(), call.site()),
     ),
     IngestStream: (["store"], lambda call: IngestStream(call.store(), call.site())),
+    EditStream: (["store"], lambda call: EditStream(call.store(), call.site())),
     ExtractStream: (["store", "gazetteer"], lambda call: ExtractStream(call.store(), call.dictionary())),
     ScoreStream: (["store", "tone_model"], lambda call: ScoreStream(call.store(), call.tone_model())),
     NewLinksStream: (
@@ -234,6 +243,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("import", import_tables, "store", optional=["news", "sentences"])
     staged = add("run", run, "store", optional=["listings", "pages", "gazetteer", "tone_model"])
     staged.add_argument("--stage", action="append", choices=STAGES)
+    worker = add("work", work, "store", optional=["listings", "pages", "gazetteer", "tone_model"])
+    worker.add_argument("stage", choices=STAGES)
+    worker.add_argument("--patience-seconds", type=float, default=3600, help="how long to wait for other stages")
     add("upsert", upsert, "store", "pages")
     add("correct", correct, "store", "pages", "gazetteer", "tone_model")
     add("repair", repair, "store")

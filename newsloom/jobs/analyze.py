@@ -10,43 +10,46 @@ from newsloom.operators.joins import lookup
 from newsloom.operators.ordering import with_new_ids
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex
 from newsloom.operators.tone import ToneModel
+from newsloom.sources.batches import BatchTable, retried
 from newsloom.sources.scratch import measure, scratch_scope
 from newsloom.sources.store import NewsStore
 
 
+@retried
 def extract_pending(store: NewsStore, index: PhraseIndex) -> None:
     """Store the person and place sentences of all pending articles, then mark those articles done.
 
     After a stop between the two writes the articles are still pending, and the sentences that were
-    stored for them are not stored again.
+    stored for them are not stored again. The same holds for what another job stores meanwhile.
     """
-    pending = store.pending_news()
-    ids = measure(pending.rows.select("news_id"), least="min(news_id)")
+    sentences, pending = store.sentence_rows.pinned(), store.pending_news()
+    ids = measure(pending.rows.select("news_id", "revision"), least="min(news_id)")
     if not ids.rows:
         return
     with scratch_scope(store.spark):
         # Ids rise, so this bound lets Parquet skip the sentences of older articles.
-        recent = store.standing(store.sentence_rows.read()).where(F.col("news_id") >= ids.totals["least"])
+        recent = store.standing(sentences.read()).where(F.col("news_id") >= ids.totals["least"])
         stored = lookup(recent.where("sent_no IS NOT NULL"), ids, "news_id", "left_semi")
         found = mentions.routed_sentences(pending.rows, index)
-        add_sentences(store, found.join(stored, [*SENTENCE_KEY, "kind", "sentence"], "left_anti"))
-        store.extracted.append(ids.frame, pending.tag)
+        add_sentences(sentences, found.join(stored, [*SENTENCE_KEY, "kind", "sentence"], "left_anti"))
+        pending.finish(ids.frame)
 
 
-def add_sentences(store: NewsStore, routed: DataFrame, tag: str = "") -> None:
+def add_sentences(sentences: BatchTable, routed: DataFrame, tag: str = "") -> None:
     """Append routed sentences under new ids, waiting for their tone."""
-    numbered = with_new_ids(routed, "sentence_id", [*SENTENCE_KEY, "kind"], store.sentence_rows.greatest_id())
-    store.sentence_rows.append(numbered.withColumn("is_analyzed", F.lit(False)), tag)
+    table = sentences.pinned()
+    numbered = with_new_ids(routed, "sentence_id", [*SENTENCE_KEY, "kind"], table.greatest_id())
+    table.append(numbered.withColumn("is_analyzed", F.lit(False)), tag)
 
 
+@retried
 def score_pending(store: NewsStore, model: ToneModel) -> None:
     """Give every pending sentence of both collections its best labels, which also marks it done."""
     pending = store.pending_sentences()
     if not pending.rows.isEmpty():
-        add_scores(store, pending.rows, model, pending.tag)
+        pending.finish(best_tones(pending.rows, model))
 
 
-def add_scores(store: NewsStore, sentences: DataFrame, model: ToneModel, tag: str = "") -> None:
-    """Score sentences and record their best labels by `sentence_id`."""
-    scored = model.score(sentences, ["sentence_id"])
-    store.scores.append(scored.withColumn("tonality", tone.best_labels("tonality")), tag)
+def best_tones(sentences: DataFrame, model: ToneModel) -> DataFrame:
+    """Score sentences, and keep their best labels by `sentence_id`."""
+    return model.score(sentences, ["sentence_id"]).withColumn("tonality", tone.best_labels("tonality"))

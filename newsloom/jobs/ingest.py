@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.operators import articles, links, sketches
+from newsloom.operators import articles, edits, links, sketches
 from newsloom.operators.joins import fits_broadcast, lookup, only_unknown
 from newsloom.operators.ordering import with_new_ids
 from newsloom.site_profile import DEFAULT_SITE, Site
-from newsloom.sources.scratch import Sized, materialize, scratch_scope
+from newsloom.sources.batches import retried
+from newsloom.sources.scratch import Sized, materialize, measure, scratch_scope
 from newsloom.sources.store import NewsStore
 
 
@@ -25,8 +26,8 @@ def ingest_listed(store: NewsStore, listings: DataFrame, fetches: DataFrame, sit
 def admit(store: NewsStore, judged: DataFrame) -> None:
     """Store the first accepted fetch of every unknown url as pending, and set rejected fetches apart.
 
-    Both writes skip what is there already, so the same fetches can be admitted any number of times.
-    To find that out, they read the url index's buckets for these urls and the rejects in this range of ids.
+    Both writes skip what is there already, so the same fetches can be admitted any number of times, also
+    at once. To find that out, they look these urls up in the index, and read the rejects in this range of ids.
     """
     parsed = materialize(
         judged,
@@ -35,38 +36,61 @@ def admit(store: NewsStore, judged: DataFrame) -> None:
         least="min(fetch_id)",
         greatest="max(fetch_id)",
     )
-    key_bytes = parsed.totals["key_bytes"]
     if parsed.totals["rejected"]:
-        rejects = parsed.bounding(articles.rejected(parsed.frame))
-        in_range = F.col("fetch_id").between(parsed.totals["least"], parsed.totals["greatest"])
-        store.rejects.append(only_unknown(rejects, store.rejects.read().where(in_range), "fetch_id", key_bytes))
+        _add_rejects(store, parsed)
     if parsed.rows > parsed.totals["rejected"]:
-        firsts = parsed.bounding(articles.first_versions(parsed.frame))
-        unknown = only_unknown(firsts, store.urls_near(parsed.frame), "url", key_bytes)
-        store.articles.append(_as_new_articles(unknown, store))
+        _add_articles(store, parsed)
 
 
 def upsert_latest(store: NewsStore, fetches: DataFrame, site: Site = DEFAULT_SITE) -> None:
     """Bring stored articles up to their latest good fetch, and add those that the store lacks.
 
-    An article whose text changed has its sentences withdrawn, and waits for extraction again. The
-    articles are replaced last and in one step, so after a stop a rerun finds the same edits.
+    Only those rows are written, and the url index stays in use. An article whose text changed has
+    its sentences withdrawn, and waits for extraction again. The articles are written last and in one
+    step, so after a stop a rerun finds the same edits.
     """
     with scratch_scope(store.spark):
-        latest = materialize(articles.latest_versions(articles.judge_fetches(fetches, site)).drop("fetched_at"))
-        stored = store.news()
-        taken_over = ["fetch_id", *articles.CONTENT]
-        updates = latest.bounding(latest.frame.select("url", F.struct(*taken_over).alias("fresh")))
-        matched, is_edited = lookup(stored, updates, "url", "left"), "fresh IS NOT NULL AND NOT fresh.text <=> text"
-        if store.sentence_rows.batches():
-            edited = materialize(matched.where(is_edited).select("news_id"))
-            if edited.rows:
-                store.withdrawn.append(lookup(store.sentences(), edited, "news_id", "left_semi"))
-
-        columns = {name: F.expr(f"if(fresh IS NULL, {name}, fresh.{name})") for name in taken_over}
-        columns["is_analyzed"] = F.expr(f"if({is_edited}, false, is_analyzed)")
-        inserted = _as_new_articles(only_unknown(latest, stored, "url"), store)
-        store.articles.replace(matched.withColumns(columns).drop("fresh").unionByName(inserted))
+        store.index_urls()
+        latest = articles.latest_versions(articles.judge_fetches(fetches, site)).drop("fetched_at")
+        _take_over(store, materialize(latest.select("*", edits.digests())))
+
+
+@retried
+def withdraw_sentences(store: NewsStore, edited: DataFrame) -> None:
+    """Set apart the sentences of the `edited` articles, each of which is given by its news_id."""
+    withdrawn = store.withdrawn.pinned()
+    if store.sentence_rows.batches():
+        ids = materialize(edited.select("news_id").distinct(), least="min(news_id)")
+        if ids.rows:
+            recent = store.sentences().where(F.col("news_id") >= ids.totals["least"])
+            withdrawn.append(lookup(recent, ids, "news_id", "left_semi"))
+
+
+@retried
+def _add_rejects(store: NewsStore, parsed: Sized) -> None:
+    table, rejects = store.rejects.pinned(), parsed.bounding(articles.rejected(parsed.frame))
+    in_range = table.read().where(F.col("fetch_id").between(parsed.totals["least"], parsed.totals["greatest"]))
+    table.append(only_unknown(rejects, in_range, "fetch_id", parsed.totals["key_bytes"]))
+
+
+@retried
+def _add_articles(store: NewsStore, parsed: Sized) -> None:
+    table, firsts = store.articles.pinned(), parsed.bounding(articles.first_versions(parsed.frame))
+    unknown = only_unknown(firsts, store.urls_near(parsed.frame), "url", parsed.totals["key_bytes"])
+    table.append(_as_new_articles(unknown, store))
+
+
+@retried
+def _take_over(store: NewsStore, latest: Sized) -> None:
+    table = store.articles.pinned()
+    stored = store.versions_of(measure(latest.frame.select("url")))
+    stored = materialize(stored.selectExpr("url", "news_id", "struct(revision, fetch_id, is_analyzed, digests) AS old"))
+    matched = lookup(stored.frame, latest, "url").where("NOT (old.fetch_id <=> fetch_id AND old.digests <=> digests)")
+    withdraw_sentences(store, matched.where("NOT old.digests.text <=> digests.text"))
+    flag = "if(old.digests.text <=> digests.text, old.is_analyzed, false) AS is_analyzed"
+    edited = matched.selectExpr("*", "old.revision + 1 AS revision", flag)
+    inserted = _as_new_articles(only_unknown(latest, stored.frame, "url"), store)
+    table.revise(edited.unionByName(inserted, allowMissingColumns=True))
 
 
 def _judge_linked(fetches: DataFrame, new_links: Sized, site: Site) -> DataFrame:

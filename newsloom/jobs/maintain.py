@@ -50,9 +50,9 @@ def repair_sentences(store: NewsStore) -> None:
 
 
 def compact_store(store: NewsStore) -> None:
-    """Fold the ledgers into the rows, and the many small batches of a polling job into one."""
-    store.articles.replace(store.news())
-    store.sentence_rows.replace(store.sentences())
+    """Fold the ledgers and the edits into the rows, and the many small batches of a polling job into one."""
+    store.articles.pinned().replace(store.news())
+    store.sentence_rows.pinned().replace(store.sentences())
     for table in (store.withdrawn, store.rejects, store.quarantine):
         table.compact()
 

@@ -83,6 +83,20 @@ class Timeline:
         rows = self._with_carry(F.sum(value), F.sum)
         return replace(self, rows=rows.withColumn(name, so_far + F.coalesce("_carry", F.lit(0))).drop("_carry"))
 
+    def with_running_max(self, name: str, value: Column) -> Timeline:
+        """Add the greatest `value` of the key's rows up to and including this one."""
+        so_far = F.max(value).over(Window.partitionBy(self.key, "_block").orderBy(*self.order))
+        rows = self._with_carry(F.max(value), F.max)
+        return replace(self, rows=rows.withColumn(name, F.greatest(so_far, "_carry")).drop("_carry"))
+
+    def where(self, condition: str) -> Timeline:
+        """Keep the rows that meet a condition, in their blocks."""
+        return replace(self, rows=self.rows.where(condition)).stored()
+
+    def stored(self) -> Timeline:
+        """Store what has been added so far, since each further step reads the rows twice."""
+        return replace(self, rows=materialize(self.rows).frame)
+
     def _with_carry(self, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
         summaries = self.rows.groupBy(self.key, "_block").agg(summary.alias("_summary"))
         edges = summaries.groupBy("_block").agg(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.jobs import ingest, maintain, train
-from newsloom.jobs.stages import Locations, run_stages
+from newsloom.jobs.stages import STAGES, Locations, run_stages
+from newsloom.jobs.workers import run_worker
 from newsloom.operators import housekeeping, tone
 from newsloom.operators.joins import lookup
 from newsloom.plans.inputs import copy_of_store, dictionary, fitted_tone_model
@@ -64,6 +67,29 @@ def pages_to_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentences.selectExpr("url", "sent_no", "kind", "sentence", *best)
 
 
+def concurrent_store_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole store after two workers of each stage have raced through it.
+
+    One row per sentence, and one per article without any. The old ids are null for what the workers
+    added, and `label` is the best tone of the sentences that they scored.
+    """
+    store = copy_of_store(spark, data_dir, news=True, sentences=True)
+    locations = _prepared(store, data_dir, with_model=True)
+    with ThreadPoolExecutor(2 * len(STAGES)) as pool:
+        workers = [pool.submit(run_worker, spark, locations, stage, poll_seconds=0.3) for stage in [*STAGES] * 2]
+    for worker in workers:
+        worker.result()
+
+    articles = store.articles.read().selectExpr("news_id", "url", "if(fetch_id IS NULL, news_id, NULL) AS old_news_id")
+    labels = store.scores.read().selectExpr("sentence_id", "get(tonality, 0).label AS label")
+    old_id = "if(sent_no IS NULL, sentence_id, NULL) AS old_sentence_id"
+    labelled = store.sentences().join(labels, "sentence_id", "left")
+    sentences = labelled.selectExpr("news_id", old_id, "sent_no", "kind", "is_analyzed", "label")
+    silent = articles.join(sentences.select("news_id").distinct(), "news_id", "left_anti")
+    everything = lookup(sentences, measure(articles), "news_id", "left").unionByName(silent, allowMissingColumns=True)
+    return everything.select(*articles.columns[1:], *sentences.columns[1:])
+
+
 def news_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after merging in the latest good fetch of each page, with what happened to each row.
 
@@ -132,6 +158,10 @@ def news_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(store: NewsStore, data_dir: str, *stages: str) -> None:
+    run_stages(store.spark, _prepared(store, data_dir, with_model="score" in stages), stages)
+
+
+def _prepared(store: NewsStore, data_dir: str, with_model: bool) -> Locations:
     spark = store.spark
     locations = Locations(
         store=store.root,
@@ -140,6 +170,6 @@ def _run(store: NewsStore, data_dir: str, *stages: str) -> None:
         gazetteer=f"{data_dir}/gazetteer.parquet",
         tone_model=output_path(spark, "tone-model"),
     )
-    if "score" in stages:
+    if with_model:
         train.train_tone_model(load(spark, data_dir, "tone_examples", spread=True), locations.tone_model)
-    run_stages(spark, locations, stages)
+    return locations

@@ -13,7 +13,7 @@ from newsloom.streaming.base import StreamJob
 from newsloom.streaming.entity_streams import EpisodeStream, NegativeToneAlertStream, WindowStream
 from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream, UrlIndexStream
 from newsloom.streaming.replay import WAVES, replay
-from newsloom.streaming.store_streams import ExtractStream, IngestStream, MonitorStream, ScoreStream
+from newsloom.streaming.store_streams import EditStream, ExtractStream, IngestStream, MonitorStream, ScoreStream
 from newsloom.streaming.term_streams import DocFrequencyStream
 
 
@@ -50,6 +50,20 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("url", "if(fetch_id IS NULL, news_id, NULL) AS old_news_id", "is_analyzed", *figures)
 
 
+def article_edits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every insert and edit that refetches make to the stored articles, with the values that it left.
+
+    A fetch that is older than one before it is skipped, and one that changes nothing writes nothing.
+    `old_news_id` is null for articles that the stream added.
+    """
+    job = EditStream(copy_of_store(spark, data_dir, news=True))
+    last_old_id = job.store.greatest_news_id()
+    _replay(job, data_dir)
+    old_id = f"if(news_id <= {last_old_id}, news_id, NULL) AS old_news_id"
+    values = ["title", "published_at", "text", "comment_count", "is_analyzed"]
+    return job.result().selectExpr("url", old_id, "fetch_id", "action", *values)
+
+
 def extract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person and place sentences of pending articles, extracted as they arrive.
 

@@ -2,21 +2,29 @@
 
 Articles and sentences are written once. Progress is kept in narrow ledgers, of extracted article
 ids, of sentence scores and of withdrawn sentences, which reading applies. Flagging a row never
-rewrites its text.
+rewrites its text, and editing an article only appends its new revision.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsloom.operators.edits import DIGESTS, digests
+from newsloom.operators.joins import lookup
+from newsloom.operators.ordering import first_per_group
 from newsloom.sources import files, schemas
-from newsloom.sources.batches import MERGE_WIDTH, Batch, BatchTable, superseded
+from newsloom.sources.batches import MERGE_WIDTH, Batch, BatchTable, Conflict, superseded
 from newsloom.sources.keyed import KeyedTable
+from newsloom.sources.revised import RevisedTable
+from newsloom.sources.scratch import Sized, materialize
 
-_FOLDERS = {"articles", "sentences", "extracted", "scores", "urls", "withdrawn", "rejects", "quarantine", "streams"}
+_FOLDERS = "articles sentences extracted scores urls withdrawn rejects quarantine streams receipts".split()
+_VERSION = ["news_id", "revision"]
 _PASS = "through_"
 
 # Up to this many bytes of articles, reading their urls in place costs less than indexing them.
@@ -25,27 +33,34 @@ UNINDEXED_BYTES = 64 << 20
 
 @dataclass(frozen=True)
 class Queue:
-    """The `rows` that wait for a job, and the `tag` under which the job enters all of them in its ledger.
+    """The `rows` that wait for a job, the `ledger` as it stood then, and the `tag` of their entry in it.
 
     The tag tells later passes which batches of the table they need not read again, so a pass costs
     as much as what has arrived since the last one.
     """
 
     rows: DataFrame
+    ledger: BatchTable
     tag: str
 
     @classmethod
-    def of(cls, table: BatchTable, ledger: BatchTable, key: str) -> Queue:
-        """Find the rows whose flag is false, not null, and that the ledger lacks."""
+    def of(cls, table: BatchTable, ledger: BatchTable, key: Sequence[str]) -> Queue:
+        """Find the rows whose flag is false, not null, and that the ledger lacks. The key begins with an id."""
+        ledger = ledger.pinned()
         entries = ledger.batches()
         batches, tag = _since_last_pass(table, entries)
-        arrived = table.rows_of(batches).where("NOT is_analyzed")
+        rows = table.latest_of(batches) if isinstance(table, RevisedTable) else table.rows_of(batches)
+        arrived = rows.where("NOT is_analyzed")
         done = ledger.rows_of(entry for entry in entries if not entry.tag.startswith(_PASS))
         if batches and max(batches[0].first, 1) <= _last_pass(entries):
             # New rows were merged with some that are done. Ids rise, so Parquet can skip most of the ledger.
-            least = arrived.agg(F.coalesce(F.min(key), F.lit(0))).first()[0]
-            done = ledger.rows_of(entries).where(F.col(key) >= least)
-        return cls(arrived.join(done, key, "left_anti"), tag)
+            least = arrived.agg(F.coalesce(F.min(key[0]), F.lit(0))).first()[0]
+            done = ledger.rows_of(entries).where(F.col(key[0]) >= least)
+        return cls(arrived.join(done, list(key), "left_anti"), ledger, tag)
+
+    def finish(self, entries: DataFrame) -> None:
+        """Enter all the rows in the ledger, or raise `Conflict` if another job has entered any meanwhile."""
+        self.ledger.append(entries, self.tag)
 
 
 def _last_pass(entries: list[Batch]) -> int:
@@ -58,11 +73,16 @@ def _since_last_pass(table: BatchTable, entries: list[Batch]) -> tuple[list[Batc
     return [batch for batch in batches if batch.number > covered], f"{_PASS}{batches[-1].number if batches else 0}"
 
 
+def _flagged(articles: DataFrame, extracted: DataFrame) -> DataFrame:
+    marked = articles.join(extracted.distinct().withColumn("_done", F.lit(True)), _VERSION, "left")
+    return marked.withColumn("is_analyzed", F.coalesce("_done", "is_analyzed")).select(articles.columns)
+
+
 class NewsStore:
     """A store under one root folder. A missing folder is an empty store; an unreadable one is an error.
 
     Next to the usual columns, an article keeps the `fetch_id` that it was read from and a sentence
-    its `sent_no`. Both are null in imported rows.
+    its `sent_no`. Both are null in imported rows. An article's `revision` rises with each edit.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -71,7 +91,9 @@ class NewsStore:
             raise OSError(f"{root} is not a news store: it holds {foreign[0]}")
         self.spark = spark
         self.root = root
-        self.articles = BatchTable(spark, f"{root}/articles", f"{schemas.NEWS}, fetch_id bigint", ids="news_id")
+        self.receipts = f"{root}/receipts"
+        articles = f"{schemas.NEWS}, fetch_id bigint, revision bigint"
+        self.articles = RevisedTable(spark, f"{root}/articles", articles, ids="news_id", defaults={"revision": 0})
         sentences = f"{schemas.SENTENCES}, sent_no int"
         self.sentence_rows = BatchTable(
             spark, f"{root}/sentences", sentences, folder_per="kind", ids="greatest(sentence_id, news_id)"
@@ -89,8 +111,9 @@ class NewsStore:
     # thereby starts an empty ledger in the same atomic step.
     @property
     def extracted(self) -> BatchTable:
-        """The ids of the articles whose sentences have been extracted."""
-        return BatchTable(self.spark, f"{self.root}/extracted/{self.articles.generation()}", "news_id bigint")
+        """The ids and revisions of the articles whose sentences have been extracted."""
+        path = f"{self.root}/extracted/{self.articles.generation()}"
+        return BatchTable(self.spark, path, "news_id bigint, revision bigint", defaults={"revision": 0})
 
     @property
     def scores(self) -> BatchTable:
@@ -100,8 +123,13 @@ class NewsStore:
 
     @property
     def urls(self) -> KeyedTable:
-        """The index of the articles' urls, which may lag some small batches behind."""
-        return KeyedTable(self.spark, f"{self.root}/urls/{self.articles.generation()}", "url string")
+        """The index of all revisions of the articles by url, which may lag some small batches behind."""
+        entry = f"url string, news_id bigint, revision bigint, fetch_id bigint, is_analyzed boolean, {DIGESTS}"
+        return KeyedTable(self.spark, f"{self.root}/urls/revisions_{self.articles.generation()}", entry)
+
+    def queue_tables(self) -> list[BatchTable]:
+        """List the tables and ledgers that decide what is pending."""
+        return [self.articles, self.extracted, self.sentence_rows, self.scores]
 
     def tables(self) -> list[BatchTable]:
         """List all tables and current ledgers."""
@@ -114,23 +142,27 @@ class NewsStore:
 
     def urls_near(self, wanted: DataFrame) -> DataFrame:
         """Return some stored urls, among them each `url` of `wanted` that is stored. Few urls read little."""
-        index = self.urls
-        unindexed, _ = _since_last_pass(self.articles, index.batches())
-        return index.near(wanted).union(self.articles.rows_of(unindexed).select("url"))
+        return self._entries_near(wanted).select("url")
+
+    def versions_of(self, wanted: Sized) -> DataFrame:
+        """Return the index entry of each article with one of the `wanted` urls, as it is now. No text is read."""
+        entries = lookup(self._entries_near(wanted.frame), wanted, "url", "left_semi")
+        latest = materialize(first_per_group(entries, ["news_id"], [F.desc("revision")]), least="min(news_id)")
+        recent = self.extracted.read().where(F.col("news_id") >= latest.totals["least"])
+        return _flagged(latest.frame, lookup(recent, latest, _VERSION, "left_semi"))
 
     def index_urls(self, width: int = MERGE_WIDTH) -> None:
         """Catch the url index up, if it lacks many bytes of articles, or if these are about to be merged."""
-        index = self.urls
+        index = self.urls.pinned()
         unindexed, tag = _since_last_pass(self.articles, index.batches())
         size = sum(files.total_bytes(self.spark, batch.folder) for batch in unindexed)
         if size > UNINDEXED_BYTES or (unindexed and len(self.articles.batches()) >= width):
-            index.append(self.articles.rows_of(unindexed), tag)
+            with suppress(Conflict):
+                index.append(self._entries(unindexed), tag)
 
     def news(self) -> DataFrame:
-        """Return all articles with their current `is_analyzed`."""
-        done = self.extracted.read().distinct().withColumn("_done", F.lit(True))
-        marked = self.articles.read().join(done, "news_id", "left")
-        return marked.withColumn("is_analyzed", F.coalesce("_done", "is_analyzed")).drop("_done")
+        """Return each article once, with its current values and its current `is_analyzed`."""
+        return _flagged(self.articles.read(), self.extracted.read()).drop("revision")
 
     def fetched_news(self) -> DataFrame:
         """Return the articles that were read from fetches rather than imported."""
@@ -138,7 +170,7 @@ class NewsStore:
 
     def pending_news(self) -> Queue:
         """Return the articles that wait for extraction."""
-        return Queue.of(self.articles, self.extracted, "news_id")
+        return Queue.of(self.articles, self.extracted, _VERSION)
 
     def sentences(self) -> DataFrame:
         """Return all sentences but the withdrawn ones, with their current `is_analyzed` and `tonality`."""
@@ -160,8 +192,8 @@ class NewsStore:
 
     def pending_sentences(self) -> Queue:
         """Return the sentences of both collections that wait for scoring."""
-        queue = Queue.of(self.sentence_rows, self.scores, "sentence_id")
-        return Queue(self.standing(queue.rows), queue.tag)
+        queue = Queue.of(self.sentence_rows, self.scores, ["sentence_id"])
+        return Queue(self.standing(queue.rows), queue.ledger, queue.tag)
 
     def superseded(self) -> list[str]:
         """List the folders that a retention policy may drop once running readers have finished."""
@@ -179,6 +211,14 @@ class NewsStore:
         """Take over the sentences of an earlier store, once."""
         self._import(self.sentence_rows, sentences)
 
+    def _entries_near(self, wanted: DataFrame) -> DataFrame:
+        index = self.urls.pinned()
+        unindexed, _ = _since_last_pass(self.articles, index.batches())
+        return index.near(wanted).unionByName(self._entries(unindexed))
+
+    def _entries(self, batches: list[Batch]) -> DataFrame:
+        return self.articles.rows_of(batches).select("url", *_VERSION, "fetch_id", "is_analyzed", digests())
+
     @staticmethod
     def _import(table: BatchTable, rows: DataFrame) -> None:
         if table.has("import"):

@@ -1,15 +1,19 @@
-"""Ingest, extraction and scoring as streams that write to the news store."""
+"""Ingest, edits, extraction and scoring as streams that write to the news store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsloom.jobs import analyze, ingest
-from newsloom.operators import articles, mentions
+from newsloom.operators import articles, edits, mentions
+from newsloom.operators.joins import lookup
+from newsloom.operators.ordering import first_per_group
 from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import ToneModel
 from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources.batches import BatchTable
+from newsloom.sources.scratch import materialize
 from newsloom.sources.store import NewsStore
 from newsloom.streaming.base import StreamJob
 
@@ -65,6 +69,60 @@ class MonitorStream(IngestStream):
         return self.store.tables()
 
 
+class EditStream(StoreStream):
+    """Keep the stored articles current as refetches arrive, and record every insert and edit.
+
+    A fetch counts unless one of its url that arrived before it is newer. Articles are compared through
+    the url index, so a batch reads no stored text and writes only the rows that change. The sentences
+    of a rewritten article are withdrawn, and it waits for extraction again.
+    """
+
+    name = "edits"
+    inputs = ("article_pages",)
+
+    def __init__(self, store: NewsStore, site: Site = DEFAULT_SITE) -> None:
+        super().__init__(store)
+        self.site = site
+        newest = "url string, newest struct<fetched_at: timestamp_ntz, fetch_id: bigint>"
+        self.latest_fetches = self.own_url_table(f"{self.folder}/latest_fetches", newest, _newest)
+        self.record = self.own_table("changes", store.articles.schema)
+
+    def prepare(self, fetches: DataFrame) -> DataFrame:
+        return articles.accepted(articles.judge_fetches(fetches, self.site))
+
+    def process(self, batch: DataFrame, tag: str) -> None:
+        """Write the articles, then the record, then the fetch times. A replay goes on with what is missing."""
+        pages, table = materialize(batch).frame, self.store.articles.pinned()
+        arrived = materialize(_newest(pages.selectExpr("url", "struct(fetched_at, fetch_id) AS newest")))
+        before = lookup(self.latest_fetches.near(arrived.frame), arrived, "url", "left_semi")
+        steps = materialize(edits.in_effect(pages, materialize(_newest(before))))
+        if not table.has(tag):
+            self.store.index_urls(self.merge_width)
+            stored = materialize(self.store.versions_of(arrived)).frame
+            changes = materialize(edits.changes(steps.frame, stored, self.store.greatest_news_id()))
+            ingest.withdraw_sentences(self.store, changes.frame.where("is_rewrite"))
+            written = first_per_group(lookup(pages, changes, "fetch_id"), ["news_id", "fetch_id"], ["fetched_at"])
+            table.revise(written, tag)
+        table = self.store.articles.pinned()
+        self.record.append(lookup(table.rows_of(table.since(tag)), steps, "fetch_id", "left_semi"), tag)
+        self.latest_fetches.append(arrived.frame, tag)
+
+    def written_tables(self) -> list[BatchTable]:
+        return [*super().written_tables(), self.store.articles, self.store.urls, self.store.withdrawn]
+
+    def tidy(self) -> None:
+        self.store.index_urls(self.merge_width)
+        super().tidy()
+
+    def result(self) -> DataFrame:
+        """Return each article as every change left it, with the `action`: `inserted` or `edited`."""
+        return self.record.read().withColumn("action", F.expr("if(revision = 0, 'inserted', 'edited')"))
+
+
+def _newest(fetches: DataFrame) -> DataFrame:
+    return fetches.groupBy("url").agg(F.max("newest").alias("newest"))
+
+
 class ExtractStream(StoreStream):
     """Store the person and place sentences of pending articles as they arrive, and mark them done."""
 
@@ -79,7 +137,7 @@ class ExtractStream(StoreStream):
         return news.where("NOT is_analyzed").select("news_id", "text")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        analyze.add_sentences(self.store, mentions.routed_sentences(batch, self.index), tag)
+        analyze.add_sentences(self.store.sentence_rows, mentions.routed_sentences(batch, self.index), tag)
         self.store.extracted.append(batch, tag)
 
     def written_tables(self) -> list[BatchTable]:
@@ -104,7 +162,7 @@ class ScoreStream(StoreStream):
         return sentences.where("NOT is_analyzed").select("sentence_id", "sentence")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        analyze.add_scores(self.store, batch, self.model, tag)
+        self.store.scores.append(analyze.best_tones(batch, self.model), tag)
 
     def written_tables(self) -> list[BatchTable]:
         return [self.store.scores]

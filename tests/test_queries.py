@@ -55,6 +55,25 @@ def test_all_stages_in_turn_equal_their_statements_in_turn(spark, folder):
     assert_same_rows(records(QUERIES["pages_to_tone"](spark, folder)), expected)
 
 
+def test_racing_workers_equal_the_statements_of_their_stages(spark, folder):
+    with connect(folder) as connection:
+        connection.execute(
+            f"""CREATE TABLE stored AS SELECT news_id AS old_news_id, * FROM news UNION ALL BY NAME
+                SELECT -row_number() OVER () AS news_id, * FROM ({sql.statement("listed_new_articles")});
+                CREATE OR REPLACE VIEW news AS FROM stored"""
+        )
+        expected = fetch(
+            connection,
+            f"""WITH sentences AS (SELECT sentence_id AS old_sentence_id, * FROM mention_sentences
+                                   UNION ALL BY NAME FROM ({sql.statement("extract_pending")}))
+                SELECT url, old_news_id, old_sentence_id, sent_no, kind,
+                    s.is_analyzed OR NOT s.is_analyzed AS is_analyzed, if(NOT s.is_analyzed, label, NULL) AS label
+                FROM news FULL JOIN sentences s USING (news_id)
+                LEFT JOIN (FROM ({sql.statement("text_tone")}) WHERE rank = 1) t ON t.text = coalesce(sentence, '')""",
+        )
+    assert_same_rows(records(QUERIES["concurrent_store_jobs"](spark, folder)), expected)
+
+
 def test_comment_quantiles_stand_near_their_true_positions(spark, folder):
     counts = defaultdict(list)
     for row in run_sql(sql.statement("entity_articles") + " WHERE comment_count IS NOT NULL", folder):

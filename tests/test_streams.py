@@ -8,13 +8,14 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
+from newsloom.jobs import analyze
 from newsloom.operators import gazetteer, terms, tone
 from newsloom.sources import keyed
 from newsloom.sources.store import NewsStore
 from newsloom.streaming import base
 from newsloom.streaming.entity_streams import EpisodeStream, NegativeToneAlertStream, WindowStream
 from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream, UrlIndexStream
-from newsloom.streaming.store_streams import ExtractStream, IngestStream, MonitorStream, ScoreStream
+from newsloom.streaming.store_streams import EditStream, ExtractStream, IngestStream, MonitorStream, ScoreStream
 from newsloom.streaming.term_streams import DocFrequencyStream
 from tests.support import arrow_table, article_html, at, frame, listing_html, stop_before_finishing, tuples
 
@@ -36,7 +37,7 @@ def model(spark):
 def frequent_compaction(monkeypatch):
     monkeypatch.setattr(base.StreamJob, "merge_width", 2)
     monkeypatch.setattr(base.StreamJob, "free_after_seconds", 0)
-    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 2)
+    monkeypatch.setattr(keyed, "SCANNED_ROWS", 1)
 
 
 @pytest.fixture
@@ -88,6 +89,28 @@ def test_the_monitor_finishes_each_batch_and_survives_a_stop_in_compaction(spark
     assert len(list((tmp_path / "store" / "articles").glob("0*"))) == len(store.articles.batches()) == 1
 
 
+def test_each_change_is_recorded_once_wherever_the_edits_stop(spark, tmp_path, feed, index):
+    store = NewsStore(spark, str(tmp_path / "store"))
+    job, earlier, later = EditStream(store), at("2024-01-01 11:00"), at("2024-01-01 13:00")
+    first = [(1, "a", NOON, article_html("A", "Мост.")), (2, "a", NOON, article_html("B", "Мост."))]
+    with stop_before_finishing("changes"):
+        feed(job, first * 2)
+    feed(job, [])
+    analyze.extract_pending(store, index)
+    second = [(3, "a", earlier, article_html("Stale")), (4, "a", NOON, article_html("C", "Мост."))]
+    second += [(fetch_id, "a", later, article_html("C", "Мост рухнул.")) for fetch_id in (5, 6)]
+    feed(job, first + second, twice=True)
+    assert tuples(job.result(), "fetch_id", "action", "title", "is_analyzed") == [
+        (1, "inserted", "A", False),
+        (2, "edited", "B", False),
+        (4, "edited", "C", True),
+        (5, "edited", "C", False),
+    ]
+    analyze.extract_pending(store, index)
+    assert tuples(store.news(), "text", "is_analyzed") == [("Мост рухнул.", True)]
+    assert tuples(store.sentences(), "sentence") == [("Мост рухнул.",)]
+
+
 def test_a_link_is_requested_until_a_good_page_was_stored_before_the_poll(spark, tmp_path, feed):
     news = frame(spark, "news", [(1, LISTING + "old")])
     job = UrlIndexStream(spark, str(tmp_path / "state"), str(tmp_path / "index"), news)
@@ -108,7 +131,7 @@ def test_extraction_marks_articles_without_mentions_too(spark, tmp_path, feed, i
         feed(job, [article(1, None, "А.Б. Орлов на мосту."), article(2, None, None), article(3, None, "Мост.", None)])
     feed(job, [])
     assert tuples(job.store.sentences(), "news_id", "kind") == [(1, "person"), (1, "place")]
-    assert tuples(job.store.extracted.read()) == [(1,), (2,)]
+    assert tuples(job.store.extracted.read(), "news_id") == [(1,), (2,)]
 
 
 def test_a_replayed_batch_is_scored_once(spark, tmp_path, feed, model):
