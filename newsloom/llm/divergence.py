@@ -61,16 +61,19 @@ def audit(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     row: ids are not read, and repeated rows all count. A null text, lang or source is the empty string.
     A group without terms still has its pairs, and a language that keeps no term gives them the value 0.
     """
-    counts = materialize(term_counts(docs))
-    by_term = counts.frame.where("term != ''").groupBy("lang", "term")
-    terms = by_term.agg(*map(F.expr, ["sum(occurrences) AS in_lang", "sum(documents) AS n", "count(*) AS count"]))
-    terms = materialize(terms.where(F.col("n") >= settings.min_documents).drop("n"))
-    kept = lookup(counts.frame, terms, ["lang", "term"], counts=terms.frame)
-    kept = materialize(kept.select(*GROUP, "term", "occurrences", "in_lang")).frame
-    groups = _groups(counts.frame, kept, terms, settings)
-    counts.release()
-
-    shares = lookup(kept, groups, GROUP, counts=groups.frame).selectExpr(
+    of_term = "OVER (PARTITION BY lang, term)"
+    counts = term_counts(docs).selectExpr(
+        *GROUP,
+        "term",
+        "if(term = '', 0, occurrences) AS occurrences",
+        f"sum(occurrences) {of_term} AS in_lang",
+        f"term != '' AND source = min(source) {of_term} AS is_first",
+        f"term = '' OR sum(documents) {of_term} >= {settings.min_documents} AS is_kept",
+    )
+    kept = materialize(counts.where("is_kept").drop("is_kept")).frame
+    groups = _groups(kept, settings)
+
+    shares = lookup(kept.where("term != ''"), groups, GROUP, counts=groups.frame).selectExpr(
         "*", f"{_share('occurrences', 'total', settings)} AS p", f"{_share('in_lang', 'lang_total', settings)} AS q"
     )
     favoured = shares.where("p > q").selectExpr(
@@ -95,7 +98,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
             yield from _merged(held)
 
     partial = docs.select(*(clean_text(name).alias(name) for name in [*GROUP, "text"])).mapInArrow(count, _COUNTS)
-    return partial.groupBy(*GROUP, "term").agg(*(F.sum(name).alias(name) for name in ("occurrences", "documents")))
+    # Merging by term rather than by group lets the language's counts follow without a second shuffle.
+    merged = partial.repartition("lang", "term").groupBy(*GROUP, "term")
+    return merged.agg(*(F.sum(name).alias(name) for name in ("occurrences", "documents")))
 
 
 def _count_slice(part: pa.RecordBatch) -> pa.Table:
@@ -119,15 +124,12 @@ def _merged(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return sums.rename_columns({"occurrences_sum": "occurrences", "documents_sum": "documents"}).to_batches()
 
 
-def _groups(counts: DataFrame, kept: DataFrame, terms: Sized, settings: Settings) -> Sized:
-    """Give each group its `count` of kept terms, their smoothed `total`, and the figures of its language."""
-    present = counts.where("term = ''").selectExpr(*GROUP, "0L AS occurrences")
-    by_group = kept.select(*present.columns).union(present).groupBy(*GROUP)
-    groups = materialize(by_group.agg(F.expr("sum(occurrences) AS total"), F.expr("count(*) - 1 AS count")))
-    members = groups.frame.select(*GROUP).unionByName(terms.frame.select("lang", "in_lang"), allowMissingColumns=True)
-    languages = members.groupBy("lang").agg(
-        F.expr("count(source) AS n_sources"), F.expr("count(in_lang) AS n_terms"), F.expr("sum(in_lang) AS lang_total")
-    )
+def _groups(kept: DataFrame, settings: Settings) -> Sized:
+    """Give each group its `count` of rows, the smoothed `total` of its kept terms, and the figures of its language."""
+    own = ["sum(occurrences) AS total", "count(*) AS count", "count_if(is_first) AS first_uses"]
+    groups = materialize(kept.groupBy(*GROUP).agg(*map(F.expr, own)))
+    shared = ["count(*) AS n_sources", "sum(first_uses) AS n_terms", "sum(total) AS lang_total"]
+    languages = groups.frame.groupBy("lang").agg(*map(F.expr, shared))
     smoothed = {name: F.col(name) + settings.smoothing * F.col("n_terms") for name in ("total", "lang_total")}
     return materialize(lookup(groups.frame, groups.bounding(languages), "lang").withColumns(smoothed))
 
