@@ -28,7 +28,7 @@ from newsloom.llm import arrays
 from newsloom.llm.inputs import texts_by_id
 from newsloom.llm.words import word_column
 from newsloom.operators import graph
-from newsloom.operators.joins import lookup, shuffle_partitions
+from newsloom.operators.joins import lookup, salted_join, shuffle_partitions
 from newsloom.sources.scratch import Sized, materialize
 
 BITS = 64
@@ -61,11 +61,12 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     distinct = materialize(by_print.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("count")))
     links = materialize(graph.both_ways(spanning_links(distinct, settings).withColumn("weight", F.lit(1))))
     labels = graph.components(links).toDF("fingerprint", "label")
-    linked = materialize(lookup(distinct.frame, links.bounding(labels), "fingerprint"))
-    least = linked.bounding(linked.frame.groupBy("label").agg(F.min("least_id").alias("reached")))
-    reached = lookup(linked.frame, least, "label").select("fingerprint", "reached")
-    settled = distinct.bounding(distinct.frame.join(reached, "fingerprint", "left"))
-    return lookup(prints.frame, settled, "fingerprint", counts=distinct.frame).selectExpr(
+    linked = materialize(distinct.frame.hint("merge").join(labels, "fingerprint")).frame
+    least = linked.groupBy("label").agg(F.min("least_id").alias("reached"), F.count("*").alias("count"))
+    reached = salted_join(linked.select("fingerprint", "label"), least.drop("count"), "label", counts=least)
+    settled = distinct.frame.join(reached, "fingerprint", "left")
+    placed = salted_join(prints.frame.hint("merge"), settled, "fingerprint", counts=distinct.frame, spread_by="doc_id")
+    return placed.selectExpr(
         "doc_id",
         "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint",
         "coalesce(reached, least_id) AS component_id",
@@ -127,7 +128,7 @@ def tile_pairs(distinct: Sized, settings: Settings = Settings()) -> DataFrame:
     visitors = arriving.selectExpr("cell", "explode(sequence(if(step = 0, from_tile, 0), tiles - 1)) AS tile", "one")
     # Few bytes stand for much work here, so the number of tasks is not left to their size.
     spread = visitors.repartition(shuffle_partitions(tiles.sparkSession), "cell", "tile")
-    return spread.join(tiles, ["cell", "tile"]).select("one", "other")
+    return spread.join(tiles.hint("merge"), ["cell", "tile"]).select("one", "other")
 
 
 @dataclass(frozen=True)
