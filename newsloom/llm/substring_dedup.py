@@ -45,8 +45,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, chunk_bytes: int = 6 << 20
     """Cut out each word that lies in `window` consecutive words which a document with a smaller id also has.
 
     Words are the runs between ASCII whitespace, compared unchanged. Windows are judged on the input,
-    and repeats inside one document stay. A task needs about 25 times `chunk_bytes` of memory; on a
-    large corpus, raise it as far as the executors allow.
+    and repeats inside one document stay. A task needs about 25 times `chunk_bytes` of memory, plus 25
+    times the longest text, since no text is split. On a large corpus, raise it as far as the executors allow.
 
     Returns doc_id, text (what is left, with the whitespace around each cut), n_words, n_removed and
     repeats: the removed spans in words from 0, each with the least id that it repeats. A null text

@@ -136,7 +136,7 @@ def test_the_randomised_svd_of_a_sparse_matrix_equals_the_exact_one():
 
 
 def test_few_or_common_words_prove_nothing_and_clauses_may_change_places(spark):
-    cause = "because the northern glaciers melted faster than any survey had predicted during that unusually warm decade"
+    cause = "because the northern glaciers melted faster than any survey had predicted in that unusually warm decade"
     effect = "the coastal villages moved their harbours inland and rebuilt every warehouse on tall concrete pillars"
     river = "Which long river flows slowly through the old capital city of"
     items = [(1, "Yes", None), (2, "What is the capital of France", "Paris"), (3, f"{cause}, {effect}", None)]

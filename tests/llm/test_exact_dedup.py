@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from newsloom.llm import queries
 from newsloom.llm.exact_dedup import DigestIndex
-from tests.llm.corpus import documents, prose, with_odd_rows
-from tests.support import tuples
+from tests.llm.corpus import documents, given, prose, with_odd_rows
+from tests.support import data_dir, tuples
 
 LONG = prose(0, 200_000)
 FIRST = {5: "a b", 3: "ab", 4: "a\tb", 9: "A b", 8: "a\xa0b", 7: None, 6: "", -1: " \v\f\r\n", 20: LONG, 21: LONG + "!"}
@@ -81,3 +82,13 @@ def test_a_new_index_absorbs_many_batches_into_one_file_per_bucket(spark, tmp_pa
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert tuples(DigestIndex.open(spark, str(tmp_path)).add(documents(spark, []))) == []
+
+
+def test_the_query_equals_a_comparison_of_all_pairs(spark):
+    texts, expected = given("documents"), []
+    bare = {doc_id: b"".join(text.encode().split()) for doc_id, text in sorted(texts.items())}
+    for doc_id, own in bare.items():
+        equal = [other for other in bare if bare[other] == own]
+        keep_id = max(equal, key=lambda other: len(texts[other]))
+        expected.append((doc_id, keep_id, len(equal), doc_id == keep_id, hashlib.sha256(own).hexdigest()))
+    assert tuples(queries.exact_dedup(spark, data_dir("sf0.01"))) == expected

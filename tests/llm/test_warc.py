@@ -12,7 +12,8 @@ import pytest
 
 from newsloom.llm import queries, warc
 from newsloom.llm.inputs import TABLES
-from tests.support import arrow_table, frame, records, tuples
+from tests.llm.corpus import given
+from tests.support import arrow_table, data_dir, frame, records, tuples
 
 TRICKY = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
 LONG = "<p>long</p>" * 400_000
@@ -28,9 +29,17 @@ def record(kind, name, *ties, block=b""):
     return "\r\n".join(["WARC/1.0", *headers, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def test_the_query_equals_brute_force(spark):
+    pages = {page_id: html or "" for page_id, html in sorted(given("pages", "page_id", "html").items())}
+    holders = {html: page_id for page_id, html in pages.items()}
+    kinds = {n: ("response", None) if holders[html] == n else ("revisit", holders[html]) for n, html in pages.items()}
+    expected = [(page_id, len(html.encode()), digest(html), *kinds[page_id]) for page_id, html in pages.items()]
+    assert tuples(queries.warc_captures(spark, data_dir("sf0.01"))) == expected
+
+
 def test_the_greatest_id_holds_a_payload_and_the_others_revisit_it(spark, tmp_path):
     pages = [(1, "http://a.example/x y\r\nEvil: 1", TRICKY), (7, None, TRICKY), (3, "", TRICKY), (3, "", TRICKY)]
-    pages += [(4, "u", None), (-5, "u", ""), (2**40, "u", LONG), (None, "u", "no id")]
+    pages += [(4, "u", None), (-5, "u", ""), (2**40, "u", LONG), (None, "u", "no id"), (1, "u", "a lesser html")]
     table = arrow_table(f"{TABLES['pages']}, digest int, original int", pages)
     pq.write_table(table, tmp_path / "pages.parquet")
     assert tuples(queries.warc_captures(spark, str(tmp_path))) == [
