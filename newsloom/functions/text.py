@@ -26,6 +26,9 @@ SOFT_LETTERS = "аеиоуыэюяйь"
 CASE_ENDINGS = "ого его ому ему ыми ими ами ями ых их ым им ом ем ах ях ам ям".split()
 _ENDING_CONSONANTS = "".join(sorted(set("".join(CASE_ENDINGS)) - set(SOFT_LETTERS)))
 
+# The Russian words that negate the next: "not", "nor" and "without".
+NEGATORS = ("не", "ни", "без")
+
 _WIDE_CAPITAL = "\N{MATHEMATICAL BOLD CAPITAL A}"
 
 
@@ -63,6 +66,13 @@ def subword_tokens(text: Column | str, length: int = 5) -> Column:
     return F.concat(whole, F.regexp_extract_all(marked, F.lit(f"(?=([^ ]{{{length}}}))[^ ]"), 1))
 
 
+def sequence_tokens(text: Column | str) -> Column:
+    """Return the distinct tone tokens that no negator stands before, and all distinct pairs of adjacent ones."""
+    spaced = F.concat(F.lit(" "), F.array_join(tone_tokens(text), " "))
+    plain = F.regexp_extract_all(spaced, F.lit(f"(?<! {'| '.join(NEGATORS)}) ([^ ]++)"), 1)
+    return F.array_union(plain, F.regexp_extract_all(spaced, F.lit(" (?=([^ ]++ [^ ]++))"), 1))
+
+
 def fold_case(text: Column | str) -> Column:
     """Lower-case text and write `ё` as `е`, since writers use the two at will."""
     return F.replace(F.lower(text), F.lit("ё"), F.lit("е"))

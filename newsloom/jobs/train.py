@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import neighbors, terms, tone, word2vec
+from newsloom.operators import neighbors, terms, tone, tone_sequences, word2vec
 from newsloom.operators.joins import lookup
 from newsloom.operators.tone import Features
 from newsloom.operators.word2vec import SkipGram
 from newsloom.sources import models
-from newsloom.sources.batches import publish
-from newsloom.sources.scratch import Sized, materialize, scratch_scope
+from newsloom.sources.batches import publish, published
+from newsloom.sources.scratch import Sized, materialize, measure, scratch_scope
 
 # The neighbours of this word ("she died") are written with every refit, as a check by eye.
 PROBE_WORD = "погибла"
@@ -25,7 +27,8 @@ FEATURES = (
 def train_tone_model(examples: DataFrame, path: str, features: Features = tone.WORDS) -> str:
     """Fit a tone model on all labelled examples and return the folder that it is published in."""
     with scratch_scope(examples.sparkSession), publish(examples.sparkSession, path) as folder:
-        models.save_tone_model(tone.fit(examples, features), folder)
+        model = tone_sequences.fit(examples) if features is tone.SEQUENCES else tone.fit(examples, features)
+        models.save_tone_model(model, folder)
     return folder
 
 
@@ -39,7 +42,29 @@ def train_vocabulary(news: DataFrame, stop: Sized, path: str) -> str:
 def train_word_vectors(news: DataFrame, path: str, skip_gram: SkipGram = SkipGram()) -> str:
     """Learn word vectors and return the folder that they are published in."""
     with scratch_scope(news.sparkSession), publish(news.sparkSession, path) as folder:
-        models.save_word_vectors(word2vec.fit(news, skip_gram), folder)
+        _save_word_model(word2vec.fit_states(news, skip_gram).frame, news, skip_gram, folder)
+    return folder
+
+
+def update_word_vectors(news: DataFrame, path: str, skip_gram: SkipGram = SkipGram()) -> str:
+    """Teach the published vectors the articles of `news` that they have not seen, and return their folder.
+
+    No earlier text is learned from again, and the model keeps its dimensions. Without new articles nothing is written.
+    """
+    spark = news.sparkSession
+    earlier = published(spark, path)
+    seen, states = models.load_word_training(spark, earlier)
+    with scratch_scope(spark):
+        unseen = materialize(news.select("news_id").join(seen, "news_id", "left_anti"), least="min(news_id)")
+        if not unseen.rows:
+            return earlier
+        # Ids rise, so this bound lets Parquet skip the texts of older articles.
+        arrived = lookup(news.where(F.col("news_id") >= unseen.totals["least"]), unseen, "news_id", "left_semi")
+        known = measure(states, dimensions=f"coalesce(max(size(state)) DIV 2, {skip_gram.dimensions})")
+        skip_gram = replace(skip_gram, **known.totals)
+        with publish(spark, path) as folder:
+            updated = word2vec.update_states(known, arrived, skip_gram)
+            _save_word_model(updated, seen.union(unseen.frame), skip_gram, folder)
     return folder
 
 
@@ -54,7 +79,7 @@ def refresh_models(
     with scratch_scope(spark), publish(spark, path) as folder:
         counts = materialize(terms.word_counts(news, keep_wordless=True)).frame
         models.save_vocabulary(terms.vocabulary_of(counts.where("term IS NOT NULL"), news.count(), stop), folder)
-        models.save_word_vectors(word2vec.fit(news, skip_gram), folder)
+        _save_word_model(word2vec.fit_states(news, skip_gram).frame, news, skip_gram, folder)
         vocabulary, vectors = models.load_vocabulary(spark, folder), models.load_word_vectors(spark, folder)
         article_features(counts, vocabulary, vectors, skip_gram.dimensions).write.parquet(f"{folder}/features")
         neighbors.nearest_to_word(vectors, probe_word).write.parquet(f"{folder}/probe_neighbors")
@@ -82,3 +107,9 @@ def article_features(counts: DataFrame, vocabulary: Sized, vectors: DataFrame, d
 def load_features(spark: SparkSession, folder: str) -> DataFrame:
     """Read the article features of a refit."""
     return spark.read.schema(FEATURES).parquet(f"{folder}/features")
+
+
+def _save_word_model(states: DataFrame, seen: DataFrame, skip_gram: SkipGram, folder: str) -> None:
+    models.save_word_training(seen, states, folder)
+    _, saved = models.load_word_training(states.sparkSession, folder)
+    models.save_word_vectors(word2vec.vectors_of(saved, skip_gram), folder)

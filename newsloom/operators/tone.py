@@ -37,7 +37,9 @@ class Features:
 WORDS = Features("words", text.tone_tokens)
 # The parts of one word say much the same, so each counts for less, or scores would be overconfident.
 SUBWORDS = Features("subwords", text.subword_tokens, evidence=0.15)
-FEATURES = {features.name: features for features in (WORDS, SUBWORDS)}
+# These are weighed by `tone_sequences`, not by counting.
+SEQUENCES = Features("sequences", text.sequence_tokens)
+FEATURES = {features.name: features for features in (WORDS, SUBWORDS, SEQUENCES)}
 
 
 @dataclass(frozen=True)

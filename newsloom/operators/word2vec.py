@@ -5,11 +5,16 @@ without a minimum count. Here the corpus is cut into shards of bounded size. In
 is joined to the vectors of its own words and improves them by negative sampling (Mikolov et al.,
 2013); the shards' results are then averaged by word, weighted by the word's occurrences in each.
 Shards, and the order inside them, follow from `news_id`, so a seed gives the same vectors on any cluster.
+
+An update starts from the saved states and sees only the new articles. Training may turn the whole space,
+so the result is turned back onto the old one (Schönemann, 1966), and each word then moves by the new
+articles' share of its occurrences.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 from newsloom.functions import text
 from newsloom.functions.vectors import from_matrix, to_matrix
 from newsloom.operators.joins import lookup, shuffle_partitions
-from newsloom.sources.scratch import materialize
+from newsloom.sources.scratch import Sized, materialize
 
 WORDS_PER_SHARD = 1_000_000
 MIN_SHARDS = 8
@@ -49,9 +54,34 @@ class SkipGram:
 
 def fit(documents: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
     """Learn from the words of `text`, and give each `word` its `occurrences` and its `vector`."""
+    return vectors_of(fit_states(documents, settings).frame, settings)
+
+
+def vectors_of(states: DataFrame, settings: SkipGram) -> DataFrame:
+    """Turn the states of the words that are frequent enough into their vectors."""
+    vector = ", ".join(f"state[{axis}] + state[{axis + settings.dimensions}]" for axis in range(settings.dimensions))
+    kept = states.where(F.col("occurrences") >= settings.min_count)
+    return kept.selectExpr("word", "occurrences", f"array({vector}) AS vector")
+
+
+def update_states(earlier: Sized, documents: DataFrame, settings: SkipGram) -> DataFrame:
+    """Learn on from new documents. Their new words are added, and the words that they lack stay exactly as they are."""
+    old = earlier.frame.toDF("word", "old_occurrences", "old_state")
+    both = materialize(fit_states(documents, settings, earlier).frame.join(old, "word", "full")).frame
+    turn = np.kron(np.eye(2), _best_rotation(both, settings.dimensions))
+    turned = (" + ".join(f"state[{row}] * {column[row]}D" for row in np.flatnonzero(column)) for column in turn.T)
+    counted = both.fillna(0, ["occurrences", "old_occurrences"]).withColumn("turned", F.array(*map(F.expr, turned)))
+    share = "occurrences / (occurrences + old_occurrences)"
+    moved = f"zip_with(old_state, turned, (old, new) -> old + (new - old) * {share})"
+    state = f"CASE WHEN state IS NULL THEN old_state WHEN old_state IS NULL THEN turned ELSE {moved} END AS state"
+    return counted.selectExpr("word", "occurrences + old_occurrences AS occurrences", state)
+
+
+def fit_states(documents: DataFrame, settings: SkipGram, earlier: Sized | None = None) -> Sized:
+    """Give each `word` its `occurrences` and its `state`, starting from its `earlier` state if it has one."""
     characters = documents.selectExpr("coalesce(sum(length(text)), 0)").first()[0]
     count = max(MIN_SHARDS, math.ceil(characters / _CHARACTERS_PER_WORD / settings.words_per_shard))
-    dealt = _dealt(documents.selectExpr("news_id", "text", f"pmod(xxhash64(news_id), {count}) AS shard"))
+    dealt = dealt_shards(documents.selectExpr("news_id", "text", f"pmod(xxhash64(news_id), {count}) AS shard"))
     sequences = dealt.select("task", "shard_no", "news_id", text.words(F.col("text")).alias("words"))
     shards = materialize(sequences.groupBy("task", "shard_no").applyInArrow(_encode, _SHARDS)).frame
     slots = shards.selectExpr("shard", "posexplode(words) AS (slot, word)")
@@ -62,14 +92,34 @@ def fit(documents: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
     # Whole numbers add up alike in any order.
     sums = (f"double(sum(cast(bigint(state[{axis}] * 1e8) * occurrences AS decimal(20))))" for axis in axes)
     mean = ", ".join(f"{total} / 1e8 / sum(occurrences)" for total in sums)
-    states = slots.selectExpr("*", f"array({noise}) AS state")
+    states = slots.selectExpr("*", f"array({noise}) AS state", "0L AS experience")
+    if earlier:
+        known = earlier.bounding(earlier.frame.selectExpr("word", "state AS known", "occurrences"))
+        resumed = {"state": F.coalesce("known", "state"), "experience": F.coalesce("occurrences", "experience")}
+        states = lookup(states, known, "word", "left").withColumns(resumed).select(states.columns)
+    slots = states.drop("state")
     for epoch in range(settings.epochs):
         updates = _train(shards.drop("words"), states, settings, epoch).groupBy("word")
         model = materialize(updates.agg(F.expr("sum(occurrences) AS occurrences"), F.expr(f"array({mean}) AS state")))
         states = lookup(slots, model, "word")
-    kept = model.frame.where(F.col("occurrences") >= settings.min_count)
-    vector = ", ".join(f"state[{axis}] + state[{axis + settings.dimensions}]" for axis in range(settings.dimensions))
-    return kept.selectExpr("word", "occurrences", f"array({vector}) AS vector")
+    return model
+
+
+def _best_rotation(both: DataFrame, size: int) -> np.ndarray:
+    """Find the orthogonal matrix that brings the new states of the shared words closest to their old ones."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in filter(len, batches):
+            weighted = to_matrix(batch["state"]) * batch["weight"].to_numpy()[:, None]
+            total += weighted.reshape(-1, size).T @ to_matrix(batch["old_state"]).reshape(-1, size)
+        yield pa.record_batch({"cell": np.arange(total.size), "product": total.ravel()})
+
+    shared = both.dropna().selectExpr("state", "old_state", "sqrt(least(occurrences, old_occurrences)) AS weight")
+    cells = shared.mapInArrow(multiply, "cell bigint, product double").groupBy("cell").sum("product").toArrow()
+    products = np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), size * size).reshape(size, size)
+    left, _, right = np.linalg.svd(products + 1e-12 * np.eye(size))
+    return left @ right
 
 
 def _train(shards: DataFrame, states: DataFrame, settings: SkipGram, epoch: int) -> DataFrame:
@@ -79,14 +129,14 @@ def _train(shards: DataFrame, states: DataFrame, settings: SkipGram, epoch: int)
         words = words.sort_by("slot")
         tokens, lengths = (np.frombuffer(shard[name][0].as_py(), np.int32) for name in ("tokens", "lengths"))
         random = np.random.default_rng([settings.seed % 2**32, epoch, shard["shard_no"][0].as_py()])
-        state = _improve(to_matrix(words["state"]), tokens, lengths, settings, random)
+        state = _improve(to_matrix(words["state"]), words["experience"].to_numpy(), tokens, lengths, settings, random)
         return pa.table({"word": words["word"], "occurrences": np.bincount(tokens), "state": from_matrix(state)})
 
-    left, right = (_dealt(side).groupBy("task", "shard_no") for side in (shards, states))
+    left, right = (dealt_shards(side).groupBy("task", "shard_no") for side in (shards, states))
     return left.cogroup(right).applyInArrow(train, _UPDATES)
 
 
-def _dealt(rows: DataFrame) -> DataFrame:
+def dealt_shards(rows: DataFrame) -> DataFrame:
     """Deal shards out in turn, since hashing a few large groups would leave some tasks with several."""
     tasks = shuffle_partitions(rows.sparkSession)
     # Both sides of the cogroup come from one table; renaming keeps Spark from confusing their columns.
@@ -95,10 +145,15 @@ def _dealt(rows: DataFrame) -> DataFrame:
 
 
 def _improve(
-    state: np.ndarray, tokens: np.ndarray, lengths: np.ndarray, settings: SkipGram, random: np.random.Generator
+    state: np.ndarray,
+    experience: np.ndarray,
+    tokens: np.ndarray,
+    lengths: np.ndarray,
+    settings: SkipGram,
+    random: np.random.Generator,
 ) -> np.ndarray:
-    """Make one pass over a shard in random mini-batches, with AdaGrad steps."""
-    centres, contexts = (_AdaGrad(half, settings.learning_rate) for half in np.hsplit(state, 2))
+    """Make one pass over a shard in random mini-batches, with AdaGrad steps that start smaller with `experience`."""
+    centres, contexts = (_AdaGrad(half, experience, settings.learning_rate) for half in np.hsplit(state, 2))
     document = np.repeat(np.arange(len(lengths)), lengths)
     offsets = np.r_[-settings.window : 0, 1 : settings.window + 1]
     closeness = ((settings.window + 1 - np.abs(offsets)) / settings.window).astype(np.float32)
@@ -123,10 +178,10 @@ def _improve(
 class _AdaGrad:
     """Vectors, stored axis by axis, whose steps shrink as a word's gradients add up."""
 
-    def __init__(self, vectors: np.ndarray, learning_rate: float) -> None:
+    def __init__(self, vectors: np.ndarray, experience: np.ndarray, learning_rate: float) -> None:
         self.axes = np.ascontiguousarray(vectors.T, np.float32)
         self.learning_rate = learning_rate
-        self.history = np.full(len(vectors), 1e-3)
+        self.history = experience + 1e-3
 
     def step(self, words: np.ndarray, gradients: np.ndarray) -> None:
         summed = np.stack([np.bincount(words.ravel(), axis.ravel(), len(self.history)) for axis in gradients])

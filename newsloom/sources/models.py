@@ -13,6 +13,7 @@ from newsloom.sources.scratch import Sized, measure
 
 VOCABULARY = "term string, term_index int, occurrences bigint, doc_freq bigint, idf double"
 WORD_VECTORS = "word string, occurrences bigint, vector array<double>"
+WORD_STATES = "word string, occurrences bigint, state array<double>"
 TONE_LABELS = "labels array<string>, priors array<double>, features string, token_schema string"
 
 
@@ -36,6 +37,18 @@ def load_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(WORD_VECTORS).parquet(f"{folder}/word_vectors")
 
 
+def save_word_training(seen: DataFrame, states: DataFrame, folder: str) -> None:
+    """Save what an update of the word vectors starts from: the ids of the articles seen, and the words' states."""
+    seen.select("news_id").write.parquet(f"{folder}/seen_articles")
+    states.write.parquet(f"{folder}/word_states")
+
+
+def load_word_training(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Load the ids of the articles seen, and the words' states."""
+    seen = spark.read.schema("news_id bigint").parquet(f"{folder}/seen_articles")
+    return seen, spark.read.schema(WORD_STATES).parquet(f"{folder}/word_states")
+
+
 def save_tone_model(model: ToneModel, folder: str) -> None:
     """Save the token weights, and one row with the labels and their priors."""
     tokens = model.tokens.frame
