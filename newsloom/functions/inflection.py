@@ -62,6 +62,30 @@ RAREST_PARADIGMS = (
     ("surname", "male", "г к х", "ий ого ому ого им ом"),
 )
 
+# Surnames without a telling suffix, such as `Цой` or `Меркель`. A woman's is declined only if it ends in `а`.
+PLAIN_PARADIGMS = (
+    ("surname", "male", _CONSONANTS, "- а у а ом/ем е"),
+    ("surname", "male", "а е о у", "й я ю я ем е"),
+    ("surname", "male", "б в д з л н р с т", "ь я ю я ем е"),
+    ("surname", "female", f"{_CONSONANTS} й ь", "- - - - - -"),
+)
+RARE_PLAIN_PARADIGMS = tuple(
+    ("surname", gender, *paradigm)
+    for gender in ("male", "female")
+    for paradigm in ((_CONSONANTS, "а ы/и е у ой/ей е"), ("е и о у э ю", "- - - - - -"))
+)
+PLAIN_RARITY = 3
+
+# Given names that are common in the news. A large archive attests these and all others by itself.
+COMMON_GIVEN_NAMES = (
+    "Александр Алексей Алина Алла Анастасия Анатолий Ангела Андрей Анна Антон Аркадий Артём Барак Борис Вадим "
+    "Валентин Валентина Валерий Василий Вера Виктор Виталий Владимир Владислав Вячеслав Галина Геннадий Георгий Герман "
+    "Глеб Григорий Даниил Дарья Денис Джеймс Джон Джордж Дмитрий Дональд Дэвид Евгений Егор Екатерина Елена Елизавета "
+    "Иван Игорь Илья Ирина Кирилл Константин Кристина Ксения Лариса Леонид Людмила Майкл Максим Марина Мария Михаил "
+    "Наталья Никита Николай Нина Оксана Олег Ольга Павел Пётр Полина Роберт Роман Руслан Светлана Семён Сергей "
+    "Станислав Степан Тамара Татьяна Тимур Фёдор Эдуард Эльвира Юлия Юрий Ярослав"
+)
+
 # The endings of adjectives, and those that a noun can have if it agrees with them.
 AGREEMENT = {
     "ый|ий|ой": "[^аеёиоуыэюя]",
@@ -133,7 +157,8 @@ _SPELLINGS = 2
 
 def name_endings() -> Iterator[tuple[str, str, str, int, str, str, int]]:
     """Yield (role, last letters, gender, case number, ending, base ending, rarity) for every form of a name part."""
-    for rarity, paradigms in enumerate((IRREGULAR_NAMES, NAME_PARADIGMS, RARE_PARADIGMS, RAREST_PARADIGMS), -1):
+    by_rarity = IRREGULAR_NAMES, NAME_PARADIGMS, RARE_PARADIGMS, RAREST_PARADIGMS, PLAIN_PARADIGMS, RARE_PLAIN_PARADIGMS
+    for rarity, paradigms in enumerate(by_rarity, -1):
         for role, gender, markers, endings in paradigms:
             forms = _by_case(endings)
             for marker, (case, spellings) in product(markers.split(), enumerate(forms)):

@@ -2,13 +2,16 @@
 
 Endings propose, and the archive decides. It tells names from ordinary words that merely start a
 sentence, and `Петрова` the woman from `Петрова` the genitive of a man, by how the same words are
-written elsewhere.
+written elsewhere. A surname of any other shape is read after a patronymic, initials or a given name
+that is attested.
 """
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import inflection, text
@@ -23,11 +26,11 @@ ROLES = ["surname", "given_name", "patronymic"]
 # A word in `-ский` is a surname if at least this share of its uses is within a fuller name.
 FULL_NAME_SHARE = 0.2
 
-# Well-known places whose names end like surnames. They count as persons only within a fuller name.
+# Well-known places that could be taken for surnames. They count as persons only within a fuller name.
 TOPONYMS = (
-    "Азов Аргентина Берлин Волхов Дмитров Дублин Женева Киев Кишинев Ковров Краков Львов Могилев Нева "
-    "Палестина Пекин Псков Ржев Ростов Саратов Сахалин Серпухов Таллин Тамбов Тихвин Турин Украина Харбин Харьков "
-    "Чернигов"
+    "Азов Аргентина Берлин Волхов Дмитров Дублин Женева Киев Кишинев Ковров Краков Львов Могилев Москва Нева "
+    "Палестина Пекин Псков Ржев Россия Ростов Саратов Сахалин Серпухов Таллин Тамбов Тихвин Турин Украина Харбин "
+    "Харьков Чернигов"
 )
 
 _WORD = "[А-ЯЁ][а-яё]++"
@@ -39,27 +42,32 @@ _SURE_ENDINGS = "ого|ому|ый|ым|ую|ых|их"
 _ADJECTIVAL = rf"[А-ЯЁ][а-яё]{{4,}}+(?<=[^аеёиоуыэюя](?:{_SURE_ENDINGS}|ой|[гкх]ий|ом|ая))"
 _LAST = f"(?:{_SURNAME}|{_ADJECTIVAL})"
 _NOT_NEXT_NAME = rf"(?! (?:{_PATRONYMIC}|{_SURNAME}|{_INITIALS}(?! ?{_SURNAME})))"
+_LAST_OF_RUN = rf"{_WORD}(?![-\p{{L}}]| {_WORD})"
+_LIKE_SURNAMES = "|".join(re.findall(r"(\w+ин)а?\b", inflection.COMMON_GIVEN_NAMES))
+_MAY_BE_GIVEN = rf"(?:(?={_LIKE_SURNAMES})|(?!{_SURNAME} |{_WORD}(?<={_SURE_ENDINGS}) )){_WORD}"
 
 # The ways to write a name, fullest first. A look-ahead keeps a name from taking the start of the next.
 _ORDERS = (
     rf"{_SURNAME} {_WORD} {_PATRONYMIC}(?! {_SURNAME})",
-    rf"{_WORD} {_PATRONYMIC}(?: {_SURNAME}| {_ADJECTIVAL}{_NOT_NEXT_NAME})?",
-    rf"{_INITIALS} ?{_LAST}",
+    rf"{_WORD} {_PATRONYMIC}(?: {_SURNAME}| {_ADJECTIVAL}{_NOT_NEXT_NAME}| {_LAST_OF_RUN})?",
+    rf"{_INITIALS} ?(?:{_LAST}|{_LAST_OF_RUN})",
     rf"{_SURNAME} {_INITIALS}(?! ?{_SURNAME})",
     rf"{_WORD} {_SURNAME}{_NOT_NEXT_NAME}",
     rf"(?!{_SURNAME} {_WORD}(?<!{_SURE_ENDINGS}|ая)){_WORD} {_ADJECTIVAL}{_NOT_NEXT_NAME}",
+    rf"{_MAY_BE_GIVEN} {_LAST_OF_RUN}{_NOT_NEXT_NAME}",
     _LAST,
 )
 _NAME = rf"(?=[А-ЯЁ])(?<![\p{{L}}-])(?:{'|'.join(_ORDERS)})"
 _BEFORE_PLACE = r"(?iu)(?<!\p{L})(?:во?|из|г\.|город\p{L}*|рек[аеиу]|рекой) $"
 
 
-def normal_forms(news: DataFrame) -> DataFrame:
+def normal_forms(news: DataFrame, vouched: DataFrame | None = None) -> DataFrame:
     """Give one row per name in the text, numbered by `name_no` within its sentence.
 
     Next to the name as `written`, though not in all capitals, stand its surname, given_name and
     patronymic in the nominative, or as initials, or null, with its `gender` and its most likely
-    `grammatical_case`. `is_partial` marks a surname next to a given name that could not be read.
+    `grammatical_case`. `is_partial` marks a name whose given name or surname could not be read.
+    `vouched` has further words that count as an attested `given_name`, such as those that a tagger found.
     """
     spaced = F.regexp_replace("sentence", r"[\s\u00a0]{2,}|[\t\u00a0]", " ")
     sentences = split_sentences(news).select(*SENTENCE_KEY, once(plain=let(spaced, _without_all_capitals)))
@@ -81,7 +89,7 @@ def normal_forms(news: DataFrame) -> DataFrame:
         F.expr("count_if(is_located) AS located"),
         F.expr("count_if(NOT is_attribute) AS free"),
     )
-    readings = materialize(_readings(_name_words(materialize(_split_roles(counted)), news)))
+    readings = materialize(_readings(_name_words(materialize(_split_roles(counted)), news, vouched)))
     return lookup(found, readings.bounding(_likeliest(readings)), "candidate").select(
         *SENTENCE_KEY, "name_no", "written", *ROLES, "gender", "grammatical_case", "is_partial"
     )
@@ -121,17 +129,23 @@ def _split_roles(spellings: DataFrame) -> DataFrame:
     return words.select(*spellings.columns, "place", "word", F.expr("roles[place] AS role"), stem.alias("stem"))
 
 
-def _name_words(words: Sized, news: DataFrame) -> DataFrame:
+def _name_words(words: Sized, news: DataFrame, vouched: DataFrame | None) -> DataFrame:
     """Drop the words of a candidate that only look like parts of a name.
 
     - A first word that the archive mostly writes in lower case, unless a patronymic or an initial vouches for it.
     - An adjective that hardly ever has a given name or initials: one in `-ский` belongs to some place,
       and any other must mostly stand without a noun, in a form that no given name has.
     - A lone word that is a known place, or that never has a given name and mostly follows words like "in".
+    - A surname without a telling ending, unless it is neither a common word nor a place, and a patronymic,
+      an initial or a given name that the archive has in some surer name stands before it.
     """
+    usual_names = news.sparkSession.range(1).select(F.explode(F.split(F.lit(inflection.COMMON_GIVEN_NAMES), " ")))
+    listed = usual_names if vouched is None else usual_names.union(vouched.select("given_name").distinct())
+    attests = F.expr("role = 'given_name' AND is_inside") & F.col("candidate").rlike(f" (?:{_PATRONYMIC}|{_SURNAME})")
     in_full_name = "if(word != candidate AND role = 'surname', uses, 0) AS in_full_name"
     usage = (
-        words.frame.selectExpr("stem", "uses", "located", "free", in_full_name)
+        words.frame.select("stem", "uses", "located", "free", F.expr(in_full_name), attests.alias("attests"))
+        .unionByName(listed.select(text.stem_phrase("col").alias("stem"), F.lit(True).alias("attests")), True)
         .unionByName(lower_case_uses(news), allowMissingColumns=True)
         .groupBy("stem")
         .agg(
@@ -139,14 +153,22 @@ def _name_words(words: Sized, news: DataFrame) -> DataFrame:
             F.expr(f"sum(in_full_name) < {FULL_NAME_SHARE} * sum(uses) AS stands_alone"),
             F.expr("2 * sum(free) > sum(uses) AS stands_free"),
             F.expr("sum(in_full_name) = 0 AND 2 * sum(located) > sum(uses) AS is_located"),
+            F.expr("max(attests) AS is_attested"),
         )
         .where("is_common IS NOT NULL")
     )
-    vouched = "max(role = 'patronymic' OR endswith(word, '.')) OVER (PARTITION BY candidate) AS vouched"
-    judged = lookup(words.frame, words.bounding(usage), "stem").selectExpr("*", vouched)
+    has_father = "role = 'patronymic' OR endswith(word, '.')"
+    has_given_name = "role = 'given_name' AND is_attested AND NOT is_common"
+    judged = lookup(words.frame, words.bounding(usage), "stem").selectExpr(
+        "*",
+        f"max({has_father}) OVER (PARTITION BY candidate) AS vouched",
+        f"max({has_father} OR {has_given_name}) OVER (PARTITION BY candidate) AS is_introduced",
+        "max(role = 'surname') OVER (PARTITION BY candidate) AS had_surname",
+    )
     judged = judged.withColumns(
         {
             "is_usual": F.col("word").rlike(f"^{_SURNAME}$"),
+            "is_adjectival": F.col("word").rlike(f"^{_ADJECTIVAL}$"),
             "is_sure": F.col("word").rlike(f"(?:{_SURE_ENDINGS})$"),
             "is_toponym": F.array_contains(F.split(text.stem_phrase(F.lit(TOPONYMS)), " "), F.col("stem")),
         }
@@ -154,7 +176,9 @@ def _name_words(words: Sized, news: DataFrame) -> DataFrame:
     ordinary = "is_common AND (place = 0 OR (role = 'surname' AND NOT is_usual)) AND NOT vouched"
     adjective = "stands_alone AND role = 'surname' AND if(is_usual, stem RLIKE '[сц]к$', NOT (is_sure AND stands_free))"
     place = "word = candidate AND (is_located OR (is_toponym AND stands_alone))"
-    return judged.where(f"NOT ({ordinary} OR {adjective} OR {place})")
+    may_be_plain = "is_introduced AND NOT (is_usual OR is_sure OR is_common OR is_toponym) AS may_be_plain"
+    shapeless = "role = 'surname' AND NOT (is_usual OR is_adjectival OR may_be_plain)"
+    return judged.selectExpr("*", may_be_plain).where(f"NOT ({ordinary} OR {adjective} OR {place} OR {shapeless})")
 
 
 def _readings(words: DataFrame) -> DataFrame:
@@ -180,18 +204,20 @@ def _readings(words: DataFrame) -> DataFrame:
         .where("together > 1 OR word = candidate OR is_usual OR (is_sure AND stands_free)")
         .selectExpr("*", f"explode(array_distinct(array(together, {apart}))) AS n_words")
         .selectExpr("*", f"explode(sequence(1, least({longest}, length(word) + 1))) AS letters")
-        .where("letters != length(word)")
         .select("*", once(tail=F.right(F.concat(F.lit("^"), text.fold_case("word")), "letters")))
     )
     # A rare reading must not turn `Петровой` into a man, nor the first word of a sentence into a name.
     far_fetched = "rarity > 0 AND if(role = 'surname', stem RLIKE '[ое]в$|[иы]н$', NOT (is_inside OR vouched))"
+    # Nor is `Виктором Цоем` a nominative, although both words end in a consonant.
+    plain = "may_be_plain AND NOT (case_no = 0 AND candidate RLIKE '[ое]м .*[ое]м$')"
+    fits = f"if(rarity >= {inflection.PLAIN_RARITY}, {plain}, letters != length(word))"
     # Both halves of a double surname take the ending.
     halves = "if(ending = '', word, replace(word, ending || '-', base_ending || '-'))"
     base = f"struct(left({halves}, length({halves}) - length(ending)) || base_ending AS base, rarity)"
     agreed = (
         tails.join(F.broadcast(endings), ["role", "tail"])
-        .where(f"NOT ({far_fetched})")
-        .groupBy("candidate", "uses", "together", "n_words", "gender", "case_no")
+        .where(f"{fits} AND NOT ({far_fetched})")
+        .groupBy("candidate", "uses", "together", "had_surname", "n_words", "gender", "case_no")
         .agg(
             F.expr("sort_array(collect_set(struct(place, word))).word AS words"),
             *(F.expr(f"collect_set(if(role = '{role}', {base}, NULL)) AS {role}") for role in ROLES),
@@ -209,7 +235,7 @@ def _readings(words: DataFrame) -> DataFrame:
         *(f"{role}.base AS {role}" for role in ROLES),
         "gender",
         "case_no",
-        "n_words = 1 AND together > 1 AS is_partial",
+        "(n_words = 1 AND together > 1) OR (had_surname AND surname IS NULL) AS is_partial",
         " + ".join(f"coalesce({role}.rarity, 0)" for role in ROLES) + " AS rarity",
     )
 

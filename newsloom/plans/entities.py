@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import maintain, reports
-from newsloom.operators import coverage, gazetteer, identities, landmarks, mentions, network, person_names, phrases
+from newsloom.operators import (
+    coverage,
+    gazetteer,
+    identities,
+    landmarks,
+    mentions,
+    misspellings,
+    name_tagger,
+    network,
+    person_names,
+    phrases,
+)
 from newsloom.plans.inputs import dictionary, news_texts, vocabulary
 from newsloom.sources.scratch import output_path
 from newsloom.sources.tables import load
@@ -163,6 +174,23 @@ def place_mentions_by_lemma(spark: SparkSession, data_dir: str) -> DataFrame:
     return landmarks.landmark_mentions(news_texts(spark, data_dir), load(spark, data_dir, "gazetteer"))
 
 
+def misspelt_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary persons and places that are written with one wrong, missing or extra letter.
+
+    One row per span and entry, with the differing token as `written`. Spans within an exact mention
+    are left out.
+    """
+    return misspellings.misspelt_mentions(news_texts(spark, data_dir), dictionary(spark, data_dir))
+
+
+def tagged_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every personal name of any shape, found by a tagger that the dictionary's own hits have taught.
+
+    One row per name. `roles` has a letter for each token: given name, patronymic or surname.
+    """
+    return name_tagger.find_names(news_texts(spark, data_dir), dictionary(spark, data_dir))
+
+
 def person_name_normal_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every personal name, lone surnames too, with its parts in the base form.
 
@@ -176,9 +204,9 @@ def person_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person whom each name in the archive means, with namesakes kept apart.
 
     One row per name in a sentence. A name that fits several persons, and that its article does not
-    settle, has no `identity`.
+    settle, has no `identity`. The tagger vouches for given names, so that any surname after them is read.
     """
-    names = person_name_normal_forms(spark, data_dir)
+    names = person_names.normal_forms(news_texts(spark, data_dir), tagged_person_names(spark, data_dir))
     return identities.resolve(names, load(spark, data_dir, "gazetteer"), load(spark, data_dir, "persons"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import train
-from newsloom.operators import morphology, related, sketches, terms
+from newsloom.operators import context_readings, morphology, related, sketches, terms
 from newsloom.operators.joins import lookup
 from newsloom.plans.inputs import news_texts, stop_list, vocabulary
 from newsloom.sources import corpus, models
@@ -32,6 +32,15 @@ def word_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return morphology.word_readings(news_texts(spark, data_dir), load(spark, data_dir, "word_forms"))
 
 
+def readings_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one reading of each token that its sentence makes likeliest.
+
+    Which word classes, genders and cases follow each other is learned from the archive itself, without
+    labelled text. One row per token.
+    """
+    return context_readings.readings_in_context(news_texts(spark, data_dir), load(spark, data_dir, "word_forms"))
+
+
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent terms, numbered by frequency.
 

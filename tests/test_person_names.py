@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from newsloom.operators import identities, person_names
+from newsloom.operators import gazetteer, identities, mentions, name_tagger, person_names
 from newsloom.plans import entities
+from newsloom.sources.tables import load
 from tests.support import articles_of, data_dir, frame, tuples
 
 
@@ -27,10 +28,20 @@ def test_names_are_put_in_the_base_form(spark):
         "о Мише Комарове": ("Комаров", "Миша", None, "male"),
         "читали Толстого": ("Толстой", None, None, "male"),
         "Сергей Черных": ("Черных", "Сергей", None, "male"),
+        "Виктор Цой": ("Цой", "Виктор", None, "male"),
+        "пели с Виктором Цоем": ("Цой", "Виктор", None, "male"),
+        "Вчера Олег Мельник": ("Мельник", "Олег", None, "male"),
+        "с Олегом Мельником": ("Мельник", "Олег", None, "male"),
+        "у Германа Грефа": ("Греф", "Герман", None, "male"),
+        "Ангела Меркель": ("Меркель", "Ангела", None, "female"),
+        "с Мариной Влади": ("Влади", "Марина", None, "female"),
+        "Ивану Петровичу Бондарю": ("Бондарь", "Иван", "Петрович", "male"),
+        "это Зульфия Орлова": ("Орлова", "Зульфия", None, "female"),
+        "Зульфия Ким": ("Ким", "Зульфия", None, "female"),
         "ИВАН ПЕТРОВ": ("Петров", "Иван", None, "male"),
     }
     nameless = ["Магазин и магазин, тот магазин", "на Невском мосту", "у Большого театра", "с Иваном", None]
-    nameless += ["Нева замёрзла", "это Ростов", "о Берлине", "в Заводове"]
+    nameless += ["Нева замёрзла", "это Ростов", "о Берлине", "в Заводове", "это Новый Уренгой", "Сегодня Казань"]
     names = person_names.normal_forms(articles_of(spark, *expected, *nameless))
     assert tuples(names, "news_id", *person_names.ROLES, "gender") == [
         (news_id, *name) for news_id, name in enumerate(expected.values(), 1)
@@ -83,3 +94,28 @@ def test_different_given_names_are_never_merged(spark):
     assert [row[1:] for row in tuples(resolved, "news_id", "identity", "basis")] == [
         (None, "unread") if "Джо" in text else (text, "archive") for text in texts
     ]
+
+
+def test_different_surnames_are_never_merged(spark):
+    texts = ["Иван Петрович Бондарь", "Иван Петрович Коваль", "Иван Петрович Мороз, а мороз всё мороз"]
+    names = person_names.normal_forms(articles_of(spark, *texts))
+    resolved = identities.resolve(names, frame(spark, "gazetteer", []), frame(spark, "persons", []))
+    assert tuples(resolved, "news_id", "identity") == [(1, texts[0]), (2, texts[1]), (3, None)]
+
+
+def test_the_tagger_finds_the_persons_held_out_of_its_dictionary_and_surnames_of_any_shape(spark):
+    folder, span = data_dir("sf0.01"), ["news_id", "sent_no", "pos", "n_tokens"]
+    strangers = ["Виктор Цой", "Олег Мельник", "Герман Греф", "Ангела Меркель", "Иван Петрович Бондарь"]
+    news = load(spark, folder, "news").union(articles_of(spark, *(f"Так что {name} и не был" for name in strangers)))
+    entries = load(spark, folder, "gazetteer")
+    is_held_out = "kind <=> 'person' AND pmod(hash(entity), 3) = 0"
+    taught, full = gazetteer.build_index(entries.where(f"NOT ({is_held_out})")), gazetteer.build_index(entries)
+
+    names = name_tagger.find_names(news, taught).where("n_tokens > 1")
+    found = {row[:4]: row[4] for row in tuples(names, *span, "name")}
+    held_out = set(tuples(mentions.entity_mentions(news, full).where(f"{is_held_out} AND n_tokens > 1"), *span))
+    true = set(tuples(mentions.find_spans(news, full, names=True).where("kind = 'person'"), *span))
+    new = found.keys() - set(tuples(mentions.entity_mentions(news, taught), *span))
+    assert len(held_out & found.keys()) > 0.9 * len(held_out) > 300
+    assert len(new & true) > 0.9 * len(new)
+    assert set(strangers) <= set(found.values())
