@@ -2,8 +2,9 @@
 
 The words between two mentions are divided between them: at a word such as "but", else at
 punctuation, else at "and", and else by the sentence's word order. Names that are only listed
-together share their words. Each context is scored with its nearer words counting more, and without
-the names, so that nobody's reputation colours the result.
+together share their words, unless the words before them are of the opposite tone to those after.
+Each context is scored with its nearer words counting more, and without the names, so that nobody's
+reputation colours the result.
 """
 
 from __future__ import annotations
@@ -35,8 +36,9 @@ CLAUSE_MARKS = ",;:—–"
 # A word counts in full up to this many tokens from the name, and beyond that inversely to its distance.
 FULL_WEIGHT_DISTANCE = 4
 
+_OF_PASSAGE = "OVER (PARTITION BY news_id, sent_no, passage)"
 _PASSAGES = (
-    "news_id bigint, sent_no int, passage int, words array<struct<word: string, distance: int>>, "
+    "news_id bigint, sent_no int, passage int, side int, words array<struct<word: string, distance: int>>, "
     "named array<struct<pos: int, kind: string, entity: string>>"
 )
 
@@ -60,14 +62,16 @@ def tone_toward_mentions(news: DataFrame, index: PhraseIndex, model: ToneModel)
     )
     passages = materialize(_passages(sentences)).frame
 
-    keys = [*SENTENCE_KEY, "passage"]
+    keys = [*SENTENCE_KEY, "passage", "side"]
     words = passages.select(*keys, F.inline_outer("words"))
     weighed = word_lookup(words.withColumn("token", F.explode_outer(model.features.cut("word"))), model.tokens, "token")
     nearness = f"least({FULL_WEIGHT_DISTANCE} / distance, 1)"
     weighed = weighed.withColumn("weights", F.expr(f"transform(weights, weight -> weight * {nearness})"))
     scored = tone.with_verdict(tone.posterior(weighed, keys, model.labels, tone.literal_array(model.priors, "double")))
     context = F.expr("array_join(words.word, ' ') AS context")
-    judged = passages.join(scored, keys)
+    sides = (f"max(side > 0 AND label <=> '{label}') {_OF_PASSAGE}" for label in ("positive", "negative"))
+    chosen = scored.withColumn("is_divided", F.expr(" AND ".join(sides))).where("is_divided = (side > 0)")
+    judged = passages.join(chosen, keys)
     return judged.select(*SENTENCE_KEY, F.inline("named"), context, "label", "positive", "negative")
 
 
@@ -82,7 +86,10 @@ def _passages(sentences: DataFrame) -> DataFrame:
 
 
 def _divide(news_id: int, sent_no: int, named: list[dict], tokens: list[str], gaps: list[str]) -> Iterator[dict]:
-    """Give each cast of a sentence its stretch of the words. `gaps[n]` stands before token n."""
+    """Give each cast of a sentence its stretch of the words, as side 0. `gaps[n]` stands before token n.
+
+    A cast that a clause may end in is also given as two sides, each with the words next to it.
+    """
     casts: list[_Cast] = []
     for one in named:
         if not casts or any(token.lower() not in JOINERS for token in tokens[casts[-1].end : one["pos"]]):
@@ -107,4 +114,14 @@ def _divide(news_id: int, sent_no: int, named: list[dict], tokens: list[str], ga
     for passage, (cast, (first, last)) in enumerate(zip(casts, pairwise(borders))):
         places = [*range(first, cast.start), *range(cast.end, last)]
         words = [{"word": tokens[place], "distance": max(cast.start - place, place + 1 - cast.end)} for place in places]
-        yield {"news_id": news_id, "sent_no": sent_no, "passage": passage, "words": words, "named": cast.named}
+        sides, before = [(words, cast.named)], cast.start - first
+        seams = [n for n, one in enumerate(cast.named) if n and _opens_clause(one["pos"], cast.start, tokens, gaps)]
+        if seams and 0 < before < len(words):
+            seam = min(seams, key=lambda n: abs(2 * n - len(cast.named)))
+            sides += [(words[:before], cast.named[:seam]), (words[before:], cast.named[seam:])]
+        key = {"news_id": news_id, "sent_no": sent_no, "passage": passage}
+        yield from ({**key, "side": side, "words": own, "named": named} for side, (own, named) in enumerate(sides))
+
+
+def _opens_clause(place: int, start: int, tokens: list[str], gaps: list[str]) -> bool:
+    return place > start and (tokens[place - 1].lower() in JOINERS or any(mark in gaps[place] for mark in CLAUSE_MARKS))

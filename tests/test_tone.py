@@ -119,6 +119,8 @@ def test_praise_and_blame_are_told_apart_inside_one_clause(spark, model):
         "Петров пел хорошо и отлично и Орлов плохо",
         "отлично Петров ужасно Орлов",
         "Петров отлично Орлов ужасно",
+        "отлично пел Петров, Орлов ужасно",
+        "отлично пел Петров и Орлов ужасно",
     ]
     news = articles_of(spark, *opposite, "ужасно пели Петров и Орлов")
     found = targeted_tone.tone_toward_mentions(news, index, model)
