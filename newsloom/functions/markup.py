@@ -12,6 +12,7 @@ is read a second time, with a stack of the open elements.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -26,6 +27,9 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".joi
 # The elements that have no content and no end tag.
 VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
+# The elements that stand within a run of text.
+INLINE_TAGS = "a b br em i img mark s small span strong sub sup u".split()
+
 _NAME_END = r"(?=[\s/>])"
 # All up to the `>` that ends a tag. One inside a quoted value does not, and the page may end first.
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
@@ -41,6 +45,7 @@ _HIDDEN = (
     r"<!--(?:[^-]++|-(?!->))*+(?:-->)?|<[!?][^>]*+>?"
     rf"|(?i:<(script|style){_TAG_BODY}(?:[^<]++|<(?!/\2{_NAME_END}))*+)(?:{_TAG})?"
 )
+_ANY_TAG, _ANY_CLASS = "anytag", "anyclass"
 
 
 @dataclass(frozen=True)
@@ -69,6 +74,39 @@ class Selector:
         """Whether any `p` that starts inside this element ends it."""
         return self.tag.lower() == "p"
 
+    def literal(self, pattern: str) -> str:
+        """Write SQL for a pattern, or any other string, that was built from this selector."""
+        return sql_string(pattern)
+
+    def apply(self, texts: Callable[[Selector], str]) -> str:
+        """Write SQL for the array of texts that a function describes for this selector."""
+        return texts(self)
+
+
+@dataclass(frozen=True)
+class RowSelector:
+    """Stands for a selector that differs from row to row: `column` holds it as `tag.class`, or null for none."""
+
+    column: str
+
+    def apply(self, texts: Callable[[Selector], str]) -> str:
+        """Like `Selector.apply`. Paragraphs end by rules of their own, so both variants are written."""
+        paragraph, other = (texts(_Template(tag, _ANY_CLASS, self.column)) for tag in ("p", _ANY_TAG))
+        return f"""CASE WHEN {self.column} IS NULL THEN array() WHEN {self.column} LIKE 'p.%' THEN {paragraph}
+                        ELSE {other} END"""
+
+
+@dataclass(frozen=True)
+class _Template(Selector):
+    """A selector of placeholders, which each row's own replaces in the patterns."""
+
+    column: str = ""
+
+    def literal(self, pattern: str) -> str:
+        tag, word = f"substring_index({self.column}, '.', 1)", f"substr({self.column}, instr({self.column}, '.') + 1)"
+        quoted = rf"'\\Q' || {word} || '\\E'"
+        return f"replace(replace({sql_string(pattern)}, '{_ANY_TAG}', {tag}), '{_ANY_CLASS}', {quoted})"
+
 
 def visible_markup(page: Column | str) -> Column:
     """Drop scripts, styles, comments and declarations. A null page becomes an empty one."""
@@ -76,22 +114,39 @@ def visible_markup(page: Column | str) -> Column:
     return F.regexp_replace(F.coalesce(page, F.lit("")), pattern, "$1")
 
 
-def first_text(markup: str, selector: Selector) -> Column:
+def first_text(markup: str, selector: Selector | RowSelector) -> Column:
     """Return the text of the first matching element in the named column, or null without one.
 
     An element's text has no tags and no outer Unicode white space, and references are decoded once.
     """
-    pattern = rf"^{_up_to(selector.start_tag)}(?:({_plain_element(selector)})|{selector.start_tag})"
-    return F.expr(f"get({_texts(_elements(markup, pattern, selector, nested=True))}, 0)")
+    return F.expr(f"get({selector.apply(lambda own: _matching_texts(markup, own, only_first=True))}, 0)")
 
 
-def all_texts(markup: str, selector: Selector) -> Column:
+def all_texts(markup: str, selector: Selector | RowSelector) -> Column:
     """Return the texts of all matching elements in the named column, in page order.
 
     An unclosed element ends with its parent, with the page or at the next match; a `p` at any `p`.
     """
-    pattern = rf"\G{_up_to(selector.start_tag)}(?:({_plain_element(selector)})|{selector.start_tag})"
-    return F.expr(_texts(_elements(markup, pattern, selector, nested=False)))
+    return F.expr(selector.apply(lambda own: _matching_texts(markup, own, only_first=False)))
+
+
+def classed_elements(markup: str) -> Column:
+    """Survey the elements that have a class: the `place` of each, its `selectors` and its leading `text`.
+
+    That text runs to the element's own end tag or to the first tag that is not inline.
+    """
+    inline = rf"(?!</(?i:\2){_NAME_END})</?(?i:{'|'.join(INLINE_TAGS)}){_NAME_END}{_TAG_BODY}>"
+    pattern = rf"(?=(<({_NAME})(?={_up_to_value('class')}){_TAG_BODY}>(?:[^<]++|{inline})*+)|){_TAG}"
+    found = f"array_remove(regexp_extract_all({markup}, {sql_string(pattern)}, 1), '')"
+    text = f"{_texts('array(element)')}[0]"
+    described = f"named_struct('place', place, 'selectors', {_selectors('element')}, 'text', {text})"
+    return F.expr(f"transform({found}, (element, place) -> {described})")
+
+
+def selectors_in(markup: str) -> Column:
+    """List every `tag.class` that some element of a page matches."""
+    tags = f"array_distinct(regexp_extract_all({markup}, {sql_string(f'<[a-zA-Z]{_TAG_BODY}>')}, 0))"
+    return F.expr(f"flatten(transform({tags}, tag -> {_selectors('tag')}))")
 
 
 def anchor_targets(markup: str, item: Selector, anchor_no: int) -> Column:
@@ -105,6 +160,19 @@ def anchor_targets(markup: str, item: Selector, anchor_no: int) -> Column:
     return F.expr(f"transform({_elements(markup, items, item, nested=True)}, content -> {target})")
 
 
+def _matching_texts(markup: str, selector: Selector, only_first: bool) -> str:
+    element = rf"{_up_to(selector.start_tag)}(?:({_plain_element(selector)})|{selector.start_tag})"
+    return _texts(_elements(markup, ("^" if only_first else r"\G") + element, selector, nested=only_first))
+
+
+def _selectors(start_tag: str) -> str:
+    """SQL for each `tag.class` of a start tag. A class with a backslash cannot be quoted, and is left out."""
+    tag = f"lower(regexp_extract({start_tag}, '^<([a-zA-Z0-9-]*)', 1))"
+    value = f"regexp_extract({start_tag}, {sql_string(f'^<{_NAME}{_up_to_value("class")}{_VALUE}')}, 1)"
+    words = f"regexp_extract_all({value}, {sql_string(r'(?<!\S)[^\s\\]++(?!\S)')}, 0)"
+    return f"transform({words}, word -> {tag} || '.' || word)"
+
+
 def _up_to(stop: str) -> str:
     """The pattern of all text and whole tags before `stop`."""
     return rf"(?:[^<]++|(?!{stop})(?:{_TAG}|<))*+"
@@ -129,7 +197,7 @@ def _plain_element(selector: Selector, nested: bool = False, depth: int = 3) ->
 
 def _elements(markup: str, pattern: str, selector: Selector, nested: bool) -> str:
     """SQL for the matching elements with their start tags. `pattern` captures each, or nothing if it is not plain."""
-    plain = f"regexp_extract_all({markup}, {sql_string(pattern)}, 1)"
+    plain = f"regexp_extract_all({markup}, {selector.literal(pattern)}, 1)"
     traced = _traced_elements(markup, selector, nested)
     return f"transform(array({plain}), plain -> if(array_contains(plain, ''), {traced}, plain))[0]"
 
@@ -142,11 +210,11 @@ def _traced_elements(markup: str, selector: Selector, nested: bool) -> str:
     """
     pieces = f"regexp_extract_all({markup}, {sql_string(f'(?:{_TAG}|<)[^<]*+|[^<]++')}, 0)"
     name = f"lower(regexp_extract(piece, {sql_string(f'^<(?!{_VOID})(/?{_NAME}){_TAG_BODY}(?<!/)>')}, 1))"
-    matching = sql_string(f"/{selector.tag.lower()}>")
+    matching, start_tag = selector.literal(f"/{selector.tag.lower()}>"), selector.literal(f"^{selector.start_tag}")
     ends_paragraph = f"WHEN name = 'p' OR is_match THEN {matching}" if selector.is_paragraph else ""
     tags = f"""
         transform(pieces, (piece, n) -> zip_with(
-            array({name}), array(piece RLIKE {sql_string(f"^{selector.start_tag}")}), (name, is_match) -> named_struct(
+            array({name}), array(piece RLIKE {start_tag}), (name, is_match) -> named_struct(
                 'n', n,
                 'ends', CASE WHEN startswith(name, '/') THEN name || '>' {ends_paragraph} END,
                 'opens', CASE WHEN is_match THEN ' ' || n || {matching}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs import reports
+from newsloom.jobs import recover, reports
 from newsloom.operators import articles, links, sketches
 from newsloom.plans import inputs
 from newsloom.site_profile import ANY_SITE
@@ -105,6 +105,19 @@ def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.revisions(articles.judge_fetches(_fetches(spark, data_dir)))
 
 
+def layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch read by layouts that were learned from the pages themselves, with no class name given.
+
+    This recovers the articles that ingest rejects after a site has renamed a class. The layouts are
+    saved, and so are the records, with the incomplete ones apart.
+    """
+    fetches = load(spark, data_dir, "article_pages", spread=True)
+    layouts, output = output_path(spark, "layouts"), output_path(spark, "recovered")
+    recover.learn_layouts(fetches, layouts)
+    recover.recover_articles(fetches, layouts, output)
+    return recover.load_records(spark, output).drop("outcome")
+
+
 def any_site_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and paragraphs of pages from sites whose classes are unknown.
 
