@@ -11,9 +11,11 @@ from newsloom.operators.ordering import with_new_ids
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex
 from newsloom.operators.tone import ToneModel
 from newsloom.sources.batches import BatchTable, retried
-from newsloom.sources.scratch import measure, scratch_scope
+from newsloom.sources.scratch import materialize, measure, scratch_scope
 from newsloom.sources.store import NewsStore
 
+_SAME_SENTENCE = [*SENTENCE_KEY, "kind", "sentence"]
+
 
 @retried
 def extract_pending(store: NewsStore, index: PhraseIndex) -> None:
@@ -23,15 +25,20 @@ def extract_pending(store: NewsStore, index: PhraseIndex) -> None:
     stored for them are not stored again. The same holds for what another job stores meanwhile.
     """
     sentences, pending = store.sentence_rows.pinned(), store.pending_news()
-    ids = measure(pending.rows.select("news_id", "revision"), least="min(news_id)")
+    ids = measure(pending.rows.select("news_id", "revision"), least="min(news_id)", edited="max(revision) > 0")
     if not ids.rows:
         return
+    withdrawn = store.withdrawn.pinned()
     with scratch_scope(store.spark):
         # Ids rise, so this bound lets Parquet skip the sentences of older articles.
         recent = store.standing(sentences.read()).where(F.col("news_id") >= ids.totals["least"])
         stored = lookup(recent.where("sent_no IS NOT NULL"), ids, "news_id", "left_semi")
         found = mentions.routed_sentences(pending.rows, index)
-        add_sentences(sentences, found.join(stored, [*SENTENCE_KEY, "kind", "sentence"], "left_anti"))
+        if ids.totals["edited"]:
+            # A job that an edit overtook may have stored what the earlier text said.
+            found = materialize(found).frame
+            withdrawn.append(stored.join(found, _SAME_SENTENCE, "left_anti"))
+        add_sentences(sentences, found.join(stored, _SAME_SENTENCE, "left_anti"))
         pending.finish(ids.frame)
 
 

@@ -8,14 +8,14 @@ from unittest.mock import patch
 
 import pytest
 
-from newsloom.jobs import train
+from newsloom.jobs import analyze, ingest, train
 from newsloom.jobs.stages import Locations
 from newsloom.jobs.workers import run_worker
 from newsloom.operators import gazetteer, tone
 from newsloom.sources import files
 from newsloom.sources.batches import BatchTable, Conflict, retried, superseded
-from tests.support import frame, stop_before_finishing, tuples
-from tests.test_store import ENTRIES, contents, run_all, seeded_store
+from tests.support import article_html, frame, stop_before_finishing, tuples
+from tests.test_store import ENTRIES, LISTING, NOON, contents, run_all, seeded_store
 
 EXAMPLES = [(1, "открыл", "positive"), (2, "закрыт", "negative")]
 
@@ -37,7 +37,7 @@ def test_racing_writers_lose_no_row_and_repeat_no_id(spark, tmp_path):
     @retried
     def add_next(writer):
         seen = table.pinned()
-        seen.append(spark.range(1, numPartitions=1).selectExpr(f"{seen.greatest_id() + 1} AS id", f"{writer} AS writer"))
+        seen.append(frame(spark, table.schema, [(seen.greatest_id() + 1, writer)]))
 
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(add_next, range(12)))
@@ -77,6 +77,21 @@ def test_a_job_that_is_overtaken_at_every_write_leaves_the_same_store(spark, tmp
     assert tuples(shared.scores.read()) == tuples(alone.scores.read())
 
 
+def test_an_edit_that_overtakes_an_extraction_leaves_no_sentence_of_the_old_text(spark, tmp_path):
+    store, index = seeded_store(spark, tmp_path), gazetteer.build_index(frame(spark, "gazetteer", ENTRIES))
+    claim, edits = files.claim, [(1, LISTING + "known", NOON, article_html("T", "Планетарий открыт."))]
+
+    def overtaken(spark, slot, name):
+        if edits:
+            ingest.upsert_latest(store, frame(spark, "article_pages", [edits.pop()]))
+        return claim(spark, slot, name)
+
+    with patch.object(files, "claim", overtaken):
+        analyze.extract_pending(store, index)
+    analyze.extract_pending(store, index)
+    assert tuples(store.extracted_sentences(), "news_id", "sentence") == [(n, "Планетарий открыт.") for n in (1, 2)]
+
+
 def test_a_worker_does_its_part_and_gives_up_on_a_stage_that_nobody_runs(spark, tmp_path):
     store = seeded_store(spark, tmp_path / "store")
     train.train_tone_model(frame(spark, "tone_examples", EXAMPLES), str(tmp_path / "model"))
