@@ -14,7 +14,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs import ingest, learn, maintain, train
+from newsloom.jobs import ingest, learn, maintain, recover, train
 from newsloom.jobs.stages import STAGES, Locations, run_stages
 from newsloom.jobs.workers import run_worker
 from newsloom.operators import gazetteer, terms, tone
@@ -29,11 +29,13 @@ from newsloom.sources.batches import published
 from newsloom.sources.scratch import Sized, keeping_outputs
 from newsloom.sources.store import NewsStore
 from newsloom.sources.tables import read_table
+from newsloom.sources.word_index import WordIndex
 from newsloom.streaming.base import POLL_SECONDS, StreamJob
 from newsloom.streaming.entity_streams import EpisodeStream, NegativeToneAlertStream, WindowStream
 from newsloom.streaming.link_streams import FetchLagStream, NewLinksStream, UrlIndexStream
 from newsloom.streaming.store_streams import EditStream, ExtractStream, IngestStream, MonitorStream, ScoreStream
 from newsloom.streaming.term_streams import DocFrequencyStream
+from newsloom.streaming.vector_streams import WordIndexStream
 
 LOCATIONS = {
     "store": "root folder of the news store",
@@ -48,7 +50,8 @@ LOCATIONS = {
     "tone_model": "folder of the published tone model",
     "word_vectors": "Parquet words with their vectors",
     "models": "folder of the published models",
-    "index": "folder of the url index",
+    "index": "folder of the url or word index",
+    "layouts": "folder of the published layouts",
     "keep": "folder in which the models, lists and stores that the query saves outlive the run",
     "mentions": "folder of the mention archive",
     "state": "folder for the stream's checkpoint and result tables",
@@ -149,6 +152,37 @@ def refresh_models(call: Invocation) -> None:
     print(train.refresh_models(call.store().articles.read(), call.stop_list(), args.models, skip_gram, args.probe_word))
 
 
+def train_vectors(call: Invocation) -> None:
+    """Learn word vectors from the whole store, and publish them."""
+    args = call.args
+    skip_gram = SkipGram(dimensions=args.dimensions, min_count=args.min_count, seed=args.seed)
+    print(train.train_word_vectors(call.store().articles.read(), args.models, skip_gram))
+
+
+def update_vectors(call: Invocation) -> None:
+    """Teach the published word vectors the stored articles that they have not seen."""
+    skip_gram = SkipGram(min_count=call.args.min_count, seed=call.args.seed)
+    print(train.update_word_vectors(call.store().articles.read(), call.args.models, skip_gram))
+
+
+def nearest(call: Invocation) -> None:
+    """Look up the nearest words of some words in a word index."""
+    words = call.spark.createDataFrame(zip(call.args.words), "query string")
+    found = WordIndex(call.spark, call.args.index).nearest(words, call.args.neighbors)
+    found.orderBy("query", "rank").show(len(call.args.words) * call.args.neighbors, truncate=False)
+
+
+def learn_layouts(call: Invocation) -> None:
+    """Learn from fetched pages where each host keeps title, body, date and counter."""
+    recover.learn_layouts(call.table("pages", "article_pages"), call.args.layouts, call.site())
+
+
+def recover_articles(call: Invocation) -> None:
+    """Read fetched pages by the learned layouts, and write the incomplete ones apart."""
+    recover.recover_articles(call.table("pages", "article_pages"), call.args.layouts, call.args.output, call.site())
+    print(published(call.spark, call.args.output))
+
+
 def publish_models(call: Invocation) -> None:
     """Fit topics, clusters and the comment model on the analyzed articles, and publish them together."""
     news, word_vectors = call.store().news().where("is_analyzed"), call.table("word_vectors", "imported_vectors")
@@ -218,6 +252,7 @@ STREAMS: dict[type[StreamJob], tuple[Sequence[str], Callable[[Invocation], Strea
             call.spark, call.args.state, call.args.index, call.store().articles.read(), call.site()
         ),
     ),
+    WordIndexStream: (["state", "index"], lambda call: WordIndexStream(call.spark, call.args.state, call.args.index)),
     FetchLagStream: (["state"], lambda call: FetchLagStream(call.spark, call.args.state, call.site())),
     DocFrequencyStream: (["state"], lambda call: DocFrequencyStream(call.spark, call.args.state, call.stop_list())),
     WindowStream: (["state", "gazetteer"], lambda call: WindowStream(call.spark, call.args.state, call.dictionary())),
@@ -255,10 +290,18 @@ def build_parser() -> argparse.ArgumentParser:
         "--features", choices=tone.FEATURES, default=tone.WORDS.name
     )
     refresh = add("refresh-models", refresh_models, "store", "models", optional=["stop_words"])
-    refresh.add_argument("--dimensions", type=int, default=SkipGram.dimensions)
-    refresh.add_argument("--min-count", type=int, default=SkipGram.min_count)
-    refresh.add_argument("--seed", type=int, default=SkipGram.seed)
     refresh.add_argument("--probe-word", default=train.PROBE_WORD)
+    fits = refresh, add("train-vectors", train_vectors, "store", "models")
+    for command in (*fits, add("update-vectors", update_vectors, "store", "models")):
+        command.add_argument("--min-count", type=int, default=SkipGram.min_count)
+        command.add_argument("--seed", type=int, default=SkipGram.seed)
+    for command in fits:
+        command.add_argument("--dimensions", type=int, default=SkipGram.dimensions)
+    lookup = add("nearest", nearest, "index")
+    lookup.add_argument("words", nargs="+")
+    lookup.add_argument("--neighbors", type=int, default=2)
+    add("learn-layouts", learn_layouts, "pages", "layouts")
+    add("recover", recover_articles, "pages", "layouts", "output")
     add("publish-models", publish_models, "store", "word_vectors", "models", optional=["stop_words"])
     add("apply-models", apply_models, "store", "models", "output")
     add("export", export, "store", "output").add_argument("format", choices=["json", "corpus", "tables"])

@@ -43,12 +43,12 @@ def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 2, decimals:
     The columns are query, rank, word, similarity, query_vector and word_vector. Cosines that agree
     to `decimals` places, or exactly if that is None, are ordered by word.
     """
-    return _search(vectors, _entries(vectors, measure(queries.select("query"))), k, decimals)
+    return nearest_to_vectors(vectors, _entries(vectors, measure(queries.select("query"))), k, decimals)
 
 
 def nearest_to_word(vectors: DataFrame, word: str, k: int = 2, decimals: int | None = 6) -> DataFrame:
     """Find the `k` words nearest to one word, in the columns of `nearest_words`."""
-    return _search(vectors, vectors.where(F.col("word") == word), k, decimals)
+    return nearest_to_vectors(vectors, vectors.where(F.col("word") == word), k, decimals)
 
 
 def person_neighbors(vectors: DataFrame, persons: DataFrame, k: int = 2) -> DataFrame:
@@ -64,8 +64,8 @@ def expand(vectors: DataFrame, queries: DataFrame, steps: int = 3, k: int = 2) -
     frontiers = [materialize(known.selectExpr("word AS origin", "word AS query"))]
     for _ in range(steps):
         frontier = frontiers[-1]
-        nearest = materialize(_search(vectors, _entries(vectors, frontier), k, decimals=6).select("query", "word"))
-        further = lookup(frontier.frame, nearest, "query").selectExpr("origin", "word AS query")
+        nearest = nearest_to_vectors(vectors, _entries(vectors, frontier), k, decimals=6).select("query", "word")
+        further = lookup(frontier.frame, materialize(nearest), "query").selectExpr("origin", "word AS query")
         frontiers.append(materialize(further.distinct()))
     reached = [step.frame.toDF("query", "word").withColumn("hops", F.lit(hops)) for hops, step in enumerate(frontiers)]
     return reduce(DataFrame.union, reached).groupBy("query", "word").agg(F.min("hops").alias("hops"))
@@ -76,7 +76,8 @@ def _entries(vectors: DataFrame, queries: Sized) -> DataFrame:
     return lookup(vectors, queries.bounding(queries.frame.selectExpr("query AS word")), "word", "left_semi")
 
 
-def _search(vectors: DataFrame, sources: DataFrame, k: int, decimals: int | None) -> DataFrame:
+def nearest_to_vectors(vectors: DataFrame, sources: DataFrame, k: int, decimals: int | None) -> DataFrame:
+    """Like `nearest_words`, for `sources` that bring their own word and vector."""
     as_doubles = ["word", "cast(vector AS array<double>) AS vector"]
     order = [F.desc("merit"), "word"]
     model, scans, shared = vectors.selectExpr(*as_doubles), [], None

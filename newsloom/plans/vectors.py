@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsloom.jobs import train
 from newsloom.operators import embedding, neighbors, vector_search
@@ -10,6 +11,9 @@ from newsloom.plans.inputs import news_texts, stop_list
 from newsloom.sources import models
 from newsloom.sources.scratch import output_path
 from newsloom.sources.tables import load
+from newsloom.sources.word_index import WordIndex
+from newsloom.streaming.replay import replay
+from newsloom.streaming.vector_streams import WordIndexStream
 
 IMPORTED_DIMENSIONS = 16
 
@@ -75,6 +79,31 @@ def word_vectors_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.load_word_vectors(spark, folder)
 
 
+def word_vectors_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word vectors learned from the analyzed articles, before and after an update from all the others.
+
+    The update reads none of the earlier texts. It adds their new words, and leaves the vectors comparable.
+    """
+    news, path = news_texts(spark, data_dir), output_path(spark, "word-vectors")
+    before = models.load_word_vectors(spark, train.train_word_vectors(news.where("is_analyzed"), path))
+    after = models.load_word_vectors(spark, train.update_word_vectors(news, path))
+    both = after.join(before.toDF("word", "old_occurrences", "old_vector"), "word", "left").fillna(0, "old_occurrences")
+    added = "occurrences - old_occurrences AS new_occurrences"
+    return both.selectExpr("word", "old_occurrences", added, "old_vector", "vector")
+
+
+def word_index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two nearest words of the probe word and of each watched surname, from a lasting index.
+
+    The vectors arrive as a stream, and a later run answers from the saved index alone. Similarities
+    are exact, but a true neighbour may now and then be missed.
+    """
+    path = output_path(spark, "word-index")
+    replay(WordIndexStream(spark, output_path(spark, "stream"), path), load(spark, data_dir, "imported_vectors"))
+    surnames = neighbors.surname_queries(load(spark, data_dir, "persons")).select("query")
+    return WordIndex(spark, path).nearest(surnames.union(spark.range(1).select(F.lit(train.PROBE_WORD)))).drop("rank")
+
+
 def person_neighbors_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two words that the archive uses most like each watched surname.
 

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from newsloom.sources import files, sorted_runs
 from newsloom.sources.batches import BatchTable
 
-# Reading a batch of up to this many rows whole costs less than looking into it.
-SCANNED_ROWS = 1 << 14
-
 _RUN = "sorted_in_"
 
 
@@ -24,6 +21,8 @@ class KeyedTable(BatchTable):
     """
 
     key: str = "url"
+    # Reading a batch of up to this many rows whole costs less than looking into it.
+    scanned_rows: ClassVar[int] = 1 << 14
 
     def near(self, keys: DataFrame) -> DataFrame:
         """Return, unfolded, few rows among which are all that have one of the given keys."""
@@ -38,7 +37,7 @@ class KeyedTable(BatchTable):
         return rows.union(sorted_runs.find(keys, self.key, runs, rows.schema)) if runs else rows
 
     def _complete(self, folder: str, rows: int) -> None:
-        if rows > SCANNED_ROWS:
-            segments = math.ceil(rows / sorted_runs.ROWS_PER_SEGMENT)
+        if rows > self.scanned_rows:
+            segments = sorted_runs.segments_for(rows)
             run = files.make_folder(self.spark, f"{folder}/{_RUN}{segments}")
             sorted_runs.write(self.rows_in([folder]), self.key, run, segments)

@@ -40,6 +40,11 @@ _FENCE = np.dtype("<i8")
 _HASH = "_hash"
 
 
+def segments_for(rows: int) -> int:
+    """Tell into how many segments so many rows are dealt."""
+    return math.ceil(rows / ROWS_PER_SEGMENT)
+
+
 def write(rows: DataFrame, key: str, folder: str, segments: int) -> None:
     """Write a run of so many segments into a folder, which must be given by its full address."""
     layout = _layout(rows.schema)

@@ -17,7 +17,8 @@ WAVES = 3
 def replay(job: StreamJob, *tables: DataFrame, waves: int = WAVES, in_time: bool = False) -> None:
     """Deliver tables in waves; the job resumes and drains after each.
 
-    Each table is cut by its first column, the id, or with `in_time` all at the same values of `fetched_at`.
+    Each table is cut by its first column, the id or else its hash, or with `in_time` all at the same values of
+    `fetched_at`.
     """
     spark = job.spark
     if in_time:
@@ -25,7 +26,7 @@ def replay(job: StreamJob, *tables: DataFrame, waves: int = WAVES, in_time: bool
         times = reduce(DataFrame.union, (table.select("fetched_at") for table in tables))
         cuts = [_wave(times, seconds, waves)] * len(tables)
     else:
-        cuts = [_wave(table, F.col(table.columns[0]), waves) for table in tables]
+        cuts = [_wave(table, _arrival(table), waves) for table in tables]
     staged = [scratch_path(spark, "waves") for _ in tables]
     for table, wave, folder in zip(tables, cuts, staged, strict=True):
         table.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
@@ -40,6 +41,11 @@ def replay(job: StreamJob, *tables: DataFrame, waves: int = WAVES, in_time: bool
         job.drain(*inboxes)
 
 
+def _arrival(table: DataFrame) -> Column:
+    name, kind = table.dtypes[0]
+    return F.hash(name) if kind == "string" else F.col(name)
+
+
 def _wave(table: DataFrame, arrival: Column, waves: int) -> Column:
     """Number equal stretches of the values that `arrival` takes in the table."""
     low, high = table.agg(F.min(arrival), F.max(arrival)).first()

@@ -37,7 +37,7 @@ def model(spark):
 def frequent_compaction(monkeypatch):
     monkeypatch.setattr(base.StreamJob, "merge_width", 2)
     monkeypatch.setattr(base.StreamJob, "free_after_seconds", 0)
-    monkeypatch.setattr(keyed, "SCANNED_ROWS", 1)
+    monkeypatch.setattr(keyed.KeyedTable, "scanned_rows", 1)
 
 
 @pytest.fixture

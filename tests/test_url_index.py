@@ -79,5 +79,6 @@ def test_editing_a_hundred_articles_writes_a_hundred_rows_and_keeps_the_index(sp
         ingest.upsert_latest(store, frame(spark, "article_pages", pages))
     assert store.articles.rows_of(store.articles.batches()[1:]).count() == 100
     assert store.urls.batches() == [indexed]
-    assert tuples(store.news().groupBy("title", "is_analyzed").count()) == [(None, True, 49_900), ("Edited", False, 100)]
+    counts = store.news().groupBy("title", "is_analyzed").count()
+    assert tuples(counts) == [(None, True, 49_900), ("Edited", False, 100)]
     assert tuples(store.pending_news().rows, "news_id") == [(500 * n,) for n in range(100)]
