@@ -6,6 +6,7 @@ are noise, so each weight's prior is as wide as the evidence that its feature te
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,15 +79,15 @@ def fit_calibrated(
     seen, occurrences = arrays.distinct(slots)
     recurring = seen[occurrences > 1]
     inputs = Incidence.of(slots, bounds, recurring)
-    summed, held_out = np.zeros(len(recurring) + 1), np.zeros(len(labels))
-    for fold in range(FOLDS):
-        training = folds != fold
-        weights = fit_sparse(inputs, labels, training, penalties_of(inputs, labels, training))
-        held_out[~training] = inputs.times(weights)[~training]
-        summed += weights
 
+    def without(fold: int) -> np.ndarray:
+        return fit_sparse(inputs, labels, folds != fold, penalties_of(inputs, labels, folds != fold))
+
+    with ThreadPoolExecutor(FOLDS) as pool:
+        fits = list(pool.map(without, range(FOLDS)))
+    held_out = np.choose(folds, list(map(inputs.times, fits))).astype(float)
     slope, shift = calibrate(held_out[trusted, None], labels[trusted])
-    mean = slope * summed / FOLDS
+    mean = slope * np.mean(fits, axis=0)
     return Classifier(recurring, mean[:-1].astype(np.float32), mean[-1] + shift), slope * held_out[trusted] + shift
 
 
