@@ -26,6 +26,9 @@ TERMS = 1 << TERM_BITS
 # Few enough passages for their latent vectors to stay in the processor's cache.
 SLICE_BYTES = 256 << 10
 
+# The counts are smoothed by this many passages, so that in a tiny corpus a word that occurs at all is not common.
+_UNSEEN_PASSAGES = 500
+
 _COLUMNS_PER_DIRECTION = 3
 _STRIPES = 64
 _OVERSAMPLING = 8
@@ -115,7 +118,8 @@ def fit_space(texts: DataFrame, width: int, rank: int, power_iterations: int = 0
     frequencies, passages = passage_frequencies(texts, width)
     if not passages:
         return None
-    idf = (np.log((1 + passages) / (1 + frequencies)) + 1).astype(np.float32)
+    passages += _UNSEEN_PASSAGES
+    idf = (np.log(passages / (1 + frequencies)) + 1).astype(np.float32)
 
     def gram_times(dense: np.ndarray) -> np.ndarray:
         def add(total: np.ndarray, part: pa.Array) -> None:

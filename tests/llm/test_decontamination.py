@@ -153,6 +153,8 @@ def test_few_or_common_words_prove_nothing_and_clauses_may_change_places(spark):
     texts = {n: buried(passages.get(n, ""), n) for n in range(1, 100)}
     leaks = decontamination.find_leaks(documents(spark, texts.items()), frame(spark, ITEMS, items))
     assert tuples(leaks, "doc_id", "item_id", "found_by") == [(3, 2, "cosine"), (4, 2, "cosine"), (5, 3, "cosine")]
+    alone = decontamination.find_leaks(documents(spark, list(passages.items())[:6]), frame(spark, ITEMS, items))
+    assert tuples(alone, "doc_id", "item_id") == [(3, 2), (4, 2), (5, 3)]
 
 
 def reworded(words, chance):
