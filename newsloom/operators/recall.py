@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,14 @@ from newsloom.functions.vectors import best_columns
 from newsloom.operators.ordering import top_per_group
 from newsloom.sources.scratch import Sized, materialize
 
+log = logging.getLogger(__name__)
+
 PROBES = 500
 
+# Where hardly any row has a neighbour, further probes are drawn until this many have one, in at most so many scans.
+_LEAST_ANSWERED = 20
+_MAX_DRAWS = 20
+
 _ROWS_PER_PRODUCT = 1024
 _TOLERANCE = 1e-6
 
@@ -47,29 +55,18 @@ class Yardstick:
     def of(
         cls, rows: Sized, prepare: Callable[[pa.RecordBatch], Similarities], k: int, at_least: float = -2
     ) -> Yardstick:
-        """Compare at most `PROBES` rows, chosen by the hash of their `id`, with all rows in one scan.
+        """Compare rows, chosen by the hash of their `id`, with all rows; each scan takes at most `PROBES` of them.
 
         `prepare` takes the probes and returns a function that gives their similarities to a batch of rows.
         """
-        thinned = rows.frame.where(f"pmod(xxhash64(id, 1), {max(rows.rows, 1)}) < {2 * PROBES}")
-        probes = thinned.orderBy(F.xxhash64("id")).limit(PROBES).toArrow().combine_chunks().to_batches()
-
-        def local_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for asked in filter(len, probes):
-                similarities, ids = prepare(asked), asked["id"].to_numpy(zero_copy_only=False)
-                best = np.full((len(asked), k), -np.inf)
-                for batch in batches:
-                    for start in range(0, len(batch), _ROWS_PER_PRODUCT):
-                        part = batch.slice(start, _ROWS_PER_PRODUCT)
-                        is_other = ids[:, None] != part["id"].to_numpy(zero_copy_only=False)
-                        best = best_columns(np.hstack([best, np.where(is_other, similarities(part), -np.inf)]), k)[1]
-                probe, place = np.nonzero(best >= at_least + _TOLERANCE)
-                yield pa.record_batch({"id": asked["id"].take(probe), "similarity": best[probe, place]})
-
-        schema = f"id {rows.frame.schema['id'].dataType.simpleString()}, similarity double"
-        exact = top_per_group(rows.frame.mapInArrow(local_best, schema), ["id"], [F.desc("similarity")], k)
-        answers = exact.groupBy("id").agg(F.expr("count(*) AS wanted"), F.expr("min(similarity) AS bar"))
-        return cls(materialize(answers).frame)
+        lots, drawn = math.ceil(max(rows.rows, 1) / PROBES), []
+        while len(drawn) < min(lots, _MAX_DRAWS) and sum(answers.rows for answers in drawn) < _LEAST_ANSWERED:
+            lot = rows.frame.where(f"pmod(xxhash64(id, 1), {lots}) = {len(drawn)}")
+            probes = lot.orderBy(F.xxhash64("id")).limit(PROBES).toArrow().combine_chunks().to_batches()
+            drawn.append(materialize(_exact_answers(rows.frame, probes, prepare, k, at_least)))
+        if lots > _MAX_DRAWS and not any(answers.rows for answers in drawn):
+            log.warning("none of about %d probes has a neighbour, so the recall is not measured", PROBES * _MAX_DRAWS)
+        return cls(reduce(DataFrame.union, (answers.frame for answers in drawn)))
 
     def measure(self, found: DataFrame) -> Recall:
         """Judge rows of `id` and `similarity`, at most k per id: one is a hit if it reaches its probe's bar."""
@@ -77,3 +74,27 @@ class Yardstick:
         totals = self.answers.agg(F.sum("wanted"), F.count("*"), hits.agg(F.count("*")).scalar())
         wanted, probes, reached = totals.first()
         return Recall(min(reached / wanted, 1) if probes else 1, probes)
+
+
+def _exact_answers(
+    rows: DataFrame,
+    probes: list[pa.RecordBatch],
+    prepare: Callable[[pa.RecordBatch], Similarities],
+    k: int,
+    at_least: float,
+) -> DataFrame:
+    def local_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for asked in filter(len, probes):
+            similarities, ids = prepare(asked), asked["id"].to_numpy(zero_copy_only=False)
+            best = np.full((len(asked), k), -np.inf)
+            for batch in batches:
+                for start in range(0, len(batch), _ROWS_PER_PRODUCT):
+                    part = batch.slice(start, _ROWS_PER_PRODUCT)
+                    is_other = ids[:, None] != part["id"].to_numpy(zero_copy_only=False)
+                    best = best_columns(np.hstack([best, np.where(is_other, similarities(part), -np.inf)]), k)[1]
+            probe, place = np.nonzero(best >= at_least + _TOLERANCE)
+            yield pa.record_batch({"id": asked["id"].take(probe), "similarity": best[probe, place]})
+
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, similarity double"
+    exact = top_per_group(rows.mapInArrow(local_best, schema), ["id"], [F.desc("similarity")], k)
+    return exact.groupBy("id").agg(F.expr("count(*) AS wanted"), F.expr("min(similarity) AS bar"))

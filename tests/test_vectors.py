@@ -9,6 +9,8 @@ import pytest
 
 from newsloom.functions.vectors import unit_rows
 from newsloom.operators import embedding, neighbors, related, terms, vector_search
+from newsloom.operators.recall import Yardstick
+from newsloom.sources.scratch import measure
 from tests.support import articles_of, frame, records, tuples
 
 WORDS = [("a", [1, 0, 0]), ("b", [2, 0, 0]), ("c", [1, 1, 0]), ("d", [0, 0, 1]), ("z", [0, 0, 0])]
@@ -141,3 +143,13 @@ def test_related_articles_just_above_the_threshold(spark):
         texts += [quote, quote + [f"w{rng.randrange(400)}" for _ in range(30)]]
     crowded_topic = [[f"t{n}" for n in rng.sample(range(40), 12)] for _ in range(300)]
     assert related_recall(spark, texts + crowded_topic, bucket_size=16) >= 0.9
+
+
+def test_further_probes_are_drawn_where_hardly_any_row_has_a_neighbour(spark):
+    def twins(asked):
+        ids = asked["id"].to_numpy()[:, None]
+        return lambda rows: 1.0 * ((ids < 4) & (ids ^ 1 == rows["id"].to_numpy()))
+
+    yardstick = Yardstick.of(measure(spark.range(2500)), twins, k=1, at_least=0.5)
+    measured = yardstick.measure(frame(spark, "id bigint, similarity double", [(0, 1.0)]))
+    assert (measured.share, measured.probes) == (0.25, 4)
