@@ -8,6 +8,7 @@ vectors of the few best words. How many cells that takes is measured when the ba
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -59,14 +60,17 @@ class WordIndex(KeyedTable):
         index.append(only_unknown(fresh, index.near(fresh.frame), "word"))
 
     def nearest(self, queries: DataFrame, k: int = 2) -> DataFrame:
-        """Find `k` neighbours for each distinct, indexed `query`: query, rank, neighbor and their true `similarity`."""
+        """Find `k` neighbours for each distinct, indexed `query`: query, rank, neighbor and their true `similarity`.
+
+        A query whose nearest cells hold fewer words than that is searched exactly, so it gets all that there are.
+        """
         asked = materialize(queries.selectExpr("query AS word").distinct())
         sources = materialize(self._entries(asked))
         scanned, found = [], []
         for batch in self.batches():
             run = next((name for name in files.names_in(self.spark, batch.folder) if name.startswith(_CELLS)), None)
             if run:
-                found.append(_estimated(sources, files.address(self.spark, batch.folder), run))
+                found.append(_estimated(sources, files.address(self.spark, batch.folder), run, k))
             else:
                 scanned.append(batch)
         found.append(neighbors.nearest_to_vectors(self.rows_of(scanned), sources.frame, k, decimals=None))
@@ -76,8 +80,13 @@ class WordIndex(KeyedTable):
         candidates = materialize(top_per_group(estimates, ["query"], order, 2 * k + _SPARE_CANDIDATES))
         with_query = lookup(candidates.frame, sources.bounding(sources.frame.toDF("query", "query_vector")), "query")
         pairs = lookup(with_query, materialize(self._entries(candidates)), "word")
-        exact = pairs.withColumn("similarity", F.expr(_COSINE))
-        return top_per_group(exact, ["query"], order, k).selectExpr("query", "rank", "word AS neighbor", "similarity")
+        reranked = top_per_group(pairs.selectExpr("query", "word", f"{_COSINE} AS similarity"), ["query"], order, k)
+
+        served = candidates.frame.where(F.col("rank") == k).select("query")
+        short = sources.frame.join(served.toDF("word"), "word", "left_anti")
+        exact = neighbors.nearest_to_vectors(self.read(), short, k, decimals=None).select(reranked.columns)
+        best = reranked.join(served, "query", "left_semi").unionByName(exact)
+        return best.selectExpr("query", "rank", "word AS neighbor", "similarity")
 
     def _entries(self, words: Sized) -> DataFrame:
         return lookup(self.near(words.frame), words, "word", "left_semi")
@@ -115,10 +124,11 @@ def _encoded(stored: DataFrame, quantizer: Quantizer) -> DataFrame:
     return stored.mapInArrow(encode, _CODES)
 
 
-def _estimated(sources: Sized, folder: str, run: str) -> DataFrame:
+def _estimated(sources: Sized, folder: str, run: str, k: int) -> DataFrame:
     """Estimate each query's `similarity` to the words of its nearest cells in one batch."""
     segments, reach = map(int, run.removeprefix(_CELLS).split("_probing_"))
     quantizer = Quantizer.from_bytes(blobs.read_file(f"{folder}/{run}/quantizer"))
+    reach = min(reach * math.ceil(k / _PROBE_NEIGHBOURS), len(quantizer.centres))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from newsloom import cli
+from newsloom.jobs import recover
 from newsloom.jobs.maintain import MentionArchive
 from newsloom.sources import json_export
 from newsloom.sources.batches import published
@@ -49,6 +50,14 @@ def test_from_pages_to_a_report(spark, tmp_path, monkeypatch):
         "stream monitor --inbox @article_pages --store @store --gazetteer @names.csv --tone-model @model --drain",
         "publish-models --store @store --word-vectors @imported_vectors --models @models",
         "apply-models --store @store --models @models --output @judged",
+        "--site @site.json stream edits --inbox @article_pages --store @store --drain",
+        "work score --store @store --tone-model @model",
+        "learn-layouts --pages @article_pages --layouts @layouts",
+        "recover --pages @article_pages --layouts @layouts --output @recovered",
+        "train-vectors --store @store --models @vectors",
+        "update-vectors --store @store --models @vectors",
+        "stream word-index --inbox @imported_vectors --state @state --index @index --drain",
+        "nearest мост --index @index --neighbors 3",
     ):
         cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()])
     backlog = spark.read.parquet(str(tmp_path / "backlog"))
@@ -56,6 +65,7 @@ def test_from_pages_to_a_report(spark, tmp_path, monkeypatch):
     assert MentionArchive(spark, str(tmp_path / "mentions")).read().count() == 2
     assert json_export.read_news_export(spark, str(tmp_path / "kept" / "news-export")).count() == 2
     assert tuples(spark.read.parquet(published(spark, str(tmp_path / "judged"))), "centre") == [([1.0, 0.0],)] * 2
+    assert tuples(recover.load_records(spark, str(tmp_path / "recovered")), "title") == [("T",)] * 2
 
     with pytest.raises(ValueError, match="tone_model"):
         cli.main(["run", "--stage", "score", "--store", str(tmp_path / "store")])

@@ -85,3 +85,11 @@ def test_a_lookup_reads_little_of_a_large_index_that_grew_by_batches(spark, tmp_
     monkeypatch.setattr(sorted_runs, "find", lambda *request: read.append(find(*request)) or read[-1])
     assert index.nearest(frame(spark, "query string", [("w1",), ("unknown",)]), k=3).count() == 3
     assert sum(rows.count() for rows in read) < 0.06 * len(words)
+
+
+def test_a_word_that_is_alone_in_its_cells_still_gets_its_neighbours(spark, tmp_path):
+    index, queries = WordIndex(spark, str(tmp_path)), frame(spark, "query string", [("lone",), ("zero",), (None,)])
+    index.add(frame(spark, "imported_vectors", [("zero", [0, 0]), ("first", [1, 0])]))
+    assert tuples(index.nearest(queries)) == []
+    index.add(frame(spark, "imported_vectors", [("lone", [-1, 0]), *((f"w{n}", [1, 0]) for n in range(3000))]))
+    assert tuples(index.nearest(queries), "query", "rank", "similarity") == [("lone", 1, -1), ("lone", 2, -1)]
