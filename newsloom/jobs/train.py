@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,14 @@ def train_tone_model(examples: DataFrame, path: str, features: Features = tone.W
     return folder
 
 
+def validate_sequence_model(examples: DataFrame, path: str, key: Sequence[str] = ("example_id",)) -> DataFrame:
+    """Publish the tone model on word sequences, and return how it predicts the examples that it is not shown."""
+    model, predictions = tone_sequences.validate(examples, key)
+    with publish(examples.sparkSession, path) as folder:
+        models.save_tone_model(model, folder)
+    return predictions
+
+
 def train_vocabulary(news: DataFrame, stop: Sized, path: str) -> str:
     """Fit a vocabulary with idf values and return the folder that it is published in."""
     with scratch_scope(news.sparkSession), publish(news.sparkSession, path) as folder:

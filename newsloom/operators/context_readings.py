@@ -3,6 +3,7 @@
 A hidden Markov model runs over tags: word class, gender and case together. The lexicon says which
 tags a word can have, and Baum-Welch learns from the archive which tags follow which. Unambiguous words
 anchor it, and so does the one piece of grammar that it is told: that an attribute agrees with its head.
+Frequent function words are tags of their own, so that each preposition can come to govern its case.
 
 Tasks run forward-backward over their sentences, and only the expected counts of the transitions meet.
 """
@@ -19,14 +20,19 @@ from pyspark.sql import functions as F
 from newsloom.functions import text
 from newsloom.functions.common import once
 from newsloom.functions.lattice import Lattice, in_slices
+from newsloom.operators import mentions
 from newsloom.operators.joins import lookup
 from newsloom.operators.morphology import GRAMMAR, word_readings
 from newsloom.operators.ordering import first_per_group
-from newsloom.operators.phrases import SENTENCE_KEY, split_sentences, with_tokens
+from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, split_sentences, with_tokens
 from newsloom.sources.scratch import Sized, materialize
 
 # The transitions between so many tags are held by the application. More means a wrong column in the lexicon.
 MAX_TAGS = 1000
+FUNCTION_WORDS = 100
+
+# What a tag has learned about the case that follows it, in any gender and word class, counts as this many transitions.
+_CASE_PRIOR = 50
 
 # The word classes that agree in gender and case with a following word of another class.
 AGREEING = {("adjective", "noun"), ("given", "surname"), ("given", "patronymic"), ("patronymic", "surname")}
@@ -41,18 +47,22 @@ def readings_in_context(news: DataFrame, word_forms: DataFrame, iterations: int
 
     Where several lemmas share the chosen tag, the one whose forms the archive uses most is taken.
     """
-    readings = materialize(word_readings(news, word_forms))
+    readings = _with_tag_names(materialize(word_readings(news, word_forms)))
     tags = _tag_set(readings.frame)
     choices = _choices(readings, tags)
     sentences = _lattices(news, choices)
     masses = np.array([tag.mass for tag in tags], float)
     agreement = np.array([[_agree(one, other) for other in tags] for one in tags], bool).reshape(len(tags), len(tags))
+    cases = np.array([str(tag.gram_case) for tag in tags])
+    within_case = (cases[:, None] == cases) * masses
+    within_case /= within_case.sum(axis=1, keepdims=True)
     emphasis = np.stack([np.where(agreement, weight, 1.0) for weight in AGREEMENT_BY_LINK])
 
     # A word is as likely under a tag as its share of all the words that can have it, hence the division by masses.
     potentials = emphasis
     for _ in range(iterations if tags else 0):
         counts = _expected_transitions(sentences, potentials) + masses / masses.sum()
+        counts += _CASE_PRIOR * counts @ within_case / counts.sum(axis=2, keepdims=True)
         potentials = emphasis * counts / counts.sum(axis=2, keepdims=True) / masses
 
     tagged = _tagged(sentences, potentials)
@@ -60,10 +70,30 @@ def readings_in_context(news: DataFrame, word_forms: DataFrame, iterations: int
     return lookup(tagged, choices, ["word", "tag"], counts=uses).select(*SENTENCE_KEY, "pos", "word", "lemma", *GRAMMAR)
 
 
+def places_with_noun_test(news: DataFrame, index: PhraseIndex, readings: DataFrame) -> DataFrame:
+    """Give each mention of a place the lemma and case of its `head`: the first token that `readings` take for a noun.
+
+    Both are null where there is none, and the words then only share their stems with the place.
+    """
+    places = mentions.entity_mentions(news, index).where("kind = 'place'").drop("kind")
+    covered = places.withColumn("at", F.expr("explode(sequence(pos, pos + n_tokens - 1))"))
+    noun = "struct(pos, lemma, gram_case) AS noun"
+    nouns = readings.where("word_class = 'noun'").selectExpr(*SENTENCE_KEY, "pos AS at", noun)
+    heads = covered.join(nouns, [*SENTENCE_KEY, "at"], "left").groupBy(places.columns).agg(F.min("noun").alias("noun"))
+    return heads.selectExpr(*places.columns, "noun.lemma AS head", "noun.gram_case")
+
+
+def _with_tag_names(readings: Sized) -> Sized:
+    function_words = readings.frame.where("word_class = 'function'").select("word", "occurrences").distinct()
+    frequent = [row.word for row in function_words.orderBy(F.desc("occurrences"), "word").take(FUNCTION_WORDS)]
+    own = F.when((F.col("word_class") == "function") & F.col("word").isin(frequent), F.col("word"))
+    return readings.bounding(readings.frame.withColumn("name", F.to_json(F.array(*GRAMMAR, own))))
+
+
 def _tag_set(readings: DataFrame) -> list[Row]:
     """List the tags in order, each with its `mass`: the occurrences of the words that can have it."""
-    by_tag = readings.groupBy(*GRAMMAR).agg(F.sum("occurrences").alias("mass"))
-    tags = by_tag.withColumn("name", F.to_json(F.array(*GRAMMAR))).orderBy("name").limit(MAX_TAGS + 1).collect()
+    by_tag = readings.groupBy("name", *GRAMMAR).agg(F.sum("occurrences").alias("mass"))
+    tags = by_tag.orderBy("name").limit(MAX_TAGS + 1).collect()
     if len(tags) > MAX_TAGS:
         raise ValueError(f"a lexicon can have at most {MAX_TAGS} combinations of {', '.join(GRAMMAR)}")
     return tags
@@ -74,9 +104,10 @@ def _choices(readings: Sized, tags: Sequence[Row]) -> Sized:
     names = F.lit([tag.name for tag in tags]).cast("array<string>")
     forms = readings.frame.select("lemma", "word", "occurrences").distinct()
     lemmas = readings.bounding(forms.groupBy("lemma").agg(F.sum("occurrences").alias("uses")))
-    number = (F.array_position(names, F.to_json(F.array(*GRAMMAR))) - 1).cast("int")
+    number = (F.array_position(names, F.col("name")) - 1).cast("int")
     numbered = lookup(readings.frame, lemmas, "lemma").withColumn("tag", number)
-    return materialize(first_per_group(numbered, ["word", "tag"], [F.desc("uses"), "lemma"]).drop("uses", "source"))
+    likeliest = first_per_group(numbered, ["word", "tag"], [F.desc("uses"), "lemma"])
+    return materialize(likeliest.drop("uses", "source", "name"))
 
 
 def _lattices(news: DataFrame, choices: Sized) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import maintain, reports
 from newsloom.operators import (
+    context_readings,
     coverage,
     gazetteer,
     identities,
@@ -174,6 +175,16 @@ def place_mentions_by_lemma(spark: SparkSession, data_dir: str) -> DataFrame:
     return landmarks.landmark_mentions(news_texts(spark, data_dir), load(spark, data_dir, "gazetteer"))
 
 
+def place_mentions_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mention of a dictionary place, with the noun that heads it in its sentence and that noun's case.
+
+    A null `head` marks a likely false hit, such as a verb or an adjective that shares the stem of a place.
+    """
+    news = news_texts(spark, data_dir)
+    readings = context_readings.readings_in_context(news, load(spark, data_dir, "word_forms"))
+    return context_readings.places_with_noun_test(news, dictionary(spark, data_dir), readings)
+
+
 def misspelt_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary persons and places that are written with one wrong, missing or extra letter.
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsloom.jobs import train
-from newsloom.operators import targeted_tone, tone, tone_reports, tone_sequences, tone_validation
+from newsloom.operators import targeted_tone, tone, tone_reports, tone_validation
 from newsloom.plans.inputs import dictionary, fitted_tone_model, news_texts
 from newsloom.sources import models
-from newsloom.sources.batches import publish
 from newsloom.sources.scratch import output_path
 from newsloom.sources.tables import load
 
@@ -50,16 +49,13 @@ def tone_subword_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return tone_validation.held_out_predictions(examples, tone.SUBWORDS)
 
 
-def tone_negation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of a classifier that reads word sequences; the full model is saved.
+def tone_sequence_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of a logistic regression on word sequences; the full model is saved.
 
-    It learns from each positive or negative example together with its negation, so that `не` turns a
-    word's tone around. Both are predicted from the four folds that they are not in.
+    Unlike naive Bayes, it can learn that `не` turns a word's tone around. Each example is predicted
+    from the four folds that it is not in.
     """
-    model, predictions = tone_sequences.validate(_examples(spark, data_dir))
-    with publish(spark, output_path(spark, "sequence-model")) as folder:
-        models.save_tone_model(model, folder)
-    return predictions
+    return train.validate_sequence_model(_examples(spark, data_dir), output_path(spark, "sequence-model"))
 
 
 def tone_rescore_drift(spark: SparkSession, data_dir: str) -> DataFrame:

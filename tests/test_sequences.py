@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import numpy as np
@@ -12,29 +13,27 @@ import pytest
 
 from newsloom.functions.lattice import Lattice
 from newsloom.jobs import train
-from newsloom.operators import context_readings, tone, tone_sequences
+from newsloom.operators import context_readings, gazetteer, tone, tone_sequences
 from newsloom.plans import sql, terms
 from newsloom.plans import tone as tone_queries
 from newsloom.sources import models
 from tests.support import articles_of, data_dir, frame, records, run_sql, tuples
 
 
-def test_the_sequence_model_beats_naive_bayes_on_unseen_examples_and_their_negations(spark):
+def test_the_sequence_model_beats_naive_bayes_on_unseen_examples(spark):
     folder = data_dir("sf0.01")
     confusion = run_sql(sql.statement("tone_cross_validation"), folder)
     examples = sum(row["examples"] for row in confusion)
     bayes = sum(row["examples"] for row in confusion if row["label"] == row["predicted"]) / examples
-    rows = records(tone_queries.tone_negation_classifier(spark, folder))
-    assert len(rows) == examples + sum(row["examples"] for row in confusion if row["label"] in tone_sequences.OPPOSITES)
-    for negated in (False, True):
-        own = [row for row in rows if row["negated"] == negated]
-        accuracy = np.mean([row["predicted"] == row["label"] for row in own])
-        assert accuracy >= bayes
-        assert np.mean([row["confidence"] for row in own]) == pytest.approx(accuracy, abs=0.15)
+    rows = records(tone_queries.tone_sequence_classifier(spark, folder))
+    accuracy = np.mean([row["predicted"] == row["label"] for row in rows])
+    assert len(rows) == examples and accuracy >= bayes
+    assert np.mean([row["confidence"] for row in rows]) == pytest.approx(accuracy, abs=0.15)
 
 
 def test_a_saved_sequence_model_tells_a_phrase_from_its_negation(spark, tmp_path, without_broadcast):
     posts = [("Это хорошо", "positive"), ("это плохо!", "negative"), ("стол", "neutral"), (None, "skip"), ("", None)]
+    posts += [("это не хорошо", "negative"), ("совсем не плохо", "positive")]
     examples = frame(spark, "tone_examples", [(n, *post) for n, post in enumerate(posts * 20)])
     model = models.load_tone_model(spark, train.train_tone_model(examples, str(tmp_path), tone.SEQUENCES))
     phrases = frame(spark, "id int, sentence string", enumerate(["ХОРОШО", "не хорошо", "плохо", "Не плохо"]))
@@ -44,11 +43,7 @@ def test_a_saved_sequence_model_tells_a_phrase_from_its_negation(spark, tmp_path
 
 def test_a_fold_learns_nothing_from_itself(spark):
     _, alone = tone_sequences.validate(frame(spark, "tone_examples", [(-5, "да", "positive"), (10, "", "skip")]))
-    assert tuples(alone) == [
-        (-5, False, 0, "positive", None, None),
-        (-5, True, 0, "negative", None, None),
-        (10, False, 0, "skip", None, None),
-    ]
+    assert tuples(alone) == [(-5, 0, "positive", None, None), (10, 0, "skip", None, None)]
 
 
 def test_forward_backward_equals_the_sum_over_all_paths():
@@ -78,6 +73,36 @@ def test_the_sentence_tells_a_noun_from_a_verb(spark, either_join):
     found = tuples(read, "news_id", "pos", "lemma", "word_class")
     assert len(found) == 6065
     assert [found[1], found[3], found[-1]] == [(1, 1, "стать", "verb"), (2, 1, "сталь", "noun"), (7, 0, "iron", None)]
+    index = gazetteer.build_index(frame(spark, "gazetteer", [("place", "Сталь", "сталь")]))
+    places = context_readings.places_with_noun_test(articles_of(spark, *texts), index, read)
+    assert tuples(places, "news_id", "head", "gram_case") == [(1, None, None), (2, "сталь", "gen")]
+
+
+def test_hand_labelled_sentences_are_read_better_than_by_each_words_most_frequent_reading(spark):
+    cases, governing = ("nom", "gen", "dat", "ins", "prep"), ("вот", "у", "к", "за", "о")
+    words = {stem: ("noun", "а ы е ой е") for stem in ("школ", "вод", "стен")}
+    words |= {"нов": ("adjective", "ая ой ой ой ой"), "площад": ("noun", "ь и и ью и")}
+    forms = [
+        (stem + ending, stem, word_class, "f", case)
+        for stem, (word_class, endings) in words.items()
+        for case, ending in zip(cases, endings.split())
+    ]
+    forms += [("мост" + ending, "мост", "noun", "m", case) for case, ending in zip(cases, ["", "а", "у", "ом", "е"])]
+    chance, archive, frequency = random.Random(0), [], defaultdict(Counter)
+    for form, _, _, gender, case in chance.choices([entry for entry in forms if entry[2] == "noun"], k=600):
+        attribute = [entry[0] for entry in forms if entry[2:] == ("adjective", gender, case) and chance.random() < 0.4]
+        archive.append(" ".join([governing[cases.index(case)], *attribute, form]))
+        for word in (*attribute, form):
+            frequency[word][case] += 1
+
+    labelled = {"к новой школе": "dat", "о новой площади": "prep", "у площади": "gen", "о воде": "prep"}
+    labelled |= {"к стене": "dat", "за новой стеной": "ins", "у новой площади": "gen", "к площади": "dat"}
+    lexicon = frame(spark, "word_forms", [*forms, *((word, word, "function") for word in governing)])
+    read = context_readings.readings_in_context(articles_of(spark, *labelled, *archive), lexicon)
+    found = tuples(read.where(f"news_id <= {len(labelled)} AND pos > 0"), "news_id", "word", "gram_case")
+    truth = [list(labelled.values())[news_id - 1] for news_id, _, _ in found]
+    assert [case for _, _, case in found] == truth
+    assert np.mean([frequency[word].most_common(1)[0][0] == case for (_, word, _), case in zip(found, truth)]) < 0.6
 
 
 def test_every_token_gets_a_possible_reading_and_agreeing_pairs_are_read_so(spark):
