@@ -70,18 +70,19 @@ def find(keys: DataFrame, key: str, runs: Mapping[str, int], schema: StructType)
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_segment = pa.table(batch).group_by("segment", use_threads=False).aggregate([(_HASH, "list")])
-            for segment, hashes in zip(by_segment["segment"].to_pylist(), by_segment[f"{_HASH}_list"]):
+            for segment, own in zip(by_segment["segment"].to_pylist(), by_segment[f"{_HASH}_list"]):
                 with blobs.open_file(segment) as file:
-                    yield from search_segment(file, hashes.values.to_numpy(), layout)
+                    yield from search_segment(file, own.values.to_numpy(), layout)
 
     listed = F.array(*(record(folder=F.lit(folder), segments=F.lit(count)) for folder, count in runs.items()))
-    routed = keys.select(F.xxhash64(key).alias(_HASH), F.inline(listed)).selectExpr(
+    hashes = keys.select(F.xxhash64(key).alias(_HASH)).distinct()
+    routed = hashes.select(_HASH, F.inline(listed)).selectExpr(
         f"folder || '/' || string(pmod({_HASH}, segments)) AS segment",
         # Where there are more tasks than segments, each task takes a stretch of one.
         f"shiftrightunsigned({_HASH}, 48) * ceil({tasks} / segments) DIV 65536 AS stretch",
         _HASH,
     )
-    asked = routed.repartition(tasks, "segment", "stretch").distinct().sortWithinPartitions("segment", _HASH)
+    asked = routed.repartition(tasks, "segment", "stretch").sortWithinPartitions("segment", _HASH)
     return asked.mapInArrow(search, schema)
 
 
