@@ -43,12 +43,14 @@ _ADJECTIVAL = rf"[А-ЯЁ][а-яё]{{4,}}+(?<=[^аеёиоуыэюя](?:{_SURE_E
 _LAST = f"(?:{_SURNAME}|{_ADJECTIVAL})"
 _NOT_NEXT_NAME = rf"(?! (?:{_PATRONYMIC}|{_SURNAME}|{_INITIALS}(?! ?{_SURNAME})))"
 _LAST_OF_RUN = rf"{_WORD}(?![-\p{{L}}]| {_WORD})"
+_ANY_SURNAME_FIRST = rf"{_WORD} (?!{_PATRONYMIC}){_WORD} {_PATRONYMIC}"
 _LIKE_SURNAMES = "|".join(re.findall(r"(\w+ин)а?\b", inflection.COMMON_GIVEN_NAMES))
 _MAY_BE_GIVEN = rf"(?:(?={_LIKE_SURNAMES})|(?!{_SURNAME} |{_WORD}(?<={_SURE_ENDINGS}) )){_WORD}"
 
 # The ways to write a name, fullest first. A look-ahead keeps a name from taking the start of the next.
 _ORDERS = (
     rf"{_SURNAME} {_WORD} {_PATRONYMIC}(?! {_SURNAME})",
+    rf"{_ANY_SURNAME_FIRST}(?! {_WORD})",
     rf"{_WORD} {_PATRONYMIC}(?: {_SURNAME}| {_ADJECTIVAL}{_NOT_NEXT_NAME}| {_LAST_OF_RUN})?",
     rf"{_INITIALS} ?(?:{_LAST}|{_LAST_OF_RUN})",
     rf"{_SURNAME} {_INITIALS}(?! ?{_SURNAME})",
@@ -112,7 +114,7 @@ def _without_all_capitals(sentence: Column) -> Column:
 
 def _split_roles(spellings: DataFrame) -> DataFrame:
     """Give one row per `word` of a candidate, with its `role` and its `stem`."""
-    surname_first = F.col("candidate").rlike(rf"^(?:{_LAST}|{_SURNAME} (?:{_INITIALS}|{_WORD} {_PATRONYMIC}))$")
+    surname_first = F.col("candidate").rlike(rf"^(?:{_LAST}|{_SURNAME} {_INITIALS}|{_ANY_SURNAME_FIRST})$")
     split = spellings.select(
         "*",
         F.regexp_extract_all("candidate", F.lit(r"[^ .]+\.?"), 0).alias("words"),
@@ -137,7 +139,8 @@ def _name_words(words: Sized, news: DataFrame, vouched: DataFrame | None) -> Dat
       and any other must mostly stand without a noun, in a form that no given name has.
     - A lone word that is a known place, or that never has a given name and mostly follows words like "in".
     - A surname without a telling ending, unless it is neither a common word nor a place, and a patronymic,
-      an initial or a given name that the archive has in some surer name stands before it.
+      an initial or a given name that the archive has in some surer name goes with it. One that comes
+      first must also stand inside a sentence, where its capital means something.
     """
     usual_names = news.sparkSession.range(1).select(F.explode(F.split(F.lit(inflection.COMMON_GIVEN_NAMES), " ")))
     listed = usual_names if vouched is None else usual_names.union(vouched.select("given_name").distinct())
@@ -163,7 +166,6 @@ def _name_words(words: Sized, news: DataFrame, vouched: DataFrame | None) -> Dat
         "*",
         f"max({has_father}) OVER (PARTITION BY candidate) AS vouched",
         f"max({has_father} OR {has_given_name}) OVER (PARTITION BY candidate) AS is_introduced",
-        "max(role = 'surname') OVER (PARTITION BY candidate) AS had_surname",
     )
     judged = judged.withColumns(
         {
@@ -176,9 +178,12 @@ def _name_words(words: Sized, news: DataFrame, vouched: DataFrame | None) -> Dat
     ordinary = "is_common AND (place = 0 OR (role = 'surname' AND NOT is_usual)) AND NOT vouched"
     adjective = "stands_alone AND role = 'surname' AND if(is_usual, stem RLIKE '[сц]к$', NOT (is_sure AND stands_free))"
     place = "word = candidate AND (is_located OR (is_toponym AND stands_alone))"
-    may_be_plain = "is_introduced AND NOT (is_usual OR is_sure OR is_common OR is_toponym) AS may_be_plain"
-    shapeless = "role = 'surname' AND NOT (is_usual OR is_adjectival OR may_be_plain)"
-    return judged.selectExpr("*", may_be_plain).where(f"NOT ({ordinary} OR {adjective} OR {place} OR {shapeless})")
+    is_other_word = "is_common OR is_toponym OR (place = 0 AND located > 0)"
+    had_surname = f"max(role = 'surname' AND (place > 0 OR NOT ({is_other_word}))) OVER (PARTITION BY candidate)"
+    may_be_plain = f"is_introduced AND (place > 0 OR is_inside) AND NOT (is_usual OR is_sure OR {is_other_word})"
+    shapeless = "role = 'surname' AND NOT (is_usual OR may_be_plain OR (is_adjectival AND NOT (place = 0 AND vouched)))"
+    judged = judged.selectExpr("*", f"{had_surname} AS had_surname", f"{may_be_plain} AS may_be_plain")
+    return judged.where(f"NOT ({ordinary} OR {adjective} OR {place} OR {shapeless})")
 
 
 def _readings(words: DataFrame) -> DataFrame:

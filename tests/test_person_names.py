@@ -36,6 +36,10 @@ def test_names_are_put_in_the_base_form(spark):
         "Ангела Меркель": ("Меркель", "Ангела", None, "female"),
         "с Мариной Влади": ("Влади", "Марина", None, "female"),
         "Ивану Петровичу Бондарю": ("Бондарь", "Иван", "Петрович", "male"),
+        "письмо Шварцу Льву Ильичу": ("Шварц", "Лев", "Ильич", "male"),
+        "подписал Г.О. Греф": ("Греф", "Г.", "О.", "male"),
+        "жил в Туле Олег Ильич": (None, "Олег", "Ильич", "male"),
+        "Потом Олег Ильич": (None, "Олег", "Ильич", "male"),
         "это Зульфия Орлова": ("Орлова", "Зульфия", None, "female"),
         "Зульфия Ким": ("Ким", "Зульфия", None, "female"),
         "ИВАН ПЕТРОВ": ("Петров", "Иван", None, "male"),
@@ -98,9 +102,10 @@ def test_different_given_names_are_never_merged(spark):
 
 def test_different_surnames_are_never_merged(spark):
     texts = ["Иван Петрович Бондарь", "Иван Петрович Коваль", "Иван Петрович Мороз, а мороз всё мороз"]
+    texts += ["это Коваль Иван Петрович", "Гончар Иван Петрович"]
     names = person_names.normal_forms(articles_of(spark, *texts))
     resolved = identities.resolve(names, frame(spark, "gazetteer", []), frame(spark, "persons", []))
-    assert tuples(resolved, "news_id", "identity") == [(1, texts[0]), (2, texts[1]), (3, None)]
+    assert [row[1] for row in tuples(resolved, "news_id", "identity")] == [*texts[:2], None, texts[1], None]
 
 
 def test_the_tagger_finds_the_persons_held_out_of_its_dictionary_and_surnames_of_any_shape(spark):
