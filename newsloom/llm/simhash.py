@@ -7,7 +7,8 @@ meet, by an equi-join. There every pair is compared by exclusive-or and a bit co
 One count over all 64 bits would still leave a third of all pairs. The same bound holds for the sum
 over sections of the fingerprint, so the counts are taken in as many sections as it takes for about
 one tile of fingerprints to share them all. The comparisons per fingerprint then grow only with
-the square of the logarithm of the corpus, and no link is lost.
+the square of the logarithm of the corpus, and no link is lost. Where a crowd of near-copies fills
+a few cells, the sections are cut finer for as long as that is measured to save work.
 """
 
 from __future__ import annotations
@@ -33,8 +34,12 @@ from newsloom.sources.scratch import Sized, materialize
 
 BITS = 64
 
-# So many sections tell 10^12 fingerprints apart down to a tile.
-_MAX_SECTIONS = 16
+# Half as many sections already tell 10^12 random fingerprints apart down to a tile.
+_MAX_SECTIONS = 32
+
+# Bringing two tiles together costs about as much as this many comparisons.
+_MEETING_COST = 4096
+
 _SHINGLES_PER_VOTE = 1 << 15
 _LINKS_PER_FOREST = 1 << 20
 
@@ -115,9 +120,8 @@ def tile_pairs(distinct: Sized, settings: Settings = Settings()) -> DataFrame:
     A cell holds the fingerprints with the same counts. A crowded one is dealt into several tiles, so
     no task gets more than one tile against a stream of others.
     """
-    sections = Sections.for_size(distinct.rows, settings.tile_size)
+    sections, cells = _cells(distinct, settings)
     placed = distinct.frame.select("fingerprint", sections.cell("fingerprint").alias("cell"))
-    cells = materialize(placed.groupBy("cell").count().selectExpr("*", f"ceil(count / {settings.tile_size}) AS tiles"))
     dealt = lookup(placed, cells, "cell", counts=cells.frame)
     by_tile = dealt.groupBy("cell", F.expr("pmod(xxhash64(fingerprint), tiles) AS tile"))
     tiles = materialize(by_tile.agg(F.collect_list("fingerprint").alias("other"))).frame
@@ -131,20 +135,41 @@ def tile_pairs(distinct: Sized, settings: Settings = Settings()) -> DataFrame:
     return spread.join(tiles.hint("merge"), ["cell", "tile"]).select("one", "other")
 
 
+def _cells(distinct: Sized, settings: Settings) -> tuple[Sections, Sized]:
+    """Choose the sections, and give each of their cells its `count` of fingerprints and its number of `tiles`."""
+    first, least_work = len(Sections.for_size(distinct.rows, settings.tile_size).widths), math.inf
+    for sections in map(Sections.even, range(first, _MAX_SECTIONS + 1, 2)):
+        counts = distinct.frame.groupBy(sections.cell("fingerprint").alias("cell")).count()
+        tiled = counts.selectExpr("*", f"ceil(count / {settings.tile_size}) AS tiles")
+        cells = materialize(tiled, pairs="coalesce(sum(double(count) * count), 0)")
+        work = len(sections.steps(settings.radius)) * (cells.totals["pairs"] + _MEETING_COST * cells.rows)
+        if work >= least_work:
+            break
+        best, least_work = (sections, cells), work
+        if cells.totals["pairs"] <= 2 * settings.tile_size * distinct.rows:
+            break
+    return best
+
+
 @dataclass(frozen=True)
 class Sections:
     """A cut of the fingerprint into runs of bits. Their population counts are the digits of a cell's number."""
 
     widths: tuple[int, ...]
 
+    @classmethod
+    def even(cls, count: int) -> Sections:
+        """Cut into so many sections of about the same width."""
+        return cls(tuple(end - start for start, end in pairwise(BITS * cut // count for cut in range(count + 1))))
+
     @classmethod
     def for_size(cls, fingerprints: int, tile_size: int) -> Sections:
         """Take the fewest sections with which a random fingerprint shares its cell with no more than a tile."""
-        for count in range(1, _MAX_SECTIONS + 1):
-            widths = tuple(end - start for start, end in pairwise(BITS * cut // count for cut in range(count + 1)))
-            if fingerprints * math.prod(math.comb(2 * width, width) / 4**width for width in widths) <= tile_size:
+        for sections in map(cls.even, range(1, _MAX_SECTIONS + 1)):
+            same_cell = math.prod(math.comb(2 * width, width) / 4**width for width in sections.widths)
+            if fingerprints * same_cell <= tile_size:
                 break
-        return cls(widths)
+        return sections
 
     @property
     def strides(self) -> list[int]:

@@ -8,7 +8,7 @@ import xxhash
 
 from newsloom.llm import queries, simhash
 from newsloom.llm.simhash import Settings
-from newsloom.sources.scratch import measure
+from newsloom.sources.scratch import materialize, measure
 from tests.llm.corpus import ascii_lower, documents, edited, given, prose, with_odd_rows
 from tests.support import data_dir, frame, tuples
 
@@ -74,9 +74,13 @@ def test_no_link_is_lost_however_the_tiles_are_cut(spark, radius, tile_size):
     assert least_reached(prints, links) == least_reached(prints, all_links(prints, radius))
 
 
-def test_comparisons_per_fingerprint_stay_level_as_the_corpus_grows(spark):
+@pytest.mark.parametrize("in_crowd", ["false", "id % 3 = 0"])
+def test_comparisons_per_fingerprint_stay_level_as_the_corpus_grows(spark, in_crowd):
+    near_copy = "xxhash64(0) ^ (xxhash64(id, 1) & xxhash64(id, 2) & xxhash64(id, 3) & xxhash64(id, 4))"
+
     def per_fingerprint(count):
-        pairs = simhash.tile_pairs(measure(spark.range(count).selectExpr("xxhash64(id) AS fingerprint")))
+        prints = spark.range(count).selectExpr(f"if({in_crowd}, {near_copy}, xxhash64(id)) AS fingerprint")
+        pairs = simhash.tile_pairs(materialize(prints.distinct()))
         return pairs.selectExpr("sum(size(one) * size(other))").first()[0] / count
 
     assert per_fingerprint(2_000_000) < 3 * per_fingerprint(100_000) < 30_000
