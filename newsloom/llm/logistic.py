@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -21,6 +22,8 @@ PENALTY = 0.3
 EVEN_EVIDENCE = 12.0
 INTERCEPT_PENALTY = 1e-2
 
+_CELLS_PER_STEP = 1 << 18
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Turn log odds into probabilities."""
@@ -96,27 +99,35 @@ class Incidence:
     """A sparse matrix of ones, by row and by column. Its last column is the intercept's, so no row is empty."""
 
     columns: np.ndarray
-    row_starts: np.ndarray
+    row_bounds: np.ndarray
     rows: np.ndarray
-    column_starts: np.ndarray
+    column_bounds: np.ndarray
 
     @classmethod
     def of(cls, slots: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> Incidence:
         """Tell for each row of a ragged table which of the `wanted` slots it has. Each of them must occur."""
         columns = np.insert(arrays.positions_in(slots, wanted), bounds[:-1], len(wanted))
-        columns = columns[columns >= 0].astype(np.intp)
-        row_starts = np.flatnonzero(columns == len(wanted))
-        cells = np.sort(columns << 32 | arrays.owners(np.append(row_starts, len(columns))))
-        cells &= 0xFFFFFFFF
-        return cls(columns, row_starts, cells, arrays.bounds_of(np.bincount(columns))[:-1])
+        columns = columns[columns >= 0]
+        row_bounds = np.append(np.flatnonzero(columns == len(wanted)), len(columns))
+        cells = np.column_stack([np.repeat(np.arange(len(bounds) - 1, dtype="<i4"), np.diff(row_bounds)), columns])
+        cells.view("<i8").sort(axis=0)
+        column_bounds = np.append(arrays.run_starts(cells[:, 1]), len(cells))
+        return cls(columns, row_bounds, cells[:, 0].copy(), column_bounds)
+
+    def only(self, kept: np.ndarray) -> Incidence:
+        """Keep the columns of a mask, among which is the intercept's."""
+        numbers, sizes = np.cumsum(kept, dtype=np.int32) - 1, np.diff(self.column_bounds)
+        columns = numbers[self.columns[kept[self.columns]]]
+        row_bounds = np.append(np.flatnonzero(columns == kept.sum() - 1), len(columns))
+        return Incidence(columns, row_bounds, self.rows[np.repeat(kept, sizes)], arrays.bounds_of(sizes[kept]))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Add up the weights of each row's columns."""
-        return np.add.reduceat(weights.astype(np.float32).take(self.columns, mode="wrap"), self.row_starts)
+        return _sums(weights.astype(np.float32), self.columns, self.row_bounds)
 
     def totals(self, by_row: np.ndarray) -> np.ndarray:
         """Add up the values of each column's rows."""
-        return np.add.reduceat(by_row.astype(np.float32).take(self.rows, mode="wrap"), self.column_starts)
+        return _sums(by_row.astype(np.float32), self.rows, self.column_bounds)
 
 
 def penalties_of(inputs: Incidence, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
@@ -130,7 +141,12 @@ def penalties_of(inputs: Incidence, labels: np.ndarray, training: np.ndarray) ->
 
 
 def fit_sparse(inputs: Incidence, labels: np.ndarray, training: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Fit the `training` rows by Newton's method with conjugate gradients, which never forms the Hessian."""
+    """Fit the `training` rows by Newton's method with conjugate gradients, which never forms the Hessian.
+
+    Where a penalty far outweighs any curvature that the data can add, the step needs no solving.
+    """
+    is_coupled = np.append(np.diff(inputs.column_bounds)[:-1] > penalties[:-1] / 8, True)
+    coupled = inputs.only(is_coupled)
 
     def loss(margins: np.ndarray, weights: np.ndarray) -> float:
         return (np.logaddexp(0, margins) - labels * margins)[training].sum() + (penalties * weights**2).sum() / 2
@@ -140,7 +156,8 @@ def fit_sparse(inputs: Incidence, labels: np.ndarray, training: np.ndarray, pena
         predicted = sigmoid(margins)
         gradient = inputs.totals(training * (predicted - labels)) + penalties * weights
         curvature = training * predicted * (1 - predicted)
-        step = _solve(inputs, curvature, penalties, gradient)
+        step = gradient / penalties
+        step[is_coupled] = _solve(coupled, curvature, penalties[is_coupled], gradient[is_coupled])
         if (gradient * step).sum() < 0.01:
             break
         before, moved = loss(margins, weights), inputs.times(step)
@@ -149,6 +166,13 @@ def fit_sparse(inputs: Incidence, labels: np.ndarray, training: np.ndarray, pena
     return weights
 
 
+def _sums(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Add up the values that each row of a ragged table chooses, for a bounded number of cells at a time."""
+    cuts = [*arrays.run_starts(bounds[:-1] // _CELLS_PER_STEP), len(bounds) - 1]
+    runs = (bounds[first : end + 1] for first, end in pairwise(cuts))
+    return np.concatenate([np.add.reduceat(values.take(chosen[run[0] : run[-1]]), run[:-1] - run[0]) for run in runs])
+
+
 def _solve(inputs: Incidence, curvature: np.ndarray, penalties: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     """Solve Newton's equation until a fifth of the residual is left, preconditioned as in Hsia et al., 2018."""
     scale = 1 / (penalties + 0.01 * inputs.totals(curvature))
