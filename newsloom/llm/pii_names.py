@@ -104,7 +104,9 @@ def _usage(placed: Sized, texts: DataFrame) -> DataFrame:
         tokens = tokens.join(F.broadcast(spellings), "token", "left_semi")
     counts = tokens.groupBy("token").count().groupBy(F.lower("token").alias("lower"))
     surplus = counts.agg(F.expr("sum(if(token = lower(token), count, -count)) AS surplus"))
-    is_common = F.coalesce(F.col("surplus") > 0, F.lit(False)) | F.col("word").isin(patterns.EVERYDAY_NAMES)
+    word = F.col("word")
+    is_listed = word.isin(patterns.EVERYDAY_NAMES) | word.rlike(f"....(?:{patterns.ORDINARY_ENDINGS})$")
+    is_common = F.coalesce(F.col("surplus") > 0, F.lit(False)) | is_listed
     return words.join(surplus, "lower", "left").select("word", is_common.alias("is_common"))
 
 
@@ -144,7 +146,8 @@ def _with_gender(words: Sized) -> DataFrame:
     4. in Russian and Greek, that of its ending.
     """
     word, run = F.col("word"), F.col("run")
-    shown = F.when(F.col("is_governed") & run.rlike("(?:[еёо]в|[иы]н)а$"), "m")
+    is_woman_or_genitive = run.rlike("(?:[еёо]в|[иы]н)а$")
+    shown = F.when(F.col("is_governed") & is_woman_or_genitive, "m")
     for gender in "mf":
         endings = f"..(?:{_SURNAME_ENDINGS[gender]})$|{_PATRONYMIC_ENDINGS[gender]}(?: |$)"
         shown = shown.when(run.rlike(rf"(?:^| )(?:{patterns.HONORIFICS[gender]})\.? |{endings}"), gender)
@@ -156,7 +159,8 @@ def _with_gender(words: Sized) -> DataFrame:
 
     male, female = (listed_reading(F.lit(gender), word)["case_no"] for gender in "mf")
     listed = F.when(male <= F.coalesce(female, male), "m").when(female.isNotNull(), "f")
-    by_ending = F.when(word.rlike("(?:[аеиыя]|ой|[άαήη])$"), "f").when(is_russian | word.rlike(r"\p{IsGreek}"), "m")
+    ends_feminine = word.rlike("(?:[аеиыя]|ой|[άαήη])$") | is_woman_or_genitive
+    by_ending = F.when(ends_feminine, "f").when(is_russian | word.rlike(r"\p{IsGreek}"), "m")
     voted = F.when(F.col("lead") > 0, "f").when(F.col("lead") < 0, "m")
     gender = F.coalesce("shown", voted, listed, by_ending, F.lit("x"))
     gendered = lookup(given, words.bounding(votes), "person").withColumn("gender", gender)

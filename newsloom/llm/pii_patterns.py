@@ -66,7 +66,8 @@ ANY_HONORIFIC = "|".join(HONORIFICS.values())
 NAME_PARTICLES = "al|bin|da|de|del|della|den|der|di|dos|du|la|le|van|von"
 
 # A large corpus shows by itself which words are ordinary ones. These lists stand in where it is too small for that:
-# words that often stand before a name, words that make a name a thing's, and names that are also everyday words.
+# words that often stand before a name, words that make a name a thing's, names that are also everyday words, and
+# endings that longer English words have but hardly any name.
 LEADING_WORDS = (
     "After Also An And As Ask At Before But By Call Contact Dear Email For From He Hello Her Hi His However If In "
     "It Later Mayor Meet Minister My No Now Of On Our Please President Senator She So Thanks That The Then They "
@@ -81,6 +82,7 @@ EVERYDAY_NAMES = (
     "Bell Bill Black Brown Bush Cook Day Frank Grace Grant Green Hall Hill Hope King Long Mark May Page Park Price "
     "Rice Rose Stone Ward White Will Wood Young"
 ).split()
+ORDINARY_ENDINGS = "ing|tion|sion|ment|ness|ity|ogy|ics|ism|day|ted|ive|ful|able|cal|nal"
 
 # What stands before the name of a thing or a place, but hardly before a person's.
 BEFORE_THINGS = "a|an|at|in|near|the|das|dem|den|der|des|die|eine[mnrs]?|im|dans|en|el|la|le|les|в|во|из|на"
@@ -152,6 +154,7 @@ IDENTIFIERS = {
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d\d-?\d\d"
+        r"|0[1-9]\d{1,3} \d{3,4} \d{4}"
         r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){6,11}"
     ),
     "address": _ADDRESS,

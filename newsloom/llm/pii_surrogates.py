@@ -104,7 +104,7 @@ def given_stem(word: Column) -> Column:
 
 def name_stem(word: Column) -> Column:
     """Drop the ending for case and gender from a surname or patronymic that has one."""
-    return F.regexp_replace(word, f"(?iu)(?<=...(?:{NAME_SUFFIX}))(?:{CASE_ENDING})$", "")
+    return F.regexp_replace(word, f"(?iu)(?<=..(?:{NAME_SUFFIX}))(?:{CASE_ENDING})$", "")
 
 
 def canonical(kind: Column, mention: Column) -> Column:
@@ -131,7 +131,7 @@ def draw(kind: Column, value: Column, seed: Column, attempt: Column) -> Column:
         F.left(value, F.when(kind == "iban", 4).when(kind.isin("phone", "card"), 1).otherwise(0))
     )
     ending = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0))
-    ending = ending.when(kind == "name", F.regexp_extract(value, f"(?<=...)(?:{NAME_SUFFIX})$", 0)).otherwise("")
+    ending = ending.when(kind == "name", F.regexp_extract(value, f"(?<=..)(?:{NAME_SUFFIX})$", 0)).otherwise("")
     middle = F.substr(value, F.length(head) + 1, F.length(value) - F.length(head) - F.length(ending))
     is_hex = (kind == "mac") | ((kind == "secret") & value.rlike("^[0-9a-fA-F]+$"))
     lengthened = let(middle, lambda part: F.concat(F.repeat(F.left(part, F.lit(1)), extra), part))
@@ -200,7 +200,7 @@ def _given_names(kind: Column, value: Column, seed: Column, extra: Column) -> Co
     pools = {script + GIVEN + gender: " ".join(names).lower() for (script, gender), names in GIVEN_NAMES.items()}
     pool = F.split(looked_up(pools, F.concat(script.otherwise("latin"), kind)), " ")
     names = F.transform(F.sequence(F.lit(0), extra), lambda place: pool[_below(F.size(pool), seed, place)])
-    return F.array_join(names, "-")
+    return F.array_join(F.array_distinct(names), "-")
 
 
 def _declined_like(mention: Column, gender: Column, surrogate: Column) -> Column:
