@@ -31,11 +31,7 @@ class RevisedTable(BatchTable):
 
     def latest_of(self, batches: Iterable[Batch]) -> DataFrame:
         """Return the rows of some batches that none of those supersedes."""
-        rows = self.rows_of(batches)
-        if REVISED not in files.names_in(self.spark, self.path):
-            return rows
-        edited = measure(rows.where("revision > 0").groupBy(self.key).agg(F.max("revision").alias("_latest")))
-        return lookup(rows, edited, self.key, "left").where("revision = coalesce(_latest, 0)").select(rows.columns)
+        return self._merged(self.rows_of(batches))
 
     def revise(self, rows: DataFrame, tag: str = "") -> None:
         """Append rows among which are edits."""
@@ -43,5 +39,12 @@ class RevisedTable(BatchTable):
         self.append(rows, tag)
 
     def appended(self, announced: DataFrame, from_start: bool) -> DataFrame:
-        """Show a follower each row once, in its first version."""
-        return super().appended(announced, from_start).where("revision = 0")
+        """Show a follower each row once: as it stood when the follower started, or else in its first version."""
+        rows = super().appended(announced, from_start)
+        return self._merged(rows) if from_start else rows.where("revision = 0")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if REVISED not in files.names_in(self.spark, self.path):
+            return rows
+        edited = measure(rows.where("revision > 0").groupBy(self.key).agg(F.max("revision").alias("_latest")))
+        return lookup(rows, edited, self.key, "left").where("revision = coalesce(_latest, 0)").select(rows.columns)

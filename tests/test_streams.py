@@ -207,3 +207,13 @@ def test_a_follower_sees_each_finished_append_to_the_store_once(spark, tmp_path,
         table.compact()
         job.follow(table, poll_seconds=None).awaitTermination()
     assert tuples(job.result(), "articles") == [(2,)]
+
+
+def test_a_follower_starts_from_the_edited_articles_and_counts_no_later_edit(spark, tmp_path, index):
+    table = NewsStore(spark, str(tmp_path / "store")).articles
+    job = EpisodeStream(spark, str(tmp_path / "state"), index)
+    table.append(frame(spark, "news", [article(1, "01-01 12:00", "ничего")]))
+    for revision in (1, 2):
+        table.revise(frame(spark, table.schema, [{**article(1, "01-01 12:00", "мост"), "revision": revision}]))
+        job.follow(table, poll_seconds=None).awaitTermination()
+    assert tuples(job.result(), "articles") == [(1,)]
