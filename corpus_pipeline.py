@@ -16,14 +16,13 @@ from newsloom.llm.inputs import load, without
 from newsloom.llm.jaccard_join import similarity_classes
 from newsloom.llm.pieces import SentencePiece
 from newsloom.llm.queries import PIECE_MODEL, tokenizer_file, train_quality_model
-from newsloom.llm.staging import run_stages
+from newsloom.llm.staging import ready_for_tasks, run_stages
 from newsloom.sources.scratch import scratch_path
-from newsloom.sources.tables import spread_out
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifier takes for junk or for toxic."""
-    docs = spread_out(docs, "doc_id")
+    docs = ready_for_tasks(docs)
     return train_quality_model(spark, docs, sf_dir).keep(docs)
 
 
@@ -35,17 +34,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that five-word shingles with a similarity of 0.8 or more connect."""
-    return without(docs, similarity_classes(spread_out(docs, "doc_id"), count_links=False).where("NOT kept"))
+    return without(docs, similarity_classes(ready_for_tasks(docs), count_links=False).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, word for word or paraphrased."""
-    return without(docs, find_leaks(spread_out(docs, "doc_id"), load(spark, sf_dir, "benchmark")))
+    return without(docs, find_leaks(ready_for_tasks(docs), load(spark, sf_dir, "benchmark")))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row as SentencePiece ids: doc_id, ids, n_tokens, and round_trip if they decode to the text."""
-    return SentencePiece.from_file(spark, tokenizer_file(PIECE_MODEL)).tokenize(spread_out(docs, "doc_id"))
+    return SentencePiece.from_file(spark, tokenizer_file(PIECE_MODEL)).tokenize(ready_for_tasks(docs))
 
 
 STAGES = [

@@ -9,9 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from newsloom.sources import files
 from newsloom.sources.batches import finished_batches, publish, published
 from newsloom.sources.scratch import scratch_scope
+from newsloom.sources.tables import spread_out
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+
+
+def ready_for_tasks(docs: DataFrame) -> DataFrame:
+    """Deal a small input over all cores, and send texts to Python in small batches unless the session sets a size.
+
+    The operators work on slices of a megabyte or two. Spark's default batch is 64, and executor and
+    worker both keep the memory that it took for as long as they live.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    return spread_out(docs, "doc_id")
+
 
 def run_stages(docs: DataFrame, stages: Sequence[Stage], data_dir: str, output: str) -> DataFrame:
     """Publish each stage's result under `<output>/<name>`, beginning after the last that is there already.
