@@ -81,6 +81,10 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License.
 """
 
+_ASF_NOTICE = f"""Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See
+the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF licenses
+this file to You {_APACHE_NOTICE.removeprefix("Licensed")}"""
+
 _MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
@@ -90,12 +94,13 @@ published by the Free Software Foundation, either version {version} of the Licen
 version.
 """
 
-# Long licences in the wording that Debian ships: identifier, canonical digest, opening and size. A second row is the
+# Long licences in the wording that Debian ships: identifier, canonical digest, opening and size. Further rows are the
 # text up to "END OF TERMS AND CONDITIONS", for copies that leave out the appendix. `licenses.read_catalog` computes
 # these from the texts, and must do so again whenever the canonical form changes.
 LONG_LICENSES = [
     ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2", "apashelisensever", 8268),
     ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa", "apashelisensever", 7423),
+    ("Apache-2.0", "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1", "apashelisensever", 7400),
     ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c", "theartistislisen", 4832),
     ("CC0-1.0", "2132d310533b586537ad67cc28b2334fc533ec4cf489177ae01f89954523c1de", "sreativesommonsl", 5597),
     ("GFDL-1.2", "14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c", "gnufreedosumenta", 16249),
@@ -156,7 +161,7 @@ def known_texts() -> Iterator[tuple[str, str]]:
     for spdx, text in whole.items():
         titles = ("", f"{spdx} License", f"The {spdx} License", f"The {spdx} License ({spdx})")
         yield from ((spdx, f"{title}\n\n{text}") for title in titles)
-    yield from [("MIT", MIT.partition("\n\n")[0]), ("MPL-2.0", _MPL_NOTICE)]
+    yield from [("MIT", MIT.partition("\n\n")[0]), ("MPL-2.0", _MPL_NOTICE), ("Apache-2.0", _ASF_NOTICE)]
     yield from [("Apache-2.0", _APACHE_NOTICE), ("Apache-2.0", _APACHE_NOTICE.partition("\n\n")[0])]
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
     for short, name, versions in _VERSIONED:

@@ -7,6 +7,7 @@ import re
 import textwrap
 from pathlib import Path
 
+import pyspark
 import pytest
 
 from newsloom.llm import licenses, queries
@@ -47,6 +48,7 @@ CASES = {
     18: ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */\nint a;", "GPL-2.0-only", "line"),
     19: ("# SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0+\na = b or c", "Apache-2.0", "line"),
     20: ("Released under\nmitigating circumstances, he left.", None, None),
+    21: (Path(pyspark.__file__).read_text(encoding="utf-8"), "Apache-2.0", "passage"),
 }
 
 
