@@ -149,7 +149,8 @@ def refresh_models(call: Invocation) -> None:
     """Refit term weights and word vectors on the store, and publish them with each article's features."""
     args = call.args
     skip_gram = SkipGram(dimensions=args.dimensions, min_count=args.min_count, seed=args.seed)
-    print(train.refresh_models(call.store().articles.read(), call.stop_list(), args.models, skip_gram, args.probe_word))
+    news = call.store().articles.read()
+    print(train.refresh_models(news, call.stop_list(), args.models, skip_gram, args.probe_word, args.incremental))
 
 
 def train_vectors(call: Invocation) -> None:
@@ -291,6 +292,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     refresh = add("refresh-models", refresh_models, "store", "models", optional=["stop_words"])
     refresh.add_argument("--probe-word", default=train.PROBE_WORD)
+    refresh.add_argument("--incremental", action="store_true", help="teach the last vectors only the new articles")
     fits = refresh, add("train-vectors", train_vectors, "store", "models")
     for command in (*fits, add("update-vectors", update_vectors, "store", "models")):
         command.add_argument("--min-count", type=int, default=SkipGram.min_count)

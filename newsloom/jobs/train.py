@@ -12,8 +12,8 @@ from newsloom.operators import neighbors, terms, tone, tone_sequences, word2vec
 from newsloom.operators.joins import lookup
 from newsloom.operators.tone import Features
 from newsloom.operators.word2vec import SkipGram
-from newsloom.sources import models
-from newsloom.sources.batches import publish, published
+from newsloom.sources import files, models
+from newsloom.sources.batches import finished_batches, publish, published
 from newsloom.sources.scratch import Sized, materialize, measure, scratch_scope
 
 # The neighbours of this word ("she died") are written with every refit, as a check by eye.
@@ -62,33 +62,39 @@ def update_word_vectors(news: DataFrame, path: str, skip_gram: SkipGram = SkipGr
     """
     spark = news.sparkSession
     earlier = published(spark, path)
-    seen, states = models.load_word_training(spark, earlier)
+    if "features" in files.names_in(spark, earlier):
+        raise ValueError(f"{path} also holds features that depend on its vectors; refresh it incrementally instead")
     with scratch_scope(spark):
-        unseen = materialize(news.select("news_id").join(seen, "news_id", "left_anti"), least="min(news_id)")
+        unseen = _unseen(news, earlier)
         if not unseen.rows:
             return earlier
-        # Ids rise, so this bound lets Parquet skip the texts of older articles.
-        arrived = lookup(news.where(F.col("news_id") >= unseen.totals["least"]), unseen, "news_id", "left_semi")
-        known = measure(states, dimensions=f"coalesce(max(size(state)) DIV 2, {skip_gram.dimensions})")
-        skip_gram = replace(skip_gram, **known.totals)
         with publish(spark, path) as folder:
-            updated = word2vec.update_states(known, arrived, skip_gram)
-            _save_word_model(updated, seen.union(unseen.frame), skip_gram, folder)
+            _save_updated_word_model(news, unseen, earlier, skip_gram, folder)
     return folder
 
 
 def refresh_models(
-    news: DataFrame, stop: Sized, path: str, skip_gram: SkipGram = SkipGram(), probe_word: str = PROBE_WORD
+    news: DataFrame,
+    stop: Sized,
+    path: str,
+    skip_gram: SkipGram = SkipGram(),
+    probe_word: str = PROBE_WORD,
+    incremental: bool = False,
 ) -> str:
     """Refit the vocabulary and the word vectors, and publish them with every article's features.
 
-    The features are computed from the models as saved, so the two always agree.
+    The features are computed from the models as saved, so the two always agree. An `incremental` refit
+    teaches the vectors published last only the articles that are new, so they stay comparable.
     """
     spark = news.sparkSession
     with scratch_scope(spark), publish(spark, path) as folder:
         counts = materialize(terms.word_counts(news, keep_wordless=True)).frame
         models.save_vocabulary(terms.vocabulary_of(counts.where("term IS NOT NULL"), news.count(), stop), folder)
-        _save_word_model(word2vec.fit_states(news, skip_gram).frame, news, skip_gram, folder)
+        if incremental and finished_batches(spark, path):
+            earlier = published(spark, path)
+            skip_gram = _save_updated_word_model(news, _unseen(news, earlier), earlier, skip_gram, folder)
+        else:
+            _save_word_model(word2vec.fit_states(news, skip_gram).frame, news, skip_gram, folder)
         vocabulary, vectors = models.load_vocabulary(spark, folder), models.load_word_vectors(spark, folder)
         article_features(counts, vocabulary, vectors, skip_gram.dimensions).write.parquet(f"{folder}/features")
         neighbors.nearest_to_word(vectors, probe_word).write.parquet(f"{folder}/probe_neighbors")
@@ -118,6 +124,24 @@ def load_features(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEATURES).parquet(f"{folder}/features")
 
 
+def _unseen(news: DataFrame, earlier: str) -> Sized:
+    seen, _ = models.load_word_training(news.sparkSession, earlier)
+    return materialize(news.select("news_id").join(seen, "news_id", "left_anti"), least="coalesce(min(news_id), 0)")
+
+
+def _save_updated_word_model(news: DataFrame, unseen: Sized, earlier: str, settings: SkipGram, folder: str) -> SkipGram:
+    """Save an earlier model as the unseen articles leave it, and return the settings with its dimensions."""
+    seen, states = models.load_word_training(news.sparkSession, earlier)
+    known = measure(states, dimensions=f"coalesce(max(size(state)) DIV 2, {settings.dimensions})")
+    settings = replace(settings, **known.totals)
+    if unseen.rows:
+        # Ids rise, so this bound lets Parquet skip the texts of older articles.
+        arrived = lookup(news.where(F.col("news_id") >= unseen.totals["least"]), unseen, "news_id", "left_semi")
+        states = word2vec.update_states(known, arrived, settings)
+    _save_word_model(states, seen.union(unseen.frame), settings, folder)
+    return settings
+
+
 def _save_word_model(states: DataFrame, seen: DataFrame, skip_gram: SkipGram, folder: str) -> None:
     models.save_word_training(seen, states, folder)
     _, saved = models.load_word_training(states.sparkSession, folder)

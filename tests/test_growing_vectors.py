@@ -10,6 +10,7 @@ import pytest
 
 from newsloom.functions.vectors import from_matrix, unit_rows
 from newsloom.jobs import train
+from newsloom.operators import terms
 from newsloom.operators.word2vec import SkipGram
 from newsloom.plans import sql, vectors
 from newsloom.sources import models, sorted_runs
@@ -51,6 +52,17 @@ def test_an_update_reads_no_old_text_survives_a_stop_and_is_not_repeated(spark,
     assert tuples(learned) == [("закрыт", 1, 5), ("мост", 2, 5), ("открыт", 1, 5)]
 
 
+def test_an_incremental_refresh_keeps_the_vectors_of_words_that_no_new_article_has(spark, tmp_path):
+    stop, texts, learned = terms.stop_list(frame(spark, "stop_words", [])), ["мост снова открыт", "мост закрыт"], []
+    for count in (1, 2):
+        folder = train.refresh_models(articles_of(spark, *texts[:count]), stop, str(tmp_path), incremental=True)
+        learned.append(dict(tuples(models.load_word_vectors(spark, folder), "word", "vector")))
+    assert [word for word in learned[1] if learned[1][word] == learned[0].get(word)] == ["открыт", "снова"]
+    assert train.load_features(spark, folder).count() == 2
+    with pytest.raises(ValueError, match="features"):
+        train.update_word_vectors(articles_of(spark, *texts), str(tmp_path))
+
+
 def recall(found, words, matrix):
     """Check that the similarities are true, and tell how many are as good as the true second nearest."""
     place, directions, good = {word: n for n, word in enumerate(words)}, unit_rows(matrix), []
