@@ -41,7 +41,7 @@ _MAX_SECTIONS = 32
 _MEETING_COST = 4096
 
 _SHINGLES_PER_VOTE = 1 << 15
-_LINKS_PER_FOREST = 1 << 20
+_LINKS_PER_FOREST = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def spanning_links(distinct: Sized, settings: Settings = Settings()) -> DataFram
         if found:
             yield _forest(np.hstack(found))
 
-    return tile_pairs(distinct, settings).mapInArrow(compare, "src bigint, dst bigint")
+    return tile_pairs(distinct, settings).mapInArrow(compare, "src bigint, dst bigint").distinct()
 
 
 def tile_pairs(distinct: Sized, settings: Settings = Settings()) -> DataFrame:
