@@ -18,6 +18,7 @@ from newsloom.jobs import ingest, learn, maintain, recover, train
 from newsloom.jobs.stages import STAGES, Locations, run_stages
 from newsloom.jobs.workers import run_worker
 from newsloom.operators import gazetteer, terms, tone
+from newsloom.operators.name_tagger import NameTagger
 from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import ToneModel
 from newsloom.operators.word2vec import SkipGram
@@ -48,6 +49,7 @@ LOCATIONS = {
     "stop_words": "Parquet or CSV list of stop words",
     "examples": "Parquet texts with tone labels",
     "tone_model": "folder of the published tone model",
+    "name_tagger": "folder of the published name tagger, with which extraction finds names of any shape",
     "word_vectors": "Parquet words with their vectors",
     "models": "folder of the published models",
     "index": "folder of the url or word index",
@@ -87,6 +89,14 @@ class Invocation:
     def tone_model(self) -> ToneModel:
         return models.load_tone_model(self.spark, published(self.spark, self.args.tone_model))
 
+    def name_tagger(self) -> NameTagger | None:
+        path = self.args.name_tagger
+        return models.load_name_tagger(self.spark, published(self.spark, path)) if path else None
+
+    def locations(self) -> Locations:
+        args = self.args
+        return Locations(args.store, args.listings, args.pages, args.gazetteer, args.tone_model, args.name_tagger)
+
 
 def import_tables(call: Invocation) -> None:
     """Start a store from existing articles and sentences."""
@@ -98,16 +108,13 @@ def import_tables(call: Invocation) -> None:
 
 def run(call: Invocation) -> None:
     """Ingest, extract and score once; or run only the stages named with --stage."""
-    args = call.args
-    locations = Locations(args.store, args.listings, args.pages, args.gazetteer, args.tone_model)
-    run_stages(call.spark, locations, args.stage or tuple(STAGES), call.site())
+    run_stages(call.spark, call.locations(), call.args.stage or tuple(STAGES), call.site())
 
 
 def work(call: Invocation) -> None:
     """Repeat one stage, beside any other workers on the store, until no stage has work left."""
     args = call.args
-    locations = Locations(args.store, args.listings, args.pages, args.gazetteer, args.tone_model)
-    run_worker(call.spark, locations, args.stage, call.site(), patience_seconds=args.patience_seconds)
+    run_worker(call.spark, call.locations(), args.stage, call.site(), patience_seconds=args.patience_seconds)
 
 
 def upsert(call: Invocation) -> None:
@@ -117,8 +124,8 @@ def upsert(call: Invocation) -> None:
 
 def correct(call: Invocation) -> None:
     """Take over edits of articles: withdraw their old sentences, and extract and score the new ones."""
-    pages = call.table("pages", "article_pages")
-    maintain.carry_corrections(call.store(), pages, call.dictionary(), call.tone_model(), call.site())
+    pages, tagger = call.table("pages", "article_pages"), call.name_tagger()
+    maintain.carry_corrections(call.store(), pages, call.dictionary(), call.tone_model(), call.site(), tagger)
 
 
 def repair(call: Invocation) -> None:
@@ -145,6 +152,11 @@ def train_tone(call: Invocation) -> None:
     print(train.train_tone_model(examples, call.args.tone_model, tone.FEATURES[call.args.features]))
 
 
+def train_names(call: Invocation) -> None:
+    """Teach a name tagger on the dictionary's hits in the store, and publish it."""
+    print(train.train_name_tagger(call.store().articles.read(), call.dictionary(), call.args.name_tagger))
+
+
 def refresh_models(call: Invocation) -> None:
     """Refit term weights and word vectors on the store, and publish them with each article's features."""
     args = call.args
@@ -237,11 +249,14 @@ FOLLOWABLE = {("news",): attrgetter("articles"), ("mention_sentences",): attrget
 STREAMS: dict[type[StreamJob], tuple[Sequence[str], Callable[[Invocation], StreamJob]]] = {
     MonitorStream: (
         ["store", "gazetteer", "tone_model"],
-        lambda call: MonitorStream(call.store(), call.dictionary(), call.tone_model(), call.site()),
+        lambda call: MonitorStream(call.store(), call.dictionary(), call.tone_model(), call.site(), call.name_tagger()),
     ),
     IngestStream: (["store"], lambda call: IngestStream(call.store(), call.site())),
     EditStream: (["store"], lambda call: EditStream(call.store(), call.site())),
-    ExtractStream: (["store", "gazetteer"], lambda call: ExtractStream(call.store(), call.dictionary())),
+    ExtractStream: (
+        ["store", "gazetteer"],
+        lambda call: ExtractStream(call.store(), call.dictionary(), call.name_tagger()),
+    ),
     ScoreStream: (["store", "tone_model"], lambda call: ScoreStream(call.store(), call.tone_model())),
     NewLinksStream: (
         ["state", "store"],
@@ -263,6 +278,7 @@ STREAMS: dict[type[StreamJob], tuple[Sequence[str], Callable[[Invocation], Strea
         lambda call: NegativeToneAlertStream(call.spark, call.args.state, call.dictionary(), call.tone_model()),
     ),
 }
+STREAM_OPTIONS = {MonitorStream: ["name_tagger"], ExtractStream: ["name_tagger"], DocFrequencyStream: ["stop_words"]}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -277,19 +293,21 @@ def build_parser() -> argparse.ArgumentParser:
         return _with_locations(command, needs, optional)
 
     add("import", import_tables, "store", optional=["news", "sentences"])
-    staged = add("run", run, "store", optional=["listings", "pages", "gazetteer", "tone_model"])
+    stage_inputs = ["listings", "pages", "gazetteer", "tone_model", "name_tagger"]
+    staged = add("run", run, "store", optional=stage_inputs)
     staged.add_argument("--stage", action="append", choices=STAGES)
-    worker = add("work", work, "store", optional=["listings", "pages", "gazetteer", "tone_model"])
+    worker = add("work", work, "store", optional=stage_inputs)
     worker.add_argument("stage", choices=STAGES)
     worker.add_argument("--patience-seconds", type=float, default=3600, help="how long to wait for other stages")
     add("upsert", upsert, "store", "pages")
-    add("correct", correct, "store", "pages", "gazetteer", "tone_model")
+    add("correct", correct, "store", "pages", "gazetteer", "tone_model", optional=["name_tagger"])
     add("repair", repair, "store")
     add("compact", compact, "store")
     add("backfill", backfill, "store", "gazetteer", "mentions", optional=["edits"])
     add("train-tone", train_tone, "examples", "tone_model").add_argument(
         "--features", choices=tone.FEATURES, default=tone.WORDS.name
     )
+    add("train-names", train_names, "store", "gazetteer", "name_tagger")
     refresh = add("refresh-models", refresh_models, "store", "models", optional=["stop_words"])
     refresh.add_argument("--probe-word", default=train.PROBE_WORD)
     refresh.add_argument("--incremental", action="store_true", help="teach the last vectors only the new articles")
@@ -326,7 +344,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--drain", action="store_true", help="stop when all present files are done")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--free-after-seconds", type=float, default=job.free_after_seconds)
-        _with_locations(command, needs, ["stop_words"] if job is DocFrequencyStream else [])
+        _with_locations(command, needs, STREAM_OPTIONS.get(job, []))
     return parser
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import mentions, tone
 from newsloom.operators.joins import lookup
+from newsloom.operators.name_tagger import NameTagger
 from newsloom.operators.ordering import with_new_ids
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex
 from newsloom.operators.tone import ToneModel
@@ -18,7 +19,7 @@ _SAME_SENTENCE = [*SENTENCE_KEY, "kind", "sentence"]
 
 
 @retried
-def extract_pending(store: NewsStore, index: PhraseIndex) -> None:
+def extract_pending(store: NewsStore, index: PhraseIndex, tagger: NameTagger | None = None) -> None:
     """Store the person and place sentences of all pending articles, then mark those articles done.
 
     After a stop between the two writes the articles are still pending, and the sentences that were
@@ -33,7 +34,7 @@ def extract_pending(store: NewsStore, index: PhraseIndex) -> None:
         # Ids rise, so this bound lets Parquet skip the sentences of older articles.
         recent = store.standing(sentences.read()).where(F.col("news_id") >= ids.totals["least"])
         stored = lookup(recent.where("sent_no IS NOT NULL"), ids, "news_id", "left_semi")
-        found = mentions.routed_sentences(pending.rows, index)
+        found = routed_sentences(pending.rows, index, tagger)
         if ids.totals["edited"]:
             # A job that an edit overtook may have stored what the earlier text said.
             found = materialize(found).frame
@@ -42,6 +43,11 @@ def extract_pending(store: NewsStore, index: PhraseIndex) -> None:
         pending.finish(ids.frame)
 
 
+def routed_sentences(news: DataFrame, index: PhraseIndex, tagger: NameTagger | None = None) -> DataFrame:
+    """Route sentences by the dictionary and the shapes of names, and with a `tagger` by names of any shape too."""
+    return tagger.routed_sentences(news, index) if tagger else mentions.routed_sentences(news, index)
+
+
 def add_sentences(sentences: BatchTable, routed: DataFrame, tag: str = "") -> None:
     """Append routed sentences under new ids, waiting for their tone."""
     table = sentences.pinned()

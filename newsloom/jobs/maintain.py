@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsloom.jobs import analyze, ingest
 from newsloom.operators import housekeeping, mentions
 from newsloom.operators.joins import lookup
+from newsloom.operators.name_tagger import NameTagger
 from newsloom.operators.phrases import PhraseIndex, split_sentences, with_tokens
 from newsloom.operators.tone import ToneModel
 from newsloom.site_profile import DEFAULT_SITE, Site
@@ -20,17 +21,22 @@ _MENTION_CHANGES = "news_id bigint, sent_no int, pos int, n_tokens int, kind str
 
 
 def carry_corrections(
-    store: NewsStore, fetches: DataFrame, index: PhraseIndex, model: ToneModel, site: Site = DEFAULT_SITE
+    store: NewsStore,
+    fetches: DataFrame,
+    index: PhraseIndex,
+    model: ToneModel,
+    site: Site = DEFAULT_SITE,
+    tagger: NameTagger | None = None,
 ) -> int:
     """Take over edits of articles: withdraw what the old texts said, then extract and score the new ones.
 
     What was pending is extracted first, so that the withdrawn sentences record all that was once said.
     Returns an id above which lie exactly the sentences that were extracted after the merge.
     """
-    analyze.extract_pending(store, index)
+    analyze.extract_pending(store, index, tagger)
     ingest.upsert_latest(store, fetches, site)
     last_earlier_id = store.sentence_rows.greatest_id()
-    analyze.extract_pending(store, index)
+    analyze.extract_pending(store, index, tagger)
     analyze.score_pending(store, model)
     return last_earlier_id
 

@@ -11,7 +11,7 @@ from newsloom.jobs import analyze, ingest
 from newsloom.operators import gazetteer
 from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources.batches import published
-from newsloom.sources.models import load_tone_model
+from newsloom.sources.models import load_name_tagger, load_tone_model
 from newsloom.sources.scratch import scratch_scope
 from newsloom.sources.store import NewsStore
 from newsloom.sources.tables import read_table
@@ -22,13 +22,14 @@ STAGES = {"ingest": ("listings", "pages"), "extract": ("gazetteer",), "score": (
 
 @dataclass(frozen=True)
 class Locations:
-    """Where the store and the inputs of the stages are."""
+    """Where the store and the inputs of the stages are. Extraction uses a `name_tagger` if there is one."""
 
     store: str
     listings: str | None = None
     pages: str | None = None
     gazetteer: str | None = None
     tone_model: str | None = None
+    name_tagger: str | None = None
 
 
 def run_stages(
@@ -44,6 +45,7 @@ def run_stages(
             listings = read_table(spark, at.listings, "listing_pages", spread=True)
             ingest.ingest_listed(store, listings, read_table(spark, at.pages, "article_pages", spread=True), site)
         if "extract" in stages:
-            analyze.extract_pending(store, gazetteer.build_index(read_table(spark, at.gazetteer, "gazetteer")))
+            tagger = load_name_tagger(spark, published(spark, at.name_tagger)) if at.name_tagger else None
+            analyze.extract_pending(store, gazetteer.build_index(read_table(spark, at.gazetteer, "gazetteer")), tagger)
         if "score" in stages:
             analyze.score_pending(store, load_tone_model(spark, published(spark, at.tone_model)))

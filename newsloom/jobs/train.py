@@ -8,8 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsloom.operators import neighbors, terms, tone, tone_sequences, word2vec
+from newsloom.operators import name_tagger, neighbors, terms, tone, tone_sequences, word2vec
 from newsloom.operators.joins import lookup
+from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import Features
 from newsloom.operators.word2vec import SkipGram
 from newsloom.sources import files, models
@@ -41,6 +42,13 @@ def validate_sequence_model(examples: DataFrame, path: str, key: Sequence[str] =
     return predictions
 
 
+def train_name_tagger(news: DataFrame, index: PhraseIndex, path: str) -> str:
+    """Teach a name tagger on the dictionary's hits and return the folder that it is published in."""
+    with scratch_scope(news.sparkSession), publish(news.sparkSession, path) as folder:
+        models.save_name_tagger(name_tagger.fit(news, index), folder)
+    return folder
+
+
 def train_vocabulary(news: DataFrame, stop: Sized, path: str) -> str:
     """Fit a vocabulary with idf values and return the folder that it is published in."""
     with scratch_scope(news.sparkSession), publish(news.sparkSession, path) as folder:

@@ -5,7 +5,9 @@ those that the archive mostly writes in lower case are known to have none. All o
 stay unlabelled, since many of them are the very names that the dictionary lacks. A linear model learns
 the roles from each word's ending, shape and neighbours, and a chain over adjacent words makes them fit
 together. Names are also shown without their own letters, so that a surname like no listed one is still
-known by its place.
+known by its place. Once an article has given a surname in a full name, its lone uses there count too.
+
+A fitted tagger holds all that it knows of the archive, so it tags an article alike in any batch.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from newsloom.functions.inflection import COMMON_GIVEN_NAMES
 from newsloom.functions.lattice import Lattice, in_slices
 from newsloom.functions.vectors import to_matrix
 from newsloom.operators import linear, mentions
-from newsloom.operators.joins import word_lookup
+from newsloom.operators.joins import lookup, word_lookup
 from newsloom.operators.person_names import lower_case_uses
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, split_sentences, with_tokens
 from newsloom.sources.scratch import Sized, materialize
@@ -39,13 +41,38 @@ _IN_TURN = "OVER (PARTITION BY news_id, sent_no ORDER BY pos)"
 
 @dataclass(frozen=True)
 class NameTagger:
-    """The `weights` of each feature by role, and how much likelier than by chance each role follows each other."""
+    """The `weights` of each feature by role, and how much likelier than by chance each role follows each other.
+
+    `usage` tells which stems the archive and the dictionary showed to be given names, surnames or common words.
+    """
 
     weights: Sized
     affinities: list[list[float]]
-
-    def names(self, words: DataFrame) -> DataFrame:
-        """Find the names among `capitalized_words`: news_id, sent_no, pos, n_tokens, name, roles and given_name."""
+    usage: Sized
+
+    def find(self, news: DataFrame, index: PhraseIndex) -> DataFrame:
+        """Return the `names` in any articles, learning nothing from them."""
+        return self.names(capitalized_words(news, self.usage), _hits(news, index))
+
+    def names(self, words: DataFrame, hits: DataFrame) -> DataFrame:
+        """Find the names among `capitalized_words`: news_id, sent_no, pos, n_tokens, name, roles and given_name.
+
+        A name that begins inside one of the places among the dictionary's `hits` is part of that place.
+        """
+        in_places = _by_token(hits.where("kind = 'place'")).count()
+        tagged = materialize(self._tagged(words).join(in_places, _TOKEN_KEY, "left_anti")).frame
+        return tagged.unionByName(_lone_uses(words.join(in_places, _TOKEN_KEY, "left_anti"), tagged))
+
+    def routed_sentences(self, news: DataFrame, index: PhraseIndex) -> DataFrame:
+        """Route sentences as `mentions.routed_sentences` does, and add the persons that only the tagger finds."""
+        by_rules = materialize(mentions.routed_sentences(news, index)).frame
+        missed = self.find(news, index).join(by_rules.where("kind = 'person'"), SENTENCE_KEY, "left_anti")
+        wanted = materialize(missed.groupBy("news_id").agg(F.collect_set("sent_no").alias("wanted")))
+        sentences = split_sentences(lookup(news.select("news_id", "text"), wanted, "news_id"), ["wanted"])
+        added = sentences.where("array_contains(wanted, sent_no)").withColumn("kind", F.lit("person"))
+        return by_rules.union(added.select(by_rules.columns))
+
+    def _tagged(self, words: DataFrame) -> DataFrame:
         exploded = words.select(*_TOKEN_KEY, F.explode(F.array_prepend(_features(), linear.BIAS)).alias("feature"))
         sums = ", ".join(f"coalesce(sum(weights[{role}]), 0D)" for role in range(len(ROLES)))
         by_word = word_lookup(exploded, self.weights, "feature").groupBy(*_TOKEN_KEY)
@@ -72,11 +99,18 @@ class NameTagger:
 
 def find_names(news: DataFrame, index: PhraseIndex) -> DataFrame:
     """Teach a tagger on the dictionary's hits, and return the `names` that it finds outside of listed places."""
-    words, hits = capitalized_words(news, index), materialize(mentions.entity_mentions(news, index)).frame
-    return fit(words, hits).names(words).join(_by_token(hits.where("kind = 'place'")).count(), _TOKEN_KEY, "left_anti")
+    usage = _usage(news, index)
+    words, hits = capitalized_words(news, usage), _hits(news, index)
+    return _learn(words, hits, usage).names(words, hits)
 
 
-def capitalized_words(news: DataFrame, index: PhraseIndex) -> DataFrame:
+def fit(news: DataFrame, index: PhraseIndex) -> NameTagger:
+    """Teach a tagger on the dictionary's hits in some articles. Without any, it finds no name."""
+    usage = _usage(news, index)
+    return _learn(capitalized_words(news, usage), _hits(news, index), usage)
+
+
+def capitalized_words(news: DataFrame, usage: Sized) -> DataFrame:
     """Describe every capitalized Russian token and its neighbours. Spaces, dots and hyphens join them into a `run`."""
     sentences = with_tokens(split_sentences(news)).select("*", once(gaps=F.split("sentence", text.TOKEN)))
     tokens = sentences.selectExpr("*", "posexplode(tokens) AS (pos, token)").where("token RLIKE '^[А-ЯЁ]'")
@@ -90,7 +124,7 @@ def capitalized_words(news: DataFrame, index: PhraseIndex) -> DataFrame:
     )
     case = "CASE WHEN is_hyphenated THEN '-' WHEN token = upper(token) THEN 'upper' ELSE 'title' END"
     shape = f"if(length(token) = 1, 'initial', {case} || if(usage IN ('given', 'common'), usage, '')) AS shape"
-    shaped = word_lookup(described, _usage(news, index), "stem").selectExpr("*", shape)
+    shaped = word_lookup(described, usage, "stem").selectExpr("*", shape)
     linked = shaped.selectExpr("*", f"is_close AND lag(pos) {_IN_TURN} <=> pos - 1 AS follows")
     return materialize(
         linked.selectExpr(
@@ -103,7 +137,11 @@ def capitalized_words(news: DataFrame, index: PhraseIndex) -> DataFrame:
     ).frame
 
 
-def fit(words: DataFrame, hits: DataFrame) -> NameTagger:
+def _hits(news: DataFrame, index: PhraseIndex) -> DataFrame:
+    return materialize(mentions.entity_mentions(news, index)).frame
+
+
+def _learn(words: DataFrame, hits: DataFrame, usage: Sized) -> NameTagger:
     """Learn from `capitalized_words` and the dictionary's `hits`, which are rows of `mentions.entity_mentions`."""
     role = """CASE WHEN kind = 'place' THEN if(place < 2, 'O', '?') WHEN n_tokens > 3 THEN '?'
                    WHEN place = n_tokens - 1 THEN 'S' WHEN place = 0 THEN 'G' ELSE 'P' END"""
@@ -122,7 +160,23 @@ def fit(words: DataFrame, hits: DataFrame) -> NameTagger:
     for before, after, count in labelled.where("role_before >= 0").groupBy("role_before", "role").count().collect():
         pairs[before, after] += count
     affinities = pairs * pairs.sum() / np.outer(pairs.sum(axis=1), pairs.sum(axis=0))
-    return NameTagger(linear.fit(examples, len(ROLES)), affinities.tolist())
+    return NameTagger(linear.fit(examples, len(ROLES)), affinities.tolist(), usage)
+
+
+def _lone_uses(words: DataFrame, names: DataFrame) -> DataFrame:
+    """Find the untagged words whose stem is the surname of a full name in their own article.
+
+    A common word counts only where its capital says something: inside a sentence that is not in upper case.
+    """
+    parts = names.selectExpr("*", "explode(sequence(0, n_tokens - 1)) AS place").selectExpr(
+        *SENTENCE_KEY, "pos + place AS pos", "n_tokens > 1 AND substr(roles, place + 1, 1) = 'S' AS is_surname"
+    )
+    marked = words.where("length(token) > 1").join(parts, _TOKEN_KEY, "left")
+    known = marked.selectExpr("*", "bool_or(is_surname) OVER (PARTITION BY news_id, stem) AS is_introduced")
+    telling = "NOT usage <=> 'common' OR (pos > 0 AND token != upper(token))"
+    return known.where(f"is_introduced AND is_surname IS NULL AND ({telling})").selectExpr(
+        *_TOKEN_KEY, "1 AS n_tokens", "token AS name", "'S' AS roles", "string(NULL) AS given_name"
+    )
 
 
 def _by_token(hits: DataFrame) -> GroupedData:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from newsloom.jobs import maintain, reports
+from newsloom.jobs import maintain, reports, train
 from newsloom.operators import (
     context_readings,
     coverage,
@@ -19,6 +19,7 @@ from newsloom.operators import (
     phrases,
 )
 from newsloom.plans.inputs import dictionary, news_texts, vocabulary
+from newsloom.sources import models
 from newsloom.sources.scratch import output_path
 from newsloom.sources.tables import load
 
@@ -202,6 +203,17 @@ def tagged_person_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_tagger.find_names(news_texts(spark, data_dir), dictionary(spark, data_dir))
 
 
+def name_tagger_apply_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal names in newly arrived articles, by a saved tagger that never saw them.
+
+    The tagger is taught on the analyzed articles and published. It is then loaded and applied to all
+    the others. The columns are those of `tagged_person_names`.
+    """
+    news, index = news_texts(spark, data_dir), dictionary(spark, data_dir)
+    folder = train.train_name_tagger(news.where("is_analyzed"), index, output_path(spark, "name-tagger"))
+    return models.load_name_tagger(spark, folder).find(news.where("is_analyzed IS NOT TRUE"), index)
+
+
 def person_name_normal_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every personal name, lone surnames too, with its parts in the base form.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,18 @@ def extract_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.extracted_sentences().select("news_id", "sent_no", "kind", "sentence", "is_analyzed")
 
 
+def extract_pending_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences that extraction adds for the pending articles when a published name tagger helps.
+
+    The tagger is taught on the analyzed articles. Beyond the rows of `extract_pending`, it brings the
+    sentences with a lone surname, or with a name that has no listed part and no usual shape.
+    """
+    store, tagger = copy_of_store(spark, data_dir, news=True, sentences=True), output_path(spark, "name-tagger")
+    train.train_name_tagger(store.articles.read().where("is_analyzed"), dictionary(spark, data_dir), tagger)
+    run_stages(spark, replace(_prepared(store, data_dir, with_model=False), name_tagger=tagger), ["extract"])
+    return store.extracted_sentences().select("news_id", "sent_no", "kind", "sentence", "is_analyzed")
+
+
 def score_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four best tone labels that scoring stores for each pending sentence.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsloom.operators import terms, tone, topics
 from newsloom.operators.comments import CommentModel
+from newsloom.operators.name_tagger import NameTagger
 from newsloom.operators.tone import ToneModel
 from newsloom.operators.topics import TopicModel
 from newsloom.sources.scratch import Sized, measure
@@ -68,6 +69,22 @@ def load_tone_model(spark: SparkSession, folder: str) -> ToneModel:
     return ToneModel(header.labels, header.priors, tokens, tone.FEATURES[header.features])
 
 
+def save_name_tagger(tagger: NameTagger, folder: str) -> None:
+    """Save the weights of the features, the usage of the stems, and one row with the affinities of the roles."""
+    tagger.weights.frame.write.parquet(f"{folder}/name_weights")
+    tagger.usage.frame.write.parquet(f"{folder}/stem_usage")
+    affinities = F.array(*(tone.literal_array(row, "double") for row in tagger.affinities)).alias("affinities")
+    tagger.usage.frame.sparkSession.range(1, numPartitions=1).select(affinities).write.parquet(f"{folder}/name_roles")
+
+
+def load_name_tagger(spark: SparkSession, folder: str) -> NameTagger:
+    """Load a name tagger, which tags exactly as it did before it was saved."""
+    weights = spark.read.schema("feature string, weights array<double>").parquet(f"{folder}/name_weights")
+    usage = spark.read.schema("stem string, usage string").parquet(f"{folder}/stem_usage")
+    roles = spark.read.schema("affinities array<array<double>>").parquet(f"{folder}/name_roles").first()
+    return NameTagger(measure(weights), roles.affinities, measure(usage))
+
+
 def save_topics(model: TopicModel, folder: str) -> None:
     """Save the topics with their vocabulary, and the ten weightiest terms of each."""
     table = model.as_table()

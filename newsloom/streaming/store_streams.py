@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.jobs import analyze, ingest
-from newsloom.operators import articles, edits, mentions
+from newsloom.operators import articles, edits
 from newsloom.operators.joins import lookup
+from newsloom.operators.name_tagger import NameTagger
 from newsloom.operators.ordering import first_per_group
 from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import ToneModel
@@ -55,14 +56,22 @@ class MonitorStream(IngestStream):
 
     name = "monitor"
 
-    def __init__(self, store: NewsStore, index: PhraseIndex, model: ToneModel, site: Site = DEFAULT_SITE) -> None:
+    def __init__(
+        self,
+        store: NewsStore,
+        index: PhraseIndex,
+        model: ToneModel,
+        site: Site = DEFAULT_SITE,
+        tagger: NameTagger | None = None,
+    ) -> None:
         super().__init__(store, site)
         self.index = index
         self.model = model
+        self.tagger = tagger
 
     def process(self, batch: DataFrame, tag: str) -> None:
         super().process(batch, tag)
-        analyze.extract_pending(self.store, self.index)
+        analyze.extract_pending(self.store, self.index, self.tagger)
         analyze.score_pending(self.store, self.model)
 
     def written_tables(self) -> list[BatchTable]:
@@ -129,15 +138,16 @@ class ExtractStream(StoreStream):
     name = "extract"
     inputs = ("news",)
 
-    def __init__(self, store: NewsStore, index: PhraseIndex) -> None:
+    def __init__(self, store: NewsStore, index: PhraseIndex, tagger: NameTagger | None = None) -> None:
         super().__init__(store)
         self.index = index
+        self.tagger = tagger
 
     def prepare(self, news: DataFrame) -> DataFrame:
         return news.where("NOT is_analyzed").select("news_id", "text")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        analyze.add_sentences(self.store.sentence_rows, mentions.routed_sentences(batch, self.index), tag)
+        analyze.add_sentences(self.store.sentence_rows, analyze.routed_sentences(batch, self.index, self.tagger), tag)
         self.store.extracted.append(batch, tag)
 
     def written_tables(self) -> list[BatchTable]:
@@ -145,7 +155,7 @@ class ExtractStream(StoreStream):
 
     def catch_up(self, table: BatchTable, announced: DataFrame, tag: str) -> None:
         """Any change to the store's articles may have queued some, so work off the queue itself."""
-        analyze.extract_pending(self.store, self.index)
+        analyze.extract_pending(self.store, self.index, self.tagger)
 
 
 class ScoreStream(StoreStream):

@@ -38,7 +38,8 @@ def test_from_pages_to_a_report(spark, tmp_path, monkeypatch):
         "--site @site.json run --store @store --listings @listing_pages --pages @article_pages"
         " --gazetteer @names.csv --tone-model @model",
         "--site @site.json stream ingest --inbox @article_pages --store @store --drain",
-        "stream extract --follow @store --store @store --gazetteer @names.csv --drain",
+        "train-names --store @store --gazetteer @names.csv --name-tagger @tagger",
+        "stream extract --follow @store --store @store --gazetteer @names.csv --name-tagger @tagger --drain",
         "backfill --store @store --gazetteer @names.csv --edits @names.csv --mentions @mentions",
         "--site @site.json upsert --store @store --pages @article_pages",
         "repair --store @store",
