@@ -12,7 +12,7 @@ from newsloom.operators.name_tagger import NameTagger
 from newsloom.operators.phrases import PhraseIndex, split_sentences, with_tokens
 from newsloom.operators.tone import ToneModel
 from newsloom.site_profile import DEFAULT_SITE, Site
-from newsloom.sources.batches import BatchTable
+from newsloom.sources.batches import BatchTable, retried
 from newsloom.sources.scratch import materialize, scratch_scope
 from newsloom.sources.store import NewsStore
 
@@ -41,28 +41,41 @@ def carry_corrections(
     return last_earlier_id
 
 
+@retried
 def repair_sentences(store: NewsStore) -> None:
     """Move orphaned, unfinished and repeated sentences to the quarantine, with their verdicts.
 
-    The quarantine is written first, so a stop loses no row; reading it drops the repeats of a rerun.
+    Readers skip what the quarantine holds, so this is one write of the faulty rows alone, and other jobs
+    may run meanwhile. What extraction here has stored for a pending article stays: that job completes it.
     """
+    # The sentences are listed before the articles, so that none seems an orphan for having arrived in between.
+    quarantine, sentences, news = store.quarantine.pinned(), store.sentences(), store.news()
     with scratch_scope(store.spark):
-        judged = materialize(
-            housekeeping.with_verdicts(store.sentences(), store.news()), faulty="count_if(verdict != 'keep')"
-        )
-        if judged.totals["faulty"]:
-            store.quarantine.append(judged.frame.where("verdict != 'keep'"))
-            store.sentence_rows.replace(judged.frame.where("verdict = 'keep'"))
+        settled = housekeeping.with_verdicts(sentences, news).where("verdict != 'unfinished' OR sent_no IS NULL")
+        faulty = materialize(settled.where("verdict != 'keep'").select("sentence_id", "verdict", "kept_id"))
+        if faulty.rows:
+            quarantine.append(lookup(sentences, faulty, "sentence_id"))
 
 
 def compact_store(store: NewsStore) -> None:
-    """Fold the ledgers and the edits into the rows, and the many small batches of a polling job into one."""
-    store.articles.pinned().replace(store.news())
-    store.sentence_rows.pinned().replace(store.sentences())
+    """Fold the ledgers and the edits into the rows, and the many small batches of a polling job into one.
+
+    Raises `Conflict` if another job adds to a table while that is rewritten. A pass of extraction or
+    scoring that ends meanwhile may find its rows pending once more, and then adds none twice.
+    """
+    # A pending article keeps its revision, which tells extraction to look for sentences of an earlier text.
+    revision = F.expr("if(NOT is_analyzed, revision, 0)")
+    store.articles.pinned().replace(store.revisions().withColumn("revision", revision))
+    compact_sentences(store)
     for table in (store.withdrawn, store.rejects, store.quarantine):
         table.compact()
 
 
+def compact_sentences(store: NewsStore) -> None:
+    """Rewrite the standing sentences with their scores, which frees the room of the removed ones."""
+    store.sentence_rows.pinned().replace(store.sentences())
+
+
 class MentionArchive:
     """The stored mentions of all articles, kept as signed changes so that an update writes only those."""
 

@@ -146,6 +146,7 @@ def sentence_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = copy_of_store(spark, data_dir, news=True, sentences=True)
     maintain.repair_sentences(store)
+    maintain.compact_sentences(store)
     kept = store.sentences().selectExpr("sentence_id", "'keep' AS verdict", "sentence_id AS kept_id")
     return kept.union(store.quarantine.read().select(*kept.columns))
 

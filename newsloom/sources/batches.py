@@ -240,6 +240,10 @@ class BatchTable:
         """Return the table as it stands now. It takes one write, which raises `Conflict` if any other came first."""
         return replace(self, snapshot=_settled_batches(self.spark, self.path)) if self.snapshot is None else self
 
+    def viewed(self) -> Self:
+        """Return the table as it stands now, for a reader whose several looks at it must agree."""
+        return replace(self, snapshot=self._finished())
+
     def read(self) -> DataFrame:
         """Return the rows as of now; later writes do not show in the returned frame."""
         return self.fold(self.changes()) if self.fold else self.changes()

@@ -1,8 +1,8 @@
 """The store through which ingest, extraction and scoring hand work to each other.
 
 Articles and sentences are written once. Progress is kept in narrow ledgers, of extracted article
-ids, of sentence scores and of withdrawn sentences, which reading applies. Flagging a row never
-rewrites its text, and editing an article only appends its new revision.
+ids, of sentence scores and of withdrawn or quarantined sentences, which reading applies. Flagging or
+removing a row never rewrites another, and editing an article only appends its new revision.
 """
 
 from __future__ import annotations
@@ -78,6 +78,10 @@ def _flagged(articles: DataFrame, extracted: DataFrame) -> DataFrame:
     return marked.withColumn("is_analyzed", F.coalesce("_done", "is_analyzed")).select(articles.columns)
 
 
+def _latest(entries: DataFrame) -> DataFrame:
+    return first_per_group(entries, ["news_id"], [F.desc("revision")])
+
+
 class NewsStore:
     """A store under one root folder. A missing folder is an empty store; an unreadable one is an error.
 
@@ -112,20 +116,22 @@ class NewsStore:
     @property
     def extracted(self) -> BatchTable:
         """The ids and revisions of the articles whose sentences have been extracted."""
-        path = f"{self.root}/extracted/{self.articles.generation()}"
-        return BatchTable(self.spark, path, "news_id bigint, revision bigint", defaults={"revision": 0})
+        return self._extracted_of(self.articles)
 
     @property
     def scores(self) -> BatchTable:
         """The tonality of the sentences that have been scored."""
-        path = f"{self.root}/scores/{self.sentence_rows.generation()}"
-        return BatchTable(self.spark, path, f"sentence_id bigint, tonality {schemas.TONALITY}")
+        return self._scores_of(self.sentence_rows)
 
     @property
     def urls(self) -> KeyedTable:
-        """The index of all revisions of the articles by url, which may lag some small batches behind."""
+        """The index of the articles by url, which may lag some small batches behind.
+
+        A batch of it holds only the latest revision of an article, so a live one that is edited all day
+        costs a lookup no more than any other.
+        """
         entry = f"url string, news_id bigint, revision bigint, fetch_id bigint, is_analyzed boolean, {DIGESTS}"
-        return KeyedTable(self.spark, f"{self.root}/urls/revisions_{self.articles.generation()}", entry)
+        return KeyedTable(self.spark, f"{self.root}/urls/revisions_{self.articles.generation()}", entry, _latest)
 
     def queue_tables(self) -> list[BatchTable]:
         """List the tables and ledgers that decide what is pending."""
@@ -147,7 +153,7 @@ class NewsStore:
     def versions_of(self, wanted: Sized) -> DataFrame:
         """Return the index entry of each article with one of the `wanted` urls, as it is now. No text is read."""
         entries = lookup(self._entries_near(wanted.frame), wanted, "url", "left_semi")
-        latest = materialize(first_per_group(entries, ["news_id"], [F.desc("revision")]), least="min(news_id)")
+        latest = materialize(_latest(entries), least="min(news_id)")
         recent = self.extracted.read().where(F.col("news_id") >= latest.totals["least"])
         return _flagged(latest.frame, lookup(recent, latest, _VERSION, "left_semi"))
 
@@ -158,11 +164,16 @@ class NewsStore:
         size = sum(files.total_bytes(self.spark, batch.folder) for batch in unindexed)
         if size > UNINDEXED_BYTES or (unindexed and len(self.articles.batches()) >= width):
             with suppress(Conflict):
-                index.append(self._entries(unindexed), tag)
+                index.append(self._entries(self.articles.latest_of(unindexed)), tag)
 
     def news(self) -> DataFrame:
         """Return each article once, with its current values and its current `is_analyzed`."""
-        return _flagged(self.articles.read(), self.extracted.read()).drop("revision")
+        return self.revisions().drop("revision")
+
+    def revisions(self) -> DataFrame:
+        """Return the `news` with their `revision`."""
+        articles = self.articles.viewed()
+        return _flagged(articles.read(), self._extracted_of(articles).read())
 
     def fetched_news(self) -> DataFrame:
         """Return the articles that were read from fetches rather than imported."""
@@ -173,18 +184,20 @@ class NewsStore:
         return Queue.of(self.articles, self.extracted, _VERSION)
 
     def sentences(self) -> DataFrame:
-        """Return all sentences but the withdrawn ones, with their current `is_analyzed` and `tonality`."""
-        scores = self.scores.read().dropDuplicates(["sentence_id"]).withColumnRenamed("tonality", "_scored")
+        """Return all `standing` sentences, with their current `is_analyzed` and `tonality`."""
+        rows = self.sentence_rows.viewed()
+        scores = self._scores_of(rows).read().dropDuplicates(["sentence_id"]).withColumnRenamed("tonality", "_scored")
         current = {
             "is_analyzed": F.expr("_scored IS NOT NULL OR is_analyzed"),
             "tonality": F.coalesce("_scored", "tonality"),
         }
-        standing = self.standing(self.sentence_rows.read())
+        standing = self.standing(rows.read())
         return standing.join(scores, "sentence_id", "left").withColumns(current).drop("_scored")
 
     def standing(self, sentences: DataFrame) -> DataFrame:
-        """Drop the sentences that were withdrawn when their article was edited."""
-        return sentences.join(self.withdrawn.read(), "sentence_id", "left_anti")
+        """Drop the sentences that were withdrawn when their article was edited, or quarantined by a repair."""
+        withdrawn, quarantined = (table.changes().select("sentence_id") for table in (self.withdrawn, self.quarantine))
+        return sentences.join(withdrawn.union(quarantined), "sentence_id", "left_anti")
 
     def extracted_sentences(self) -> DataFrame:
         """Return the sentences that were extracted here rather than imported."""
@@ -211,13 +224,22 @@ class NewsStore:
         """Take over the sentences of an earlier store, once."""
         self._import(self.sentence_rows, sentences)
 
+    def _extracted_of(self, articles: BatchTable) -> BatchTable:
+        path = f"{self.root}/extracted/{articles.generation()}"
+        return BatchTable(self.spark, path, "news_id bigint, revision bigint", defaults={"revision": 0})
+
+    def _scores_of(self, sentences: BatchTable) -> BatchTable:
+        path = f"{self.root}/scores/{sentences.generation()}"
+        return BatchTable(self.spark, path, f"sentence_id bigint, tonality {schemas.TONALITY}")
+
     def _entries_near(self, wanted: DataFrame) -> DataFrame:
         index = self.urls.pinned()
         unindexed, _ = _since_last_pass(self.articles, index.batches())
-        return index.near(wanted).unionByName(self._entries(unindexed))
+        return index.near(wanted).unionByName(self._entries(self.articles.rows_of(unindexed)))
 
-    def _entries(self, batches: list[Batch]) -> DataFrame:
-        return self.articles.rows_of(batches).select("url", *_VERSION, "fetch_id", "is_analyzed", digests())
+    @staticmethod
+    def _entries(articles: DataFrame) -> DataFrame:
+        return articles.select("url", *_VERSION, "fetch_id", "is_analyzed", digests())
 
     @staticmethod
     def _import(table: BatchTable, rows: DataFrame) -> None:

@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
-from newsloom.jobs import analyze, ingest, train
+from newsloom.jobs import analyze, ingest, maintain, train
 from newsloom.jobs.stages import Locations
 from newsloom.jobs.workers import run_worker
 from newsloom.operators import gazetteer, tone
@@ -77,7 +77,28 @@ def test_a_job_that_is_overtaken_at_every_write_leaves_the_same_store(spark, tmp
     assert tuples(shared.scores.read()) == tuples(alone.scores.read())
 
 
-def test_an_edit_that_overtakes_an_extraction_leaves_no_sentence_of_the_old_text(spark, tmp_path):
+@pytest.mark.parametrize("upkeep", [maintain.repair_sentences, maintain.compact_store])
+def test_upkeep_in_the_middle_of_every_write_loses_and_repeats_no_row(spark, tmp_path, upkeep):
+    index = gazetteer.build_index(frame(spark, "gazetteer", ENTRIES))
+    model = tone.fit(frame(spark, "tone_examples", EXAMPLES))
+    alone, shared = (seeded_store(spark, tmp_path / name) for name in ("alone", "shared"))
+    run_all(alone, index, model)
+    claim, races = files.claim, ["articles", "sentences", "extracted", "scores"]
+
+    def overtaken(spark, slot, name):
+        if races and f"/{races[0]}/" in slot:
+            races.pop(0)
+            upkeep(shared)
+        return claim(spark, slot, name)
+
+    with patch.object(files, "claim", overtaken):
+        run_all(shared, index, model)
+    run_all(shared, index, model)
+    assert not races and contents(shared) == contents(alone)
+
+
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_an_edit_that_overtakes_an_extraction_leaves_no_sentence_of_the_old_text(spark, tmp_path, is_compacted):
     store, index = seeded_store(spark, tmp_path), gazetteer.build_index(frame(spark, "gazetteer", ENTRIES))
     claim, edits = files.claim, [(1, LISTING + "known", NOON, article_html("T", "Планетарий открыт."))]
 
@@ -88,6 +109,8 @@ def test_an_edit_that_overtakes_an_extraction_leaves_no_sentence_of_the_old_text
 
     with patch.object(files, "claim", overtaken):
         analyze.extract_pending(store, index)
+    if is_compacted:
+        maintain.compact_store(store)
     analyze.extract_pending(store, index)
     assert tuples(store.extracted_sentences(), "news_id", "sentence") == [(n, "Планетарий открыт.") for n in (1, 2)]
 

@@ -195,10 +195,11 @@ def test_repair_prefers_scored_copies_and_loses_nothing_in_a_stop(spark, tmp_pat
     extra = [(4, 3, "place", "закрыт", True), (5, None, "place", "x"), (6, 99, "place", "x"), (7, 1, "place", "x")]
     extra += [(8, 2**40, "place", None), (9, 2**40, "place", None), (10, 2**40, "place", "")]
     store.sentence_rows.append(frame(spark, "mention_sentences", extra))
-    with stop_before_finishing("sentences"):
-        maintain.repair_sentences(store)
-    for _ in range(2):
+    with stop_before_finishing("quarantine"):
         maintain.repair_sentences(store)
+    assert store.sentences().count() == 10
+    for job in (maintain.repair_sentences, maintain.repair_sentences, maintain.compact_store):
+        job(store)
         assert tuples(store.sentences(), "sentence_id") == [(2,), (3,), (4,), (8,), (10,)]
         assert tuples(store.quarantine.read(), "sentence_id", "verdict", "kept_id") == [
             (1, "duplicate", 4),
@@ -209,6 +210,17 @@ def test_repair_prefers_scored_copies_and_loses_nothing_in_a_stop(spark, tmp_pat
         ]
 
 
+def test_repair_writes_only_the_faulty_rows_and_takes_them_out_of_the_queue(spark, tmp_path, model, either_join):
+    store = seeded_store(spark, tmp_path)
+    rows = ["id AS sentence_id", "if(id % 1000 = 0, 99, 3) AS news_id", "'place' AS kind", "string(id) AS sentence"]
+    store.sentence_rows.append(spark.range(1000, 21_000).selectExpr(*rows, "false AS is_analyzed"))
+    before = store.sentence_rows.batches()
+    maintain.repair_sentences(store)
+    assert store.sentence_rows.batches() == before and store.quarantine.changes().count() == 20
+    analyze.score_pending(store, model)
+    assert store.scores.read().count() == 19_981
+
+
 @pytest.mark.parametrize("edits_known", [False, True])
 def test_backfill_applies_only_the_difference(spark, tmp_path, index, edits_known):
     news = articles_of(spark, "В парке Ивана Петрова есть планетарий", "Иван Петров дома")

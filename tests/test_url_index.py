@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from newsloom.jobs import ingest
 from newsloom.sources import sorted_runs
 from newsloom.sources.keyed import KeyedTable
+from newsloom.sources.scratch import measure
 from newsloom.sources.store import NewsStore
 from tests.support import article_html, at, frame, tuples
 
@@ -82,3 +83,15 @@ def test_editing_a_hundred_articles_writes_a_hundred_rows_and_keeps_the_index(sp
     counts = store.news().groupBy("title", "is_analyzed").count()
     assert tuples(counts) == [(None, True, 49_900), ("Edited", False, 100)]
     assert tuples(store.pending_news().rows, "news_id") == [(500 * n,) for n in range(100)]
+
+
+def test_the_lookup_of_a_live_article_does_not_grow_with_its_edits(spark, tmp_path):
+    store, live = NewsStore(spark, str(tmp_path)), frame(spark, "url string", [("0",)])
+    for start in range(0, 90_000, 30_000):
+        ids = spark.range(start, start + 30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS news_id")
+        store.articles.revise(ids.selectExpr("news_id", "string(news_id) AS url", "(id - news_id) DIV 3 AS revision"))
+        store.index_urls(width=1)
+    assert store.urls_near(live).count() == 3
+    store.urls.merge_recent(2)
+    assert store.urls_near(live).count() == 1 and store.urls.changes().count() == 60_001
+    assert tuples(store.versions_of(measure(live)), "news_id", "revision") == [(0, 29_999)]
