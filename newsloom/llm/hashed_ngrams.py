@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.llm import arrays
-from newsloom.llm.words import byte_class, word_column
+from newsloom.llm.words import ALPHANUMERIC, byte_class, stretches, word_column
 from newsloom.sources.scratch import materialize
 
 _WORD_BYTES = byte_class(string.ascii_lowercase + string.digits, beyond_ascii=True)
@@ -33,33 +33,35 @@ _CRC_STEPS = np.array([zlib.crc32(bytes([byte]), _ALL_BITS) ^ _ALL_BITS for byte
 
 @dataclass(frozen=True)
 class _Coded:
-    """Some texts as `codes` into their distinct `words`; `firsts` are the places that another word follows."""
+    """Stretches of some texts as `codes` into their distinct `words`, with the codes of each pair's two words."""
 
     words: pa.Array
     codes: np.ndarray
-    bounds: np.ndarray
     firsts: np.ndarray
+    seconds: np.ndarray
+    n_words: np.ndarray
+    n_pairs: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> _Coded:
-        words, bounds = word_column(pc.ascii_lower(texts), _WORD_BYTES)
-        coded = words.dictionary_encode()
-        firsts = arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - 1, 0))
-        return cls(coded.dictionary, coded.indices.to_numpy().astype(np.int64), bounds, firsts)
+    def in_turns(cls, texts: pa.Array) -> Iterator[_Coded]:
+        for turn, stretch in enumerate(stretches(texts, 1, ALPHANUMERIC)):
+            words, bounds = word_column(pc.ascii_lower(stretch), _WORD_BYTES)
+            coded, n_pairs = words.dictionary_encode(), np.maximum(np.diff(bounds) - 1, 0)
+            codes, places = coded.indices.to_numpy().astype(np.int64), arrays.ranges(bounds[:-1], n_pairs)
+            firsts, seconds = codes[places], codes[places + 1]
+            # The first word of a later stretch has been counted, and is there only for its pair.
+            counted, n_words = (seconds, n_pairs) if turn else (codes, np.diff(bounds))
+            yield cls(coded.dictionary, counted, firsts, seconds, n_words, n_pairs)
 
 
 @dataclass(frozen=True)
 class Features:
-    """The buckets of the words and of the pairs of some texts, in order, and each text's number of words."""
+    """The buckets of the words and of the pairs of some texts, in order, and how many of each a text has."""
 
     words: np.ndarray
     pairs: np.ndarray
     n_words: np.ndarray
-
-    @property
-    def n_pairs(self) -> np.ndarray:
-        """The number of pairs of each text."""
-        return np.maximum(self.n_words - 1, 0)
+    n_pairs: np.ndarray
 
     def totals(self, by_bucket: np.ndarray) -> np.ndarray:
         """Add up, for each text, the integers that `by_bucket` gives to its features."""
@@ -91,28 +93,29 @@ class HeadVocabulary:
             np.array([zlib.crc32(b" ".join(pair)) % buckets for pair in pairs], np.int64),
         )
 
-    def features(self, texts: pa.Array) -> Features:
-        """Find the bucket of every word and every pair of some texts."""
-        coded = _Coded.of(texts)
+    def features(self, texts: pa.Array) -> Iterator[Features]:
+        """Find the bucket of every word and every pair of some texts, in turns of about a megabyte of each."""
+        return map(self._hashed, _Coded.in_turns(texts))
+
+    def _hashed(self, coded: _Coded) -> Features:
         in_head = pc.index_in(coded.words, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
         states, tail = np.append(self.states, np.uint32(0))[in_head], np.flatnonzero(in_head < 0)
         states[tail] = continue_crc(states[tail], coded.words, tail)
 
-        first, second = coded.codes[coded.firsts], coded.codes[coded.firsts + 1]
+        first, second = coded.firsts, coded.seconds
         known = arrays.positions_in(in_head[first] << 32 | in_head[second], self.pairs)
         pairs, tail = np.append(self.pair_buckets, 0)[known], np.flatnonzero(known < 0)
         after_space = ~_step(~states, ord(" "))
         pairs[tail] = continue_crc(after_space[first[tail]], coded.words, second[tail]) % self.buckets
-        return Features((states % self.buckets).astype(np.int64)[coded.codes], pairs, np.diff(coded.bounds))
+        return Features((states % self.buckets).astype(np.int64)[coded.codes], pairs, coded.n_words, coded.n_pairs)
 
 
 def learn_head(texts: DataFrame, buckets: int, size: int) -> HeadVocabulary:
     """Take the `size` words and the `size` pairs that recur most within stretches of the corpus."""
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in arrays.slices(batches):
-            coded = _Coded.of(part["text"])
-            pairs = coded.codes[coded.firsts] << 32 | coded.codes[coded.firsts + 1] + 1
+        for coded in (turn for part in arrays.slices(batches) for turn in _Coded.in_turns(part["text"])):
+            pairs = coded.firsts << 32 | coded.seconds + 1
             keys, counts = arrays.distinct(np.concatenate([coded.codes << 32, pairs]))
             keys, counts = keys[counts > 3], counts[counts > 3]
             seconds = pa.array((keys & _ALL_BITS) - 1, mask=keys & _ALL_BITS == 0)

@@ -5,7 +5,8 @@ each bucket a gain: the log ratio of its two smoothed shares. A document's weigh
 of its features. Adding Gumbel noise and taking the highest scores draws without replacement, in
 proportion to the exponentials of the weights. All figures are integers, in thousandths.
 
-The texts are scanned three times (head vocabulary, totals, weights) and never shuffled.
+The texts are scanned three times (head vocabulary, totals, weights) and never shuffled. A long one
+is read a megabyte at a time.
 """
 
 from __future__ import annotations
@@ -72,9 +73,9 @@ def weigh(docs: DataFrame, target: DataFrame, settings: Settings = Settings()) -
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches):
-            features = head().features(part["text"])
-            count = features.n_words + features.n_pairs
-            columns = [part["doc_id"], features.n_words, count, features.totals(gains) // np.maximum(count, 1)]
+            turns = head().features(part["text"])
+            n_words, n_pairs, total = sum(np.stack([turn.n_words, turn.n_pairs, turn.totals(gains)]) for turn in turns)
+            columns = [part["doc_id"], n_words, n_words + n_pairs, total // np.maximum(n_words + n_pairs, 1)]
             yield pa.record_batch(columns, ["doc_id", "n_words", "n_features", "weight"])
 
     return texts.mapInArrow(apply, "doc_id bigint, n_words bigint, n_features bigint, weight bigint")
@@ -85,8 +86,7 @@ def bucket_totals(texts: DataFrame, head: Callable[[], HeadVocabulary], buckets:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(buckets, np.int64)
-        for part in arrays.slices(batches):
-            features = head().features(part["text"])
+        for features in (turn for part in arrays.slices(batches) for turn in head().features(part["text"])):
             seen += np.bincount(features.words, minlength=buckets) + np.bincount(features.pairs, minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(seen), "n": seen[seen > 0]})
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from newsloom.llm import arrays
 from newsloom.llm.inputs import texts_by_id
-from newsloom.llm.words import word_column
+from newsloom.llm.words import stretches, word_column
 from newsloom.operators import graph
 from newsloom.operators.joins import lookup, salted_join, shuffle_partitions
 from newsloom.sources.scratch import Sized, materialize
@@ -83,7 +83,7 @@ def fingerprints(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Give each doc_id its `fingerprint`, a bigint with the bits that over half of its shingles' XXH64 hashes set.
 
     Words are cut at ASCII whitespace, with A to Z lower-cased. Repeated shingles all count, and a
-    text shorter than a shingle is one.
+    text shorter than a shingle is one. A long text is read a megabyte at a time.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +192,12 @@ class Sections:
 
 
 def _vote(texts: pa.Array, settings: Settings) -> np.ndarray:
-    """Hash each shingle where it lies in the single-spaced text, and count the votes for each bit."""
+    lead = sum(_leads(stretch, settings) for stretch in stretches(texts, settings.shingle_words - 1))
+    return np.packbits(lead > 0, bitorder="little").view("<i8")
+
+
+def _leads(texts: pa.Array, settings: Settings) -> np.ndarray:
+    """Hash each shingle where it lies in the single-spaced text, and count how many more set each bit than clear it."""
     words, bounds = word_column(pc.ascii_lower(texts))
     data, word_starts = arrays.flatten(pc.binary_join_element_wise(words, b"", b" "))
     n_words = np.diff(bounds)
@@ -209,7 +214,7 @@ def _vote(texts: pa.Array, settings: Settings) -> np.ndarray:
         # Four 16-bit counters are added as one word; a run is too short for any to overflow.
         begins = arrays.run_starts(owners[run])
         votes[owners[run][begins]] += np.add.reduceat(bits.astype(np.uint16).view(np.uint64), begins).view(np.uint16)
-    return np.packbits(2 * votes > n_shingles[:, None], bitorder="little").view("<i8")
+    return 2 * votes - n_shingles[:, None]
 
 
 def _forest(links: np.ndarray) -> pa.RecordBatch:

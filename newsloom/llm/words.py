@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,8 +76,37 @@ class Words:
 def word_column(texts: pa.Array, inside: bytes = NOT_WHITESPACE) -> tuple[pa.Array, np.ndarray]:
     """Return the words themselves as one binary column, and the bounds of each text's words in it."""
     data, text_bounds, starts, ends = _runs(texts, inside)
-    words = arrays.as_binary(data[arrays.ranges(starts, ends - starts)], arrays.bounds_of(ends - starts))
-    return words, np.searchsorted(starts, text_bounds)
+    gaps_and_words = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+    is_in_word = np.repeat(np.arange(len(gaps_and_words)) & 1 == 1, gaps_and_words)
+    return arrays.as_binary(data[is_in_word], arrays.bounds_of(ends - starts)), np.searchsorted(starts, text_bounds)
+
+
+def stretches(
+    texts: pa.Array, overlap: int, inside: bytes = NOT_WHITESPACE, max_bytes: int = arrays.SLICE_BYTES
+) -> Iterator[pa.Array]:
+    """Go through some texts in turns, each with every text's next stretch of about `max_bytes`, or else ''.
+
+    Stretches are cut between words. Each repeats the last `overlap` words of the one before, and none
+    is shorter than `overlap + 1` words unless its text is. So every run of that many words lies in exactly
+    one stretch, and the arrays that describe words need never be longer than a stretch.
+    """
+    data, bounds = arrays.flatten(texts)
+    starts, ends = bounds[:-1], bounds[1:]
+    if not (ends - starts > max_bytes).any():
+        yield texts
+        return
+    members = re.escape(bytes(byte for byte in range(256) if inside[byte]))
+    letter, gap = b"[%b]" % members, b"[^%b]" % members
+    word = b"(?:%b++%b++)" % (letter, gap)
+    seam = re.compile(b"%b*+%b(%b{%d})(?=%b)" % (gap, word, word, overlap, letter))
+    while (starts < ends).any():
+        cuts, resumes = ends.copy(), ends.copy()
+        for row in np.flatnonzero(ends - starts > max_bytes):
+            if found := seam.match(data.data, starts[row] + max_bytes, ends[row]):
+                resumes[row], cuts[row] = found.span(1)
+        own_bytes = np.concatenate([data[start:cut] for start, cut in zip(starts, cuts)])
+        yield arrays.as_binary(own_bytes, arrays.bounds_of(cuts - starts)).cast(texts.type)
+        starts = resumes
 
 
 def _runs(texts: pa.Array | pa.ChunkedArray, inside: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

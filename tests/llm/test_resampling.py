@@ -80,5 +80,5 @@ def test_the_head_holds_the_most_frequent_words_and_pairs(spark):
 @for_all(st.text("abA0 .é\n", max_size=90))
 def test_head_and_tail_give_the_same_buckets(text):
     head = HeadVocabulary.of([b"a", b"b", "é".encode()], [(b"a", b"b"), (b"a", b"unlisted")], 1009)
-    features = head.features(pa.array([text]))
+    (features,) = head.features(pa.array([text]))
     assert [*features.words, *features.pairs] == buckets_of(text, 1009)
