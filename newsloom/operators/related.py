@@ -5,6 +5,9 @@ Each distinct vector gets a signature of terms drawn in proportion to their squa
 crowded bucket is split by further draws, as in an LSH forest, so the work per article stays level
 as the archive grows. Cosines are computed exactly, so every reported similarity is true.
 
+In a large archive most texts of a bucket share little more than its two draws. So only their short
+outlines go to the buckets, and a whole vector follows just where those cannot rule out a neighbour.
+
 In a crowd of near-copies, the best neighbours of almost everyone are the same few central texts,
 and splitting parts most members from them. A second pass therefore shows each crowd's most
 popular members to all of its members.
@@ -25,9 +28,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsloom.functions.common import carried
+from newsloom.functions.outlines import outline, unfold
 from newsloom.functions.vectors import best_columns, from_matrix, hashed_uniforms
-from newsloom.operators.joins import lookup, shuffle_partitions
+from newsloom.operators.joins import fits_broadcast, lookup, shuffle_partitions
 from newsloom.operators.ordering import top_per_group
 from newsloom.operators.recall import Similarities, Yardstick
 from newsloom.sources.scratch import Sized, materialize
@@ -39,7 +42,11 @@ RECALL = 0.9
 _DRAWS_PER_BAND = 2
 _SEATS_PER_TEXT = 3
 _DOUBLINGS = 2
+_ID_BYTES = 24
 _PRODUCTS_PER_STEP = 1 << 21
+_OUTLINES_PER_STEP = 2048
+# Outlines are multiplied in single precision, which errs by less than this.
+_ROUNDING = 1e-3
 # Where too few probes have any neighbour to be sure, this many bands find 90% of the pairs at a
 # cosine of 0.5 even if each of the two texts stresses what the other barely says.
 _BANDS_WITHOUT_PROOF = 128
@@ -57,15 +64,15 @@ def related_articles(
 ) -> DataFrame:
     """Give each article of `terms.weigh` up to `k` others with a cosine of `at_least`, best first."""
     articles = materialize(_unit_vectors(weights))
-    texts = materialize(_distinct_texts(articles.frame, k)).frame
-    vectors = articles.bounding(articles.frame.selectExpr("news_id AS id", "entries"))
-    yardstick = Yardstick.of(vectors, _cosines_with, k, at_least)
+    texts = materialize(_distinct_texts(articles.frame, k))
+    vectors = articles.frame.selectExpr("news_id AS text_id", "entries")
+    yardstick = Yardstick.of(articles.bounding(vectors.toDF("id", "entries")), _cosines_with, k, at_least)
 
-    known = texts.where(f"size(copies) > 1 AND {_SHARED_MASS} >= {at_least}").selectExpr(
-        "text_key", "explode(copies) AS other_id", f"{_SHARED_MASS} AS similarity"
+    known = texts.frame.where(f"size(copies) > 1 AND shared_mass >= {at_least}").selectExpr(
+        "text_key", "explode(copies) AS other_id", "shared_mass AS similarity"
     )
     for sweep in count():
-        shortlists = _sweep(texts, known, sweep, k, at_least, bands, bucket_size << min(sweep, _DOUBLINGS))
+        shortlists = _sweep(texts, vectors, known, sweep, k, at_least, bands, bucket_size << min(sweep, _DOUBLINGS))
         offered = lookup(articles.frame.select("news_id", "text_key"), shortlists, "text_key")
         best = top_per_group(offered.where("other_id != news_id"), ["news_id"], [F.desc("similarity"), "other_id"], k)
         measured = yardstick.measure(best.withColumnRenamed("news_id", "id"))
@@ -76,21 +83,34 @@ def related_articles(
 
 
 def _sweep(
-    texts: DataFrame, known: DataFrame, sweep: int, k: int, at_least: float, bands: int, bucket_size: int
+    texts: Sized,
+    vectors: DataFrame,
+    known: DataFrame,
+    sweep: int,
+    k: int,
+    at_least: float,
+    bands: int,
+    bucket_size: int,
 ) -> Sized:
     """Bucket the texts by draws of this sweep's own, and merge what is found there into the `known` shortlists."""
     draws = range(sweep * bands * _DRAWS_PER_BAND, (sweep + 1) * bands * _DRAWS_PER_BAND)
     signature = F.arrow_udf(lambda entries: _signatures(entries, draws), "array<int>")
-    signed = materialize(texts.select("text_id", signature("entries").alias("signature")))
+    outlined = F.arrow_udf(lambda entries: outline(entries), "binary")("entries").alias("outline")
+    described = vectors.where("size(entries) > 0").select("text_id", signature("entries").alias("signature"), outlined)
+    signed = materialize(described.join(texts.frame, "text_id", "left_semi"))
 
     def merged(memberships: DataFrame, earlier: DataFrame) -> Sized:
-        return _shortlists(_compare_within_buckets(memberships, texts, k, at_least).union(earlier), k)
+        seats = materialize(_close_sets(memberships, at_least, bands, bucket_size).join(texts.frame, "text_id"))
+        shortlists = _shortlists(_compare_within_buckets(seats, vectors, k, at_least).union(earlier), k)
+        seats.release()
+        return shortlists
 
     memberships, crowds = _buckets(signed.frame, bands, bucket_size)
     shortlists = merged(memberships, known)
     if crowds is not None:
         first_pass = shortlists
-        shortlists = merged(_with_delegates(crowds, first_pass.frame, bucket_size), first_pass.frame)
+        seated = _by_text(_with_delegates(crowds, first_pass.frame, bucket_size)).join(signed.frame, "text_id")
+        shortlists = merged(seated.withColumn("bucket", F.explode("buckets")), first_pass.frame)
         first_pass.release()
     signed.release()
     return shortlists
@@ -125,8 +145,9 @@ def _cosines_with(probes: pa.RecordBatch) -> Similarities:
 def _unit_vectors(weights: DataFrame) -> DataFrame:
     """Scale each article's weights to length 1, then drop the terms that no other article has."""
     shared = "collect_list(if(doc_freq > 1, struct(xxhash64(term) AS term, tfidf AS weight), NULL))"
+    own = "collect_list(if(doc_freq > 1, NULL, tfidf))"
     # Adding the squares in sorted order gives copies exactly the same length.
-    length = "sqrt(aggregate(sort_array(collect_list(tfidf)), 0D, (total, weight) -> total + weight * weight))"
+    length = f"sqrt(aggregate(sort_array({shared}.weight || {own}), 0D, (total, weight) -> total + weight * weight))"
     by_article = weights.where("term != '' AND tfidf > 0").groupBy("news_id")
     return by_article.agg(F.expr(f"sort_array({shared}) AS entries"), F.expr(f"{length} AS length")).selectExpr(
         "news_id",
@@ -136,12 +157,11 @@ def _unit_vectors(weights: DataFrame) -> DataFrame:
 
 
 def _distinct_texts(articles: DataFrame, k: int) -> DataFrame:
-    """Keep one row per vector. Any k + 1 of its `copies` can stand for all as neighbours."""
-    return (
-        top_per_group(articles.where("size(entries) > 0"), ["text_key"], ["news_id"], k + 1)
-        .groupBy("text_key")
-        .agg(F.expr("min(news_id) AS text_id"), F.expr("collect_list(news_id) AS copies"), carried("entries"))
-    )
+    """Name each vector by its first article. Any k + 1 of its `copies` can stand for all as neighbours."""
+    keyed = articles.where("size(entries) > 0").selectExpr("news_id", "text_key", f"{_SHARED_MASS} AS shared_mass")
+    by_text = top_per_group(keyed, ["text_key"], ["news_id"], k + 1).groupBy("text_key")
+    columns = "min(news_id) AS text_id", "collect_list(news_id) AS copies", "max(shared_mass) AS shared_mass"
+    return by_text.agg(*map(F.expr, columns))
 
 
 def _signatures(entries: pa.ListArray, draws: range) -> pa.ListArray:
@@ -161,7 +181,7 @@ def _signatures(entries: pa.ListArray, draws: range) -> pa.ListArray:
 
 
 def _buckets(texts: DataFrame, bands: int, bucket_size: int) -> tuple[DataFrame, DataFrame | None]:
-    """Give the (text_id, bucket) memberships to compare, and those of the crowds that had to be split, if any."""
+    """Give each text its `bucket` in every band, and the memberships of the crowds that had to be split, if any."""
     draws = bands * _DRAWS_PER_BAND
     depths = [_DRAWS_PER_BAND]
     while depths[-1] < draws:
@@ -171,25 +191,73 @@ def _buckets(texts: DataFrame, bands: int, bucket_size: int) -> tuple[DataFrame,
     keys.append(f"xxhash64(bucket, pmod(xxhash64(text_id, bucket), ceil(2 * count / {bucket_size})))")
 
     entries = (
-        texts.selectExpr("text_id", "signature || signature AS signature")
+        texts.selectExpr("text_id", "outline", "signature || signature AS signature")
         .selectExpr("*", f"explode(sequence(0, {bands - 1})) AS band")
         .selectExpr("*", f"{keys[0]} AS bucket")
     )
-    crowds = None
+    crowds, unsettled = None, entries
     for finer in keys[1:]:
-        crowded = materialize(entries.groupBy("bucket").count().where(f"count > {bucket_size}"))
+        crowded = materialize(unsettled.groupBy("bucket").count().where(f"count > {bucket_size}"))
         if not crowded.rows:
             break
         counted = lookup(entries, crowded, "bucket", "left")
         if crowds is None:
             crowds = counted.where("count IS NOT NULL").select("text_id", "bucket", "count")
         entries = counted.withColumn("bucket", F.expr(f"if(count IS NULL, bucket, {finer})")).drop("count")
+        unsettled = lookup(unsettled, crowded, "bucket").withColumn("bucket", F.expr(finer)).drop("count")
+    return entries, crowds
+
 
-    sets = entries.groupBy("bucket").agg(F.expr("sort_array(collect_list(text_id)) AS texts"))
+def _close_sets(memberships: DataFrame, at_least: float, bands: int, bucket_size: int) -> DataFrame:
+    """Part each bucket into the sets that outlines cannot tell apart, and give each text its sets as `buckets`."""
+    shared = _members(memberships, "text_id", "outline")
+    sets = shared.mapInArrow(lambda batches: _screen(batches, at_least), "texts array<bigint>")
     # Equal sets are merged, and so are the small sets with the same first text: there is one per band at most.
     merged = f"if(size(texts) * {bands} <= {bucket_size}, xxhash64(texts[0]), xxhash64(texts)) AS bucket"
-    shared = sets.where("size(texts) > 1").selectExpr(merged, "texts")
-    return shared.selectExpr("explode(texts) AS text_id", "bucket"), crowds
+    return _by_text(sets.selectExpr(merged, "texts").selectExpr("explode(texts) AS text_id", "bucket"))
+
+
+def _by_text(memberships: DataFrame) -> DataFrame:
+    return memberships.groupBy("text_id").agg(F.expr("collect_set(bucket) AS buckets"))
+
+
+def _members(memberships: DataFrame, *fields: str) -> DataFrame:
+    """List the `members` of each bucket that has several, in the order of their fields."""
+    return (
+        memberships.select("bucket", *fields)
+        .repartition(shuffle_partitions(memberships.sparkSession), "bucket")
+        .groupBy("bucket")
+        .agg(F.collect_list(F.struct(*fields)).alias("members"))
+        .where("size(members) > 1")
+        .selectExpr("sort_array(members) AS members")
+    )
+
+
+def _screen(batches: Iterator[pa.RecordBatch], at_least: float) -> Iterator[pa.RecordBatch]:
+    """Multiply the outlines of many equally large buckets at once, and list the `texts` that may be linked."""
+    for batch in batches:
+        members, sizes = batch["members"].flatten(), pc.list_value_length(batch["members"]).to_numpy()
+        ids, starts, sets = members.field("text_id").to_numpy(), np.cumsum(sizes) - sizes, []
+        for size in np.unique(sizes):
+            alike, step = starts[sizes == size, None] + np.arange(size), max(_OUTLINES_PER_STEP // size, 1)
+            for seats in np.split(alike, range(step, len(alike), step)):
+                lengths = unfold(members.field("outline").take(seats.ravel())).reshape(*seats.shape, -1)
+                sets.append(_linked_sets(ids[seats], lengths @ lengths.mT >= at_least - _ROUNDING))
+        if sets:
+            yield pa.record_batch({"texts": pa.concat_arrays(sets)})
+
+
+def _linked_sets(ids: np.ndarray, links: np.ndarray) -> pa.ListArray:
+    """List the connected sets of two or more `ids`, given the `links` by bucket, seat and other seat."""
+    size = ids.shape[1]
+    labels, least = None, np.tile(np.arange(size, dtype=np.int32), (len(ids), 1))
+    while not np.array_equal(labels, least):
+        labels = np.take_along_axis(least, least, axis=1)
+        least = np.minimum(labels, np.where(links, labels[:, None], size).min(axis=2))
+    labels = (labels + size * np.arange(len(ids))[:, None]).ravel()
+    order, sizes = np.argsort(labels, kind="stable"), np.bincount(labels)
+    offsets = np.r_[0, np.cumsum(sizes[sizes > 1])].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, ids.ravel()[order[sizes[labels[order]] > 1]])
 
 
 def _with_delegates(crowds: DataFrame, shortlists: DataFrame, bucket_size: int) -> DataFrame:
@@ -211,17 +279,13 @@ def _shortlists(candidates: DataFrame, k: int) -> Sized:
     return materialize(top_per_group(distinct, ["text_key"], [F.desc("similarity"), "other_id"], k + 1).drop("rank"))
 
 
-def _compare_within_buckets(memberships: DataFrame, texts: DataFrame, k: int, at_least: float) -> DataFrame:
+def _compare_within_buckets(seats: Sized, vectors: DataFrame, k: int, at_least: float) -> DataFrame:
     """Bring the vectors to their buckets, and give the best (text_key, other_id, similarity) of each."""
-    buckets = (
-        memberships.groupBy("text_id")
-        .agg(F.expr("collect_set(bucket) AS buckets"))
-        .join(texts, "text_id")
-        .selectExpr("explode(buckets) AS bucket", "struct(text_key, copies, entries) AS member")
-        .repartition(shuffle_partitions(texts.sparkSession), "bucket")
-        .groupBy("bucket")
-        .agg(F.expr("collect_list(member) AS members"))
-    )
+    wanted = Sized(seats.frame.select("text_id"), seats.rows, _ID_BYTES * seats.rows)
+    if fits_broadcast(wanted):
+        vectors = lookup(vectors, wanted, "text_id", "left_semi")
+    seated = seats.frame.join(vectors, "text_id").withColumn("bucket", F.explode("buckets"))
+    buckets = _members(seated, "text_id", "text_key", "copies", "entries")
     found = buckets.mapInArrow(
         lambda batches: _compare(batches, k, at_least), "text_key binary, copies array<bigint>, similarity double"
     )
