@@ -54,6 +54,14 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
+def gaps(sentence: Column | str, pattern: str = TOKEN) -> Column:
+    """Return what stands before, between and after the matches of a pattern in a text without line feeds.
+
+    `split` would compile the pattern anew for every row, which it does not do for a single character.
+    """
+    return F.split(F.regexp_replace(sentence, pattern, "\n"), "\n")
+
+
 def tone_tokens(text: Column | str) -> Column:
     """Return the tokens of the lower-cased text."""
     return tokens(F.lower(text))

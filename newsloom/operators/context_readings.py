@@ -6,6 +6,7 @@ anchor it, and so does the one piece of grammar that it is told: that an attribu
 Frequent function words are tags of their own, so that each preposition can come to govern its case.
 
 Tasks run forward-backward over their sentences, and only the expected counts of the transitions meet.
+They all hold the readings of the commonest words, so only the other words leave their sentences for a join.
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
 from newsloom.functions.common import once
 from newsloom.functions.lattice import Lattice, in_slices
 from newsloom.operators import mentions
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import broadcast_limit, lookup, salted_join
 from newsloom.operators.morphology import GRAMMAR, word_readings
-from newsloom.operators.ordering import first_per_group
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, split_sentences, with_tokens
 from newsloom.sources.scratch import Sized, materialize
 
@@ -31,6 +33,12 @@ from newsloom.sources.scratch import Sized, materialize
 MAX_TAGS = 1000
 FUNCTION_WORDS = 100
 
+# Every task holds the entries of at most this many words, none of which takes more than so many bytes.
+COMMON_WORDS = 1 << 17
+_ENTRY_BYTES = 512
+
+_ENTRY = "struct<word: string, tags: array<int>, lemmas: array<string>>"
+
 # What a tag has learned about the case that follows it, in any gender and word class, counts as this many transitions.
 _CASE_PRIOR = 50
 
@@ -49,8 +57,7 @@ def readings_in_context(news: DataFrame, word_forms: DataFrame, iterations: int
     """
     readings = _with_tag_names(materialize(word_readings(news, word_forms)))
     tags = _tag_set(readings.frame)
-    choices = _choices(readings, tags)
-    sentences = _lattices(news, choices)
+    sentences, common = _lattices(news, _entries(readings, tags))
     masses = np.array([tag.mass for tag in tags], float)
     agreement = np.array([[_agree(one, other) for other in tags] for one in tags], bool).reshape(len(tags), len(tags))
     cases = np.array([str(tag.gram_case) for tag in tags])
@@ -61,13 +68,12 @@ def readings_in_context(news: DataFrame, word_forms: DataFrame, iterations: int
     # A word is as likely under a tag as its share of all the words that can have it, hence the division by masses.
     potentials = emphasis
     for _ in range(iterations if tags else 0):
-        counts = _expected_transitions(sentences, potentials) + masses / masses.sum()
+        counts = _expected_transitions(sentences, common, potentials) + masses / masses.sum()
         counts += _CASE_PRIOR * counts @ within_case / counts.sum(axis=2, keepdims=True)
         potentials = emphasis * counts / counts.sum(axis=2, keepdims=True) / masses
 
-    tagged = _tagged(sentences, potentials)
-    uses = choices.frame.selectExpr("word", "tag", "occurrences AS count")
-    return lookup(tagged, choices, ["word", "tag"], counts=uses).select(*SENTENCE_KEY, "pos", "word", "lemma", *GRAMMAR)
+    grammar = (F.lit([tag[name] for tag in tags]).cast("array<string>")[F.col("tag")].alias(name) for name in GRAMMAR)
+    return _tagged(sentences, common, potentials).select(*SENTENCE_KEY, "pos", "word", "lemma", *grammar)
 
 
 def places_with_noun_test(news: DataFrame, index: PhraseIndex, readings: DataFrame) -> DataFrame:
@@ -99,29 +105,71 @@ def _tag_set(readings: DataFrame) -> list[Row]:
     return tags
 
 
-def _choices(readings: Sized, tags: Sequence[Row]) -> Sized:
-    """Keep one reading for each word and `tag`, which is a number."""
+def _entries(readings: Sized, tags: Sequence[Row]) -> DataFrame:
+    """Give each `word` its `count` and its `entry`: the numbers of its `tags`, and one of its `lemmas` for each."""
     names = F.lit([tag.name for tag in tags]).cast("array<string>")
     forms = readings.frame.select("lemma", "word", "occurrences").distinct()
     lemmas = readings.bounding(forms.groupBy("lemma").agg(F.sum("occurrences").alias("uses")))
     number = (F.array_position(names, F.col("name")) - 1).cast("int")
     numbered = lookup(readings.frame, lemmas, "lemma").withColumn("tag", number)
-    likeliest = first_per_group(numbered, ["word", "tag"], [F.desc("uses"), "lemma"])
-    return materialize(likeliest.drop("uses", "source", "name"))
+    choice = "struct(tag, -uses AS rarity, lemma)"
+    by_word = numbered.groupBy("word").agg(
+        F.expr("max(occurrences) AS count"), F.expr(f"sort_array(collect_list({choice})) AS choices")
+    )
+    likeliest = F.expr("filter(choices, (choice, n) -> NOT choice.tag <=> get(choices, n - 1).tag)")
+    entry = "struct(word, likeliest.tag AS tags, likeliest.lemma AS lemmas) AS entry"
+    return materialize(by_word.withColumn("likeliest", likeliest).selectExpr("word", "count", entry)).frame
 
 
-def _lattices(news: DataFrame, choices: Sized) -> DataFrame:
-    """Store each sentence's `tokens` with their possible tags, for all iterations."""
-    by_word = choices.frame.groupBy("word")
-    words = by_word.agg(F.expr("sort_array(collect_list(tag)) AS tags"), F.expr("max(occurrences) AS count"))
-    sentences = with_tokens(split_sentences(news)).select("*", once(gaps=F.split("sentence", text.TOKEN)))
-    after_capital = (F.col("pos") > 1) & F.expr("get(tokens, pos - 1)").rlike(r"^\p{Lu}")
-    link = F.when(F.expr("gaps[pos]").rlike(r"^[\s\p{Z}]+$"), 1 + after_capital.cast("int")).otherwise(0)
-    placed = sentences.selectExpr("*", "posexplode(tokens) AS (pos, token)")
-    tokens = placed.select(*SENTENCE_KEY, "pos", text.fold_case("token").alias("word"), link.alias("link"))
-    by_sentence = lookup(tokens, choices.bounding(words), "word", counts=words).groupBy(*SENTENCE_KEY)
-    in_order = F.expr("sort_array(collect_list(struct(pos, word, link, tags))) AS tokens")
-    return materialize(by_sentence.agg(in_order)).frame
+def _lattices(news: DataFrame, entries: DataFrame) -> tuple[DataFrame, Broadcast]:
+    """Store each sentence's `tokens` and `links` for all iterations, and broadcast the entries of the common words.
+
+    A token is the number of its common entry, or -1 if it has the next of the sentence's own `rare` entries.
+    """
+    spark = news.sparkSession
+    room = min(COMMON_WORDS, max(broadcast_limit(spark), 0) // _ENTRY_BYTES)
+    small = entries.where(f"octet_length(concat_ws('', word, entry.lemmas)) + 8 * size(entry.tags) <= {_ENTRY_BYTES}")
+    commonest = materialize(small.orderBy(F.desc("count"), "word").limit(room)).frame
+    common = spark.sparkContext.broadcast(commonest.select("entry").toArrow()["entry"].combine_chunks())
+
+    def uncommon(words: DataFrame) -> DataFrame:
+        return words.join(F.broadcast(commonest.select("word")), "word", "left_anti")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, rare = batch["words"].flatten(), batch["rare"].flatten()
+            codes = pc.index_in(words, common.value.field("word")).fill_null(-1).to_numpy()
+            in_turn = rare.take(pc.index_in(words.filter(codes < 0), rare.field("word")))
+            offsets = np.r_[0, np.cumsum(pc.list_value_length(batch["words"]).to_numpy())].astype(np.int32)
+            rare = pa.ListArray.from_arrays(np.r_[0, np.cumsum(codes < 0)][offsets].astype(np.int32), in_turn)
+            kept = {name: batch[name] for name in [*SENTENCE_KEY, "links"]}
+            yield pa.record_batch({**kept, "tokens": pa.ListArray.from_arrays(offsets, codes), "rare": rare})
+
+    sentences, address = split_sentences(news), F.xxhash64(*SENTENCE_KEY)
+    tokens = sentences.select(address.alias("address"), F.explode(text.tokens("sentence")).alias("token"))
+    wanted, others = uncommon(tokens.select("address", once(word=text.fold_case("token")))), uncommon(entries)
+    found = salted_join(wanted, others, "word", counts=others)
+    by_sentence = found.groupBy("address").agg(F.collect_set("entry").alias("rare"))
+    supplied = with_tokens(sentences.join(by_sentence, address == F.col("address"), "left")).where("size(tokens) > 0")
+
+    def link(_: Column, pos: Column) -> Column:
+        after_capital = (pos > 1) & F.get("tokens", pos - 1).rlike(r"^\p{Lu}")
+        return F.when(F.get("gaps", pos).rlike(r"^[\s\p{Z}]+$"), 1 + after_capital.cast("int")).otherwise(0)
+
+    words, links = F.transform("tokens", text.fold_case).alias("words"), F.transform("tokens", link).alias("links")
+    cut = supplied.select("*", once(gaps=text.gaps("sentence"))).select(*SENTENCE_KEY, words, links, "rare")
+    schema = f"news_id bigint, sent_no int, links array<int>, tokens array<int>, rare array<{_ENTRY}>"
+    return materialize(cut.mapInArrow(encode, schema)).frame, common
+
+
+def _unpacked(sentences: pa.RecordBatch, common: pa.StructArray) -> tuple[Lattice, pa.StructArray]:
+    """Give the lattice of some stored sentences, and the entry of each token."""
+    codes, offsets = sentences["tokens"].flatten().to_numpy(), sentences["tokens"].offsets.to_numpy()
+    rare = sentences["rare"].flatten()
+    places = np.where(codes < 0, np.cumsum(codes < 0), len(rare) + np.cumsum(codes >= 0)) - 1
+    entries = pa.concat_arrays([rare, common.take(codes[codes >= 0])]).take(places)
+    tokens = pa.StructArray.from_arrays([sentences["links"].flatten(), entries.field("tags")], ["link", "tags"])
+    return Lattice(pa.ListArray.from_arrays(offsets - offsets[0], tokens)), entries
 
 
 def _agree(one: Row, other: Row) -> bool:
@@ -130,25 +178,29 @@ def _agree(one: Row, other: Row) -> bool:
     return is_marked and is_alike and (one.word_class, other.word_class) in AGREEING
 
 
-def _expected_transitions(sentences: DataFrame, potentials: np.ndarray) -> np.ndarray:
+def _expected_transitions(sentences: DataFrame, common: Broadcast, potentials: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(potentials.size)
         for part in in_slices(batches):
-            lattice = Lattice(part["tokens"])
+            lattice, _ = _unpacked(part, common.value)
             counts += lattice.posteriors(np.ones(len(lattice.tags)), potentials)[1].ravel()
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = sentences.select("tokens").mapInArrow(count, "cell bigint, count double")
+    partial = sentences.drop(*SENTENCE_KEY).mapInArrow(count, "cell bigint, count double")
     summed = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(summed["cell"].to_numpy(), summed["count"].to_numpy(), potentials.size).reshape(potentials.shape)
 
 
-def _tagged(sentences: DataFrame, potentials: np.ndarray) -> DataFrame:
+def _tagged(sentences: DataFrame, common: Broadcast, potentials: np.ndarray) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_slices(batches):
-            lattice, tokens = Lattice(part["tokens"]), part["tokens"].flatten()
-            keys = {name: part[name].take(part["tokens"].value_parent_indices()) for name in SENTENCE_KEY}
+            lattice, entries = _unpacked(part, common.value)
+            owners = np.repeat(np.arange(len(part)), pc.list_value_length(part["tokens"]).to_numpy())
+            keys = {name: part[name].take(owners) for name in SENTENCE_KEY}
+            keys["pos"] = (np.arange(len(owners)) - np.searchsorted(owners, owners)).astype(np.int32)
             tags = lattice.likeliest(np.ones(len(lattice.tags)), potentials)
-            yield pa.record_batch({**keys, "pos": tokens.field("pos"), "word": tokens.field("word"), "tag": tags})
+            is_chosen = lattice.tags == np.repeat(tags, pc.list_value_length(entries.field("tags")).to_numpy())
+            lemmas = entries.field("lemmas").flatten().filter(is_chosen)
+            yield pa.record_batch({**keys, "word": entries.field("word"), "lemma": lemmas, "tag": tags})
 
-    return sentences.mapInArrow(choose, "news_id bigint, sent_no int, pos int, word string, tag int")
+    return sentences.mapInArrow(choose, "news_id bigint, sent_no int, pos int, word string, lemma string, tag int")
