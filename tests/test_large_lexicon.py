@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from newsloom.operators import context_readings
+from newsloom.operators import context_readings, gazetteer
 from newsloom.operators.joins import BROADCAST_SETTING
 from tests.support import articles_of, frame, tuples
 
@@ -27,3 +27,11 @@ def test_common_and_rare_words_get_their_readings_without_leaving_their_sentence
     assert found == [(1, 0, "дети", "nom"), (1, 1, "стать", None), (2, 0, "из", None), (2, 1, "сталь", "gen")]
     readings.explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_the_noun_test_shuffles_no_token_by_its_word(spark, readings, capsys):
+    index = gazetteer.build_index(frame(spark, "gazetteer", [("place", "Сталь", "сталь")]))
+    places = context_readings.places_with_noun_test(articles_of(spark, *TEXTS), index, readings)
+    assert tuples(places, "news_id", "head", "gram_case") == [(1, None, None), (2, "сталь", "gen")]
+    places.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Join [word#" in line]
