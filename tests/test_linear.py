@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import numpy as np
 
-from newsloom.operators import linear
+from newsloom.operators import linear, tone_sequences
 from tests.support import frame, tuples
 
 
@@ -22,3 +22,13 @@ def test_no_epoch_stores_its_states(spark):
     assert model.rows == len(weights) == 63
     assert (np.argmax(weights["bad"]), np.argmax(weights["good"])) == (0, 1)
     assert sum("state" in call.args[0].columns for call in stored.call_args_list) == 1
+
+
+def test_held_out_examples_meet_their_weights_in_single_precision(spark):
+    # The posts are made up for the test.
+    posts = [(n, *post) for n, post in enumerate([("хорошо", "positive"), ("плохо", "negative")] * 20)]
+    with patch.object(tone_sequences, "word_lookup", wraps=tone_sequences.word_lookup) as joined:
+        model, predictions = tone_sequences.validate(frame(spark, "tone_examples", posts))
+    assert tuples(predictions, "example_id", "predicted") == [(n, label) for n, _, label in posts]
+    assert dict(joined.call_args.args[1].frame.dtypes)["weights"] == "array<float>"
+    assert dict(model.tokens.frame.dtypes)["weights"] == "array<double>"
