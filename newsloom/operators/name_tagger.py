@@ -73,10 +73,11 @@ class NameTagger:
         return by_rules.union(added.select(by_rules.columns))
 
     def _tagged(self, words: DataFrame) -> DataFrame:
-        exploded = words.select(*_TOKEN_KEY, F.explode(F.array_prepend(_features(), linear.BIAS)).alias("feature"))
+        features = F.explode(F.array_prepend(_features(), linear.BIAS)).alias("feature")
+        exploded = words.select(*_TOKEN_KEY, "run", "token", features)
         sums = ", ".join(f"coalesce(sum(weights[{role}]), 0D)" for role in range(len(ROLES)))
-        by_word = word_lookup(exploded, self.weights, "feature").groupBy(*_TOKEN_KEY)
-        scored = words.join(by_word.agg(F.expr(f"array({sums}) AS scores")), _TOKEN_KEY)
+        by_word = word_lookup(exploded, self.weights, "feature").groupBy(*_TOKEN_KEY, "run", "token")
+        scored = by_word.agg(F.expr(f"array({sums}) AS scores"))
         token = f"struct(pos, token, scores, 0 AS link, sequence(0, {len(ROLES) - 1}) AS tags)"
         runs = scored.groupBy(*SENTENCE_KEY, "run").agg(F.expr(f"sort_array(collect_list({token})) AS tokens"))
 
@@ -112,7 +113,7 @@ def fit(news: DataFrame, index: PhraseIndex) -> NameTagger:
 
 def capitalized_words(news: DataFrame, usage: Sized) -> DataFrame:
     """Describe every capitalized Russian token and its neighbours. Spaces, dots and hyphens join them into a `run`."""
-    sentences = with_tokens(split_sentences(news)).select("*", once(gaps=F.split("sentence", text.TOKEN)))
+    sentences = with_tokens(split_sentences(news)).select("*", once(gaps=text.gaps("sentence")))
     tokens = sentences.selectExpr("*", "posexplode(tokens) AS (pos, token)").where("token RLIKE '^[А-ЯЁ]'")
     described = tokens.select(
         *_TOKEN_KEY,

@@ -94,3 +94,8 @@ def test_tagged_extraction_is_plain_extraction_and_the_sentences_of_the_tagged_n
     tagged = {tuple(row.values()) for row in run_sql(pending, folder) if (row["news_id"], row["sent_no"]) in named}
     assert tagged - plain
     assert tuples(store_queries.extract_pending_tagged(spark, folder)) == sorted(plain | tagged)
+
+
+def test_tagging_joins_the_words_only_to_their_weights(news, tagger, capsys):
+    tagger._tagged(name_tagger.capitalized_words(news, tagger.usage)).explain()
+    assert capsys.readouterr().out.count("Join") == 1
