@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsloom.operators import name_tagger, neighbors, terms, tone, tone_sequences, word2vec
-from newsloom.operators.joins import lookup
+from newsloom.operators.joins import lookup, word_lookup
 from newsloom.operators.phrases import PhraseIndex
 from newsloom.operators.tone import Features
 from newsloom.operators.word2vec import SkipGram
@@ -117,7 +117,7 @@ def article_features(counts: DataFrame, vocabulary: Sized, vectors: DataFrame, d
     weighted_term = "if(idf IS NULL, NULL, struct(term_index, tf, tf * idf AS tfidf))"
     means = ", ".join(f"coalesce(sum(tf * vector[{axis}]) / sum(tf), 0D)" for axis in range(dimensions))
     return (
-        lookup(counts, both, "term", "left", counts=both.frame)
+        word_lookup(counts, both, "term", counts=both.frame)
         .groupBy("news_id")
         .agg(
             F.expr("int(coalesce(sum(tf), 0)) AS n_words"),

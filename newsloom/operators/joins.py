@@ -72,25 +72,32 @@ def salted_join(
     return salted.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def word_lookup(rows: DataFrame, table: Sized, word: str) -> DataFrame:
+def word_lookup(rows: DataFrame, table: Sized, word: str, counts: DataFrame | None = None) -> DataFrame:
     """Left-join the words of texts to a table by word, computing `rows` only once.
 
     A few words make up most of any text. If the table does not fit a broadcast, the rows of as many
-    frequent words as do fit are broadcast, and only the rare words are shuffled.
+    frequent words as do fit are broadcast, and only the rare words are shuffled. For `rows` that are
+    stored already, give `counts`: the words, and about how often each is used as `count`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.frame), word, "left")
-    spark, stored = rows.sparkSession, materialize(rows)
+    spark = rows.sparkSession
+    if counts is None:
+        stored = materialize(rows)
+        rows, total = stored.frame, stored.rows
+        counts = rows.groupBy(F.xxhash64(word).alias("_key")).count()
+    else:
+        counts = counts.select(F.xxhash64(word).alias("_key"), "count")
+        total = counts.agg(F.sum("count")).first()[0] or 0
     # No more than `room` words can each make up more than one part in `room`.
     room = max(broadcast_limit(spark) * table.rows // max(2 * table.bytes, 1), shuffle_partitions(spark))
-    counts = stored.frame.groupBy(F.xxhash64(word).alias("_key")).count()
-    frequent = F.broadcast(materialize(counts.where(F.col("count") > stored.rows / room).drop("count")).frame)
+    frequent = F.broadcast(materialize(counts.where(F.col("count") > total / room).drop("count")).frame)
 
     def part(side: DataFrame, how: str) -> DataFrame:
         return side.withColumn("_key", F.xxhash64(word)).join(frequent, "_key", how).drop("_key")
 
-    common = part(stored.frame, "left_semi").join(F.broadcast(part(table.frame, "left_semi")), word, "left")
-    return common.union(part(stored.frame, "left_anti").join(table.frame, word, "left"))
+    common = part(rows, "left_semi").join(F.broadcast(part(table.frame, "left_semi")), word, "left")
+    return common.union(part(rows, "left_anti").join(table.frame, word, "left"))
 
 
 def _hot_keys(counts: DataFrame) -> dict[int, int]:

@@ -132,7 +132,9 @@ def _train(shards: DataFrame, states: DataFrame, settings: SkipGram, epoch: int)
         state = _improve(to_matrix(words["state"]), words["experience"].to_numpy(), tokens, lengths, settings, random)
         return pa.table({"word": words["word"], "occurrences": np.bincount(tokens), "state": from_matrix(state)})
 
-    left, right = (dealt_shards(side).groupBy("task", "shard_no") for side in (shards, states))
+    # A pass works in single precision, so no more than that is sent to it.
+    narrow = states.withColumn("state", F.col("state").cast("array<float>"))
+    left, right = (dealt_shards(side).groupBy("task", "shard_no") for side in (shards, narrow))
     return left.cogroup(right).applyInArrow(train, _UPDATES)
 
 
