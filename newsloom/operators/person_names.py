@@ -73,10 +73,11 @@ def normal_forms(news: DataFrame, vouched: DataFrame | None = None) -> DataFrame
     """
     spaced = F.regexp_replace("sentence", r"[\s\u00a0]{2,}|[\t\u00a0]", " ")
     sentences = split_sentences(news).select(*SENTENCE_KEY, once(plain=let(spaced, _without_all_capitals)))
-    named = sentences.select("*", once(names=F.regexp_extract_all("plain", F.lit(_NAME), 0))).where("size(names) > 0")
-    cut = named.select("*", once(gaps=F.split("plain", _NAME)))
-    before, after = F.expr("gaps[name_no]"), F.expr("candidate || gaps[name_no + 1]")
-    found = cut.selectExpr("*", "posexplode(names) AS (name_no, candidate)").select(
+    # No sentence has a line feed, so one search cuts it into gaps and names in turn.
+    cut = sentences.select(*SENTENCE_KEY, once(pieces=F.split(F.regexp_replace("plain", _NAME, "\n$0\n"), "\n")))
+    named = cut.where("size(pieces) > 1").selectExpr("*", "posexplode(sequence(1, size(pieces) - 2, 2)) (name_no, at)")
+    before, after = F.expr("pieces[at - 1]"), F.expr("candidate || pieces[at + 1]")
+    found = named.withColumn("candidate", F.expr("pieces[at]")).select(
         *SENTENCE_KEY,
         "name_no",
         "candidate",
