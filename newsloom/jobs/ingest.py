@@ -85,12 +85,15 @@ def _take_over(store: NewsStore, latest: Sized) -> None:
     table = store.articles.pinned()
     stored = store.versions_of(measure(latest.frame.select("url")))
     stored = materialize(stored.selectExpr("url", "news_id", "struct(revision, fetch_id, is_analyzed, digests) AS old"))
-    matched = lookup(stored.frame, latest, "url").where("NOT (old.fetch_id <=> fetch_id AND old.digests <=> digests)")
+    # What is to be written is settled without the texts, so that these move once at most.
+    versions = measure(latest.frame.select("url", "fetch_id", "digests"))
+    is_changed = "NOT (old.fetch_id <=> fetch_id AND old.digests <=> digests)"
+    matched = lookup(stored.frame, versions, "url").where(is_changed)
     withdraw_sentences(store, matched.where("NOT old.digests.text <=> digests.text"))
     flag = "if(old.digests.text <=> digests.text, old.is_analyzed, false) AS is_analyzed"
-    edited = matched.selectExpr("*", "old.revision + 1 AS revision", flag)
-    inserted = _as_new_articles(only_unknown(latest, stored.frame, "url"), store)
-    table.revise(edited.unionByName(inserted, allowMissingColumns=True))
+    edited = matched.selectExpr("url", "news_id", "old.revision + 1 AS revision", flag)
+    inserted = _as_new_articles(only_unknown(versions, stored.frame, "url").select("url"), store)
+    table.revise(lookup(latest.frame, materialize(edited.unionByName(inserted, allowMissingColumns=True)), "url"))
 
 
 def _judge_linked(fetches: DataFrame, new_links: Sized, site: Site) -> DataFrame:
