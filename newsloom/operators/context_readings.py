@@ -24,7 +24,7 @@ from newsloom.functions import text
 from newsloom.functions.common import once
 from newsloom.functions.lattice import Lattice, in_slices
 from newsloom.operators import mentions
-from newsloom.operators.joins import broadcast_limit, lookup, salted_join
+from newsloom.operators.joins import broadcast_limit, fits_broadcast, lookup, salted_join
 from newsloom.operators.morphology import GRAMMAR, word_readings
 from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, split_sentences, with_tokens
 from newsloom.sources.scratch import Sized, materialize
@@ -84,11 +84,20 @@ def places_with_noun_test(news: DataFrame, index: PhraseIndex, readings: DataFra
     places = mentions.entity_mentions(news, index).where("kind = 'place'").drop("kind")
     covered = places.withColumn("at", F.expr("explode(sequence(pos, pos + n_tokens - 1))"))
     noun = "struct(pos, lemma, gram_case) AS noun"
-    nouns = readings.where("word_class = 'noun'").selectExpr(*SENTENCE_KEY, "pos AS at", noun)
+    nouns = _maybe_in_places(readings.where("word_class = 'noun'"), index).selectExpr(*SENTENCE_KEY, "pos AS at", noun)
     heads = covered.join(nouns, [*SENTENCE_KEY, "at"], "left").groupBy(places.columns).agg(F.min("noun").alias("noun"))
     return heads.selectExpr(*places.columns, "noun.lemma AS head", "noun.gram_case")
 
 
+def _maybe_in_places(readings: DataFrame, index: PhraseIndex) -> DataFrame:
+    """Drop, without a shuffle, the tokens whose stem is in no listed place, so that no mention can cover them."""
+    if not fits_broadcast(index.phrases):
+        return readings
+    stems = index.phrases.frame.where("kind = 'place'").selectExpr("explode(split(match_key, ' ')) AS stem")
+    listed = stems.select(text.stem_hash(F.col("stem")).alias("listed")).distinct()
+    return readings.join(F.broadcast(listed), text.stem_hash(F.col("word")) == F.col("listed"), "left_semi")
+
+
 def _with_tag_names(readings: Sized) -> Sized:
     function_words = readings.frame.where("word_class = 'function'").select("word", "occurrences").distinct()
     frequent = [row.word for row in function_words.orderBy(F.desc("occurrences"), "word").take(FUNCTION_WORDS)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsloom.operators import context_readings, gazetteer
 from newsloom.operators.joins import BROADCAST_SETTING
@@ -35,3 +36,10 @@ def test_the_noun_test_shuffles_no_token_by_its_word(spark, readings, capsys):
     assert tuples(places, "news_id", "head", "gram_case") == [(1, None, None), (2, "сталь", "gen")]
     places.explain()
     assert not [line for line in capsys.readouterr().out.splitlines() if "Join [word#" in line]
+
+
+def test_the_noun_test_moves_no_noun_that_is_in_no_place(spark, readings):
+    index = gazetteer.build_index(frame(spark, "gazetteer", [("place", "С", "из сталь"), ("person", "М", "медь")]))
+    guarded = readings.withColumn("lemma", F.expr("if(word IN ('меди', 'дети'), raise_error('moved'), lemma)"))
+    places = context_readings.places_with_noun_test(articles_of(spark, *TEXTS), index, guarded)
+    assert tuples(places, "news_id", "n_tokens", "head", "gram_case") == [(2, 2, "сталь", "gen")]
