@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsloom.sources import files
-from newsloom.sources.tables import empty
+from newsloom.sources.tables import MIN_SPLIT_BYTES, empty
 
 log = logging.getLogger(__name__)
 
@@ -185,6 +185,11 @@ class _Draft:
         raise Conflict(f"another job wrote to {self.path} meanwhile; this write was not published")
 
 
+def _merging_tasks(spark: SparkSession, size: int) -> int:
+    """Merge into large files, but not into so few that most cores wait for them."""
+    return 1 + max(size // MERGED_FILE_BYTES, min(size // MIN_SPLIT_BYTES, spark.sparkContext.defaultParallelism - 1))
+
+
 def _successor_slot(path: str, finished: list[Batch]) -> str:
     return f"{finished[-1].folder if finished else path}/_next"
 
@@ -329,7 +334,7 @@ class BatchTable:
             batches, sizes = batches[1:], sizes[1:]
         if len(sizes) >= max(width, 2):
             rows = self.rows_of(batches)
-            rows = self.fold(rows) if self.fold else rows.coalesce(1 + sum(sizes) // MERGED_FILE_BYTES)
+            rows = self.fold(rows) if self.fold else rows.coalesce(_merging_tasks(self.spark, sum(sizes)))
             last_tag = next((batch.tag for batch in reversed(batches) if batch.tag), "")
             with suppress(Conflict):
                 table._write(rows, f"from{batches[0].first}", last_tag)

@@ -13,6 +13,9 @@ from newsloom.streaming.base import StreamJob
 
 WAVES = 3
 
+# A wave comes from a few of the table's partitions, and so has few files. Small row groups let all cores share them.
+ROW_GROUP_BYTES = 2 << 20
+
 
 def replay(job: StreamJob, *tables: DataFrame, waves: int = WAVES, in_time: bool = False) -> None:
     """Deliver tables in waves; the job resumes and drains after each.
@@ -29,7 +32,8 @@ def replay(job: StreamJob, *tables: DataFrame, waves: int = WAVES, in_time: bool
         cuts = [_wave(table, _arrival(table), waves) for table in tables]
     staged = [scratch_path(spark, "waves") for _ in tables]
     for table, wave, folder in zip(tables, cuts, staged, strict=True):
-        table.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
+        writer = table.withColumn("wave", wave).write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.partitionBy("wave").parquet(folder)
 
     inboxes = [f"{job.folder}/inbox/{name}" for name in job.inputs]
     for inbox in inboxes:
