@@ -1,14 +1,22 @@
 """Workers that share one store, and coordinate through nothing else.
 
-There are no locks and no leases. A worker computes on the tables as they stood, and its write counts
-only if nobody wrote to that table meanwhile; else it goes on with what is still left. So a worker
-may stop at any point without blocking another, and a second worker of a stage is a live standby.
+A worker computes on the tables as they stood, and its write counts only if nobody wrote to that table
+meanwhile; else it goes on with what is still left. So a worker may stop at any point.
+
+Two workers that began the same pass would share the cluster for one result. Each therefore posts a notice
+while it computes, and the others of its stage take the next pass. A notice is only a hint: it lapses within
+seconds when its worker stops or stalls, and no row depends on it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Event, Thread
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +25,9 @@ from newsloom.site_profile import DEFAULT_SITE, Site
 from newsloom.sources import files
 from newsloom.sources.store import NewsStore
 
+# A notice that has not been renewed for this long is ignored.
+NOTICE_SECONDS = 15
+
 
 def run_worker(
     spark: SparkSession,
@@ -33,16 +44,21 @@ def run_worker(
     """
     store, seen, changed_at = NewsStore(spark, at.store), None, time.monotonic()
     receipt = _receipt(spark, at) if at.listings and at.pages else None
+
+    def has_receipt() -> bool:
+        return receipt in files.names_in(spark, store.receipts)
+
     while time.monotonic() - changed_at <= patience_seconds:
-        is_ingested = receipt is None or receipt in files.names_in(spark, store.receipts)
+        is_ingested = receipt is None or has_receipt()
         state = is_ingested, [table.batches()[-1:] for table in store.queue_tables()]
         if state == seen:
             time.sleep(poll_seconds)
             continue
-        if stage != "ingest" or not (receipt and is_ingested):
-            run_stages(spark, at, [stage], site)
-        if stage == "ingest":
-            files.make_folder(spark, f"{store.receipts}/{receipt}")
+        with _announced(spark, f"{store.notices}/{stage}", poll_seconds, patience_seconds / 2):
+            if stage != "ingest" or not has_receipt():
+                run_stages(spark, at, [stage], site)
+            if stage == "ingest":
+                files.make_folder(spark, f"{store.receipts}/{receipt}")
         # Each stage feeds only the next, so in this order no work can slip through between the tests.
         if is_ingested and store.pending_news().rows.isEmpty() and store.pending_sentences().rows.isEmpty():
             return
@@ -50,6 +66,41 @@ def run_worker(
     raise TimeoutError(f"work is left in {at.store}, but no worker has written for {patience_seconds} seconds")
 
 
+@contextmanager
+def _announced(spark: SparkSession, folder: str, poll_seconds: float, longest_wait: float) -> Iterator[None]:
+    """Let a worker that is computing finish first, for `longest_wait` at most, and keep up a notice for the block."""
+    name, deadline, ended = uuid4().hex, time.monotonic() + longest_wait, Event()
+    system, board = files.resolve(spark, files.make_folder(spark, folder))
+    own_notice = files.resolve(spark, f"{folder}/{name}")[1]
+
+    def is_taken() -> bool:
+        others = (notice for notice in system.listStatus(board) if notice.getPath().getName() != name)
+        ages = (abs(time.time() - notice.getModificationTime() / 1000) for notice in others)
+        return time.monotonic() < deadline and any(age < NOTICE_SECONDS for age in ages)
+
+    def renew() -> None:
+        while not ended.wait(NOTICE_SECONDS / 30):
+            if spark.sparkContext.statusTracker().getActiveJobsIds():
+                system.setTimes(own_notice, int(time.time() * 1000), -1)
+
+    # Two that post at the same moment both step back, and try again at different times.
+    while True:
+        if not is_taken():
+            system.create(own_notice, False).close()
+            if not is_taken():
+                break
+            system.delete(own_notice, False)
+        time.sleep(poll_seconds * random.uniform(0.5, 1.5))
+    renewal = Thread(target=renew, daemon=True)
+    renewal.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        renewal.join()
+        system.delete(own_notice, False)
+
+
 def _receipt(spark: SparkSession, at: Locations) -> str:
     """Name the input by where it lies and how large it is, so that a folder that has grown is taken up again."""
     described = [(files.address(spark, path), files.total_bytes(spark, path)) for path in (at.listings, at.pages)]

@@ -23,7 +23,7 @@ from newsloom.sources.keyed import KeyedTable
 from newsloom.sources.revised import RevisedTable
 from newsloom.sources.scratch import Sized, materialize
 
-_FOLDERS = "articles sentences extracted scores urls withdrawn rejects quarantine streams receipts".split()
+_FOLDERS = "articles sentences extracted scores urls withdrawn rejects quarantine streams receipts notices".split()
 _VERSION = ["news_id", "revision"]
 _PASS = "through_"
 
@@ -96,6 +96,7 @@ class NewsStore:
         self.spark = spark
         self.root = root
         self.receipts = f"{root}/receipts"
+        self.notices = f"{root}/notices"
         articles = f"{schemas.NEWS}, fetch_id bigint, revision bigint"
         self.articles = RevisedTable(spark, f"{root}/articles", articles, ids="news_id", defaults={"revision": 0})
         sentences = f"{schemas.SENTENCES}, sent_no int"
