@@ -13,6 +13,7 @@ The rare features of one example change alike, and they compress well because th
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -35,6 +36,7 @@ _STATES = "shard bigint, home bigint, slot int, feature string, state array<floa
 _UPDATES = "shard bigint, user bigint, slot int, feature string, state array<float>, gained array<float>"
 _MIN_SHARDS = 4
 _EXAMPLES_PER_STEP = 16
+_EXAMPLES_PER_SORT = 256 * _EXAMPLES_PER_STEP
 
 # Labels are at times wrong, so one that the model finds less likely than this counts less and less.
 _WRONG_LABEL_ODDS = 0.05
@@ -87,25 +89,48 @@ def fit(
 
 def improve(state: np.ndarray, codes: np.ndarray, lengths: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Make one pass over some examples in small steps. `state` is indexed by feature, part, model and class."""
-    weights, precisions = state[:, 0].copy(), state[:, 1].copy()
-    bounds = np.concatenate([[0], np.cumsum(lengths)])
-    for first, end in pairwise([*range(0, len(lengths), _EXAMPLES_PER_STEP), len(lengths)]):
-        used, starts = codes[bounds[first] : bounds[end]], bounds[first:end] - bounds[first]
-        scores = np.add.reduceat(weights[used], starts)
+    state, (models, classes) = state.copy(), state.shape[2:]
+    is_seen, is_wanted = targets[:, :, None] >= 0, targets[:, :, None] == np.arange(classes)
+    in_step = np.arange(len(targets))[:, None] % _EXAMPLES_PER_STEP
+    wanted_cells = ((in_step * models + np.arange(models)) * classes + targets % classes)[:, :, None]
+    for taken, used, starts, features, runs, example in _steps(codes, lengths, len(state)):
+        own = state.take(used, axis=0)
+        np.divide(1, own[:, 1], out=own[:, 1])
+        scores, variances = np.add.reduceat(own, starts).swapaxes(0, 1)
         beliefs = np.exp(scores - scores.max(axis=2, keepdims=True))
         beliefs /= beliefs.sum(axis=2, keepdims=True)
-        wanted = targets[first:end, :, None]
-        errors, curvatures = (wanted == np.arange(beliefs.shape[2])) - beliefs, beliefs * (1 - beliefs)
-        likelihood = np.take_along_axis(beliefs, wanted, axis=2)
-        trust = (wanted >= 0) * likelihood / (likelihood + _WRONG_LABEL_ODDS)
+        errors, curvatures = is_wanted[taken] - beliefs, beliefs * (1 - beliefs)
+        likelihood = beliefs.take(wanted_cells[taken])
+        trust = is_seen[taken] * likelihood / (likelihood + _WRONG_LABEL_ODDS)
         # An example's features all move at once, so each takes only its share of the step.
-        share = trust / (1 + curvatures * np.add.reduceat(1 / precisions[used], starts))
-        order = np.argsort(used, kind="stable")
-        features, runs = np.unique(used[order], return_index=True)
-        example = np.repeat(np.arange(end - first), lengths[first:end])[order]
-        precisions[features] += np.add.reduceat((share * np.maximum(curvatures, errors**2))[example], runs)
-        weights[features] += np.add.reduceat((share * errors)[example], runs) / precisions[features]
-    return np.stack([weights, precisions], axis=1)
+        share = trust / (1 + curvatures * variances)
+        moved = state.take(features, axis=0)
+        weights, precisions = moved[:, 0], moved[:, 1]
+        precisions += np.add.reduceat((share * np.maximum(curvatures, errors**2)).take(example, axis=0), runs)
+        weights += np.add.reduceat((share * errors).take(example, axis=0), runs) / precisions
+        state[features] = moved
+    return state
+
+
+def _steps(codes: np.ndarray, lengths: np.ndarray, n_features: int) -> Iterator[tuple]:
+    """Lay out the steps of a pass, sorting the features of many steps at once.
+
+    A step has the slice of its examples, their codes and where each example's start. Then come its distinct
+    features, and for its codes in rising order, where each feature's start and which example each is from.
+    """
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    for first, end in pairwise([*range(0, len(lengths), _EXAMPLES_PER_SORT), len(lengths)]):
+        used, starts = codes[bounds[first] : bounds[end]].astype(np.int64), bounds[first : end + 1] - bounds[first]
+        step, example = np.divmod(np.repeat(np.arange(end - first), lengths[first:end]), _EXAMPLES_PER_STEP)
+        ordered = np.sort((step * n_features + used) * _EXAMPLES_PER_STEP + example)
+        keys, example = np.divmod(ordered, _EXAMPLES_PER_STEP)
+        runs = np.flatnonzero(np.diff(keys, prepend=-1))
+        features, cuts = keys[runs] % n_features, [*range(0, end - first, _EXAMPLES_PER_STEP), end - first]
+        edges = zip(cuts, starts[cuts].tolist(), np.searchsorted(runs, starts[cuts]).tolist())
+        for low, high in pairwise(edges):
+            rows, uses, distinct = map(slice, low, high)
+            by_example = slice(first + rows.start, first + rows.stop), used[uses], starts[rows] - uses.start
+            yield *by_example, features[distinct], runs[distinct] - uses.start, example[uses]
 
 
 def _prior(counts: DataFrame, sizes: np.ndarray) -> DataFrame:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsloom.functions import text
@@ -28,8 +28,9 @@ from newsloom.functions.vectors import to_matrix
 from newsloom.operators import linear, mentions
 from newsloom.operators.joins import lookup, word_lookup
 from newsloom.operators.person_names import lower_case_uses
-from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, split_sentences, with_tokens
+from newsloom.operators.phrases import SENTENCE_KEY, PhraseIndex, split_sentences
 from newsloom.sources.scratch import Sized, materialize
+from newsloom.sources.tables import empty
 
 # No name, given name, patronymic, surname and the second half of a double one. An initial has the role of its word.
 ROLES = "OGPSD"
@@ -37,6 +38,10 @@ ROLES = "OGPSD"
 _NAME = "SD?GP(?!S)|GP?SD?|GP|SD?"
 _TOKEN_KEY = [*SENTENCE_KEY, "pos"]
 _IN_TURN = "OVER (PARTITION BY news_id, sent_no ORDER BY pos)"
+_HITS = "news_id bigint, sent_no int, pos int, kind string, n_tokens int"
+
+# A token, and with a capitalized one also the gap before it.
+_PIECE = rf"(?:\G[^\p{{L}}\p{{N}}]++(?=[А-ЯЁ]))?{text.TOKEN}"
 
 
 @dataclass(frozen=True)
@@ -52,16 +57,15 @@ class NameTagger:
 
     def find(self, news: DataFrame, index: PhraseIndex) -> DataFrame:
         """Return the `names` in any articles, learning nothing from them."""
-        return self.names(capitalized_words(news, self.usage), _hits(news, index))
+        return self.names(capitalized_words(news, self.usage, mentions.entity_mentions(news, index)))
 
-    def names(self, words: DataFrame, hits: DataFrame) -> DataFrame:
+    def names(self, words: DataFrame) -> DataFrame:
         """Find the names among `capitalized_words`: news_id, sent_no, pos, n_tokens, name, roles and given_name.
 
-        A name that begins inside one of the places among the dictionary's `hits` is part of that place.
+        A name that begins inside one of the places among the dictionary's hits is part of that place.
         """
-        in_places = _by_token(hits.where("kind = 'place'")).count()
-        tagged = materialize(self._tagged(words).join(in_places, _TOKEN_KEY, "left_anti")).frame
-        return tagged.unionByName(_lone_uses(words.join(in_places, _TOKEN_KEY, "left_anti"), tagged))
+        tagged = materialize(self._tagged(words)).frame
+        return tagged.unionByName(_lone_uses(words.where("NOT in_place"), tagged))
 
     def routed_sentences(self, news: DataFrame, index: PhraseIndex) -> DataFrame:
         """Route sentences as `mentions.routed_sentences` does, and add the persons that only the tagger finds."""
@@ -74,11 +78,13 @@ class NameTagger:
 
     def _tagged(self, words: DataFrame) -> DataFrame:
         features = F.explode(F.array_prepend(_features(), linear.BIAS)).alias("feature")
-        exploded = words.select(*_TOKEN_KEY, "run", "token", features)
+        word = [*_TOKEN_KEY, "run", "token", "in_place", "is_alone"]
+        exploded = words.selectExpr("*", "NOT follows AND shape_after = '' AS is_alone").select(*word, features)
         sums = ", ".join(f"coalesce(sum(weights[{role}]), 0D)" for role in range(len(ROLES)))
-        by_word = word_lookup(exploded, self.weights, "feature").groupBy(*_TOKEN_KEY, "run", "token")
-        scored = by_word.agg(F.expr(f"array({sums}) AS scores"))
-        token = f"struct(pos, token, scores, 0 AS link, sequence(0, {len(ROLES) - 1}) AS tags)"
+        by_word = word_lookup(exploded, self.weights, "feature").groupBy(*word)
+        # A word without neighbours takes the role of its best score, and for most that is none.
+        scored = by_word.agg(F.expr(f"array({sums}) AS scores")).where("NOT is_alone OR scores[0] < array_max(scores)")
+        token = f"struct(pos, token, in_place, scores, 0 AS link, sequence(0, {len(ROLES) - 1}) AS tags)"
         runs = scored.groupBy(*SENTENCE_KEY, "run").agg(F.expr(f"sort_array(collect_list({token})) AS tokens"))
 
         # Each role is taken with all that follow it, and with a bracket before it if a name begins there.
@@ -88,7 +94,7 @@ class NameTagger:
         roles = F.regexp_extract("ahead", "[A-Z]+", 0)
         parts = F.slice("tokens", F.col("place") + 1, F.length(roles))
         spans = begun.where("startswith(ahead, '<')").select(*SENTENCE_KEY, once(roles=roles, parts=parts))
-        return spans.selectExpr(
+        return spans.where("NOT parts[0].in_place").selectExpr(
             *SENTENCE_KEY,
             "parts[0].pos AS pos",
             "size(parts) AS n_tokens",
@@ -101,59 +107,70 @@ class NameTagger:
 def find_names(news: DataFrame, index: PhraseIndex) -> DataFrame:
     """Teach a tagger on the dictionary's hits, and return the `names` that it finds outside of listed places."""
     usage = _usage(news, index)
-    words, hits = capitalized_words(news, usage), _hits(news, index)
-    return _learn(words, hits, usage).names(words, hits)
+    words = capitalized_words(news, usage, mentions.entity_mentions(news, index))
+    return _learn(words, usage).names(words)
 
 
 def fit(news: DataFrame, index: PhraseIndex) -> NameTagger:
     """Teach a tagger on the dictionary's hits in some articles. Without any, it finds no name."""
     usage = _usage(news, index)
-    return _learn(capitalized_words(news, usage), _hits(news, index), usage)
+    return _learn(capitalized_words(news, usage, mentions.entity_mentions(news, index)), usage)
 
 
-def capitalized_words(news: DataFrame, usage: Sized) -> DataFrame:
-    """Describe every capitalized Russian token and its neighbours. Spaces, dots and hyphens join them into a `run`."""
-    sentences = with_tokens(split_sentences(news)).select("*", once(gaps=text.gaps("sentence")))
-    tokens = sentences.selectExpr("*", "posexplode(tokens) AS (pos, token)").where("token RLIKE '^[А-ЯЁ]'")
-    described = tokens.select(
-        *_TOKEN_KEY,
-        "token",
-        text.stem_phrase("token").alias("stem"),
-        text.fold_case(F.expr("coalesce(get(tokens, pos - 1), '^')")).alias("before"),
-        F.expr("gaps[pos]").rlike(r"^(?:[.\s\xa0]+|-)$").alias("is_close"),
-        F.expr("gaps[pos] = '-' AS is_hyphenated"),
-    )
+def capitalized_words(news: DataFrame, usage: Sized, hits: DataFrame | None = None) -> DataFrame:
+    """Describe every capitalized Russian token and its neighbours. Spaces, dots and hyphens join them into a `run`.
+
+    The dictionary's `hits`, rows of `mentions.entity_mentions`, tell whether a word is `in_place` and, with
+    its usage, the number of its known `role`, or -1. They meet the words in the one shuffle by sentence.
+    """
     case = "CASE WHEN is_hyphenated THEN '-' WHEN token = upper(token) THEN 'upper' ELSE 'title' END"
     shape = f"if(length(token) = 1, 'initial', {case} || if(usage IN ('given', 'common'), usage, '')) AS shape"
-    shaped = word_lookup(described, usage, "stem").selectExpr("*", shape)
-    linked = shaped.selectExpr("*", f"is_close AND lag(pos) {_IN_TURN} <=> pos - 1 AS follows")
-    return materialize(
-        linked.selectExpr(
-            "*",
-            f"count_if(NOT follows) {_IN_TURN} AS run",
-            f"if(follows, lag(shape) {_IN_TURN}, '') AS shape_before",
-            f"if(lead(follows) {_IN_TURN}, lead(shape) {_IN_TURN}, '') AS shape_after",
-            f"if(lead(follows) {_IN_TURN}, right(lead(stem) {_IN_TURN}, 2), '') AS ending_after",
-        )
-    ).frame
-
-
-def _hits(news: DataFrame, index: PhraseIndex) -> DataFrame:
-    return materialize(mentions.entity_mentions(news, index)).frame
-
-
-def _learn(words: DataFrame, hits: DataFrame, usage: Sized) -> NameTagger:
-    """Learn from `capitalized_words` and the dictionary's `hits`, which are rows of `mentions.entity_mentions`."""
-    role = """CASE WHEN kind = 'place' THEN if(place < 2, 'O', '?') WHEN n_tokens > 3 THEN '?'
-                   WHEN place = n_tokens - 1 THEN 'S' WHEN place = 0 THEN 'G' ELSE 'P' END"""
-    known = _by_token(hits).agg(F.expr(f"min({role}) AS role"))
+    shaped = word_lookup(_capitalized_tokens(news), usage, "stem").selectExpr("*", shape)
+    both = shaped.unionByName(_by_token(empty(news.sparkSession, _HITS) if hits is None else hits), True)
+    linked = both.selectExpr(
+        *shaped.columns,
+        f"is_close AND lag(nvl2(token, pos, NULL)) IGNORE NULLS {_IN_TURN} <=> pos - 1 AS follows",
+        f"last(hit, true) {_IN_TURN} AS hit",
+    )
+    words = linked.where("token IS NOT NULL").selectExpr(
+        *shaped.columns,
+        "follows",
+        "if(hit.pos = pos, hit.role, NULL) AS role",
+        "if(hit.pos = pos, hit.in_place, false) AS in_place",
+        f"count_if(NOT follows) {_IN_TURN} AS run",
+        f"if(follows, lag(shape) {_IN_TURN}, '') AS shape_before",
+        f"if(lead(follows) {_IN_TURN}, lead(shape) {_IN_TURN}, '') AS shape_after",
+        f"if(lead(follows) {_IN_TURN}, right(lead(stem) {_IN_TURN}, 2), '') AS ending_after",
+    )
     label = """CASE WHEN role = 'S' AND is_hyphenated THEN 'D' WHEN role = 'P' AND shape_after LIKE '-%' THEN 'S'
                     WHEN role IS NOT NULL THEN role WHEN usage = 'surname' AND NOT is_hyphenated THEN 'S'
                     WHEN usage = 'common' AND (length(token) > 1 OR shape_after = '') THEN 'O' END"""
-    roles = words.join(known, _TOKEN_KEY, "left").withColumn("role", F.expr(f"instr('{ROLES}', {label}) - 1"))
-    roles = roles.withColumn("role_before", F.expr(f"if(follows, lag(role) {_IN_TURN}, NULL)"))
-    labelled = materialize(roles.where("role >= 0")).frame
+    roles = words.withColumn("role", F.expr(f"instr('{ROLES}', {label}) - 1")).drop("is_close", "is_hyphenated")
+    role_before = F.expr(f"if(follows, lag(role) {_IN_TURN}, NULL)")
+    return materialize(roles.withColumns({"role": F.expr("coalesce(role, -1)"), "role_before": role_before})).frame
+
+
+def _capitalized_tokens(news: DataFrame) -> DataFrame:
+    """Give each capitalized Russian `token` its `stem`, the token `before` it and the kind of gap between the two."""
+    cut = split_sentences(news).select(*SENTENCE_KEY, once(pieces=F.regexp_extract_all("sentence", F.lit(_PIECE), 0)))
+    # Most tokens start with a small Russian letter, and code point order tells those cheaply.
+    pieces = cut.selectExpr("*", "posexplode(pieces) AS (pos, piece)").where("piece < 'а' OR piece > 'я'")
+    token, before = (F.regexp_extract(F.expr(piece), text.TOKEN, 0) for piece in ("piece", "get(pieces, pos - 1)"))
+    tokens = pieces.select(*_TOKEN_KEY, "piece", once(token=token, before=before)).where("token RLIKE '^[А-ЯЁ]'")
+    gap = F.expr("substring_index(piece, token, 1)")
+    return tokens.select(
+        *_TOKEN_KEY,
+        "token",
+        once(stem=text.stem_phrase("token")),
+        text.fold_case(F.expr("coalesce(before, '^')")).alias("before"),
+        gap.rlike(r"^(?:[.\s\xa0]+|-)$").alias("is_close"),
+        (gap == "-").alias("is_hyphenated"),
+    )
+
 
+def _learn(words: DataFrame, usage: Sized) -> NameTagger:
+    """Learn from the `capitalized_words` whose role is known."""
+    labelled = words.where("role >= 0")
     views = F.when(F.expr("follows OR shape_after != ''"), F.array(_features(), _features(letters=False)))
     examples = labelled.select("*", F.posexplode(views.otherwise(F.array(_features()))).alias("view", "features"))
     examples = examples.withColumns({"lot": F.xxhash64(*_TOKEN_KEY, "view"), "targets": F.array("role")})
@@ -180,10 +197,14 @@ def _lone_uses(words: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _by_token(hits: DataFrame) -> GroupedData:
-    """Group the hits by the tokens that they cover, each with the token's `place` in it."""
+def _by_token(hits: DataFrame) -> DataFrame:
+    """Sum up as `hit` what the hits that cover a token say of it: its `role`, and whether it is `in_place`."""
+    role = """CASE WHEN kind = 'place' THEN if(place < 2, 'O', '?') WHEN n_tokens > 3 THEN '?'
+                   WHEN place = n_tokens - 1 THEN 'S' WHEN place = 0 THEN 'G' ELSE 'P' END"""
     covered = hits.selectExpr("*", "explode(sequence(0, n_tokens - 1)) AS place")
-    return covered.groupBy(*SENTENCE_KEY, F.expr("pos + place AS pos"))
+    by_token = covered.groupBy(*SENTENCE_KEY, F.expr("pos + place AS pos"))
+    known = by_token.agg(F.expr(f"min({role}) AS role"), F.expr("max(kind = 'place') AS in_place"))
+    return known.selectExpr(*_TOKEN_KEY, "struct(pos, role, in_place) AS hit")
 
 
 def _usage(news: DataFrame, index: PhraseIndex) -> Sized:

@@ -32,3 +32,14 @@ def test_held_out_examples_meet_their_weights_in_single_precision(spark):
     assert tuples(predictions, "example_id", "predicted") == [(n, label) for n, _, label in posts]
     assert dict(joined.call_args.args[1].frame.dtypes)["weights"] == "array<float>"
     assert dict(model.tokens.frame.dtypes)["weights"] == "array<double>"
+
+
+def test_a_long_pass_equals_its_steps_taken_one_by_one():
+    random = np.random.default_rng(1)
+    lengths, targets = random.integers(1, 6, 4200), random.integers(-1, 3, (4200, 2))
+    codes = [random.choice(40, length, replace=False) for length in lengths]
+    state = np.ones((40, 2, 2, 3), np.float32)
+    whole = linear.improve(state, np.concatenate(codes), lengths, targets)
+    for step in (slice(first, first + 16) for first in range(0, 4200, 16)):
+        state = linear.improve(state, np.concatenate(codes[step]), lengths[step], targets[step])
+    assert np.array_equal(whole, state)
