@@ -7,7 +7,7 @@ A slash separates two spellings that the letters alone cannot decide between.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import groupby, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -169,7 +169,14 @@ def name_endings() -> Iterator[tuple[str, str, str, int, str, str, int]]:
 def name_pattern(role: str) -> str:
     """Return the pattern of a whole capitalized word that ends like some form of a usual name part."""
     tails = sorted({tail for part, tail, *_, rarity in name_endings() if part == role and rarity == 0})
-    return rf"[А-ЯЁ][а-яё]{{3,}}+(?<={'|'.join(tails).replace('е', '[её]')})"
+    return rf"[А-ЯЁ][а-яё]{{3,}}+(?<={_any_of(tails).replace('е', '[её]')})"
+
+
+def _any_of(words: list[str]) -> str:
+    """Return the pattern of any of some sorted words, branching by letter so that a wrong start is tried only once."""
+    by_letter = groupby(words, lambda word: word[:1])
+    branches = [letter and letter + _any_of([word[1:] for word in alike]) for letter, alike in by_letter]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 def agreeing_noun_pattern() -> str:

@@ -47,12 +47,16 @@ def resolve(names: DataFrame, gazetteer: DataFrame, persons: DataFrame) -> DataF
     """
     mentions = materialize(names.selectExpr("*", f"if(is_partial, '', {_OWN}) AS spelling"))
     ways = materialize(_persons(mentions.frame, gazetteer).selectExpr("struct(identity, entity) AS person", _SPELLINGS))
-    in_archive = ways.frame.groupBy("spelling").agg(F.expr("count(*) AS candidates"), F.expr("min(person) AS person"))
-    matched = lookup(mentions.frame, ways.bounding(in_archive), "spelling", "left")
+    # Few of the ways to write a name occur, and only those that several persons share need their article.
+    ways = materialize(ways.frame.join(mentions.frame.select("spelling").distinct(), "spelling", "left_semi"))
+    by_spelling = ways.frame.groupBy("spelling")
+    in_archive = materialize(by_spelling.agg(F.expr("count(*) AS candidates"), F.expr("min(person) AS person")))
+    shared = lookup(ways.frame, in_archive.bounding(in_archive.frame.where("candidates > 1")), "spelling", "left_semi")
+    matched = lookup(mentions.frame, in_archive, "spelling", "left")
 
     certain = matched.where("candidates = 1").select("news_id", "person").distinct()
     in_article = (
-        lookup(certain, ways, "person")
+        lookup(certain, measure(shared), "person")
         .groupBy("news_id", "spelling")
         .agg(F.expr("if(count(*) = 1, min(person), NULL) AS neighbour"))
     )

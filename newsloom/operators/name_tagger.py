@@ -104,9 +104,12 @@ class NameTagger:
         )
 
 
-def find_names(news: DataFrame, index: PhraseIndex) -> DataFrame:
-    """Teach a tagger on the dictionary's hits, and return the `names` that it finds outside of listed places."""
-    usage = _usage(news, index)
+def find_names(news: DataFrame, index: PhraseIndex, lower_case: DataFrame | None = None) -> DataFrame:
+    """Teach a tagger on the dictionary's hits, and return the `names` that it finds outside of listed places.
+
+    `lower_case` are the `lower_case_uses` of these articles, if they have been counted already.
+    """
+    usage = _usage(news, index, lower_case)
     words = capitalized_words(news, usage, mentions.entity_mentions(news, index))
     return _learn(words, usage).names(words)
 
@@ -207,7 +210,7 @@ def _by_token(hits: DataFrame) -> DataFrame:
     return known.selectExpr(*_TOKEN_KEY, "struct(pos, role, in_place) AS hit")
 
 
-def _usage(news: DataFrame, index: PhraseIndex) -> Sized:
+def _usage(news: DataFrame, index: PhraseIndex, lower_case: DataFrame | None = None) -> Sized:
     """Tell of each known `stem` its `usage`: a `given` name, a `common` word or a listed person's `surname`."""
     given = "if(kind = 'given_name' OR contains(match_key, ' '), substring_index(match_key, ' ', 1), NULL)"
     surname = "if(kind = 'person', substring_index(match_key, ' ', -1), NULL)"
@@ -217,7 +220,8 @@ def _usage(news: DataFrame, index: PhraseIndex) -> Sized:
     listed = listed.union(news.sparkSession.range(1).select(usual, F.lit("given"))).where("length(stem) > 1")
     capitals = F.explode(F.regexp_extract_all("text", F.lit(r"(?<=[а-яё,] )[А-ЯЁ][а-яё]++"), 0)).alias("word")
     inside = news.select(capitals).groupBy("word").count().select(text.stem_phrase("word"), -F.col("count"))
-    uses = lower_case_uses(news).union(inside).unionByName(listed, allowMissingColumns=True)
+    lower_case = lower_case_uses(news) if lower_case is None else lower_case
+    uses = lower_case.union(inside).unionByName(listed, allowMissingColumns=True)
     judged = uses.groupBy("stem").agg(F.expr("if(sum(count) > 0, 'common', min(usage)) AS usage"))
     return materialize(judged.where("usage IS NOT NULL"))
 

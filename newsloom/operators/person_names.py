@@ -63,13 +63,14 @@ _NAME = rf"(?=[А-ЯЁ])(?<![\p{{L}}-])(?:{'|'.join(_ORDERS)})"
 _BEFORE_PLACE = r"(?iu)(?<!\p{L})(?:во?|из|г\.|город\p{L}*|рек[аеиу]|рекой) $"
 
 
-def normal_forms(news: DataFrame, vouched: DataFrame | None = None) -> DataFrame:
+def normal_forms(news: DataFrame, vouched: DataFrame | None = None, lower_case: DataFrame | None = None) -> DataFrame:
     """Give one row per name in the text, numbered by `name_no` within its sentence.
 
     Next to the name as `written`, though not in all capitals, stand its surname, given_name and
     patronymic in the nominative, or as initials, or null, with its `gender` and its most likely
     `grammatical_case`. `is_partial` marks a name whose given name or surname could not be read.
     `vouched` has further words that count as an attested `given_name`, such as those that a tagger found.
+    `lower_case` are the `lower_case_uses` of these articles, if they have been counted already.
     """
     spaced = F.regexp_replace("sentence", r"[\s\u00a0]{2,}|[\t\u00a0]", " ")
     sentences = split_sentences(news).select(*SENTENCE_KEY, once(plain=let(spaced, _without_all_capitals)))
@@ -82,7 +83,7 @@ def normal_forms(news: DataFrame, vouched: DataFrame | None = None) -> DataFrame
         "name_no",
         "candidate",
         ((F.col("name_no") > 0) | before.rlike(r"\p{L}")).alias("is_inside"),
-        before.rlike(_BEFORE_PLACE).alias("is_located"),
+        F.substring_index(before, " ", -2).rlike(_BEFORE_PLACE).alias("is_located"),
         after.rlike(rf"^{_WORD}{inflection.agreeing_noun_pattern()}").alias("is_attribute"),
     )
     found = materialize(found).frame
@@ -92,7 +93,8 @@ def normal_forms(news: DataFrame, vouched: DataFrame | None = None) -> DataFrame
         F.expr("count_if(is_located) AS located"),
         F.expr("count_if(NOT is_attribute) AS free"),
     )
-    readings = materialize(_readings(_name_words(materialize(_split_roles(counted)), news, vouched)))
+    lower_case = lower_case_uses(news) if lower_case is None else lower_case
+    readings = materialize(_readings(_name_words(materialize(_split_roles(counted)), lower_case, vouched)))
     return lookup(found, readings.bounding(_likeliest(readings)), "candidate").select(
         *SENTENCE_KEY, "name_no", "written", *ROLES, "gender", "grammatical_case", "is_partial"
     )
@@ -101,7 +103,7 @@ def normal_forms(news: DataFrame, vouched: DataFrame | None = None) -> DataFrame
 def lower_case_uses(news: DataFrame) -> DataFrame:
     """Give the `count` of each `stem` of the words that are written in lower case."""
     words = news.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<!\p{L})[а-яё]++"), 0)).alias("word"))
-    by_stem = words.groupBy("word").count().groupBy(text.stem_phrase("word").alias("stem"))
+    by_stem = words.groupBy("word").count().select("count", once(stem=text.stem_phrase("word"))).groupBy("stem")
     return by_stem.agg(F.sum("count").alias("count"))
 
 
@@ -132,7 +134,7 @@ def _split_roles(spellings: DataFrame) -> DataFrame:
     return words.select(*spellings.columns, "place", "word", F.expr("roles[place] AS role"), stem.alias("stem"))
 
 
-def _name_words(words: Sized, news: DataFrame, vouched: DataFrame | None) -> DataFrame:
+def _name_words(words: Sized, lower_case: DataFrame, vouched: DataFrame | None) -> DataFrame:
     """Drop the words of a candidate that only look like parts of a name.
 
     - A first word that the archive mostly writes in lower case, unless a patronymic or an initial vouches for it.
@@ -143,14 +145,14 @@ def _name_words(words: Sized, news: DataFrame, vouched: DataFrame | None) -> Dat
       an initial or a given name that the archive has in some surer name goes with it. One that comes
       first must also stand inside a sentence, where its capital means something.
     """
-    usual_names = news.sparkSession.range(1).select(F.explode(F.split(F.lit(inflection.COMMON_GIVEN_NAMES), " ")))
+    usual_names = lower_case.sparkSession.range(1).select(F.explode(F.split(F.lit(inflection.COMMON_GIVEN_NAMES), " ")))
     listed = usual_names if vouched is None else usual_names.union(vouched.select("given_name").distinct())
     attests = F.expr("role = 'given_name' AND is_inside") & F.col("candidate").rlike(f" (?:{_PATRONYMIC}|{_SURNAME})")
     in_full_name = "if(word != candidate AND role = 'surname', uses, 0) AS in_full_name"
     usage = (
         words.frame.select("stem", "uses", "located", "free", F.expr(in_full_name), attests.alias("attests"))
         .unionByName(listed.select(text.stem_phrase("col").alias("stem"), F.lit(True).alias("attests")), True)
-        .unionByName(lower_case_uses(news), allowMissingColumns=True)
+        .unionByName(lower_case, allowMissingColumns=True)
         .groupBy("stem")
         .agg(
             F.expr("coalesce(sum(count), 0) > sum(uses) AS is_common"),

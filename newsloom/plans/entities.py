@@ -20,7 +20,7 @@ from newsloom.operators import (
 )
 from newsloom.plans.inputs import dictionary, news_texts, vocabulary
 from newsloom.sources import models
-from newsloom.sources.scratch import output_path
+from newsloom.sources.scratch import materialize, output_path
 from newsloom.sources.tables import load
 
 
@@ -229,7 +229,10 @@ def person_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per name in a sentence. A name that fits several persons, and that its article does not
     settle, has no `identity`. The tagger vouches for given names, so that any surname after them is read.
     """
-    names = person_names.normal_forms(news_texts(spark, data_dir), tagged_person_names(spark, data_dir))
+    news = news_texts(spark, data_dir)
+    lower_case = materialize(person_names.lower_case_uses(news)).frame
+    tagged = name_tagger.find_names(news, dictionary(spark, data_dir), lower_case)
+    names = person_names.normal_forms(news, tagged, lower_case)
     return identities.resolve(names, load(spark, data_dir, "gazetteer"), load(spark, data_dir, "persons"))
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from itertools import product
 from unittest.mock import patch
 
+from newsloom.functions import inflection
 from newsloom.operators import person_names
-from tests.support import articles_of, tuples
+from tests.support import articles_of, frame, tuples
 
 
 def test_a_sentence_is_searched_for_names_once(spark, capsys):
@@ -17,3 +20,19 @@ def test_a_sentence_is_searched_for_names_once(spark, capsys):
     assert tuples(found, "sent_no", "name_no", "candidate", "is_inside") == candidates
     found.explain()
     assert capsys.readouterr().out.count(person_names._NAME) == 1
+
+
+def test_a_join_on_stems_does_not_stem_every_use_of_a_word(spark, capsys):
+    uses = person_names.lower_case_uses(articles_of(spark, "Вот книга и книги", None))
+    joined = uses.join(frame(spark, "stem string", [("книг",)]), "stem")
+    joined.explain()
+    assert capsys.readouterr().out.count("regexp_replace") == 1
+    assert tuples(joined) == [("книг", 2)]
+
+
+def test_branching_endings_match_just_the_listed_ones():
+    endings = ["ин", "ина", "иной", "ов", "ова"]
+    pattern = inflection._any_of(endings)
+    tried = ("".join(letters) for length in range(5) for letters in product("инаовй", repeat=length))
+    assert sorted(word for word in tried if re.fullmatch(pattern, word)) == endings
+    assert pattern.count("ин") == 1
